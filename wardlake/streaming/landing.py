@@ -1,0 +1,28 @@
+"""The folder in which the feeds' records land."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlake import schemas
+from wardlake.runtime import files
+from wardlake.sinks.batches import write_once
+
+
+@dataclass(frozen=True)
+class Landing:
+    """Parquet files at any depth under ``<path>/<feed>``. Each feed must land in poll order."""
+
+    spark: SparkSession
+    path: str
+
+    def stream(self, feed: str) -> DataFrame:
+        """Read a feed's records as they land."""
+        folder = f"{self.path}/{feed}"
+        files.make_folder(self.spark, folder)
+        reader = self.spark.readStream.schema(schemas.FEEDS[feed])
+        return reader.parquet(folder, recursiveFileLookup=True)
+
+    def deliver(self, feed: str, records: DataFrame, delivery_no: int) -> None:
+        """Land records so that a stream sees all of them at once. A number lands only once."""
+        write_once(self.spark, f"{self.path}/{feed}", delivery_no, records.write.parquet)
