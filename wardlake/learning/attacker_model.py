@@ -1,7 +1,7 @@
 """Recognizing attackers by their web traffic alone, with the alerts as labels."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +44,18 @@ def traffic_features(audit: DataFrame) -> DataFrame:
     return audit.where(is_external("src_ip")).groupBy("src_ip").agg(features.alias("features"))
 
 
+def _learn_probability(training: DataFrame) -> Column:
+    """Fit the model and return it as a plain expression over ``features``."""
+    positives, total = training.agg(F.count_if("is_attacker"), F.count("*")).first()
+    if positives in (0, total):
+        return F.lit((positives + 1) / (total + 2))
+    examples = training.select(array_to_vector("features"), F.col("is_attacker").cast("double"))
+    regression = LogisticRegression(regParam=_PENALTY, maxIter=_MAX_ITERATIONS)
+    model = regression.fit(examples.toDF("features", "label"))
+    terms = (F.get("features", place) * float(w) for place, w in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def score_sources(audit: DataFrame, alerts: DataFrame) -> DataFrame:
     """Give every outside source the probability, by logistic regression, that it raises alerts.
 
@@ -56,14 +68,6 @@ def score_sources(audit: DataFrame, alerts: DataFrame) -> DataFrame:
         .join(attackers.withColumn("is_attacker", F.lit(True)), "src_ip", "left")
         .fillna(False, ["is_attacker"])
         .withColumn("is_test", address_number("src_ip") % TEST_FOLDS == 0)
-    ).withColumn("features", array_to_vector("features"))
-
-    training = sources.where(~F.col("is_test"))
-    positives, total = training.agg(F.count_if("is_attacker"), F.count("*")).first()
-    if 0 < positives < total:
-        examples = training.select("features", F.col("is_attacker").cast("double").alias("label"))
-        model = LogisticRegression(regParam=_PENALTY, maxIter=_MAX_ITERATIONS).fit(examples)
-        scored = model.transform(sources).withColumn("score", vector_to_array("probability")[1])
-    else:
-        scored = sources.withColumn("score", F.lit((positives + 1) / (total + 2)))
-    return scored.select("src_ip", "is_attacker", "is_test", "score")
+    )
+    score = _learn_probability(sources.where(~F.col("is_test")))
+    return sources.select("src_ip", "is_attacker", "is_test", score.alias("score"))
