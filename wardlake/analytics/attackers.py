@@ -35,12 +35,12 @@ def dossiers(history: History, banlist: DataFrame) -> DataFrame:
     )
     logins = history.credentials.groupBy("src_ip").agg(F.count("*").alias("weak_logins"))
     banned = banlist.select(F.col("ip").alias("src_ip"), F.lit(True).alias("is_banned"))
-    for details in (most_frequent(attacks, ["src_ip"], "attack_type", "top_type"), requests, logins, banned):
+    top_types = most_frequent(attacks, ["src_ip"], "attack_type", "top_type")
+    for details in (top_types, requests, logins, banned):
         profiles = profiles.join(details, "src_ip", "left")
-    return profiles.fillna({"requests": 0, "answered": 0, "weak_logins": 0, "is_banned": False}).select(
-        *("src_ip", "attacks", "targets", "first_seen", "last_seen", "top_type", "geo_address"),
-        *("requests", "answered", "weak_logins", "is_banned"),
-    )
+    if_absent = {"requests": 0, "answered": 0, "weak_logins": 0, "is_banned": False}
+    own = ["attacks", "targets", "first_seen", "last_seen", "top_type", "geo_address"]
+    return profiles.fillna(if_absent).select("src_ip", *own, *if_absent)
 
 
 def sessions(requests: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:

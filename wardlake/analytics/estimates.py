@@ -12,11 +12,14 @@ SOURCES_STANDARD_ERROR = 0.02
 HEAVY_PATH_SHARE = 0.002
 
 
-def sources_per_server(audit: DataFrame, standard_error: float = SOURCES_STANDARD_ERROR) -> DataFrame:
+def sources_per_server(
+    audit: DataFrame, standard_error: float = SOURCES_STANDARD_ERROR
+) -> DataFrame:
     """Estimate each server's distinct sources per UTC day and over all days, by HyperLogLog++."""
-    visits = audit.select("dst_ip", "src_ip", utc_date(parse_time("event_time")).alias("day")).dropna()
+    visits = audit.select("dst_ip", "src_ip", utc_date(parse_time("event_time")).alias("day"))
     return (
-        visits.groupingSets([["dst_ip", "day"], ["dst_ip"]], "dst_ip", "day")
+        visits.dropna()
+        .groupingSets([["dst_ip", "day"], ["dst_ip"]], "dst_ip", "day")
         .agg(
             F.count("*").alias("records"),
             F.approx_count_distinct("src_ip", standard_error).alias("approx_sources"),

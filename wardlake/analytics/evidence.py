@@ -9,6 +9,8 @@ from wardlake.operators.joins import lookup_join
 from wardlake.operators.timeline import Count, count_nearby, latest_before
 from wardlake.runtime.scratch import materialize
 
+MIN_DENIED_POSTS = 5
+
 
 def preceding_attacks(requests: DataFrame, attacks: DataFrame, within: int = HOUR) -> DataFrame:
     """Label every request with its source's latest attack of the ``within`` seconds before."""
@@ -42,26 +44,43 @@ def evidence_counts(attacks: DataFrame, requests: DataFrame, within: int = HOUR)
     return count_nearby(alerts, requests, ["src_ip"], counts).drop("event_time")
 
 
-def logins_after_attacks(credentials: DataFrame, attacks: DataFrame, within: int = DAY) -> DataFrame:
+def logins_after_attacks(
+    credentials: DataFrame, attacks: DataFrame, within: int = DAY
+) -> DataFrame:
     """Find the weak-password logins whose source attacked in the ``within`` seconds before."""
     logins = credentials.select("event_id", "src_ip", "dst_ip", "service", "username", "event_time")
+    attacks = attacks.select("src_ip", "dst_ip", "event_time", "row_id")
     # Few attackers ever log in, so the three passes below share a much smaller table.
-    theirs = lookup_join(
-        attacks.select("src_ip", "dst_ip", "event_time", "row_id"),
-        logins.select("src_ip").distinct(),
-        ["src_ip"],
-        "left_semi",
-    )
-    theirs = materialize(theirs)
+    logged_in = logins.select("src_ip").distinct()
+    theirs = materialize(lookup_join(attacks, logged_in, ["src_ip"], "left_semi"))
     matched = latest_before(logins, theirs, ["src_ip"], within, tie_break="row_id")
     suspects = materialize(matched.dropna(subset=["latest"]))
 
-    before = Count(-within, 0)
-    any_target = count_nearby(suspects, theirs, ["src_ip"], {"prior_attacks": before})
-    same_target = count_nearby(suspects, theirs, ["src_ip", "dst_ip"], {"same_target_attacks": before})
-    return any_target.join(same_target.select("event_id", "same_target_attacks"), "event_id").select(
-        *logins.columns,
-        "prior_attacks",
-        "same_target_attacks",
-        whole_seconds("latest.event_time").alias("last_attack_time"),
+    def counted(name: str, *keys: str) -> DataFrame:
+        return count_nearby(suspects, theirs, keys, {name: Count(-within, 0)})
+
+    on_target = counted("same_target_attacks", "src_ip", "dst_ip")
+    return (
+        counted("prior_attacks", "src_ip")
+        .join(on_target.select("event_id", "same_target_attacks"), "event_id")
+        .withColumn("last_attack_time", whole_seconds("latest.event_time"))
+        .drop("latest")
     )
+
+
+def guessed_logins(
+    requests: DataFrame, min_denied: int = MIN_DENIED_POSTS, within: int = HOUR
+) -> DataFrame:
+    """Find the POSTs that a server accepted after denying their source many in the time before.
+
+    A login form answers success with a page or with a redirect, so statuses 200 to 303 count.
+    """
+    status = F.col("status_code")
+    posts = requests.where(F.col("http_method") == "POST")
+    accepted = posts.where(status.between(200, 303))
+    return count_nearby(
+        accepted.select("event_id", "src_ip", "dst_ip", "event_time", "url"),
+        posts.where(status.isin(401, 403)),
+        ["src_ip", "dst_ip"],
+        {"denied_before": Count(-within, 0)},
+    ).where(F.col("denied_before") >= min_denied)

@@ -77,8 +77,8 @@ def lateral_reach(credentials: DataFrame, attacks: DataFrame) -> DataFrame:
     """
     logins = credentials.where(F.col("src_ip") != F.col("dst_ip")).dropna(subset=["event_time"])
     edges = logins.select("src_ip", "dst_ip", F.unix_seconds("event_time"))
-    reached = earliest_arrivals(edges.toDF("src", "dst", "second"), distinct_sources(attacks).toDF("src"))
-    return reached.select(
+    attackers = distinct_sources(attacks).toDF("src")
+    return earliest_arrivals(edges.toDF("src", "dst", "second"), attackers).select(
         F.col("node").alias("host_ip"),
         "min_hops",
         F.timestamp_seconds("second").alias("earliest_time"),

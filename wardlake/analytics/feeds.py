@@ -5,14 +5,14 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake import schemas
 from wardlake.functions.addresses import address_kind, address_number
 from wardlake.functions.text import names_that_apply
 from wardlake.functions.times import HOUR, from_epoch, to_epoch, utc_date
+from wardlake.operators.joins import lookup_join
 from wardlake.operators.keys import stack
 from wardlake.operators.networks import covering_entries
 from wardlake.operators.ordering import paginate
-from wardlake.operators.joins import lookup_join
+from wardlake.schemas import ALERT, ARRIVAL_ORDER, AUDIT, SENSOR
 from wardlake.triage.alerts import looks_like_attack, timed_attacks
 from wardlake.triage.ingest import first_arrivals
 
@@ -29,11 +29,11 @@ def address_inventory(feeds: Iterable[DataFrame]) -> DataFrame:
     ends = stack(
         feed.select(F.posexplode(F.array("src_ip", "dst_ip")).alias("end", "ip")) for feed in feeds
     )
-    counts = ends.dropna().groupBy("ip").agg(
+    counts = ends.groupBy("ip").agg(
         F.count_if(F.col("end") == 0).alias("as_source"),
         F.count_if(F.col("end") == 1).alias("as_target"),
     )
-    return counts.select(
+    return counts.dropna().select(
         "ip",
         address_number("ip").alias("ip_number"),
         address_kind("ip").alias("ip_kind"),
@@ -44,7 +44,8 @@ def address_inventory(feeds: Iterable[DataFrame]) -> DataFrame:
 
 def normalized_times(records: DataFrame, zone: str) -> DataFrame:
     """Read each record's time as wall-clock time in ``zone``, an offset or a region's name."""
-    return records.select("arrival_seq", to_epoch("event_time", zone).alias("epoch_seconds")).withColumns(
+    instants = records.select("arrival_seq", to_epoch("event_time", zone).alias("epoch_seconds"))
+    return instants.withColumns(
         {"local_text": from_epoch("epoch_seconds", zone), "utc_text": from_epoch("epoch_seconds")}
     )
 
@@ -56,13 +57,11 @@ def feed_pages(
 
     Whatever lies beyond page 1 would be lost to a client that fetches a single page.
     """
-
-    def pages(feed: str, records: DataFrame, key: str) -> DataFrame:
-        order = [name for name in schemas.ARRIVAL_ORDER if name != key]
-        placed = paginate(records.select(key, *order), [key], order, page_size, page)
-        return placed.select(F.lit(feed).alias("feed"), "arrival_seq", "page_no", "place_no")
-
-    return pages(schemas.ALERT, alerts, "polled_at").union(pages(schemas.AUDIT, audit, "src_ip"))
+    by_poll = alerts.select(F.lit(ALERT), F.unix_micros("polled_at").cast("string"), *ARRIVAL_ORDER)
+    by_source = audit.select(F.lit(AUDIT), "src_ip", *ARRIVAL_ORDER)
+    records = by_poll.union(by_source).toDF("feed", "group", *ARRIVAL_ORDER)
+    placed = paginate(records, ["feed", "group"], ARRIVAL_ORDER, page_size, page)
+    return placed.select("feed", "arrival_seq", "page_no", "place_no")
 
 
 def device_agreement(alerts: DataFrame, reports: DataFrame) -> DataFrame:
@@ -74,13 +73,13 @@ def device_agreement(alerts: DataFrame, reports: DataFrame) -> DataFrame:
             F.unix_seconds(F.min("event_time")).alias(f"{feed}_first"),
         )
 
-    both = sightings(schemas.ALERT, timed_attacks(alerts)).join(
-        sightings(schemas.SENSOR, timed_attacks(reports, "category")), "src_ip", "full"
+    both = sightings(ALERT, timed_attacks(alerts)).join(
+        sightings(SENSOR, timed_attacks(reports, "category")), "src_ip", "full"
     )
     alert_first, sensor_first = F.col("alert_first"), F.col("sensor_first")
     seen_by = (
-        F.when(sensor_first.isNull(), schemas.ALERT)
-        .when(alert_first.isNull(), schemas.SENSOR)
+        F.when(sensor_first.isNull(), ALERT)
+        .when(alert_first.isNull(), SENSOR)
         .otherwise("both")
     )
     return both.fillna(0, ["alert_events", "sensor_events"]).select(
@@ -94,12 +93,14 @@ def device_agreement(alerts: DataFrame, reports: DataFrame) -> DataFrame:
 
 def redelivery_conflicts(alerts: DataFrame) -> DataFrame:
     """Find the alerts that came again with another name, address or time, and say which changed."""
-    arrival = F.struct(*schemas.ARRIVAL_ORDER)
+    arrival = F.struct(*ARRIVAL_ORDER)
     versions = (
         alerts.dropna(subset=["event_id"])
         .withColumn("event_time", to_epoch("event_time"))
         .groupBy("event_id", *_VERSION)
-        .agg(F.count("*").alias("count"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        .agg(
+            F.count("*").alias("count"), F.min(arrival).alias("first"), F.max(arrival).alias("last")
+        )
     )
     # Inside a struct, null is a value like any other.
     changed = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in _VERSION}
@@ -124,7 +125,7 @@ def delivery_lag(feeds: Mapping[str, DataFrame]) -> DataFrame:
     lag = (F.unix_seconds("polled_at") - to_epoch("event_time")).alias("lag")
     lags = stack(
         first_arrivals(
-            records.dropna(subset=["event_id"]).select("event_id", *schemas.ARRIVAL_ORDER, lag)
+            records.dropna(subset=["event_id"]).select("event_id", *ARRIVAL_ORDER, lag)
         ).withColumn("feed", F.lit(feed))
         for feed, records in feeds.items()
     )
@@ -145,10 +146,11 @@ def allowlist_audit(allowlist: DataFrame, reports: DataFrame) -> DataFrame:
 
     An entry is redundant inside a larger one, or beside an equal one with a lesser text.
     """
-    threats = reports.where(looks_like_attack("category")).select("src_ip", "event_id", "arrival_seq")
+    threats = reports.where(looks_like_attack("category")).select("src_ip", "event_id").distinct()
     sources = threats.select("src_ip").distinct()
-    covered = covering_entries(sources, address_number("src_ip"), allowlist).select("src_ip", "entry")
-    hidden = lookup_join(threats, covered, ["src_ip"]).groupBy("entry").agg(
+    covered = covering_entries(sources, address_number("src_ip"), allowlist)
+    by_entry = lookup_join(threats, covered, ["src_ip"]).groupBy("entry")
+    hidden = by_entry.agg(
         F.count_distinct("event_id").alias("hidden_events"),
         F.count_distinct("src_ip").alias("hidden_sources"),
     )

@@ -21,7 +21,9 @@ MIN_MISSING_PATHS = 3
 _SEARCHED = {"in_url": "url", "in_body": "request_body"}
 
 
-def find_indicators(requests: DataFrame, indicators: Sequence[str] = COMMON_INDICATORS) -> DataFrame:
+def find_indicators(
+    requests: DataFrame, indicators: Sequence[str] = COMMON_INDICATORS
+) -> DataFrame:
     """Return one row per request and indicator that its URL or body contains.
 
     The texts are percent-decoded once and searched whole, ignoring ASCII case.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import ascii_lower, labelled_value, strip
+from wardlake.functions.times import utc_date
 from wardlake.functions.web import url_path
 from wardlake.operators.components import connected_components, link_members
 from wardlake.operators.joins import lookup_join
@@ -13,30 +14,76 @@ from wardlake.reports.sources import distinct_sources
 from wardlake.runtime.scratch import materialize
 from wardlake.sources.lookups import hosted_domains, newest_lookup
 
-REGISTRANT_LABEL = "Registrant Email"
+# The label of the WHOIS line that each column is read from.
+WHOIS_LABELS = {
+    "registrar": "Registrar",
+    "created_on": "Creation Date",
+    "registrant_email": "Registrant Email",
+}
 MIN_JACCARD = 0.6
 MIN_PATHS = 5
 
+_LEADING_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+def registrations(whois: DataFrame) -> DataFrame:
+    """Read registrar, created_on and registrant_email from each domain's newest WHOIS record.
+
+    Missing, withheld and unreadable values are null. The e-mail address is in lower case.
+    """
+    fields = newest_lookup(whois, "domain_name").select(
+        "domain_name",
+        *(labelled_value("whois_text", label).alias(name) for name, label in WHOIS_LABELS.items()),
+    )
+    email = F.col("registrant_email")
+    return fields.withColumns(
+        {
+            "registrar": F.nullif("registrar", F.lit("")),
+            "created_on": F.regexp_extract("created_on", _LEADING_DATE, 0).try_cast("date"),
+            "registrant_email": F.when(email.contains("@"), ascii_lower(email)),
+        }
+    )
+
+
+def _registered_domains(addresses: DataFrame, pages: DataFrame, whois: DataFrame) -> DataFrame:
+    """Return the addresses' distinct (ip, domain_name) with what is known of the registration."""
+    hosted = materialize(hosted_domains(pages, addresses).select("ip", "domain_name").distinct())
+    return lookup_join(hosted, materialize(registrations(whois)), ["domain_name"], "left")
+
 
 def domain_owners(addresses: DataFrame, pages: DataFrame, whois: DataFrame) -> DataFrame:
     """Return (ip, domain_name, registrant_email) for the addresses' domains with a known owner."""
-    email = ascii_lower("email").alias("registrant_email")
-    registrants = (
-        newest_lookup(
-            whois.withColumn("email", labelled_value("whois_text", REGISTRANT_LABEL)).drop("whois_text"),
-            "domain_name",
+    registered = _registered_domains(addresses, pages, whois)
+    return registered.select("ip", "domain_name", "registrant_email").dropna()
+
+
+def domain_profiles(attacks: DataFrame, pages: DataFrame, whois: DataFrame) -> DataFrame:
+    """Describe each domain on an attacker's address, with its age when the attacks began.
+
+    A domain that was registered shortly before is likely to have been set up for them.
+    """
+    activity = attacks.groupBy(F.col("src_ip").alias("ip")).agg(
+        F.count("*").alias("attacks"), utc_date(F.min("event_time")).alias("first_attack_date")
+    )
+    registered = _registered_domains(distinct_sources(attacks), pages, whois)
+    return (
+        lookup_join(registered, activity, ["ip"])
+        .groupBy("domain_name", *WHOIS_LABELS)
+        .agg(
+            F.count("*").alias("addresses"),
+            F.sum("attacks").alias("attacks"),
+            F.min("first_attack_date").alias("first_attack_date"),
         )
-        .where(F.col("email").contains("@"))
-        .select("domain_name", email)
+        .withColumn("age_days", F.datediff("first_attack_date", "created_on"))
     )
-    hosted = materialize(hosted_domains(pages, addresses).select("ip", "domain_name").distinct())
-    return lookup_join(hosted, registrants, ["domain_name"])
 
 
 def shared_registrants(attacks: DataFrame, pages: DataFrame, whois: DataFrame) -> DataFrame:
     """List the registrants behind the domains of two or more attacking addresses."""
     owners = domain_owners(distinct_sources(attacks), pages, whois)
-    domains = owners.groupBy("registrant_email").agg(F.count_distinct("domain_name").alias("domains"))
+    domains = owners.groupBy("registrant_email").agg(
+        F.count_distinct("domain_name").alias("domains")
+    )
     return (
         owners.select("registrant_email", F.col("ip").alias("src_ip"))
         .distinct()

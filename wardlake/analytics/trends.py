@@ -1,14 +1,17 @@
 """Attacks by day and by place, for the duty report."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import or_blank
-from wardlake.functions.times import day_label, utc_date
+from wardlake.functions.times import HOUR, POLL_SECONDS, day_label, period_number, utc_date
 from wardlake.operators.keys import most_frequent
 
 TOP_ATTACKERS = 10
 CELL_DEGREES = 5
+BAN_HOURS = (1, 6, 24, 72, 168)
 ANY = "*"
 
 _PLAIN_DECIMAL = r"\A-?[0-9]{1,3}(?:\.[0-9]{1,10})?\z"
@@ -98,6 +101,32 @@ def attacker_turnover(attacks: DataFrame) -> DataFrame:
     )
 
 
+def ban_backtest(attacks: DataFrame, ban_hours: Sequence[int] = BAN_HOURS) -> DataFrame:
+    """Show for each ban length how many attacks it would have stopped, and at what cost.
+
+    A ban starts with the poll after an attack, and every further attack renews it. The cost is the
+    number of ``bans`` and the ``banned_hours`` that they add up to.
+    """
+    polls_per_hour = HOUR // POLL_SECONDS
+    previous_poll = F.lag("poll").over(Window.partitionBy("src_ip").orderBy("poll"))
+    gap, length = F.col("gap"), F.col("ban_hours") * polls_per_hour
+    return (
+        _dated(attacks)
+        .groupBy("src_ip", period_number("event_time", POLL_SECONDS).alias("poll"))
+        .count()
+        .withColumn("gap", F.col("poll") - previous_poll)
+        .withColumn("ban_hours", F.explode(F.lit(sorted(set(ban_hours)))))
+        .groupBy("ban_hours")
+        .agg(
+            F.sum("count").alias("attacks"),
+            F.sum(F.when(gap <= length, F.col("count")).otherwise(0)).alias("blocked_attacks"),
+            F.count_if(gap.isNull() | (gap > length)).alias("bans"),
+            (F.sum(F.least(gap, length)) / polls_per_hour).alias("banned_hours"),
+        )
+        .withColumn("blocked_share", F.col("blocked_attacks") / F.col("attacks"))
+    )
+
+
 def _cell(coordinate: str, limit: int, degrees: int) -> Column:
     text = F.col(coordinate)
     value = text.try_cast("double")

@@ -51,10 +51,9 @@ def address_kind(address: ColumnOrName) -> Column:
 
 def address_number(address: ColumnOrName) -> Column:
     """Return the big-endian 32-bit value of a valid address as a BIGINT, else null."""
-    groups = F.split(address, r"\.")
     values = [
-        F.get(groups, place).try_cast("bigint") * (1 << shift)
-        for place, shift in enumerate(_GROUP_SHIFTS)
+        F.split_part(address, F.lit("."), F.lit(place)).try_cast("bigint") * (1 << shift)
+        for place, shift in enumerate(_GROUP_SHIFTS, start=1)
     ]
     return F.when(is_valid(address), reduce(operator.add, values))
 

@@ -5,6 +5,9 @@ normal on a server is measured in visitors, not in requests, so a scanner cannot
 look normal by repeating them. A server with few visitors borrows from all servers together.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ _BORROWED_VISITORS = 20
 
 def _symbols(text: Column) -> Column:
     """Return the set of characters in decoded text that plain form fields don't contain."""
-    unusual = F.regexp_replace(percent_decode(or_blank(text)), r"[\p{L}\p{N}=&_-]+", "")
+    unusual = F.regexp_replace(percent_decode(text), r"[\p{L}\p{N}=&_-]+", "")
     return F.sort_array(F.array_distinct(F.split(unusual, "")))
 
 
@@ -44,10 +47,10 @@ def _traits() -> dict[str, Column]:
 
 def _surprises(requests: DataFrame) -> DataFrame:
     """Return ``bits`` per (server, trait, value): -log2 of the share of visitors that showed it."""
-    visitors = requests.select("server", "src_ip").distinct().groupBy("server").count()
+    visitors = requests.select("server", "visitor").distinct().groupBy("server").count()
     all_visitors = visitors.agg(F.sum("count")).scalar()
     shown = materialize(
-        requests.select("server", "src_ip", F.posexplode("traits").alias("trait", "value"))
+        requests.select("server", "visitor", F.posexplode("traits").alias("trait", "value"))
         .distinct()
         .groupBy("server", "trait", "value")
         .agg(F.count("*").alias("here"))
@@ -70,6 +73,7 @@ def score_requests(audit: DataFrame) -> DataFrame:
         audit.select(
             *shown,
             F.xxhash64("dst_ip").alias("server"),
+            F.xxhash64("src_ip").alias("visitor"),
             F.array(*map(F.xxhash64, traits.values())).alias("traits"),
         )
     ).withColumn("shape", F.xxhash64("server", "traits"))
@@ -77,13 +81,14 @@ def score_requests(audit: DataFrame) -> DataFrame:
     # Requests with equal traits on one server are scored once.
     shapes = requests.select("shape", "server", "traits").distinct()
     values = shapes.select("shape", "server", F.posexplode("traits").alias("trait", "value"))
-    strongest = F.max_by("trait", F.struct("bits", "trait"))
+    bits = [F.max(F.when(F.col("trait") == place, F.col("bits"))) for place in range(len(traits))]
+    strongest = F.array_position(F.array(*bits), F.greatest(*bits)).cast("int")
     scores = (
         lookup_join(values, _surprises(requests), ["server", "trait", "value"])
         .groupBy("shape")
         .agg(
-            F.round(F.sum("bits"), 6).alias("score"),
-            F.get(F.lit(list(traits)), strongest).alias("main_trait"),
+            reduce(operator.add, bits).alias("score"),
+            F.element_at(F.lit(list(traits)), strongest).alias("main_trait"),
         )
     )
     return lookup_join(requests.select(*shown, "shape"), scores, ["shape"]).drop("shape")

@@ -41,8 +41,8 @@ def _clues(attacks: DataFrame, requests: DataFrame, owners: DataFrame) -> DataFr
     """Return how often each source showed each (kind, clue)."""
 
     def of_kind(kind: str, rows: DataFrame, clue: Column) -> DataFrame:
-        known = rows.where(F.col("src_ip").isNotNull() & clue.isNotNull())
-        return known.select("src_ip", F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), clue).alias("clue"))
+        known = rows.where(clue.isNotNull()).withColumn("kind", F.lit(kind))
+        return known.select("src_ip", "kind", F.xxhash64("kind", clue).alias("clue"))
 
     subnet = network_start(address_number("src_ip"), F.lit(SUBNET_PREFIX))
     clues = [
@@ -56,7 +56,7 @@ def _clues(attacks: DataFrame, requests: DataFrame, owners: DataFrame) -> DataFr
 
 
 def _draws(clues: DataFrame, attackers: int, draws: int) -> DataFrame:
-    """Return per source and draw one struct (clue, weight) per kind, among the shared clues."""
+    """Return per source and draw a ``<kind>_clue`` that others share, and its ``<kind>_weight``."""
     weights = (
         clues.groupBy("clue")
         .agg(F.count("*").alias("holders"))
@@ -66,13 +66,17 @@ def _draws(clues: DataFrame, attackers: int, draws: int) -> DataFrame:
     # The least of these exponential lots falls on a clue in proportion to its use and weight.
     uniform = (F.pmod(F.xxhash64("clue", "draw"), _HASH_RANGE) + 1) / _HASH_RANGE
     lot = -F.log(uniform) / (F.col("count") * F.col("weight"))
-    drawn = F.struct("clue", "weight")
+    drawn = [
+        F.min_by(field, F.when(F.col("kind") == kind, F.col("lot"))).alias(f"{kind}_{field}")
+        for kind in CLUE_KINDS
+        for field in ("clue", "weight")
+    ]
     return (
         lookup_join(clues, weights, ["clue"])
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
         .withColumn("lot", lot)
         .groupBy("src_ip", "draw")
-        .agg(*(F.min_by(drawn, F.when(F.col("kind") == k, F.col("lot"))).alias(k) for k in CLUE_KINDS))
+        .agg(*drawn)
     )
 
 
@@ -81,12 +85,12 @@ def _telling_keys(draws: DataFrame, needed: float) -> DataFrame:
     keys = []
     for size in range(2, len(CLUE_KINDS) + 1):
         for kinds in itertools.combinations(CLUE_KINDS, size):
-            weights = [F.col(f"{kind}.weight") for kind in kinds]
+            weights = [F.col(f"{kind}_weight") for kind in kinds]
             total = reduce(operator.add, weights)
             is_telling = total >= needed
             if size > 2:
                 is_telling &= total - F.least(*weights) < needed
-            key = F.xxhash64(*(f"{kind}.clue" for kind in kinds))
+            key = F.xxhash64(*(f"{kind}_clue" for kind in kinds))
             keys += [F.when(is_telling, key), F.lit(",".join(kinds))]
     keyed = draws.select("src_ip", F.stack(F.lit(len(keys) // 2), *keys).alias("key", "kinds"))
     return keyed.dropna().distinct()

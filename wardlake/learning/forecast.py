@@ -67,7 +67,8 @@ def forecast_day(attacks: DataFrame, day: date) -> DataFrame:
         )
         .count()
     )
-    history, actual = (counts.where(test) for test in (F.col("day") < start // DAY, F.col("day") == start // DAY))
+    history = counts.where(F.col("day") < start // DAY)
+    actual = counts.where(F.col("day") == start // DAY)
     return (
         _predictions(history)
         .join(actual, ["attack_type", "hour"], "left")

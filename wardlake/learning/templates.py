@@ -20,6 +20,7 @@ OTHER_TEMPLATE = "{anything else}"
 
 _LETTERS, _DIGITS = r"\p{L}+", "[0-9]+"
 _TOKEN = f"{_LETTERS}|{_DIGITS}"
+_SLOT_NAMES = {_LETTERS: "{word}", _DIGITS: "{n}"}
 _ANY_NUMBER = "0"
 _ANY_TEXT = "(?s).*"
 _REGEX_SYMBOLS = r"[\\^$.|?*+()\[\]{}]"
@@ -37,6 +38,10 @@ def request_parts(requests: DataFrame) -> DataFrame:
     return texts.where(F.col("text") != "").withColumn("text", percent_decode("text"))
 
 
+def _tokens() -> Column:
+    return F.regexp_extract_all("form", F.lit(_TOKEN), 0)
+
+
 def _fixed_words(texts: DataFrame, min_word_share: float) -> DataFrame:
     """Return per layout an array with the words that stay at each place of it."""
     sizes = texts.groupBy("layout").agg(F.sum("requests").alias("total"))
@@ -56,21 +61,23 @@ def _fixed_words(texts: DataFrame, min_word_share: float) -> DataFrame:
     )
 
 
-def _tokens() -> Column:
-    return F.regexp_extract_all("form", F.lit(_TOKEN), 0)
+def _regex() -> Column:
+    """Rebuild a text from its punctuation, its fixed words and slots for all other tokens."""
 
+    def slot(token: Column, fixed: Column) -> Column:
+        kept = F.when(F.array_contains(fixed, token), token).otherwise(_LETTERS)
+        return F.when(token == _ANY_NUMBER, _DIGITS).otherwise(kept)
+
+    gaps = F.split(F.regexp_replace("form", _REGEX_SYMBOLS, r"\\$0"), _TOKEN)
+    slots = F.zip_with(_tokens(), "fixed", slot)
+    return F.array_join(F.zip_with(gaps, slots, lambda gap, after: F.concat_ws("", gap, after)), "")
 
-def _render(form: Column, word_slot: str, number_slot: str) -> Column:
-    """Rebuild a text from its punctuation, its fixed words and slots for all other tokens."""
-    tokens = F.zip_with(
-        _tokens(),
-        "fixed",
-        lambda token, fixed: F.when(token == _ANY_NUMBER, number_slot)
-        .when(F.array_contains(fixed, token), token)
-        .otherwise(word_slot),
-    )
-    pieces = F.zip_with(F.split(form, _TOKEN), tokens, lambda gap, token: F.concat_ws("", gap, token))
-    return F.array_join(pieces, "")
+
+def _readable(regex: Column) -> Column:
+    """Name a template's slots and drop the escapes of its punctuation."""
+    for pattern, name in _SLOT_NAMES.items():
+        regex = F.replace(regex, F.lit(pattern), F.lit(name))
+    return F.regexp_replace(regex, r"(?s)\\(.)", "$1")
 
 
 def learn_templates(
@@ -92,30 +99,24 @@ def learn_templates(
     )
     uses = materialize(
         lookup_join(texts, _fixed_words(texts, min_word_share), ["layout"])
-        .withColumn("template", _render(form, "{word}", "{n}"))
-        .withColumn("regex", _render(F.regexp_replace(form, _REGEX_SYMBOLS, r"\\$0"), _LETTERS, _DIGITS))
-        .groupBy("part", "regex", "template", "src_ip")
+        .groupBy("part", _regex().alias("regex"), "src_ip")
         .agg(F.sum("requests").alias("requests"), F.min("example").alias("example"))
     )
 
     totals = uses.groupBy("part").agg(F.sum("requests").alias("total"))
-    common = (
-        uses.groupBy("part", "regex")
-        .agg(F.sum("requests").alias("support"))
-        .join(F.broadcast(totals), "part")
-        .where(F.col("support") >= F.greatest(F.col("total") * min_template_share, F.lit(MIN_REQUESTS)))
-    )
-    is_common = F.col("support").isNotNull()
+    support = uses.groupBy("part", "regex").agg(F.sum("requests").alias("support"))
+    needed = F.greatest(F.col("total") * min_template_share, F.lit(MIN_REQUESTS))
+    common = lookup_join(support, totals, ["part"]).where(F.col("support") >= needed)
+    regex = F.col("regex")
     return (
-        lookup_join(uses, common.drop("total"), ["part", "regex"], "left")
-        .groupBy(
-            "part",
-            F.when(is_common, F.col("template")).otherwise(OTHER_TEMPLATE).alias("template"),
-            F.when(is_common, F.col("regex")).otherwise(_ANY_TEXT).alias("regex"),
-        )
+        lookup_join(uses, common, ["part", "regex"], "left")
+        .groupBy("part", F.when(F.col("support").isNotNull(), regex).alias("regex"))
         .agg(
             F.sum("requests").alias("requests"),
             F.count_distinct("src_ip").alias("sources"),
             F.min("example").alias("example"),
         )
+        .withColumn("template", _readable(regex))
+        .fillna({"template": OTHER_TEMPLATE, "regex": _ANY_TEXT})
+        .select("part", "template", "regex", "requests", "sources", "example")
     )

@@ -1,9 +1,9 @@
-"""One row per key. Each is an aggregate, so a key's copies are reduced before they shuffle."""
+"""One row per key. A key's copies are always reduced before they are shuffled."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import fits_broadcast
@@ -13,25 +13,19 @@ from wardlake.runtime.scratch import materialize
 MAX_BROADCAST_KEYS = 5_000_000
 
 
-def _pick_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row"))
-    return picked.select(*keys, "_row.*")
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Keep the row of each key that comes first in ``order``.
 
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the row of each key that comes first in ``order``."""
-    return _pick_per_key(rows, keys, order, F.min_by)
+    Spark plans this rank filter as a group limit that runs before the shuffle too, so a task sends
+    one row per key. Unlike ``min_by`` on a struct, it lets unused columns be pruned.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row of each key that comes last in ``order``."""
-    return _pick_per_key(rows, keys, order, F.max_by)
+    return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
 def most_frequent(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:

@@ -41,10 +41,9 @@ def _ranked_items(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Return the items held by several sets; ``remaining`` counts those at least as common."""
     items = lookup_join(members.withColumnRenamed("owner", "set_id"), sets, ["set_id"])
     holders = items.groupBy("item").count().where(F.col("count") > 1)
-    shared = lookup_join(items, holders, ["item"]).select(
-        "set_id", "size", "item", (-F.col("count")).alias("rarity"), F.xxhash64("item").alias("code")
-    )
-    return number_rows(materialize(shared), ["set_id"], ["rarity", "code"], "remaining")
+    order = {"rarity": -F.col("count"), "code": F.xxhash64("item")}
+    shared = lookup_join(items, holders, ["item"]).withColumns(order).drop("count")
+    return number_rows(materialize(shared), ["set_id"], list(order), "remaining")
 
 
 def _signatures(items: DataFrame, threshold: Fraction) -> DataFrame:
@@ -60,8 +59,9 @@ def _signatures(items: DataFrame, threshold: Fraction) -> DataFrame:
         least_overlap = smaller_size * (2 * share / (1 + share))
         return F.floor(F.log2(F.greatest(least_overlap / _OVERLAP_PER_CLASS, F.lit(1.0))))
 
+    levels = F.sequence(doublings(size * share - 1), doublings(size))
     by_class = (
-        items.withColumn("level", F.explode(F.sequence(doublings(size * share - 1), doublings(size))))
+        items.withColumn("level", F.explode(levels))
         .withColumn("classes", F.pow(F.lit(2), "level").cast("bigint"))
         .withColumn("reach", F.col("remaining") + F.col("classes"))
         .where(F.col("reach") * threshold.denominator >= size * threshold.numerator)

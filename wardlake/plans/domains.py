@@ -57,6 +57,12 @@ def shared_domain_registrants(spark: SparkSession, data_dir: str) -> DataFrame:
     return infrastructure.shared_registrants(data.attacks(), data.pages(), data.whois())
 
 
+def profile_attacker_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the attackers' domains with their WHOIS fields and their age at the first attack."""
+    data = Dataset(spark, data_dir)
+    return infrastructure.domain_profiles(data.attacks(), data.pages(), data.whois())
+
+
 def attacker_infrastructure_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the attacking addresses that shared hosted domains link."""
     data = Dataset(spark, data_dir)

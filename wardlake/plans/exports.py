@@ -50,7 +50,7 @@ def export_blocklist(
     output: str | None = None,
 ) -> DataFrame:
     """Export the attacking addresses as a firewall blocklist."""
-    return _exporter(spark, data_dir, output).blocklist(TimeRange.last_hours(hours, end)).rows
+    return _exporter(spark, data_dir, output).blocklist(TimeRange.last_hours(hours, end))
 
 
 def export_subnet_blocklist(
@@ -62,7 +62,7 @@ def export_subnet_blocklist(
     output: str | None = None,
 ) -> DataFrame:
     """Export the blocklist collapsed to /24 networks."""
-    return _exporter(spark, data_dir, output).subnets(TimeRange.last_hours(hours, end)).rows
+    return _exporter(spark, data_dir, output).subnets(TimeRange.last_hours(hours, end))
 
 
 def export_geo_report(
@@ -74,7 +74,7 @@ def export_geo_report(
     output: str | None = None,
 ) -> DataFrame:
     """Export one location per attacker."""
-    return _exporter(spark, data_dir, output).geo(TimeRange.last_hours(hours, end)).rows
+    return _exporter(spark, data_dir, output).geo(TimeRange.last_hours(hours, end))
 
 
 def export_access_logs(
@@ -102,7 +102,7 @@ def export_weak_credentials(
 ) -> DataFrame:
     """Export the weak-password findings, with the passwords masked unless revealed."""
     exporter = _exporter(spark, data_dir, output, reveal=reveal)
-    return exporter.credentials(TimeRange.last_hours(hours, end)).rows
+    return exporter.credentials(TimeRange.last_hours(hours, end))
 
 
 def export_domain_report(
@@ -114,7 +114,7 @@ def export_domain_report(
     output: str | None = None,
 ) -> DataFrame:
     """Report the domains hosted on the attackers' addresses, with their titles and WHOIS."""
-    return _exporter(spark, data_dir, output).domains(TimeRange.last_hours(hours, end)).rows
+    return _exporter(spark, data_dir, output).domains(TimeRange.last_hours(hours, end))
 
 
 def domain_report_from_list(
@@ -123,7 +123,7 @@ def domain_report_from_list(
     """Report the domains hosted on the addresses in a text file, by default the banlist."""
     exporter = _exporter(spark, data_dir, output)
     listed = listed_addresses(read_lines(spark, list_file or exporter.data.list_file("banlist")))
-    return exporter.domains_of(listed).rows.drop("title", "whois_text")
+    return exporter.domains_of(listed).drop("title", "whois_text")
 
 
 def run_report_actions(

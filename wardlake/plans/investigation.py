@@ -46,6 +46,13 @@ def weak_login_after_attack(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.logins_after_attacks(data.credentials(), data.attacks())
 
 
+def guessed_web_logins(
+    spark: SparkSession, data_dir: str, *, min_denied: int = evidence.MIN_DENIED_POSTS
+) -> DataFrame:
+    """Find password guessing that paid off: a POST accepted after many denied within the hour."""
+    return evidence.guessed_logins(Dataset(spark, data_dir).requests(), min_denied)
+
+
 def hunt_request_indicators(
     spark: SparkSession, data_dir: str, *, indicators: Sequence[str] = hunting.COMMON_INDICATORS
 ) -> DataFrame:
@@ -58,8 +65,8 @@ def unalerted_scanners(
 ) -> DataFrame:
     """Find outside sources that probe for missing pages but raised no alert on either device."""
     data = Dataset(spark, data_dir)
-    alerted = stack(data.feeds(ALERT, SENSOR).values())
-    return hunting.unalerted_scanners(data.feed(AUDIT), alerted, data.allowlist(), min_missing_paths)
+    audit, alerted = data.feed(AUDIT), stack(data.feeds(ALERT, SENSOR).values())
+    return hunting.unalerted_scanners(audit, alerted, data.allowlist(), min_missing_paths)
 
 
 def approx_heavy_paths(

@@ -50,7 +50,8 @@ def requests_from_source(
     end: datetime = STORE_END,
 ) -> DataFrame:
     """Look up everything that one attacker requested in a time range."""
-    return requests.requests_from(Dataset(spark, data_dir).requests(), source, TimeRange(start, end))
+    period = TimeRange(start, end)
+    return requests.requests_from(Dataset(spark, data_dir).requests(), source, period)
 
 
 def requests_per_attacker(

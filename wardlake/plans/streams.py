@@ -13,8 +13,9 @@ from wardlake.streaming.correlate import CorrelateRequestsJob
 from wardlake.streaming.counts import BannedSourceHitsJob, SensorThreatCountsJob
 from wardlake.streaming.dedupe import DedupeAlertsJob
 from wardlake.streaming.job import StreamJob
-from wardlake.streaming.landing import Landing
+from wardlake.streaming.landing import RAW_RESPONSES, Landing
 from wardlake.streaming.triage import TriageJob
+from wardlake.streaming.unpack import UnpackResponsesJob
 
 DELIVERIES = 2
 
@@ -44,6 +45,15 @@ def triage_polling_run(
     return job.result()
 
 
+def stream_unpack_responses(
+    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output: str | None = None
+) -> DataFrame:
+    """Unpack raw responses into the landed feeds, and count the records of each poll."""
+    job = UnpackResponsesJob(*_folders(spark, output))
+    job.replay({RAW_RESPONSES: Dataset(spark, data_dir).responses()}, deliveries)
+    return job.result()
+
+
 def stream_dedupe_alerts(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,7 @@
 """Jobs behind the duty report: attacks by day, by place and by hour."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.analytics import exposure, trends
@@ -23,6 +25,13 @@ def new_and_returning_attackers(spark: SparkSession, data_dir: str) -> DataFrame
     return trends.attacker_turnover(Dataset(spark, data_dir).attacks())
 
 
+def backtest_ban_lengths(
+    spark: SparkSession, data_dir: str, *, ban_hours: Sequence[int] = trends.BAN_HOURS
+) -> DataFrame:
+    """Weigh blocklist lengths by the attacks they would have stopped and the bans they take."""
+    return trends.ban_backtest(Dataset(spark, data_dir).attacks(), ban_hours)
+
+
 def attack_origin_grid(
     spark: SparkSession, data_dir: str, *, degrees: int = trends.CELL_DEGREES
 ) -> DataFrame:

@@ -27,13 +27,6 @@ from wardlake.sources.lookups import linked_rows, result_rows, unlinked_rows
 logger = logging.getLogger(__name__)
 
 
-class Export(NamedTuple):
-    """The rows of a written report, and how many entries it holds."""
-
-    rows: DataFrame
-    entries: int
-
-
 class ReportRun(NamedTuple):
     """One report written by :meth:`Exporter.run_actions`."""
 
@@ -47,62 +40,61 @@ class ReportRun(NamedTuple):
 class Exporter:
     """Writes reports on a dataset into a folder, each replacing the previous one of its kind.
 
-    Passwords are masked unless ``reveal`` is set.
+    Each method returns one row per entry written. Passwords are masked unless ``reveal`` is set.
     """
 
     data: Dataset
     folder: ReportFolder
     reveal: bool = False
 
-    def _write(self, name: str, rows: DataFrame, column: str) -> Export:
-        return Export(rows, self.folder.write(name, rows, column))
-
-    def blocklist(self, period: TimeRange) -> Export:
+    def blocklist(self, period: TimeRange) -> DataFrame:
         """Write each attacking address on a line."""
-        return self._write("blocklist", distinct_sources(self.data.attacks(), period), "src_ip")
+        attackers = distinct_sources(self.data.attacks(), period)
+        return self.folder.write("blocklist", attackers, "src_ip")
 
-    def subnets(self, period: TimeRange) -> Export:
+    def subnets(self, period: TimeRange) -> DataFrame:
         """Write each /24 network that holds an attacker on a line."""
-        return self._write("subnets", subnet_blocklist(self.data.attacks(), period), "network")
+        networks = subnet_blocklist(self.data.attacks(), period)
+        return self.folder.write("subnets", networks, "network")
 
-    def geo(self, period: TimeRange) -> Export:
+    def geo(self, period: TimeRange) -> DataFrame:
         """Write each attacker's location on a line."""
-        return self._write("geo", attacker_locations(self.data.attacks(), period), "report_line")
+        locations = attacker_locations(self.data.attacks(), period)
+        return self.folder.write("geo", locations, "report_line")
 
-    def credentials(self, period: TimeRange) -> Export:
+    def credentials(self, period: TimeRange) -> DataFrame:
         """Write each weak-password finding on a line."""
-        report = credential_report(self.data.credentials(), period, reveal=self.reveal)
-        return self._write("credentials", report, "report_line")
+        findings = credential_report(self.data.credentials(), period, reveal=self.reveal)
+        return self.folder.write("credentials", findings, "report_line")
 
-    def access_logs(self, period: TimeRange) -> Export:
+    def access_logs(self, period: TimeRange) -> DataFrame:
         """Write one log per source, and beside them ``access_log_counts``: per source and total."""
         requests = self.data.requests()
         log = access_log(requests, period)
         with self.folder.replacing("access_logs") as path:
-            entries = write_source_logs(log, ["row_id"], path)
-        counts = requests_per_attacker(requests, period)
-        total = self.folder.spark.range(1).select(F.lit("total"), F.lit(entries))
-        lines = counts.union(total).select(fill("{src_ip} {requests}").alias("line"))
-        self.folder.write("access_log_counts", lines, "line")
-        return Export(log, entries)
-
-    def domains(self, period: TimeRange) -> Export:
+            write_source_logs(log, ["row_id"], path)
+        counts = requests_per_attacker(requests, period).rollup("src_ip").agg(F.sum("requests"))
+        lines = counts.toDF("source", "lines").fillna("total").select(fill("{source} {lines}"))
+        self.folder.write("access_log_counts", lines.toDF("line"), "line")
+        return log
+
+    def domains(self, period: TimeRange) -> DataFrame:
         """Write the domain report on the period's attackers."""
         return self.domains_of(distinct_sources(self.data.attacks(), period))
 
-    def domains_of(self, addresses: DataFrame) -> Export:
+    def domains_of(self, addresses: DataFrame) -> DataFrame:
         """Write one block per domain hosted on the addresses; rows without one go to rejects."""
         lookups = self.data.lookups()
         rows = materialize(result_rows(lookups.pages, addresses))
         report = domain_report(linked_rows(rows), lookups.titles, lookups.whois)
-        by_address = report.repartition("ip").sortWithinPartitions("ip", "row_no")
+        by_address = report.hint("rebalance", "ip").sortWithinPartitions("ip", "row_no")
         store = Store(self.folder.spark, self.folder.path)
-        entries, _ = run_together(
+        run_together(
             store.spark,
             lambda: self.folder.write("domains", by_address, "report_text"),
             lambda: store.reject(pages=unlinked_rows(rows)),
         )
-        return Export(report, entries)
+        return report
 
     def run_actions(self, actions: Iterable[str], end: datetime) -> list[ReportRun]:
         """Write reports in the order asked, each over the hours before ``end`` set so far.
@@ -112,13 +104,13 @@ class Exporter:
         """
         runs = []
         for report_no, (report, hours) in enumerate(_planned_reports(actions), start=1):
-            entries = REPORTS[report](self, TimeRange.last_hours(hours, end)).entries
+            entries = REPORTS[report](self, TimeRange.last_hours(hours, end)).count()
             logger.info("wrote %d entries to %s/%s", entries, self.folder.path, report)
             runs.append(ReportRun(report_no, report, hours, entries))
         return runs
 
 
-REPORTS: dict[str, Callable[[Exporter, TimeRange], Export]] = {
+REPORTS: dict[str, Callable[[Exporter, TimeRange], DataFrame]] = {
     "blocklist": Exporter.blocklist,
     "subnets": Exporter.subnets,
     "geo": Exporter.geo,

@@ -39,8 +39,10 @@ def _external_sources(attacks: DataFrame, period: TimeRange) -> DataFrame:
     return distinct_sources(attacks, period).where(addresses.is_external("src_ip"))
 
 
-def fewest_rules(attacks: DataFrame, allowlist: DataFrame, period: TimeRange = ALL_TIME) -> DataFrame:
-    """Return the fewest CIDR networks that block the untrusted outside attackers and no one else."""
+def fewest_rules(
+    attacks: DataFrame, allowlist: DataFrame, period: TimeRange = ALL_TIME
+) -> DataFrame:
+    """Return the fewest CIDR networks that block exactly the untrusted outside attackers."""
     return cidr_cover(exclude_allowlisted(_external_sources(attacks, period), allowlist), "src_ip")
 
 

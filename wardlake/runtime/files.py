@@ -23,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """Return the absolute path if it lies on a local or mounted file system, else None."""
+    system, location = _locate(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, path)

@@ -1,6 +1,7 @@
 """Output that is published in one folder per batch, so that a retried batch changes nothing."""
 
 from collections.abc import Callable, Container, Iterable
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +89,13 @@ class RevisedTable:
                 files.make_folder(self._spark, f"{path}/{_SHARD}{shard}")
 
         if written := write_once(self._spark, self._path, batch_id, write):
-            self._remove_own_batches(keep={folder.rpartition("/")[0] for folder in folders.values()})
+            self._remove_own_batches(keep={dirname(folder) for folder in folders.values()})
             self._own_batches.append(written)
 
+    def replace(self, batch_id: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table as of this batch."""
+        self.revise(batch_id, lambda _: rows)
+
     def _remove_own_batches(self, keep: Container[str]) -> None:
         for batch in self._own_batches:
             if batch.path not in keep:

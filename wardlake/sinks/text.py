@@ -3,41 +3,40 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.runtime import files
 from wardlake.runtime.session import shuffle_partitions
+from wardlake.sinks.mounted_logs import write_mounted_logs
 
 _VERSION = "version-"
 
 
-def write_lines(lines: DataFrame, path: str, *partition_by: str) -> int:
-    """Write the one column that is not a partition as text; return the number of rows."""
-    written = Observation()
-    counted = lines.observe(written, F.count("*").alias("rows"))
-    counted.write.partitionBy(*partition_by).text(path)
-    return written.get["rows"]
-
-
 def _folder_name(source: Column) -> Column:
     """Name a source's folder after it, or after its hash if its text is no safe file name."""
-    is_safe = source.rlike(r"\A[0-9A-Za-z.:]{1,64}\z")
+    is_safe = source.rlike(r"\A[0-9A-Za-z.]{1,64}\z")
     return F.when(is_safe, source).otherwise(F.concat(F.lit("sha256-"), F.sha2(source, 256)))
 
 
-def write_source_logs(lines: DataFrame, order: Sequence[str], path: str) -> int:
-    """Write each ``log_line`` to ``src_ip=<source>`` under ``path``; return the number of rows.
+def write_source_logs(lines: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write each ``log_line`` to the folder ``src_ip=<source>`` under a new ``path``.
 
     Rows are partitioned by range, so a busy source is written by many tasks, and its part files
-    in name order hold its lines in ``order``. The number of tasks is fixed because the cost lies
-    in opening files, which Spark's sizing by bytes does not see.
+    in name order hold its lines in ``order``. The number of tasks is fixed because much of the
+    cost lies in opening files, which Spark's sizing by bytes does not see.
     """
-    ordered = lines.repartitionByRange(
-        shuffle_partitions(lines.sparkSession), "src_ip", *order
-    ).withColumn("src_ip", _folder_name(F.col("src_ip")))
-    logs = ordered.sortWithinPartitions("src_ip", *order).select("src_ip", "log_line")
-    return write_lines(logs, path, "src_ip")
+    spark = lines.sparkSession
+    logs = (
+        lines.repartitionByRange(shuffle_partitions(spark), "src_ip", *order)
+        .withColumn("src_ip", _folder_name(F.col("src_ip")))
+        .sortWithinPartitions("src_ip", *order)
+        .select("src_ip", "log_line")
+    )
+    if mounted := files.mounted_path(spark, path):
+        write_mounted_logs(logs, mounted)
+    else:
+        logs.write.partitionBy("src_ip").text(path)
 
 
 class ReportFolder:
@@ -61,7 +60,8 @@ class ReportFolder:
                 version = max(files.numbered_folders(self.spark, archive, _VERSION), default=0) + 1
                 files.rename(self.spark, current, f"{archive}/{_VERSION}{version}")
 
-    def write(self, name: str, rows: DataFrame, column: str) -> int:
-        """Replace a report with one column of ``rows``; return the number of entries."""
+    def write(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """Replace a report with the text in one column of ``rows``, and return the rows."""
         with self.replacing(name) as path:
-            return write_lines(rows.select(column), path)
+            rows.select(column).write.text(path)
+        return rows

@@ -9,7 +9,7 @@ from wardlake.sinks.store import History, Store
 from wardlake.sinks.tables import EventTable
 from wardlake.sources import lists
 from wardlake.sources.lookups import Lookups
-from wardlake.sources.responses import read_responses
+from wardlake.sources.responses import read_response_files, read_responses
 
 _FEED_TABLES = {
     schemas.ALERT: "alert_feed",
@@ -39,7 +39,9 @@ class Dataset:
         return self._spark.read.schema(schema).parquet(self._path(name))
 
     def _stored(self, name: str, schema: str, live: EventTable) -> DataFrame:
-        return self._read(name, schema) if files.exists(self._spark, self._path(name)) else live.read()
+        if files.exists(self._spark, self._path(name)):
+            return self._read(name, schema)
+        return live.read()
 
     def feed(self, name: str) -> DataFrame:
         """Return every delivered record of the alert, audit or sensor feed."""
@@ -50,7 +52,10 @@ class Dataset:
         return {name: self.feed(name) for name in names or _FEED_TABLES}
 
     def responses(self) -> DataFrame:
-        """Return the raw responses that have not been unpacked."""
+        """Return the raw responses: the JSON files under ``responses``, or else their table."""
+        raw_files = f"{self._folder}/responses"
+        if files.exists(self._spark, raw_files):
+            return read_response_files(self._spark, raw_files)
         return read_responses(self._spark, self._path("feed_responses"))
 
     def attacks(self) -> DataFrame:

@@ -53,6 +53,7 @@ SENSOR_KEYS = {
 }
 SENSOR_SUCCESS = "update success"
 
+_FILE_NAME = r"\A([a-z]+)-([0-9]{1,11})-([0-9]{1,18})\.json\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -106,6 +107,20 @@ def read_responses(spark: SparkSession, path: str, *, stream: bool = False) -> D
     return reader.schema(schemas.RESPONSES).parquet(path)
 
 
+def read_response_files(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
+    """Read responses saved one per file as ``<feed>-<poll in epoch seconds>-<id>.json``."""
+    reader = spark.readStream if stream else spark.read
+    name = F.col("_metadata.file_name")
+    bodies = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    feed, poll, response_id = (F.regexp_extract(name, _FILE_NAME, group) for group in (1, 2, 3))
+    return bodies.where(name.rlike(_FILE_NAME)).select(
+        response_id.cast("bigint").alias("response_id"),
+        feed.alias("feed"),
+        F.timestamp_seconds(poll.cast("bigint")).alias("polled_at"),
+        F.col("value").alias("response_body"),
+    )
+
+
 def _parse_sealed(*fields: str) -> Column:
     """Parse the body followed by a seal, its own hash, which :func:`_is_whole` looks for.
 

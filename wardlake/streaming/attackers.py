@@ -5,13 +5,20 @@ import sys
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake import schemas
-from wardlake.functions.times import DAY, HOUR, parse_time, period_number, whole_seconds
+from wardlake.functions.times import (
+    DAY,
+    HOUR,
+    POLL_SECONDS,
+    parse_time,
+    period_number,
+    whole_seconds,
+)
 from wardlake.operators.ordering import merge_runs
 from wardlake.runtime.scratch import materialize
+from wardlake.schemas import ALERT, ARRIVAL_ORDER
 from wardlake.sinks.batches import RevisedTable
 from wardlake.sinks.tables import Table
-from wardlake.streaming.job import POLL_SECONDS, StreamJob
+from wardlake.streaming.job import StreamJob
 from wardlake.streaming.landing import Landing
 from wardlake.triage.alerts import looks_like_attack, timed_attacks
 from wardlake.triage.ingest import new_events
@@ -25,9 +32,9 @@ _BEFORE_FIRST_BATCH = -1
 
 
 class RollingAttackersJob(StreamJob):
-    """Keeps the attackers of every window of ``hours``, sliding by one poll, with their last time."""
+    """Keeps the attackers of every window of ``hours``, sliding by one poll, and when last seen."""
 
-    feeds = (schemas.ALERT,)
+    feeds = (ALERT,)
 
     def __init__(self, landing: Landing, path: str, hours: int = 1) -> None:
         super().__init__(landing, path)
@@ -35,12 +42,15 @@ class RollingAttackersJob(StreamJob):
         day = period_number("window_start", DAY)
         self._windows = RevisedTable(self.spark, f"{path}/windows", _WINDOWS, day)
 
+    def source(self) -> DataFrame:
+        """Return the source and time of each attack."""
+        return timed_attacks(self.landing.stream(ALERT)).select("src_ip", "event_time")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch's attacks into the days that their windows start on."""
         # A source's alerts are reduced to one per slide before they are copied into their windows.
         changes = (
-            timed_attacks(batch)
-            .groupBy("src_ip", period_number("event_time", POLL_SECONDS))
+            batch.groupBy("src_ip", period_number("event_time", POLL_SECONDS))
             .agg(F.max("event_time").alias("last_seen"))
             .select("*", F.window("last_seen", f"{self._hours} hours", f"{POLL_SECONDS} seconds"))
             .select("window.start", "window.end", "src_ip", "last_seen")
@@ -61,22 +71,25 @@ class RollingAttackersJob(StreamJob):
 class BanPeriodsJob(StreamJob):
     """Keeps each attacker's bans: an attack bans for ``hours``, and bans that touch become one."""
 
-    feeds = (schemas.ALERT,)
+    feeds = (ALERT,)
 
     def __init__(self, landing: Landing, path: str, hours: int = 24) -> None:
         super().__init__(landing, path)
         self._length = hours * HOUR
         self._bans = RevisedTable(self.spark, f"{path}/bans", _BANS, period_number("ban_end", DAY))
 
+    def source(self) -> DataFrame:
+        """Return the source and time of each attack."""
+        return timed_attacks(self.landing.stream(ALERT)).select("src_ip", "event_time")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Grow, join or add bans. Those that lapsed before the batch's first day are not read."""
-        attacks = timed_attacks(batch)
-        first_day = attacks.agg(F.min(period_number("event_time", DAY))).first()[0]
+        first_day = batch.agg(F.min(period_number("event_time", DAY))).first()[0]
         if first_day is None:
             return
         second = F.unix_seconds("event_time")
         added = (
-            attacks.groupBy("src_ip", period_number("event_time", self._length))
+            batch.groupBy("src_ip", period_number("event_time", self._length))
             .agg(F.min(second).alias("start"), (F.max(second) + self._length).alias("end"))
             .select("src_ip", "start", "end")
         )
@@ -127,7 +140,7 @@ def _merge_profiles(current: DataFrame, attacks: DataFrame) -> DataFrame:
 class AttackerUpsertJob(StreamJob):
     """Keeps one current row per attacker, counting each event once."""
 
-    feeds = (schemas.ALERT,)
+    feeds = (ALERT,)
 
     def __init__(self, landing: Landing, path: str) -> None:
         super().__init__(landing, path)
@@ -142,16 +155,20 @@ class AttackerUpsertJob(StreamJob):
             )
             self._counted.replace(stored_attacks)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Insert the batch's new attackers and update the known ones."""
-        attacks = batch.where(looks_like_attack()).select(
+    def source(self) -> DataFrame:
+        """Return every delivery of an attack."""
+        attacks = self.landing.stream(ALERT).where(looks_like_attack())
+        return attacks.select(
             "event_id",
-            *schemas.ARRIVAL_ORDER,
+            *ARRIVAL_ORDER,
             "src_ip",
             parse_time("event_time").alias("event_time"),
             F.col("alert_name").alias("attack_type"),
         )
-        fresh = materialize(new_events(attacks, self._counted.read()))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Insert the batch's new attackers and update the known ones."""
+        fresh = materialize(new_events(batch, self._counted.read()))
         # The profiles go first: they take a batch only once, so a retry just adds the missing ids.
         self._attackers.revise(batch_id, lambda current: _merge_profiles(current, fresh))
         self._counted.append(fresh)

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake import schemas
 from wardlake.functions.addresses import is_external
 from wardlake.functions.times import HOUR, parse_time, period_number
 from wardlake.operators.joins import lookup_join
-from wardlake.operators.keys import stack, unseen
+from wardlake.operators.keys import stack
 from wardlake.runtime.scratch import materialize
 from wardlake.runtime.threads import run_together
-from wardlake.streaming.hourly import HourlyTable, event_hours
-from wardlake.streaming.job import StreamJob, records_of
+from wardlake.schemas import ALERT, AUDIT
+from wardlake.streaming.hourly import HourlyTable, hours_around
+from wardlake.streaming.job import StreamJob, tagged
 from wardlake.streaming.landing import Landing
 from wardlake.triage.alerts import timed_attacks
 from wardlake.triage.traffic import in_collected_direction
@@ -30,19 +30,32 @@ class CorrelateRequestsJob(StreamJob):
     attack is checked against the requests waiting around its time, however late it comes.
     """
 
-    feeds = (schemas.ALERT, schemas.AUDIT)
+    feeds = (ALERT, AUDIT)
 
     def __init__(self, landing: Landing, path: str, hours: int = 1) -> None:
         super().__init__(landing, path)
         self._hours = hours
         self._reach = hours * HOUR
-        self._attacks = HourlyTable(self.spark, f"{path}/state/attacks", _MARKS)
-        self._waiting = HourlyTable(self.spark, f"{path}/state/waiting", _REQUESTS)
-        self._matched = HourlyTable(self.spark, f"{path}/requests", _REQUESTS)
+        state = f"{path}/state"
+        self._marks = HourlyTable(self.spark, f"{state}/attacks", _MARKS, ["src_ip", "event_time"])
+        self._waiting = HourlyTable(self.spark, f"{state}/waiting", _REQUESTS, ["arrival_seq"])
+        self._matched = HourlyTable(self.spark, f"{path}/requests", _REQUESTS, ["arrival_seq"])
 
-    def _marks(self, alerts: DataFrame) -> DataFrame:
+    def source(self) -> DataFrame:
+        """Return the attacks and the requests that an attack could match."""
+        requests = (
+            self.landing.stream(AUDIT)
+            .where(in_collected_direction() & is_external("src_ip"))
+            .withColumn("event_time", parse_time("event_time"))
+            .dropna(subset=["event_time"])
+            .select(self._matched.during().columns)
+        )
+        attacks = timed_attacks(self.landing.stream(ALERT)).select("src_ip", "event_time")
+        return tagged({AUDIT: requests, ALERT: attacks})
+
+    def _outer_attacks(self, attacks: DataFrame) -> DataFrame:
         """Keep a source's first and last attack of each period; those between reach no further."""
-        periods = timed_attacks(alerts).groupBy("src_ip", period_number("event_time", self._reach))
+        periods = attacks.groupBy("src_ip", period_number("event_time", self._reach))
         ends = periods.agg(F.array(F.min("event_time"), F.max("event_time")).alias("ends"))
         return ends.select("src_ip", F.explode(F.array_distinct("ends")).alias("event_time"))
 
@@ -63,36 +76,29 @@ class CorrelateRequestsJob(StreamJob):
             )
         )
         is_near = (second <= F.col("covered_to")) | (second >= F.col("covered_from"))
-        judged = lookup_join(requests.withColumn("period", period), cover, ["src_ip", "period"], "left")
-        return judged.select(*requests.columns, F.coalesce(is_near, F.lit(False)).alias("is_near"))
+        placed = requests.withColumn("period", period)
+        return lookup_join(placed, cover, ["src_ip", "period"], "left").select(
+            *requests.columns, F.coalesce(is_near, F.lit(False)).alias("is_near")
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Match the batch's requests and attacks with each other and with the earlier ones."""
-        marks = self._marks(records_of(batch, schemas.ALERT))
-        requests = (
-            records_of(batch, schemas.AUDIT)
-            .where(in_collected_direction() & is_external("src_ip"))
-            .withColumn("event_time", parse_time("event_time"))
-            .dropna(subset=["event_time"])
-        )
-        attack_hours, request_hours = run_together(
-            self.spark, lambda: event_hours(marks), lambda: event_hours(requests)
-        )
-        earlier = self._waiting.near(attack_hours, self._hours)
-        all_marks = marks.unionByName(self._attacks.near(request_hours, self._hours))
-        judged = materialize(self._judge(requests.select(earlier.columns), all_marks))
+        hours = hours_around(batch, self._hours)
+        marks = self._outer_attacks(batch.where(F.col("feed") == ALERT))
+        requests = batch.where(F.col("feed") == AUDIT).drop("feed")
+        judged = materialize(self._judge(requests, marks.union(self._marks.during(hours))))
+        woken = self._judge(self._waiting.during(hours), marks)
 
-        # A retried batch may have added its state twice, which only this output must not show.
-        near = stack([judged, self._judge(earlier, marks)]).where("is_near")
-        written = stack(self._matched.near(hours, self._hours) for hours in (attack_hours, request_hours))
-        fresh = unseen(near.dropDuplicates(["arrival_seq"]), written, ["arrival_seq"])
+        # A retried batch may add its state twice. That is harmless, as the output is keyed.
+        near = stack([judged, woken]).where("is_near").distinct()
+        fresh = self._matched.unseen_during(near, hours)
         run_together(
             self.spark,
             lambda: self._matched.append(fresh),
             lambda: self._waiting.append(judged.where(~F.col("is_near"))),
-            lambda: self._attacks.append(marks),
+            lambda: self._marks.append(marks),
         )
 
     def result(self) -> DataFrame:
         """Return every matched delivery so far."""
-        return self._matched.near(None)
+        return self._matched.during()

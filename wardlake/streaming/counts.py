@@ -3,22 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake import schemas
 from wardlake.functions.addresses import is_valid
-from wardlake.functions.text import names_that_apply
-from wardlake.functions.times import DAY, HOUR, parse_time, period_number, period_start
-from wardlake.operators.keys import unseen
+from wardlake.functions.times import (
+    DAY,
+    HOUR,
+    POLL_SECONDS,
+    parse_time,
+    period_number,
+    period_start,
+)
+from wardlake.operators.joins import lookup_join
 from wardlake.runtime.scratch import materialize
+from wardlake.schemas import AUDIT, SENSOR
 from wardlake.sinks.batches import RevisedTable
 from wardlake.sources.lists import listed_addresses, read_lines
-from wardlake.streaming.hourly import HourlyTable, event_hours
-from wardlake.streaming.job import POLL_SECONDS, StreamJob
+from wardlake.streaming.hourly import HourlyTable, hours_around
+from wardlake.streaming.job import StreamJob
 from wardlake.streaming.landing import Landing
-from wardlake.triage.traffic import attacker_traffic
 
 _THREATS = "window_start TIMESTAMP, window_end TIMESTAMP, threats BIGINT"
 _HITS = "src_ip STRING, hour_start TIMESTAMP, requests BIGINT, answered BIGINT"
-_COUNTED_HITS = "event_id STRING, src_ip STRING, event_time TIMESTAMP, measure STRING"
+_COUNTED = "event_id STRING, src_ip STRING, event_time TIMESTAMP, measure STRING"
+_COUNTED_KEY = ["event_id", "src_ip", "event_time", "measure"]
+_MEASURES = ["requests", "answered"]
 
 
 class SensorThreatCountsJob(StreamJob):
@@ -27,7 +34,7 @@ class SensorThreatCountsJob(StreamJob):
     The state is 288 counters per day, so it needs no watermark and late reports always count.
     """
 
-    feeds = (schemas.SENSOR,)
+    feeds = (SENSOR,)
 
     def __init__(self, landing: Landing, path: str) -> None:
         super().__init__(landing, path)
@@ -35,9 +42,9 @@ class SensorThreatCountsJob(StreamJob):
         self._counts = RevisedTable(self.spark, f"{path}/counts", _THREATS, day)
 
     def source(self) -> DataFrame:
-        """Return the stream of the windows whose count has changed."""
+        """Return the windows whose count has changed."""
         return (
-            self.landing.stream(schemas.SENSOR)
+            self.landing.stream(SENSOR)
             .groupBy(F.window(parse_time("event_time"), f"{POLL_SECONDS} seconds"))
             .count()
             .select("window.start", "window.end", "count")
@@ -65,37 +72,45 @@ class BannedSourceHitsJob(StreamJob):
     The ban list is read again for every batch, so an edit takes effect without a restart.
     """
 
-    feeds = (schemas.AUDIT,)
+    feeds = (AUDIT,)
 
     def __init__(self, landing: Landing, path: str, banlist_file: str) -> None:
         super().__init__(landing, path)
         self._banlist_file = banlist_file
-        self._counted = HourlyTable(self.spark, f"{path}/state/counted", _COUNTED_HITS)
-        self._hits = RevisedTable(self.spark, f"{path}/hits", _HITS, period_number("hour_start", DAY))
+        self._counted = HourlyTable(self.spark, f"{path}/state/counted", _COUNTED, _COUNTED_KEY)
+        day = period_number("hour_start", DAY)
+        self._hits = RevisedTable(self.spark, f"{path}/hits", _HITS, day)
+
+    def source(self) -> DataFrame:
+        """Return the requests that have an id, a source and a time, which becomes their hour."""
+        requests = self.landing.stream(AUDIT).select(
+            "arrival_seq",
+            "event_id",
+            "src_ip",
+            period_start(parse_time("event_time"), HOUR).alias("event_time"),
+            F.col("status_code").rlike(r"\A2[0-9]{2}\z").alias("is_answered"),
+        )
+        return requests.dropna(subset=["event_id", "src_ip", "event_time"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Add the hits that have not been counted in their hour yet."""
-        banned = listed_addresses(read_lines(self.spark, self._banlist_file)).where(is_valid("ip"))
-        measures = {"requests": F.lit(True), "answered": F.col("status_code").rlike(r"\A2[0-9]{2}\z")}
+        listed = listed_addresses(read_lines(self.spark, self._banlist_file))
+        banned = listed.where(is_valid("ip")).toDF("src_ip")
+        counts_as = F.when(F.col("is_answered"), F.lit(_MEASURES)).otherwise(F.lit(["requests"]))
         hits = (
-            attacker_traffic(batch, banned.toDF("src_ip"))
-            .select(
-                "event_id",
-                "src_ip",
-                period_start(parse_time("event_time"), HOUR).alias("event_time"),
-                F.explode(names_that_apply(measures)).alias("measure"),
-            )
-            .dropna()
+            lookup_join(batch, banned, ["src_ip"], "left_semi")
+            .withColumn("measure", F.explode(counts_as))
+            .select(_COUNTED_KEY)
+            .distinct()
         )
-        counted = self._counted.near(event_hours(hits))
-        fresh = materialize(unseen(hits.distinct(), counted, hits.columns))
+        fresh = materialize(self._counted.unseen_during(hits, hours_around(batch)))
         added = fresh.groupBy("src_ip", F.col("event_time").alias("hour_start")).agg(
-            *(F.count_if(F.col("measure") == name).alias(name) for name in measures)
+            *(F.count_if(F.col("measure") == name).alias(name) for name in _MEASURES)
         )
 
         def add(current: DataFrame) -> DataFrame:
             hours = current.unionByName(added).groupBy("src_ip", "hour_start")
-            return hours.agg(*(F.sum(name).alias(name) for name in measures))
+            return hours.agg(*(F.sum(name).alias(name) for name in _MEASURES))
 
         # The counts go first: they take a batch only once, so a retry just adds the missing keys.
         self._hits.revise(batch_id, add, self._hits.shards_of(added))

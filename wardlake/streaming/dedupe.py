@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake import schemas
 from wardlake.functions.times import HOUR, parse_time, utc_date
+from wardlake.schemas import ALERT, ARRIVAL_ORDER
 from wardlake.sinks.tables import Table
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.landing import Landing
@@ -22,21 +22,26 @@ class DedupeAlertsJob(StreamJob):
     The output table is also the memory of seen ids, so an id that returns days later is known.
     """
 
-    feeds = (schemas.ALERT,)
+    feeds = (ALERT,)
 
     def __init__(self, landing: Landing, path: str, lookback_hours: int = 1) -> None:
         super().__init__(landing, path)
         self._lookback = lookback_hours * HOUR
         self._events = Table(self.spark, f"{path}/events", _EVENTS, ["event_id"], ["event_date"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the batch's timely events that the table lacks."""
+    def source(self) -> DataFrame:
+        """Return the alerts that have an id and were polled in time."""
         time = parse_time("event_time").alias("event_time")
+        alerts = self.landing.stream(ALERT).select(
+            "event_id", *ARRIVAL_ORDER, "alert_name", "src_ip", "dst_ip", time
+        )
         age = F.col("polled_at").cast("double") - F.unix_seconds("event_time")
-        timely = batch.select(
-            "event_id", *schemas.ARRIVAL_ORDER, "alert_name", "src_ip", "dst_ip", time
-        ).where(F.col("event_id").isNotNull() & (age <= self._lookback))
-        self._events.append_new(first_arrivals(timely).withColumn("event_date", utc_date("event_time")))
+        return alerts.where(F.col("event_id").isNotNull() & (age <= self._lookback))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the batch's events that the table lacks."""
+        events = first_arrivals(batch)
+        self._events.append_new(events.withColumn("event_date", utc_date("event_time")))
 
     def result(self) -> DataFrame:
         """Return every event so far."""

@@ -1,38 +1,48 @@
 """Insert-only state that a batch reads back only for the hours that it touches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.times import HOUR, period_number, utc_date
+from wardlake.functions.times import DAY, HOUR, period_number, utc_date
+from wardlake.operators.keys import unseen
 from wardlake.sinks.tables import Table
 
 _MAX_LISTED_HOURS = 2_000
 
+# Clock hours since 1970, or None for all of them.
+Hours = set[int] | None
+
 
-def event_hours(events: DataFrame) -> set[int] | None:
-    """Return the events' clock hours, or None for "any hour" if they are too many to list."""
-    hours = events.select(period_number("event_time", HOUR)).distinct()
-    listed = {hour for (hour,) in hours.take(_MAX_LISTED_HOURS + 1)}
-    return listed if len(listed) <= _MAX_LISTED_HOURS else None
+def hours_around(events: DataFrame, margin: int = 0) -> Hours:
+    """Return the clock hours at most ``margin`` from an event's; all, if they are very many."""
+    found = events.select(period_number("event_time", HOUR)).distinct().take(_MAX_LISTED_HOURS + 1)
+    if len(found) > _MAX_LISTED_HOURS:
+        return None
+    return {hour + step for (hour,) in found for step in range(-margin, margin + 1)}
 
 
 class HourlyTable(Table):
     """A table of rows with an ``event_time``, laid out by date and marked with their hour."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         columns = f"{schema}, event_hour BIGINT, event_date DATE"
-        super().__init__(spark, path, columns, ["event_hour"], ["event_date"])
+        super().__init__(spark, path, columns, key, ["event_date"])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows under their date and hour."""
-        place = {"event_hour": period_number("event_time", HOUR), "event_date": utc_date("event_time")}
-        super().append(rows.withColumns(place))
+        hour, date = period_number("event_time", HOUR), utc_date("event_time")
+        super().append(rows.withColumns({"event_hour": hour, "event_date": date}))
 
-    def near(self, hours: set[int] | None, margin: int = 0) -> DataFrame:
-        """Return the rows at most ``margin`` clock hours from ``hours``; for None, all rows."""
+    def during(self, hours: Hours = None) -> DataFrame:
+        """Return the rows of these hours, opening only the folders of their dates."""
         rows = self.read()
         if hours is not None:
-            wanted = {hour + step for hour in hours for step in range(-margin, margin + 1)}
-            days = [F.date_from_unix_date(F.lit(day)) for day in {hour // 24 for hour in wanted}]
-            rows = rows.where(F.col("event_date").isin(days) & F.col("event_hour").isin(wanted))
+            days = {hour * HOUR // DAY for hour in hours}
+            rows = rows.where(F.unix_date("event_date").isin(days) & rows.event_hour.isin(hours))
         return rows.drop("event_hour", "event_date")
+
+    def unseen_during(self, rows: DataFrame, hours: Hours) -> DataFrame:
+        """Keep the rows, all from these hours and unique by key, whose key the table lacks."""
+        return unseen(rows, self.during(hours), self._key)

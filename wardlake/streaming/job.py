@@ -3,26 +3,22 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlake import schemas
-from wardlake.functions.times import MINUTE
+from wardlake.functions.times import POLL_SECONDS
 from wardlake.operators.keys import stack
 from wardlake.runtime.scratch import scratch_scope
-from wardlake.runtime.session import empty_table
 from wardlake.runtime.threads import run_together
 from wardlake.streaming.landing import Landing
 
-POLL_SECONDS = 5 * MINUTE
 
-
-def records_of(batch: DataFrame, feed: str) -> DataFrame:
-    """Take one feed's records, in its own columns, out of a batch of several feeds."""
-    columns = empty_table(batch.sparkSession, schemas.FEEDS[feed]).columns
-    return batch.where(F.col("feed") == feed).select(columns)
+def tagged(streams: Mapping[str, DataFrame]) -> DataFrame:
+    """Merge streams into one that names each row's ``feed``, so that any of them starts a batch."""
+    return stack(stream.withColumn("feed", F.lit(feed)) for feed, stream in streams.items())
 
 
 class StreamJob(ABC):
@@ -38,9 +34,9 @@ class StreamJob(ABC):
         self.landing = landing
         self.path = path
 
+    @abstractmethod
     def source(self) -> DataFrame:
-        """Return the job's feeds as one stream tagged with ``feed``, so any one starts a batch."""
-        return stack(self.landing.stream(feed).withColumn("feed", F.lit(feed)) for feed in self.feeds)
+        """Return the job's stream, cut down to the rows and columns that it needs."""
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -51,6 +47,9 @@ class StreamJob(ABC):
         """Read the written result."""
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The stream has a session of its own. Compressing a cache that lasts for one batch would
+        # take longer than all the reads of it.
+        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         try:
             with scratch_scope(self.spark):
                 self.process(batch.persist(), batch_id)
@@ -80,8 +79,8 @@ class StreamJob(ABC):
         polls = stack(archive[feed].select("polled_at") for feed in self.feeds)
         first, last = polls.agg(F.min(poll), F.max(poll)).fillna(0).first()
         cuts = [first + (last + 1 - first) * n // deliveries for n in range(deliveries + 1)]
-        for delivery_no in range(deliveries):
-            start, end = (F.timestamp_seconds(F.lit(cut)) for cut in cuts[delivery_no:][:2])
+        for delivery_no, span in enumerate(pairwise(cuts)):
+            start, end = (F.timestamp_seconds(F.lit(cut)) for cut in span)
             is_due = (F.col("polled_at") >= start) & (F.col("polled_at") < end)
             landings = [
                 partial(self.landing.deliver, feed, archive[feed].where(is_due), delivery_no)

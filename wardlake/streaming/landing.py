@@ -8,21 +8,36 @@ from wardlake import schemas
 from wardlake.runtime import files
 from wardlake.sinks.batches import write_once
 
+RAW_RESPONSES = "responses"
+
+_SCHEMAS = schemas.FEEDS | {RAW_RESPONSES: schemas.RESPONSES}
+
 
 @dataclass(frozen=True)
 class Landing:
-    """Parquet files at any depth under ``<path>/<feed>``. Each feed must land in poll order."""
+    """Parquet files at any depth under ``<path>/<feed>``. Each feed must land in poll order.
+
+    The feeds are alert, audit and sensor, and ``responses`` for what is not unpacked yet.
+    """
 
     spark: SparkSession
     path: str
 
-    def stream(self, feed: str) -> DataFrame:
-        """Read a feed's records as they land."""
+    def _folder(self, feed: str) -> str:
         folder = f"{self.path}/{feed}"
         files.make_folder(self.spark, folder)
-        reader = self.spark.readStream.schema(schemas.FEEDS[feed])
-        return reader.parquet(folder, recursiveFileLookup=True)
+        return folder
+
+    def stream(self, feed: str) -> DataFrame:
+        """Read a feed's records as they land."""
+        reader = self.spark.readStream.schema(_SCHEMAS[feed])
+        return reader.parquet(self._folder(feed), recursiveFileLookup=True)
+
+    def read(self, feed: str) -> DataFrame:
+        """Read all of a feed's records that have landed."""
+        reader = self.spark.read.schema(_SCHEMAS[feed])
+        return reader.parquet(self._folder(feed), recursiveFileLookup=True)
 
     def deliver(self, feed: str, records: DataFrame, delivery_no: int) -> None:
         """Land records so that a stream sees all of them at once. A number lands only once."""
-        write_once(self.spark, f"{self.path}/{feed}", delivery_no, records.write.parquet)
+        write_once(self.spark, self._folder(feed), delivery_no, records.write.parquet)

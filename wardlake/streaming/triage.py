@@ -9,16 +9,17 @@ overlap, whichever side lands first and however many polls a batch holds.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake import schemas
 from wardlake.functions.addresses import is_external
-from wardlake.functions.times import HOUR, to_epoch
+from wardlake.functions.times import HOUR, POLL_SECONDS, to_epoch
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.keys import stack
 from wardlake.runtime.scratch import materialize
+from wardlake.runtime.session import empty_table
 from wardlake.runtime.threads import run_together
+from wardlake.schemas import ALERT, AUDIT, FEEDS
 from wardlake.sinks.batches import RevisedTable
 from wardlake.sinks.store import History, Store
-from wardlake.streaming.job import POLL_SECONDS, StreamJob, records_of
+from wardlake.streaming.job import StreamJob, tagged
 from wardlake.streaming.landing import Landing
 from wardlake.triage import ingest, traffic
 from wardlake.triage.alerts import attack_alerts
@@ -28,6 +29,11 @@ _TICKS = "first_tick BIGINT, last_tick BIGINT"
 _CLOSING_BATCH = -1
 
 
+def _records_of(batch: DataFrame, feed: str) -> DataFrame:
+    columns = empty_table(batch.sparkSession, FEEDS[feed]).columns
+    return batch.where(F.col("feed") == feed).select(columns)
+
+
 def _poll_tick() -> Column:
     return F.ceil(F.col("polled_at").cast("double") / POLL_SECONDS)
 
@@ -45,7 +51,7 @@ class TriageJob(StreamJob):
     notices and live access logs, with passwords only if ``reveal`` is set.
     """
 
-    feeds = (schemas.ALERT, schemas.AUDIT)
+    feeds = (ALERT, AUDIT)
 
     def __init__(
         self,
@@ -63,11 +69,8 @@ class TriageJob(StreamJob):
         self._keeps_journal = journal
         self._reveal = reveal
         self._active = RevisedTable(self.spark, f"{path}/state/active", f"src_ip STRING, {_TICKS}")
-        self._waiting = RevisedTable(
-            self.spark,
-            f"{path}/state/waiting",
-            f"{schemas.FEEDS[schemas.AUDIT]}, {_TICKS}, is_claimed BOOLEAN",
-        )
+        waiting = f"{FEEDS[AUDIT]}, {_TICKS}, is_claimed BOOLEAN"
+        self._waiting = RevisedTable(self.spark, f"{path}/state/waiting", waiting)
 
     def _journal(self, batch_id: int) -> Journal | None:
         return Journal(self.path, batch_id, self._reveal) if self._keeps_journal else None
@@ -104,43 +107,49 @@ class TriageJob(StreamJob):
             .select(requests.columns)
         )
 
-    def _collect_requests(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        alert_clock, audit_clock = batch.agg(
-            *(F.max(F.when(F.col("feed") == feed, _poll_tick())) for feed in self.feeds)
-        ).first()
-        attacks = attack_alerts(records_of(batch, schemas.ALERT), store.credentials.read())
-        active = (
-            stack([self._active.read(before=batch_id), self._with_ticks(attacks)])
-            .groupBy("src_ip", "first_tick")
-            .agg(F.max("last_tick").alias("last_tick"))
-        )
-        arrived = records_of(batch, schemas.AUDIT).where(traffic.is_loggable() & is_external("src_ip"))
-        requests = stack([self._waiting.read(before=batch_id), self._with_ticks(arrived)])
-        alive = materialize(
-            self._claim(requests, active).where(F.col("is_claimed") | ~_has_passed(alert_clock))
-        )
-        # A claimed delivery waits while an earlier one of the same event can still be claimed,
-        # because stored rows never change and the first arrival must win.
-        settled = ingest.first_arrivals(alive).where("is_claimed")
-        unsettled = lookup_join(alive, settled.select("event_id"), ["event_id"], "left_anti")
+    def _store_alerts(self, store: Store, batch: DataFrame, batch_id: int) -> None:
+        ingest.merge_alerts(store, _records_of(batch, ALERT), self._journal(batch_id))
+        store.reject(audit=traffic.unroutable_requests(_records_of(batch, AUDIT)))
+
+    def _settle(self, store: Store, requests: DataFrame, batch_id: int) -> None:
+        """Store the events whose first remaining delivery is claimed, and let the others wait.
+
+        A claimed delivery thus waits while an earlier one of the same event can still be claimed,
+        because the first arrival must win and stored rows never change.
+        """
+        requests = materialize(requests)
+        settled = ingest.first_arrivals(requests).where("is_claimed")
+        unsettled = lookup_join(requests, settled.select("event_id"), ["event_id"], "left_anti")
         run_together(
             self.spark,
             lambda: ingest.store_requests(store, settled, self._journal(batch_id)),
-            lambda: self._waiting.revise(batch_id, lambda _: unsettled),
-            lambda: self._active.revise(batch_id, lambda _: active.where(~_has_passed(audit_clock))),
+            lambda: self._waiting.replace(batch_id, unsettled),
         )
 
-    def _store_alerts(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        ingest.merge_alerts(store, records_of(batch, schemas.ALERT), self._journal(batch_id))
-        store.reject(audit=traffic.unroutable_requests(records_of(batch, schemas.AUDIT)))
+    def source(self) -> DataFrame:
+        """Return both feeds whole."""
+        return tagged({feed: self.landing.stream(feed) for feed in self.feeds})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's alerts and every request that is now known to be an attacker's."""
         store = Store(self.spark, self.path, run_no=batch_id + 1)
+        clocks = (F.max(F.when(F.col("feed") == feed, _poll_tick())) for feed in (ALERT, AUDIT))
+        alert_clock, audit_clock = batch.agg(*clocks).first()
+
+        attacks = attack_alerts(_records_of(batch, ALERT), store.credentials.read())
+        active = (
+            stack([self._active.read(before=batch_id), self._with_ticks(attacks)])
+            .groupBy("src_ip", "first_tick")
+            .agg(F.max("last_tick").alias("last_tick"))
+        )
+        arrived = _records_of(batch, AUDIT).where(traffic.is_loggable() & is_external("src_ip"))
+        requests = stack([self._waiting.read(before=batch_id), self._with_ticks(arrived)])
+        alive = self._claim(requests, active).where(F.col("is_claimed") | ~_has_passed(alert_clock))
         run_together(
             self.spark,
             lambda: self._store_alerts(store, batch, batch_id),
-            lambda: self._collect_requests(store, batch, batch_id),
+            lambda: self._settle(store, alive, batch_id),
+            lambda: self._active.replace(batch_id, active.where(~_has_passed(audit_clock))),
         )
 
     def close(self) -> None:

@@ -7,11 +7,11 @@ can be repeated, whole or after a stop, without losing or doubling an event.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake import schemas
 from wardlake.functions.times import parse_time
 from wardlake.operators.keys import first_per_key, stack, unseen
 from wardlake.runtime.scratch import materialize
 from wardlake.runtime.threads import run_together
+from wardlake.schemas import ALERT, SENSOR
 from wardlake.sinks.store import Store
 from wardlake.sinks.tables import arrival_order
 from wardlake.sources import lists, responses
@@ -65,7 +65,7 @@ def merge_alerts(store: Store, feed: DataFrame, journal: Journal | None = None)
     run_together(
         store.spark,
         lambda: store.attacks.append(alerts.as_attack_rows(fresh)),
-        lambda: store.credentials.append(_as_credential_rows(findings, schemas.ALERT)),
+        lambda: store.credentials.append(_as_credential_rows(findings, ALERT)),
         lambda: store.reject(alert=alerts.unroutable_alerts(feed)),
     )
 
@@ -73,10 +73,10 @@ def merge_alerts(store: Store, feed: DataFrame, journal: Journal | None = None)
 def merge_credentials(store: Store, alert_feed: DataFrame, sensor_feed: DataFrame) -> None:
     """Store both devices' new weak-password findings. For an id in both, the alert feed wins."""
     from_alerts = alert_feed.where(F.col("alert_name") == alerts.WEAK_PASSWORD)
-    findings = {schemas.ALERT: from_alerts, schemas.SENSOR: sensor.sensor_weak_passwords(sensor_feed)}
+    findings = {ALERT: from_alerts, SENSOR: sensor.sensor_weak_passwords(sensor_feed)}
     has_id = F.col("event_id").isNotNull()
     rows = stack(_as_credential_rows(found.where(has_id), feed) for feed, found in findings.items())
-    ranked = rows.withColumn("is_sensor", F.col("feed") == schemas.SENSOR)
+    ranked = rows.withColumn("is_sensor", F.col("feed") == SENSOR)
     first = first_per_key(ranked, ["event_id"], ["is_sensor", *arrival_order(rows)])
     without_id = {
         feed: found.where(~has_id).withColumn("reason", F.lit("no_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions import lines
 from wardlake.schemas import ARRIVAL_ORDER
 from wardlake.sinks.batches import write_once
-from wardlake.sinks.text import write_lines, write_source_logs
+from wardlake.sinks.text import write_source_logs
 
 
 def alert_notices(attacks: DataFrame, findings: DataFrame, *, reveal: bool = False) -> DataFrame:
@@ -41,12 +41,8 @@ class Journal:
     def write_notices(self, attacks: DataFrame, findings: DataFrame) -> DataFrame:
         """Write and return the :func:`alert_notices` of the batch."""
         notices = alert_notices(attacks, findings, reveal=self.reveal)
-        write_once(
-            notices.sparkSession,
-            f"{self.path}/notices",
-            self.batch_id,
-            lambda folder: write_lines(notices.select("notice"), folder),
-        )
+        as_text = notices.select("notice").write.text
+        write_once(notices.sparkSession, f"{self.path}/notices", self.batch_id, as_text)
         return notices
 
     def write_live_logs(self, requests: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def sensor_attacks(reports: DataFrame, allowlist: DataFrame) -> DataFrame:
 
 def sensor_weak_passwords(reports: DataFrame) -> DataFrame:
     """Keep the weak-password reports, whatever their source, and add their ``service``."""
-    return reports.where(F.col("category") == WEAK_PASSWORD).withColumn("service", payload_service())
+    findings = reports.where(F.col("category") == WEAK_PASSWORD)
+    return findings.withColumn("service", payload_service())
 
 
 def unroutable_reports(reports: DataFrame) -> DataFrame:

@@ -55,7 +55,9 @@ def as_request_rows(requests: DataFrame) -> DataFrame:
     )
 
 
-def traffic_volume(alerts: DataFrame, audit: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def traffic_volume(
+    alerts: DataFrame, audit: DataFrame, start: datetime, end: datetime
+) -> DataFrame:
     """Count the distinct audit events, of any method, of each attacker active in a fetch window.
 
     Unlike a report's time range, a fetch window includes both of its ends.

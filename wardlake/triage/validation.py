@@ -1,6 +1,8 @@
 """Checking delivered records, to find out what the devices get wrong."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ _KIND_COLUMNS = {
 }
 
 
-def _defects(feed: str) -> Column:
+def _checks(feed: str) -> dict[str, Column]:
     event_id = sensor_id() if feed == schemas.SENSOR else F.col("event_id")
     checks = {
         "bad_id": event_id.isNull(),
@@ -33,13 +35,13 @@ def _defects(feed: str) -> Column:
     if feed == schemas.AUDIT:
         checks["no_url"] = F.col("dst_port").isNull() | F.col("uri").isNull()
         checks["bad_status"] = status_number("status_code").isNull()
-    return names_that_apply(checks)
+    return checks
 
 
 def _defective(records: DataFrame, feed: str) -> DataFrame:
-    # The generator keeps or drops the row, so the checks run once and not again in a filter.
-    found = F.explode(F.filter(F.array(_defects(feed)), lambda defects: F.size(defects) > 0))
-    return with_record_text(records.withColumn("defects", found)).select(
+    checks = _checks(feed)
+    defective = with_record_text(records.where(reduce(operator.or_, checks.values())))
+    return defective.withColumn("defects", names_that_apply(checks)).select(
         F.lit(feed).alias("feed"), "arrival_seq", "event_id", "defects", "record"
     )
 
