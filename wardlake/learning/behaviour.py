@@ -37,7 +37,8 @@ def behaviour_clusters(
         .where(F.col("count") >= min_requests)
         .drop("count")
     )
-    if sources.isEmpty():
+    # MLlib's k-means fails on fewer than two different points.
+    if len(sources.select(*conditions).distinct().take(2)) < 2:
         return sources.withColumn("cluster_no", F.lit(0))
     points = sources.withColumn("features", array_to_vector(F.array(*conditions)))
     means = KMeans(

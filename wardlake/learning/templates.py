@@ -46,7 +46,7 @@ def _fixed_words(texts: DataFrame, min_word_share: float) -> DataFrame:
     """Return per layout an array with the words that stay at each place of it."""
     sizes = texts.groupBy("layout").agg(F.sum("requests").alias("total"))
     words = (
-        texts.select("layout", "requests", F.posexplode(_tokens()).alias("place", "word"))
+        texts.select("layout", "requests", F.posexplode_outer(_tokens()).alias("place", "word"))
         .groupBy("layout", "place", "word")
         .agg(F.sum("requests").alias("requests"))
     )
@@ -65,8 +65,8 @@ def _regex() -> Column:
     """Rebuild a text from its punctuation, its fixed words and slots for all other tokens."""
 
     def slot(token: Column, fixed: Column) -> Column:
-        kept = F.when(F.array_contains(fixed, token), token).otherwise(_LETTERS)
-        return F.when(token == _ANY_NUMBER, _DIGITS).otherwise(kept)
+        is_variable = ~F.array_contains(fixed, token)
+        return F.when(token == _ANY_NUMBER, _DIGITS).when(is_variable, _LETTERS).otherwise(token)
 
     gaps = F.split(F.regexp_replace("form", _REGEX_SYMBOLS, r"\\$0"), _TOKEN)
     slots = F.zip_with(_tokens(), "fixed", slot)

@@ -12,7 +12,15 @@ def jobs_with_sql() -> list[str]:
     return sorted(name for name in names if name != _SHARED)
 
 
+def _read(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text("utf-8")
+
+
+def over_shared_views(query: str) -> str:
+    """Make one statement of a query that uses the shared, typed views."""
+    return f"{_read(_SHARED)}SELECT * FROM (\n{query})"
+
+
 def duckdb_sql(job: str) -> str:
     """Return one statement that computes a job's result from views named like the tables."""
-    shared, query = ((_FOLDER / f"{name}.sql").read_text("utf-8") for name in (_SHARED, job))
-    return f"{shared}SELECT * FROM (\n{query})"
+    return over_shared_views(_read(job))
