@@ -149,7 +149,9 @@ def triage_resume_after_stop(
     resume = stop - timedelta(hours=overlap_hours)
     runs = [feed.where(polled_at < stop), feed.where(polled_at >= resume), feed]
     for run_no, polls in enumerate(runs, start=1):
-        ingest.merge_alerts(Store(spark, root, run_no), polls)
+        store = Store(spark, root)
+        store.begin_run(run_no)
+        ingest.merge_alerts(store, polls)
     events = Store(spark, root).events("attacks", "credentials")
     added_by = F.col("run_no").alias("added_by")
     return events.select("table_name", "event_id", "src_ip", "event_time", added_by)

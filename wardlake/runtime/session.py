@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # No result depends on these settings; the jobs also run on a session built elsewhere.
 SETTINGS = {
@@ -30,8 +29,7 @@ def build_session(
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """Return a table without rows that the optimizer knows to be empty."""
-    row = F.lit(None).cast(f"STRUCT<{schema}>")
-    return spark.range(1).select(row.alias("row")).select("row.*").limit(0)
+    return spark.sql(f"SELECT fields.* FROM (SELECT NULL::STRUCT<{schema}> AS fields) LIMIT 0")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -36,11 +36,11 @@ def with_record_text(records: DataFrame) -> DataFrame:
 
 
 class Store:
-    """All tables under one root folder. Events that it appends are marked with ``run_no``."""
+    """All tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, run_no: int = 1) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         def events(name: str, schema: str) -> EventTable:
-            return EventTable(spark, f"{root}/{name}", schema, run_no)
+            return EventTable(spark, f"{root}/{name}", schema)
 
         def table(name: str, schema: str, key: list[str], *partition_by: str) -> Table:
             return Table(spark, f"{root}/{name}", schema, key, partition_by)
@@ -64,6 +64,12 @@ class Store:
         """Return every table by name, written or not."""
         return {name: value for name, value in vars(self).items() if isinstance(value, Table)}
 
+    def begin_run(self, run_no: int) -> None:
+        """Mark the events appended from now on with this run's number instead of 1."""
+        for table in self.tables().values():
+            if isinstance(table, EventTable):
+                table.run_no = run_no
+
     def events(self, *names: str) -> DataFrame:
         """Read the named event tables as one, with each row's ``table_name``."""
         own = self.tables()

@@ -128,10 +128,11 @@ class EventTable(Table):
     that brought it and the run that wrote it; imported rows have only run 0.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, run_no: int) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         columns = f"{schema}, {_PROVENANCE}, event_date DATE"
         super().__init__(spark, path, columns, ["event_id"], ["event_date"])
-        self._run_no = run_no
+        self.run_no = 1
+        self._last_row_id = 0
 
     def import_history(self, rows: DataFrame) -> None:
         """Start the table from rows stored elsewhere, unchanged, unless it already exists."""
@@ -139,15 +140,20 @@ class EventTable(Table):
             stamps = {"run_no": F.lit(0), "event_date": utc_date("event_time")}
             self.replace(rows.withColumns(stamps))
 
+    def _next_row_id(self) -> int:
+        """Look only above the last id found, so that Parquet statistics skip the older files."""
+        newer = self.read().where(F.col("row_id") > self._last_row_id)
+        self._last_row_id = newer.agg(F.max("row_id")).first()[0] or self._last_row_id
+        return self._last_row_id + 1
+
     def append(self, rows: DataFrame) -> None:
         """Add new events, numbering them in arrival order after all stored ones."""
-        last_row_id = F.coalesce(self.read().agg(F.max("row_id")).scalar(), F.lit(0))
         # The sort is total, so a retried task numbers its rows the same way. Since arrival
         # follows event time closely, it also leaves each task with few dates to write.
         numbered = rows.orderBy(*arrival_order(rows), "event_id").withColumns(
             {
-                "row_id": last_row_id + 1 + F.monotonically_increasing_id(),
-                "run_no": F.lit(self._run_no),
+                "row_id": self._next_row_id() + F.monotonically_increasing_id(),
+                "run_no": F.lit(self.run_no),
                 "event_date": utc_date("event_time"),
             }
         )

@@ -66,6 +66,7 @@ class TriageJob(StreamJob):
             raise ValueError("the lookback must be a whole number of hours above 0")
         super().__init__(landing, path)
         self._lookback_ticks = lookback_hours * HOUR // POLL_SECONDS
+        self._store = Store(self.spark, path)
         self._keeps_journal = journal
         self._reveal = reveal
         self._active = RevisedTable(self.spark, f"{path}/state/active", f"src_ip STRING, {_TICKS}")
@@ -107,11 +108,11 @@ class TriageJob(StreamJob):
             .select(requests.columns)
         )
 
-    def _store_alerts(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        ingest.merge_alerts(store, _records_of(batch, ALERT), self._journal(batch_id))
-        store.reject(audit=traffic.unroutable_requests(_records_of(batch, AUDIT)))
+    def _store_alerts(self, batch: DataFrame, batch_id: int) -> None:
+        ingest.merge_alerts(self._store, _records_of(batch, ALERT), self._journal(batch_id))
+        self._store.reject(audit=traffic.unroutable_requests(_records_of(batch, AUDIT)))
 
-    def _settle(self, store: Store, requests: DataFrame, batch_id: int) -> None:
+    def _settle(self, requests: DataFrame, batch_id: int) -> None:
         """Store the events whose first remaining delivery is claimed, and let the others wait.
 
         A claimed delivery thus waits while an earlier one of the same event can still be claimed,
@@ -122,7 +123,7 @@ class TriageJob(StreamJob):
         unsettled = lookup_join(requests, settled.select("event_id"), ["event_id"], "left_anti")
         run_together(
             self.spark,
-            lambda: ingest.store_requests(store, settled, self._journal(batch_id)),
+            lambda: ingest.store_requests(self._store, settled, self._journal(batch_id)),
             lambda: self._waiting.replace(batch_id, unsettled),
         )
 
@@ -132,11 +133,11 @@ class TriageJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's alerts and every request that is now known to be an attacker's."""
-        store = Store(self.spark, self.path, run_no=batch_id + 1)
+        self._store.begin_run(batch_id + 1)
         clocks = (F.max(F.when(F.col("feed") == feed, _poll_tick())) for feed in (ALERT, AUDIT))
         alert_clock, audit_clock = batch.agg(*clocks).first()
 
-        attacks = attack_alerts(_records_of(batch, ALERT), store.credentials.read())
+        attacks = attack_alerts(_records_of(batch, ALERT), self._store.credentials.read())
         active = (
             stack([self._active.read(before=batch_id), self._with_ticks(attacks)])
             .groupBy("src_ip", "first_tick")
@@ -147,8 +148,8 @@ class TriageJob(StreamJob):
         alive = self._claim(requests, active).where(F.col("is_claimed") | ~_has_passed(alert_clock))
         run_together(
             self.spark,
-            lambda: self._store_alerts(store, batch, batch_id),
-            lambda: self._settle(store, alive, batch_id),
+            lambda: self._store_alerts(batch, batch_id),
+            lambda: self._settle(alive, batch_id),
             lambda: self._active.replace(batch_id, active.where(~_has_passed(audit_clock))),
         )
 
@@ -156,10 +157,10 @@ class TriageJob(StreamJob):
         """Store the claimed requests that still wait. Call it only once the feeds have ended."""
         held = self._waiting.read().where("is_claimed")
         if not held.isEmpty():
-            store = Store(self.spark, self.path, run_no=_CLOSING_BATCH)
-            ingest.store_requests(store, held, self._journal(_CLOSING_BATCH))
+            journal = self._journal(_CLOSING_BATCH)
+            ingest.store_requests(self._store, ingest.first_arrivals(held), journal)
 
     def result(self) -> DataFrame:
         """Return every stored event with its table, and the arrival that it was taken from."""
-        events = Store(self.spark, self.path).events(*History._fields)
+        events = self._store.events(*History._fields)
         return events.select("table_name", "event_id", "arrival_seq", "src_ip", "event_time")

@@ -12,6 +12,7 @@ from wardlake.operators.keys import stack
 # The name under which both devices report a login with a weak password.
 WEAK_PASSWORD = "弱口令"
 
+_BEFORE_ALL_POLLS = -(2**63)
 _PLACE = ("longitude", "latitude", "geo_address")
 
 
@@ -41,11 +42,11 @@ def attack_alerts(
     count. Stored rows without a poll time are older than every poll. Since only poll times are
     compared, the result is the same however the feed is cut into batches or replayed.
     """
-    findings = [weak_password_alerts(alerts).select("event_id", "polled_at")]
+    reports = weak_password_alerts(alerts).select("event_id", "polled_at")
     if credentials is not None:
-        findings.append(credentials.select(credentials.colRegex("`event_id|polled_at`")))
-    weak_since = F.min(F.coalesce(F.unix_micros("polled_at"), F.lit(-(2**63))))
-    known_weak = stack(findings).groupBy("event_id").agg(weak_since.alias("weak_since"))
+        reports = stack([reports, credentials])
+    weak_since = F.min(F.coalesce(F.unix_micros("polled_at"), F.lit(_BEFORE_ALL_POLLS)))
+    known_weak = reports.groupBy("event_id").agg(weak_since.alias("weak_since"))
 
     candidates = alerts.where(looks_like_attack() if among is None else looks_like_attack() & among)
     since = F.col("weak_since")

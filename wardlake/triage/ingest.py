@@ -89,9 +89,9 @@ def merge_credentials(store: Store, alert_feed: DataFrame, sensor_feed: DataFram
     )
 
 
-def store_requests(store: Store, requests: DataFrame, journal: Journal | None = None) -> None:
-    """Store the new events among audit records that are known to belong in the request log."""
-    fresh = new_events(requests, store.requests.read())
+def store_requests(store: Store, events: DataFrame, journal: Journal | None = None) -> None:
+    """Store the new ones among audit events, one record each, that belong in the request log."""
+    fresh = store.requests.unseen(events)
     if journal:
         fresh = materialize(fresh)
         journal.write_live_logs(fresh)
@@ -103,9 +103,10 @@ def merge_requests(
 ) -> None:
     """Store the new web requests of the given attackers."""
     theirs = traffic.attacker_traffic(audit, materialize(attackers))
+    events = first_arrivals(theirs.where(traffic.is_loggable()))
     run_together(
         store.spark,
-        lambda: store_requests(store, theirs.where(traffic.is_loggable()), journal),
+        lambda: store_requests(store, events, journal),
         lambda: store.reject(audit=traffic.unroutable_requests(theirs)),
     )
 
