@@ -16,6 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # The tests' queries end before the JVM's optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -43,8 +43,15 @@ class _Tree(HTMLParser):
     def handle_endtag(self, tag):
         self.path.pop()
 
+    def handle_comment(self, data):
+        SubElement(self.path[-1], "comment")
+
     def handle_data(self, data):
-        SubElement(self.path[-1], "text").text = data
+        parent = self.path[-1]
+        if len(parent) and parent[-1].tag == "text":
+            parent[-1].text += data
+        else:
+            SubElement(parent, "text").text = data
 
 
 def hosted_domains(pages: list[dict]) -> list[tuple[str, int, str]]:
@@ -54,7 +61,8 @@ def hosted_domains(pages: list[dict]) -> list[tuple[str, int, str]]:
         tree.feed(page["html"] or "")
         tree.close()
         items = tree.path[0].findall(".//ul[@class='ResultListWrap']/li")
-        rows = [item for item in items if "ReLists" in item.get("class", "")]
+        in_page_order = (element for element in tree.path[0].iter() if element in items)
+        rows = [item for item in in_page_order if "ReLists" in item.get("class", "")]
         for row_no, row in enumerate(rows, start=1):
             if domain := row.findtext("div[2]/a/text"):
                 hosted.append((ip, row_no, domain))

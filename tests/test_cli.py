@@ -7,8 +7,9 @@ import pytest
 from tests.support.awkward import result_page
 from tests.support.tables import ATTACKER, alert, assert_rows, at, table, text_of, write_dataset
 from wardlake.cli import main
+from wardlake.schemas import RAW_RESPONSES
+from wardlake.sources.landing import Landing
 from wardlake.sources.responses import ALERT_KEYS
-from wardlake.streaming.landing import RAW_RESPONSES, Landing
 
 
 def test_from_a_landed_response_to_the_domain_report(spark, tmp_path, capsys):
@@ -17,9 +18,11 @@ def test_from_a_landed_response_to_the_domain_report(spark, tmp_path, capsys):
 
     record = {key: alert("A1").get(column) for column, key in ALERT_KEYS.items()}
     response = (1, "alert", at("10:00"), json.dumps({"code": 0, "data": {"data": [record]}}))
-    landing = Landing(spark, f"{tmp_path}/landing")
-    landing.deliver(RAW_RESPONSES, table(spark, "feed_responses", [response]), 0)
-    command("watch unpack --landing {root}/landing --output {root}/unpack --once")
+    raw = Landing(spark, f"{tmp_path}/raw")
+    raw.deliver({RAW_RESPONSES: table(spark, "feed_responses", [response])}, 0)
+    command("watch unpack --landing {root}/raw --output {root}/landing --once")
+    command("run classify_addresses --data {root}/landing")
+    assert ATTACKER in capsys.readouterr().out
     command("watch triage --landing {root}/landing --output {root}/store --lookback-hours 2 --once")
 
     command("compact {root}/store")

@@ -1,10 +1,12 @@
 """The text that the export jobs write. The account and its password are made up."""
 
+import csv
+import io
 from collections import defaultdict
 
 import pytest
 
-from tests.support.tables import assert_rows, at, stored, text_of, tuples, write_dataset
+from tests.support.tables import ATTACKER, assert_rows, at, stored, text_of, tuples, write_dataset
 from wardlake.plans import domains, exports
 from wardlake.plans.exports import run_report_actions
 from wardlake.sinks.store import Store
@@ -51,6 +53,29 @@ def test_access_logs_hold_each_sources_lines_in_order_with_counts(spark, awkward
     assert f"total {sum(map(len, logs.values()))}" in counts
 
 
+def test_the_combined_log_holds_all_logs_in_order(large_spark, awkward_dir, tmp_path):
+    run_report_actions(large_spark, awkward_dir, actions=["combined_log"], output=str(tmp_path))
+    entries = sorted(tuples(exports.export_access_logs(large_spark, awkward_dir)))
+    expected = "".join(f"{source} {line}\n" for source, _, _, line in entries)
+    assert text_of(tmp_path / "combined_log") == expected
+
+
+def test_a_csv_reader_gets_every_place_back_unchanged(spark, tmp_path):
+    place = {"longitude": "1.50", "latitude": "", "geo_address": ' A, "B" \\\n某市 '}
+    data = write_dataset(tmp_path / "in", stored_attacks=[stored(None, **place)])
+    run_report_actions(spark, data, actions=["geo_csv"], output=str(tmp_path))
+    written = csv.DictReader(io.StringIO(text_of(tmp_path / "geo_csv")))
+    assert list(written) == [{"src_ip": ATTACKER} | place]
+
+
+@pytest.mark.parametrize(("spare", "blocked"), [(False, 2), (True, 1)])
+def test_trusted_addresses_are_spared_only_on_request(spark, tmp_path, spare, blocked):
+    attacks = [stored(None), stored(None, src_ip="8.8.8.8")]
+    data = write_dataset(tmp_path, stored_attacks=attacks, allowlist_lines=[("8.0.0.0/8",)])
+    blocklist = exports.export_blocklist(spark, data, hours=0, spare_allowlisted=spare)
+    assert_rows(blocklist, [(ATTACKER,), ("8.8.8.8",)][:blocked])
+
+
 def test_domain_blocks_stay_whole_and_unlinked_rows_are_rejected(spark, awkward_dir, tmp_path):
     report = exports.export_domain_report(spark, awkward_dir, output=str(tmp_path))
     rule = "-" * 50

@@ -15,11 +15,13 @@ from tests.support.tables import assert_rows, at, table, tuples
 from wardlake.operators import ordering, timeline
 from wardlake.operators.components import connected_components
 from wardlake.operators.joins import lookup_join
-from wardlake.operators.keys import unseen
-from wardlake.operators.networks import cidr_cover
+from wardlake.operators.keys import narrowed, unseen
+from wardlake.operators.networks import cidr_cover, flag_allowlisted
 from wardlake.operators.similarity import similar_sets
+from wardlake.operators.skew import find_hot_keys
 from wardlake.operators.time_range import TimeRange
 from wardlake.operators.walks import earliest_arrivals, personalized_pagerank
+from wardlake.sources.lists import allowlist_entries
 
 EVENTS = "key STRING, row_id BIGINT, event_time TIMESTAMP"
 
@@ -71,6 +73,26 @@ def test_salted_join_spreads_a_hot_key_even_if_the_key_types_differ(large_spark)
     assert largest_task_share(joined) < 0.5
 
 
+def test_salted_join_spreads_exact_copies_of_one_row(large_spark):
+    copies = large_spark.range(4000, numPartitions=40).select(F.lit("same").alias("key"))
+    joined = lookup_join(copies, table(large_spark, "key STRING", [("same",)]), ["key"])
+    assert joined.count() == 4000
+    assert largest_task_share(joined) < 0.5
+
+
+def test_hot_keys_are_those_that_would_fill_a_task(spark):
+    rows = spark.range(300_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+    hot = find_hot_keys(rows)
+    assert hot.rows == pytest.approx(100_000, rel=0.05)
+    assert_rows(rows.where(hot.is_hot).distinct(), [(None,)])
+    assert find_hot_keys(rows.dropna()) is None
+
+
+def test_a_small_batch_brings_only_its_own_keys_out_of_a_large_table(large_spark):
+    batch = table(large_spark, "id BIGINT", [(5,), (5,), (None,), (9_000,), (-1,)])
+    assert_rows(narrowed(large_spark.range(10_000), batch, ["id"]), [(5,), (9_000,)])
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_unseen_finds_stored_keys_with_and_without_a_broadcast(
     large_spark, monkeypatch, broadcast_limit
@@ -83,17 +105,19 @@ def test_unseen_finds_stored_keys_with_and_without_a_broadcast(
 
 def test_slices_are_even_although_one_second_holds_a_third_of_the_rows(spark):
     events = table(spark, EVENTS, skewed_events(3000, seed=2))
-    sliced = ordering.with_slices(events, ["event_time", "row_id"]).orderBy("event_time", "row_id")
+    order = ["event_time", "row_id"]
+    sliced = ordering.with_slices(events, ["key"], order).orderBy(*order)
     slices = tuples(sliced.select("_slice"))
     assert slices == sorted(slices)
     assert max(Counter(slices).values()) < 3000 / 8
 
 
 def test_number_rows_and_neighbours_follow_the_order_across_slices(spark):
-    events = skewed_events(600, seed=3)
+    cold = [(f"cold {n % 40}", n, at("10:00") + timedelta(seconds=n % 7)) for n in range(200)]
+    events = skewed_events(600, seed=3) + cold
     groups = [
         sorted((event for event in events if event[0] == key), key=lambda e: (e[2], e[1]))
-        for key in ("hot", "a", "b", None)
+        for key in {event[0] for event in events}
     ]
     rows, order = table(spark, EVENTS, events), ["event_time", "row_id"]
     assert_rows(
@@ -139,6 +163,19 @@ def test_a_session_ends_only_after_more_than_the_gap(spark):
     assert_rows(labelled, [(*event, event[1]) for event in events])
 
 
+def test_the_narrowest_entry_is_found_for_networks_of_every_length(large_spark):
+    base = ipaddress.IPv4Address("198.18.85.170")
+    networks = [ipaddress.ip_network((base, length), strict=False) for length in range(32, -1, -1)]
+    hosts = [base, *(ipaddress.IPv4Address(int(base) ^ (1 << bit)) for bit in range(32))]
+    lines = table(large_spark, "allowlist_lines", [(str(network),) for network in networks])
+    rows = table(large_spark, "ip STRING", [(str(host),) for host in hosts] + [("junk",), (None,)])
+    expected = [(str(h), True, next(str(net) for net in networks if h in net)) for h in hosts]
+    assert_rows(
+        flag_allowlisted(rows, allowlist_entries(lines), "ip"),
+        [*expected, ("junk", False, None), (None, False, None)],
+    )
+
+
 def test_cidr_cover_is_minimal_also_beyond_a_slash_16(spark):
     scattered = random.Random(6).sample(range(1000), 700)
     numbers = [*scattered, *range(2 * 65536 - 3, 4 * 65536 + 5), 2**32 - 2, 2**32 - 1]

@@ -10,7 +10,7 @@ from wardlake.plans.catalog import JOBS
 from wardlake.reports.sources import distinct_sources
 from wardlake.sinks.store import Store
 from wardlake.sources.dataset import Dataset
-from wardlake.sources.responses import unpack
+from wardlake.sources.responses import open_responses, records
 from wardlake.streaming.hourly import HourlyTable
 from wardlake.triage.ingest import first_arrivals
 
@@ -47,7 +47,13 @@ def test_copies_of_an_event_are_dropped_before_the_shuffle(spark, awkward_dir, p
 
 
 def test_a_response_is_parsed_once(spark, awkward_dir, plan_of):
-    assert plan_of(unpack(Dataset(spark, awkward_dir).responses(), "alert")).count("from_json") == 1
+    opened = open_responses(Dataset(spark, awkward_dir).feed("responses"), "alert")
+    assert plan_of(records(opened, "alert")).count("from_json") == 1
+
+
+def test_the_allowlist_is_applied_in_one_scan_of_the_events(spark, awkward_dir, plan_of):
+    plan = plan_of(JOBS["sensor_threat_totals"](spark, awkward_dir))
+    assert plan.count("sensor_feed.parquet") == 1
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_rows, at, stored, table, text_of, tuples
+from tests.support.tables import assert_rows, at, stored, table, text_of, tuples, write_dataset
+from wardlake.plans.store import verify_store
 from wardlake.runtime import files
 from wardlake.runtime.scratch import materialize, scratch_scope, shared_folder
 from wardlake.runtime.threads import run_together
@@ -75,6 +76,21 @@ def test_a_copy_with_a_changed_row_never_replaces_the_table(fragmented, tmp_path
     assert_rows(fragmented.read(), [(0,), (1,), (2,)])
 
 
+def test_compaction_imports_history_only_into_a_table_that_is_missing(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for event_id in ("first", "ignored"):
+        store.compact(attacks=table(spark, "stored_attacks", [stored(None, event_id=event_id)]))
+    assert_rows(store.attacks.read().select("event_id", "run_no"), [("first", 0)])
+
+
+def test_keys_that_two_writers_doubled_are_found(spark, tmp_path):
+    rows = [stored(at("10:00"), event_id=name, row_id=n) for name, n in zip("aabc", (1, 2, 2, 3))]
+    assert_rows(
+        verify_store(spark, write_dataset(tmp_path, stored_attacks=rows)),
+        [("attacks", "repeated_event_id", 2, 1), ("attacks", "repeated_row_id", 2, 2)],
+    )
+
+
 def test_a_report_is_replaced_only_by_a_complete_one(spark, tmp_path):
     folder = ReportFolder(spark, str(tmp_path / "new/folder"))
     for line in ("first", "second"):

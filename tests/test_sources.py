@@ -1,13 +1,17 @@
 """Readers on hand-written input. The broken JSON and markup are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
+from tests.support import brute_force
 from tests.support.awkward import result_page
 from tests.support.tables import assert_rows, at, table
+from wardlake.plans.ingest import load_allowlist
 from wardlake.sources import lists, responses
 from wardlake.sources.dataset import Dataset
+from wardlake.sources.landing import Landing
 from wardlake.sources.lookups import result_rows
 from wardlake.sources.result_pages import parse_page
 
@@ -42,19 +46,24 @@ OUTCOMES = {
 }
 
 
+def unpack(landed, feed):
+    return responses.records(responses.open_responses(landed, feed), feed)
+
+
 def test_each_failed_response_gets_its_reason_and_gives_no_record(spark):
     rows = [(number, "alert", at("10:00"), body) for number, body in enumerate(OUTCOMES)]
     landed = table(spark, "feed_responses", rows * 2)
-    failed = responses.failed_responses(landed).select("response_body", "reason")
+    opened = responses.open_responses(landed)
+    failed = responses.failures(opened).select("response_body", "reason")
     assert_rows(failed, [(body, reason) for body, reason in OUTCOMES.items() if reason])
-    assert_rows(responses.unpack(landed, "alert").select("event_id"), [("A1",), ("A1",)])
+    assert_rows(responses.records(opened, "alert").select("event_id"), [("A1",), ("A1",)])
 
 
 def test_values_of_any_json_type_become_text(spark):
     record = {"id": 7, "sip": " x ", "type": True, "payload": {"a": [1]}, "more": 1}
     body = json.dumps({"desc": "query update success.", "list": [record, {"id": None}]}, indent=2)
     landed = table(spark, "feed_responses", [(1, "sensor", at("10:00"), body)])
-    unpacked = responses.unpack(landed, "sensor")
+    unpacked = unpack(landed, "sensor")
     assert_rows(
         unpacked.select("record_no", "event_id", "src_ip", "category", "payload"),
         [(1, "7", " x ", "true", '{"a":[1]}'), (2, None, None, None, None)],
@@ -68,11 +77,11 @@ def test_response_files_read_the_same_as_a_batch_and_as_a_stream(spark, tmp_path
     (folder / "notes.txt").write_text("not a response")
     expected = [(12, at("10:00"), "A1")]
     columns = ["response_id", "polled_at", "event_id"]
-    landed = Dataset(spark, str(tmp_path)).responses()
-    assert_rows(responses.unpack(landed, "alert").select(columns), expected)
+    landed = Dataset(spark, str(tmp_path)).feed("responses")
+    assert_rows(unpack(landed, "alert").select(columns), expected)
 
-    stream = responses.read_response_files(spark, str(folder), stream=True)
-    writer = responses.unpack(stream, "alert").writeStream.trigger(availableNow=True)
+    stream = Landing(spark, str(tmp_path)).stream("responses")
+    writer = unpack(stream, "alert").writeStream.trigger(availableNow=True)
     writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state").awaitTermination()
     assert_rows(spark.read.parquet(f"{tmp_path}/out").select(columns), expected)
 
@@ -107,6 +116,41 @@ def test_look_alike_lists_hold_no_rows(page):
     assert parse_page(page) == []
 
 
+def random_markup(dice, depth=0):
+    """Nest the elements of a result list, mostly in their right order, among text and comments."""
+    tags = ["ul", "li", "div", "a"]
+    attributes = {
+        "ul": ["class=ResultListWrap", " title='a > b' CLASS = 'ResultList&#87;rap'", "class"],
+        "li": ['class="odd ReLists"', "id=1\nclass=ReLists", 'data-class="ReLists"'],
+    }
+    parts = []
+    for _ in range(dice.randrange(4)):
+        parts.append(dice.choice(["", "", " a.test", "b&amp;c < d", "<br>", "<!-- <a>x</a> -->"]))
+        if depth <= len(tags):
+            tag = dice.choice([tags[depth % len(tags)]] * 20 + tags)
+            opening = f"<{dice.choice([tag, tag.upper()])} {dice.choice(attributes.get(tag, ' '))}>"
+            parts.append(f"{opening}{random_markup(dice, depth + 1)}</{tag}>")
+    return "".join(parts)
+
+
+def test_pages_read_as_with_a_general_parser_and_a_tree():
+    dice = random.Random(1)
+    pages = [random_markup(dice) for _ in range(1000)]
+    lookups = [{"ip": n, "fetched_at": 0, "lookup_id": n, "html": p} for n, p in enumerate(pages)]
+    found = [
+        (n, row_no, domain)
+        for n, page in enumerate(pages)
+        for row_no, domain in enumerate(parse_page(page), start=1)
+        if domain is not None
+    ]
+    assert len(found) > 100 and found == brute_force.hosted_domains(lookups)
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<ul a="', "<!--", "<script></script", "<b></i>", "<"])
+def test_endlessly_repeated_broken_markup_loses_no_earlier_row(piece):
+    assert parse_page(result_page(["a.test"]) + piece * 200_000) == ["a.test"]
+
+
 def test_only_the_newest_page_counts_even_if_it_failed(spark):
     pages = [
         (1, at("09:00"), "failed", result_page(["old.test"])),
@@ -127,6 +171,12 @@ def test_lists_are_read_from_text_files_with_any_padding(spark, tmp_path):
     assert_rows(listed, [("0.0.1.0/24",), ("# note",)])
 
 
+def test_a_store_without_a_list_file_uses_the_allowlist_loaded_into_it(spark, tmp_path):
+    (tmp_path / "trusted").write_text("0.0.1.0/24")
+    load_allowlist(spark, str(tmp_path), list_file=f"{tmp_path}/trusted", output=str(tmp_path))
+    assert_rows(Dataset(spark, str(tmp_path)).allowlist().select("entry"), [("0.0.1.0/24",)])
+
+
 def test_a_missing_stored_table_is_empty_but_a_missing_folder_is_an_error(spark, tmp_path):
     assert Dataset(spark, str(tmp_path)).attacks().select("attack_type").isEmpty()
     with pytest.raises(FileNotFoundError):

@@ -1,6 +1,7 @@
 """Streaming jobs, restarted for every delivery."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support.tables import (
     ATTACKER,
@@ -17,10 +18,12 @@ from wardlake.plans import streams
 from wardlake.plans.cross_check import duckdb_sql
 from wardlake.schemas import FEEDS
 from wardlake.sinks.store import Store
+from wardlake.sources.landing import Landing
+from wardlake.sources.lists import allowlist_entries
 from wardlake.streaming.attackers import BanPeriodsJob
 from wardlake.streaming.correlate import CorrelateRequestsJob
 from wardlake.streaming.job import StreamJob
-from wardlake.streaming.landing import Landing
+from wardlake.streaming.sensor import SensorTriageJob
 from wardlake.streaming.triage import TriageJob
 
 
@@ -33,7 +36,7 @@ def deliver(job, *deliveries):
     for delivery in deliveries:
         for feed, records in delivery.items():
             number = records[0]["arrival_seq"]
-            job.landing.deliver(feed, table(job.spark, FEEDS[feed], records), number)
+            job.landing.deliver({feed: table(job.spark, FEEDS[feed], records)}, number)
         job.catch_up()
 
 
@@ -67,6 +70,28 @@ def test_triage_needs_a_lookback(folders):
         TriageJob(*folders, lookback_hours=0)
 
 
+@pytest.mark.parametrize("job", [BanPeriodsJob, CorrelateRequestsJob])
+def test_other_streams_need_a_length_of_time_too(folders, job):
+    with pytest.raises(ValueError, match="above 0"):
+        job(*folders, hours=0)
+
+
+def test_an_allowlist_entry_spares_the_reports_that_come_after_it(spark, folders):
+    job = SensorTriageJob(*folders)
+    deliver(job, {"sensor": [alert("1", category="scan"), alert("junk", category="scan")]})
+    job.store.allowlist.append(allowlist_entries(table(spark, "allowlist_lines", [(ATTACKER,)])))
+    deliver(job, {"sensor": [alert("2", "10:05", category="scan")]})
+    assert_rows(job.result().select("table_name", "event_id"), [("sensor_attacks", "1")])
+    assert_rows(job.store.rejects.read().select("reason"), [("bad_id",)])
+
+
+def test_a_backfill_copies_no_feed_and_refuses_a_missing_one(spark, awkward_dir, tmp_path):
+    streams.stream_ban_periods(spark, awkward_dir, output=str(tmp_path))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["bans", "checkpoint"]
+    with pytest.raises(AnalysisException, match="alert_feed"):
+        streams.stream_ban_periods(spark, str(tmp_path))
+
+
 def test_an_attack_that_is_days_late_still_claims_its_requests(folders):
     job = CorrelateRequestsJob(*folders)
     times = ["08:59:59", "09:00:00", "11:00:00", "11:00:01"]
@@ -101,6 +126,7 @@ def test_a_started_job_picks_up_polls_as_they_land(folders):
     "backfill",
     [
         streams.triage_polling_run,
+        streams.triage_sensor_run,
         streams.stream_unpack_responses,
         streams.stream_dedupe_alerts,
         streams.stream_rolling_attackers,
@@ -111,10 +137,11 @@ def test_a_started_job_picks_up_polls_as_they_land(folders):
         streams.stream_banned_source_hits,
     ],
 )
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
 def test_other_batches_and_a_retried_one_change_nothing(
-    spark, awkward_dir, tmp_path, monkeypatch, backfill
+    request, awkward_dir, tmp_path, monkeypatch, backfill, session
 ):
-    catch_up = StreamJob.catch_up
+    spark, catch_up = request.getfixturevalue(session), StreamJob.catch_up
 
     def catch_up_and_retry_the_second_batch(job):
         catch_up(job)

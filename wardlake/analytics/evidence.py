@@ -44,6 +44,25 @@ def evidence_counts(attacks: DataFrame, requests: DataFrame, within: int = HOUR)
     return count_nearby(alerts, requests, ["src_ip"], counts).drop("event_time")
 
 
+def detection_delays(attacks: DataFrame, requests: DataFrame) -> DataFrame:
+    """Show for each attacker that came before its first alert how long, and what it got by then."""
+    first_alert = whole_seconds(F.min("event_time")).alias("first_alert")
+    alerted = attacks.groupBy("src_ip").agg(first_alert)
+    first_request = whole_seconds(F.min("event_time"))
+    return (
+        lookup_join(requests.select("src_ip", "event_time", "status_code"), alerted, ["src_ip"])
+        .where(F.col("event_time") < F.col("first_alert"))
+        .groupBy("src_ip", "first_alert")
+        .agg(
+            first_request.alias("first_request"),
+            (F.unix_seconds("first_alert") - F.unix_seconds(first_request)).alias("delay_seconds"),
+            F.count("*").alias("requests"),
+            F.count_if(is_answered("status_code")).alias("answered"),
+        )
+        .select("src_ip", "first_request", "first_alert", "delay_seconds", "requests", "answered")
+    )
+
+
 def logins_after_attacks(
     credentials: DataFrame, attacks: DataFrame, within: int = DAY
 ) -> DataFrame:

@@ -2,12 +2,19 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.addresses import address_kind, address_number
+from wardlake.functions.addresses import address_kind, address_number, is_valid
 from wardlake.functions.text import names_that_apply
-from wardlake.functions.times import HOUR, from_epoch, to_epoch, utc_date
+from wardlake.functions.times import (
+    HOUR,
+    POLL_SECONDS,
+    from_epoch,
+    period_start,
+    to_epoch,
+    utc_date,
+)
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.keys import stack
 from wardlake.operators.networks import covering_entries
@@ -93,9 +100,13 @@ def device_agreement(alerts: DataFrame, reports: DataFrame) -> DataFrame:
 
 def redelivery_conflicts(alerts: DataFrame) -> DataFrame:
     """Find the alerts that came again with another name, address or time, and say which changed."""
+    keyed = alerts.dropna(subset=["event_id"])
+    # Few events differ even in their text, and only those are compared field by field.
+    text = F.xxhash64(*_VERSION, *map(F.isnull, _VERSION))
+    compared = keyed.groupBy("event_id").agg((F.min(text) != F.max(text)).alias("differs"))
     arrival = F.struct(*ARRIVAL_ORDER)
     versions = (
-        alerts.dropna(subset=["event_id"])
+        lookup_join(keyed, compared.where("differs"), ["event_id"], "left_semi")
         .withColumn("event_time", to_epoch("event_time"))
         .groupBy("event_id", *_VERSION)
         .agg(
@@ -117,12 +128,54 @@ def redelivery_conflicts(alerts: DataFrame) -> DataFrame:
     )
 
 
+def _lag() -> Column:
+    return F.unix_seconds("polled_at") - to_epoch("event_time")
+
+
+def poll_health(feeds: Mapping[str, DataFrame], lookback_hours: int = 1) -> DataFrame:
+    """Describe what each five-minute poll of each feed brought, and how long it was silent before.
+
+    A record is late if it is older than the lookback, and unusable without an id, a readable time
+    or a valid source. A device that is stuck shows as records without ``new_events``.
+    """
+    records = stack(
+        rows.select(
+            F.lit(feed).alias("feed"),
+            period_start("polled_at", POLL_SECONDS).alias("poll_start"),
+            "event_id",
+            "src_ip",
+            _lag().alias("lag"),
+        )
+        for feed, rows in feeds.items()
+    )
+    is_unusable = F.isnull("event_id") | F.isnull("lag") | ~is_valid("src_ip")
+    polls = records.groupBy("feed", "poll_start").agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col("lag") > lookback_hours * HOUR).alias("late_records"),
+        F.count_if(is_unusable).alias("unusable_records"),
+    )
+    news = (
+        records.dropna(subset=["event_id"])
+        .groupBy("feed", "event_id")
+        .agg(F.min("poll_start").alias("poll_start"))
+        .groupBy("feed", "poll_start")
+        .agg(F.count("*").alias("new_events"))
+    )
+    second = F.unix_seconds("poll_start")
+    pause = second - F.lag(second).over(Window.partitionBy("feed").orderBy("poll_start"))
+    return (
+        polls.join(news, ["feed", "poll_start"], "left")
+        .withColumn("silent_polls_before", F.floor(pause / POLL_SECONDS) - 1)
+        .fillna(0)
+    )
+
+
 def delivery_lag(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Estimate per feed and poll date how many seconds after their time events first arrive.
 
     The counts are exact. A percentile's rank is off by about one ten-thousandth at most.
     """
-    lag = (F.unix_seconds("polled_at") - to_epoch("event_time")).alias("lag")
+    lag = _lag().alias("lag")
     lags = stack(
         first_arrivals(
             records.dropna(subset=["event_id"]).select("event_id", *ARRIVAL_ORDER, lag)

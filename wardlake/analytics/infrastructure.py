@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import once
 from wardlake.functions.text import ascii_lower, labelled_value, strip
 from wardlake.functions.times import utc_date
 from wardlake.functions.web import url_path
@@ -12,7 +13,7 @@ from wardlake.operators.similarity import similar_sets
 from wardlake.reports.firewall import attacks_per_source
 from wardlake.reports.sources import distinct_sources
 from wardlake.runtime.scratch import materialize
-from wardlake.sources.lookups import hosted_domains, newest_lookup
+from wardlake.sources.lookups import domain_lookups, hosted_domains
 
 # The label of the WHOIS line that each column is read from.
 WHOIS_LABELS = {
@@ -26,35 +27,32 @@ MIN_PATHS = 5
 _LEADING_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def registrations(whois: DataFrame) -> DataFrame:
-    """Read registrar, created_on and registrant_email from each domain's newest WHOIS record.
+def _registered_domains(
+    addresses: DataFrame, pages: DataFrame, whois: DataFrame, *fields: str
+) -> DataFrame:
+    """Return the addresses' distinct (ip, domain_name) with fields of the newest WHOIS record.
 
     Missing, withheld and unreadable values are null. The e-mail address is in lower case.
     """
-    fields = newest_lookup(whois, "domain_name").select(
-        "domain_name",
-        *(labelled_value("whois_text", label).alias(name) for name, label in WHOIS_LABELS.items()),
-    )
-    email = F.col("registrant_email")
-    return fields.withColumns(
-        {
-            "registrar": F.nullif("registrar", F.lit("")),
-            "created_on": F.regexp_extract("created_on", _LEADING_DATE, 0).try_cast("date"),
-            "registrant_email": F.when(email.contains("@"), ascii_lower(email)),
-        }
-    )
-
-
-def _registered_domains(addresses: DataFrame, pages: DataFrame, whois: DataFrame) -> DataFrame:
-    """Return the addresses' distinct (ip, domain_name) with what is known of the registration."""
     hosted = materialize(hosted_domains(pages, addresses).select("ip", "domain_name").distinct())
-    return lookup_join(hosted, materialize(registrations(whois)), ["domain_name"], "left")
+    lines = F.struct(*(labelled_value("whois_text", WHOIS_LABELS[f]).alias(f) for f in fields))
+    email = F.col("lines.registrant_email")
+    readings = {
+        "registrar": F.nullif("lines.registrar", F.lit("")),
+        "created_on": F.regexp_extract("lines.created_on", _LEADING_DATE, 0).try_cast("date"),
+        "registrant_email": F.when(email.contains("@"), ascii_lower(email)),
+    }
+    registrations = (
+        domain_lookups(whois, hosted)
+        .withColumn("lines", once(lines))
+        .select("domain_name", *(readings[field].alias(field) for field in fields))
+    )
+    return lookup_join(hosted, materialize(registrations), ["domain_name"], "left")
 
 
 def domain_owners(addresses: DataFrame, pages: DataFrame, whois: DataFrame) -> DataFrame:
     """Return (ip, domain_name, registrant_email) for the addresses' domains with a known owner."""
-    registered = _registered_domains(addresses, pages, whois)
-    return registered.select("ip", "domain_name", "registrant_email").dropna()
+    return _registered_domains(addresses, pages, whois, "registrant_email").dropna()
 
 
 def domain_profiles(attacks: DataFrame, pages: DataFrame, whois: DataFrame) -> DataFrame:
@@ -65,7 +63,7 @@ def domain_profiles(attacks: DataFrame, pages: DataFrame, whois: DataFrame) -> D
     activity = attacks.groupBy(F.col("src_ip").alias("ip")).agg(
         F.count("*").alias("attacks"), utc_date(F.min("event_time")).alias("first_attack_date")
     )
-    registered = _registered_domains(distinct_sources(attacks), pages, whois)
+    registered = _registered_domains(distinct_sources(attacks), pages, whois, *WHOIS_LABELS)
     return (
         lookup_join(registered, activity, ["ip"])
         .groupBy("domain_name", *WHOIS_LABELS)

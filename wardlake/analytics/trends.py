@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.text import or_blank
 from wardlake.functions.times import HOUR, POLL_SECONDS, day_label, period_number, utc_date
 from wardlake.operators.keys import most_frequent
+from wardlake.runtime.scratch import materialize
 
 TOP_ATTACKERS = 10
 CELL_DEGREES = 5
@@ -144,9 +145,12 @@ def origin_grid(attacks: DataFrame, degrees: int = CELL_DEGREES) -> DataFrame:
         "cell_latitude": _cell("latitude", 90, degrees),
     }
     keys = list(cell)
-    located = attacks.withColumns(cell).dropna(subset=keys)
+    # A source keeps to few places, so coordinates are read from far fewer rows than attacks.
+    sightings = attacks.groupBy("src_ip", "longitude", "latitude", "geo_address").count()
+    located = materialize(sightings.withColumns(cell)).dropna(subset=keys)
     counts = located.groupBy(keys).agg(
-        F.count("*").alias("attacks"), F.count_distinct("src_ip").alias("attackers")
+        F.sum("count").alias("attacks"), F.count_distinct("src_ip").alias("attackers")
     )
     named = located.where(F.col("geo_address") != "")
-    return counts.join(most_frequent(named, keys, "geo_address", "top_place"), keys, "left")
+    places = most_frequent(named, keys, "geo_address", "top_place", weight="count")
+    return counts.join(places, keys, "left")

@@ -16,16 +16,18 @@ from wardlake.plans.catalog import JOBS
 from wardlake.reports.exports import REPORTS
 from wardlake.runtime.session import build_session
 from wardlake.sinks.store import Store
+from wardlake.sources.landing import Landing
 from wardlake.streaming.attackers import AttackerUpsertJob, BanPeriodsJob, RollingAttackersJob
 from wardlake.streaming.correlate import CorrelateRequestsJob
 from wardlake.streaming.counts import BannedSourceHitsJob, SensorThreatCountsJob
 from wardlake.streaming.dedupe import DedupeAlertsJob
-from wardlake.streaming.landing import Landing
+from wardlake.streaming.sensor import SensorTriageJob
 from wardlake.streaming.triage import TriageJob
 from wardlake.streaming.unpack import UnpackResponsesJob
 
 STREAMS = {
     "triage": TriageJob,
+    "sensor": SensorTriageJob,
     "unpack": UnpackResponsesJob,
     "dedupe": DedupeAlertsJob,
     "rolling": RollingAttackersJob,
@@ -93,7 +95,13 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     summary = exports.run_report_actions(
-        spark, args.data, actions=args.actions, end=args.end, reveal=args.reveal, output=args.output
+        spark,
+        args.data,
+        actions=args.actions,
+        end=args.end,
+        reveal=args.reveal,
+        spare_allowlisted=args.spare_allowlisted,
+        output=args.output,
     )
     _present(summary)
 
@@ -151,6 +159,9 @@ def _parser() -> argparse.ArgumentParser:
         "--end", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now"
     )
     report.add_argument("--reveal", action="store_true", help="show passwords in clear")
+    report.add_argument(
+        "--spare-allowlisted", action="store_true", help="keep trusted addresses off the blocklist"
+    )
 
     domains = commands.add_parser("domains", help="write the domain report for a file of addresses")
     domains.set_defaults(handler=_domains)

@@ -14,7 +14,7 @@ from wardlake.functions.columns import ColumnOrName, as_column
 ADDRESS_BITS = 32
 
 _GROUP_SHIFTS = (24, 16, 8, 0)
-_GROUP = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_GROUP = r"(?:\d\d?|[01]\d\d|2[0-4]\d|25[0-5])"
 _ADDRESS = rf"{_GROUP}\.{_GROUP}\.{_GROUP}\.{_GROUP}"
 # The private networks 10/8, 172.16/12 and 192.168/16. Loopback and link-local are not among them.
 _PRIVATE_START = r"(?:0?10|172\.0?(?:1[6-9]|2[0-9]|3[01])|192\.168)\."
@@ -49,12 +49,14 @@ def address_kind(address: ColumnOrName) -> Column:
     )
 
 
+def _group(address: ColumnOrName, place: int) -> Column:
+    # split_part() would compile its separator as a pattern for every row.
+    return F.substring_index(F.substring_index(address, ".", place), ".", -1).try_cast("bigint")
+
+
 def address_number(address: ColumnOrName) -> Column:
     """Return the big-endian 32-bit value of a valid address as a BIGINT, else null."""
-    values = [
-        F.split_part(address, F.lit("."), F.lit(place)).try_cast("bigint") * (1 << shift)
-        for place, shift in enumerate(_GROUP_SHIFTS, start=1)
-    ]
+    values = [_group(address, n) * (1 << shift) for n, shift in enumerate(_GROUP_SHIFTS, start=1)]
     return F.when(is_valid(address), reduce(operator.add, values))
 
 

@@ -1,4 +1,4 @@
-"""Accepting a column by name or as an expression, as Spark's own functions do."""
+"""Helpers for building column expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,5 +7,14 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
-    """Return the column that ``value`` is or names."""
+    """Return the column that ``value`` is or names, as Spark's own functions accept either."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def once(value: Column) -> Column:
+    """Have a costly value computed once per row. Use the result as a whole selected column.
+
+    Spark copies an ordinary expression into every filter on it and then pushes that filter below
+    joins and aggregations. It does neither with the output of a generator.
+    """
+    return F.explode(F.array(value))

@@ -11,7 +11,7 @@ DAY = 24 * HOUR
 POLL_SECONDS = 5 * MINUTE
 
 # yyyy-MM-dd HH:mm:ss, perhaps with T for the space or with a fraction.
-_TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?\z"
+_TIME_TEXT = r"\A(?!0000)\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?\z"
 _CHARS_BEFORE_FRACTION = 19
 
 
@@ -20,7 +20,9 @@ def parse_time(text: ColumnOrName, zone: str = "UTC") -> Column:
 
     Other layouts and dates that don't exist, such as 30 February, give null.
     """
-    zoned = F.concat(F.substring(text, 1, _CHARS_BEFORE_FRACTION), F.lit(f" {zone}"))
+    # Spark looks a zone's name up for every row, which the short form of UTC avoids.
+    suffix = "Z" if zone == "UTC" else f" {zone}"
+    zoned = F.concat(F.substring(text, 1, _CHARS_BEFORE_FRACTION), F.lit(suffix))
     return F.when(as_column(text).rlike(_TIME_TEXT), zoned.try_cast("timestamp"))
 
 

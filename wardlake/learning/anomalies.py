@@ -84,11 +84,11 @@ def score_requests(audit: DataFrame) -> DataFrame:
     bits = [F.max(F.when(F.col("trait") == place, F.col("bits"))) for place in range(len(traits))]
     strongest = F.array_position(F.array(*bits), F.greatest(*bits)).cast("int")
     scores = (
-        lookup_join(values, _surprises(requests), ["server", "trait", "value"])
+        lookup_join(values, _surprises(requests), ["server", "trait", "value"], "left")
         .groupBy("shape")
         .agg(
             reduce(operator.add, bits).alias("score"),
             F.element_at(F.lit(list(traits)), strongest).alias("main_trait"),
         )
     )
-    return lookup_join(requests.select(*shown, "shape"), scores, ["shape"]).drop("shape")
+    return lookup_join(requests.select(*shown, "shape"), scores, ["shape"], "left").drop("shape")

@@ -53,7 +53,7 @@ def _fixed_words(texts: DataFrame, min_word_share: float) -> DataFrame:
     needed = F.greatest(F.col("total") * min_word_share, F.lit(MIN_REQUESTS))
     # At most 1 / min_word_share words stay at a place, and a layout has one text's places.
     return (
-        lookup_join(words, sizes, ["layout"])
+        lookup_join(words, sizes, ["layout"], "left")
         .groupBy("layout", "place")
         .agg(F.collect_list(F.when(F.col("requests") >= needed, F.col("word"))).alias("words"))
         .groupBy("layout")
@@ -98,7 +98,7 @@ def learn_templates(
         .withColumn("layout", F.xxhash64("part", F.regexp_replace(form, _LETTERS, "a")))
     )
     uses = materialize(
-        lookup_join(texts, _fixed_words(texts, min_word_share), ["layout"])
+        lookup_join(texts, _fixed_words(texts, min_word_share), ["layout"], "left")
         .groupBy("part", _regex().alias("regex"), "src_ip")
         .agg(F.sum("requests").alias("requests"), F.min("example").alias("example"))
     )

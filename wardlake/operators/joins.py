@@ -1,23 +1,14 @@
 """Equi-joins in which a few keys may hold most rows of the left side."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.skew import HotKeys, even_pieces, find_hot_keys
 from wardlake.runtime.scratch import materialize
-from wardlake.runtime.session import shuffle_partitions
-
-# A key counts as hot from this share of the rows, so there are at most 500 hot keys.
-HOT_KEY_SHARE = 0.002
-_SALTS_PER_TASK = 4
-_MAX_SALTS = 1024
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether Spark sizes the rows within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+from wardlake.runtime.sizes import fits_broadcast
 
 
 class SkewedRows:
@@ -30,33 +21,36 @@ class SkewedRows:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._rows = rows
         self._keys = list(keys)
-        self._hot_hashes: list[int] | None = None
+
+    @cached_property
+    def _hot_keys(self) -> HotKeys | None:
+        return find_hot_keys(self._rows.select(self._keys))
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with few rows per key: inner, left, left_semi or left_anti.
 
-        A lookup that looks large is written out to learn its true size. Spark broadcasts it if
-        that is small. Otherwise the join shuffles, with each hot key spread over many tasks.
+        If both sides look large, the lookup is written out to learn its true size. It is broadcast
+        if that is small. Otherwise the join shuffles, with each hot key spread over many tasks.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"cannot spread the hot keys of a {how} join")
-        if not fits_broadcast(self._rows) and not fits_broadcast(lookup):
+        if not fits_broadcast(lookup):
+            if fits_broadcast(self._rows):
+                return self._rows.join(lookup, self._keys, how)
             lookup = materialize(lookup)
             if not fits_broadcast(lookup):
-                return self._salted_join(lookup, how)
-        return self._rows.join(lookup, self._keys, how)
+                return self._shuffled_join(lookup, how)
+        return self._rows.join(F.broadcast(lookup), self._keys, how)
 
-    def _salted_join(self, lookup: DataFrame, how: str) -> DataFrame:
-        key_hash = F.xxhash64(*self._keys)
-        if self._hot_hashes is None:
-            hashes = self._rows.select(key_hash.alias("key_hash"))
-            self._hot_hashes = hashes.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
-        tasks = shuffle_partitions(lookup.sparkSession)
-        salts = F.when(
-            key_hash.isin(self._hot_hashes), min(_SALTS_PER_TASK * tasks, _MAX_SALTS)
-        ).otherwise(1)
-        # The salt comes from the row's content, so a retried task sends each row the same way.
-        salted = self._rows.withColumn("_salt", F.pmod(F.hash(*self._rows.columns), salts))
+    def _shuffled_join(self, lookup: DataFrame, how: str) -> DataFrame:
+        if not self._hot_keys:
+            return self._rows.join(lookup, self._keys, how)
+        salts = F.when(self._hot_keys.is_hot, even_pieces(lookup.sparkSession)).otherwise(1)
+        # The salt depends on the row's task and its numbers, never on chance or on the rows' order,
+        # so a retried task sends each row the same way. Exact copies still part by their tasks.
+        numbers = [name for name, kind in self._rows.dtypes if kind in ("bigint", "timestamp")]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), salts)
+        salted = self._rows.withColumn("_salt", salt)
         # Equal keys only hash alike if their types are equal too.
         same_types = {key: F.col(key).cast(self._rows.schema[key].dataType) for key in self._keys}
         copies = lookup.withColumns(same_types).withColumn(

@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import fits_broadcast
 from wardlake.runtime.scratch import materialize
+from wardlake.runtime.sizes import estimated_bytes, fits_broadcast
 
 # The hashes of this many keys take about 200 MB as a broadcast.
 MAX_BROADCAST_KEYS = 5_000_000
+# Broadcasting a key costs about as much as shuffling this many bytes of stored keys.
+_BROADCAST_COST_BYTES = 50
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -28,10 +30,16 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
-def most_frequent(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Return, as ``name``, each key's most frequent non-null value; the least one on a tie."""
-    counts = rows.dropna(subset=[column]).groupBy(*keys, column).count()
-    rank = F.struct(-F.col("count"), column)
+def most_frequent(
+    rows: DataFrame, keys: Sequence[str], column: str, name: str, weight: str | None = None
+) -> DataFrame:
+    """Return, as ``name``, each key's most frequent non-null value; the least one on a tie.
+
+    With ``weight``, a row counts as often as that column says.
+    """
+    values = rows.dropna(subset=[column]).groupBy(*keys, column)
+    counts = values.agg(F.sum(weight or F.lit(1)).alias("_count"))
+    rank = F.struct(-F.col("_count"), column)
     return counts.groupBy(*keys).agg(F.min_by(column, rank).alias(name))
 
 
@@ -40,19 +48,33 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut a large table down, where it is read, to the rows whose key may occur in ``batch``.
+
+    A join with a small batch then doesn't shuffle the whole table. The batch's key range skips row
+    groups if ids grow with time, and its keys' hashes are broadcast if they are few enough.
+    """
+    if fits_broadcast(stored):
+        return stored
+    count, least, greatest = batch.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+    in_range = stored.where(F.col(keys[0]).between(least, greatest))
+    if count > min(MAX_BROADCAST_KEYS, estimated_bytes(stored) // _BROADCAST_COST_BYTES):
+        return in_range
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
+    return in_range.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
+def unseen(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], batch: DataFrame | None = None
+) -> DataFrame:
     """Keep the rows, which must be unique by key, whose key is not in ``stored``.
 
-    A plain anti-join would shuffle every stored key to add a few new ones. So a large table is
-    first cut down where it is read: to the rows' key range, which skips row groups if ids grow
-    with time, and, if the rows are few enough to broadcast, to the hashes of their keys.
+    ``batch`` is a table that is cheap to scan and holds every key of the rows, such as the records
+    that they were picked from. Without one, the rows are written out to serve as that table.
     """
     known = stored.select(*keys)
     if not fits_broadcast(known):
-        rows = materialize(rows)
-        count, least, greatest = rows.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
-        known = known.where(F.col(keys[0]).between(least, greatest))
-        if count <= MAX_BROADCAST_KEYS:
-            hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("_hash")))
-            known = known.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+        if batch is None:
+            rows = batch = materialize(rows)
+        known = narrowed(known, batch, keys)
     return rows.join(known, list(keys), "left_anti")

@@ -1,46 +1,48 @@
 """Matching addresses against networks, and covering addresses with networks.
 
-An allowlist has the columns ``entry``, ``prefix_len`` and ``first_number``.
+An allowlist has the columns ``entry``, ``prefix_len``, ``first_number`` and ``last_number``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.addresses import (
-    ADDRESS_BITS,
-    address_number,
-    cidr,
-    network_size,
-    network_start,
-)
+from wardlake.functions.addresses import ADDRESS_BITS, address_number, cidr, network_size
+from wardlake.functions.columns import once
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.ordering import merge_runs
 
 _BLOCK_BITS = 16
 
 
-def covering_entries(rows: DataFrame, number: Column, allowlist: DataFrame) -> DataFrame:
-    """Return each row once per entry that covers ``number``, with its entry and prefix_len.
+def _block(number: str) -> Column:
+    return F.shiftright(number, _BLOCK_BITS)
+
+
+def _with_covering(rows: DataFrame, number: Column, allowlist: DataFrame) -> DataFrame:
+    """Add ``_covering``, the entries that cover ``number`` with the narrowest first, or null.
 
-    A range condition would compare every row with every entry. Instead each address is cut to
-    the prefix lengths in use, 33 at most, and looked up by equality.
+    A range condition would compare every row with every entry. Instead the entries are filed
+    under the /16 blocks that they reach into, and a row is compared with those of its own block.
     """
-    lengths = allowlist.agg(F.collect_set("prefix_len")).scalar()
-    networks = (
-        rows.withColumn("_number", number)
-        .withColumn("_lengths", lengths)
-        .select(*rows.columns, "_number", F.explode("_lengths").alias("prefix_len"))
-        .withColumn("_start", network_start("_number", "prefix_len"))
+    narrowness = (-F.col("prefix_len")).alias("rank")
+    network = F.struct(narrowness, "entry", "prefix_len", "first_number", "last_number")
+    reached = F.sequence(_block("first_number"), _block("last_number"))
+    blocks = (
+        allowlist.withColumn("_block", F.explode(reached))
+        .groupBy("_block")
+        .agg(F.sort_array(F.collect_list(network)).alias("_networks"))
     )
-    entries = allowlist.select("entry", "prefix_len", F.col("first_number").alias("_start"))
-    covered = lookup_join(networks, entries, ["prefix_len", "_start"])
-    return covered.select(*rows.columns, "entry", "prefix_len")
+    placed = rows.withColumn("_number", once(number)).withColumn("_block", _block("_number"))
+    own = F.col("_number")
+    covering = F.filter("_networks", lambda net: own.between(net.first_number, net.last_number))
+    joined = lookup_join(placed, blocks, ["_block"], "left")
+    return joined.select(*rows.columns, covering.alias("_covering"))
 
 
-def _best_entries(rows: DataFrame, allowlist: DataFrame, address: str) -> DataFrame:
-    covered = covering_entries(rows.select(address).distinct(), address_number(address), allowlist)
-    narrowest = F.min_by("entry", F.struct(-F.col("prefix_len"), "entry"))
-    return covered.groupBy(address).agg(narrowest.alias("matched_entry"))
+def covering_entries(rows: DataFrame, number: Column, allowlist: DataFrame) -> DataFrame:
+    """Return each row once per entry that covers ``number``, with its entry and prefix_len."""
+    covered = _with_covering(rows, number, allowlist).withColumn("_net", F.explode("_covering"))
+    return covered.select(*rows.columns, "_net.entry", "_net.prefix_len")
 
 
 def flag_allowlisted(rows: DataFrame, allowlist: DataFrame, address: str = "src_ip") -> DataFrame:
@@ -48,17 +50,18 @@ def flag_allowlisted(rows: DataFrame, allowlist: DataFrame, address: str = "src_
 
     Nested and repeated entries never multiply rows.
     """
-    matched = lookup_join(rows, _best_entries(rows, allowlist, address), [address], "left")
-    is_allowlisted = F.col("matched_entry").isNotNull().alias("is_allowlisted")
-    return matched.select(*rows.columns, is_allowlisted, "matched_entry")
+    entry = F.get("_covering", 0)["entry"]
+    return _with_covering(rows, address_number(address), allowlist).select(
+        *rows.columns, entry.isNotNull().alias("is_allowlisted"), entry.alias("matched_entry")
+    )
 
 
 def exclude_allowlisted(
     rows: DataFrame, allowlist: DataFrame, address: str = "src_ip"
 ) -> DataFrame:
     """Drop the rows whose address an entry covers."""
-    trusted = _best_entries(rows, allowlist, address).select(address)
-    return lookup_join(rows, trusted, [address], "left_anti")
+    flagged = flag_allowlisted(rows, allowlist, address)
+    return flagged.where(~F.col("is_allowlisted")).select(rows.columns)
 
 
 def _consecutive_ranges(numbers: DataFrame) -> DataFrame:
@@ -68,11 +71,7 @@ def _consecutive_ranges(numbers: DataFrame) -> DataFrame:
     merge further. Neither step puts more than 65,536 rows in a group.
     """
     number = F.col("number")
-    singles = numbers.select(
-        F.shiftright(number, _BLOCK_BITS).alias("block"),
-        number.alias("low"),
-        (number + 1).alias("high"),
-    )
+    singles = numbers.select(_block("number"), number, number + 1).toDF("block", "low", "high")
     in_blocks = merge_runs(singles, ["block"], "low", "high")
     is_partial = F.col("high") - F.col("low") < 1 << _BLOCK_BITS
     regrouped = in_blocks.withColumn("block", F.when(is_partial, F.col("block")))
@@ -81,7 +80,7 @@ def _consecutive_ranges(numbers: DataFrame) -> DataFrame:
 
 def cidr_cover(addresses: DataFrame, address: str) -> DataFrame:
     """Return the fewest CIDR networks whose union is exactly the valid addresses given."""
-    numbers = addresses.select(address_number(address).alias("number")).dropna().distinct()
+    numbers = addresses.select(once(address_number(address)).alias("number")).dropna().distinct()
     lengths = F.explode(F.sequence(F.lit(0), F.lit(ADDRESS_BITS)))
     size = F.col("addresses")
     # Of the aligned networks of one size inside a range, only the outer two can lack the other

@@ -1,8 +1,8 @@
 """Order within groups that may be far too large for one task.
 
-A window over a whole group runs in a single task. These operators cut the sort order into slices
-of similar size, run the window per group and slice, and stitch the slices together from one
-summary row each.
+A window over a whole group runs in a single task. These operators cut the sort order of the hot
+groups into slices of similar size, run the window per group and slice, and stitch the slices
+together from one summary row each.
 """
 
 import math
@@ -12,24 +12,29 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.runtime.session import shuffle_partitions
+from wardlake.operators.keys import stack
+from wardlake.operators.skew import SAMPLE_SEED, even_pieces, find_hot_keys
 
-_SLICES_PER_TASK = 4
-_MAX_SLICES = 2048
+_SAMPLE_PER_SLICE = 200
 
 
-def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, a number that never falls along ``order`` and cuts the rows about evenly.
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which never falls along ``order`` and cuts the hot groups about evenly.
 
-    ``order`` names non-null numeric or timestamp columns that together are unique. The cuts are
-    quantiles of the first column. A value frequent enough to fill a slice is itself a quantile,
-    and its rows are cut further by the next column.
+    It is null for the other groups. ``order`` names non-null numeric or timestamp columns that
+    together are unique. The cuts are quantiles of the first column. A value frequent enough to
+    fill a slice is itself a quantile, and its rows are cut further by the next column.
     """
-    slices = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    hot = find_hot_keys(rows.select(*keys))
+    if not hot:
+        return rows.withColumn("_slice", F.lit(None).cast("bigint"))
+    slices = even_pieces(rows.sparkSession)
     values = [f"_value_{name}" for name in order]
     buckets = [f"_bucket_{name}" for name in order]
     numeric = rows.withColumns({v: F.col(name).cast("double") for v, name in zip(values, order)})
-    quantiles = numeric.approxQuantile(values, [i / slices for i in range(slices)], 0.5 / slices)
+    fraction = min(_SAMPLE_PER_SLICE * slices / hot.rows, 1.0)
+    sample = numeric.where(hot.is_hot).sample(fraction, SAMPLE_SEED)
+    quantiles = sample.approxQuantile(values, [i / slices for i in range(slices)], 0.5 / slices)
     cuts = [sorted(set(found)) or [0.0] for found in quantiles]
     bucketed = Bucketizer(
         splitsArray=[[-math.inf, *points, math.inf] for points in cuts],
@@ -37,32 +42,31 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         outputCols=buckets,
     ).transform(numeric)
 
-    number, on_cut = F.lit(0), F.lit(True)
-    for value, bucket, points in zip(values, buckets, cuts):
-        digit = F.when(on_cut, F.col(bucket).cast("bigint")).otherwise(slices + 1)
-        number = number * (slices + 2) + digit
+    number, on_cut = F.col(buckets[0]).cast("bigint"), F.lit(True)
+    for value, points, next_bucket in zip(values, cuts, buckets[1:]):
         on_cut &= F.col(value).isin(points)
-    return bucketed.withColumn("_slice", number).drop(*values, *buckets)
+        digit = F.when(on_cut, F.col(next_bucket).cast("bigint")).otherwise(slices + 1)
+        number = number * (slices + 2) + digit
+    return bucketed.withColumn("_slice", F.when(hot.is_hot, number)).drop(*values, *buckets)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in ``order``, as a BIGINT. Null keys form a group."""
-    sliced = with_slices(rows, order)
-    earlier = Window.partitionBy(*keys).orderBy("_slice")
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
+    sliced = with_slices(rows, keys, order)
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    # Having no place in the order, this row leads its slice. It stands for all earlier slices.
+    heads = (
+        sliced.dropna(subset=["_slice"])
+        .groupBy(*keys, "_slice")
         .count()
-        .select(
-            F.struct(*keys, "_slice").alias("_part"),
-            (F.sum("count").over(earlier) - F.col("count")).alias("_offset"),
-        )
+        .select(*keys, "_slice", (F.sum("count").over(by_slice) - F.col("count")).alias("_rows"))
     )
-    # Joining on a struct matches null keys too, and the window reuses the join's partitioning.
-    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    number = F.sum("_rows").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        sliced.withColumn("_part", F.struct(*keys, "_slice"))
-        .join(offsets, "_part")
-        .select(*rows.columns, (F.col("_offset") + place).alias(name))
+        stack([sliced.withColumn("_rows", F.lit(1)), heads])
+        .select(*rows.columns, number.alias(name))
+        .dropna(subset=[order[0]])
     )
 
 
@@ -88,14 +92,13 @@ def paginate(
 def neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Return every two consecutive rows of a group as the structs ``earlier`` and ``later``."""
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    sliced = with_slices(rows, order).withColumn("later", F.struct(*order, *rest))
+    sliced = with_slices(rows, keys, order).withColumn("later", F.struct(*order, *rest))
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     inside = sliced.select(*keys, F.lag("later").over(in_slice).alias("earlier"), "later")
 
-    ends = sliced.groupBy(*keys, "_slice").agg(
-        F.min("later").alias("later"), F.max("later").alias("_last")
-    )
+    slices = sliced.dropna(subset=["_slice"]).groupBy(*keys, "_slice")
+    ends = slices.agg(F.min("later").alias("later"), F.max("later").alias("_last"))
     by_slice = Window.partitionBy(*keys).orderBy("_slice")
     across = ends.select(*keys, F.lag("_last").over(by_slice).alias("earlier"), "later")
     return inside.unionByName(across).where(F.col("earlier").isNotNull())

@@ -34,11 +34,9 @@ _REPORT_RUNS = pa.schema(
 )
 
 
-def _exporter(
-    spark: SparkSession, data_dir: str, output: str | None, *, reveal: bool = False
-) -> Exporter:
+def _exporter(spark: SparkSession, data_dir: str, output: str | None, **choices: bool) -> Exporter:
     folder = ReportFolder(spark, output_folder(spark, output))
-    return Exporter(Dataset(spark, data_dir), folder, reveal)
+    return Exporter(Dataset(spark, data_dir), folder, **choices)
 
 
 def export_blocklist(
@@ -47,10 +45,12 @@ def export_blocklist(
     *,
     hours: int = 24,
     end: datetime = STORE_END,
+    spare_allowlisted: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Export the attacking addresses as a firewall blocklist."""
-    return _exporter(spark, data_dir, output).blocklist(TimeRange.last_hours(hours, end))
+    exporter = _exporter(spark, data_dir, output, spare_allowlisted=spare_allowlisted)
+    return exporter.blocklist(TimeRange.last_hours(hours, end))
 
 
 def export_subnet_blocklist(
@@ -133,10 +133,14 @@ def run_report_actions(
     actions: Sequence[str] = ROUTINE_ACTIONS,
     end: datetime = STORE_END,
     reveal: bool = False,
+    spare_allowlisted: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Write several reports in the order asked, each over the hours that were set before it."""
-    runs = _exporter(spark, data_dir, output, reveal=reveal).run_actions(actions, end)
+    exporter = _exporter(
+        spark, data_dir, output, reveal=reveal, spare_allowlisted=spare_allowlisted
+    )
+    runs = exporter.run_actions(actions, end)
     summary = pa.Table.from_pylist([run._asdict() for run in runs], _REPORT_RUNS)
     return spark.createDataFrame(summary)
 

@@ -77,6 +77,13 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.redelivery_conflicts(Dataset(spark, data_dir).feed(ALERT))
 
 
+def monitor_poll_health(
+    spark: SparkSession, data_dir: str, *, lookback_hours: int = 1
+) -> DataFrame:
+    """Show what every poll brought, to find a device that fell silent, stalled or sends junk."""
+    return feeds.poll_health(Dataset(spark, data_dir).feeds(), lookback_hours)
+
+
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how late each feed's events arrive, to choose the polling lookback."""
     return feeds.delivery_lag(Dataset(spark, data_dir).feeds())

@@ -16,7 +16,7 @@ from wardlake.sinks.store import History, Store
 from wardlake.sources import lists
 from wardlake.sources.dataset import Dataset
 from wardlake.triage import alerts, ingest, traffic
-from wardlake.triage.journal import Journal
+from wardlake.triage.journal import Journal, alert_notices, live_log_lines
 
 _STOP_AT = datetime(2024, 2, 1, 12, tzinfo=UTC)
 
@@ -110,11 +110,11 @@ def write_live_request_logs(
 ) -> DataFrame:
     """Write each attacker's requests that are not stored yet as one batch of live access logs."""
     data = Dataset(spark, data_dir)
-    loggable = data.feed(AUDIT).where(traffic.is_loggable())
-    theirs = traffic.attacker_traffic(loggable, _attackers(data))
-    fresh = materialize(ingest.new_events(theirs, data.requests()))
-    journal = Journal(output_folder(spark, output), batch_id)
-    return journal.write_live_logs(fresh).drop("arrival_seq")
+    audit = data.feed(AUDIT)
+    theirs = traffic.attacker_traffic(audit.where(traffic.is_loggable()), _attackers(data))
+    log = materialize(live_log_lines(ingest.new_events(theirs, data.requests(), audit)))
+    Journal(output_folder(spark, output), batch_id).write_live_logs(log)
+    return log.drop("arrival_seq")
 
 
 def write_alert_notices(
@@ -127,8 +127,12 @@ def write_alert_notices(
 ) -> DataFrame:
     """Write one batch of notices, one for each attack and weak password that is not stored yet."""
     data = Dataset(spark, data_dir)
-    fresh = ingest.new_alerts(data.feed(ALERT), data.attacks(), data.credentials())
-    return Journal(output_folder(spark, output), batch_id, reveal).write_notices(*fresh)
+    feed, credentials = data.feed(ALERT), data.credentials()
+    attacks = ingest.new_events(alerts.attack_alerts(feed, credentials), data.attacks(), feed)
+    findings = ingest.new_events(alerts.weak_password_alerts(feed), credentials, feed)
+    notices = materialize(alert_notices(attacks, findings, reveal=reveal))
+    Journal(output_folder(spark, output), batch_id).write_notices(notices)
+    return notices
 
 
 def triage_resume_after_stop(
@@ -160,8 +164,7 @@ def triage_resume_after_stop(
 def compact_store(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Rewrite the store in few files per event date, and describe each table's days afterwards."""
     store = Store(spark, output_folder(spark, output))
-    store.import_history(**Dataset(spark, data_dir).history()._asdict())
-    store.compact()
+    store.compact(**Dataset(spark, data_dir).history()._asdict())
     events = store.events(*History._fields)
     return events.groupBy("table_name", day_label("event_date").alias("event_day")).agg(
         F.count("*").alias("row_count"),

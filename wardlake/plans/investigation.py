@@ -40,6 +40,12 @@ def attack_evidence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.evidence_counts(data.attacks(), data.requests())
 
 
+def measure_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each attacker went unnoticed, and how many answers it got in that time."""
+    data = Dataset(spark, data_dir)
+    return evidence.detection_delays(data.attacks(), data.requests())
+
+
 def weak_login_after_attack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find likely break-ins: weak logins from a source that attacked in the day before."""
     data = Dataset(spark, data_dir)

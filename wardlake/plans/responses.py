@@ -10,18 +10,22 @@ from wardlake.plans.defaults import FEED_END
 from wardlake.reports.firewall import attacks_per_source
 from wardlake.runtime.scratch import materialize, output_folder
 from wardlake.runtime.threads import run_together
-from wardlake.schemas import ALERT, AUDIT, SENSOR
+from wardlake.schemas import ALERT, AUDIT, RAW_RESPONSES, SENSOR
 from wardlake.sinks.store import Store
 from wardlake.sinks.text import ReportFolder
 from wardlake.sources.dataset import Dataset
-from wardlake.sources.responses import typed_records, unpack
+from wardlake.sources.responses import open_responses, records, typed_records
 from wardlake.triage.ingest import merge_attacks, quarantine_responses
 
 
+def _opened(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+    return open_responses(Dataset(spark, data_dir).feed(RAW_RESPONSES), feed)
+
+
 def _read(spark: SparkSession, data_dir: str, feed: str, output: str | None) -> DataFrame:
-    landed = Dataset(spark, data_dir).responses()
-    quarantine_responses(Store(spark, output_folder(spark, output)), landed, feed)
-    return typed_records(landed, feed)
+    opened = materialize(_opened(spark, data_dir, feed))
+    quarantine_responses(Store(spark, output_folder(spark, output)), opened)
+    return typed_records(opened, feed)
 
 
 def read_alert_responses(
@@ -50,7 +54,7 @@ def quarantine_failed_responses(
 ) -> DataFrame:
     """List the responses that were lost, broken or refused, so that they can be fetched again."""
     store = Store(spark, output_folder(spark, output))
-    quarantine_responses(store, Dataset(spark, data_dir).responses())
+    quarantine_responses(store, _opened(spark, data_dir))
     size = F.length("response_body").alias("body_chars")
     return store.failed_responses.read().select("response_id", "feed", "polled_at", "reason", size)
 
@@ -65,12 +69,13 @@ def responses_to_blocklist(
 ) -> DataFrame:
     """Store the attacks in the raw alert responses, then write the last hours' blocklist."""
     period = TimeRange.last_hours(hours, end)
-    landed, store = Dataset(spark, data_dir).responses(), Store(spark, output_folder(spark, output))
-    records = unpack(landed, ALERT).withColumnRenamed("response_id", "arrival_seq")
+    store = Store(spark, output_folder(spark, output))
+    opened = materialize(_opened(spark, data_dir, ALERT))
+    alerts = records(opened, ALERT).withColumnRenamed("response_id", "arrival_seq")
     run_together(
         spark,
-        lambda: quarantine_responses(store, landed, ALERT),
-        lambda: merge_attacks(store, materialize(records), store.credentials.read()),
+        lambda: quarantine_responses(store, opened),
+        lambda: merge_attacks(store, alerts, store.credentials.read()),
     )
     attackers = attacks_per_source(period.filter(store.attacks.read()))
     ReportFolder(spark, store.root).write("blocklist", attackers, "src_ip")

@@ -22,7 +22,9 @@ address_groups AS (
     SELECT ip, try_cast(string_split(ip, '.') AS BIGINT[]) AS g
     FROM (
         SELECT unnest([src_ip, dst_ip]) AS ip FROM deliveries
-        UNION SELECT src_ip FROM stored_attacks
+        UNION SELECT unnest([src_ip, dst_ip]) FROM stored_attacks
+        UNION SELECT unnest([src_ip, dst_ip]) FROM stored_requests
+        UNION SELECT unnest([src_ip, dst_ip]) FROM stored_credentials
         UNION SELECT split_part(entry, '/', 1) FROM list_entries
     )
     WHERE regexp_full_match(ip, '[0-9]{1,3}(\.[0-9]{1,3}){3}')

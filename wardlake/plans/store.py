@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.analytics.integrity import store_findings
 from wardlake.operators.time_range import TimeRange
 from wardlake.plans.defaults import LAST_STORE_DAY, LAST_STORE_WEEK, STORE_END
 from wardlake.reports import adhoc, credentials, firewall, requests, sources
@@ -90,3 +91,8 @@ def flag_allowlisted_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def weak_password_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weak accounts and how widely each one's password is shared, without showing it."""
     return credentials.password_reuse(Dataset(spark, data_dir).credentials())
+
+
+def verify_store(spark: SparkSession, data_dir: str, *, end: datetime = STORE_END) -> DataFrame:
+    """Count the stored rows with repeated keys, malformed values or a time after ``end``."""
+    return store_findings(Dataset(spark, data_dir).history(), end)

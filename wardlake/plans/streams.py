@@ -1,33 +1,45 @@
-"""Backfills: each replays the archived feeds through a streaming job and returns its result.
+"""Backfills: each runs a streaming job over a data folder's feeds and returns its result.
 
-The polls land in ``deliveries`` parts, and the job resumes from its checkpoint for each. To follow
-a live landing folder instead, start the job itself, or use the ``watch`` command.
+The feeds are streamed where they lie, and a run that stopped resumes if given the same ``output``.
+With ``deliveries``, the polls are instead landed anew in that many parts, which keeps each batch
+small. To follow feeds that are still growing, start the job itself or use the ``watch`` command.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.runtime.scratch import output_folder
 from wardlake.sources.dataset import Dataset
+from wardlake.sources.landing import Landing
 from wardlake.streaming.attackers import AttackerUpsertJob, BanPeriodsJob, RollingAttackersJob
 from wardlake.streaming.correlate import CorrelateRequestsJob
 from wardlake.streaming.counts import BannedSourceHitsJob, SensorThreatCountsJob
 from wardlake.streaming.dedupe import DedupeAlertsJob
 from wardlake.streaming.job import StreamJob
-from wardlake.streaming.landing import RAW_RESPONSES, Landing
+from wardlake.streaming.sensor import SensorTriageJob
 from wardlake.streaming.triage import TriageJob
 from wardlake.streaming.unpack import UnpackResponsesJob
 
-DELIVERIES = 2
 
+class _Backfill:
+    """The landing and the folder to make a job with, and the way to bring it up to date."""
 
-def _folders(spark: SparkSession, output: str | None) -> tuple[Landing, str]:
-    root = output_folder(spark, output)
-    return Landing(spark, f"{root}/landing"), root
+    def __init__(
+        self, spark: SparkSession, data_dir: str, deliveries: int | None, output: str | None
+    ) -> None:
+        self.data = Dataset(spark, data_dir)
+        self.path = output_folder(spark, output)
+        self.landing = Landing(spark, data_dir if deliveries is None else f"{self.path}/landing")
+        self._deliveries = deliveries
 
-
-def _backfill(job: StreamJob, data_dir: str, deliveries: int) -> DataFrame:
-    job.replay(Dataset(job.spark, data_dir).feeds(*job.feeds), deliveries)
-    return job.result()
+    def run(self, job: StreamJob) -> DataFrame:
+        """Process the job's feeds, which the data folder must hold, and return its result."""
+        archive = self.data.feeds(*job.feeds)
+        if self._deliveries is None:
+            job.catch_up()
+        else:
+            self.landing.replay(archive, self._deliveries, job.catch_up)
+        job.close()
+        return job.result()
 
 
 def triage_polling_run(
@@ -35,23 +47,30 @@ def triage_polling_run(
     data_dir: str,
     *,
     lookback_hours: int = 1,
-    deliveries: int = DELIVERIES,
+    deliveries: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Route alerts into attacks and weak credentials, and collect the attackers' web requests."""
-    job = TriageJob(*_folders(spark, output), lookback_hours)
-    job.replay(Dataset(spark, data_dir).feeds(*job.feeds), deliveries)
-    job.close()
-    return job.result()
+    backfill = _Backfill(spark, data_dir, deliveries, output)
+    return backfill.run(TriageJob(backfill.landing, backfill.path, lookback_hours))
+
+
+def triage_sensor_run(
+    spark: SparkSession, data_dir: str, *, deliveries: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Route the sensor's reports into attacks from untrusted sources and weak credentials."""
+    backfill = _Backfill(spark, data_dir, deliveries, output)
+    job = SensorTriageJob(backfill.landing, backfill.path)
+    job.store.allowlist.append_new(backfill.data.allowlist())
+    return backfill.run(job)
 
 
 def stream_unpack_responses(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output: str | None = None
+    spark: SparkSession, data_dir: str, *, deliveries: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Unpack raw responses into the landed feeds, and count the records of each poll."""
-    job = UnpackResponsesJob(*_folders(spark, output))
-    job.replay({RAW_RESPONSES: Dataset(spark, data_dir).responses()}, deliveries)
-    return job.result()
+    backfill = _Backfill(spark, data_dir, deliveries, output)
+    return backfill.run(UnpackResponsesJob(backfill.landing, backfill.path))
 
 
 def stream_dedupe_alerts(
@@ -59,12 +78,12 @@ def stream_dedupe_alerts(
     data_dir: str,
     *,
     lookback_hours: int = 1,
-    deliveries: int = DELIVERIES,
+    deliveries: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Turn overlapping alert polls into each event once, without those past the lookback."""
-    job = DedupeAlertsJob(*_folders(spark, output), lookback_hours)
-    return _backfill(job, data_dir, deliveries)
+    backfill = _Backfill(spark, data_dir, deliveries, output)
+    return backfill.run(DedupeAlertsJob(backfill.landing, backfill.path, lookback_hours))
 
 
 def stream_rolling_attackers(
@@ -72,11 +91,12 @@ def stream_rolling_attackers(
     data_dir: str,
     *,
     hours: int = 1,
-    deliveries: int = DELIVERIES,
+    deliveries: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Keep the attacker set of every window, sliding by five minutes."""
-    return _backfill(RollingAttackersJob(*_folders(spark, output), hours), data_dir, deliveries)
+    backfill = _Backfill(spark, data_dir, deliveries, output)
+    return backfill.run(RollingAttackersJob(backfill.landing, backfill.path, hours))
 
 
 def stream_correlate_requests(
@@ -84,18 +104,20 @@ def stream_correlate_requests(
     data_dir: str,
     *,
     hours: int = 1,
-    deliveries: int = DELIVERIES,
+    deliveries: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Keep the requests made shortly before or after an attack alert from their source."""
-    return _backfill(CorrelateRequestsJob(*_folders(spark, output), hours), data_dir, deliveries)
+    backfill = _Backfill(spark, data_dir, deliveries, output)
+    return backfill.run(CorrelateRequestsJob(backfill.landing, backfill.path, hours))
 
 
 def stream_sensor_threat_counts(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output: str | None = None
+    spark: SparkSession, data_dir: str, *, deliveries: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Count the sensor's threat reports per five minutes."""
-    return _backfill(SensorThreatCountsJob(*_folders(spark, output)), data_dir, deliveries)
+    backfill = _Backfill(spark, data_dir, deliveries, output)
+    return backfill.run(SensorThreatCountsJob(backfill.landing, backfill.path))
 
 
 def stream_ban_periods(
@@ -103,20 +125,22 @@ def stream_ban_periods(
     data_dir: str,
     *,
     hours: int = 24,
-    deliveries: int = DELIVERIES,
+    deliveries: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Maintain a live blocklist: when each attacker's ban starts, and when it lapses."""
-    return _backfill(BanPeriodsJob(*_folders(spark, output), hours), data_dir, deliveries)
+    backfill = _Backfill(spark, data_dir, deliveries, output)
+    return backfill.run(BanPeriodsJob(backfill.landing, backfill.path, hours))
 
 
 def stream_attacker_upsert(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output: str | None = None
+    spark: SparkSession, data_dir: str, *, deliveries: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Keep one current row per attacker, started from the store and updated by the alerts."""
-    job = AttackerUpsertJob(*_folders(spark, output))
-    job.start_from(Dataset(spark, data_dir).attacks())
-    return _backfill(job, data_dir, deliveries)
+    backfill = _Backfill(spark, data_dir, deliveries, output)
+    job = AttackerUpsertJob(backfill.landing, backfill.path)
+    job.start_from(backfill.data.attacks())
+    return backfill.run(job)
 
 
 def stream_banned_source_hits(
@@ -124,9 +148,10 @@ def stream_banned_source_hits(
     data_dir: str,
     *,
     list_file: str | None = None,
-    deliveries: int = DELIVERIES,
+    deliveries: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Count per hour the requests of banned addresses that still reach the servers."""
-    banlist = list_file or Dataset(spark, data_dir).list_file("banlist")
-    return _backfill(BannedSourceHitsJob(*_folders(spark, output), banlist), data_dir, deliveries)
+    backfill = _Backfill(spark, data_dir, deliveries, output)
+    banlist = list_file or backfill.data.list_file("banlist")
+    return backfill.run(BannedSourceHitsJob(backfill.landing, backfill.path, banlist))

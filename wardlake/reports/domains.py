@@ -9,7 +9,7 @@ from wardlake.functions.lines import NO_TITLE, NO_WHOIS, domain_block
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.keys import stack
 from wardlake.operators.time_range import in_utc
-from wardlake.sources.lookups import Lookups, hosted_domains, newest_lookup
+from wardlake.sources.lookups import Lookups, domain_lookups, hosted_domains, newest_lookup
 
 LOOKUP_KINDS = ("page", "title", "whois")
 
@@ -19,8 +19,8 @@ def domain_report(hosted: DataFrame, titles: DataFrame, whois: DataFrame) -> Dat
 
     A lookup that is missing or last failed gives a stand-in text; an empty answer stays empty.
     """
-    title = newest_lookup(titles, "domain_name").select("domain_name", "title")
-    record = newest_lookup(whois, "domain_name").select("domain_name", "whois_text")
+    title = domain_lookups(titles, hosted).select("domain_name", "title")
+    record = domain_lookups(whois, hosted).select("domain_name", "whois_text")
     return (
         lookup_join(hosted, title.join(record, "domain_name", "full"), ["domain_name"], "left")
         .select("ip", "row_no", "domain_name", "title", "whois_text")

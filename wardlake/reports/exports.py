@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import fill
+from wardlake.operators.networks import exclude_allowlisted
 from wardlake.operators.time_range import TimeRange
 from wardlake.reports.credentials import credential_report
 from wardlake.reports.domains import domain_report
@@ -40,27 +41,36 @@ class ReportRun(NamedTuple):
 class Exporter:
     """Writes reports on a dataset into a folder, each replacing the previous one of its kind.
 
-    Each method returns one row per entry written. Passwords are masked unless ``reveal`` is set.
+    Each method returns one row per entry written. Passwords are masked unless ``reveal`` is set,
+    and the blocklist leaves out trusted addresses only if ``spare_allowlisted`` is.
     """
 
     data: Dataset
     folder: ReportFolder
     reveal: bool = False
+    spare_allowlisted: bool = False
 
     def blocklist(self, period: TimeRange) -> DataFrame:
         """Write each attacking address on a line."""
         attackers = distinct_sources(self.data.attacks(), period)
-        return self.folder.write("blocklist", attackers, "src_ip")
+        if self.spare_allowlisted:
+            attackers = exclude_allowlisted(attackers, self.data.allowlist())
+        return self.folder.write("blocklist", materialize(attackers), "src_ip")
 
     def subnets(self, period: TimeRange) -> DataFrame:
         """Write each /24 network that holds an attacker on a line."""
         networks = subnet_blocklist(self.data.attacks(), period)
-        return self.folder.write("subnets", networks, "network")
+        return self.folder.write("subnets", materialize(networks), "network")
 
     def geo(self, period: TimeRange) -> DataFrame:
         """Write each attacker's location on a line."""
         locations = attacker_locations(self.data.attacks(), period)
-        return self.folder.write("geo", locations, "report_line")
+        return self.folder.write("geo", materialize(locations), "report_line")
+
+    def geo_csv(self, period: TimeRange) -> DataFrame:
+        """Write the locations as CSV, in which a comma in a place name splits no field."""
+        locations = attacker_locations(self.data.attacks(), period).drop("report_line")
+        return self.folder.write_csv("geo_csv", materialize(locations))
 
     def credentials(self, period: TimeRange) -> DataFrame:
         """Write each weak-password finding on a line."""
@@ -78,6 +88,13 @@ class Exporter:
         self.folder.write("access_log_counts", lines.toDF("line"), "line")
         return log
 
+    def combined_log(self, period: TimeRange) -> DataFrame:
+        """Write all logs as one, each line led by its source, where a folder each is too many."""
+        log = access_log(self.data.requests(), period)
+        lines = log.orderBy("src_ip", "row_id").select(fill("{src_ip} {log_line}").alias("line"))
+        self.folder.write("combined_log", lines, "line")
+        return log
+
     def domains(self, period: TimeRange) -> DataFrame:
         """Write the domain report on the period's attackers."""
         return self.domains_of(distinct_sources(self.data.attacks(), period))
@@ -114,8 +131,10 @@ REPORTS: dict[str, Callable[[Exporter, TimeRange], DataFrame]] = {
     "blocklist": Exporter.blocklist,
     "subnets": Exporter.subnets,
     "geo": Exporter.geo,
+    "geo_csv": Exporter.geo_csv,
     "credentials": Exporter.credentials,
     "access_logs": Exporter.access_logs,
+    "combined_log": Exporter.combined_log,
     "domains": Exporter.domains,
 }
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions import addresses
+from wardlake.functions.columns import once
 from wardlake.operators.keys import stack
 from wardlake.operators.networks import cidr_cover, exclude_allowlisted, flag_allowlisted
 from wardlake.operators.time_range import ALL_TIME, TimeRange
@@ -36,7 +37,9 @@ def allowlisted_attackers(attacks: DataFrame, allowlist: DataFrame) -> DataFrame
 
 
 def _external_sources(attacks: DataFrame, period: TimeRange) -> DataFrame:
-    return distinct_sources(attacks, period).where(addresses.is_external("src_ip"))
+    is_external = once(addresses.is_external("src_ip"))
+    sources = distinct_sources(attacks, period).withColumn("is_external", is_external)
+    return sources.where("is_external").select("src_ip")
 
 
 def fewest_rules(

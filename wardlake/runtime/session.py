@@ -1,8 +1,10 @@
 """The Spark session that the command line and the tests run on."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # No result depends on these settings; the jobs also run on a session built elsewhere.
 SETTINGS = {
@@ -14,6 +16,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression slows the planning of each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of the triage job has more generated classes than the default cache of 100 holds,
+    # and with a class loader per session, each stream would compile all of them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -32,6 +38,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT fields.* FROM (SELECT NULL::STRUCT<{schema}> AS fields) LIMIT 0")
 
 
+@cache
+def column_types(schema: str) -> Mapping[str, str]:
+    """Return the SQL type of each column that a schema declares, in its order."""
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

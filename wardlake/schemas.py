@@ -3,6 +3,7 @@
 ALERT = "alert"
 AUDIT = "audit"
 SENSOR = "sensor"
+RAW_RESPONSES = "responses"
 
 # Device fields stay text until a job has checked them, because any of them can be junk.
 _DELIVERY = (
@@ -26,6 +27,7 @@ FEEDS = {
 ARRIVAL_ORDER = ("polled_at", "arrival_seq")
 
 RESPONSES = "response_id BIGINT, feed STRING, polled_at TIMESTAMP, response_body STRING"
+LANDED = FEEDS | {RAW_RESPONSES: RESPONSES}
 
 _STORED = "row_id BIGINT, src_ip STRING, dst_ip STRING, event_time TIMESTAMP"
 ATTACKS = (

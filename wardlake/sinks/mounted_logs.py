@@ -10,24 +10,38 @@ from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.runtime.workers import send_with_tasks
+
+send_with_tasks(__name__)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Join the consecutive lines of each source within each batch."""
+    for batch in batches:
+        sources, lines = batch.columns
+        runs = pc.run_end_encode(sources)
+        grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], lines)
+        texts = pc.binary_join(grouped, pa.scalar(b"", lines.type))
+        yield from zip(runs.values.to_pylist(), texts.to_pylist())
+
 
 def write_mounted_logs(logs: DataFrame, folder: str) -> None:
     """Write sorted rows (src_ip, log_line) in the layout of Spark's partitioned text writer."""
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for source, entries in groupby(rows, key=itemgetter(0)):
+        for source, stretches in groupby(_stretches(batches), key=itemgetter(0)):
             log = Path(folder, f"src_ip={source}")
             log.mkdir(exist_ok=True)
             # Every attempt of a task ends in the same file name, so a retry doubles no line.
             draft = log / f"_attempt-{task.taskAttemptId()}"
             with draft.open("wb") as file:
-                file.writelines(line for _, line in entries)
+                file.writelines(text for _, text in stretches)
             draft.replace(log / f"part-{task.partitionId():05d}.txt")
         yield from ()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlake import schemas
 from wardlake.operators.keys import stack
 from wardlake.runtime.threads import run_together
-from wardlake.sinks.tables import EventTable, Table
+from wardlake.sinks.tables import EventTable, Table, as_history
 
 _ALLOWLIST = (
     "entry STRING, description STRING, prefix_len INT, first_number BIGINT, last_number BIGINT"
@@ -71,9 +71,12 @@ class Store:
                 table.run_no = run_no
 
     def events(self, *names: str) -> DataFrame:
-        """Read the named event tables as one, with each row's ``table_name``."""
-        own = self.tables()
-        return stack(own[name].read().withColumn("table_name", F.lit(name)) for name in names)
+        """Read the named event tables as one, with each row's ``table_name`` and its id as text."""
+        own, event_id = self.tables(), F.col("event_id").cast("string")
+        return stack(
+            own[name].read().withColumns({"table_name": F.lit(name), "event_id": event_id})
+            for name in names
+        )
 
     def import_history(self, **tables: DataFrame) -> None:
         """Start the named event tables from rows stored elsewhere, unless they already exist."""
@@ -89,7 +92,15 @@ class Store:
         )
         self.rejects.append_new(rejects.withColumn("record_key", F.sha2("record", 256)))
 
-    def compact(self) -> None:
-        """Rewrite every written table in few files; stop the writers first."""
-        written = [table for table in self.tables().values() if table.exists()]
-        run_together(self.spark, *(table.compact for table in written))
+    def compact(self, **history: DataFrame) -> None:
+        """Rewrite every written table in few files; stop the writers first.
+
+        An event table that is not written yet is made from the rows stored elsewhere, if given.
+        """
+        imported = {name: as_history(rows) for name, rows in history.items()}
+        rewrites = [
+            partial(table.compact, imported.get(name))
+            for name, table in self.tables().items()
+            if table.exists() or name in imported
+        ]
+        run_together(self.spark, *rewrites)

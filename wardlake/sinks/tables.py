@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.times import utc_date
 from wardlake.operators.keys import unseen
 from wardlake.runtime import files
-from wardlake.runtime.session import empty_table
+from wardlake.runtime.session import column_types, empty_table
 from wardlake.schemas import ARRIVAL_ORDER
 
 _GENERATION = "generation-"
@@ -25,6 +25,11 @@ def arrival_order(records: DataFrame) -> list[str]:
     return [name for name in (*ARRIVAL_ORDER, "record_no") if name in records.columns]
 
 
+def as_history(events: DataFrame) -> DataFrame:
+    """Mark events that were stored elsewhere as those of run 0, and add their date."""
+    return events.withColumns({"run_no": F.lit(0), "event_date": utc_date("event_time")})
+
+
 def _same_rows(old: DataFrame, new: DataFrame) -> bool:
     """Compare two tables by row count and by the sum of their rows' hashes, without a shuffle."""
     row_hash = F.xxhash64(*old.columns, *map(F.isnull, old.columns)).cast("decimal(20,0)")
@@ -61,9 +66,12 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Give rows exactly the table's columns; those they lack are null."""
-        template = empty_table(self.spark, self._schema)
-        given = rows.select(*(name for name in template.columns if name in rows.columns))
-        return template.unionByName(given, allowMissingColumns=True)
+        return rows.selectExpr(
+            *(
+                f"CAST({name if name in rows.columns else 'NULL'} AS {kind}) AS {name}"
+                for name, kind in column_types(self._schema).items()
+            )
+        )
 
     def _packed(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files; Spark splits a partition that is large."""
@@ -91,29 +99,36 @@ class Table:
             return empty_table(self.spark, self._schema)
         return self._scan(generations[max(generations)])
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows, which must be unique by key, whose key the table lacks."""
-        return unseen(rows, self.read(), self._key) if self.exists() else rows
+    def unseen(self, rows: DataFrame, batch: DataFrame | None = None) -> DataFrame:
+        """Keep the rows, unique by key and picked from ``batch``, whose key the table lacks."""
+        return unseen(rows, self.read(), self._key, batch) if self.exists() else rows
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are known to be new, creating the table if it is missing."""
         self._write_current(self._packed(rows))
 
-    def append_new(self, rows: DataFrame) -> None:
+    def append_new(self, rows: DataFrame, batch: DataFrame | None = None) -> None:
         """Add the :meth:`unseen` rows. Repeating the call, also after a stop, doubles nothing."""
-        self.append(self.unseen(rows))
+        self.append(self.unseen(rows, batch))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content, all at once."""
         with files.publish(self.spark, self.path, self._next_generation()) as draft:
             self._write(self._packed(rows), draft.path)
 
-    def compact(self) -> None:
-        """Rewrite the table in few files sorted by key, checking the copy before it counts."""
+    def compact(self, if_missing: DataFrame | None = None) -> None:
+        """Rewrite the table in few files sorted by key, checking the copy before it counts.
+
+        A table that was never written is made in the same way from the rows ``if_missing``.
+        """
+
+        def original() -> DataFrame:
+            return self.read() if self.exists() or if_missing is None else self._conform(if_missing)
+
         with files.publish(self.spark, self.path, self._next_generation()) as draft:
-            packed = self._packed(self.read())
+            packed = self._packed(original())
             self._write(packed.sortWithinPartitions(*self._partition_by, *self._key), draft.path)
-            if not _same_rows(self.read(), self._scan(draft.path)):
+            if not _same_rows(original(), self._scan(draft.path)):
                 raise CopyMismatchError(f"{self.path} changed while it was being compacted")
 
     def superseded(self) -> list[str]:
@@ -137,13 +152,13 @@ class EventTable(Table):
     def import_history(self, rows: DataFrame) -> None:
         """Start the table from rows stored elsewhere, unchanged, unless it already exists."""
         if not self.exists():
-            stamps = {"run_no": F.lit(0), "event_date": utc_date("event_time")}
-            self.replace(rows.withColumns(stamps))
+            self.replace(as_history(rows))
 
     def _next_row_id(self) -> int:
         """Look only above the last id found, so that Parquet statistics skip the older files."""
-        newer = self.read().where(F.col("row_id") > self._last_row_id)
-        self._last_row_id = newer.agg(F.max("row_id")).first()[0] or self._last_row_id
+        if self.exists():
+            newer = self.read().where(F.col("row_id") > self._last_row_id)
+            self._last_row_id = newer.agg(F.max("row_id")).first()[0] or self._last_row_id
         return self._last_row_id + 1
 
     def append(self, rows: DataFrame) -> None:

@@ -11,6 +11,13 @@ from wardlake.runtime.session import shuffle_partitions
 from wardlake.sinks.mounted_logs import write_mounted_logs
 
 _VERSION = "version-"
+# RFC 4180. Spark's defaults would escape quotes with a backslash and trim every value.
+_EXACT_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def _folder_name(source: Column) -> Column:
@@ -60,6 +67,12 @@ class ReportFolder:
                 version = max(files.numbered_folders(self.spark, archive, _VERSION), default=0) + 1
                 files.rename(self.spark, current, f"{archive}/{_VERSION}{version}")
 
+    def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a report with ``rows`` as CSV, with a header and quotes, and return the rows."""
+        with self.replacing(name) as path:
+            rows.write.options(**_EXACT_CSV).csv(path)
+        return rows
+
     def write(self, name: str, rows: DataFrame, column: str) -> DataFrame:
         """Replace a report with the text in one column of ``rows``, and return the rows."""
         with self.replacing(name) as path:

@@ -8,14 +8,8 @@ from wardlake.runtime.scratch import output_folder
 from wardlake.sinks.store import History, Store
 from wardlake.sinks.tables import EventTable
 from wardlake.sources import lists
+from wardlake.sources.landing import Landing
 from wardlake.sources.lookups import Lookups
-from wardlake.sources.responses import read_response_files, read_responses
-
-_FEED_TABLES = {
-    schemas.ALERT: "alert_feed",
-    schemas.AUDIT: "http_audit",
-    schemas.SENSOR: "sensor_feed",
-}
 
 
 class Dataset:
@@ -32,31 +26,22 @@ class Dataset:
         self._folder = folder
         self._store = Store(spark, folder)
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+    def _holds(self, file_name: str) -> bool:
+        return files.exists(self._spark, f"{self._folder}/{file_name}")
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(self._path(name))
+        return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
 
     def _stored(self, name: str, schema: str, live: EventTable) -> DataFrame:
-        if files.exists(self._spark, self._path(name)):
-            return self._read(name, schema)
-        return live.read()
+        return self._read(name, schema) if self._holds(f"{name}.parquet") else live.read()
 
     def feed(self, name: str) -> DataFrame:
-        """Return every delivered record of the alert, audit or sensor feed."""
-        return self._read(_FEED_TABLES[name], schemas.FEEDS[name])
+        """Return every record of the alert, audit or sensor feed, or the raw responses."""
+        return Landing(self._spark, self._folder).read(name)
 
     def feeds(self, *names: str) -> dict[str, DataFrame]:
-        """Return the named feeds, or all three, by name."""
-        return {name: self.feed(name) for name in names or _FEED_TABLES}
-
-    def responses(self) -> DataFrame:
-        """Return the raw responses: the JSON files under ``responses``, or else their table."""
-        raw_files = f"{self._folder}/responses"
-        if files.exists(self._spark, raw_files):
-            return read_response_files(self._spark, raw_files)
-        return read_responses(self._spark, self._path("feed_responses"))
+        """Return the named feeds, or the devices' three, by name."""
+        return {name: self.feed(name) for name in names or schemas.FEEDS}
 
     def attacks(self) -> DataFrame:
         """Return the stored attacks."""
@@ -92,13 +77,15 @@ class Dataset:
         return Lookups(self.pages(), self._read("site_titles", schemas.SITE_TITLES), self.whois())
 
     def _lines(self, name: str) -> DataFrame:
-        text_file = f"{self._folder}/{name}.txt"
-        if files.exists(self._spark, text_file):
-            return lists.read_lines(self._spark, text_file)
+        if self._holds(f"{name}.txt"):
+            return lists.read_lines(self._spark, f"{self._folder}/{name}.txt")
         return self._read(f"{name}_lines", schemas.LIST_LINES)
 
     def allowlist(self) -> DataFrame:
-        """Return the usable entries of ``allowlist.txt`` or of the table of its lines."""
+        """Return the usable entries of ``allowlist.txt``, of its table, or else of the store's."""
+        is_listed = self._holds("allowlist.txt") or self._holds("allowlist_lines.parquet")
+        if not is_listed and self._store.allowlist.exists():
+            return self._store.allowlist.read()
         return lists.usable_entries(lists.allowlist_entries(self._lines("allowlist")))
 
     def banlist(self) -> DataFrame:

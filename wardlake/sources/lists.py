@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.addresses import parse_network
+from wardlake.functions.columns import once
 from wardlake.functions.text import strip
 
 DEFAULT_DESCRIPTION = "trusted"
@@ -28,7 +29,7 @@ def allowlist_entries(lines: DataFrame, description: str = DEFAULT_DESCRIPTION)
     network = F.col("network")
     return (
         _entries(lines, "entry")
-        .withColumn("network", F.explode(F.array(parse_network("entry"))))
+        .withColumn("network", once(parse_network("entry")))
         .select(
             "entry",
             F.lit(description).alias("description"),

@@ -5,7 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.keys import last_per_key
+from wardlake.operators.joins import lookup_join
+from wardlake.operators.keys import last_per_key, narrowed
+from wardlake.runtime.session import shuffle_partitions
 from wardlake.sources.result_pages import page_domains
 
 
@@ -22,15 +24,22 @@ def newest_lookup(lookups: DataFrame, key: str) -> DataFrame:
     return last_per_key(lookups.dropna(subset=[key]), [key], ["fetched_at", "lookup_id"])
 
 
+def domain_lookups(lookups: DataFrame, hosted: DataFrame) -> DataFrame:
+    """Keep the newest lookup of each ``hosted`` domain, and perhaps those of some others."""
+    return newest_lookup(narrowed(lookups, hosted, ["domain_name"]), "domain_name")
+
+
 def result_rows(pages: DataFrame, addresses: DataFrame | None = None) -> DataFrame:
     """Return (ip, row_no, domain_name) for the result rows of each address's newest page.
 
     The domain is null for a row without link text. Given ``addresses``, a table of one column,
     only their pages are parsed.
     """
-    newest = newest_lookup(pages, "ip")
     if addresses is not None:
-        newest = newest.join(addresses.toDF("ip").distinct(), "ip")
+        pages = lookup_join(pages, addresses.toDF("ip").distinct(), ["ip"], "left_semi")
+    # Pages compress so well that sizing tasks by bytes would leave most cores without any.
+    tasks = shuffle_partitions(pages.sparkSession)
+    newest = newest_lookup(pages, "ip").repartition(tasks, "lookup_id")
     rows = newest.select("ip", F.posexplode(page_domains("html")).alias("place", "domain_name"))
     return rows.select("ip", (F.col("place") + 1).alias("row_no"), "domain_name")
 

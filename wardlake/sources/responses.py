@@ -4,16 +4,16 @@ A response is an envelope with a status and a list of records. One that failed g
 it is reported with a reason, so that its poll can be fetched again.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake import schemas
+from wardlake.functions.columns import once
 from wardlake.functions.times import parse_time
 from wardlake.functions.web import status_number
-from wardlake.operators.keys import stack
 
 # The JSON key of each column, as the devices send it.
 ALERT_KEYS = {
@@ -93,6 +93,11 @@ class _Envelope:
             field = f"`{key}` STRUCT<{field}>"
         return field
 
+    @property
+    def records_type(self) -> str:
+        record = ", ".join(f"{name} STRING" for name in self.record_keys)
+        return f"ARRAY<STRUCT<{record}>>"
+
 
 _ENVELOPES = {
     schemas.ALERT: _Envelope("code", _is_number_zero, ("data", "data"), ALERT_KEYS),
@@ -101,12 +106,6 @@ _ENVELOPES = {
 }
 
 
-def read_responses(spark: SparkSession, path: str, *, stream: bool = False) -> DataFrame:
-    """Read landed Parquet files that hold one raw response per row."""
-    reader = spark.readStream if stream else spark.read
-    return reader.schema(schemas.RESPONSES).parquet(path)
-
-
 def read_response_files(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
     """Read responses saved one per file as ``<feed>-<poll in epoch seconds>-<id>.json``."""
     reader = spark.readStream if stream else spark.read
@@ -122,93 +121,100 @@ def read_response_files(spark: SparkSession, folder: str, *, stream: bool = Fals
 
 
 def _parse_sealed(*fields: str) -> Column:
-    """Parse the body followed by a seal, its own hash, which :func:`_is_whole` looks for.
+    """Parse the body followed by its ``seal``, which :func:`_is_whole` then looks for.
 
     Spark's parser stops after the first JSON value, so it would not notice text that follows it.
+    The seal is the body's own hash, so no body can forge it.
     """
-    seal = F.xxhash64("response_body").cast("string")
-    sealed = F.concat(F.lit('{"items":['), "response_body", F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    parts = F.lit('{"items":['), "response_body", F.lit(',{"_seal":'), "seal", F.lit("}]}")
     item = ", ".join([*fields, "_seal STRING"])
-    return F.from_json(sealed, f"items ARRAY<STRUCT<{item}>>, damage STRING", _STRICT_JSON)
+    schema = f"items ARRAY<STRUCT<{item}>>, damage STRING"
+    return F.from_json(F.concat(*parts), schema, _STRICT_JSON)
 
 
-def _is_whole(parsed: Column) -> Column:
-    items = parsed["items"]
-    seal = F.get(items, 1)["_seal"].eqNullSafe(F.xxhash64("response_body").cast("string"))
-    return parsed["damage"].isNull() & F.get(items, 0).isNotNull() & seal
+def _is_whole(parsed: str) -> Column:
+    content, end = (F.get(f"{parsed}.items", place) for place in (0, 1))
+    is_sealed = end["_seal"].eqNullSafe(F.col("seal"))
+    return F.isnull(f"{parsed}.damage") & content.isNotNull() & is_sealed
 
 
-def _failure_reason(envelope: _Envelope) -> Column:
-    body = F.col("response_body")
-    status = F.from_json(body, envelope.status_field, _STRICT_JSON)[envelope.status_key]
-    return (
-        F.when(body.isNull() | (body == ""), "empty")
-        .when(~_is_whole(_parse_sealed()), "malformed")
-        .when(envelope.is_success(status), "no_list")
-        .otherwise("refused")
-    )
-
-
-def _open_envelopes(responses: DataFrame, feed: str) -> DataFrame:
-    """Add ``records`` to a feed's responses; it is null exactly for those that failed."""
+def _good_records(feed: str) -> Column:
+    """Return the records of a good response of this feed, and null for any other response."""
     envelope = _ENVELOPES[feed]
-    parsed = _parse_sealed(envelope.status_field, envelope.list_field)
-    content = records = F.get("parsed.items", 0)
+    content = listed = F.get(f"parsed.{feed}.items", 0)
     for key in envelope.list_path:
-        records = records[key]
+        listed = listed[key]
     is_good = (
-        _is_whole(F.col("parsed"))
+        _is_whole(f"parsed.{feed}")
         & envelope.is_success(content[envelope.status_key])
-        & F.forall(records, lambda record: record.isNotNull())
-    )
-    # Filters are not pushed through a generator, so each body is parsed once, not once per test.
-    return (
-        responses.where(F.col("feed") == feed)
-        .withColumn("parsed", F.explode(F.array(parsed)))
-        .select(*responses.columns, F.when(is_good, records).alias("records"))
+        & F.forall(listed, F.isnotnull)
     )
+    return F.when(is_good, listed.cast(envelope.records_type))
 
 
-def _once(responses: DataFrame) -> DataFrame:
-    return responses.dropDuplicates(["response_id"])
+def _failure_reason(feeds: Sequence[str]) -> Column:
+    body = F.col("response_body")
+    reason = (
+        F.when(~F.col("feed").isin(*feeds), "unknown_feed")
+        .when(body.isNull() | (body == ""), "empty")
+        .when(~_is_whole("reparsed"), "malformed")
+    )
+    for feed in feeds:
+        envelope = _ENVELOPES[feed]
+        status = F.from_json(body, envelope.status_field, _STRICT_JSON)[envelope.status_key]
+        reason = reason.when((F.col("feed") == feed) & envelope.is_success(status), "no_list")
+    return reason.otherwise("refused")
 
 
-def unpack(responses: DataFrame, feed: str) -> DataFrame:
-    """Return one row of text fields per record of the feed's good responses.
+def open_responses(responses: DataFrame, feed: str | None = None) -> DataFrame:
+    """Parse the responses of one feed, or of all. Each gives one row, however often it landed.
 
-    ``record_no`` is the record's place in its response, from 1. A response that landed twice
-    counts once.
+    A good one has its records in the column named after its feed. A failed one keeps its body and
+    gets a ``reason``: the first that applies of unknown_feed, empty, malformed, refused, no_list.
     """
-    opened = _open_envelopes(_once(responses.where(F.col("feed") == feed)), feed)
-    record = F.col("record")
-    return opened.select("*", F.posexplode("records").alias("place", "record")).select(
-        "response_id",
-        (F.col("place") + 1).alias("record_no"),
-        "polled_at",
-        *(record[key].alias(name) for name, key in _ENVELOPES[feed].record_keys.items()),
+    envelopes = {feed: _ENVELOPES[feed]} if feed else _ENVELOPES
+    parsed = [
+        F.when(F.col("feed") == name, _parse_sealed(kind.status_field, kind.list_field)).alias(name)
+        for name, kind in envelopes.items()
+    ]
+    has_failed = F.col("has_failed")
+    return (
+        (responses.where(F.col("feed") == feed) if feed else responses)
+        .withColumn("seal", F.xxhash64("response_body").cast("string"))
+        .withColumn("parsed", once(F.struct(*parsed)))
+        .withColumns({name: _good_records(name) for name in envelopes})
+        .withColumn("has_failed", F.isnull(F.coalesce(*map(F.array_size, envelopes))))
+        # Without a schema to fit, only a body that is not JSON fails to parse.
+        .withColumn("reparsed", F.when(has_failed, _parse_sealed()))
+        .select(
+            "response_id",
+            "feed",
+            "polled_at",
+            "has_failed",
+            F.when(has_failed, F.col("response_body")).alias("response_body"),
+            F.when(has_failed, _failure_reason(list(envelopes))).alias("reason"),
+            *envelopes,
+        )
+        .dropDuplicates(["response_id", "has_failed"])
     )
 
 
-def typed_records(responses: DataFrame, feed: str) -> DataFrame:
-    """Unpack a feed's responses, reading times and statuses; unreadable ones become null."""
-    records = unpack(responses, feed).withColumn("event_time", parse_time("event_time"))
-    if feed == schemas.AUDIT:
-        records = records.withColumn("status_code", status_number("status_code"))
-    return records
+def failures(opened: DataFrame) -> DataFrame:
+    """Keep the opened responses that failed."""
+    failed = opened.where("has_failed")
+    return failed.select("response_id", "feed", "polled_at", "response_body", "reason")
 
 
-def failed_responses(responses: DataFrame, feed: str | None = None) -> DataFrame:
-    """Return the failed responses of one feed, or of all, each once and with its ``reason``.
+def records(opened: DataFrame, feed: str) -> DataFrame:
+    """Return one row of text fields per record of a feed, with its place in its response from 1."""
+    listed = opened.select("response_id", "polled_at", F.posexplode(feed).alias("place", "record"))
+    record_no = (F.col("place") + 1).alias("record_no")
+    return listed.select("response_id", record_no, "polled_at", "record.*")
 
-    The reason is the first that applies of unknown_feed, empty, malformed, refused and no_list.
-    """
-    failures = [
-        _open_envelopes(responses, name)
-        .where(F.col("records").isNull())
-        .select(*responses.columns, _failure_reason(_ENVELOPES[name]).alias("reason"))
-        for name in ([feed] if feed else _ENVELOPES)
-    ]
-    if feed is None:
-        unknown = responses.where(~F.col("feed").isin(*_ENVELOPES))
-        failures.append(unknown.withColumn("reason", F.lit("unknown_feed")))
-    return _once(stack(failures))
+
+def typed_records(opened: DataFrame, feed: str) -> DataFrame:
+    """Return a feed's :func:`records` with times and statuses read; unreadable ones are null."""
+    typed = records(opened, feed).withColumn("event_time", parse_time("event_time"))
+    if feed == schemas.AUDIT:
+        typed = typed.withColumn("status_code", status_number("status_code"))
+    return typed

@@ -1,11 +1,13 @@
 """Reading the list of domains from a reverse-lookup page.
 
-The pages are HTML but not XML, which Spark's ``xpath`` needs, so this runs in Python.
+The pages are HTML but not XML, which Spark's ``xpath`` needs, so this runs in Python. It follows
+only the nesting of tags, which takes a fraction of the time of a general HTML parser.
 """
 
+import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -23,9 +25,22 @@ DOMAIN_CELL = 2
 _VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
+# Whatever is left open ends with the page, so even hostile markup is read in linear time.
+_TOKEN = re.compile(
+    r"""
+      (?P<text> (?: [^<]++ | <(?![a-z/!?]) )++ )
+    | <!-- .*? (?: --> | \Z )
+    | < (?P<code> script | style ) [\s/>] .*? (?: </ (?P=code) (?=[\s/>]) [^>]*+ >? | \Z )
+    | < (?P<slash> /? ) (?P<tag> [a-z][^\s/>]*+ )
+        (?P<attributes> (?: [^>=]++ | =\s*+ (?: "[^"]*+"? | '[^']*+'? )? )*+ ) >?
+    | < [^>]*+ >?
+    """,
+    re.VERBOSE | re.ASCII | re.IGNORECASE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
     """An open element, and how far along the path list, row, cell, link it lies."""
 
@@ -35,61 +50,46 @@ class _Element:
     cells: int = 0
 
 
-class _ResultRows(HTMLParser):
-    """Collects each result row's first link text without building a tree."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.domains: list[str | None] = []
-        self._open = [_Element("")]
-        self._open_tags: Counter[str] = Counter()
-        self._text_goes_on = False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._text_goes_on = False
-        if tag in _VOID_TAGS:
-            return
-        parent = self._open[-1]
-        element = _Element(tag, row=parent.row)
-        css_class = dict(reversed(attrs)).get("class") or ""
-        if tag == "ul" and css_class == LIST_CLASS:
-            element.role = "list"
-        elif tag == "li" and parent.role == "list" and ROW_CLASS in css_class:
-            element.role, element.row = "row", len(self.domains)
-            self.domains.append(None)
-        elif tag == "div" and parent.role == "row":
-            parent.cells += 1
-            element.role = "cell" if parent.cells == DOMAIN_CELL else None
-        elif tag == "a" and parent.role == "cell":
-            element.role = "link"
-        self._open.append(element)
-        self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._text_goes_on = False
-        closed = None
-        while self._open_tags[tag] and closed != tag:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-
-    def handle_comment(self, data: str) -> None:
-        self._text_goes_on = False
-
-    def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if self._text_goes_on:
-            self.domains[element.row] += data
-        elif element.role == "link" and self.domains[element.row] is None:
-            self.domains[element.row] = data
-            self._text_goes_on = True
+def _css_class(attributes: str) -> str:
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        if name.lower() == "class":
+            return unescape("".join(value))
+    return ""
+
+
+def _open_child(parent: _Element, tag: str, attributes: str, next_row: int) -> _Element:
+    if tag == "ul" and _css_class(attributes) == LIST_CLASS:
+        return _Element(tag, "list")
+    if tag == "li" and parent.role == "list" and ROW_CLASS in _css_class(attributes):
+        return _Element(tag, "row", next_row)
+    if tag == "div" and parent.role == "row":
+        parent.cells += 1
+        return _Element(tag, "cell" if parent.cells == DOMAIN_CELL else None, parent.row)
+    if tag == "a" and parent.role == "cell":
+        return _Element(tag, "link", parent.row)
+    return _Element(tag)
 
 
 def parse_page(html: str) -> list[str | None]:
     """Return the domain of each result row in page order; None for a row without link text."""
-    parser = _ResultRows()
-    parser.feed(html)
-    parser.close()
-    return parser.domains
+    domains: list[str | None] = []
+    path, open_tags = [_Element("")], Counter()
+    for text, _, slash, tag, attributes in _TOKEN.findall(html):
+        inner, tag = path[-1], tag.lower()
+        if text:
+            if inner.role == "link" and domains[inner.row] is None:
+                domains[inner.row] = unescape(text)
+        elif slash:
+            closed = None
+            while open_tags[tag] and closed != tag:
+                closed = path.pop().tag
+                open_tags[closed] -= 1
+        elif tag and tag not in _VOID_TAGS:
+            path.append(_open_child(inner, tag, attributes, len(domains)))
+            open_tags[tag] += 1
+            if path[-1].role == "row":
+                domains.append(None)
+    return domains
 
 
 @F.pandas_udf(ArrayType(StringType()))

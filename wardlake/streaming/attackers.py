@@ -18,10 +18,10 @@ from wardlake.runtime.scratch import materialize
 from wardlake.schemas import ALERT, ARRIVAL_ORDER
 from wardlake.sinks.batches import RevisedTable
 from wardlake.sinks.tables import Table
-from wardlake.streaming.job import StreamJob
-from wardlake.streaming.landing import Landing
+from wardlake.sources.landing import Landing
+from wardlake.streaming.job import StreamJob, positive_hours
 from wardlake.triage.alerts import looks_like_attack, timed_attacks
-from wardlake.triage.ingest import new_events
+from wardlake.triage.ingest import first_arrivals
 
 _WINDOWS = "window_start TIMESTAMP, window_end TIMESTAMP, src_ip STRING, last_seen TIMESTAMP"
 _BANS = "src_ip STRING, ban_start TIMESTAMP, ban_end TIMESTAMP"
@@ -38,7 +38,7 @@ class RollingAttackersJob(StreamJob):
 
     def __init__(self, landing: Landing, path: str, hours: int = 1) -> None:
         super().__init__(landing, path)
-        self._hours = hours
+        self._hours = positive_hours(hours)
         day = period_number("window_start", DAY)
         self._windows = RevisedTable(self.spark, f"{path}/windows", _WINDOWS, day)
 
@@ -49,9 +49,9 @@ class RollingAttackersJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch's attacks into the days that their windows start on."""
         # A source's alerts are reduced to one per slide before they are copied into their windows.
+        slides = batch.groupBy("src_ip", period_number("event_time", POLL_SECONDS).alias("slide"))
         changes = (
-            batch.groupBy("src_ip", period_number("event_time", POLL_SECONDS))
-            .agg(F.max("event_time").alias("last_seen"))
+            materialize(slides.agg(F.max("event_time").alias("last_seen")))
             .select("*", F.window("last_seen", f"{self._hours} hours", f"{POLL_SECONDS} seconds"))
             .select("window.start", "window.end", "src_ip", "last_seen")
             .withColumnsRenamed({"start": "window_start", "end": "window_end"})
@@ -75,7 +75,7 @@ class BanPeriodsJob(StreamJob):
 
     def __init__(self, landing: Landing, path: str, hours: int = 24) -> None:
         super().__init__(landing, path)
-        self._length = hours * HOUR
+        self._length = positive_hours(hours) * HOUR
         self._bans = RevisedTable(self.spark, f"{path}/bans", _BANS, period_number("ban_end", DAY))
 
     def source(self) -> DataFrame:
@@ -84,15 +84,15 @@ class BanPeriodsJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Grow, join or add bans. Those that lapsed before the batch's first day are not read."""
-        first_day = batch.agg(F.min(period_number("event_time", DAY))).first()[0]
-        if first_day is None:
-            return
         second = F.unix_seconds("event_time")
-        added = (
+        added = materialize(
             batch.groupBy("src_ip", period_number("event_time", self._length))
             .agg(F.min(second).alias("start"), (F.max(second) + self._length).alias("end"))
             .select("src_ip", "start", "end")
         )
+        first_second = added.agg(F.min("start")).first()[0]
+        if first_second is None:
+            return
 
         def merge(current: DataFrame) -> DataFrame:
             known = current.select("src_ip", F.unix_seconds("ban_start"), F.unix_seconds("ban_end"))
@@ -102,7 +102,7 @@ class BanPeriodsJob(StreamJob):
                 F.timestamp_seconds("end").alias("ban_end"),
             )
 
-        self._bans.revise(batch_id, merge, range(first_day, sys.maxsize))
+        self._bans.revise(batch_id, merge, range(first_second // DAY, sys.maxsize))
 
     def result(self) -> DataFrame:
         """Return all bans, lapsed and open."""
@@ -168,7 +168,8 @@ class AttackerUpsertJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Insert the batch's new attackers and update the known ones."""
-        fresh = materialize(new_events(batch, self._counted.read()))
+        events = materialize(first_arrivals(batch))
+        fresh = self._counted.unseen(events, events)
         # The profiles go first: they take a batch only once, so a retry just adds the missing ids.
         self._attackers.revise(batch_id, lambda current: _merge_profiles(current, fresh))
         self._counted.append(fresh)

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.addresses import is_external
-from wardlake.functions.times import HOUR, parse_time, period_number
+from wardlake.functions.times import HOUR, period_number
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.keys import stack
 from wardlake.runtime.scratch import materialize
+from wardlake.runtime.session import column_types
 from wardlake.runtime.threads import run_together
 from wardlake.schemas import ALERT, AUDIT
+from wardlake.sources.landing import Landing
 from wardlake.streaming.hourly import HourlyTable, hours_around
-from wardlake.streaming.job import StreamJob, tagged
-from wardlake.streaming.landing import Landing
-from wardlake.triage.alerts import timed_attacks
+from wardlake.streaming.job import StreamJob, positive_hours, tagged
+from wardlake.triage.alerts import timed_attacks, with_readable_time
 from wardlake.triage.traffic import in_collected_direction
 
 _MARKS = "src_ip STRING, event_time TIMESTAMP"
@@ -34,7 +35,7 @@ class CorrelateRequestsJob(StreamJob):
 
     def __init__(self, landing: Landing, path: str, hours: int = 1) -> None:
         super().__init__(landing, path)
-        self._hours = hours
+        self._hours = positive_hours(hours)
         self._reach = hours * HOUR
         state = f"{path}/state"
         self._marks = HourlyTable(self.spark, f"{state}/attacks", _MARKS, ["src_ip", "event_time"])
@@ -43,13 +44,8 @@ class CorrelateRequestsJob(StreamJob):
 
     def source(self) -> DataFrame:
         """Return the attacks and the requests that an attack could match."""
-        requests = (
-            self.landing.stream(AUDIT)
-            .where(in_collected_direction() & is_external("src_ip"))
-            .withColumn("event_time", parse_time("event_time"))
-            .dropna(subset=["event_time"])
-            .select(self._matched.during().columns)
-        )
+        audit = self.landing.stream(AUDIT).where(in_collected_direction() & is_external("src_ip"))
+        requests = with_readable_time(audit).select(*column_types(_REQUESTS))
         attacks = timed_attacks(self.landing.stream(ALERT)).select("src_ip", "event_time")
         return tagged({AUDIT: requests, ALERT: attacks})
 
@@ -83,15 +79,20 @@ class CorrelateRequestsJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Match the batch's requests and attacks with each other and with the earlier ones."""
-        hours = hours_around(batch, self._hours)
-        marks = self._outer_attacks(batch.where(F.col("feed") == ALERT))
+        batch = materialize(batch)
+        hours, marks = run_together(
+            self.spark,
+            lambda: hours_around(batch, self._hours),
+            lambda: materialize(self._outer_attacks(batch.where(F.col("feed") == ALERT))),
+        )
         requests = batch.where(F.col("feed") == AUDIT).drop("feed")
-        judged = materialize(self._judge(requests, marks.union(self._marks.during(hours))))
-        woken = self._judge(self._waiting.during(hours), marks)
+        waiting = self._waiting.during(hours)
+        judged = self._judge(requests, marks.union(self._marks.during(hours)))
 
         # A retried batch may add its state twice. That is harmless, as the output is keyed.
-        near = stack([judged, woken]).where("is_near").distinct()
-        fresh = self._matched.unseen_during(near, hours)
+        woken = self._judge(waiting, marks).where("is_near").distinct()
+        near = stack([judged.where("is_near"), woken])
+        fresh = self._matched.unseen_during(near, hours, stack([requests, waiting]))
         run_together(
             self.spark,
             lambda: self._matched.append(fresh),

@@ -4,22 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.addresses import is_valid
-from wardlake.functions.times import (
-    DAY,
-    HOUR,
-    POLL_SECONDS,
-    parse_time,
-    period_number,
-    period_start,
-)
+from wardlake.functions.times import DAY, HOUR, POLL_SECONDS, period_number, period_start
 from wardlake.operators.joins import lookup_join
 from wardlake.runtime.scratch import materialize
 from wardlake.schemas import AUDIT, SENSOR
 from wardlake.sinks.batches import RevisedTable
+from wardlake.sources.landing import Landing
 from wardlake.sources.lists import listed_addresses, read_lines
 from wardlake.streaming.hourly import HourlyTable, hours_around
 from wardlake.streaming.job import StreamJob
-from wardlake.streaming.landing import Landing
+from wardlake.triage.alerts import with_readable_time
 
 _THREATS = "window_start TIMESTAMP, window_end TIMESTAMP, threats BIGINT"
 _HITS = "src_ip STRING, hour_start TIMESTAMP, requests BIGINT, answered BIGINT"
@@ -44,8 +38,8 @@ class SensorThreatCountsJob(StreamJob):
     def source(self) -> DataFrame:
         """Return the windows whose count has changed."""
         return (
-            self.landing.stream(SENSOR)
-            .groupBy(F.window(parse_time("event_time"), f"{POLL_SECONDS} seconds"))
+            with_readable_time(self.landing.stream(SENSOR))
+            .groupBy(F.window("event_time", f"{POLL_SECONDS} seconds"))
             .count()
             .select("window.start", "window.end", "count")
             .toDF("window_start", "window_end", "threats")
@@ -53,13 +47,13 @@ class SensorThreatCountsJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Replace the changed windows in the written table."""
+        # Spark commits its counters only when the whole batch is computed, also on a retry.
+        changed = materialize(batch)
 
         def upsert(current: DataFrame) -> DataFrame:
-            return current.join(batch, "window_start", "left_anti").unionByName(batch)
+            return current.join(changed, "window_start", "left_anti").unionByName(changed)
 
-        # Spark commits its counters only when the whole batch is computed, also on a retry.
-        if batch.count():
-            self._counts.revise(batch_id, upsert, self._counts.shards_of(batch))
+        self._counts.revise(batch_id, upsert, self._counts.shards_of(changed))
 
     def result(self) -> DataFrame:
         """Return the count of every window that holds a report."""
@@ -82,28 +76,26 @@ class BannedSourceHitsJob(StreamJob):
         self._hits = RevisedTable(self.spark, f"{path}/hits", _HITS, day)
 
     def source(self) -> DataFrame:
-        """Return the requests that have an id, a source and a time, which becomes their hour."""
-        requests = self.landing.stream(AUDIT).select(
-            "arrival_seq",
-            "event_id",
-            "src_ip",
-            period_start(parse_time("event_time"), HOUR).alias("event_time"),
-            F.col("status_code").rlike(r"\A2[0-9]{2}\z").alias("is_answered"),
-        )
-        return requests.dropna(subset=["event_id", "src_ip", "event_time"])
+        """Return the requests that have an id and a source."""
+        requests = self.landing.stream(AUDIT).dropna(subset=["event_id", "src_ip"])
+        return requests.select("arrival_seq", "event_id", "src_ip", "event_time", "status_code")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the hits that have not been counted in their hour yet."""
+    def _hits_in(self, batch: DataFrame) -> DataFrame:
+        """Return each banned event once per measure that it counts for; its time is its hour."""
         listed = listed_addresses(read_lines(self.spark, self._banlist_file))
         banned = listed.where(is_valid("ip")).toDF("src_ip")
-        counts_as = F.when(F.col("is_answered"), F.lit(_MEASURES)).otherwise(F.lit(["requests"]))
-        hits = (
-            lookup_join(batch, banned, ["src_ip"], "left_semi")
-            .withColumn("measure", F.explode(counts_as))
-            .select(_COUNTED_KEY)
-            .distinct()
+        is_answered = F.bool_or(F.col("status_code").rlike(r"\A2[0-9]{2}\z"))
+        measures = F.when(is_answered, F.lit(_MEASURES)).otherwise(F.lit(["requests"]))
+        return (
+            with_readable_time(lookup_join(batch, banned, ["src_ip"], "left_semi"))
+            .groupBy("event_id", "src_ip", period_start("event_time", HOUR).alias("event_time"))
+            .agg(F.explode(measures).alias("measure"))
         )
-        fresh = materialize(self._counted.unseen_during(hits, hours_around(batch)))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the hits that have not been counted in their hour yet."""
+        hits = materialize(self._hits_in(batch))
+        fresh = self._counted.unseen_during(hits, hours_around(hits), hits)
         added = fresh.groupBy("src_ip", F.col("event_time").alias("hour_start")).agg(
             *(F.count_if(F.col("measure") == name).alias(name) for name in _MEASURES)
         )

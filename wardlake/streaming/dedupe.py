@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.times import HOUR, parse_time, utc_date
+from wardlake.functions.times import HOUR, utc_date
 from wardlake.schemas import ALERT, ARRIVAL_ORDER
 from wardlake.sinks.tables import Table
-from wardlake.streaming.job import StreamJob
-from wardlake.streaming.landing import Landing
+from wardlake.sources.landing import Landing
+from wardlake.streaming.job import StreamJob, positive_hours
+from wardlake.triage.alerts import with_readable_time
 from wardlake.triage.ingest import first_arrivals
 
 _EVENTS = (
@@ -26,14 +27,13 @@ class DedupeAlertsJob(StreamJob):
 
     def __init__(self, landing: Landing, path: str, lookback_hours: int = 1) -> None:
         super().__init__(landing, path)
-        self._lookback = lookback_hours * HOUR
+        self._lookback = positive_hours(lookback_hours) * HOUR
         self._events = Table(self.spark, f"{path}/events", _EVENTS, ["event_id"], ["event_date"])
 
     def source(self) -> DataFrame:
         """Return the alerts that have an id and were polled in time."""
-        time = parse_time("event_time").alias("event_time")
-        alerts = self.landing.stream(ALERT).select(
-            "event_id", *ARRIVAL_ORDER, "alert_name", "src_ip", "dst_ip", time
+        alerts = with_readable_time(self.landing.stream(ALERT)).select(
+            "event_id", *ARRIVAL_ORDER, "alert_name", "src_ip", "dst_ip", "event_time"
         )
         age = F.col("polled_at").cast("double") - F.unix_seconds("event_time")
         return alerts.where(F.col("event_id").isNotNull() & (age <= self._lookback))

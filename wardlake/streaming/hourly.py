@@ -43,6 +43,8 @@ class HourlyTable(Table):
             rows = rows.where(F.unix_date("event_date").isin(days) & rows.event_hour.isin(hours))
         return rows.drop("event_hour", "event_date")
 
-    def unseen_during(self, rows: DataFrame, hours: Hours) -> DataFrame:
-        """Keep the rows, all from these hours and unique by key, whose key the table lacks."""
-        return unseen(rows, self.during(hours), self._key)
+    def unseen_during(
+        self, rows: DataFrame, hours: Hours, batch: DataFrame | None = None
+    ) -> DataFrame:
+        """Keep the :meth:`unseen` rows, given that all of them are from these hours."""
+        return unseen(rows, self.during(hours), self._key, batch) if self.exists() else rows

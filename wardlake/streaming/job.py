@@ -1,9 +1,7 @@
-"""What all streaming jobs share: their source, checkpoint, trigger and replay."""
+"""What all streaming jobs share: their source, checkpoint and trigger."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wardlake.functions.times import POLL_SECONDS
 from wardlake.operators.keys import stack
 from wardlake.runtime.scratch import scratch_scope
-from wardlake.runtime.threads import run_together
-from wardlake.streaming.landing import Landing
+from wardlake.sources.landing import Landing
 
 
 def tagged(streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,10 +18,18 @@ def tagged(streams: Mapping[str, DataFrame]) -> DataFrame:
     return stack(stream.withColumn("feed", F.lit(feed)) for feed, stream in streams.items())
 
 
+def positive_hours(hours: int) -> int:
+    """Return a job's length of time, refusing one in which nothing could ever be seen."""
+    if isinstance(hours, bool) or not isinstance(hours, int) or hours < 1:
+        raise ValueError(f"hours must be a whole number above 0, not {hours!r}")
+    return hours
+
+
 class StreamJob(ABC):
     """A job that keeps its results, its state and its checkpoint under ``path``.
 
-    Spark runs a batch again if the job stopped during it, so ``process`` must be repeatable.
+    Spark runs a batch again if the job stopped during it, so ``process`` must be repeatable. Every
+    action on a batch reads its files anew, so a job writes out what it needs more than once.
     """
 
     feeds: tuple[str, ...]
@@ -46,15 +51,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Read the written result."""
 
+    def close(self) -> None:
+        """Write what was held back for later records. Call it only once the feeds have ended."""
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The stream has a session of its own. Compressing a cache that lasts for one batch would
-        # take longer than all the reads of it.
-        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
-        try:
-            with scratch_scope(self.spark):
-                self.process(batch.persist(), batch_id)
-        finally:
-            batch.unpersist()
+        with scratch_scope(self.spark):
+            self.process(batch, batch_id)
 
     def _writer(self) -> DataStreamWriter:
         writer = self.source().writeStream.outputMode("update").foreachBatch(self._run_batch)
@@ -67,24 +69,3 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         """Process all that has landed since the last run, then stop."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
-
-    def replay(self, archive: Mapping[str, DataFrame], deliveries: int) -> None:
-        """Backfill from archived feeds, landing them in poll order and resuming for each delivery.
-
-        The deliveries span equal lengths of time; more of them make each batch smaller.
-        """
-        if deliveries < 1:
-            raise ValueError("a replay needs at least one delivery")
-        poll = F.unix_seconds("polled_at")
-        polls = stack(archive[feed].select("polled_at") for feed in self.feeds)
-        first, last = polls.agg(F.min(poll), F.max(poll)).fillna(0).first()
-        cuts = [first + (last + 1 - first) * n // deliveries for n in range(deliveries + 1)]
-        for delivery_no, span in enumerate(pairwise(cuts)):
-            start, end = (F.timestamp_seconds(F.lit(cut)) for cut in span)
-            is_due = (F.col("polled_at") >= start) & (F.col("polled_at") < end)
-            landings = [
-                partial(self.landing.deliver, feed, archive[feed].where(is_due), delivery_no)
-                for feed in self.feeds
-            ]
-            run_together(self.spark, *landings)
-            self.catch_up()

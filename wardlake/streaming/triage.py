@@ -10,19 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.addresses import is_external
+from wardlake.functions.columns import once
 from wardlake.functions.times import HOUR, POLL_SECONDS, to_epoch
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.keys import stack
+from wardlake.operators.ordering import merge_runs
 from wardlake.runtime.scratch import materialize
-from wardlake.runtime.session import empty_table
+from wardlake.runtime.session import column_types
 from wardlake.runtime.threads import run_together
 from wardlake.schemas import ALERT, AUDIT, FEEDS
 from wardlake.sinks.batches import RevisedTable
 from wardlake.sinks.store import History, Store
-from wardlake.streaming.job import StreamJob, tagged
-from wardlake.streaming.landing import Landing
+from wardlake.sources.landing import Landing
+from wardlake.streaming.job import StreamJob, positive_hours, tagged
 from wardlake.triage import ingest, traffic
-from wardlake.triage.alerts import attack_alerts
+from wardlake.triage.alerts import attack_alerts, unroutable_alerts
 from wardlake.triage.journal import Journal
 
 _TICKS = "first_tick BIGINT, last_tick BIGINT"
@@ -30,8 +32,7 @@ _CLOSING_BATCH = -1
 
 
 def _records_of(batch: DataFrame, feed: str) -> DataFrame:
-    columns = empty_table(batch.sparkSession, FEEDS[feed]).columns
-    return batch.where(F.col("feed") == feed).select(columns)
+    return batch.where(F.col("feed") == feed).select(*column_types(FEEDS[feed]))
 
 
 def _poll_tick() -> Column:
@@ -62,10 +63,8 @@ class TriageJob(StreamJob):
         journal: bool = False,
         reveal: bool = False,
     ) -> None:
-        if not isinstance(lookback_hours, int) or lookback_hours < 1:
-            raise ValueError("the lookback must be a whole number of hours above 0")
         super().__init__(landing, path)
-        self._lookback_ticks = lookback_hours * HOUR // POLL_SECONDS
+        self._lookback_ticks = positive_hours(lookback_hours) * HOUR // POLL_SECONDS
         self._store = Store(self.spark, path)
         self._keeps_journal = journal
         self._reveal = reveal
@@ -78,19 +77,27 @@ class TriageJob(StreamJob):
 
     def _with_ticks(self, records: DataFrame) -> DataFrame:
         """Add the first and last tick that see each record, dropping those that none sees."""
-        tick = to_epoch("event_time") / POLL_SECONDS
-        span = F.struct(
-            F.greatest(_poll_tick(), F.ceil(tick)).alias("first_tick"),
-            (F.floor(tick) + self._lookback_ticks).alias("last_tick"),
+        spans = records.withColumn("tick", once(to_epoch("event_time") / POLL_SECONDS)).select(
+            *records.columns,
+            F.greatest(_poll_tick(), F.ceil("tick")).alias("first_tick"),
+            (F.floor("tick") + self._lookback_ticks).alias("last_tick"),
         )
-        spans = records.select("*", F.inline(F.array(span)))
         return spans.where(F.col("first_tick") <= F.col("last_tick"))
 
+    def _active_spans(self, attacks: DataFrame, batch_id: int) -> DataFrame:
+        """Return the unbroken spans of ticks that see an attack of each source."""
+        spans = (
+            stack([self._active.read(before=batch_id), self._with_ticks(attacks)])
+            .groupBy("src_ip", "first_tick")
+            .agg(F.max("last_tick").alias("last_tick"))
+        )
+        return merge_runs(spans, ["src_ip"], "first_tick", "last_tick", max_gap=1)
+
     def _claim(self, requests: DataFrame, active: DataFrame) -> DataFrame:
         """Set ``is_claimed`` on the requests whose span overlaps an attack span of their source.
 
         An attack span is filed under each lookback-long block in which an overlapping request can
-        start. A block holds at most one span per starting tick, however many alerts there are.
+        start. Spans don't touch, so a block holds a handful, however many alerts there are.
         """
         block = self._lookback_ticks
         first, last = F.col("first_tick"), F.col("last_tick")
@@ -104,14 +111,10 @@ class TriageJob(StreamJob):
         placed = requests.withColumn("block", F.floor(first / block))
         return (
             lookup_join(placed, filed, ["src_ip", "block"], "left")
-            .withColumn("is_claimed", F.coalesce(F.col("is_claimed") | overlaps, F.lit(False)))
+            .withColumn("is_claimed", once((F.col("is_claimed") | overlaps).eqNullSafe(True)))
             .select(requests.columns)
         )
 
-    def _store_alerts(self, batch: DataFrame, batch_id: int) -> None:
-        ingest.merge_alerts(self._store, _records_of(batch, ALERT), self._journal(batch_id))
-        self._store.reject(audit=traffic.unroutable_requests(_records_of(batch, AUDIT)))
-
     def _settle(self, requests: DataFrame, batch_id: int) -> None:
         """Store the events whose first remaining delivery is claimed, and let the others wait.
 
@@ -119,12 +122,33 @@ class TriageJob(StreamJob):
         because the first arrival must win and stored rows never change.
         """
         requests = materialize(requests)
-        settled = ingest.first_arrivals(requests).where("is_claimed")
-        unsettled = lookup_join(requests, settled.select("event_id"), ["event_id"], "left_anti")
+        first, journal = ingest.first_arrivals(requests), self._journal(batch_id)
+
+        def store_settled() -> None:
+            ingest.store_requests(self._store, first.where("is_claimed"), requests, journal)
+
+        def keep_unsettled() -> None:
+            undecided = first.where(~F.col("is_claimed")).select("event_id")
+            unsettled = lookup_join(requests, undecided, ["event_id"], "left_semi")
+            self._waiting.replace(batch_id, unsettled)
+
+        run_together(self.spark, store_settled, keep_unsettled)
+
+    def _collect_requests(self, batch: DataFrame, attacks: DataFrame, batch_id: int) -> None:
+        """Match requests with attack spans, and forget those that the other feed has passed."""
+        clocks = [F.max(F.when(F.col("feed") == feed, _poll_tick())) for feed in (ALERT, AUDIT)]
+        (alert_clock, audit_clock), active = run_together(
+            self.spark,
+            batch.agg(*clocks).first,
+            lambda: materialize(self._active_spans(attacks, batch_id)),
+        )
+        arrived = _records_of(batch, AUDIT).where(traffic.is_loggable() & is_external("src_ip"))
+        requests = stack([self._waiting.read(before=batch_id), self._with_ticks(arrived)])
+        alive = self._claim(requests, active).where(F.col("is_claimed") | ~_has_passed(alert_clock))
         run_together(
             self.spark,
-            lambda: ingest.store_requests(self._store, settled, self._journal(batch_id)),
-            lambda: self._waiting.replace(batch_id, unsettled),
+            lambda: self._settle(alive, batch_id),
+            lambda: self._active.replace(batch_id, active.where(~_has_passed(audit_clock))),
         )
 
     def source(self) -> DataFrame:
@@ -134,31 +158,24 @@ class TriageJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's alerts and every request that is now known to be an attacker's."""
         self._store.begin_run(batch_id + 1)
-        clocks = (F.max(F.when(F.col("feed") == feed, _poll_tick())) for feed in (ALERT, AUDIT))
-        alert_clock, audit_clock = batch.agg(*clocks).first()
-
-        attacks = attack_alerts(_records_of(batch, ALERT), self._store.credentials.read())
-        active = (
-            stack([self._active.read(before=batch_id), self._with_ticks(attacks)])
-            .groupBy("src_ip", "first_tick")
-            .agg(F.max("last_tick").alias("last_tick"))
-        )
-        arrived = _records_of(batch, AUDIT).where(traffic.is_loggable() & is_external("src_ip"))
-        requests = stack([self._waiting.read(before=batch_id), self._with_ticks(arrived)])
-        alive = self._claim(requests, active).where(F.col("is_claimed") | ~_has_passed(alert_clock))
+        batch = materialize(batch)
+        alerts, audit = _records_of(batch, ALERT), _records_of(batch, AUDIT)
+        attacks = attack_alerts(alerts, self._store.credentials.read())
         run_together(
             self.spark,
-            lambda: self._store_alerts(batch, batch_id),
-            lambda: self._settle(alive, batch_id),
-            lambda: self._active.replace(batch_id, active.where(~_has_passed(audit_clock))),
+            lambda: self._collect_requests(batch, attacks, batch_id),
+            lambda: ingest.store_alerts(self._store, alerts, attacks, self._journal(batch_id)),
+            lambda: self._store.reject(
+                alert=unroutable_alerts(alerts), audit=traffic.unroutable_requests(audit)
+            ),
         )
 
     def close(self) -> None:
-        """Store the claimed requests that still wait. Call it only once the feeds have ended."""
+        """Store the claimed requests that still wait for an earlier delivery to be decided."""
         held = self._waiting.read().where("is_claimed")
         if not held.isEmpty():
             journal = self._journal(_CLOSING_BATCH)
-            ingest.store_requests(self._store, ingest.first_arrivals(held), journal)
+            ingest.store_requests(self._store, ingest.first_arrivals(held), held, journal)
 
     def result(self) -> DataFrame:
         """Return every stored event with its table, and the arrival that it was taken from."""

@@ -1,7 +1,5 @@
 """From raw responses to the landed feeds that the other streaming jobs read."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +7,12 @@ from wardlake.operators.keys import stack, unseen
 from wardlake.operators.ordering import number_rows
 from wardlake.runtime.scratch import materialize
 from wardlake.runtime.threads import run_together
-from wardlake.schemas import FEEDS
+from wardlake.schemas import FEEDS, RAW_RESPONSES
 from wardlake.sinks.store import Store
 from wardlake.sinks.tables import Table
-from wardlake.sources.responses import unpack
+from wardlake.sources.landing import Landing
+from wardlake.sources.responses import open_responses, records
 from wardlake.streaming.job import StreamJob
-from wardlake.streaming.landing import RAW_RESPONSES, Landing
 from wardlake.triage.ingest import quarantine_responses
 
 _UNPACKED = "response_id BIGINT, response_no BIGINT, batch_id BIGINT"
@@ -22,48 +20,51 @@ _UNPACKED = "response_id BIGINT, response_no BIGINT, batch_id BIGINT"
 _RECORDS_PER_RESPONSE = 1 << 30
 
 
+def _arrivals(numbered: DataFrame, feed: str) -> DataFrame:
+    unpacked = records(numbered.withColumn("response_id", F.col("response_no")), feed)
+    arrival = F.col("response_id") * _RECORDS_PER_RESPONSE + F.col("record_no")
+    return unpacked.withColumn("arrival_seq", arrival).drop("response_id", "record_no")
+
+
 class UnpackResponsesJob(StreamJob):
     """Lands the records of each new good response under its feed, and quarantines the failed ones.
 
-    Responses are numbered as they come, and ``arrival_seq`` is made of that number and the
-    record's place in the response.
+    The job's folder is thus a landing for the other jobs. Responses are numbered as they come, and
+    ``arrival_seq`` is made of that number and the record's place in the response.
     """
 
     feeds = (RAW_RESPONSES,)
 
     def __init__(self, landing: Landing, path: str) -> None:
         super().__init__(landing, path)
+        self._feeds = Landing(self.spark, path)
         self._unpacked = Table(self.spark, f"{path}/state/unpacked", _UNPACKED, ["response_id"])
 
     def source(self) -> DataFrame:
         """Return the raw responses."""
         return self.landing.stream(RAW_RESPONSES)
 
-    def _deliver(self, numbered: DataFrame, feed: str, batch_id: int) -> None:
-        records = unpack(numbered.withColumn("response_id", F.col("response_no")), feed)
-        arrival = F.col("response_id") * _RECORDS_PER_RESPONSE + F.col("record_no")
-        self.landing.deliver(feed, records.withColumn("arrival_seq", arrival), batch_id)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Unpack the responses that no earlier batch had."""
         earlier = self._unpacked.read().where(F.col("batch_id") < batch_id)
         last_no = earlier.agg(F.max("response_no")).first()[0] or 0
-        fresh = materialize(unseen(batch.dropDuplicates(["response_id"]), earlier, ["response_id"]))
+        fresh = materialize(unseen(open_responses(batch), earlier, ["response_id"]))
         numbered = materialize(
             number_rows(fresh, ["feed"], ["polled_at", "response_id"], "response_no").withColumns(
                 {"response_no": F.col("response_no") + last_no, "batch_id": F.lit(batch_id)}
             )
         )
+        arrivals = {feed: _arrivals(numbered, feed) for feed in FEEDS}
         run_together(
             self.spark,
-            *(partial(self._deliver, numbered, feed, batch_id) for feed in FEEDS),
+            lambda: self._feeds.deliver(arrivals, batch_id),
             lambda: quarantine_responses(Store(self.spark, self.path), fresh),
-            lambda: self._unpacked.append_new(numbered),
+            lambda: self._unpacked.append_new(numbered, numbered),
         )
 
     def result(self) -> DataFrame:
         """Count the records and distinct events landed so far, per feed and poll."""
-        landed = stack(self.landing.read(feed).withColumn("feed", F.lit(feed)) for feed in FEEDS)
+        landed = stack(self._feeds.read(feed).withColumn("feed", F.lit(feed)) for feed in FEEDS)
         return landed.groupBy("feed", "polled_at").agg(
             F.count("*").alias("records"), F.count_distinct("event_id").alias("events")
         )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from wardlake import schemas
 from wardlake.functions.addresses import is_external, is_valid
+from wardlake.functions.columns import once
 from wardlake.functions.times import parse_time
 from wardlake.operators.joins import lookup_join
-from wardlake.operators.keys import stack
+from wardlake.operators.keys import narrowed, stack
 
 # The name under which both devices report a login with a weak password.
 WEAK_PASSWORD = "弱口令"
@@ -21,10 +22,15 @@ def looks_like_attack(kind: str = "alert_name") -> Column:
     return F.col("event_id").isNotNull() & (F.col(kind) != WEAK_PASSWORD) & is_external("src_ip")
 
 
+def with_readable_time(records: DataFrame) -> DataFrame:
+    """Keep the records whose ``event_time`` can be read, and make it a timestamp."""
+    timed = records.withColumn("event_time", once(parse_time("event_time")))
+    return timed.dropna(subset=["event_time"])
+
+
 def timed_attacks(records: DataFrame, kind: str = "alert_name") -> DataFrame:
     """Keep the records that look like attacks and have a readable time, as a timestamp."""
-    attacks = records.where(looks_like_attack(kind))
-    return attacks.withColumn("event_time", parse_time("event_time")).dropna(subset=["event_time"])
+    return with_readable_time(records.where(looks_like_attack(kind)))
 
 
 def weak_password_alerts(alerts: DataFrame) -> DataFrame:
@@ -44,7 +50,8 @@ def attack_alerts(
     """
     reports = weak_password_alerts(alerts).select("event_id", "polled_at")
     if credentials is not None:
-        reports = stack([reports, credentials])
+        stored = credentials.select(*(c for c in reports.columns if c in credentials.columns))
+        reports = stack([reports, narrowed(stored, alerts, ["event_id"])])
     weak_since = F.min(F.coalesce(F.unix_micros("polled_at"), F.lit(_BEFORE_ALL_POLLS)))
     known_weak = reports.groupBy("event_id").agg(weak_since.alias("weak_since"))
 

@@ -4,6 +4,9 @@ A table takes the first arrival of each event that it lacks and never changes a
 can be repeated, whole or after a stop, without losing or doubling an event.
 """
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from wardlake.sinks.store import Store
 from wardlake.sinks.tables import arrival_order
 from wardlake.sources import lists, responses
 from wardlake.triage import alerts, sensor, traffic
-from wardlake.triage.journal import Journal
+from wardlake.triage.journal import Journal, alert_notices, live_log_lines
 
 _FINDING = ("event_id", "src_ip", "dst_ip", "event_time", "service", "username", "passwd")
 
@@ -26,19 +29,9 @@ def first_arrivals(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["event_id"], arrival_order(records))
 
 
-def new_events(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Keep the first delivery of each event that is not stored yet."""
-    return unseen(first_arrivals(records), stored, ["event_id"])
-
-
-def new_alerts(
-    feed: DataFrame, attacks: DataFrame, credentials: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Return the feed's attack alerts and weak-password alerts that the two tables lack."""
-    return (
-        new_events(alerts.attack_alerts(feed, credentials), attacks),
-        new_events(alerts.weak_password_alerts(feed), credentials),
-    )
+def new_events(records: DataFrame, stored: DataFrame, feed: DataFrame | None = None) -> DataFrame:
+    """Keep the first delivery of each event that is not stored yet, of records from ``feed``."""
+    return unseen(first_arrivals(records), stored, ["event_id"], feed)
 
 
 def _as_credential_rows(findings: DataFrame, feed: str) -> DataFrame:
@@ -48,7 +41,7 @@ def _as_credential_rows(findings: DataFrame, feed: str) -> DataFrame:
 
 def merge_attacks(store: Store, feed: DataFrame, credentials: DataFrame) -> None:
     """Store the alert feed's new attacks, leaving out ids that ``credentials`` knows as weak."""
-    fresh = new_events(alerts.attack_alerts(feed, credentials), store.attacks.read())
+    fresh = store.attacks.unseen(first_arrivals(alerts.attack_alerts(feed, credentials)), feed)
     run_together(
         store.spark,
         lambda: store.attacks.append(alerts.as_attack_rows(fresh)),
@@ -56,45 +49,64 @@ def merge_attacks(store: Store, feed: DataFrame, credentials: DataFrame) -> None
     )
 
 
-def merge_alerts(store: Store, feed: DataFrame, journal: Journal | None = None) -> None:
-    """Store the alert feed's new attacks and new weak-password findings."""
-    fresh, findings = new_alerts(feed, store.attacks.read(), store.credentials.read())
+def store_alerts(
+    store: Store, feed: DataFrame, attacks: DataFrame, journal: Journal | None = None
+) -> None:
+    """Store the new ones among the alert feed's ``attacks`` and weak-password findings."""
+    fresh = store.attacks.unseen(first_arrivals(attacks), feed)
+    findings = store.credentials.unseen(first_arrivals(alerts.weak_password_alerts(feed)), feed)
     if journal:
-        fresh, findings = materialize(fresh), materialize(findings)
-        journal.write_notices(fresh, findings)
+        computations = (partial(materialize, rows) for rows in (fresh, findings))
+        fresh, findings = run_together(store.spark, *computations)
+        journal.write_notices(alert_notices(fresh, findings, reveal=journal.reveal))
     run_together(
         store.spark,
         lambda: store.attacks.append(alerts.as_attack_rows(fresh)),
         lambda: store.credentials.append(_as_credential_rows(findings, ALERT)),
+    )
+
+
+def merge_alerts(store: Store, feed: DataFrame, journal: Journal | None = None) -> None:
+    """Store the alert feed's new attacks and weak-password findings, and reject what is neither."""
+    attacks = alerts.attack_alerts(feed, store.credentials.read())
+    run_together(
+        store.spark,
+        lambda: store_alerts(store, feed, attacks, journal),
         lambda: store.reject(alert=alerts.unroutable_alerts(feed)),
     )
 
 
+def _store_findings(store: Store, findings: Mapping[str, DataFrame]) -> None:
+    """Store the new ones among each feed's weak-password findings; the alert feed wins a tie."""
+    rows = stack(_as_credential_rows(found, feed) for feed, found in findings.items())
+    keyed = rows.dropna(subset=["event_id"]).withColumn("is_sensor", F.col("feed") == SENSOR)
+    first = first_per_key(keyed, ["event_id"], ["is_sensor", *arrival_order(rows)])
+    store.credentials.append_new(first, keyed)
+
+
+def _without_id(records: DataFrame) -> DataFrame:
+    return records.where(F.isnull("event_id")).withColumn("reason", F.lit("no_id"))
+
+
 def merge_credentials(store: Store, alert_feed: DataFrame, sensor_feed: DataFrame) -> None:
     """Store both devices' new weak-password findings. For an id in both, the alert feed wins."""
     from_alerts = alert_feed.where(F.col("alert_name") == alerts.WEAK_PASSWORD)
-    findings = {ALERT: from_alerts, SENSOR: sensor.sensor_weak_passwords(sensor_feed)}
-    has_id = F.col("event_id").isNotNull()
-    rows = stack(_as_credential_rows(found.where(has_id), feed) for feed, found in findings.items())
-    ranked = rows.withColumn("is_sensor", F.col("feed") == SENSOR)
-    first = first_per_key(ranked, ["event_id"], ["is_sensor", *arrival_order(rows)])
-    without_id = {
-        feed: found.where(~has_id).withColumn("reason", F.lit("no_id"))
-        for feed, found in findings.items()
-    }
+    from_sensor = sensor.sensor_weak_passwords(sensor_feed)
     run_together(
         store.spark,
-        lambda: store.credentials.append_new(first),
-        lambda: store.reject(**without_id),
+        lambda: _store_findings(store, {ALERT: from_alerts, SENSOR: from_sensor}),
+        lambda: store.reject(alert=_without_id(from_alerts), sensor=_without_id(from_sensor)),
     )
 
 
-def store_requests(store: Store, events: DataFrame, journal: Journal | None = None) -> None:
-    """Store the new ones among audit events, one record each, that belong in the request log."""
-    fresh = store.requests.unseen(events)
+def store_requests(
+    store: Store, events: DataFrame, audit: DataFrame, journal: Journal | None = None
+) -> None:
+    """Store the new ones among the records, one per event, picked from ``audit`` for the log."""
+    fresh = store.requests.unseen(events, audit)
     if journal:
         fresh = materialize(fresh)
-        journal.write_live_logs(fresh)
+        journal.write_live_logs(live_log_lines(fresh))
     store.requests.append(traffic.as_request_rows(fresh))
 
 
@@ -102,25 +114,41 @@ def merge_requests(
     store: Store, audit: DataFrame, attackers: DataFrame, journal: Journal | None = None
 ) -> None:
     """Store the new web requests of the given attackers."""
-    theirs = traffic.attacker_traffic(audit, materialize(attackers))
-    events = first_arrivals(theirs.where(traffic.is_loggable()))
+    attackers = materialize(attackers)
+    events = first_arrivals(traffic.attacker_traffic(audit.where(traffic.is_loggable()), attackers))
     run_together(
         store.spark,
-        lambda: store_requests(store, events, journal),
-        lambda: store.reject(audit=traffic.unroutable_requests(theirs)),
+        lambda: store_requests(store, events, audit, journal),
+        lambda: store.reject(audit=traffic.attacker_traffic(_without_id(audit), attackers)),
     )
 
 
+def _store_sensor_attacks(store: Store, feed: DataFrame, allowlist: DataFrame) -> None:
+    attacks = first_arrivals(sensor.sensor_attacks(feed, allowlist))
+    store.sensor_attacks.append_new(attacks, feed.select(sensor.sensor_id().alias("event_id")))
+
+
 def merge_sensor_attacks(store: Store, feed: DataFrame, allowlist: DataFrame) -> None:
     """Store the sensor's new attacks from sources that no usable allowlist entry covers."""
-    attacks = first_arrivals(sensor.sensor_attacks(feed, allowlist))
     run_together(
         store.spark,
-        lambda: store.sensor_attacks.append_new(attacks),
+        lambda: _store_sensor_attacks(store, feed, allowlist),
         lambda: store.reject(sensor=sensor.unroutable_reports(feed)),
     )
 
 
+def merge_reports(store: Store, feed: DataFrame, allowlist: DataFrame) -> None:
+    """Store the sensor's new attacks from untrusted sources and its new weak-password findings."""
+    findings = sensor.sensor_weak_passwords(feed)
+    unusable = stack([sensor.unroutable_reports(feed), _without_id(findings)])
+    run_together(
+        store.spark,
+        lambda: _store_sensor_attacks(store, feed, allowlist),
+        lambda: _store_findings(store, {SENSOR: findings}),
+        lambda: store.reject(sensor=unusable),
+    )
+
+
 def merge_allowlist(store: Store, entries: DataFrame) -> None:
     """Add the usable entries to the allowlist table and the others to the rejects."""
     unusable = entries.where(~F.col("is_usable")).select("entry", F.lit("unusable").alias("reason"))
@@ -131,6 +159,6 @@ def merge_allowlist(store: Store, entries: DataFrame) -> None:
     )
 
 
-def quarantine_responses(store: Store, landed: DataFrame, feed: str | None = None) -> None:
-    """Keep the failed responses of one feed, or of all, unchanged and with their reason."""
-    store.failed_responses.append_new(responses.failed_responses(landed, feed))
+def quarantine_responses(store: Store, opened: DataFrame) -> None:
+    """Keep the opened responses that failed, unchanged and with their reason."""
+    store.failed_responses.append_new(responses.failures(opened))

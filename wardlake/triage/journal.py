@@ -1,6 +1,7 @@
 """What the operator sees while events are ingested: notices and live access logs."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,20 +39,12 @@ class Journal:
     batch_id: int
     reveal: bool = False
 
-    def write_notices(self, attacks: DataFrame, findings: DataFrame) -> DataFrame:
-        """Write and return the :func:`alert_notices` of the batch."""
-        notices = alert_notices(attacks, findings, reveal=self.reveal)
+    def write_notices(self, notices: DataFrame) -> None:
+        """Write the batch's :func:`alert_notices`."""
         as_text = notices.select("notice").write.text
         write_once(notices.sparkSession, f"{self.path}/notices", self.batch_id, as_text)
-        return notices
-
-    def write_live_logs(self, requests: DataFrame) -> DataFrame:
-        """Write the batch's :func:`live_log_lines` per source in arrival order, and return them."""
-        log = live_log_lines(requests)
-        write_once(
-            log.sparkSession,
-            f"{self.path}/live_logs",
-            self.batch_id,
-            lambda folder: write_source_logs(log, ARRIVAL_ORDER, folder),
-        )
-        return log
+
+    def write_live_logs(self, log: DataFrame) -> None:
+        """Write the batch's :func:`live_log_lines` per source, in arrival order."""
+        by_source = partial(write_source_logs, log, ARRIVAL_ORDER)
+        write_once(log.sparkSession, f"{self.path}/live_logs", self.batch_id, by_source)
