@@ -1,11 +1,21 @@
 """An operator's way from a raw response to the reports. The alert is made up."""
 
 import json
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from tests.support.awkward import result_page
-from tests.support.tables import ATTACKER, alert, assert_rows, at, table, text_of, write_dataset
+from tests.support.tables import (
+    ATTACKER,
+    alert,
+    assert_rows,
+    at,
+    stored,
+    table,
+    text_of,
+    write_dataset,
+)
 from wardlake.cli import main
 from wardlake.schemas import RAW_RESPONSES
 from wardlake.sources.landing import Landing
@@ -50,6 +60,17 @@ def test_a_jobs_parameters_are_its_options(spark, awkward_dir, tmp_path):
     assert_rows(spark.read.parquet(saved).select("ban_hours"), [(2,), (3,)])
 
 
+def test_no_fixed_moment_is_a_default_on_the_command_line(spark, tmp_path):
+    recent = stored(datetime.now(UTC) - timedelta(hours=1), src_ip="8.8.8.8")
+    data = write_dataset(tmp_path / "in", stored_attacks=[recent, stored(at("10:00"))])
+    main(["run", "export_blocklist", "--data", data, "--output", str(tmp_path)])
+    assert text_of(tmp_path / "blocklist") == "8.8.8.8\n"
+    main(["run", "sources_by_table", "--data", data, "--save", str(tmp_path / "sources")])
+    assert spark.read.parquet(str(tmp_path / "sources")).count() == 2
+    with pytest.raises(SystemExit):
+        main(["run", "lookup_backlog", "--data", data])
+
+
 def test_a_preview_shows_no_password(spark, awkward_dir, capsys):
     main(["sql", "SELECT * FROM credentials", "--data", awkward_dir])
     shown = capsys.readouterr().out

@@ -33,6 +33,11 @@ def test_a_report_reads_only_its_dates_and_columns(spark, awkward_dir, tmp_path,
     assert "ReadSchema: struct<src_ip:string,event_time:timestamp>" in plan
 
 
+def test_a_fetch_window_reaches_the_scan_although_times_are_text(spark, awkward_dir, plan_of):
+    plan = plan_of(JOBS["attacker_traffic_volume"](spark, awkward_dir))
+    assert len(re.findall(r"PushedFilters: .*LessThan\(event_time,2024-02-04", plan)) == 2
+
+
 def test_stream_state_is_read_only_for_the_hours_asked(spark, awkward_dir, tmp_path, plan_of):
     state = HourlyTable(spark, str(tmp_path), "row_id BIGINT, event_time TIMESTAMP", ["row_id"])
     state.append(Dataset(spark, awkward_dir).attacks())

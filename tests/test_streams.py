@@ -65,6 +65,16 @@ def test_a_later_copy_waits_until_the_first_arrival_is_decided(folders, alerted,
     assert_rows(collected(job), [("r", winner)])
 
 
+def test_triage_remembers_one_lookback_of_a_source_that_never_rests(spark, folders, tmp_path):
+    alerts = [alert(str(hour), f"{hour:02}:00") for hour in range(24)]
+    visits = [audit_record(str(hour), f"{hour:02}:00", src_ip="8.8.8.8") for hour in range(24)]
+    deliver(TriageJob(*folders), {"alert": alerts, "audit": visits})
+    spans = spark.read.parquet(str(tmp_path / "state/active"))
+    assert_rows(spans.selectExpr("src_ip", "last_tick - first_tick"), [(ATTACKER, 12)])
+    waiting = spark.read.parquet(str(tmp_path / "state/waiting"))
+    assert_rows(waiting.select("event_id"), [("22",), ("23",)])
+
+
 def test_triage_needs_a_lookback(folders):
     with pytest.raises(ValueError, match="above 0"):
         TriageJob(*folders, lookback_hours=0)
@@ -114,7 +124,7 @@ def test_a_started_job_picks_up_polls_as_they_land(folders):
     job = BanPeriodsJob(*folders)
     query = job.start(every_seconds=1)
     try:
-        job.landing.deliver("alert", table(job.spark, "alert_feed", [alert("a")]), 0)
+        job.landing.deliver({"alert": table(job.spark, "alert_feed", [alert("a")])}, 0)
         query.processAllAvailable()
         query.processAllAvailable()
     finally:

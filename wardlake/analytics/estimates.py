@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.analytics.trends import ANY
-from wardlake.functions.times import parse_time, utc_date
+from wardlake.functions.times import utc_date
 from wardlake.functions.web import url_path
 from wardlake.runtime.scratch import materialize
+from wardlake.triage.alerts import with_readable_time
 
 SOURCES_STANDARD_ERROR = 0.02
 HEAVY_PATH_SHARE = 0.002
@@ -16,9 +17,9 @@ def sources_per_server(
     audit: DataFrame, standard_error: float = SOURCES_STANDARD_ERROR
 ) -> DataFrame:
     """Estimate each server's distinct sources per UTC day and over all days, by HyperLogLog++."""
-    visits = audit.select("dst_ip", "src_ip", utc_date(parse_time("event_time")).alias("day"))
     return (
-        visits.dropna()
+        with_readable_time(audit.dropna(subset=["dst_ip", "src_ip"]))
+        .withColumn("day", utc_date("event_time"))
         .groupingSets([["dst_ip", "day"], ["dst_ip"]], "dst_ip", "day")
         .agg(
             F.count("*").alias("records"),

@@ -49,27 +49,37 @@ _SHOWN_ROWS = 50
 _SHOWN_CHARS = 80
 
 
+def _option_for(parameter: inspect.Parameter) -> dict[str, object] | None:
+    """Describe a parameter to argparse, or return None if it cannot be given as text."""
+    kind, default = parameter.annotation, parameter.default
+    if is_optional := get_origin(kind) is UnionType:
+        (kind,) = set(get_args(kind)) - {NoneType}
+    if kind is bool:
+        return {"action": "store_true"}
+    if get_origin(kind) is Sequence:
+        return {"nargs": "+", "type": _READERS[get_args(kind)[0]], "default": default}
+    if kind not in _READERS:
+        return None
+    if isinstance(default, date):
+        # A job's own default is a fixed moment, which would silently give an operator stale rows.
+        unset = None if is_optional else parameter.empty
+        default = datetime.now(UTC) if parameter.name == "end" else unset
+    if default is parameter.empty:
+        return {"type": _READERS[kind], "required": True}
+    return {"type": _READERS[kind], "default": default, "help": "default: %(default)s"}
+
+
 def _add_command_for(
     commands: argparse._SubParsersAction, name: str, target: Callable
 ) -> argparse.ArgumentParser:
     """Add a command with an option for each plain parameter of ``target`` after its first two."""
     summary = inspect.getdoc(target).partition("\n")[0]
     parser = commands.add_parser(name, help=summary, description=inspect.getdoc(target))
-    options = []
-    for parameter in list(inspect.signature(target).parameters.values())[2:]:
-        kind = parameter.annotation
-        if get_origin(kind) is UnionType:
-            (kind,) = set(get_args(kind)) - {NoneType}
-        if kind is bool:
-            how = {"action": "store_true"}
-        elif get_origin(kind) is Sequence:
-            how = {"nargs": "+", "type": _READERS[get_args(kind)[0]]}
-        elif kind in _READERS:
-            how = {"type": _READERS[kind], "required": parameter.default is parameter.empty}
-        else:
-            continue
-        flag = "--" + parameter.name.replace("_", "-")
-        options.append(parser.add_argument(flag, default=parameter.default, **how).dest)
+    options = [
+        parser.add_argument("--" + parameter.name.replace("_", "-"), **option).dest
+        for parameter in list(inspect.signature(target).parameters.values())[2:]
+        if (option := _option_for(parameter))
+    ]
     parser.set_defaults(target=target, options=options)
     return parser
 

@@ -42,11 +42,11 @@ def _tokens() -> Column:
     return F.regexp_extract_all("form", F.lit(_TOKEN), 0)
 
 
-def _fixed_words(texts: DataFrame, min_word_share: float) -> DataFrame:
+def _fixed_words(forms: DataFrame, min_word_share: float) -> DataFrame:
     """Return per layout an array with the words that stay at each place of it."""
-    sizes = texts.groupBy("layout").agg(F.sum("requests").alias("total"))
+    sizes = forms.groupBy("layout").agg(F.sum("requests").alias("total"))
     words = (
-        texts.select("layout", "requests", F.posexplode_outer(_tokens()).alias("place", "word"))
+        forms.select("layout", "requests", F.posexplode_outer(_tokens()).alias("place", "word"))
         .groupBy("layout", "place", "word")
         .agg(F.sum("requests").alias("requests"))
     )
@@ -80,6 +80,22 @@ def _readable(regex: Column) -> Column:
     return F.regexp_replace(regex, r"(?s)\\(.)", "$1")
 
 
+def _common_forms(texts: DataFrame, min_word_share: float, min_template_share: float) -> DataFrame:
+    """Return (part, form, regex) for the forms whose template is frequent enough to be listed."""
+    forms = materialize(
+        texts.groupBy("part", "form")
+        .agg(F.sum("requests").alias("requests"))
+        .withColumn("layout", F.xxhash64("part", F.regexp_replace("form", _LETTERS, "a")))
+    )
+    with_words = lookup_join(forms, _fixed_words(forms, min_word_share), ["layout"], "left")
+    matched = materialize(with_words.select("part", "form", "requests", _regex().alias("regex")))
+    totals = matched.groupBy("part").agg(F.sum("requests").alias("total"))
+    support = matched.groupBy("part", "regex").agg(F.sum("requests").alias("support"))
+    needed = F.greatest(F.col("total") * min_template_share, F.lit(MIN_REQUESTS))
+    common = lookup_join(support, totals, ["part"]).where(F.col("support") >= needed)
+    return lookup_join(matched, common, ["part", "regex"], "left_semi").drop("requests")
+
+
 def learn_templates(
     requests: DataFrame,
     min_word_share: float = MIN_WORD_SHARE,
@@ -90,33 +106,22 @@ def learn_templates(
     Every text counts under exactly one template. Those too rare to have their own are counted
     together, so a part has at most ``1 / min_template_share + 1`` templates.
     """
-    form = F.col("form")
+    # A text's form is the text with all numbers made equal. Templates are learned from the forms.
     texts = materialize(
         request_parts(requests)
         .groupBy("part", F.regexp_replace("text", _DIGITS, _ANY_NUMBER).alias("form"), "src_ip")
         .agg(F.count("*").alias("requests"), F.min("text").alias("example"))
-        .withColumn("layout", F.xxhash64("part", F.regexp_replace(form, _LETTERS, "a")))
-    )
-    uses = materialize(
-        lookup_join(texts, _fixed_words(texts, min_word_share), ["layout"], "left")
-        .groupBy("part", _regex().alias("regex"), "src_ip")
-        .agg(F.sum("requests").alias("requests"), F.min("example").alias("example"))
     )
-
-    totals = uses.groupBy("part").agg(F.sum("requests").alias("total"))
-    support = uses.groupBy("part", "regex").agg(F.sum("requests").alias("support"))
-    needed = F.greatest(F.col("total") * min_template_share, F.lit(MIN_REQUESTS))
-    common = lookup_join(support, totals, ["part"]).where(F.col("support") >= needed)
-    regex = F.col("regex")
+    common = _common_forms(texts, min_word_share, min_template_share)
     return (
-        lookup_join(uses, common, ["part", "regex"], "left")
-        .groupBy("part", F.when(F.col("support").isNotNull(), regex).alias("regex"))
+        lookup_join(texts, common, ["part", "form"], "left")
+        .groupBy("part", "regex")
         .agg(
             F.sum("requests").alias("requests"),
             F.count_distinct("src_ip").alias("sources"),
             F.min("example").alias("example"),
         )
-        .withColumn("template", _readable(regex))
+        .withColumn("template", _readable(F.col("regex")))
         .fillna({"template": OTHER_TEMPLATE, "regex": _ANY_TEXT})
         .select("part", "template", "regex", "requests", "sources", "example")
     )

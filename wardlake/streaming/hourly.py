@@ -38,7 +38,7 @@ class HourlyTable(Table):
     def during(self, hours: Hours = None) -> DataFrame:
         """Return the rows of these hours, opening only the folders of their dates."""
         rows = self.read()
-        if hours is not None:
+        if hours is not None and self.exists():
             days = {hour * HOUR // DAY for hour in hours}
             rows = rows.where(F.unix_date("event_date").isin(days) & rows.event_hour.isin(hours))
         return rows.drop("event_hour", "event_date")

@@ -1,5 +1,6 @@
 """What all streaming jobs share: their source, checkpoint and trigger."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -12,6 +13,8 @@ from wardlake.operators.keys import stack
 from wardlake.runtime.scratch import scratch_scope
 from wardlake.sources.landing import Landing
 
+logger = logging.getLogger(__name__)
+
 
 def tagged(streams: Mapping[str, DataFrame]) -> DataFrame:
     """Merge streams into one that names each row's ``feed``, so that any of them starts a batch."""
@@ -57,6 +60,7 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.process(batch, batch_id)
+        logger.info("batch %d is written to %s", batch_id, self.path)
 
     def _writer(self) -> DataStreamWriter:
         writer = self.source().writeStream.outputMode("update").foreachBatch(self._run_batch)

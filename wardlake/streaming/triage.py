@@ -145,10 +145,12 @@ class TriageJob(StreamJob):
         arrived = _records_of(batch, AUDIT).where(traffic.is_loggable() & is_external("src_ip"))
         requests = stack([self._waiting.read(before=batch_id), self._with_ticks(arrived)])
         alive = self._claim(requests, active).where(F.col("is_claimed") | ~_has_passed(alert_clock))
+        # Without this cut, the span of a source that never rests would grow for ever.
+        ahead = active.withColumn("first_tick", F.greatest("first_tick", F.lit(audit_clock)))
         run_together(
             self.spark,
             lambda: self._settle(alive, batch_id),
-            lambda: self._active.replace(batch_id, active.where(~_has_passed(audit_clock))),
+            lambda: self._active.replace(batch_id, ahead.where(~_has_passed(audit_clock))),
         )
 
     def source(self) -> DataFrame:

@@ -8,7 +8,7 @@ from wardlake.functions.addresses import is_private, is_valid
 from wardlake.functions.text import whole_number
 from wardlake.functions.times import parse_time, utc_date
 from wardlake.operators.networks import exclude_allowlisted, flag_allowlisted
-from wardlake.triage.alerts import WEAK_PASSWORD, looks_like_attack
+from wardlake.triage.alerts import WEAK_PASSWORD, looks_like_attack, with_readable_time
 
 # A weak-password payload reads "<service>账户:<rest>"; the word means "account".
 ACCOUNT_WORD = "账户"
@@ -72,15 +72,9 @@ def threat_totals(reports: DataFrame, allowlist: DataFrame) -> DataFrame:
 
     Reports with an unreadable time are left out.
     """
-    per_source = (
-        reports.groupBy(
-            utc_date(parse_time("event_time")).alias("event_date"),
-            "src_ip",
-            (F.col("category") == WEAK_PASSWORD).alias("is_weak"),
-        )
-        .count()
-        .dropna(subset=["event_date"])
-    )
+    event_date = utc_date("event_time").alias("event_date")
+    is_weak = (F.col("category") == WEAK_PASSWORD).alias("is_weak")
+    per_source = with_readable_time(reports).groupBy(event_date, "src_ip", is_weak).count()
     route = (
         F.when(F.col("is_weak"), "weak_passwords")
         .when(F.col("is_weak").isNull() | ~is_valid("src_ip"), "unroutable")

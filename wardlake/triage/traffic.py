@@ -1,6 +1,6 @@
 """Picking the attackers' web requests out of the audit feed."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,14 +55,19 @@ def as_request_rows(requests: DataFrame) -> DataFrame:
     )
 
 
+def in_fetch_window(start: datetime, end: datetime) -> Column:
+    """Test a record's time text. Unlike a report's time range, the window includes both ends."""
+    text, first, last = F.col("event_time"), in_utc(start), in_utc(end)
+    # Readable text starts with its date. Testing that reaches the Parquet scan and skips parsing.
+    on_dates = (text >= str(first.date())) & (text < str(last.date() + timedelta(days=1)))
+    return on_dates & parse_time(text).between(first, last)
+
+
 def traffic_volume(
     alerts: DataFrame, audit: DataFrame, start: datetime, end: datetime
 ) -> DataFrame:
-    """Count the distinct audit events, of any method, of each attacker active in a fetch window.
-
-    Unlike a report's time range, a fetch window includes both of its ends.
-    """
-    in_window = parse_time("event_time").between(in_utc(start), in_utc(end))
+    """Count the distinct audit events, of any method, of each attacker active in a window."""
+    in_window = in_fetch_window(start, end)
     attackers = active_attackers(attack_alerts(alerts, among=in_window))
     events = audit.where(in_collected_direction() & in_window).select("src_ip", "event_id")
     counts = events.groupBy("src_ip").agg(F.count_distinct("event_id").alias("records"))
