@@ -26,11 +26,11 @@ def test_from_a_landed_response_to_the_domain_report(spark, tmp_path, capsys):
     def command(line, *more):
         main([*line.format(root=tmp_path).split(), *more])
 
-    record = {key: alert("A1").get(column) for column, key in ALERT_KEYS.items()}
+    record = {key: alert("A1", seen="18:00").get(column) for column, key in ALERT_KEYS.items()}
     response = (1, "alert", at("10:00"), json.dumps({"code": 0, "data": {"data": [record]}}))
     raw = Landing(spark, f"{tmp_path}/raw")
     raw.deliver({RAW_RESPONSES: table(spark, "feed_responses", [response])}, 0)
-    command("watch unpack --landing {root}/raw --output {root}/landing --once")
+    command("watch unpack --landing {root}/raw --output {root}/landing --zone +08:00 --once")
     command("run classify_addresses --data {root}/landing")
     assert ATTACKER in capsys.readouterr().out
     command("watch triage --landing {root}/landing --output {root}/store --lookback-hours 2 --once")
@@ -41,10 +41,10 @@ def test_from_a_landed_response_to_the_domain_report(spark, tmp_path, capsys):
     command("report hours=24 blocklist geo --data {root}/store --output {root} --end 2024-01-31")
     assert text_of(tmp_path / "geo") == f"{ATTACKER},,,,\n"
 
-    statement = "SELECT attack_type FROM attacks WHERE src_ip = :ip OR dst_ip = :quoted"
+    statement = "SELECT attack_type, event_time FROM attacks WHERE src_ip = :ip OR dst_ip = :quoted"
     values = ["--param", "quoted", "'", "--param", "ip", ATTACKER]
     command("sql --data {root}/store --save {root}/types", statement, *values)
-    assert_rows(spark.read.parquet(f"{tmp_path}/types"), [("XSS",)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/types"), [("XSS", at("10:00"))])
 
     page = (1, at("10:00"), ATTACKER, result_page(["site.test"]))
     write_dataset(tmp_path / "lookups", reverse_ip_pages=[page])

@@ -66,6 +66,12 @@ def test_times_convert_both_ways_whatever_the_session_zone(large_spark, zone, se
     check(large_spark, times.from_epoch(epoch + 0.9, zone), dict.fromkeys(readable, readable[0]))
 
 
+def test_local_text_is_rewritten_in_utc_and_junk_is_kept_for_the_rejects(large_spark):
+    junk = {text: text for text in ("2019-02-30 08:00:00", "2019-05-05", "", None)}
+    expected = {"2019-05-05T02:00:00.9": "2019-05-04 18:00:00"} | junk
+    check(large_spark, times.as_utc_text("text", "Asia/Shanghai"), expected)
+
+
 def test_a_time_that_the_session_zone_skips_is_printed_as_it_is(large_spark):
     skipped = "2024-03-10 02:30:00"
     check(large_spark, times.from_epoch(times.to_epoch("text")), {skipped: skipped})

@@ -160,6 +160,14 @@ def test_templates_recover_the_patterns_that_made_the_requests(spark):
     )
 
 
+def test_a_popular_value_gets_no_template_of_its_own(spark):
+    names = ["admin"] * 15 + list(string.ascii_letters)
+    pages = ["/login", "/help"] * len(names)
+    rows = [stored(None, url=page, request_body=f"user={name}") for page, name in zip(pages, names)]
+    learned = templates.learn_templates(table(spark, "stored_requests", rows))
+    assert_rows(learned.select("template"), [("user={word}",), ("/login",), ("/help",)])
+
+
 def test_few_templates_match_nearly_all_requests_and_count_every_one(setting):
     texts = tuples(templates.request_parts(Dataset(*setting).requests()).select("part", "text"))
     learned = models.learn_probe_templates(*setting).toPandas()

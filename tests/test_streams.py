@@ -25,6 +25,7 @@ from wardlake.streaming.correlate import CorrelateRequestsJob
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.sensor import SensorTriageJob
 from wardlake.streaming.triage import TriageJob
+from wardlake.triage.alerts import WEAK_PASSWORD
 
 
 @pytest.fixture
@@ -75,6 +76,16 @@ def test_triage_remembers_one_lookback_of_a_source_that_never_rests(spark, folde
     assert_rows(waiting.select("event_id"), [("22",), ("23",)])
 
 
+def test_both_devices_can_fill_one_store(folders):
+    job = TriageJob(*folders, with_sensor=True)
+    reports = [alert("1", category="scan"), alert("2", category=WEAK_PASSWORD)]
+    deliver(job, {"alert": [alert("a"), alert("b", alert_name=WEAK_PASSWORD)], "sensor": reports})
+    assert_rows(
+        job.result().select("table_name", "event_id"),
+        [("attacks", "a"), ("credentials", "b"), ("sensor_attacks", "1"), ("credentials", "2")],
+    )
+
+
 def test_triage_needs_a_lookback(folders):
     with pytest.raises(ValueError, match="above 0"):
         TriageJob(*folders, lookback_hours=0)

@@ -26,6 +26,13 @@ def parse_time(text: ColumnOrName, zone: str = "UTC") -> Column:
     return F.when(as_column(text).rlike(_TIME_TEXT), zoned.try_cast("timestamp"))
 
 
+def as_utc_text(text: ColumnOrName, zone: str) -> Column:
+    """Rewrite wall-clock text in ``zone`` as that in UTC. Unreadable text stays as it is."""
+    local = F.substring(text, 1, _CHARS_BEFORE_FRACTION).try_cast("timestamp_ntz")
+    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), local).cast("string")
+    return F.coalesce(F.when(as_column(text).rlike(_TIME_TEXT), utc), text)
+
+
 def to_epoch(text: ColumnOrName, zone: str = "UTC") -> Column:
     """Read wall-clock text in ``zone`` as seconds since 1970."""
     return F.unix_seconds(parse_time(text, zone))

@@ -18,6 +18,8 @@ MIN_TEMPLATE_SHARE = 0.0005
 MIN_REQUESTS = 3
 OTHER_TEMPLATE = "{anything else}"
 
+_SLOT_RARE_SHARE = 0.5
+_SLOT_RARE_WORDS = 20
 _LETTERS, _DIGITS = r"\p{L}+", "[0-9]+"
 _TOKEN = f"{_LETTERS}|{_DIGITS}"
 _SLOT_NAMES = {_LETTERS: "{word}", _DIGITS: "{n}"}
@@ -51,11 +53,16 @@ def _fixed_words(forms: DataFrame, min_word_share: float) -> DataFrame:
         .agg(F.sum("requests").alias("requests"))
     )
     needed = F.greatest(F.col("total") * min_word_share, F.lit(MIN_REQUESTS))
+    is_frequent = F.col("requests") >= needed
+    rare_share = F.sum(F.when(~is_frequent, F.col("requests"))) / F.sum("requests")
+    # Where most words are rare and of many kinds, a frequent one is only a popular value.
+    is_slot = (rare_share > _SLOT_RARE_SHARE) & (F.count_if(~is_frequent) >= _SLOT_RARE_WORDS)
+    frequent_words = F.collect_list(F.when(is_frequent, F.col("word")))
     # At most 1 / min_word_share words stay at a place, and a layout has one text's places.
     return (
         lookup_join(words, sizes, ["layout"], "left")
         .groupBy("layout", "place")
-        .agg(F.collect_list(F.when(F.col("requests") >= needed, F.col("word"))).alias("words"))
+        .agg(F.when(is_slot, F.array()).otherwise(frequent_words).alias("words"))
         .groupBy("layout")
         .agg(F.sort_array(F.collect_list(F.struct("place", "words")))["words"].alias("fixed"))
     )

@@ -1,4 +1,7 @@
-"""Jobs that start from the devices' raw JSON responses. Failed ones go to the quarantine."""
+"""Jobs that start from the devices' raw JSON responses. Failed ones go to the quarantine.
+
+``zone`` is that of the devices' clocks: an offset such as +08:00, or a region's name.
+"""
 
 from datetime import datetime
 
@@ -22,31 +25,33 @@ def _opened(spark: SparkSession, data_dir: str, feed: str | None = None) -> Data
     return open_responses(Dataset(spark, data_dir).feed(RAW_RESPONSES), feed)
 
 
-def _read(spark: SparkSession, data_dir: str, feed: str, output: str | None) -> DataFrame:
+def _read(
+    spark: SparkSession, data_dir: str, feed: str, zone: str, output: str | None
+) -> DataFrame:
     opened = materialize(_opened(spark, data_dir, feed))
     quarantine_responses(Store(spark, output_folder(spark, output)), opened)
-    return typed_records(opened, feed)
+    return typed_records(opened, feed, zone)
 
 
 def read_alert_responses(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, zone: str = "UTC", output: str | None = None
 ) -> DataFrame:
     """Unpack the monitoring platform's alert responses into typed records."""
-    return _read(spark, data_dir, ALERT, output)
+    return _read(spark, data_dir, ALERT, zone, output)
 
 
 def read_audit_responses(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, zone: str = "UTC", output: str | None = None
 ) -> DataFrame:
     """Unpack the web audit search's responses into typed request records."""
-    return _read(spark, data_dir, AUDIT, output)
+    return _read(spark, data_dir, AUDIT, zone, output)
 
 
 def read_sensor_responses(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, zone: str = "UTC", output: str | None = None
 ) -> DataFrame:
     """Unpack the threat sensor's responses into typed records."""
-    return _read(spark, data_dir, SENSOR, output)
+    return _read(spark, data_dir, SENSOR, zone, output)
 
 
 def quarantine_failed_responses(
@@ -65,13 +70,14 @@ def responses_to_blocklist(
     *,
     hours: int = 24,
     end: datetime = FEED_END,
+    zone: str = "UTC",
     output: str | None = None,
 ) -> DataFrame:
     """Store the attacks in the raw alert responses, then write the last hours' blocklist."""
     period = TimeRange.last_hours(hours, end)
     store = Store(spark, output_folder(spark, output))
     opened = materialize(_opened(spark, data_dir, ALERT))
-    alerts = records(opened, ALERT).withColumnRenamed("response_id", "arrival_seq")
+    alerts = records(opened, ALERT, zone).withColumnRenamed("response_id", "arrival_seq")
     run_together(
         spark,
         lambda: quarantine_responses(store, opened),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlake import schemas
 from wardlake.functions.columns import once
-from wardlake.functions.times import parse_time
+from wardlake.functions.times import as_utc_text, parse_time
 from wardlake.functions.web import status_number
 
 # The JSON key of each column, as the devices send it.
@@ -205,16 +205,20 @@ def failures(opened: DataFrame) -> DataFrame:
     return failed.select("response_id", "feed", "polled_at", "response_body", "reason")
 
 
-def records(opened: DataFrame, feed: str) -> DataFrame:
-    """Return one row of text fields per record of a feed, with its place in its response from 1."""
+def records(opened: DataFrame, feed: str, zone: str = "UTC") -> DataFrame:
+    """Return one row of text fields per record of a feed, with its place in its response from 1.
+
+    All later steps take times to be UTC, so those of a device in another ``zone`` are rewritten.
+    """
     listed = opened.select("response_id", "polled_at", F.posexplode(feed).alias("place", "record"))
     record_no = (F.col("place") + 1).alias("record_no")
-    return listed.select("response_id", record_no, "polled_at", "record.*")
+    rows = listed.select("response_id", record_no, "polled_at", "record.*")
+    return rows if zone == "UTC" else rows.withColumn("event_time", as_utc_text("event_time", zone))
 
 
-def typed_records(opened: DataFrame, feed: str) -> DataFrame:
+def typed_records(opened: DataFrame, feed: str, zone: str = "UTC") -> DataFrame:
     """Return a feed's :func:`records` with times and statuses read; unreadable ones are null."""
-    typed = records(opened, feed).withColumn("event_time", parse_time("event_time"))
+    typed = records(opened, feed, zone).withColumn("event_time", parse_time("event_time"))
     if feed == schemas.AUDIT:
         typed = typed.withColumn("status_code", status_number("status_code"))
     return typed

@@ -14,7 +14,7 @@ class SensorTriageJob(StreamJob):
     """Fills the :class:`Store` at ``path`` with the sensor's attacks and weak-password findings.
 
     Sources in the store's allowlist table raise no attack. That table is read again for every
-    batch, so loading more entries takes effect without a restart.
+    batch, so an entry applies to the reports that come after it was loaded.
     """
 
     feeds = (SENSOR,)

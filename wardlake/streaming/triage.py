@@ -18,7 +18,7 @@ from wardlake.operators.ordering import merge_runs
 from wardlake.runtime.scratch import materialize
 from wardlake.runtime.session import column_types
 from wardlake.runtime.threads import run_together
-from wardlake.schemas import ALERT, AUDIT, FEEDS
+from wardlake.schemas import ALERT, AUDIT, FEEDS, SENSOR
 from wardlake.sinks.batches import RevisedTable
 from wardlake.sinks.store import History, Store
 from wardlake.sources.landing import Landing
@@ -49,7 +49,8 @@ class TriageJob(StreamJob):
 
     Its state is about one lookback long: the spans of the attackers that a later request can still
     meet, and the requests that a later alert can still claim. With ``journal`` it also writes
-    notices and live access logs, with passwords only if ``reveal`` is set.
+    notices and live access logs, with passwords only if ``reveal`` is set. ``with_sensor`` adds
+    the sensor's attacks and findings to the same store; choose it before the job's first run.
     """
 
     feeds = (ALERT, AUDIT)
@@ -62,8 +63,11 @@ class TriageJob(StreamJob):
         *,
         journal: bool = False,
         reveal: bool = False,
+        with_sensor: bool = False,
     ) -> None:
         super().__init__(landing, path)
+        if with_sensor:
+            self.feeds = (*self.feeds, SENSOR)
         self._lookback_ticks = positive_hours(lookback_hours) * HOUR // POLL_SECONDS
         self._store = Store(self.spark, path)
         self._keeps_journal = journal
@@ -154,7 +158,7 @@ class TriageJob(StreamJob):
         )
 
     def source(self) -> DataFrame:
-        """Return both feeds whole."""
+        """Return the feeds whole."""
         return tagged({feed: self.landing.stream(feed) for feed in self.feeds})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -171,6 +175,10 @@ class TriageJob(StreamJob):
                 alert=unroutable_alerts(alerts), audit=traffic.unroutable_requests(audit)
             ),
         )
+        # These rows go to the same tables as the alerts' findings and rejects, so they come after.
+        if SENSOR in self.feeds:
+            reports = _records_of(batch, SENSOR)
+            ingest.merge_reports(self._store, reports, self._store.allowlist.read())
 
     def close(self) -> None:
         """Store the claimed requests that still wait for an earlier delivery to be decided."""
@@ -181,5 +189,5 @@ class TriageJob(StreamJob):
 
     def result(self) -> DataFrame:
         """Return every stored event with its table, and the arrival that it was taken from."""
-        events = self._store.events(*History._fields)
+        events = self._store.events(*History._fields, "sensor_attacks")
         return events.select("table_name", "event_id", "arrival_seq", "src_ip", "event_time")

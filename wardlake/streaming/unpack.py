@@ -20,8 +20,8 @@ _UNPACKED = "response_id BIGINT, response_no BIGINT, batch_id BIGINT"
 _RECORDS_PER_RESPONSE = 1 << 30
 
 
-def _arrivals(numbered: DataFrame, feed: str) -> DataFrame:
-    unpacked = records(numbered.withColumn("response_id", F.col("response_no")), feed)
+def _arrivals(numbered: DataFrame, feed: str, zone: str) -> DataFrame:
+    unpacked = records(numbered.withColumn("response_id", F.col("response_no")), feed, zone)
     arrival = F.col("response_id") * _RECORDS_PER_RESPONSE + F.col("record_no")
     return unpacked.withColumn("arrival_seq", arrival).drop("response_id", "record_no")
 
@@ -30,13 +30,15 @@ class UnpackResponsesJob(StreamJob):
     """Lands the records of each new good response under its feed, and quarantines the failed ones.
 
     The job's folder is thus a landing for the other jobs. Responses are numbered as they come, and
-    ``arrival_seq`` is made of that number and the record's place in the response.
+    ``arrival_seq`` is made of that number and the record's place in the response. The devices'
+    clocks are in ``zone``, and their times land in UTC.
     """
 
     feeds = (RAW_RESPONSES,)
 
-    def __init__(self, landing: Landing, path: str) -> None:
+    def __init__(self, landing: Landing, path: str, zone: str = "UTC") -> None:
         super().__init__(landing, path)
+        self._zone = zone
         self._feeds = Landing(self.spark, path)
         self._unpacked = Table(self.spark, f"{path}/state/unpacked", _UNPACKED, ["response_id"])
 
@@ -54,7 +56,7 @@ class UnpackResponsesJob(StreamJob):
                 {"response_no": F.col("response_no") + last_no, "batch_id": F.lit(batch_id)}
             )
         )
-        arrivals = {feed: _arrivals(numbered, feed) for feed in FEEDS}
+        arrivals = {feed: _arrivals(numbered, feed, self._zone) for feed in FEEDS}
         run_together(
             self.spark,
             lambda: self._feeds.deliver(arrivals, batch_id),
