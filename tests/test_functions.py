@@ -72,6 +72,11 @@ def test_local_text_is_rewritten_in_utc_and_junk_is_kept_for_the_rejects(large_s
     check(large_spark, times.as_utc_text("text", "Asia/Shanghai"), expected)
 
 
+def test_a_mistyped_zone_is_an_error_rather_than_unreadable_times(spark):
+    with pytest.raises(Exception, match="Asia/Nowhere"):
+        evaluate(spark, times.to_epoch("text", "Asia/Nowhere"), ["2019-05-05 20:00:00"])
+
+
 def test_a_time_that_the_session_zone_skips_is_printed_as_it_is(large_spark):
     skipped = "2024-03-10 02:30:00"
     check(large_spark, times.from_epoch(times.to_epoch("text")), {skipped: skipped})

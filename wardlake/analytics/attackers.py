@@ -23,11 +23,18 @@ def dossiers(history: History, banlist: DataFrame) -> DataFrame:
     Each table is reduced to one row per source before the joins, so none multiplies another.
     """
     attacks = history.attacks.dropna(subset=["src_ip"])
-    profiles = attacks.groupBy("src_ip").agg(
+    # Spark sorts its input to aggregate text, so the place is picked from far fewer rows.
+    per_target = attacks.groupBy("src_ip", "dst_ip", "geo_address").agg(
         F.count("*").alias("attacks"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+        F.min("row_id").alias("row_id"),
+    )
+    profiles = per_target.groupBy("src_ip").agg(
+        F.sum("attacks").alias("attacks"),
         F.count_distinct("dst_ip").alias("targets"),
-        whole_seconds(F.min("event_time")).alias("first_seen"),
-        whole_seconds(F.max("event_time")).alias("last_seen"),
+        whole_seconds(F.min("first_seen")).alias("first_seen"),
+        whole_seconds(F.max("last_seen")).alias("last_seen"),
         or_blank(F.min_by("geo_address", "row_id")).alias("geo_address"),
     )
     requests = history.requests.groupBy("src_ip").agg(

@@ -20,17 +20,10 @@ def parse_time(text: ColumnOrName, zone: str = "UTC") -> Column:
 
     Other layouts and dates that don't exist, such as 30 February, give null.
     """
-    # Spark looks a zone's name up for every row, which the short form of UTC avoids.
-    suffix = "Z" if zone == "UTC" else f" {zone}"
-    zoned = F.concat(F.substring(text, 1, _CHARS_BEFORE_FRACTION), F.lit(suffix))
-    return F.when(as_column(text).rlike(_TIME_TEXT), zoned.try_cast("timestamp"))
-
-
-def as_utc_text(text: ColumnOrName, zone: str) -> Column:
-    """Rewrite wall-clock text in ``zone`` as that in UTC. Unreadable text stays as it is."""
-    local = F.substring(text, 1, _CHARS_BEFORE_FRACTION).try_cast("timestamp_ntz")
-    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), local).cast("string")
-    return F.coalesce(F.when(as_column(text).rlike(_TIME_TEXT), utc), text)
+    # The suffix keeps the session's zone out of it. Any other would be looked up for every row.
+    wall_clock = F.concat(F.substring(text, 1, _CHARS_BEFORE_FRACTION), F.lit("Z"))
+    time = F.when(as_column(text).rlike(_TIME_TEXT), wall_clock.try_cast("timestamp"))
+    return time if zone == "UTC" else F.to_utc_timestamp(time, zone)
 
 
 def to_epoch(text: ColumnOrName, zone: str = "UTC") -> Column:
@@ -40,9 +33,15 @@ def to_epoch(text: ColumnOrName, zone: str = "UTC") -> Column:
 
 def from_epoch(seconds: ColumnOrName, zone: str = "UTC") -> Column:
     """Write seconds since 1970 as yyyy-MM-dd HH:mm:ss in ``zone``, dropping any fraction."""
-    utc = F.timestamp_add("SECOND", F.floor(seconds), F.expr("TIMESTAMP_NTZ'1970-01-01'"))
-    local = utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
-    return local.cast("string")
+    whole = F.floor(seconds)
+    if zone != "UTC":
+        whole = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(whole), zone))
+    return F.timestamp_add("SECOND", whole, F.expr("TIMESTAMP_NTZ'1970-01-01'")).cast("string")
+
+
+def as_utc_text(text: ColumnOrName, zone: str) -> Column:
+    """Rewrite wall-clock text in ``zone`` as that in UTC. Unreadable text stays as it is."""
+    return F.coalesce(from_epoch(to_epoch(text, zone)), text)
 
 
 def period_number(time: ColumnOrName, seconds: int) -> Column:
