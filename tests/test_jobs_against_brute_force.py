@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from tests.support import brute_force
-from tests.support.tables import assert_rows, read_rows, tuples
+from tests.support.tables import assert_rows, read_rows, stored, tuples, write_dataset
 from wardlake.plans import domains, exports, investigation
 from wardlake.plans.defaults import LAST_STORE_WEEK
 
@@ -154,3 +154,14 @@ def test_host_risk_rank(setting):
     scores = brute_force.pagerank(edges, seeds, steps=20)
     assert {ip: score for ip, _, score in ranked} == pytest.approx(scores, abs=1e-9)
     assert Counter({ip: degree for ip, degree, _ in ranked}) == Counter(end for _, end in edges)
+
+
+def test_a_hunt_takes_a_long_list_and_folds_only_ascii_case(spark, tmp_path):
+    rows = [stored(None, event_id="a", url="/Tool-17;Ä", request_body="tool%2d999;")]
+    indicators = [f"TOOL-{number};" for number in range(1000)] + ["ä", "Ä", "Ä"]
+    data = write_dataset(tmp_path, stored_requests=rows)
+    found = investigation.hunt_request_indicators(spark, data, indicators=indicators)
+    assert_rows(
+        found.select("indicator_text", "in_url", "in_body"),
+        [("TOOL-17;", True, False), ("TOOL-999;", False, True), ("Ä", True, False)],
+    )

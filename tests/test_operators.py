@@ -136,6 +136,12 @@ def test_paginate_returns_one_page_of_each_group(spark):
     assert_rows(page.select("id", "page_no", "place_no"), [(6, 2, 1), (8, 2, 2), (7, 2, 1)])
 
 
+def test_paginate_without_keys_pages_the_whole_table_in_many_tasks(large_spark):
+    paged = ordering.paginate(large_spark.range(4000), [], ["id"], page_size=7)
+    assert_rows(paged, [(n, n // 7 + 1, n % 7 + 1) for n in range(4000)])
+    assert largest_task_share(paged.where("page_no > 0")) < 0.5
+
+
 def test_count_nearby_and_latest_before_see_across_stretches(large_spark):
     rows, events = skewed_events(200, seed=4), skewed_events(300, seed=5) + [("hot", 0, None)]
 

@@ -86,6 +86,12 @@ def test_response_files_read_the_same_as_a_batch_and_as_a_stream(spark, tmp_path
     assert_rows(spark.read.parquet(f"{tmp_path}/out").select(columns), expected)
 
 
+def test_a_file_of_one_line_feed_is_an_empty_response(spark, tmp_path):
+    (tmp_path / "audit-0-1.json").write_text("\n")
+    opened = responses.open_responses(responses.read_response_files(spark, str(tmp_path)))
+    assert_rows(responses.failures(opened).select("response_id", "reason"), [(1, "empty")])
+
+
 @pytest.mark.parametrize(
     ("cells", "domain"),
     [

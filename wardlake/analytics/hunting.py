@@ -9,7 +9,6 @@ from wardlake.functions.addresses import is_external
 from wardlake.functions.text import ascii_lower, or_blank
 from wardlake.functions.web import percent_decode, uri_path
 from wardlake.operators.networks import exclude_allowlisted
-from wardlake.runtime.scratch import materialize
 from wardlake.schemas import ARRIVAL_ORDER
 from wardlake.triage.ingest import first_arrivals
 from wardlake.triage.traffic import in_collected_direction
@@ -32,15 +31,13 @@ def find_indicators(
         raise ValueError("give at least one indicator")
     decoded = requests.withColumns({c: percent_decode(or_blank(c)) for c in _SEARCHED.values()})
     folded = decoded.withColumns({c: ascii_lower(c) for c in _SEARCHED.values()})
-    findings = [
-        F.struct(
-            F.lit(text).alias("indicator_text"),
-            *(F.contains(c, ascii_lower(F.lit(text))).alias(flag) for flag, c in _SEARCHED.items()),
-        )
-        for text in dict.fromkeys(indicators)
-    ]
+    texts = list(dict.fromkeys(indicators))
+    needles = [text.encode().lower().decode() for text in texts]
+    # One constant array keeps the generated code small, however long the list is.
+    wanted = F.arrays_zip(F.lit(texts).alias("indicator_text"), F.lit(needles).alias("needle"))
     return (
-        folded.select("event_id", "src_ip", F.inline(F.array(*findings)))
+        folded.select("*", F.inline(wanted))
+        .withColumns({flag: F.contains(text, "needle") for flag, text in _SEARCHED.items()})
         .where(F.col("in_url") | F.col("in_body"))
         .select("event_id", "indicator_text", "src_ip", *_SEARCHED)
     )
@@ -77,4 +74,4 @@ def unalerted_scanners(
         .where(F.col("missing_paths") >= min_missing_paths)
         .join(alerted.select("src_ip").distinct(), "src_ip", "left_anti")
     )
-    return exclude_allowlisted(materialize(scanners), allowlist)
+    return exclude_allowlisted(scanners, allowlist)

@@ -33,7 +33,7 @@ def even_pieces(spark: SparkSession) -> int:
 
 def find_hot_keys(keys: DataFrame) -> HotKeys | None:
     """Find the rows of key columns that make up more than one of the :func:`even_pieces`."""
-    pieces, key_hash = even_pieces(keys.sparkSession), F.xxhash64(*keys.columns)
+    pieces, key_hash = even_pieces(keys.sparkSession), F.xxhash64(F.struct(*keys.columns))
     fraction = max(_SAMPLE_BYTES / max(estimated_bytes(keys), _SAMPLE_BYTES), _LEAST_SAMPLE)
     sample = keys.sample(fraction, SAMPLE_SEED).select(key_hash.alias("key_hash"))
     busiest = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")

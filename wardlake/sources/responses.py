@@ -107,7 +107,10 @@ _ENVELOPES = {
 
 
 def read_response_files(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
-    """Read responses saved one per file as ``<feed>-<poll in epoch seconds>-<id>.json``."""
+    """Read responses saved one per file as ``<feed>-<poll in epoch seconds>-<id>.json``.
+
+    Spark never sees a file of zero bytes, so a poll without an answer is saved as one line feed.
+    """
     reader = spark.readStream if stream else spark.read
     name = F.col("_metadata.file_name")
     bodies = reader.text(folder, wholetext=True, recursiveFileLookup=True)
@@ -116,7 +119,7 @@ def read_response_files(spark: SparkSession, folder: str, *, stream: bool = Fals
         response_id.cast("bigint").alias("response_id"),
         feed.alias("feed"),
         F.timestamp_seconds(poll.cast("bigint")).alias("polled_at"),
-        F.col("value").alias("response_body"),
+        F.when(F.col("value") == "\n", "").otherwise(F.col("value")).alias("response_body"),
     )
 
 
