@@ -6,6 +6,7 @@ shrinks by a constant factor per pass, so even a long chain takes a logarithmic
 (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,37 +51,41 @@ def _local_roots(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in _chunks(batches, chunk_size):
             codes, nodes = pd.factorize(np.concatenate([chunk["a"], chunk["b"]]))
-            by_priority = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}"))
+            by_priority = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + seed))
             nodes, ranks = nodes[by_priority], np.argsort(by_priority)[codes]
             roots = _least_connected(*np.split(ranks, 2), len(nodes))
             yield pd.DataFrame({"node": nodes, "root": nodes[roots]})
 
-    # Sorting by both ends keeps a node's edges together, yet splits a hub over several tasks.
-    both_ways = edges.select("a", "b").union(edges.select("b", "a")).orderBy("a", "b")
-    return both_ways.mapInPandas(contract, "node STRING, root STRING")
+    kind = edges.schema["a"].dataType.simpleString()
+    return edges.mapInPandas(contract, f"node {kind}, root {kind}")
 
 
 def _roots(edges: DataFrame, depth: int, chunk_size: int) -> DataFrame:
     """Return one (node, root) per node, with the same root throughout a component."""
-    local = materialize(_local_roots(edges, depth, chunk_size))
+    edges = materialize(edges.select("a", "b"))
+    count = edges.count()
+    if count <= chunk_size:
+        return materialize(_local_roots(edges.coalesce(1), depth, chunk_size))
+    # Sorting by both ends keeps a node's edges together, yet splits a hub over several tasks.
+    ranged = edges.union(edges.select("b", "a")).repartitionByRange(
+        math.ceil(2 * count / chunk_size), "a", "b"
+    )
+    local = materialize(_local_roots(ranged.sortWithinPartitions("a", "b"), depth, chunk_size))
     leaders = local.groupBy("node").agg(F.min("root").alias("leader"))
     links = (
         local.join(leaders, "node")
         .where(F.col("root") != F.col("leader"))
         .select(F.col("root").alias("a"), F.col("leader").alias("b"))
     )
-    links = materialize(links.distinct())
-    if links.isEmpty():
-        return leaders.withColumnRenamed("leader", "root")
-    merged = _roots(links, depth + 1, chunk_size).withColumnRenamed("node", "leader")
+    merged = _roots(links.distinct(), depth + 1, chunk_size).withColumnRenamed("node", "leader")
     followed = lookup_join(leaders, merged, ["leader"], "left")
     return followed.select("node", F.coalesce("root", "leader").alias("root"))
 
 
 def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
-    """Return node, component and component_size for the ends of the text edges (a, b).
+    """Return node, component and component_size for the ends of the edges (a, b).
 
-    A component is named after its least node.
+    Nodes are texts or whole numbers, never null. A component is named after its least node.
     """
     roots = _roots(edges, 0, chunk_size)
     names = roots.groupBy("root").agg(

@@ -9,11 +9,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.keys import stack
 from wardlake.operators.skew import SAMPLE_SEED, even_pieces, find_hot_keys
+from wardlake.runtime.scratch import materialize
 
 _SAMPLE_PER_SLICE = 200
 
@@ -70,6 +71,18 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     )
 
 
+def with_offsets(rows: DataFrame, order: Sequence[str], size: Column, name: str) -> DataFrame:
+    """Add the total ``size`` of all rows that come earlier in ``order``, which must be unique."""
+    # The ranges come from a sample, so they are written down before they are used twice.
+    ranged = materialize(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy("_range").agg(F.sum(size).alias("_total"))
+    before_range = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
+    in_range = F.sum(size).over(Window.partitionBy("_range").orderBy(*order)) - size
+    one_per_task = F.broadcast(totals.select("_range", before_range.alias("_before")))
+    offset = F.col("_before") + in_range
+    return ranged.join(one_per_task, "_range").select(*rows.columns, offset.alias(name))
+
+
 def paginate(
     rows: DataFrame,
     keys: Sequence[str],
