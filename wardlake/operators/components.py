@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import salted_join
 from wardlake.runtime.scratch import materialize
 from wardlake.runtime.workers import send_with_tasks
 
@@ -78,7 +78,7 @@ def _roots(edges: DataFrame, depth: int, chunk_size: int) -> DataFrame:
         .select(F.col("root").alias("a"), F.col("leader").alias("b"))
     )
     merged = _roots(links.distinct(), depth + 1, chunk_size).withColumnRenamed("node", "leader")
-    followed = lookup_join(leaders, merged, ["leader"], "left")
+    followed = salted_join(leaders, merged, ["leader"], "left")
     return followed.select("node", F.coalesce("root", "leader").alias("root"))
 
 
@@ -91,11 +91,11 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     names = roots.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup_join(roots, names, ["root"]).drop("root")
+    return salted_join(roots, names, ["root"]).drop("root")
 
 
 def link_members(members: DataFrame, group: str, node: str) -> DataFrame:
     """Return edges (a, b) that connect each group's nodes: a star, rather than every pair."""
     hubs = members.groupBy(group).agg(F.min(node).alias("b"))
-    spokes = lookup_join(members.select(group, F.col(node).alias("a")), hubs, [group])
+    spokes = salted_join(members.select(group, F.col(node).alias("a")), hubs, [group])
     return spokes.where(F.col("a") != F.col("b")).select("a", "b").distinct()

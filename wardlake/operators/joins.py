@@ -14,8 +14,8 @@ from wardlake.runtime.sizes import fits_broadcast
 class SkewedRows:
     """The left side of one or more joins, whose hot keys are looked for once, when first needed.
 
-    Spark's adaptive skew handling leaves a join alone if its other side was just aggregated on
-    the same key, which is the usual case here.
+    Unlike :func:`lookup_join`, this costs passes of its own. They pay where the rows are a whole
+    feed that a small lookup should not shuffle, or where they are joined again and again.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -59,8 +59,21 @@ class SkewedRows:
         return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
 
 
-def lookup_join(
+def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows that may have hot keys to a table with few rows per key; see SkewedRows."""
+    """Join :class:`SkewedRows` once. They are sampled, so they should be cheap to read."""
     return SkewedRows(rows, keys).join(lookup, how)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that may have hot keys to a table with few rows per key, with no pass beforehand.
+
+    Adaptive execution splits a join's large partitions, but only if no neighbouring step shares
+    them, as an aggregation on the same key would. One more key gives the join shuffles of its own.
+    """
+    key_hash = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.addresses import ADDRESS_BITS, address_number, cidr, network_size
 from wardlake.functions.columns import once
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import salted_join
 from wardlake.operators.ordering import merge_runs
 
 _BLOCK_BITS = 16
@@ -35,7 +35,7 @@ def _with_covering(rows: DataFrame, number: Column, allowlist: DataFrame) -> Dat
     placed = rows.withColumn("_number", once(number)).withColumn("_block", _block("_number"))
     own = F.col("_number")
     covering = F.filter("_networks", lambda net: own.between(net.first_number, net.last_number))
-    joined = lookup_join(placed, blocks, ["_block"], "left")
+    joined = salted_join(placed, blocks, ["_block"], "left")
     return joined.select(*rows.columns, covering.alias("_covering"))
 
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import salted_join
 from wardlake.operators.keys import last_per_key, narrowed
 from wardlake.runtime.session import shuffle_partitions
 from wardlake.sources.result_pages import page_domains
@@ -36,7 +36,7 @@ def result_rows(pages: DataFrame, addresses: DataFrame | None = None) -> DataFra
     only their pages are parsed.
     """
     if addresses is not None:
-        pages = lookup_join(pages, addresses.toDF("ip").distinct(), ["ip"], "left_semi")
+        pages = salted_join(pages, addresses.toDF("ip").distinct(), ["ip"], "left_semi")
     # Pages compress so well that sizing tasks by bytes would leave most cores without any.
     tasks = shuffle_partitions(pages.sparkSession)
     newest = newest_lookup(pages, "ip").repartition(tasks, "lookup_id")

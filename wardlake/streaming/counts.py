@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.addresses import is_valid
 from wardlake.functions.times import DAY, HOUR, POLL_SECONDS, period_number, period_start
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import salted_join
 from wardlake.runtime.scratch import materialize
 from wardlake.schemas import AUDIT, SENSOR
 from wardlake.sinks.batches import RevisedTable
@@ -87,7 +87,7 @@ class BannedSourceHitsJob(StreamJob):
         is_answered = F.bool_or(F.col("status_code").rlike(r"\A2[0-9]{2}\z"))
         measures = F.when(is_answered, F.lit(_MEASURES)).otherwise(F.lit(["requests"]))
         return (
-            with_readable_time(lookup_join(batch, banned, ["src_ip"], "left_semi"))
+            with_readable_time(salted_join(batch, banned, ["src_ip"], "left_semi"))
             .groupBy("event_id", "src_ip", period_start("event_time", HOUR).alias("event_time"))
             .agg(F.explode(measures).alias("measure"))
         )
