@@ -7,6 +7,7 @@ together from one summary row each.
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,8 @@ from wardlake.operators.skew import SAMPLE_SEED, even_pieces, find_hot_keys
 from wardlake.runtime.scratch import materialize
 
 _SAMPLE_PER_SLICE = 200
+# An increasing id has its task's number above these bits.
+ROW_BITS = 33
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -71,6 +74,18 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     )
 
 
+def in_sequence(
+    rows: DataFrame, order: Sequence[str], name: str, first: int
+) -> tuple[DataFrame, int]:
+    """Write rows out in a unique ``order``; return them numbered without gaps, and their count."""
+    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    task, in_task = F.shiftright(name, ROW_BITS), F.col(name) % (1 << ROW_BITS)
+    counts = dict(placed.groupBy(task).count().collect())
+    sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))
+    firsts = F.lit(list(accumulate(sizes, initial=first)))
+    return placed.withColumn(name, firsts[task.cast("int")] + in_task), sum(counts.values())
+
+
 def with_offsets(rows: DataFrame, order: Sequence[str], size: Column, name: str) -> DataFrame:
     """Add the total ``size`` of all rows that come earlier in ``order``, which must be unique."""
     # The ranges come from a sample, so they are written down before they are used twice.

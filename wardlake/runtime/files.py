@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -46,6 +46,18 @@ def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> dict[int,
     return {number: f"{parent}/{name}" for number, name in sorted(numbered)}
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """Return the ``path`` of every file that a scan has listed, without passing through Python.
+
+    The list includes the files of zero bytes, for which no reader gives a row.
+    """
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    paths = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, which must not exist."""
     system, destination = _locate(spark, target)

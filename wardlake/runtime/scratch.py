@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -33,20 +33,36 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
+def scratch_folder(spark: SparkSession, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill a new folder that all executors see, and return its path.
 
-    This cuts the lineage, fixes the rows against later changes to their sources and, unlike a
-    checkpoint, gives the optimizer their true size. The table lasts until the enclosing
-    :func:`scratch_scope` ends, or else as long as the application.
+    It lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
     """
-    spark = rows.sparkSession
     scope = _scope.get()
     folder = OwnFolder(spark, scope.path if scope else shared_folder(spark), "scratch")
-    rows.write.parquet(folder.path)
+    write(folder.path)
     if scope is None:
         folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder.path
+
+
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into a :func:`scratch_folder` and return that table.
+
+    This cuts the lineage, fixes the rows against later changes to their sources and, unlike a
+    checkpoint, gives the optimizer their true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, rows.write.partitionBy(*partition_by).parquet)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def keep_order(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows in the shared folder when first used, keeping their partitions and order."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint(eager=False)
 
 
 @contextmanager
