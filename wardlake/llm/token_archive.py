@@ -11,6 +11,7 @@ any file system and a lost executor leaves no partial file:
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Batches, Columns, gathered, map_batches
 from wardlake.llm.corpus import stage, texts_of
-from wardlake.llm.ragged import bounds_of, from_lists, to_lists, to_strings
+from wardlake.llm.ragged import bounds_of, from_lists, run_bounds, to_lists, to_strings
 from wardlake.llm.rans import RansCodec, scale_counts
 from wardlake.llm.tokens import ID_TYPE, Vocabulary
-from wardlake.operators.ordering import with_offsets
+from wardlake.operators.ordering import ROW_BITS, with_offsets
 from wardlake.runtime import files
 from wardlake.runtime.scratch import scratch_scope
 
@@ -32,9 +33,16 @@ BLOCK_TOKENS = 1 << 19
 _CONTENTS = "doc_ids ARRAY<BIGINT>, lengths ARRAY<INT>, payload BINARY"
 
 
+def _stretches(batches: Batches, tokens: int) -> Batches:
+    """Cut batches between documents into stretches of about this many ids."""
+    for docs in batches:
+        bounds = run_bounds(docs["ids"].offsets.to_numpy()[1:] // tokens)
+        yield from (docs[start:end] for start, end in pairwise(bounds))
+
+
 def _plain_blocks(vocabulary: Vocabulary, tokens: int, batches: Batches) -> Iterator[Columns]:
     """Gather whole documents into blocks of ids as narrow as possible, and count the ids."""
-    for docs in gathered(vocabulary.encode(batches), tokens * ID_TYPE.itemsize):
+    for docs in gathered(_stretches(vocabulary.encode(batches), tokens), tokens * ID_TYPE.itemsize):
         ids, bounds = from_lists(docs["ids"])
         counts = np.bincount(ids)
         present = np.flatnonzero(counts)
@@ -65,8 +73,11 @@ def _coded(blocks: DataFrame, frequencies: np.ndarray) -> DataFrame:
             yield columns | {"payload": [codec.encode(ids) for ids in plain]}
 
     ends = {"first_doc_id": F.array_min("doc_ids"), "last_doc_id": F.array_max("doc_ids")}
-    plain_blocks = blocks.drop("present", "counts").sortWithinPartitions("block_no")
-    return map_batches(plain_blocks, encode, f"block_no BIGINT, {_CONTENTS}").withColumns(ends)
+    coded = map_batches(blocks.drop("present", "counts"), encode, f"block_no BIGINT, {_CONTENTS}")
+    # Blocks return to the place of the task that numbered them, so the files' names are in order.
+    task = F.shiftright("block_no", ROW_BITS).cast("int")
+    tasks = 1 + (blocks.agg(F.max(task)).first()[0] or 0)
+    return coded.repartitionById(tasks, task).sortWithinPartitions("block_no").withColumns(ends)
 
 
 def write_archive(
