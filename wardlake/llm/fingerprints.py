@@ -20,7 +20,7 @@ from wardlake.llm.hashing import mix
 from wardlake.llm.simhash import Ballot, bit_rows, close_blocks, count_terms, differing_bits
 from wardlake.llm.tiles import TILE_BYTES, TiledBlocks
 from wardlake.llm.words import normal_words
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import salted_join
 
 BITS = 64
 RADIUS = 3
@@ -130,4 +130,4 @@ def near_groups(
     grouped = distinct.join(_blocks(distinct, radius, tile_bytes).groups(), "id", "left")
     names = grouped.select("fingerprint", F.coalesce("group_id", "id").alias("group_id"))
     rows = fingerprints.select("doc_id", "fingerprint")
-    return lookup_join(rows, names, ["fingerprint"], "left").select(*rows.columns, "group_id")
+    return salted_join(rows, names, ["fingerprint"], "left").select(*rows.columns, "group_id")

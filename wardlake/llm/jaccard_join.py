@@ -27,7 +27,7 @@ from wardlake.llm.ragged import bounds_of, from_lists, owners, ranges, run_bound
 from wardlake.llm.simhash import differing_bits
 from wardlake.llm.tiles import TILE_BYTES, TiledBlocks
 from wardlake.llm.words import split_words
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import salted_join
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -124,7 +124,7 @@ class _Join:
 
     def per_document(self, per_set: DataFrame, name: str) -> DataFrame:
         """Give each document its set's value; without a shingle, it gets its own id."""
-        named = lookup_join(self.profiles, per_set.select("digest", name), ["digest"], "left")
+        named = salted_join(self.profiles, per_set.select("digest", name), ["digest"], "left")
         return named.select("doc_id", "n_shingles", F.coalesce(name, "doc_id").alias(name))
 
 

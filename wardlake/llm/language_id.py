@@ -130,7 +130,8 @@ def _fit_language(idf: np.ndarray, most_centroids: int, sample: pa.Table) -> pa.
     # A text shorter than any seen has a cosine that falls with the root of its length.
     all_bands = np.arange(_DIMENSION_BITS + 1)
     usual = np.interp(all_bands, seen, medians) * 2 ** np.minimum((all_bands - seen[0]) / 2, 0)
-    return pa.table({"lang": sample["lang"][:1], "centroids": [centroids.ravel()], "usual": [usual]})
+    lang = sample["lang"][:1]
+    return pa.table({"lang": lang, "centroids": [centroids.ravel()], "usual": [usual]})
 
 
 def fit_language_model(

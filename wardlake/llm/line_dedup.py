@@ -24,7 +24,7 @@ from wardlake.llm.ragged import from_lists, ranges, sums, to_lists
 from wardlake.llm.simhash import Ballot, bit_rows, close_blocks, count_terms, differing_bits
 from wardlake.llm.tiles import TILE_BYTES, TiledBlocks
 from wardlake.llm.words import normal_words
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import salted_join
 
 MIN_SIMILARITY = 0.8
 # Lines that share four fifths of their words differ in 39 bits on average, unrelated ones in 90.
@@ -55,7 +55,8 @@ def _fingerprint_lines(chunk: pa.RecordBatch) -> Columns:
 def line_fingerprints(texts: DataFrame) -> DataFrame:
     """Return the place, size, digest and SimHash of every line that has a letter or digit."""
     hashes = ", ".join(f"{name} BIGINT" for name in ("digest", *_PARTS))
-    return map_texts(texts, _fingerprint_lines, f"doc_id BIGINT, line_no INT, n_words INT, {hashes}")
+    schema = f"doc_id BIGINT, line_no INT, n_words INT, {hashes}"
+    return map_texts(texts, _fingerprint_lines, schema)
 
 
 def _words_of_wanted_lines(chunk: pa.RecordBatch) -> Columns:
@@ -117,9 +118,9 @@ def _repeated_lines(texts: DataFrame, min_similarity: float, tile_bytes: int) ->
         .select(*_IDENTITY, "first", F.coalesce("group_id", "id").alias("group_id"))
     )
     firsts = repeated.groupBy("group_id").agg(F.min("first").alias("kept"))
-    keepers = lookup_join(repeated, firsts, ["group_id"]).select(*_IDENTITY, "kept")
+    keepers = salted_join(repeated, firsts, ["group_id"]).select(*_IDENTITY, "kept")
     return (
-        lookup_join(lines.select("doc_id", "line_no", *_IDENTITY), keepers, _IDENTITY)
+        salted_join(lines.select("doc_id", "line_no", *_IDENTITY), keepers, _IDENTITY)
         .where(place != F.col("kept"))
         .select("doc_id", "line_no", "kept.doc_id", "kept.line_no")
         .toDF("doc_id", "line_no", "kept_doc_id", "kept_line_no")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.corpus import WORD, beside, distinct_documents, stage, staged, texts_of
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import salted_join
 from wardlake.operators.ordering import with_offsets
 
 MAX_COPIES = 3
@@ -120,7 +120,7 @@ def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
         .groupBy("origin")
         .agg(F.min("step").alias("last_step"), F.max("room").alias("room"))
     )
-    placed = lookup_join(drawn, last_steps, ["origin"], "left")
+    placed = salted_join(drawn, last_steps, ["origin"], "left")
     last_step = F.coalesce("last_step", F.lit(math.inf))
     in_last_step = F.col("step").eqNullSafe(last_step)
     reached = F.sum(size).over(source.orderBy("priority", "doc_id"))
@@ -167,7 +167,7 @@ def plan_mix(
     )
     weighted = sources.join(weights.groupBy(_origin()).agg(weight), "origin", "left")
     targets = _with_targets(stage(weighted.fillna(0, ["weight"])), share, max_copies)
-    rated = lookup_join(sized, _with_tilts(targets, histogram, max_copies), ["origin"])
+    rated = salted_join(sized, _with_tilts(targets, histogram, max_copies), ["origin"])
     planned = _with_copies(rated.withColumn("rate", _rate(max_copies)), seed)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return planned.select(

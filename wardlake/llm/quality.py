@@ -91,7 +91,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
         return F.aggregate(F.transform(starts, own_words), F.lit(0), lambda sum_, own: sum_ + own)
 
-    entries = F.transform(windows, lambda w, start: F.struct(w.alias("words"), start.alias("start")))
+    entries = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
     count = _given(_given(F.sort_array(entries), repeated), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
 

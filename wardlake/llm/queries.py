@@ -45,7 +45,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, having learned from two thirds of them."""
     docs, held_out = read_documents(spark, data_dir), _held_out(folds=3, fold=1)
     found = identify_languages(docs, fit_language_model(docs.where(~held_out)))
-    return found.select("doc_id", held_out, F.col("nearest").alias("lang_pred"), "score", "rejected")
+    predicted = F.col("nearest").alias("lang_pred")
+    return found.select("doc_id", held_out, predicted, "score", "rejected")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the passages of 50 words or more that an earlier document has, and hash what remains."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir))
     spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def archived_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

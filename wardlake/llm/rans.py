@@ -107,7 +107,7 @@ class RansCodec:
         return ids
 
     def decode(self, block: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
-        """Return a block's ids from ``start`` to just before ``stop``, decoding no other segment."""
+        """Return a block's ids from ``start`` to before ``stop``, decoding no other segment."""
         body, trailer = memoryview(block)[:-_TRAILER_BYTES], block[-_TRAILER_BYTES:]
         if len(body) < _HEADER_BYTES or _trailer(body) != trailer:
             raise CorruptBlockError("a block does not match its checksum")

@@ -25,7 +25,7 @@ from wardlake.llm.corpus import distinct_documents, stage, staged, texts_of
 from wardlake.llm.hashing import RunHasher
 from wardlake.llm.ragged import bounds_of, from_lists, owners, ranges, run_bounds, to_lists
 from wardlake.llm.words import Words, split_words
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import salted_join
 from wardlake.operators.ordering import merge_runs
 from wardlake.operators.skew import even_pieces
 
@@ -78,7 +78,7 @@ def _in_several_documents(seeds: DataFrame) -> DataFrame:
     anchors = seeds.groupBy("anchor").agg(
         (F.min("doc_id") < F.max("doc_id")).alias("is_shared"), F.count("*").alias("n_seeds")
     )
-    return lookup_join(seeds, stage(anchors.where("is_shared").drop("is_shared")), ["anchor"])
+    return salted_join(seeds, stage(anchors.where("is_shared").drop("is_shared")), ["anchor"])
 
 
 def _mark_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.batches import Batches, Columns, group_bounds, map_batches, whole_groups
 from wardlake.llm.corpus import stage
 from wardlake.operators.components import connected_components
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import salted_join
 
 TILE_BYTES = 1 << 21
 
@@ -92,7 +92,7 @@ class TiledBlocks:
             self._tiles_for(F.sum("weight")).alias("tiles"), F.count("*").alias("items")
         )
         shared = stage(blocks.where(F.col("items") > 1).drop("items"))
-        self._members = lookup_join(members, shared, ["block"]).withColumn("label", F.col("id"))
+        self._members = salted_join(members, shared, ["block"]).withColumn("label", F.col("id"))
         self._is_split = not shared.where(F.col("tiles") > 1).isEmpty()
         self._items = stage(describe(self._members.select("id").distinct()))
 
@@ -158,7 +158,7 @@ class TiledBlocks:
         )
         outer, is_outsider = F.col("outer_tiles"), F.col("label") != F.col("main_label")
         return _seats(
-            lookup_join(split, blocks.where(outer > 0), ["block"]),
+            salted_join(split, blocks.where(outer > 0), ["block"]),
             F.when(is_outsider, _tile_no("outer_tiles")).otherwise(outer + _tile_no("main_tiles")),
             F.when(is_outsider, outer + F.col("main_tiles")).otherwise(outer),
         )

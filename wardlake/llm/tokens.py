@@ -69,7 +69,7 @@ def _can_cut(definition: str) -> bool:
 
 
 def _byte_symbols() -> str:
-    """Return each byte's symbol in a byte-level vocabulary: itself if visible, else one past 255."""
+    """Return each byte's symbol in a byte-level vocabulary: itself if visible, else a spare."""
     visible, spare = set(ByteLevel.alphabet()), count(256)
     return "".join(chr(byte if chr(byte) in visible else next(spare)) for byte in range(256))
 
@@ -81,8 +81,8 @@ def _encode_pieces(tokenizer: Tokenizer, pieces: pa.Array, is_byte_level: bool)
     spelled = codecs.charmap_decode(data, "strict", symbols)[0]
     is_word = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
     ids, ends = array("I"), array("q", [0])
-    for (start, end), is_plain in zip(pairwise(bounds.tolist()), (is_word & is_byte_level).tolist()):
-        if is_plain:
+    for (start, end), is_plain in zip(pairwise(bounds.tolist()), is_word.tolist()):
+        if is_plain and is_byte_level:
             ids.fromlist([token.id for token in merge(spelled[start:end])])
         else:
             piece = str(data[start:end], "utf-8")

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import Batches, Columns, map_batches, map_texts, text_chunks
+from wardlake.llm.batches import Batches, Columns, map_batches, text_chunks
 from wardlake.llm.corpus import stage, texts_of
 from wardlake.llm.hashing import hash_bytes, mix
 from wardlake.llm.ragged import bounds_of, from_strings, owners, sums, to_lists, to_strings
