@@ -1,10 +1,11 @@
 """Removing the lines that repeat an earlier line of the corpus, exactly or nearly.
 
-Lines are normalised, and equal ones are reduced to one *variant*. Each variant gets a 192-bit
-SimHash of its distinct words, cut into six blocks of 32 bits: wide enough to keep unrelated lines
-apart among hundreds of billions. Variants that share a block and have close fingerprints are
-candidates, which by the pigeonhole principle includes all that differ in at most five bits. Edit
-similarity decides, and each connected group keeps its first occurrence.
+Lines are normalised, and equal ones are reduced to one *variant*. Each variant gets a SimHash of six
+32-bit blocks, wide enough to keep unrelated lines apart among hundreds of billions. All of its
+words vote on four blocks, and only its first or its last words on the other two, because one word
+moves too many bits of a short line. By the pigeonhole principle, two variants share a block if they
+differ in at most five bits, or in one of ten or more words. Those that share one and have close
+fingerprints are verified by edit similarity, and each connected group keeps its first occurrence.
 """
 
 from fractions import Fraction
@@ -20,7 +21,7 @@ from wardlake.llm.batches import Columns, map_texts
 from wardlake.llm.corpus import beside, distinct_documents, stage, staged, texts_of
 from wardlake.llm.edit_distance import edit_distance
 from wardlake.llm.hashing import mix
-from wardlake.llm.ragged import from_lists, ranges, sums, to_lists
+from wardlake.llm.ragged import bounds_of, from_lists, ranges, sums, to_lists
 from wardlake.llm.simhash import Ballot, bit_rows, close_blocks, count_terms, differing_bits
 from wardlake.llm.tiles import TILE_BYTES, TiledBlocks
 from wardlake.llm.words import normal_words
@@ -30,11 +31,25 @@ MIN_SIMILARITY = 0.8
 # Lines that share four fifths of their words differ in 39 bits on average, unrelated ones in 90.
 MAX_DISTANCE = 48
 
+# An end has the most of these words that fit a line twice. So few sizes rarely change by an edit.
+_END_WORDS = (5, 8, 16)
 _PARTS = ("bits_0", "bits_1", "bits_2")
 # A hash of the words in order, and 64 further bits that depend on all of them.
 _IDENTITY = ("digest", _PARTS[0])
 
 
+def _ends_part(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Let each line's first words vote on one half of 64 bits, and its last words on the other."""
+    counts = np.diff(bounds)
+    lengths = np.minimum(counts, _END_WORDS[0])
+    for length in _END_WORDS[1:]:
+        lengths[counts >= 2 * length] = length
+    ballot = Ballot(np.ones(lengths.sum(), np.int64), bounds_of(lengths))
+    head = ballot.vote(hashes[ranges(bounds[:-1], lengths)])
+    tail = ballot.vote(hashes[ranges(bounds[1:] - lengths, lengths)])
+    return head & ~0xFFFFFFFF | tail & 0xFFFFFFFF
+
+
 def _fingerprint_lines(chunk: pa.RecordBatch) -> Columns:
     lines = pc.split_pattern(chunk["text"], "\n")
     line_counts = lines.value_lengths().to_numpy()
@@ -42,12 +57,13 @@ def _fingerprint_lines(chunk: pa.RecordBatch) -> Columns:
     hashes = words.hashes()
     terms, _, bounds = count_terms(hashes, words.bounds)
     ballot = Ballot(np.ones_like(terms), bounds)
+    parts = ballot.vote(mix(terms)), ballot.vote(mix(~terms)), _ends_part(hashes, words.bounds)
     columns = {
         "doc_id": np.repeat(chunk["doc_id"].to_numpy(), line_counts),
         "line_no": ranges(0, line_counts),
         "n_words": words.counts,
         "digest": sums(mix(hashes + ranges(0, words.counts)), words.bounds),
-        **{part: ballot.vote(mix(terms | number << 32)) for number, part in enumerate(_PARTS)},
+        **dict(zip(_PARTS, parts)),
     }
     return {name: values[words.counts > 0] for name, values in columns.items()}
 
