@@ -29,7 +29,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, recount ``n_chars``, and drop a document only if all its words went."""
+    """Remove repeated lines, recount ``n_chars``, and drop the documents that lose all words."""
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("given")))
     is_changed = F.size("removed_lines") > 0
     rewritten = F.col("given").withField("text", F.col("text"))
