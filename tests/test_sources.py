@@ -9,6 +9,9 @@ from tests.support import brute_force
 from tests.support.awkward import result_page
 from tests.support.tables import assert_rows, at, table
 from wardlake.plans.ingest import load_allowlist
+from wardlake.plans.responses import quarantine_failed_responses
+from wardlake.plans.streams import stream_unpack_responses
+from wardlake.sinks.store import Store
 from wardlake.sources import lists, responses
 from wardlake.sources.dataset import Dataset
 from wardlake.sources.landing import Landing
@@ -33,6 +36,9 @@ OUTCOMES = {
     GOOD.replace('"', "'"): "malformed",
     GOOD.replace("A1", "A\\q"): "malformed",
     GOOD.replace('"A1"', "NaN"): "malformed",
+    GOOD.replace('"A1"', "01.5"): "malformed",
+    GOOD.replace('"A1"', "{1.5: 2}"): "malformed",
+    GOOD.replace('"code": 0', '"code": 0.5'): "refused",
     GOOD.replace('"code": 0', '"code": "0"'): "refused",
     GOOD.replace('"code": 0', '"code": false'): "refused",
     GOOD.replace('"code": 0', '"Code": 0'): "refused",
@@ -70,6 +76,46 @@ def test_values_of_any_json_type_become_text(spark):
     )
 
 
+@pytest.mark.parametrize(
+    ("feed", "envelope", "keys"),
+    [
+        ("alert", '{"code": 0e3, "data": {"data": [%s]}}', responses.ALERT_KEYS),
+        ("audit", '{"data": {"data": [%s]}, "code": 0}', responses.AUDIT_KEYS),
+        ("sensor", '{"desc": "update success", "list": [%s]}', responses.SENSOR_KEYS),
+    ],
+)
+def test_numbers_come_back_as_they_were_written(spark, feed, envelope, keys):
+    numbers = ["116.40", "0.00050", "1e3", "12345678.90", "-0", "-1.5E+07", "9" * 40]
+    values = {text: text for text in [*numbers, '{"a":[1.50,2]}']}
+    values |= {json.dumps(text): text for text in [": 1.50,", '{"a": 1.50}', "\\" * 50_001]}
+    listed = ",".join(f'{{"{keys["src_ip"]}" :\n{value} }}' for value in values)
+    landed = table(spark, "feed_responses", [(1, feed, at("10:00"), envelope % listed)])
+    assert_rows(unpack(landed, feed).select("record_no", "src_ip"), enumerate(values.values(), 1))
+
+
+@pytest.mark.parametrize("job", [quarantine_failed_responses, stream_unpack_responses])
+def test_empty_and_misnamed_files_reach_the_quarantine(spark, tmp_path, job):
+    folder = tmp_path / "responses"
+    folder.mkdir()
+    (folder / "alert-100-1.json").touch()
+    for name in ("Alert-100-2.json", "alert-1706608800000-3.json", "alert-100-4.json", "alert"):
+        (folder / name).write_text(GOOD)
+    store = Store(spark, str(tmp_path / "out"))
+    job(spark, str(tmp_path), output=store.root)
+    (folder / "audit-400-5.json").touch()
+    job(spark, str(tmp_path), output=store.root)
+    assert_rows(
+        store.failed_responses.read().selectExpr("greatest(response_id, 0)", "feed", "reason"),
+        [
+            (1, "alert", "empty"),
+            (2, "Alert", "unknown_feed"),
+            (0, "alert-1706608800000-3.json", "bad_name"),
+            (0, "alert", "bad_name"),
+            (5, "audit", "empty"),
+        ],
+    )
+
+
 def test_response_files_read_the_same_as_a_batch_and_as_a_stream(spark, tmp_path):
     folder = tmp_path / "responses"
     folder.mkdir()

@@ -1,6 +1,7 @@
 """The folder in which the feeds' records land. Batch and streaming jobs read the same files."""
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from wardlake import schemas
 from wardlake.operators.keys import stack
 from wardlake.runtime import files
+from wardlake.runtime.session import empty_table
 from wardlake.runtime.threads import run_together
 from wardlake.sinks.batches import write_once
-from wardlake.sources.responses import read_response_files
+from wardlake.sources.responses import FILES_OF_ANY_AGE, empty_response_files, read_response_files
 
 _TABLES = {
     schemas.ALERT: "alert_feed",
@@ -21,6 +23,7 @@ _TABLES = {
     schemas.SENSOR: "sensor_feed",
     schemas.RAW_RESPONSES: "feed_responses",
 }
+_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 @dataclass(frozen=True)
@@ -48,14 +51,34 @@ class Landing:
         reader = self.spark.read.schema(schemas.LANDED[feed])
         return reader.parquet(self._table(feed), recursiveFileLookup=True)
 
+    def _watch(self, feed: str, file_format: str, schema: str) -> DataFrame:
+        # Unlike a plain path, a pattern may match a single file, or nothing yet.
+        pattern = f"{self.path}/{{{_TABLES[feed]}}}.parquet"
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **FILES_OF_ANY_AGE)
+        return reader.load(pattern, file_format, schema)
+
     def stream(self, feed: str) -> DataFrame:
         """Read a feed's records as they land, starting with those that are there."""
         if folder := self._json_folder(feed):
             return read_response_files(self.spark, folder, stream=True)
-        # Unlike a plain path, a pattern may match a single file, or nothing yet.
-        pattern = f"{self.path}/{{{_TABLES[feed]}}}.parquet"
-        reader = self.spark.readStream.schema(schemas.LANDED[feed])
-        return reader.parquet(pattern, recursiveFileLookup=True)
+        return self._watch(feed, "parquet", schemas.LANDED[feed])
+
+    def stream_files(self, feed: str) -> DataFrame:
+        """Return the ``path`` and ``length`` of a feed's files as they land, unopened."""
+        return self._watch(feed, "binaryFile", _FILES).select("path", "length")
+
+    def read_files(self, feed: str, paths: Sequence[str]) -> DataFrame:
+        """Read the records in some of a feed's files."""
+        schema = schemas.LANDED[feed]
+        if not paths:
+            return empty_table(self.spark, schema)
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+        return self.spark.read.schema(schema).parquet(*literal, recursiveFileLookup=True)
+
+    def with_empty_files(self, responses: DataFrame) -> DataFrame:
+        """Add to a batch of streamed responses those that were saved as files of zero bytes."""
+        folder = self._json_folder(schemas.RAW_RESPONSES)
+        return responses.union(empty_response_files(self.spark, folder)) if folder else responses
 
     def deliver(self, feeds: Mapping[str, DataFrame], delivery_no: int) -> None:
         """Land each feed's records so that a stream sees them all at once. A number lands once."""

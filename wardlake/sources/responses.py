@@ -4,6 +4,7 @@ A response is an envelope with a status and a list of records. One that failed g
 it is reported with a reason, so that its poll can be fetched again.
 """
 
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from wardlake import schemas
 from wardlake.functions.columns import once
 from wardlake.functions.times import as_utc_text, parse_time
 from wardlake.functions.web import status_number
+from wardlake.runtime import files
 
 # The JSON key of each column, as the devices send it.
 ALERT_KEYS = {
@@ -53,17 +55,37 @@ SENSOR_KEYS = {
 }
 SENSOR_SUCCESS = "update success"
 
-_FILE_NAME = r"\A([a-z]+)-([0-9]{1,11})-([0-9]{1,18})\.json\z"
+# By default a stream ignores the files that are dated a week before the newest that it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "1000000d"}
+
+_FILE_NAME = r"\A(.*)-([0-9]{1,11})-([0-9]{1,18})\.json\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
 
+# The parser would respell a number such as 1.50 or 1e3. It gets such a number as a marked text.
+_NUMBER_MARK = f"number-{secrets.token_hex(8)}:"
+_JSON_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_INTEGER = r"(?:0|-?[1-9][0-9]*+)(?![.eE])"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*[,}\]])"
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_TEXT}|{_JSON_INTEGER})*+)({_JSON_NUMBER})'
+_MARKED_NUMBER = rf'\A{_NUMBER_MARK}(.*)|"{_NUMBER_MARK}([^"]*)"'
+
 
 def _is_number_zero(status: Column) -> Column:
     is_number = F.schema_of_variant(status).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return is_number & (F.try_variant_get(status, "$", "double") == 0)
+    is_marked_zero = F.try_variant_get(status, "$", "string").rlike(
+        rf"\A{_NUMBER_MARK}-?[0.]+(?:[eE]|\z)"
+    )
+    return is_marked_zero | is_number & (F.try_variant_get(status, "$", "double") == 0)
+
+
+def _as_written(value: Column) -> Column:
+    """Restore the numbers in a value, which is one or is an object or array that holds some."""
+    unmarked = F.regexp_replace(value, _MARKED_NUMBER, "$1$2")
+    return F.when(value.contains(_NUMBER_MARK), unmarked).otherwise(value)
 
 
 def _reports_success(status: Column) -> Column:
@@ -106,21 +128,45 @@ _ENVELOPES = {
 }
 
 
+def _file_name(path: str) -> Column:
+    return F.substring_index(path, "/", -1).alias("name")
+
+
+def _as_responses(named: DataFrame, body: Column) -> DataFrame:
+    name = F.col("name")
+    feed, poll, number = (
+        F.when(name.rlike(_FILE_NAME), F.regexp_extract(name, _FILE_NAME, group))
+        for group in (1, 2, 3)
+    )
+    negative_hash = F.xxhash64(name).bitwiseOR(-(2**63))
+    return named.select(
+        F.coalesce(number.cast("bigint"), negative_hash).alias("response_id"),
+        F.coalesce(feed, name).alias("feed"),
+        F.timestamp_seconds(poll.cast("bigint")).alias("polled_at"),
+        body.alias("response_body"),
+    )
+
+
+def empty_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the responses that were saved as files of zero bytes. No file is opened for this."""
+    filled = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    listed = files.listed_files(filled).select(_file_name("path"))
+    empty = listed.join(filled.select(_file_name("_metadata.file_path")), "name", "left_anti")
+    return _as_responses(empty, F.lit(""))
+
+
 def read_response_files(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
     """Read responses saved one per file as ``<feed>-<poll in epoch seconds>-<id>.json``.
 
-    Spark never sees a file of zero bytes, so a poll without an answer is saved as one line feed.
+    A file named otherwise has that name as its feed, a negative id and no poll. A lone line feed is
+    an empty response. A stream has no rows for the :func:`empty_response_files`, so its job must
+    add them to its batches.
     """
-    reader = spark.readStream if stream else spark.read
-    name = F.col("_metadata.file_name")
+    reader = spark.readStream.options(**FILES_OF_ANY_AGE) if stream else spark.read
     bodies = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    feed, poll, response_id = (F.regexp_extract(name, _FILE_NAME, group) for group in (1, 2, 3))
-    return bodies.where(name.rlike(_FILE_NAME)).select(
-        response_id.cast("bigint").alias("response_id"),
-        feed.alias("feed"),
-        F.timestamp_seconds(poll.cast("bigint")).alias("polled_at"),
-        F.when(F.col("value") == "\n", "").otherwise(F.col("value")).alias("response_body"),
-    )
+    body = F.when(F.col("value") == "\n", "").otherwise(F.col("value"))
+    filled = _as_responses(bodies.select(_file_name("_metadata.file_path"), "value"), body)
+    return filled if stream else filled.union(empty_response_files(spark, folder))
 
 
 def _parse_sealed(*fields: str) -> Column:
@@ -129,7 +175,8 @@ def _parse_sealed(*fields: str) -> Column:
     Spark's parser stops after the first JSON value, so it would not notice text that follows it.
     The seal is the body's own hash, so no body can forge it.
     """
-    parts = F.lit('{"items":['), "response_body", F.lit(',{"_seal":'), "seal", F.lit("}]}")
+    body = F.regexp_replace("response_body", _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    parts = F.lit('{"items":['), body, F.lit(',{"_seal":'), "seal", F.lit("}]}")
     item = ", ".join([*fields, "_seal STRING"])
     schema = f"items ARRAY<STRUCT<{item}>>, damage STRING"
     return F.from_json(F.concat(*parts), schema, _STRICT_JSON)
@@ -148,7 +195,8 @@ def _good_records(feed: str) -> Column:
     for key in envelope.list_path:
         listed = listed[key]
     is_good = (
-        _is_whole(f"parsed.{feed}")
+        F.col("polled_at").isNotNull()
+        & _is_whole(f"parsed.{feed}")
         & envelope.is_success(content[envelope.status_key])
         & F.forall(listed, F.isnotnull)
     )
@@ -158,7 +206,8 @@ def _good_records(feed: str) -> Column:
 def _failure_reason(feeds: Sequence[str]) -> Column:
     body = F.col("response_body")
     reason = (
-        F.when(~F.col("feed").isin(*feeds), "unknown_feed")
+        F.when(F.isnull("polled_at"), "bad_name")
+        .when(~F.col("feed").isin(*feeds), "unknown_feed")
         .when(body.isNull() | (body == ""), "empty")
         .when(~_is_whole("reparsed"), "malformed")
     )
@@ -173,7 +222,7 @@ def open_responses(responses: DataFrame, feed: str | None = None) -> DataFrame:
     """Parse the responses of one feed, or of all. Each gives one row, however often it landed.
 
     A good one has its records in the column named after its feed. A failed one keeps its body and
-    gets a ``reason``: the first that applies of unknown_feed, empty, malformed, refused, no_list.
+    gets a ``reason``: the first of bad_name, unknown_feed, empty, malformed, refused and no_list.
     """
     envelopes = {feed: _ENVELOPES[feed]} if feed else _ENVELOPES
     parsed = [
@@ -215,7 +264,9 @@ def records(opened: DataFrame, feed: str, zone: str = "UTC") -> DataFrame:
     """
     listed = opened.select("response_id", "polled_at", F.posexplode(feed).alias("place", "record"))
     record_no = (F.col("place") + 1).alias("record_no")
-    rows = listed.select("response_id", record_no, "polled_at", "record.*")
+    names = _ENVELOPES[feed].record_keys
+    fields = (_as_written(F.col("record")[name]).alias(name) for name in names)
+    rows = listed.select("response_id", record_no, "polled_at", *fields)
     return rows if zone == "UTC" else rows.withColumn("event_time", as_utc_text("event_time", zone))
 
 

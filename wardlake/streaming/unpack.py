@@ -50,9 +50,11 @@ class UnpackResponsesJob(StreamJob):
         """Unpack the responses that no earlier batch had."""
         earlier = self._unpacked.read().where(F.col("batch_id") < batch_id)
         last_no = earlier.agg(F.max("response_no")).first()[0] or 0
-        fresh = materialize(unseen(open_responses(batch), earlier, ["response_id"]))
+        opened = open_responses(self.landing.with_empty_files(batch))
+        fresh = materialize(unseen(opened, earlier, ["response_id"]))
+        named = fresh.dropna(subset=["polled_at"])
         numbered = materialize(
-            number_rows(fresh, ["feed"], ["polled_at", "response_id"], "response_no").withColumns(
+            number_rows(named, ["feed"], ["polled_at", "response_id"], "response_no").withColumns(
                 {"response_no": F.col("response_no") + last_no, "batch_id": F.lit(batch_id)}
             )
         )
