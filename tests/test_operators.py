@@ -14,7 +14,7 @@ from tests.support import brute_force
 from tests.support.tables import assert_rows, at, table, tuples
 from wardlake.operators import ordering, timeline
 from wardlake.operators.components import connected_components
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import lookup_join, salted_join
 from wardlake.operators.keys import narrowed, unseen
 from wardlake.operators.networks import cidr_cover, flag_allowlisted
 from wardlake.operators.similarity import similar_sets
@@ -60,26 +60,42 @@ def test_time_range_refuses_hours_that_are_no_whole_number(hours):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_join(large_spark, how):
+@pytest.mark.parametrize("join", [salted_join, lookup_join])
+def test_a_join_for_hot_keys_equals_a_plain_join(large_spark, join, how):
     rows = table(large_spark, EVENTS, skewed_events(300, seed=1))
     lookup = table(large_spark, "key STRING, n INT", [("hot", 1), ("hot", 2), ("a", 3), (None, 4)])
-    assert_rows(lookup_join(rows, lookup, ["key"], how), tuples(rows.join(lookup, "key", how)))
+    assert_rows(join(rows, lookup, ["key"], how), tuples(rows.join(lookup, "key", how)))
 
 
 def test_salted_join_spreads_a_hot_key_even_if_the_key_types_differ(large_spark):
     rows = large_spark.range(4000).withColumn("key", F.lit(7).cast("bigint"))
-    joined = lookup_join(rows, table(large_spark, "key INT", [(7,)]), ["key"])
+    joined = salted_join(rows, table(large_spark, "key INT", [(7,)]), ["key"])
     assert joined.count() == 4000
     assert largest_task_share(joined) < 0.5
 
 
 def test_salted_join_spreads_exact_copies_of_one_row(large_spark):
     copies = large_spark.range(4000, numPartitions=40).select(F.lit("same").alias("key"))
-    joined = lookup_join(copies, table(large_spark, "key STRING", [("same",)]), ["key"])
+    joined = salted_join(copies, table(large_spark, "key STRING", [("same",)]), ["key"])
     assert joined.count() == 4000
     assert largest_task_share(joined) < 0.5
 
 
+def test_a_lookup_join_is_split_even_between_aggregations_on_its_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    rows = session.range(4000, numPartitions=8).withColumn("key", F.floor(F.col("id") / 3990))
+    lookup = session.range(9).groupBy(F.col("id").cast("int").alias("key")).count()
+    joined = lookup_join(rows, lookup, ["key"])
+    assert largest_task_share(joined.where(F.col("id") >= F.col("count"))) < 0.5
+    totals = joined.groupBy("key").agg(F.max("id"))
+    assert sorted(totals.collect()) == [(0, 3989), (1, 3999)]
+    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hot_keys_are_those_that_would_fill_a_task(spark):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     hot = find_hot_keys(rows)
@@ -103,6 +119,21 @@ def test_unseen_finds_stored_keys_with_and_without_a_broadcast(
     assert_rows(unseen(large_spark.range(0), stored, ["id"]), [])
 
 
+def test_keys_are_found_even_if_they_form_too_many_ranges_to_list(large_spark):
+    stored = large_spark.range(5000).select(F.md5(F.col("id").cast("string")).alias("key"))
+    batch = stored.where(F.col("key").rlike("^[1e]"))
+    assert_rows(narrowed(stored, batch, ["key"]), tuples(batch))
+
+
+def test_offsets_and_sequence_numbers_run_through_all_tasks(large_spark):
+    rows = large_spark.range(1000).repartition(5)
+    offsets = ordering.with_offsets(rows, ["id"], F.col("id"), "before")
+    assert_rows(offsets, [(n, sum(range(n))) for n in range(1000)])
+    numbered, count = ordering.in_sequence(rows, ["id"], "number", first=2**31 - 500)
+    assert count == 1000
+    assert_rows(numbered, [(n, 2**31 - 500 + n) for n in range(1000)])
+
+
 def test_slices_are_even_although_one_second_holds_a_third_of_the_rows(spark):
     events = table(spark, EVENTS, skewed_events(3000, seed=2))
     order = ["event_time", "row_id"]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import assert_rows, at, stored, table, text_of, tuples, write_dataset
+from tests.support.work import rows_read_by
 from wardlake.plans.store import verify_store
 from wardlake.runtime import files
 from wardlake.runtime.scratch import materialize, scratch_scope, shared_folder
@@ -28,13 +29,13 @@ def names_in(folder):
 def test_appends_add_only_new_keys_in_order_of_arrival_and_by_date(spark, tmp_path):
     attacks = Store(spark, str(tmp_path)).attacks
     attacks.import_history(table(spark, "stored_attacks", [stored(None, event_id="a", row_id=900)]))
-    arrivals = [
+    delivered = [
         ("a", at("09:00"), 1, at("09:00")),
         ("c", at("10:05"), 2, at("23:59:59", -1)),
         ("b", at("10:00"), 3, at("00:00")),
     ]
     for _ in range(2):
-        attacks.append_new(table(spark, ARRIVALS, arrivals))
+        attacks.append_new(table(spark, ARRIVALS, delivered))
     assert tuples(attacks.read().orderBy("row_id").select("event_id", "run_no", "event_date")) == [
         ("a", 0, None),
         ("b", 1, date(2024, 1, 30)),
@@ -43,6 +44,70 @@ def test_appends_add_only_new_keys_in_order_of_arrival_and_by_date(spark, tmp_pa
     assert "event_date=2024-01-29" in names_in(tmp_path / "attacks/generation-0")
 
 
+def arrivals(spark, *ids):
+    return table(spark, ARRIVALS, [(id_, at("10:00"), n, at("10:00")) for n, id_ in enumerate(ids)])
+
+
+def stop(*_):
+    raise InterruptedError
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_row_ids_grow_by_the_rows_appended(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    attacks, ids = Store(spark, str(tmp_path)).attacks, [f"e{99 - n}" for n in range(60)]
+    for count in (10, 20, 20, 30, 40, 50, 60):
+        attacks.append_new(arrivals(spark, *ids[:count]))
+    assert_rows(attacks.read().select("row_id", "event_id"), enumerate(ids, start=1))
+
+
+def test_a_small_batch_reads_few_stored_keys_despite_old_and_junk_ids(large_spark, tmp_path):
+    attacks, count = Store(large_spark, str(tmp_path)).attacks, 1_000_000
+    event_id = "if(id % 997 = 5, md5(string(id)), format_string('A%09d', id)) AS event_id"
+    history = large_spark.range(count).selectExpr(event_id, "id AS row_id")
+    attacks.import_history(history.withColumn("event_time", F.lit(at("09:00"))))
+    attacks.append_new(arrivals(large_spark, "A001000000"))
+
+    batch = arrivals(large_spark, "A000000007", "~junk", "A001000000", "A001000001")
+    assert rows_read_by(large_spark, lambda: attacks.append_new(batch, batch)) < count / 10
+    added = attacks.read().where("run_no > 0").select("row_id", "event_id")
+    assert_rows(added, enumerate(["A001000000", "~junk", "A001000001"], start=count))
+
+
+@pytest.mark.parametrize("rows_were_written", [False, True])
+def test_the_key_index_recovers_from_a_stop_during_an_append(
+    large_spark, tmp_path, monkeypatch, rows_were_written
+):
+    stopped = Store(large_spark, str(tmp_path)).attacks
+    stopped.append_new(arrivals(large_spark, "a"))
+    write = stopped._write if rows_were_written else stop
+    monkeypatch.setattr(stopped, "_write", lambda *args: stop(write(*args)))
+    with pytest.raises(InterruptedError):
+        stopped.append_new(arrivals(large_spark, "a", "b"))
+
+    attacks = Store(large_spark, str(tmp_path)).attacks
+    for _ in range(2):
+        attacks.append_new(arrivals(large_spark, "a", "b", "c"))
+    assert tuples(attacks.read().orderBy("row_id").select("event_id")) == [("a",), ("b",), ("c",)]
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_archived_rows_move_once_and_are_not_stored_again(request, tmp_path, monkeypatch, session):
+    spark = request.getfixturevalue(session)
+    stopped, attacks = (Store(spark, str(tmp_path)).attacks for _ in range(2))
+    attacks.append_new(arrivals(spark, "live", "old"))
+    monkeypatch.setattr(stopped, "replace", stop)
+    with pytest.raises(InterruptedError):
+        stopped.move_to_archive(stopped.read().where("event_id = 'old'"))
+    for _ in range(2):
+        attacks.move_to_archive(attacks.read().where("event_id = 'old'"))
+
+    attacks.append_new(arrivals(spark, "old", "new"))
+    assert_rows(attacks.read().select("event_id", "row_id"), [("live", 1), ("new", 3)])
+    assert_rows(attacks.archive.read().select("event_id", "row_id"), [("old", 2)])
+    assert len(attacks.superseded()) == 1
+
+
 def test_an_append_does_not_commit_the_files_of_a_killed_one(spark, tmp_path):
     numbers = Table(spark, str(tmp_path), "id BIGINT", ["id"])
     numbers.append(spark.range(3))

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import groupby, takewhile
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +11,11 @@ from pyspark.sql import functions as F
 from wardlake.runtime.scratch import materialize
 from wardlake.runtime.sizes import estimated_bytes, fits_broadcast
 
-# The hashes of this many keys take about 200 MB as a broadcast.
-MAX_BROADCAST_KEYS = 5_000_000
+# The hashes of this many keys take about 40 MB as a broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+_MAX_RANGES = 128
+# Keys form a range if they differ only in so many last characters; the first makes one of all.
+_RANGE_WIDTHS = (1 << 30, 9, 7, 5, 3)
 # Broadcasting a key costs about as much as shuffling this many bytes of stored keys.
 _BROADCAST_COST_BYTES = 50
 
@@ -48,16 +53,33 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
 
 
+def _key_ranges(batch: DataFrame, key: str) -> tuple[Column, int]:
+    """Return a test for a few tight ranges that hold all of a batch's keys, and its row count."""
+    text, width = F.col(key).cast("string"), F.col("width")
+    limit = _MAX_RANGES * len(_RANGE_WIDTHS) + 1
+    found = (
+        batch.withColumn("width", F.explode(F.lit(list(_RANGE_WIDTHS))))
+        .groupBy(width, F.left(text, F.length(text) - width))
+        .agg(F.min(key).alias("least"), F.max(key).alias("greatest"), F.count("*").alias("rows"))
+        .orderBy(F.desc(width))
+        .take(limit)
+    )
+    coarse_to_fine = (list(ranges) for _, ranges in groupby(found, lambda row: row.width))
+    *_, finest = [], *takewhile(lambda ranges: len(ranges) <= _MAX_RANGES, coarse_to_fine)
+    tests = (F.col(key).between(row.least, row.greatest) for row in finest)
+    return reduce(or_, tests, F.lit(False)), sum(row.rows for row in finest)
+
+
 def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut a large table down, where it is read, to the rows whose key may occur in ``batch``.
 
-    A join with a small batch then doesn't shuffle the whole table. The batch's key range skips row
-    groups if ids grow with time, and its keys' hashes are broadcast if they are few enough.
+    A join with a small batch then doesn't shuffle the whole table. The ranges that the batch's keys
+    form skip the rest of a sorted table, and the keys' hashes are broadcast if they are few enough.
     """
     if fits_broadcast(stored):
         return stored
-    count, least, greatest = batch.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
-    in_range = stored.where(F.col(keys[0]).between(least, greatest))
+    is_in_range, count = _key_ranges(batch, keys[0])
+    in_range = stored.where(is_in_range)
     if count > min(MAX_BROADCAST_KEYS, estimated_bytes(stored) // _BROADCAST_COST_BYTES):
         return in_range
     hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))

@@ -2,15 +2,19 @@
 
 import secrets
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import utc_date
 from wardlake.operators.keys import unseen
+from wardlake.operators.ordering import in_sequence
 from wardlake.runtime import files
 from wardlake.runtime.session import column_types, empty_table
+from wardlake.runtime.sizes import fits_broadcast
 from wardlake.schemas import ARRIVAL_ORDER
+from wardlake.sinks.key_index import KeyIndex
 
 _GENERATION = "generation-"
 _PROVENANCE = "feed STRING, polled_at TIMESTAMP, arrival_seq BIGINT, run_no INT"
@@ -61,8 +65,13 @@ class Table:
     def _generations(self) -> dict[int, str]:
         return files.numbered_folders(self.spark, self.path, _GENERATION)
 
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(folder)
+    def _current(self) -> str:
+        return f"{self.path}/{_GENERATION}{max(self._generations(), default=0)}"
+
+    def _scan(self, *folders: str) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self._schema)
+        return self.spark.read.schema(self._schema).parquet(*folders)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Give rows exactly the table's columns; those they lack are null."""
@@ -74,17 +83,15 @@ class Table:
         )
 
     def _packed(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files; Spark splits a partition that is large."""
-        return self._conform(rows).hint("rebalance", *self._partition_by)
+        """Gather each partition's rows, by key, into few files; Spark splits a large partition."""
+        gathered = self._conform(rows).hint("rebalance", *self._partition_by)
+        return gathered.sortWithinPartitions(*self._partition_by, *self._key)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         # Under the default attempt id, a write would also commit the files that a killed one left.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         rows.write.options(**attempt).parquet(folder, "append", self._partition_by)
 
-    def _write_current(self, rows: DataFrame) -> None:
-        self._write(rows, f"{self.path}/{_GENERATION}{max(self._generations(), default=0)}")
-
     def _next_generation(self) -> str:
         return f"{_GENERATION}{max(self._generations(), default=-1) + 1}"
 
@@ -94,10 +101,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """Return all rows; a table that was never written is empty."""
-        generations = self._generations()
-        if not generations:
-            return empty_table(self.spark, self._schema)
-        return self._scan(generations[max(generations)])
+        return self._scan(*list(self._generations().values())[-1:])
 
     def unseen(self, rows: DataFrame, batch: DataFrame | None = None) -> DataFrame:
         """Keep the rows, unique by key and picked from ``batch``, whose key the table lacks."""
@@ -105,7 +109,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are known to be new, creating the table if it is missing."""
-        self._write_current(self._packed(rows))
+        self._write(self._packed(rows), self._current())
 
     def append_new(self, rows: DataFrame, batch: DataFrame | None = None) -> None:
         """Add the :meth:`unseen` rows. Repeating the call, also after a stop, doubles nothing."""
@@ -126,8 +130,7 @@ class Table:
             return self.read() if self.exists() or if_missing is None else self._conform(if_missing)
 
         with files.publish(self.spark, self.path, self._next_generation()) as draft:
-            packed = self._packed(original())
-            self._write(packed.sortWithinPartitions(*self._partition_by, *self._key), draft.path)
+            self._write(self._packed(original()), draft.path)
             if not _same_rows(original(), self._scan(draft.path)):
                 raise CopyMismatchError(f"{self.path} changed while it was being compacted")
 
@@ -139,37 +142,72 @@ class Table:
 class EventTable(Table):
     """Events, unique by ``event_id`` and laid out by UTC ``event_date``.
 
-    ``row_id`` grows in order of insertion. Each appended row also keeps the feed, poll and arrival
-    that brought it and the run that wrote it; imported rows have only run 0.
+    ``row_id`` counts up in order of insertion. Each appended row also keeps the feed, poll and
+    arrival that brought it and the run that wrote it; imported rows have only run 0. Rows that were
+    moved to the ``archive`` still count as stored. Once the ids are too many to broadcast, they are
+    looked up in a :class:`KeyIndex`, and an append neither lists nor opens the stored rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        columns = f"{schema}, {_PROVENANCE}, event_date DATE"
-        super().__init__(spark, path, columns, ["event_id"], ["event_date"])
+        layout = f"{schema}, {_PROVENANCE}, event_date DATE", ["event_id"], ["event_date"]
+        super().__init__(spark, path, *layout)
+        self.archive = Table(spark, f"{path}/archive", *layout)
         self.run_no = 1
-        self._last_row_id = 0
+        self._indexes: dict[str, KeyIndex] = {}
+
+    def ever_stored(self) -> DataFrame:
+        """Return the live rows and the archived ones."""
+        live = self.read()
+        return live.unionByName(self.archive.read()) if self.archive.exists() else live
+
+    def _index(self) -> KeyIndex | None:
+        """Return the current generation's index, unless the table is too small to need one."""
+        if not self.exists():
+            return None
+        path = f"{self._current()}/_keys"
+        index = self._indexes.setdefault(path, KeyIndex(self.spark, path, self.ever_stored))
+        is_used = index.exists() or not fits_broadcast(self.ever_stored().select(self._key))
+        return index if is_used else None
 
     def import_history(self, rows: DataFrame) -> None:
         """Start the table from rows stored elsewhere, unchanged, unless it already exists."""
         if not self.exists():
             self.replace(as_history(rows))
 
-    def _next_row_id(self) -> int:
-        """Look only above the last id found, so that Parquet statistics skip the older files."""
-        if self.exists():
-            newer = self.read().where(F.col("row_id") > self._last_row_id)
-            self._last_row_id = newer.agg(F.max("row_id")).first()[0] or self._last_row_id
-        return self._last_row_id + 1
+    def has_history(self) -> bool:
+        """Tell whether the table was started from rows stored elsewhere."""
+        return not self.ever_stored().where(F.col("run_no") == 0).isEmpty()
+
+    def unseen(self, rows: DataFrame, batch: DataFrame | None = None) -> DataFrame:
+        """Keep the events, unique and picked from ``batch``, that were never stored."""
+        if not self.exists():
+            return rows
+        index = self._index()
+        return unseen(rows, index.keys() if index else self.ever_stored(), self._key, batch)
+
+    def _last_row_id(self) -> int:
+        if not self.exists():
+            return 0
+        return self.ever_stored().agg(F.max("row_id")).first()[0] or 0
 
     def append(self, rows: DataFrame) -> None:
         """Add new events, numbering them in arrival order after all stored ones."""
-        # The sort is total, so a retried task numbers its rows the same way. Since arrival
-        # follows event time closely, it also leaves each task with few dates to write.
-        numbered = rows.orderBy(*arrival_order(rows), "event_id").withColumns(
-            {
-                "row_id": self._next_row_id() + F.monotonically_increasing_id(),
-                "run_no": F.lit(self.run_no),
-                "event_date": utc_date("event_time"),
-            }
-        )
-        self._write_current(self._conform(numbered))
+        index = self._index()
+        last = index.last_row_id() if index else self._last_row_id()
+        order = [*arrival_order(rows), "event_id"]
+        needed = [name for name in rows.columns if name in (*order, *column_types(self._schema))]
+        numbered, count = in_sequence(rows.select(needed), order, "row_id", last + 1)
+        marks = {"run_no": F.lit(self.run_no), "event_date": utc_date("event_time")}
+        events = self._conform(numbered.withColumns(marks))
+        with index.adding(events, last + count) if index and count else nullcontext():
+            self._write(events, self._current())
+
+    def move_to_archive(self, rows: DataFrame) -> None:
+        """Move some of the live rows to the archive, or finish a move that was cut short.
+
+        Rows leave the live table only by being found in the archive, so a stop loses none.
+        """
+        self.archive.append_new(rows, rows)
+        live, archived = self.read(), self.archive.read().select(self._key)
+        if not live.join(archived, self._key, "left_semi").isEmpty():
+            self.replace(live.join(archived, self._key, "left_anti"))
