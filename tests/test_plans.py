@@ -11,7 +11,7 @@ from wardlake.reports.sources import distinct_sources
 from wardlake.sinks.store import Store
 from wardlake.sources.dataset import Dataset
 from wardlake.sources.responses import open_responses, records
-from wardlake.streaming.hourly import HourlyTable
+from wardlake.streaming.hourly import HourlyTable, hours_around
 from wardlake.triage.ingest import first_arrivals
 
 
@@ -38,12 +38,17 @@ def test_a_fetch_window_reaches_the_scan_although_times_are_text(spark, awkward_
     assert len(re.findall(r"PushedFilters: .*LessThan\(event_time,2024-02-04", plan)) == 2
 
 
-def test_stream_state_is_read_only_for_the_hours_asked(spark, awkward_dir, tmp_path, plan_of):
+def test_stream_state_is_read_only_for_the_hours_asked(spark, awkward_dir, tmp_path):
     state = HourlyTable(spark, str(tmp_path), "row_id BIGINT, event_time TIMESTAMP", ["row_id"])
     state.append(Dataset(spark, awkward_dir).attacks())
-    plan = plan_of(state.during({474048, 474049}))
-    assert re.search(r"PartitionFilters: .*event_date", plan)
-    assert re.search(r"PushedFilters: .*In\(event_hour", plan)
+    folders = {file.split("/")[-2] for file in state.during({474048, 474049, 1}).inputFiles()}
+    assert folders == {"event_hour=474048", "event_hour=474049"}
+
+
+def test_a_batch_that_spans_very_many_hours_reads_all_of_them(spark):
+    events = spark.range(3000).selectExpr("timestamp_seconds(id * 3600) AS event_time")
+    assert hours_around(events.where("id = 7"), margin=1) == {6, 7, 8}
+    assert hours_around(events) is None
 
 
 def test_copies_of_an_event_are_dropped_before_the_shuffle(spark, awkward_dir, plan_of):

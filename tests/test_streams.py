@@ -1,7 +1,9 @@
 """Streaming jobs, restarted for every delivery."""
 
+import os
+
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.support.tables import (
     ATTACKER,
@@ -10,18 +12,22 @@ from tests.support.tables import (
     at,
     audit_record,
     run_duckdb,
+    stored,
     table,
     text_of,
     tuples,
 )
+from wardlake.functions.times import DAY
 from wardlake.plans import streams
 from wardlake.plans.cross_check import duckdb_sql
 from wardlake.schemas import FEEDS
 from wardlake.sinks.store import Store
+from wardlake.sources.dataset import Dataset
 from wardlake.sources.landing import Landing
 from wardlake.sources.lists import allowlist_entries
-from wardlake.streaming.attackers import BanPeriodsJob
+from wardlake.streaming.attackers import AttackerUpsertJob, BanPeriodsJob
 from wardlake.streaming.correlate import CorrelateRequestsJob
+from wardlake.streaming.dedupe import DedupeAlertsJob
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.sensor import SensorTriageJob
 from wardlake.streaming.triage import TriageJob
@@ -76,6 +82,72 @@ def test_triage_remembers_one_lookback_of_a_source_that_never_rests(spark, folde
     assert_rows(waiting.select("event_id"), [("22",), ("23",)])
 
 
+@pytest.mark.parametrize("kind", [DedupeAlertsJob, TriageJob])
+def test_a_file_that_is_dated_a_month_back_is_still_processed(folders, tmp_path, kind):
+    job = kind(*folders)
+    deliver(job, {"alert": [alert("a")]})
+    job.landing.deliver({"alert": table(job.spark, "alert_feed", [alert("b", "10:05")])}, 0)
+    for part in tmp_path.glob("landing/alert_feed.parquet/batch=0/part-*"):
+        os.utime(part, (0, part.stat().st_mtime - 30 * DAY))
+    job.catch_up()
+    assert_rows(job.result().select("event_id"), [("a",), ("b",)])
+
+
+def test_requests_that_wait_through_an_alert_outage_are_written_once(spark, folders, tmp_path):
+    job = TriageJob(*folders)
+    for step, polled in enumerate(["01:00", "06:00", "11:00"]):
+        deliver(job, {"audit": [audit_record(polled, polled)]})
+        written = spark.read.parquet(str(tmp_path / f"state/waiting/batch={step}"))
+        assert_rows(written.select("event_id"), [(polled,)])
+    deliver(job, {"alert": [alert("a", "06:00")]})
+    assert_rows(collected(job), [("06:00", ATTACKER)])
+
+
+def test_a_claimed_copy_also_waits_in_a_batch_without_alerts(folders):
+    job = TriageJob(*folders)
+    first = {"audit": [audit_record("r", src_ip="8.8.8.8")], "alert": [alert("a")]}
+    deliver(job, first, {"audit": [audit_record("r", "10:05"), audit_record("s", "10:05")]})
+    assert_rows(collected(job), [("s", ATTACKER)])
+    deliver(job, {"alert": [alert("b", "11:05")]})
+    assert_rows(collected(job), [("r", ATTACKER), ("s", ATTACKER)])
+
+
+def test_a_backlog_is_worked_off_in_steps_and_a_stop_repeats_only_one(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    landing = Landing(spark, str(tmp_path / "land ing%20"))
+    landing.replay(Dataset(spark, awkward_dir).feeds("alert", "audit"), 4, lambda: None)
+    landed_bytes = sum(part.stat().st_size for part in tmp_path.rglob("part-*"))
+    taken, step = [], TriageJob.step
+
+    def stop_once_after_the_second_step(job, polls, step_no):
+        step(job, polls, step_no)
+        taken.append(step_no)
+        if taken == [0, 1]:
+            raise InterruptedError
+
+    monkeypatch.setattr(TriageJob, "step", stop_once_after_the_second_step)
+    job = TriageJob(landing, str(tmp_path), step_bytes=landed_bytes // 6)
+    with pytest.raises(StreamingQueryException):
+        job.catch_up()
+    job.catch_up()
+    job.close()
+    assert_rows(job.result(), tuples(run_duckdb(awkward_dir, duckdb_sql("triage_polling_run"))))
+    landing.deliver({"alert": table(spark, "alert_feed", [alert("next", days=9)])}, 4)
+    job.catch_up()
+    assert taken == [0, 1, 1, 2, 3, 4]
+
+
+def test_one_alert_rewrites_one_attacker(spark, folders, tmp_path):
+    job = AttackerUpsertJob(*folders)
+    history = [stored(at("09:00"), src_ip=f"203.0.113.{host}") for host in range(50)]
+    job.start_from(table(spark, "stored_attacks", history))
+    deliver(job, *({"alert": [alert(str(batch))]} for batch in range(4)))
+    assert spark.read.parquet(str(tmp_path / "attackers/batch=3")).count() == 1
+    attacks = dict(tuples(job.result().select("src_ip", "attacks")))
+    assert attacks == {row["src_ip"]: 1 for row in history} | {ATTACKER: 5}
+
+
 def test_both_devices_can_fill_one_store(folders):
     job = TriageJob(*folders, with_sensor=True)
     reports = [alert("1", category="scan"), alert("2", category=WEAK_PASSWORD)]

@@ -41,6 +41,7 @@ class RevisedTable:
         self._path = path
         self._schema = schema
         self._shard = F.lit(0) if shard is None else shard
+        self._packed_by = [] if shard is None else ["shard"]
         self._own_batches: list[files.OwnFolder] = []
 
     def _shard_folders(self, before: int | None) -> dict[int, str]:
@@ -72,10 +73,12 @@ class RevisedTable:
         batch_id: int,
         update: Callable[[DataFrame], DataFrame],
         shards: Container[int] | None = None,
+        pack_by: str | None = None,
     ) -> None:
         """Replace the rows of ``shards``, or all rows, with what ``update`` makes of them.
 
-        The new rows must lie in those shards or in new ones. A batch is applied only once.
+        The new rows must lie in those shards or in new ones. A batch is applied only once. If they
+        all lie in one shard, ``pack_by`` names a column that spreads them over its files.
         """
         folders = self._shard_folders(batch_id)
         replaced = {n: folder for n, folder in folders.items() if shards is None or n in shards}
@@ -83,7 +86,8 @@ class RevisedTable:
         def write(path: str) -> None:
             current = self._scan(replaced.values())
             revised = update(current).select(*current.columns, self._shard.alias("shard"))
-            revised.hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
+            packed = revised.hint("rebalance", *([pack_by] if pack_by else self._packed_by))
+            packed.write.parquet(path, partitionBy="shard")
             # A shard that lost all its rows must still hide its older copy.
             for shard in replaced:
                 files.make_folder(self._spark, f"{path}/{_SHARD}{shard}")

@@ -13,6 +13,7 @@ from wardlake.functions.times import (
     period_number,
     whole_seconds,
 )
+from wardlake.operators.keys import stack
 from wardlake.operators.ordering import merge_runs
 from wardlake.runtime.scratch import materialize
 from wardlake.schemas import ALERT, ARRIVAL_ORDER
@@ -29,6 +30,7 @@ _PROFILES = (
     "src_ip STRING, attacks BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP, last_type STRING"
 )
 _BEFORE_FIRST_BATCH = -1
+_TOP_LEVEL = 8
 
 
 class RollingAttackersJob(StreamJob):
@@ -121,38 +123,48 @@ def _as_profiles(attacks: DataFrame) -> DataFrame:
     )
 
 
-def _merge_profiles(current: DataFrame, attacks: DataFrame) -> DataFrame:
+def _merge_profiles(profiles: DataFrame) -> DataFrame:
     latest_then_least = F.struct(
         F.isnull("last_seen"), -F.unix_seconds("last_seen"), F.isnull("last_type"), "last_type"
     )
-    return (
-        current.unionByName(_as_profiles(attacks))
-        .groupBy("src_ip")
-        .agg(
-            F.sum("attacks").alias("attacks"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.min_by("last_type", latest_then_least).alias("last_type"),
-        )
+    return profiles.groupBy("src_ip").agg(
+        F.sum("attacks").alias("attacks"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.min_by("last_type", latest_then_least).alias("last_type"),
     )
 
 
 class AttackerUpsertJob(StreamJob):
-    """Keeps one current row per attacker, counting each event once."""
+    """Keeps one current row per attacker, counting each event once.
+
+    A batch writes the profiles of its own attacks only, and reading merges them with the others.
+    Written profiles climb levels as a binary counter carries, so there are few to merge, and only
+    every 256th batch rewrites all attackers.
+    """
 
     feeds = (ALERT,)
 
     def __init__(self, landing: Landing, path: str) -> None:
         super().__init__(landing, path)
-        self._attackers = RevisedTable(self.spark, f"{path}/attackers", _PROFILES)
+        levels = f"{_PROFILES}, level INT"
+        self._attackers = RevisedTable(self.spark, f"{path}/attackers", levels, F.col("level"))
         self._counted = Table(self.spark, f"{path}/state/counted", "event_id STRING", ["event_id"])
 
+    def _add(self, batch_id: int, attacks: DataFrame) -> None:
+        carry = (batch_id - _BEFORE_FIRST_BATCH) | 1 << _TOP_LEVEL
+        level = (carry & -carry).bit_length() - 1
+
+        def merge(lower: DataFrame) -> DataFrame:
+            merged = _merge_profiles(stack([lower, _as_profiles(attacks)]))
+            return merged.withColumn("level", F.lit(level))
+
+        self._attackers.revise(batch_id, merge, range(level + 1), pack_by="src_ip")
+
     def start_from(self, stored_attacks: DataFrame) -> None:
         """Begin with the attacks stored so far. Once the job has begun, this does nothing."""
         if not self._counted.exists():
-            self._attackers.revise(
-                _BEFORE_FIRST_BATCH, lambda current: _merge_profiles(current, stored_attacks)
-            )
+            self._add(_BEFORE_FIRST_BATCH, stored_attacks)
             self._counted.replace(stored_attacks)
 
     def source(self) -> DataFrame:
@@ -171,9 +183,9 @@ class AttackerUpsertJob(StreamJob):
         events = materialize(first_arrivals(batch))
         fresh = self._counted.unseen(events, events)
         # The profiles go first: they take a batch only once, so a retry just adds the missing ids.
-        self._attackers.revise(batch_id, lambda current: _merge_profiles(current, fresh))
+        self._add(batch_id, fresh)
         self._counted.append(fresh)
 
     def result(self) -> DataFrame:
         """Return each attacker's count, first and last time, and the type of its last attack."""
-        return self._attackers.read()
+        return _merge_profiles(self._attackers.read())

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.addresses import is_external
 from wardlake.functions.times import HOUR, period_number
-from wardlake.operators.joins import lookup_join
-from wardlake.operators.keys import stack
+from wardlake.operators.joins import salted_join
+from wardlake.operators.keys import narrowed, stack
 from wardlake.runtime.scratch import materialize
 from wardlake.runtime.session import column_types
 from wardlake.runtime.threads import run_together
@@ -39,7 +39,8 @@ class CorrelateRequestsJob(StreamJob):
         self._reach = hours * HOUR
         state = f"{path}/state"
         self._marks = HourlyTable(self.spark, f"{state}/attacks", _MARKS, ["src_ip", "event_time"])
-        self._waiting = HourlyTable(self.spark, f"{state}/waiting", _REQUESTS, ["arrival_seq"])
+        by_source = ["src_ip", "arrival_seq"]
+        self._waiting = HourlyTable(self.spark, f"{state}/waiting", _REQUESTS, by_source)
         self._matched = HourlyTable(self.spark, f"{path}/requests", _REQUESTS, ["arrival_seq"])
 
     def source(self) -> DataFrame:
@@ -73,7 +74,7 @@ class CorrelateRequestsJob(StreamJob):
         )
         is_near = (second <= F.col("covered_to")) | (second >= F.col("covered_from"))
         placed = requests.withColumn("period", period)
-        return lookup_join(placed, cover, ["src_ip", "period"], "left").select(
+        return salted_join(placed, cover, ["src_ip", "period"], "left").select(
             *requests.columns, F.coalesce(is_near, F.lit(False)).alias("is_near")
         )
 
@@ -86,7 +87,8 @@ class CorrelateRequestsJob(StreamJob):
             lambda: materialize(self._outer_attacks(batch.where(F.col("feed") == ALERT))),
         )
         requests = batch.where(F.col("feed") == AUDIT).drop("feed")
-        waiting = self._waiting.during(hours)
+        near_attacks = self._waiting.during(hours_around(marks, self._hours))
+        waiting = narrowed(near_attacks, marks, ["src_ip"])
         judged = self._judge(requests, marks.union(self._marks.during(hours)))
 
         # A retried batch may add its state twice. That is harmless, as the output is keyed.

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardlake.functions.times import DAY, HOUR, period_number, utc_date
+from wardlake.functions.times import HOUR, period_number
 from wardlake.operators.keys import unseen
+from wardlake.runtime import files
 from wardlake.sinks.tables import Table
 
 _MAX_LISTED_HOURS = 2_000
@@ -24,24 +24,21 @@ def hours_around(events: DataFrame, margin: int = 0) -> Hours:
 
 
 class HourlyTable(Table):
-    """A table of rows with an ``event_time``, laid out by date and marked with their hour."""
+    """A table of rows with an ``event_time``, laid out by hour and sorted by key."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        columns = f"{schema}, event_hour BIGINT, event_date DATE"
-        super().__init__(spark, path, columns, key, ["event_date"])
+        super().__init__(spark, path, f"{schema}, event_hour BIGINT", key, ["event_hour"])
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows under their date and hour."""
-        hour, date = period_number("event_time", HOUR), utc_date("event_time")
-        super().append(rows.withColumns({"event_hour": hour, "event_date": date}))
+        """Add rows under their hour."""
+        super().append(rows.withColumn("event_hour", period_number("event_time", HOUR)))
 
     def during(self, hours: Hours = None) -> DataFrame:
-        """Return the rows of these hours, opening only the folders of their dates."""
-        rows = self.read()
-        if hours is not None and self.exists():
-            days = {hour * HOUR // DAY for hour in hours}
-            rows = rows.where(F.unix_date("event_date").isin(days) & rows.event_hour.isin(hours))
-        return rows.drop("event_hour", "event_date")
+        """Return the rows of these hours, without even listing the files of the others."""
+        if hours is None or not self.exists():
+            return self.read().drop("event_hour")
+        written = files.numbered_folders(self.spark, self._current(), "event_hour=")
+        return self._scan(*(written[hour] for hour in hours & written.keys())).drop("event_hour")
 
     def unseen_during(
         self, rows: DataFrame, hours: Hours, batch: DataFrame | None = None

@@ -1,36 +1,33 @@
 """Continuous triage of the threat sensor's reports."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from wardlake.runtime.scratch import materialize
 from wardlake.schemas import SENSOR
 from wardlake.sinks.store import Store
 from wardlake.sources.landing import Landing
-from wardlake.streaming.job import StreamJob
+from wardlake.streaming.stepwise import STEP_BYTES, StepwiseJob
 from wardlake.triage import ingest
 
 
-class SensorTriageJob(StreamJob):
+class SensorTriageJob(StepwiseJob):
     """Fills the :class:`Store` at ``path`` with the sensor's attacks and weak-password findings.
 
     Sources in the store's allowlist table raise no attack. That table is read again for every
-    batch, so an entry applies to the reports that come after it was loaded.
+    step, so an entry applies to the reports that come after it was loaded.
     """
 
     feeds = (SENSOR,)
 
-    def __init__(self, landing: Landing, path: str) -> None:
-        super().__init__(landing, path)
+    def __init__(self, landing: Landing, path: str, step_bytes: int = STEP_BYTES) -> None:
+        super().__init__(landing, path, step_bytes)
         self.store = Store(self.spark, path)
 
-    def source(self) -> DataFrame:
-        """Return the feed whole."""
-        return self.landing.stream(SENSOR)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch's new events and reject the reports that cannot be keyed or routed."""
-        self.store.begin_run(batch_id + 1)
-        ingest.merge_reports(self.store, materialize(batch), self.store.allowlist.read())
+    def step(self, polls: Mapping[str, DataFrame], step_no: int) -> None:
+        """Store the new events and reject the reports that cannot be keyed or routed."""
+        self.store.begin_run(step_no + 1)
+        ingest.merge_reports(self.store, polls[SENSOR], self.store.allowlist.read())
 
     def result(self) -> DataFrame:
         """Return every stored event with its table, and the arrival that it was taken from."""

@@ -6,45 +6,52 @@ its source. Each record is thus visible for a span of ticks, and the job matches
 overlap, whichever side lands first and however many polls a batch holds.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardlake.functions.addresses import is_external
 from wardlake.functions.columns import once
 from wardlake.functions.times import HOUR, POLL_SECONDS, to_epoch
 from wardlake.operators.joins import lookup_join
-from wardlake.operators.keys import stack
+from wardlake.operators.keys import narrowed, stack
 from wardlake.operators.ordering import merge_runs
 from wardlake.runtime.scratch import materialize
-from wardlake.runtime.session import column_types
 from wardlake.runtime.threads import run_together
-from wardlake.schemas import ALERT, AUDIT, FEEDS, SENSOR
+from wardlake.schemas import ALERT, ARRIVAL_ORDER, AUDIT, FEEDS, SENSOR
 from wardlake.sinks.batches import RevisedTable
 from wardlake.sinks.store import History, Store
 from wardlake.sources.landing import Landing
-from wardlake.streaming.job import StreamJob, positive_hours, tagged
-from wardlake.triage import ingest, traffic
-from wardlake.triage.alerts import attack_alerts, unroutable_alerts
+from wardlake.streaming.job import positive_hours
+from wardlake.streaming.stepwise import STEP_BYTES, StepwiseJob
+from wardlake.triage import alerts, ingest, traffic
 from wardlake.triage.journal import Journal
 
 _TICKS = "first_tick BIGINT, last_tick BIGINT"
-_CLOSING_BATCH = -1
-
-
-def _records_of(batch: DataFrame, feed: str) -> DataFrame:
-    return batch.where(F.col("feed") == feed).select(*column_types(FEEDS[feed]))
+_CLOSING_STEP = -1
 
 
 def _poll_tick() -> Column:
     return F.ceil(F.col("polled_at").cast("double") / POLL_SECONDS)
 
 
+def _with_clock(records: DataFrame) -> tuple[DataFrame, Observation]:
+    """Note the latest poll's ``tick`` while the records are read for something else."""
+    clock = Observation()
+    return records.observe(clock, F.max(_poll_tick()).alias("tick")), clock
+
+
+def _on_route(routed: DataFrame, route: str) -> DataFrame:
+    return routed.where(F.col("route") == route)
+
+
 def _has_passed(clock: int | None) -> Column:
     """Tell whether a span ended before the tick that the other feed has reached."""
     return F.lit(False) if clock is None else F.col("last_tick") < clock
 
 
-class TriageJob(StreamJob):
+class TriageJob(StepwiseJob):
     """Fills the :class:`Store` at ``path`` from the alert and audit feeds.
 
     Its state is about one lookback long: the spans of the attackers that a later request can still
@@ -64,8 +71,9 @@ class TriageJob(StreamJob):
         journal: bool = False,
         reveal: bool = False,
         with_sensor: bool = False,
+        step_bytes: int = STEP_BYTES,
     ) -> None:
-        super().__init__(landing, path)
+        super().__init__(landing, path, step_bytes)
         if with_sensor:
             self.feeds = (*self.feeds, SENSOR)
         self._lookback_ticks = positive_hours(lookback_hours) * HOUR // POLL_SECONDS
@@ -74,24 +82,25 @@ class TriageJob(StreamJob):
         self._reveal = reveal
         self._active = RevisedTable(self.spark, f"{path}/state/active", f"src_ip STRING, {_TICKS}")
         waiting = f"{FEEDS[AUDIT]}, {_TICKS}, is_claimed BOOLEAN"
-        self._waiting = RevisedTable(self.spark, f"{path}/state/waiting", waiting)
+        last_hour = F.floor(F.col("last_tick") * POLL_SECONDS / HOUR)
+        self._waiting = RevisedTable(self.spark, f"{path}/state/waiting", waiting, last_hour)
 
-    def _journal(self, batch_id: int) -> Journal | None:
-        return Journal(self.path, batch_id, self._reveal) if self._keeps_journal else None
+    def _journal(self, step_no: int) -> Journal | None:
+        return Journal(self.path, step_no, self._reveal) if self._keeps_journal else None
 
     def _with_ticks(self, records: DataFrame) -> DataFrame:
-        """Add the first and last tick that see each record, dropping those that none sees."""
+        """Add the first and last tick that see each record, and whether any does."""
         spans = records.withColumn("tick", once(to_epoch("event_time") / POLL_SECONDS)).select(
             *records.columns,
             F.greatest(_poll_tick(), F.ceil("tick")).alias("first_tick"),
             (F.floor("tick") + self._lookback_ticks).alias("last_tick"),
         )
-        return spans.where(F.col("first_tick") <= F.col("last_tick"))
+        return spans.withColumn("is_seen", F.col("first_tick") <= F.col("last_tick"))
 
-    def _active_spans(self, attacks: DataFrame, batch_id: int) -> DataFrame:
+    def _active_spans(self, attacks: DataFrame, step_no: int) -> DataFrame:
         """Return the unbroken spans of ticks that see an attack of each source."""
         spans = (
-            stack([self._active.read(before=batch_id), self._with_ticks(attacks)])
+            stack([self._active.read(before=step_no), self._with_ticks(attacks).where("is_seen")])
             .groupBy("src_ip", "first_tick")
             .agg(F.max("last_tick").alias("last_tick"))
         )
@@ -119,14 +128,44 @@ class TriageJob(StreamJob):
             .select(requests.columns)
         )
 
-    def _settle(self, requests: DataFrame, batch_id: int) -> None:
+    def _route_alerts(self, feed: DataFrame) -> tuple[DataFrame, int | None]:
+        """Read the alerts once, and keep those that have a ``route``; also return their clock."""
+        records, clock = _with_clock(feed.withColumn("reason", alerts.unroutable_reason()))
+        route = (
+            F.when(F.col("reason").isNotNull(), "reject")
+            .when(F.col("alert_name") == alerts.WEAK_PASSWORD, "weak")
+            .when(is_external("src_ip"), "attack")
+        )
+        routed = records.withColumn("route", once(route)).dropna(subset=["route"])
+        return materialize(routed, "route"), clock.get.get("tick")
+
+    def _route_requests(
+        self, feed: DataFrame, waiting: DataFrame, active: DataFrame, alert_clock: int | None
+    ) -> tuple[DataFrame, int | None]:
+        """Read the requests once, and keep the rejects and those that are or can be claimed."""
+        records, clock = _with_clock(feed.withColumn("reason", traffic.unroutable_reason()))
+        is_rejected = F.col("reason").isNotNull()
+        wanted = records.where(is_rejected | traffic.is_loggable() & is_external("src_ip"))
+        arrived = self._with_ticks(wanted).where(is_rejected | F.col("is_seen"))
+        routed = (
+            self._claim(stack([waiting, arrived]), active)
+            .where(is_rejected | F.col("is_claimed") | ~_has_passed(alert_clock))
+            .withColumn("route", F.when(is_rejected, "reject").otherwise("alive"))
+        )
+        return materialize(routed, "route"), clock.get.get("tick")
+
+    def _settle(self, requests: DataFrame, resting: DataFrame | None, step_no: int) -> None:
         """Store the events whose first remaining delivery is claimed, and let the others wait.
 
         A claimed delivery thus waits while an earlier one of the same event can still be claimed,
-        because the first arrival must win and stored rows never change.
+        because the first arrival must win and stored rows never change. Of the ``resting`` state,
+        which this step cannot change, only the ids are read.
         """
-        requests = materialize(requests)
-        first, journal = ingest.first_arrivals(requests), self._journal(batch_id)
+        deliveries = requests
+        if resting is not None:
+            earlier = resting.select("event_id", *ARRIVAL_ORDER, "is_claimed")
+            deliveries = stack([requests, narrowed(earlier, requests, ["event_id"])])
+        first, journal = ingest.first_arrivals(deliveries), self._journal(step_no)
 
         def store_settled() -> None:
             ingest.store_requests(self._store, first.where("is_claimed"), requests, journal)
@@ -134,57 +173,60 @@ class TriageJob(StreamJob):
         def keep_unsettled() -> None:
             undecided = first.where(~F.col("is_claimed")).select("event_id")
             unsettled = lookup_join(requests, undecided, ["event_id"], "left_semi")
-            self._waiting.replace(batch_id, unsettled)
+            if resting is None:
+                self._waiting.replace(step_no, unsettled)
+            else:
+                shards = self._waiting.shards_of(requests)
+                self._waiting.revise(step_no, lambda held: stack([held, unsettled]), shards)
 
         run_together(self.spark, store_settled, keep_unsettled)
 
-    def _collect_requests(self, batch: DataFrame, attacks: DataFrame, batch_id: int) -> None:
-        """Match requests with attack spans, and forget those that the other feed has passed."""
-        clocks = [F.max(F.when(F.col("feed") == feed, _poll_tick())) for feed in (ALERT, AUDIT)]
-        (alert_clock, audit_clock), active = run_together(
-            self.spark,
-            batch.agg(*clocks).first,
-            lambda: materialize(self._active_spans(attacks, batch_id)),
-        )
-        arrived = _records_of(batch, AUDIT).where(traffic.is_loggable() & is_external("src_ip"))
-        requests = stack([self._waiting.read(before=batch_id), self._with_ticks(arrived)])
-        alive = self._claim(requests, active).where(F.col("is_claimed") | ~_has_passed(alert_clock))
+    def _collect_requests(
+        self, audit: DataFrame, attacks: DataFrame, alert_clock: int | None, step_no: int
+    ) -> DataFrame:
+        """Match requests with attack spans, forget the outdated ones, and return the rejects."""
+        active = materialize(self._active_spans(attacks, step_no))
+        # Only an alert can claim a waiting request, or show that none will.
+        waiting = self._waiting.read(before=step_no)
+        stirred, resting = (waiting.limit(0), waiting) if alert_clock is None else (waiting, None)
+        routed, audit_clock = self._route_requests(audit, stirred, active, alert_clock)
         # Without this cut, the span of a source that never rests would grow for ever.
         ahead = active.withColumn("first_tick", F.greatest("first_tick", F.lit(audit_clock)))
         run_together(
             self.spark,
-            lambda: self._settle(alive, batch_id),
-            lambda: self._active.replace(batch_id, ahead.where(~_has_passed(audit_clock))),
+            lambda: self._settle(_on_route(routed, "alive"), resting, step_no),
+            lambda: self._active.replace(step_no, ahead.where(~_has_passed(audit_clock))),
         )
+        return _on_route(routed, "reject").select(*audit.columns, "reason")
+
+    def step(self, polls: Mapping[str, DataFrame], step_no: int) -> None:
+        """Store the new alerts, and every request that is now known to be an attacker's."""
+        store, journal = self._store, self._journal(step_no)
+        store.begin_run(step_no + 1)
+        routed, clock = self._route_alerts(polls[ALERT])
+        weak, candidates = _on_route(routed, "weak"), _on_route(routed, "attack")
+        attacks = alerts.not_known_weak(candidates, weak, store.credentials.ever_stored())
+
+        def collect_requests() -> None:
+            store.reject(
+                alert=_on_route(routed, "reject").select(*polls[ALERT].columns, "reason"),
+                audit=self._collect_requests(polls[AUDIT], attacks, clock, step_no),
+            )
 
-    def source(self) -> DataFrame:
-        """Return the feeds whole."""
-        return tagged({feed: self.landing.stream(feed) for feed in self.feeds})
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch's alerts and every request that is now known to be an attacker's."""
-        self._store.begin_run(batch_id + 1)
-        batch = materialize(batch)
-        alerts, audit = _records_of(batch, ALERT), _records_of(batch, AUDIT)
-        attacks = attack_alerts(alerts, self._store.credentials.read())
         run_together(
             self.spark,
-            lambda: self._collect_requests(batch, attacks, batch_id),
-            lambda: ingest.store_alerts(self._store, alerts, attacks, self._journal(batch_id)),
-            lambda: self._store.reject(
-                alert=unroutable_alerts(alerts), audit=traffic.unroutable_requests(audit)
-            ),
+            collect_requests,
+            lambda: ingest.store_alerts(store, candidates, attacks, weak, journal),
         )
         # These rows go to the same tables as the alerts' findings and rejects, so they come after.
         if SENSOR in self.feeds:
-            reports = _records_of(batch, SENSOR)
-            ingest.merge_reports(self._store, reports, self._store.allowlist.read())
+            ingest.merge_reports(store, polls[SENSOR], store.allowlist.read())
 
     def close(self) -> None:
         """Store the claimed requests that still wait for an earlier delivery to be decided."""
         held = self._waiting.read().where("is_claimed")
         if not held.isEmpty():
-            journal = self._journal(_CLOSING_BATCH)
+            journal = self._journal(_CLOSING_STEP)
             ingest.store_requests(self._store, ingest.first_arrivals(held), held, journal)
 
     def result(self) -> DataFrame:

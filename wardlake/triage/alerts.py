@@ -38,32 +38,38 @@ def weak_password_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.where(F.col("event_id").isNotNull() & (F.col("alert_name") == WEAK_PASSWORD))
 
 
-def attack_alerts(
-    alerts: DataFrame, credentials: DataFrame | None = None, *, among: Column | None = None
+def not_known_weak(
+    candidates: DataFrame, findings: DataFrame, credentials: DataFrame | None = None
 ) -> DataFrame:
-    """Keep every delivery of an attack, or those that also meet ``among``.
+    """Drop the alerts whose id an earlier poll reported as a weak password.
 
-    The platform can rename an event. An id that an earlier poll reported as a weak password, here
-    or in the stored ``credentials``, is therefore no attack; a report in the same poll doesn't
-    count. Stored rows without a poll time are older than every poll. Since only poll times are
-    compared, the result is the same however the feed is cut into batches or replayed.
+    The platform can rename an event. Such reports are the feed's own ``findings`` and the stored
+    ``credentials``; one in the same poll doesn't count, and stored rows without a poll time are
+    older than every poll. Since only poll times are compared, the result is the same however the
+    feed is cut into batches or replayed.
     """
-    reports = weak_password_alerts(alerts).select("event_id", "polled_at")
+    reports = findings.select("event_id", "polled_at")
     if credentials is not None:
         stored = credentials.select(*(c for c in reports.columns if c in credentials.columns))
-        reports = stack([reports, narrowed(stored, alerts, ["event_id"])])
+        reports = stack([reports, narrowed(stored, candidates, ["event_id"])])
     weak_since = F.min(F.coalesce(F.unix_micros("polled_at"), F.lit(_BEFORE_ALL_POLLS)))
     known_weak = reports.groupBy("event_id").agg(weak_since.alias("weak_since"))
-
-    candidates = alerts.where(looks_like_attack() if among is None else looks_like_attack() & among)
     since = F.col("weak_since")
     return (
         lookup_join(candidates, known_weak, ["event_id"], "left")
         .where(since.isNull() | (since >= F.unix_micros("polled_at")))
-        .select(alerts.columns)
+        .select(candidates.columns)
     )
 
 
+def attack_alerts(
+    alerts: DataFrame, credentials: DataFrame | None = None, *, among: Column | None = None
+) -> DataFrame:
+    """Keep every delivery of an attack that is :func:`not_known_weak`, if it meets ``among``."""
+    candidates = alerts.where(looks_like_attack() if among is None else looks_like_attack() & among)
+    return not_known_weak(candidates, weak_password_alerts(alerts), credentials)
+
+
 def active_attackers(attacks: DataFrame) -> DataFrame:
     """Return the distinct sources of attack alerts; a repeated alert keeps its source active."""
     return attacks.select("src_ip").distinct()
@@ -74,15 +80,19 @@ def attackers_per_poll(attacks: DataFrame) -> DataFrame:
     return attacks.groupBy("polled_at", "src_ip").agg(F.count("*").alias("alerts"))
 
 
-def unroutable_alerts(alerts: DataFrame) -> DataFrame:
-    """Return the alerts that cannot be keyed or routed, with the ``reason``."""
+def unroutable_reason() -> Column:
+    """Tell why an alert cannot be keyed or routed; null if it can."""
     name = F.col("alert_name")
-    reason = (
+    return (
         F.when(F.col("event_id").isNull(), "no_id")
         .when(name.isNull(), "no_name")
         .when((name != WEAK_PASSWORD) & ~is_valid("src_ip"), "bad_source")
     )
-    return alerts.withColumn("reason", reason).dropna(subset=["reason"])
+
+
+def unroutable_alerts(alerts: DataFrame) -> DataFrame:
+    """Return the alerts that cannot be keyed or routed, with the ``reason``."""
+    return alerts.withColumn("reason", unroutable_reason()).dropna(subset=["reason"])
 
 
 def as_attack_rows(attacks: DataFrame) -> DataFrame:

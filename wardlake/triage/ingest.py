@@ -14,7 +14,7 @@ from wardlake.functions.times import parse_time
 from wardlake.operators.keys import first_per_key, stack, unseen
 from wardlake.runtime.scratch import materialize
 from wardlake.runtime.threads import run_together
-from wardlake.schemas import ALERT, SENSOR
+from wardlake.schemas import ALERT, AUDIT, SENSOR
 from wardlake.sinks.store import Store
 from wardlake.sinks.tables import arrival_order
 from wardlake.sources import lists, responses
@@ -50,11 +50,15 @@ def merge_attacks(store: Store, feed: DataFrame, credentials: DataFrame) -> None
 
 
 def store_alerts(
-    store: Store, feed: DataFrame, attacks: DataFrame, journal: Journal | None = None
+    store: Store,
+    feed: DataFrame,
+    attacks: DataFrame,
+    weak: DataFrame,
+    journal: Journal | None = None,
 ) -> None:
-    """Store the new ones among the alert feed's ``attacks`` and weak-password findings."""
+    """Store the new ones among the ``attacks`` picked from ``feed``, and the ``weak`` alerts."""
     fresh = store.attacks.unseen(first_arrivals(attacks), feed)
-    findings = store.credentials.unseen(first_arrivals(alerts.weak_password_alerts(feed)), feed)
+    findings = store.credentials.unseen(first_arrivals(weak), weak)
     if journal:
         computations = (partial(materialize, rows) for rows in (fresh, findings))
         fresh, findings = run_together(store.spark, *computations)
@@ -68,10 +72,10 @@ def store_alerts(
 
 def merge_alerts(store: Store, feed: DataFrame, journal: Journal | None = None) -> None:
     """Store the alert feed's new attacks and weak-password findings, and reject what is neither."""
-    attacks = alerts.attack_alerts(feed, store.credentials.read())
+    attacks = alerts.attack_alerts(feed, store.credentials.ever_stored())
     run_together(
         store.spark,
-        lambda: store_alerts(store, feed, attacks, journal),
+        lambda: store_alerts(store, feed, attacks, alerts.weak_password_alerts(feed), journal),
         lambda: store.reject(alert=alerts.unroutable_alerts(feed)),
     )
 
@@ -123,6 +127,15 @@ def merge_requests(
     )
 
 
+def merge_polls(store: Store, feeds: Mapping[str, DataFrame]) -> None:
+    """Store the three feeds' attacks, attackers' requests and weak passwords, in that order."""
+    known_weak = store.credentials.ever_stored()
+    merge_attacks(store, feeds[ALERT], known_weak)
+    attackers = alerts.active_attackers(alerts.attack_alerts(feeds[ALERT], known_weak))
+    merge_requests(store, feeds[AUDIT], attackers)
+    merge_credentials(store, feeds[ALERT], feeds[SENSOR])
+
+
 def _store_sensor_attacks(store: Store, feed: DataFrame, allowlist: DataFrame) -> None:
     attacks = first_arrivals(sensor.sensor_attacks(feed, allowlist))
     store.sensor_attacks.append_new(attacks, feed.select(sensor.sensor_id().alias("event_id")))

@@ -9,7 +9,7 @@ from wardlake import schemas
 from wardlake.functions.addresses import is_valid
 from wardlake.functions.times import parse_time
 from wardlake.functions.web import clean_body, request_url, status_number
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import salted_join
 from wardlake.operators.time_range import in_utc
 from wardlake.triage.alerts import active_attackers, attack_alerts
 
@@ -32,13 +32,12 @@ def is_loggable() -> Column:
 
 def attacker_traffic(audit: DataFrame, attackers: DataFrame) -> DataFrame:
     """Keep the audit records from the attackers' ``src_ip``, whatever their time or target."""
-    return lookup_join(audit, attackers, ["src_ip"], "left_semi").select(audit.columns)
+    return salted_join(audit, attackers, ["src_ip"], "left_semi").select(audit.columns)
 
 
-def unroutable_requests(audit: DataFrame) -> DataFrame:
-    """Return the audit records that cannot be keyed or traced to a source, with the ``reason``."""
-    reason = F.when(F.col("event_id").isNull(), "no_id").when(~is_valid("src_ip"), "bad_source")
-    return audit.withColumn("reason", reason).dropna(subset=["reason"])
+def unroutable_reason() -> Column:
+    """Tell why an audit record cannot be keyed or traced to a source; null if it can."""
+    return F.when(F.col("event_id").isNull(), "no_id").when(~is_valid("src_ip"), "bad_source")
 
 
 def as_request_rows(requests: DataFrame) -> DataFrame:
