@@ -53,6 +53,18 @@ def test_access_logs_hold_each_sources_lines_in_order_with_counts(spark, awkward
     assert f"total {sum(map(len, logs.values()))}" in counts
 
 
+def test_lines_are_numbered_through_batches_and_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    sources = ["1.1.1.1"] * 3 + [ATTACKER] * 200 + ["9.9.9.9"] * 40
+    requests = [stored(None, src_ip=source) for source in sources]
+    data = write_dataset(tmp_path, stored_requests=requests)
+    numbered = exports.export_access_logs(session, data)
+    numbers = [*range(1, 4), *range(1, 201), *range(1, 41)]
+    ids = (request["event_id"] for request in requests)
+    assert_rows(numbered.drop("log_line"), zip(sources, numbers, ids))
+
+
 def test_the_combined_log_holds_all_logs_in_order(large_spark, awkward_dir, tmp_path):
     run_report_actions(large_spark, awkward_dir, actions=["combined_log"], output=str(tmp_path))
     entries = sorted(tuples(exports.export_access_logs(large_spark, awkward_dir)))

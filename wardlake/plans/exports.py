@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.operators.numbering import number_sorted
 from wardlake.operators.time_range import TimeRange
 from wardlake.plans.defaults import STORE_END
 from wardlake.reports import firewall
 from wardlake.reports.exports import Exporter
-from wardlake.reports.requests import numbered_access_log
+from wardlake.reports.incidents import break_in_timelines
 from wardlake.runtime.scratch import materialize, output_folder
 from wardlake.sinks.text import ReportFolder
 from wardlake.sources.dataset import Dataset
@@ -86,9 +87,9 @@ def export_access_logs(
     output: str | None = None,
 ) -> DataFrame:
     """Export the stored requests as one access log per attacker."""
-    exporter, period = _exporter(spark, data_dir, output), TimeRange.last_hours(hours, end)
-    exporter.access_logs(period)
-    return numbered_access_log(exporter.data.requests(), period)
+    log = _exporter(spark, data_dir, output).access_logs(TimeRange.last_hours(hours, end))
+    numbered = number_sorted(log, "src_ip", "line_no")
+    return numbered.select("src_ip", "line_no", "event_id", "log_line")
 
 
 def export_weak_credentials(
@@ -126,6 +127,15 @@ def domain_report_from_list(
     return exporter.domains_of(listed).drop("title", "whois_text")
 
 
+def export_break_in_timelines(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Export, for each host that an attacker logged in to, all that led up to it and came of it."""
+    steps = materialize(break_in_timelines(Dataset(spark, data_dir).history()))
+    folder = ReportFolder(spark, output_folder(spark, output))
+    return folder.write_table("break_in_timelines", steps.orderBy("host_ip", "step_no"))
+
+
 def run_report_actions(
     spark: SparkSession,
     data_dir: str,

@@ -5,12 +5,14 @@ import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import fill
+from wardlake.operators.keys import stack
 from wardlake.operators.networks import exclude_allowlisted
 from wardlake.operators.time_range import TimeRange
 from wardlake.reports.credentials import credential_report
@@ -18,10 +20,10 @@ from wardlake.reports.domains import domain_report
 from wardlake.reports.firewall import subnet_blocklist
 from wardlake.reports.requests import access_log, requests_per_attacker
 from wardlake.reports.sources import attacker_locations, distinct_sources
-from wardlake.runtime.scratch import materialize
+from wardlake.runtime.scratch import keep_order, materialize
 from wardlake.runtime.threads import run_together
 from wardlake.sinks.store import Store
-from wardlake.sinks.text import ReportFolder, write_source_logs
+from wardlake.sinks.text import ReportFolder, in_log_order, write_ordered_logs
 from wardlake.sources.dataset import Dataset
 from wardlake.sources.lookups import linked_rows, result_rows, unlinked_rows
 
@@ -80,9 +82,9 @@ class Exporter:
     def access_logs(self, period: TimeRange) -> DataFrame:
         """Write one log per source, and beside them ``access_log_counts``: per source and total."""
         requests = self.data.requests()
-        log = access_log(requests, period)
+        log = keep_order(in_log_order(access_log(requests, period), ["row_id"]))
         with self.folder.replacing("access_logs") as path:
-            write_source_logs(log, ["row_id"], path)
+            write_ordered_logs(log, ["row_id"], path)
         counts = requests_per_attacker(requests, period).rollup("src_ip").agg(F.sum("requests"))
         lines = counts.toDF("source", "lines").fillna("total").select(fill("{source} {lines}"))
         self.folder.write("access_log_counts", lines.toDF("line"), "line")
@@ -113,6 +115,22 @@ class Exporter:
         )
         return report
 
+    def main_reports(self, period: TimeRange) -> DataFrame:
+        """Write the five main reports side by side, and return report, entry and report_text."""
+
+        def write(report: str, entry: Column | str, text: str) -> DataFrame:
+            entries = REPORTS[report](self, period).select(F.lit(report), entry, text)
+            return entries.toDF("report", "entry", "report_text")
+
+        reports = [
+            partial(write, "blocklist", "src_ip", "src_ip"),
+            partial(write, "geo", "src_ip", "report_line"),
+            partial(write, "access_logs", "event_id", "log_line"),
+            partial(write, "credentials", "event_id", "report_line"),
+            partial(write, "domains", fill("{ip}#{row_no}"), "report_text"),
+        ]
+        return stack(run_together(self.folder.spark, *reports))
+
     def run_actions(self, actions: Iterable[str], end: datetime) -> list[ReportRun]:
         """Write reports in the order asked, each over the hours before ``end`` set so far.
 

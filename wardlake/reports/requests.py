@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.lines import stored_request_line
-from wardlake.operators.ordering import number_rows
 from wardlake.operators.time_range import ALL_TIME, TimeRange
 
 
@@ -35,9 +34,3 @@ def access_log(requests: DataFrame, period: TimeRange = ALL_TIME) -> DataFrame:
     """Return the ``log_line`` of each request of the period that has a source."""
     logged = period.filter(requests).dropna(subset=["src_ip"])
     return logged.select("src_ip", "row_id", "event_id", stored_request_line().alias("log_line"))
-
-
-def numbered_access_log(requests: DataFrame, period: TimeRange = ALL_TIME) -> DataFrame:
-    """Return the :func:`access_log` with each entry's ``line_no`` in its source's log."""
-    numbered = number_rows(access_log(requests, period), ["src_ip"], ["row_id"], "line_no")
-    return numbered.select("src_ip", "line_no", "event_id", "log_line")

@@ -11,6 +11,7 @@ from wardlake.runtime.session import shuffle_partitions
 from wardlake.sinks.mounted_logs import write_mounted_logs
 
 _VERSION = "version-"
+_LINES_PER_FILE = 5_000_000
 # RFC 4180. Spark's defaults would escape quotes with a backslash and trim every value.
 _EXACT_CSV = {
     "header": True,
@@ -26,24 +27,35 @@ def _folder_name(source: Column) -> Column:
     return F.when(is_safe, source).otherwise(F.concat(F.lit("sha256-"), F.sha2(source, 256)))
 
 
-def write_source_logs(lines: DataFrame, order: Sequence[str], path: str) -> None:
-    """Write each ``log_line`` to the folder ``src_ip=<source>`` under a new ``path``.
+def in_log_order(lines: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort lines by source and ``order``, in ranges that spread a busy source over many tasks.
+
+    The number of tasks is fixed because much of the cost of writing logs lies in opening files,
+    which Spark's sizing by bytes does not see.
+    """
+    ranged = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "src_ip", *order)
+    return ranged.sortWithinPartitions("src_ip", *order)
+
+
+def write_ordered_logs(ordered: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write lines that are :func:`in_log_order` to the folders ``src_ip=<source>`` of a new path.
 
-    Rows are partitioned by range, so a busy source is written by many tasks, and its part files
-    in name order hold its lines in ``order``. The number of tasks is fixed because much of the
-    cost lies in opening files, which Spark's sizing by bytes does not see.
+    A source's part files, in name order, hold each ``log_line`` in ``order``.
     """
-    spark = lines.sparkSession
     logs = (
-        lines.repartitionByRange(shuffle_partitions(spark), "src_ip", *order)
-        .withColumn("src_ip", _folder_name(F.col("src_ip")))
+        ordered.withColumn("src_ip", _folder_name(F.col("src_ip")))
         .sortWithinPartitions("src_ip", *order)
         .select("src_ip", "log_line")
     )
-    if mounted := files.mounted_path(spark, path):
+    if mounted := files.mounted_path(ordered.sparkSession, path):
         write_mounted_logs(logs, mounted)
     else:
-        logs.write.partitionBy("src_ip").text(path)
+        logs.write.option("maxRecordsPerFile", _LINES_PER_FILE).partitionBy("src_ip").text(path)
+
+
+def write_source_logs(lines: DataFrame, order: Sequence[str], path: str) -> None:
+    """Sort lines and write them as :func:`write_ordered_logs` does."""
+    write_ordered_logs(in_log_order(lines, order), order, path)
 
 
 class ReportFolder:
@@ -73,6 +85,12 @@ class ReportFolder:
             rows.write.options(**_EXACT_CSV).csv(path)
         return rows
 
+    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a report with ``rows`` as Parquet, and return them as they were written."""
+        with self.replacing(name) as path:
+            rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+
     def write(self, name: str, rows: DataFrame, column: str) -> DataFrame:
         """Replace a report with the text in one column of ``rows``, and return the rows."""
         with self.replacing(name) as path:
