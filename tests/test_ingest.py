@@ -2,17 +2,21 @@
 
 import pytest
 
+from tests.support.awkward import result_page
 from tests.support.tables import (
     ATTACKER,
     alert,
     assert_rows,
+    at,
     audit_record,
+    stored,
     table,
     text_of,
     tuples,
     write_dataset,
 )
 from wardlake.plans import ingest as jobs
+from wardlake.plans.exports import export_blocklist
 from wardlake.plans.feeds import validate_feed_records
 from wardlake.plans.responses import responses_to_blocklist
 from wardlake.sinks.store import Store
@@ -100,6 +104,62 @@ def test_jobs_keep_bad_records_without_passwords_and_can_run_again(spark, tmp_pa
     assert "made-up" not in str(tuples(store.rejects.read()) + tuples(store.defects.read()))
 
 
+def test_a_weak_password_of_one_run_is_no_attack_in_the_next(spark, tmp_path):
+    store = str(tmp_path / "store")
+    jobs.ingest_weak_credentials(
+        spark, write_dataset(tmp_path / "first", alert_feed=[weak("x")]), output=store
+    )
+    alerts = [alert("x", "10:05"), alert("y", "10:05", src_ip="8.8.8.8")]
+    later = write_dataset(tmp_path / "later", alert_feed=alerts, http_audit=[audit_record("r")])
+    assert_rows(jobs.ingest_attacks(spark, later, output=store).select("event_id"), [("y",)])
+    assert_rows(jobs.ingest_attacker_requests(spark, later, output=store), [])
+
+
+def test_a_report_sees_what_was_ingested_into_its_folder(spark, tmp_path):
+    history = [stored(None, src_ip="8.8.8.8")]
+    data = write_dataset(tmp_path, alert_feed=[alert("a")], stored_attacks=history)
+    jobs.ingest_attacks(spark, data, output=data)
+    assert_rows(export_blocklist(spark, data, hours=0), [(ATTACKER,), ("8.8.8.8",)])
+
+
+def test_a_folder_with_two_unrelated_stores_is_refused(spark, tmp_path):
+    data = write_dataset(tmp_path, stored_attacks=[stored(None)])
+    ingest.merge_alerts(Store(spark, data), table(spark, "alert_feed", [alert("a")]))
+    with pytest.raises(ValueError, match="not started from stored_attacks"):
+        export_blocklist(spark, data)
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_each_shift_reports_the_history_and_what_it_ingested(request, tmp_path, session):
+    old, late, renamed = "8.8.8.8", "9.9.9.9", "7.7.7.7"
+    data = write_dataset(
+        tmp_path / "in",
+        stored_attacks=[stored(at("09:30"), src_ip=old)],
+        alert_feed=[
+            alert("a"),
+            weak("w"),
+            alert("w", "11:30", src_ip=renamed),
+            alert("b", "11:30", src_ip=late),
+        ],
+        http_audit=[audit_record("r"), audit_record("no alert in this shift", "11:30")],
+        reverse_ip_pages=[(1, at("00:00"), late, result_page(["late.test"]))],
+    )
+    entries = jobs.ingest_then_report(
+        request.getfixturevalue(session),
+        data,
+        ends=[at("11:00"), at("12:45")],
+        hours=3,
+        output=str(tmp_path),
+    )
+    both = [("access_logs", "r"), ("credentials", "w")]
+    expected = [(2, "domains", f"{late}#1")]
+    for shift, attackers in [(1, [old, ATTACKER]), (2, [ATTACKER, late])]:
+        listed = [(report, ip) for report in ("blocklist", "geo") for ip in attackers]
+        expected += [(shift, *entry) for entry in both + listed]
+        assert set(text_of(tmp_path / f"reports/shift-{shift}/blocklist").split()) == set(attackers)
+    assert_rows(entries.drop("report_text"), expected)
+
+
 def test_responses_end_in_a_table_a_blocklist_and_the_quarantine(spark, awkward_dir, tmp_path):
     attackers = responses_to_blocklist(spark, awkward_dir, output=str(tmp_path))
     listed = text_of(tmp_path / "blocklist").splitlines()

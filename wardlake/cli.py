@@ -57,7 +57,9 @@ def _option_for(parameter: inspect.Parameter) -> dict[str, object] | None:
     if kind is bool:
         return {"action": "store_true"}
     if get_origin(kind) is Sequence:
-        return {"nargs": "+", "type": _READERS[get_args(kind)[0]], "default": default}
+        (item,) = get_args(kind)
+        given = {"required": True} if item is datetime else {"default": default}
+        return {"nargs": "+", "type": _READERS[item]} | given
     if kind not in _READERS:
         return None
     if isinstance(default, date):

@@ -3,37 +3,49 @@
 A store that lacks a table starts it from the data folder's stored events.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import day_label
-from wardlake.operators.time_range import in_utc
+from wardlake.operators.joins import salted_join
+from wardlake.operators.keys import stack
+from wardlake.operators.time_range import TimeRange, in_utc
+from wardlake.plans.defaults import FEED_END, LAST_STORE_WEEK, STORE_END
+from wardlake.reports.exports import Exporter
 from wardlake.runtime.scratch import materialize, output_folder
 from wardlake.schemas import ALERT, AUDIT, SENSOR
 from wardlake.sinks.store import History, Store
+from wardlake.sinks.text import ReportFolder
 from wardlake.sources import lists
 from wardlake.sources.dataset import Dataset
 from wardlake.triage import alerts, ingest, traffic
 from wardlake.triage.journal import Journal, alert_notices, live_log_lines
 
 _STOP_AT = datetime(2024, 2, 1, 12, tzinfo=UTC)
+_SHIFT_ENDS = (STORE_END + timedelta(hours=12), FEED_END)
 
 
 def _is_new() -> Column:
     return (F.col("run_no") != 0).alias("is_new")
 
 
-def _attackers(data: Dataset) -> DataFrame:
-    return alerts.active_attackers(alerts.attack_alerts(data.feed(ALERT), data.credentials()))
+def _known_weak(data: Dataset, store: Store) -> DataFrame:
+    """Return the weak-password findings of the data folder and of earlier runs on the store."""
+    return stack([data.credentials(), store.credentials.ever_stored()])
+
+
+def _attackers(data: Dataset, store: Store) -> DataFrame:
+    return alerts.active_attackers(alerts.attack_alerts(data.feed(ALERT), _known_weak(data, store)))
 
 
 def ingest_attacks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the alert feed's outside attacks into the attacks table; the first arrival wins."""
     data, store = Dataset(spark, data_dir), Store(spark, output_folder(spark, output))
     store.import_history(attacks=data.attacks())
-    ingest.merge_attacks(store, data.feed(ALERT), data.credentials())
+    ingest.merge_attacks(store, data.feed(ALERT), _known_weak(data, store))
     return store.attacks.read().select(
         "event_id",
         "src_ip",
@@ -66,7 +78,7 @@ def ingest_attacker_requests(
     """Merge the web requests of every source that raised an attack alert into the request log."""
     data, store = Dataset(spark, data_dir), Store(spark, output_folder(spark, output))
     store.import_history(requests=data.requests())
-    ingest.merge_requests(store, data.feed(AUDIT), _attackers(data))
+    ingest.merge_requests(store, data.feed(AUDIT), _attackers(data, store))
     return store.requests.read().select(
         "event_id",
         "src_ip",
@@ -109,11 +121,11 @@ def write_live_request_logs(
     spark: SparkSession, data_dir: str, *, batch_id: int = 0, output: str | None = None
 ) -> DataFrame:
     """Write each attacker's requests that are not stored yet as one batch of live access logs."""
-    data = Dataset(spark, data_dir)
+    data, store = Dataset(spark, data_dir), Store(spark, output_folder(spark, output))
     audit = data.feed(AUDIT)
-    theirs = traffic.attacker_traffic(audit.where(traffic.is_loggable()), _attackers(data))
+    theirs = traffic.attacker_traffic(audit.where(traffic.is_loggable()), _attackers(data, store))
     log = materialize(live_log_lines(ingest.new_events(theirs, data.requests(), audit)))
-    Journal(output_folder(spark, output), batch_id).write_live_logs(log)
+    Journal(store.root, batch_id).write_live_logs(log)
     return log.drop("arrival_seq")
 
 
@@ -161,6 +173,58 @@ def triage_resume_after_stop(
     return events.select("table_name", "event_id", "src_ip", "event_time", added_by)
 
 
+def ingest_then_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ends: Sequence[datetime] = _SHIFT_ENDS,
+    hours: int = 24,
+    output: str | None = None,
+) -> DataFrame:
+    """At the end of each shift, ingest its polls and write the five main reports from the store.
+
+    A shift's reports cover the ``hours`` before its end and lie under ``reports/shift-<number>``.
+    """
+    data, root = Dataset(spark, data_dir), output_folder(spark, output)
+    Store(spark, root).import_history(**data.history()._asdict())
+    entries, is_done = [], F.lit(False)
+    for number, end in enumerate(sorted(map(in_utc, ends)), start=1):
+        is_due = F.col("polled_at") <= end
+        polls = {name: feed.where(is_due & ~is_done) for name, feed in data.feeds().items()}
+        store, folder = Store(spark, root), ReportFolder(spark, f"{root}/reports/shift-{number}")
+        ingest.merge_polls(store, polls)
+        exporter = Exporter(Dataset(spark, data_dir, store), folder)
+        written = exporter.main_reports(TimeRange.last_hours(hours, end))
+        entries.append(written.select(F.lit(number).alias("round_no"), "*"))
+        is_done = is_due
+    return stack(entries)
+
+
+def archive_old_events(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = LAST_STORE_WEEK,
+    output: str | None = None,
+) -> DataFrame:
+    """Archive the events before a cutoff, but for those of sources that have attacked since."""
+    store = Store(spark, output_folder(spark, output))
+    store.import_history(**Dataset(spark, data_dir).history()._asdict())
+    is_old = F.col("event_time") < in_utc(cutoff)
+    active = materialize(alerts.active_attackers(store.attacks.read().where(~is_old)))
+    places = []
+    for name in History._fields:
+        table = store.tables()[name]
+        old = table.read().where(is_old)
+        table.move_to_archive(salted_join(old, active, ["src_ip"], "left_anti"))
+        places += [
+            part.read().withColumns({"table_name": F.lit(name), "kept_in": F.lit(place)})
+            for place, part in [("live", table), ("archive", table.archive)]
+        ]
+    events = stack(places)
+    return events.select("table_name", "event_id", "row_id", "src_ip", "event_time", "kept_in")
+
+
 def compact_store(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Rewrite the store in few files per event date, and describe each table's days afterwards."""
     store = Store(spark, output_folder(spark, output))

@@ -81,7 +81,7 @@ def responses_to_blocklist(
     run_together(
         spark,
         lambda: quarantine_responses(store, opened),
-        lambda: merge_attacks(store, alerts, store.credentials.read()),
+        lambda: merge_attacks(store, alerts, store.credentials.ever_stored()),
     )
     attackers = attacks_per_source(period.filter(store.attacks.read()))
     ReportFolder(spark, store.root).write("blocklist", attackers, "src_ip")

@@ -24,6 +24,7 @@ FEEDS = {
         "passwd STRING"
     ),
 }
+BRANCH_FEED = f"{_DELIVERY}, alert_name STRING, device STRING"
 ARRIVAL_ORDER = ("polled_at", "arrival_seq")
 
 RESPONSES = "response_id BIGINT, feed STRING, polled_at TIMESTAMP, response_body STRING"

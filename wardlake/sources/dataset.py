@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake import schemas
 from wardlake.runtime import files
-from wardlake.runtime.scratch import output_folder
+from wardlake.runtime.scratch import scratch_folder
 from wardlake.sinks.store import History, Store
 from wardlake.sinks.tables import EventTable
 from wardlake.sources import lists
@@ -15,16 +15,16 @@ from wardlake.sources.lookups import Lookups
 class Dataset:
     """Reads each table from ``<folder>/<name>.parquet``, a file or a folder of files.
 
-    The folder may also be the root of a live :class:`Store`, whose event tables then stand in for
-    missing ``stored_*`` tables. A stored table that exists in neither form is empty.
+    The event tables of a live ``store``, by default the one in the same folder, take the place of
+    the ``stored_*`` tables that they were started from. A table in neither form is empty.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, store: Store | None = None) -> None:
         if not files.exists(spark, folder):
             raise FileNotFoundError(folder)
         self._spark = spark
         self._folder = folder
-        self._store = Store(spark, folder)
+        self._store = store or Store(spark, folder)
 
     def _holds(self, file_name: str) -> bool:
         return files.exists(self._spark, f"{self._folder}/{file_name}")
@@ -33,7 +33,14 @@ class Dataset:
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
 
     def _stored(self, name: str, schema: str, live: EventTable) -> DataFrame:
-        return self._read(name, schema) if self._holds(f"{name}.parquet") else live.read()
+        if not self._holds(f"{name}.parquet"):
+            return live.read()
+        history = self._read(name, schema)
+        if not live.exists():
+            return history
+        if not (live.has_history() or history.isEmpty()):
+            raise ValueError(f"{live.path} was not started from {name}, so neither is whole")
+        return live.read()
 
     def feed(self, name: str) -> DataFrame:
         """Return every record of the alert, audit or sensor feed, or the raw responses."""
@@ -43,6 +50,10 @@ class Dataset:
         """Return the named feeds, or the devices' three, by name."""
         return {name: self.feed(name) for name in names or schemas.FEEDS}
 
+    def branch_feed(self) -> DataFrame:
+        """Return every alert of the branch offices' devices."""
+        return self._read("branch_feed", schemas.BRANCH_FEED)
+
     def attacks(self) -> DataFrame:
         """Return the stored attacks."""
         return self._stored("stored_attacks", schemas.ATTACKS, self._store.attacks)
@@ -93,7 +104,5 @@ class Dataset:
         return lists.listed_addresses(self._lines("banlist"))
 
     def list_file(self, name: str) -> str:
-        """Save the allowlist or banlist as it is now in text form, and return that copy's path."""
-        path = output_folder(self._spark, None)
-        self._lines(name).write.text(path)
-        return path
+        """Return the path of a scratch copy, as text, of the allowlist or banlist as it is now."""
+        return scratch_folder(self._spark, self._lines(name).write.text)
