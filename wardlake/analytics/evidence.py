@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import DAY, HOUR, whole_seconds
-from wardlake.functions.web import is_answered
+from wardlake.functions.web import is_answered, url_path
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.timeline import Count, count_nearby, latest_before
 from wardlake.runtime.scratch import materialize
@@ -45,19 +45,23 @@ def evidence_counts(attacks: DataFrame, requests: DataFrame, within: int = HOUR)
 
 
 def detection_delays(attacks: DataFrame, requests: DataFrame) -> DataFrame:
-    """Show for each attacker that came before its first alert how long, and what it got by then."""
+    """Show for each attacker with requests how long it went unnoticed, and what it got by then.
+
+    An attacker that was alerted by its first request has a delay of 0 or less, and got nothing.
+    """
+    is_unnoticed = F.col("event_time") < F.col("first_alert")
     first_alert = whole_seconds(F.min("event_time")).alias("first_alert")
     alerted = attacks.groupBy("src_ip").agg(first_alert)
     first_request = whole_seconds(F.min("event_time"))
     return (
         lookup_join(requests.select("src_ip", "event_time", "status_code"), alerted, ["src_ip"])
-        .where(F.col("event_time") < F.col("first_alert"))
+        .dropna(subset=["event_time", "first_alert"])
         .groupBy("src_ip", "first_alert")
         .agg(
             first_request.alias("first_request"),
             (F.unix_seconds("first_alert") - F.unix_seconds(first_request)).alias("delay_seconds"),
-            F.count("*").alias("requests"),
-            F.count_if(is_answered("status_code")).alias("answered"),
+            F.count_if(is_unnoticed).alias("requests"),
+            F.count_if(is_unnoticed & is_answered("status_code")).alias("answered"),
         )
         .select("src_ip", "first_request", "first_alert", "delay_seconds", "requests", "answered")
     )
@@ -90,16 +94,17 @@ def logins_after_attacks(
 def guessed_logins(
     requests: DataFrame, min_denied: int = MIN_DENIED_POSTS, within: int = HOUR
 ) -> DataFrame:
-    """Find the POSTs that a server accepted after denying their source many in the time before.
+    """Find the POSTs that a server accepted just after denying their source many on that path.
 
     A login form answers success with a page or with a redirect, so statuses 200 to 303 count.
     """
     status = F.col("status_code")
-    posts = requests.where(F.col("http_method") == "POST")
+    posts = requests.where(F.col("http_method") == "POST").withColumn("path", url_path("url"))
     accepted = posts.where(status.between(200, 303))
-    return count_nearby(
-        accepted.select("event_id", "src_ip", "dst_ip", "event_time", "url"),
+    counted = count_nearby(
+        accepted.select("event_id", "src_ip", "dst_ip", "event_time", "url", "path"),
         posts.where(status.isin(401, 403)),
-        ["src_ip", "dst_ip"],
+        ["src_ip", "dst_ip", "path"],
         {"denied_before": Count(-within, 0)},
-    ).where(F.col("denied_before") >= min_denied)
+    )
+    return counted.where(F.col("denied_before") >= min_denied).drop("path")

@@ -1,6 +1,7 @@
 """What the feeds deliver, and how far they can be trusted."""
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from wardlake.functions.times import (
     HOUR,
     POLL_SECONDS,
     from_epoch,
+    period_number,
     period_start,
     to_epoch,
     utc_date,
@@ -19,6 +21,8 @@ from wardlake.operators.joins import lookup_join
 from wardlake.operators.keys import stack
 from wardlake.operators.networks import covering_entries
 from wardlake.operators.ordering import paginate
+from wardlake.operators.time_range import in_utc
+from wardlake.runtime.scratch import materialize
 from wardlake.schemas import ALERT, ARRIVAL_ORDER, AUDIT, SENSOR
 from wardlake.triage.alerts import looks_like_attack, timed_attacks
 from wardlake.triage.ingest import first_arrivals
@@ -132,27 +136,35 @@ def _lag() -> Column:
     return F.unix_seconds("polled_at") - to_epoch("event_time")
 
 
-def poll_health(feeds: Mapping[str, DataFrame], lookback_hours: int = 1) -> DataFrame:
-    """Describe what each five-minute poll of each feed brought, and how long it was silent before.
+def _due_polls(polls: DataFrame, feeds: DataFrame, end: datetime | None) -> DataFrame:
+    """Return every five-minute poll of every feed, from the first one seen up to the end."""
+    number = period_number("poll_start", POLL_SECONDS)
+    first, last = polls.agg(F.min(number), F.max(number)).first()
+    last = period_number(F.lit(in_utc(end)), POLL_SECONDS) if end else F.lit(last).cast("bigint")
+    numbers = F.when(first <= last, F.sequence(F.lit(first).cast("bigint"), last))
+    due = feeds.select("feed", F.explode(numbers).alias("poll"))
+    return due.select("feed", F.timestamp_seconds(F.col("poll") * POLL_SECONDS).alias("poll_start"))
 
-    A record is late if it is older than the lookback, and unusable without an id, a readable time
-    or a valid source. A device that is stuck shows as records without ``new_events``.
+
+def poll_health(
+    records: DataFrame, feeds: DataFrame, lookback_hours: int = 1, end: datetime | None = None
+) -> DataFrame:
+    """Describe what each five-minute poll of each ``feed`` of ``feeds`` brought, even if nothing.
+
+    The polls run from the first of any feed to ``end``, by default the latest of any feed.
+    ``silent_polls_before`` counts the empty polls in a row before each, so it keeps growing for a
+    device that is still down. A record is late if it is older than the lookback, and unusable
+    without an id, a readable time or a valid source. A stuck device has no ``new_events``.
     """
-    records = stack(
-        rows.select(
-            F.lit(feed).alias("feed"),
-            period_start("polled_at", POLL_SECONDS).alias("poll_start"),
-            "event_id",
-            "src_ip",
-            _lag().alias("lag"),
-        )
-        for feed, rows in feeds.items()
-    )
+    poll_start = period_start("polled_at", POLL_SECONDS).alias("poll_start")
+    records = records.select("feed", poll_start, "event_id", "src_ip", _lag().alias("lag"))
     is_unusable = F.isnull("event_id") | F.isnull("lag") | ~is_valid("src_ip")
-    polls = records.groupBy("feed", "poll_start").agg(
-        F.count("*").alias("records"),
-        F.count_if(F.col("lag") > lookback_hours * HOUR).alias("late_records"),
-        F.count_if(is_unusable).alias("unusable_records"),
+    polls = materialize(
+        records.groupBy("feed", "poll_start").agg(
+            F.count("*").alias("records"),
+            F.count_if(F.col("lag") > lookback_hours * HOUR).alias("late_records"),
+            F.count_if(is_unusable).alias("unusable_records"),
+        )
     )
     news = (
         records.dropna(subset=["event_id"])
@@ -161,11 +173,16 @@ def poll_health(feeds: Mapping[str, DataFrame], lookback_hours: int = 1) -> Data
         .groupBy("feed", "poll_start")
         .agg(F.count("*").alias("new_events"))
     )
-    second = F.unix_seconds("poll_start")
-    pause = second - F.lag(second).over(Window.partitionBy("feed").orderBy("poll_start"))
+    earlier = Window.partitionBy("feed").orderBy("poll_start")
+    heard = F.max(F.when(F.col("records") > 0, F.col("place")))
+    last_heard = heard.over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        polls.join(news, ["feed", "poll_start"], "left")
-        .withColumn("silent_polls_before", F.floor(pause / POLL_SECONDS) - 1)
+        _due_polls(polls, feeds, end)
+        .join(polls, ["feed", "poll_start"], "left")
+        .join(news, ["feed", "poll_start"], "left")
+        .withColumn("place", F.row_number().over(earlier).cast("bigint"))
+        .withColumn("silent_polls_before", F.col("place") - 1 - F.coalesce(last_heard, F.lit(0)))
+        .drop("place")
         .fillna(0)
     )
 

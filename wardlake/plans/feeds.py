@@ -3,11 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.analytics import estimates, feeds
+from wardlake.operators.keys import stack
 from wardlake.plans.defaults import FEED_END, LAST_FEED_DAY
 from wardlake.runtime.scratch import output_folder
-from wardlake.schemas import ALERT, AUDIT, SENSOR
+from wardlake.schemas import ALERT, AUDIT, FEEDS, SENSOR
 from wardlake.sinks.store import Store
 from wardlake.sources.dataset import Dataset
 from wardlake.triage import alerts, sensor, traffic, validation
@@ -78,10 +80,25 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_poll_health(
-    spark: SparkSession, data_dir: str, *, lookback_hours: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback_hours: int = 1,
+    end: datetime | None = None,
+    branches: bool = False,
 ) -> DataFrame:
-    """Show what every poll brought, to find a device that fell silent, stalled or sends junk."""
-    return feeds.poll_health(Dataset(spark, data_dir).feeds(), lookback_hours)
+    """Show what every poll brought, to find a device that fell silent, stalled or sends junk.
+
+    With ``branches``, each device of the branch offices is watched instead of the three feeds.
+    """
+    data = Dataset(spark, data_dir)
+    if branches:
+        records = data.branch_feed().withColumnRenamed("device", "feed")
+        watched = records.select("feed").distinct()
+    else:
+        records = stack(rows.withColumn("feed", F.lit(name)) for name, rows in data.feeds().items())
+        watched = spark.range(1).select(F.explode(F.lit(list(FEEDS))).alias("feed"))
+    return feeds.poll_health(records, watched, lookback_hours, end)
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:

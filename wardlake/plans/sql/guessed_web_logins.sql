@@ -9,6 +9,7 @@ FROM requests AS accepted
 JOIN requests AS denied
     ON denied.src_ip = accepted.src_ip
     AND denied.dst_ip = accepted.dst_ip
+    AND nullif(regexp_extract(denied.url, '/[^?]*'), '') = regexp_extract(accepted.url, '/[^?]*')
     AND denied.event_time BETWEEN accepted.event_time - INTERVAL 1 HOUR AND accepted.event_time
 WHERE accepted.http_method = 'POST'
     AND accepted.status_code BETWEEN 200 AND 303

@@ -13,10 +13,25 @@ WITH polls AS (
         FROM records
     )
     GROUP BY ALL
+), due AS (
+    SELECT unnest(['alert', 'audit', 'sensor']) AS feed, poll_start, first_poll
+    FROM (
+        SELECT
+            unnest(generate_series(min(poll_start), max(poll_start), INTERVAL 5 MINUTE))
+                AS poll_start,
+            min(poll_start) AS first_poll
+        FROM polls
+    )
 )
 SELECT
-    *,
-    coalesce(date_diff('minute', lag(poll_start) OVER in_order, poll_start) // 5 - 1, 0)
-        AS silent_polls_before
-FROM polls
-WINDOW in_order AS (PARTITION BY feed ORDER BY poll_start)
+    due.feed,
+    due.poll_start,
+    coalesce(own.records, 0) AS records,
+    coalesce(own.late_records, 0) AS late_records,
+    coalesce(own.unusable_records, 0) AS unusable_records,
+    coalesce(own.new_events, 0) AS new_events,
+    date_diff('minute', coalesce(heard.poll_start + INTERVAL 5 MINUTE, first_poll), due.poll_start)
+        // 5 AS silent_polls_before
+FROM due
+LEFT JOIN polls AS own ON own.feed = due.feed AND own.poll_start = due.poll_start
+ASOF LEFT JOIN polls AS heard ON heard.feed = due.feed AND heard.poll_start < due.poll_start
