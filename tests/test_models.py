@@ -199,6 +199,22 @@ def test_campaigns_need_several_rare_clues(spark, tmp_path):
     assert_rows(members, [(ip, crew[0] if ip in crew else ip) for _, ip in sources])
 
 
+@pytest.mark.parametrize("recall", [0.9, 0.999])
+def test_crews_with_hundreds_of_clues_are_found_with_the_recall_asked_for(spark, tmp_path, recall):
+    crews, attacks, requests = 50, [], []
+    for crew, member in itertools.product(range(crews), range(2)):
+        source = f"{20 + member}.{crew}.0.1"
+        # Each member has 130 hours and 130 paths, of which it shares 60: an overlap of 0.3.
+        for clue in range(200 * crew + 70 * member, 200 * crew + 70 * member + 130):
+            attacks.append(stored(at("00:00") - timedelta(hours=clue), src_ip=source))
+            requests.append(stored(None, src_ip=source, url=f"/{clue}"))
+    loners = [stored(None, src_ip=f"11.{n // 200}.{n % 200}.1") for n in range(2000)]
+    data = write_dataset(tmp_path, stored_attacks=attacks + loners, stored_requests=requests)
+    cases = models.link_attack_campaigns(spark, data, min_overlap=0.3, recall=recall)
+    sizes = Counter(size for (size,) in cases.select("sources").collect())
+    assert sizes.keys() == {1, 2} and sizes[2] >= crews * (1 - 2 * (1 - recall)) - 0.5
+
+
 def test_campaigns_hold_every_attack_and_agree_on_the_place_they_never_saw(
     spark, sample_dir, tmp_path
 ):

@@ -7,7 +7,8 @@ together are too unlikely to be chance, and a campaign is all that such links co
 
 No pairs are compared. Several times over, each attacker draws one clue per kind by weighted
 min-hashing, so that attackers with similar clues tend to draw the same. Attackers with equal draws
-are then found by grouping.
+are then found by grouping. The number of draws follows from the recall that is asked for, and
+since every draw is another chance to agree by accident, the weight needed grows with it.
 """
 
 import itertools
@@ -30,9 +31,12 @@ from wardlake.reports.sources import distinct_sources
 from wardlake.runtime.scratch import materialize
 
 CLUE_KINDS = ("timing", "subnet", "target", "path", "owner")
-DRAWS = 8
-# A link needs clues that fewer than this many other attackers are expected to match by chance.
-CHANCE_MATCHES = 0.002
+# Attackers whose rare clues overlap this much in two kinds are to be linked with this probability.
+MIN_OVERLAP = 0.3
+RECALL = 0.99
+# Over all draws, fewer than this many others are expected to match an attacker by chance. Above 1,
+# such links would chain unrelated campaigns into one.
+CHANCE_MATCHES = 0.5
 
 _HASH_RANGE = 2**52
 
@@ -55,6 +59,16 @@ def _clues(attacks: DataFrame, requests: DataFrame, owners: DataFrame) -> DataFr
     return stack(clues).groupBy("src_ip", "kind", "clue").count()
 
 
+def draws_for(min_overlap: float, recall: float) -> int:
+    """Return the draws after which attackers with this overlap have agreed on two kinds at once.
+
+    The overlap in a kind is the chance of drawing the same clue: their weighted Jaccard similarity.
+    """
+    if not (0 < min_overlap < 1 and 0 < recall < 1):
+        raise ValueError("the overlap and the recall must lie between 0 and 1")
+    return math.ceil(math.log(1 - recall) / math.log(1 - min_overlap**2))
+
+
 def _draws(clues: DataFrame, attackers: int, draws: int) -> DataFrame:
     """Return per source and draw a ``<kind>_clue`` that others share, and its ``<kind>_weight``."""
     weights = (
@@ -101,7 +115,8 @@ def campaign_members(
     requests: DataFrame,
     pages: DataFrame,
     whois: DataFrame,
-    draws: int = DRAWS,
+    min_overlap: float = MIN_OVERLAP,
+    recall: float = RECALL,
     chance_matches: float = CHANCE_MATCHES,
 ) -> DataFrame:
     """Return each attacker's ``campaign_id`` and the kinds of ``evidence`` that link it.
@@ -112,7 +127,9 @@ def campaign_members(
     count = max(attackers.count(), 1)
     clues = _clues(attacks, requests, domain_owners(attackers, pages, whois))
     clues = materialize(lookup_join(clues, attackers, ["src_ip"], "left_semi"))
-    keys = materialize(_telling_keys(_draws(clues, count, draws), math.log(count / chance_matches)))
+    draws = draws_for(min_overlap, recall)
+    needed = math.log(count * draws / chance_matches)
+    keys = materialize(_telling_keys(_draws(clues, count, draws), needed))
 
     campaigns = connected_components(link_members(keys, "key", "src_ip"))
     shared = keys.groupBy("key").count().where(F.col("count") > 1)

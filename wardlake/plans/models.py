@@ -45,12 +45,16 @@ def learn_probe_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_attack_campaigns(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_overlap: float = campaigns.MIN_OVERLAP,
+    recall: float = campaigns.RECALL,
+    output: str | None = None,
 ) -> DataFrame:
     """Merge the attacks into one case per campaign, and store each attacker's campaign."""
     data, store = Dataset(spark, data_dir), Store(spark, output_folder(spark, output))
     attacks = data.attacks()
-    store.campaign_members.replace(
-        campaigns.campaign_members(attacks, data.requests(), data.pages(), data.whois())
-    )
+    clues = data.requests(), data.pages(), data.whois()
+    store.campaign_members.replace(campaigns.campaign_members(attacks, *clues, min_overlap, recall))
     return campaigns.campaign_cases(attacks, store.campaign_members.read())
