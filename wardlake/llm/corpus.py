@@ -43,9 +43,14 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return first_per_key(rows, ["doc_id"], [F.desc("text"), F.to_json("row")]).select("row.*")
 
 
+def join_texts(texts: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join one row of facts per doc_id to texts. The facts are hashed, so no text is sorted."""
+    return texts.join(facts.hint("shuffle_hash"), "doc_id", how)
+
+
 def beside(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
     """Join facts to documents by id. A document's own columns are kept apart, in ``row``."""
-    return docs.select("doc_id", F.struct("*").alias("row")).join(facts, "doc_id", how)
+    return join_texts(docs.select("doc_id", F.struct("*").alias("row")), facts, how)
 
 
 def stage(rows: DataFrame) -> DataFrame:

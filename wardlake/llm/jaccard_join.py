@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Columns, map_texts
-from wardlake.llm.corpus import distinct_documents, stage, staged, texts_of
+from wardlake.llm.corpus import distinct_documents, join_texts, stage, staged, texts_of
 from wardlake.llm.hashing import RunHasher
 from wardlake.llm.neighbourhoods import neighbourhoods
 from wardlake.llm.ragged import bounds_of, from_lists, owners, ranges, run_bounds, to_lists
@@ -59,7 +59,7 @@ def _describe(texts: DataFrame, width: int, ids: DataFrame) -> DataFrame:
     def sets(chunk: pa.RecordBatch) -> Columns:
         return {"id": chunk["doc_id"], "shingles": to_lists(*_shingle_sets(width, chunk["text"]))}
 
-    chosen = texts.join(ids.toDF("doc_id"), "doc_id", "left_semi")
+    chosen = join_texts(texts, ids.toDF("doc_id"), "left_semi")
     return map_texts(chosen, sets, "id BIGINT, shingles ARRAY<BIGINT>")
 
 

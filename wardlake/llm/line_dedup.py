@@ -1,6 +1,6 @@
 """Removing the lines that repeat an earlier line of the corpus, exactly or nearly.
 
-Lines are normalised, and equal ones are reduced to one *variant*. Each variant gets a SimHash of six
+Lines are normalised, and equal ones are reduced to one *variant*. A variant gets a SimHash of six
 32-bit blocks, wide enough to keep unrelated lines apart among hundreds of billions. All of its
 words vote on four blocks, and only its first or its last words on the other two, because one word
 moves too many bits of a short line. By the pigeonhole principle, two variants share a block if they
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Columns, map_texts
-from wardlake.llm.corpus import beside, distinct_documents, stage, staged, texts_of
+from wardlake.llm.corpus import beside, distinct_documents, join_texts, stage, staged, texts_of
 from wardlake.llm.edit_distance import edit_distance
 from wardlake.llm.hashing import mix
 from wardlake.llm.ragged import bounds_of, from_lists, ranges, sums, to_lists
@@ -86,7 +86,7 @@ def _describe(texts: DataFrame, variants: DataFrame, ids: DataFrame) -> DataFram
     """Fetch the words of the variants that have candidates, from where each first occurs."""
     chosen = stage(variants.join(ids, "id", "left_semi").select("id", "first.*", *_PARTS))
     wanted = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
-    holders = texts.join(wanted, "doc_id")
+    holders = join_texts(texts, wanted)
     words = map_texts(holders, _words_of_wanted_lines, "id BIGINT, words ARRAY<BIGINT>")
     return words.join(chosen.select("id", *_PARTS), "id")
 

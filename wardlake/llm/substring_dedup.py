@@ -11,7 +11,7 @@ often it is copied. An anchor that stands in very many different contexts is too
 useful seed, and is lengthened to the whole windows around it instead.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Batches, Columns, map_batches, map_texts, whole_groups
-from wardlake.llm.corpus import distinct_documents, stage, staged, texts_of
+from wardlake.llm.corpus import distinct_documents, join_texts, stage, staged, texts_of
 from wardlake.llm.hashing import RunHasher
 from wardlake.llm.ragged import bounds_of, from_lists, owners, ranges, run_bounds, to_lists
 from wardlake.llm.words import Words, split_words
@@ -33,6 +33,7 @@ MIN_WORDS = 50
 MAX_CONTEXTS = 32
 
 _MATCH = "doc_id BIGINT, start INT, end INT"
+_CONTEXT = ("anchor", "context")
 _PLACE_BITS = 0xFFFFFFFF
 
 
@@ -81,15 +82,11 @@ def _in_several_documents(seeds: DataFrame) -> DataFrame:
     return salted_join(seeds, stage(anchors.where("is_shared").drop("is_shared")), ["anchor"])
 
 
-def _mark_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_copy``: whether a document with a smaller id has a row with the same keys.
-
-    Each key's rows are dealt into pieces first, and only the first documents of the pieces meet.
-    """
-    piece = F.pmod(F.xxhash64("doc_id"), F.lit(even_pieces(rows.sparkSession)))
-    is_later = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy(*keys, "piece"))
-    dealt = rows.withColumn("piece", piece).withColumn("piece", F.when(is_later, F.col("piece")))
-    return dealt.withColumn("is_copy", F.col("piece").isNotNull() | is_later).drop("piece")
+def _mark_copies(seeds: DataFrame) -> DataFrame:
+    """Add ``is_copy``: whether a document with a smaller id has a seed with the same context."""
+    firsts = seeds.groupBy(*_CONTEXT).agg(F.min("doc_id").alias("first"))
+    is_copy = F.col("doc_id") > F.col("first")
+    return salted_join(seeds, firsts, _CONTEXT).withColumn("is_copy", is_copy).drop("first")
 
 
 def _context_words(chunk: pa.RecordBatch) -> Columns:
@@ -103,7 +100,7 @@ def _context_words(chunk: pa.RecordBatch) -> Columns:
 def _with_words(seeds: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the hashes of the ``words`` of each seed's context."""
     seed = F.struct("anchor", "n_seeds", "at", "doc_id", "start", "end")
-    listed = texts.join(seeds.groupBy("doc_id").agg(F.collect_list(seed).alias("seeds")), "doc_id")
+    listed = join_texts(texts, seeds.groupBy("doc_id").agg(F.collect_list(seed).alias("seeds")))
     schema = f"anchor BIGINT, n_seeds BIGINT, at INT, {_MATCH}, words ARRAY<BIGINT>"
     return map_texts(listed, _context_words, schema)
 
@@ -137,7 +134,11 @@ def _match_whole_windows(seeds: DataFrame, window: int) -> DataFrame:
         "doc_id",
         start.alias("start"),
     )
-    copies = _mark_copies(windows, ["anchor", "context"]).where("is_copy")
+    # Equal windows are dealt into pieces first, and only the pieces' first documents meet.
+    piece = F.pmod(F.xxhash64("doc_id"), F.lit(even_pieces(seeds.sparkSession)))
+    is_later = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy(*_CONTEXT, "piece"))
+    dealt = windows.withColumn("piece", piece).withColumn("piece", F.when(is_later, F.col("piece")))
+    copies = dealt.withColumn("is_copy", F.col("piece").isNotNull() | is_later).where("is_copy")
     return copies.select("doc_id", "start", (F.col("start") + window).alias("end"))
 
 
@@ -145,7 +146,7 @@ def _match_whole_windows(seeds: DataFrame, window: int) -> DataFrame:
 def _maximal_repeats(texts: DataFrame, window: int, max_contexts: int) -> DataFrame:
     schema = f"anchor BIGINT, context BIGINT, at INT, {_MATCH}"
     seeds = _in_several_documents(stage(map_texts(texts, partial(_winnow, window), schema)))
-    seeds = stage(_mark_copies(seeds.drop("n_seeds"), ["anchor", "context"]))
+    seeds = stage(_mark_copies(stage(seeds.drop("n_seeds"))))
     whole = seeds.where("is_copy").select("doc_id", "start", "end")
 
     differing = stage(_with_words(_in_several_documents(seeds.where(~F.col("is_copy"))), texts))
@@ -203,4 +204,4 @@ def remove_repeated_passages(
         "doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT,"
         " repeats ARRAY<STRUCT<start INT, end INT>>"
     )
-    return map_texts(texts.join(repeats, "doc_id", "left"), _cut, schema)
+    return map_texts(join_texts(texts, repeats, "left"), _cut, schema)
