@@ -1,6 +1,7 @@
 """Language identification and toxicity on held-out, made-up texts."""
 
 import random
+from math import prod
 
 import pytest
 
@@ -85,9 +86,11 @@ def test_document_labels_are_enough_to_find_the_offending_sentence(spark, toxici
         assert (score >= 0.5) == (doc_id in parts)
 
 
-def test_a_document_scores_the_noisy_or_of_its_sentences(spark, toxicity):
-    texts = {1: "Kari to. A vexwit!\nMunsa le? ...", 2: None, 3: "", 4: "?! ..."}
-    found = sorted(tuples(score_toxicity(documents(spark, texts), toxicity, least_score=1e-12)))
-    first, second, third = (1 - score for _, _, score in found[0][2])
-    assert found[0][1] == pytest.approx(1 - first * second * third)
-    assert found[1:] == [(2, 0, ()), (3, 0, ()), (4, 0, ())]
+def test_a_document_scores_the_noisy_or_of_its_sentences_whatever_its_length(spark, toxicity):
+    book = prose(random.Random(24), 20_000)
+    texts = {1: "Grobnest to. A vexwit!\nMunsa le?", 2: None, 3: "", 4: "?! ...", 5: book}
+    found = sorted(tuples(score_toxicity(documents(spark, texts), toxicity, least_score=0)))
+    (_, score, sentences), *harmless = found
+    (leak,) = {score for _, score, _ in harmless}
+    assert len(sentences) == 3 and leak < 0.05
+    assert 1 - score == pytest.approx((1 - leak) * prod(1 - p for *_, p in sentences), abs=1e-8)

@@ -2,8 +2,9 @@
 
 This is multiple-instance learning with a noisy-or (Maron and Lozano-Pérez, 1998). A logistic model
 over hashed words and word stems gives each sentence a probability of offending, and a document is
-toxic unless every sentence is harmless. Fitting that to the documents' labels teaches the model
-which sentences are to blame, and one offence counts as much in a book as in a note.
+toxic if any sentence offends. Fitting that to the documents' labels teaches the model which
+sentences are to blame. A sentence without evidence adds nothing, and a small leak explains the
+labels that no sentence does, so a harmless book scores no higher than a harmless note.
 """
 
 from collections.abc import Iterator
@@ -28,16 +29,17 @@ SAMPLE_BYTES = 1 << 25
 
 _FEATURES = 1 << 22
 _STEM_BYTES = (4, 5, 6, 7)
+_BIAS = -5.0
+_LEAK = 0.02
 _ITERATIONS = 120
-_STEP = 0.3
-_L1_PENALTY = 0.3
+_FIRST_STEP = 0.6
+_L1_PENALTY = 0.25
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log odds of offending are ``bias`` plus the weights of its words' features."""
+    """The hashed features that count against a sentence, and their weights in log odds."""
 
-    bias: float
     features: np.ndarray
     weights: np.ndarray
 
@@ -72,9 +74,9 @@ def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return numbers, hashes, (np.stack([hashes, *stems], axis=1) % _FEATURES).astype(np.int32)
 
 
-def _hazards(log_odds: np.ndarray) -> np.ndarray:
-    """Return -ln(1 - p) per sentence. The noisy-or of probabilities adds these up."""
-    return np.logaddexp(0, log_odds)
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """Return -ln(1 - p) for sentences with these sums of weights. A noisy-or adds hazards up."""
+    return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
 
 
 class _Bags:
@@ -101,35 +103,27 @@ class _Bags:
         self._sentence_lengths, self._sentence_bounds = lengths, bounds_of(lengths)
         self._bag_sizes, self._is_toxic = sizes[sizes > 0], labels[sizes > 0] == 1
 
-    def first_bias(self) -> float:
-        """Return the log odds at which sentences that are all alike explain the labels."""
-        return float(np.log((self._is_toxic.sum() + 0.5) / (self._bag_sizes.sum() + 1)))
-
-    def gradient(self, bias: float, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """Return the slopes of the loss in the bias and in the weights of ``features``."""
+    def gradient(self, weights: np.ndarray) -> np.ndarray:
+        """Return the slopes of the loss in the weights of ``features``."""
         per_word = weights[self._columns_of_word].sum(axis=0)
-        hazards = _hazards(bias + sums(per_word.take(self._words), self._sentence_bounds))
-        totals = np.clip(sums(hazards, bounds_of(self._bag_sizes)), 1e-12, 50)
+        evidence = sums(per_word.take(self._words), self._sentence_bounds)
+        totals = np.minimum(_LEAK + sums(_hazards(evidence), bounds_of(self._bag_sizes)), 50)
         by_bag = np.where(self._is_toxic, -1 / np.expm1(totals), 1)
-        by_sentence = np.repeat(by_bag, self._bag_sizes) * -np.expm1(-hazards)
+        by_sentence = np.repeat(by_bag, self._bag_sizes) / (1 + np.exp(-_BIAS - evidence))
         by_word = np.bincount(self._words, np.repeat(by_sentence, self._sentence_lengths))
-        by_feature = sum(np.bincount(of, by_word, len(weights)) for of in self._columns_of_word)
-        return by_sentence.sum(), by_feature
+        return sum(np.bincount(of, by_word, len(weights)) for of in self._columns_of_word)
 
 
 def _fit(bags: _Bags) -> ToxicityModel:
-    """Minimise the log loss plus an L1 penalty by Adam, with no weight below zero."""
-    values = np.append(np.zeros(len(bags.features)), bags.first_bias())
-    mean, square = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, _ITERATIONS + 1):
-        by_bias, by_feature = bags.gradient(values[-1], values[:-1])
-        slopes = np.append(by_feature + _L1_PENALTY, by_bias)
+    """Minimise the log loss plus an L1 penalty over weights >= 0, by Adam in shrinking steps."""
+    weights, mean, square = np.zeros((3, len(bags.features)))
+    for done in range(_ITERATIONS):
+        slopes = bags.gradient(weights) + _L1_PENALTY
         mean += 0.2 * (slopes - mean)
-        square += max(0.05, 1 / step) * (slopes**2 - square)
-        values -= _STEP * mean / (np.sqrt(square) + 1)
-        np.maximum(values[:-1], 0, out=values[:-1])
-    used = np.flatnonzero(values[:-1])
-    return ToxicityModel(float(values[-1]), bags.features[used], values[used])
+        square += max(0.05, 1 / (done + 1)) * (slopes**2 - square)
+        step = _FIRST_STEP * (1 - done / _ITERATIONS)
+        weights = np.maximum(weights - step * mean / (np.sqrt(square) + 1), 0)
+    return ToxicityModel(bags.features[weights > 0], weights[weights > 0])
 
 
 def _within(limit: int, chunks: Batches) -> Batches:
@@ -163,19 +157,18 @@ def fit_toxicity_model(
     def fit(batches: Batches) -> Iterator[Columns]:
         if chunks := list(_within(sample_bytes, text_chunks(batches))):
             model = _fit(_Bags(chunks))
-            yield {"bias": [model.bias], "features": [model.features], "weights": [model.weights]}
+            yield {"features": [model.features], "weights": [model.weights]}
 
     in_order = sample.repartition(1).sortWithinPartitions("draw", "text")
-    schema = "bias DOUBLE, features ARRAY<INT>, weights ARRAY<DOUBLE>"
-    bias, features, weights = map_batches(in_order, fit, schema).first() or (-np.inf, [], [])
-    return ToxicityModel(bias, np.array(features, np.int32), np.array(weights))
+    fitted = map_batches(in_order, fit, "features ARRAY<INT>, weights ARRAY<DOUBLE>")
+    features, weights = fitted.first() or ([], [])
+    return ToxicityModel(np.array(features, np.int32), np.array(weights))
 
 
-def _score(bias: float, weights: np.ndarray, least_score: float, chunk: pa.RecordBatch) -> Columns:
+def _score(weights: np.ndarray, least_score: float, chunk: pa.RecordBatch) -> Columns:
     texts, words, bounds = _split_sentences(chunk["text"])
     numbers, _, features = _distinct_words(words)
-    log_odds = bias + sums(weights.take(features).sum(axis=1).take(numbers), words.bounds)
-    hazards = _hazards(log_odds) * (words.counts > 0)
+    hazards = _hazards(sums(weights.take(features).sum(axis=1).take(numbers), words.bounds))
     scores = -np.expm1(-hazards)
 
     found = np.flatnonzero(scores >= least_score)
@@ -185,7 +178,7 @@ def _score(bias: float, weights: np.ndarray, least_score: float, chunk: pa.Recor
     fields = {"start": starts, "text": texts.take(found), "score": scores[found]}
     return {
         "doc_id": chunk["doc_id"],
-        "score": -np.expm1(-sums(hazards, bounds)),
+        "score": -np.expm1(-_LEAK - sums(hazards, bounds)),
         "offending": to_lists(pa.record_batch(fields).to_struct_array(), found_bounds),
     }
 
@@ -193,15 +186,15 @@ def _score(bias: float, weights: np.ndarray, least_score: float, chunk: pa.Recor
 def score_toxicity(docs: DataFrame, model: ToxicityModel, least_score: float = 0.5) -> DataFrame:
     """Return doc_id, score and offending for every row, from its text alone.
 
-    ``score`` is the probability that any sentence offends, and 0 for a null text or one without a
-    letter or digit. ``offending`` lists the sentences that reach ``least_score`` by themselves,
+    ``score`` is the probability that the document is toxic; a null or empty text has the least,
+    about 0.02. ``offending`` lists the sentences that reach ``least_score`` by themselves,
     each with its start in code points from 0. Repeated rows and null ids come back as they are.
     """
 
     def score(batches: Batches) -> Iterator[Columns]:
         weights = np.zeros(_FEATURES)
         weights[model.features] = model.weights
-        return (_score(model.bias, weights, least_score, chunk) for chunk in text_chunks(batches))
+        return (_score(weights, least_score, chunk) for chunk in text_chunks(batches))
 
     sentence = "STRUCT<start BIGINT, text STRING, score DOUBLE>"
     schema = f"doc_id BIGINT, score DOUBLE, offending ARRAY<{sentence}>"
