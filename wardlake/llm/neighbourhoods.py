@@ -28,7 +28,7 @@ from wardlake.llm.batches import (
 )
 from wardlake.llm.hashing import mix
 from wardlake.llm.ragged import run_bounds, to_lists
-from wardlake.operators.skew import even_pieces
+from wardlake.operators.skew import SAMPLE_SEED, even_pieces
 
 # Gives the distinct 64-bit hashes of each text, and their bounds.
 SetsOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -50,7 +50,7 @@ def _hot_elements(texts: DataFrame, sets_of: SetsOf, bucket_size: float) -> pd.D
 
     Any order and any leaders give the same matches, so a sample decides only how work is spread.
     """
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_ONE_IN)) == 0)
+    sample = texts.sample(1 / _SAMPLE_ONE_IN, SAMPLE_SEED)
     hot = (
         map_texts(sample, lambda chunk: _holdings(sets_of, chunk), "element BIGINT, id BIGINT")
         .groupBy("element")
