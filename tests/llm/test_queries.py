@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support.tables import assert_rows, tuples
 from wardlake.llm import queries
+from wardlake.llm.__main__ import main
 
 
 def with_table(result, sample_dir, name):
@@ -42,3 +43,15 @@ def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, sample_di
     judged = with_table(verdicts, sample_dir, "labels").where("NOT base_failed")
     assert share(judged.where("quality = 1"), "kept") > 0.99
     assert share(judged.where("quality = 0"), "kept") < 0.1
+
+
+def test_the_archive_and_the_packed_pieces_hold_the_same_tokens(spark, sample_dir, tmp_path):
+    given = ["--data", sample_dir, "--save"]
+    main(["archived_tokens", *given, f"{tmp_path}/read", "--output", f"{tmp_path}/archive"])
+    main(["packed_pieces", *given, f"{tmp_path}/pieces"])
+    read, pieces = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("read", "pieces"))
+    assert_rows(pieces.groupBy("doc_id").sum("length"), tuples(read.select("doc_id", "n_tokens")))
+    uncut = read.where("n_tokens <= 1024").select("doc_id", "ids_crc32")
+    assert uncut.subtract(pieces.select(uncut.columns)).isEmpty()
+    archive_bytes = sum(part.stat().st_size for part in tmp_path.glob("archive/blocks/part-*"))
+    assert 8 * archive_bytes < 10 * read.groupBy().sum("n_tokens").first()[0]

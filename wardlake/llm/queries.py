@@ -8,6 +8,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.llm.fingerprints import fingerprint_documents, near_groups
 from wardlake.llm.jaccard_join import similar_groups
 from wardlake.llm.language_id import fit_language_model, identify_languages
 from wardlake.llm.line_dedup import remove_repeated_lines
@@ -77,6 +78,11 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(read_documents(spark, data_dir))
 
 
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and group those that steps of at most three bits connect."""
+    return near_groups(fingerprint_documents(read_documents(spark, data_dir)))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix of the corpus's size in which the sources weigh 1, 2 and 3 in turn."""
     docs = read_documents(spark, data_dir)
