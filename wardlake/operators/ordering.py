@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.keys import stack
@@ -78,7 +78,11 @@ def in_sequence(
     rows: DataFrame, order: Sequence[str], name: str, first: int
 ) -> tuple[DataFrame, int]:
     """Write rows out in a unique ``order``; return them numbered without gaps, and their count."""
-    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    ids, ordered = Observation(), rows.orderBy(*order)
+    numbered = ordered.withColumn(name, F.monotonically_increasing_id())
+    placed = materialize(numbered.observe(ids, F.count("*").alias("n"), F.max(name).alias("last")))
+    if ids.get.get("last") == ids.get.get("n", 0) - 1:
+        return placed.withColumn(name, F.col(name) + first), ids.get["n"]
     task, in_task = F.shiftright(name, ROW_BITS), F.col(name) % (1 << ROW_BITS)
     counts = dict(placed.groupBy(task).count().collect())
     sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))

@@ -147,36 +147,41 @@ class TriageJob(StepwiseJob):
         is_rejected = F.col("reason").isNotNull()
         wanted = records.where(is_rejected | traffic.is_loggable() & is_external("src_ip"))
         arrived = self._with_ticks(wanted).where(is_rejected | F.col("is_seen"))
+        route = F.when(is_rejected, "reject")
         routed = (
             self._claim(stack([waiting, arrived]), active)
             .where(is_rejected | F.col("is_claimed") | ~_has_passed(alert_clock))
-            .withColumn("route", F.when(is_rejected, "reject").otherwise("alive"))
+            .withColumn("route", route.when(F.col("is_claimed"), "claimed").otherwise("open"))
         )
         return materialize(routed, "route"), clock.get.get("tick")
 
-    def _settle(self, requests: DataFrame, resting: DataFrame | None, step_no: int) -> None:
+    def _settle(self, routed: DataFrame, resting: DataFrame | None, step_no: int) -> None:
         """Store the events whose first remaining delivery is claimed, and let the others wait.
 
         A claimed delivery thus waits while an earlier one of the same event can still be claimed,
         because the first arrival must win and stored rows never change. Of the ``resting`` state,
         which this step cannot change, only the ids are read.
         """
-        deliveries = requests
+        requests = deliveries = routed.where(F.col("route") != "reject")
         if resting is not None:
             earlier = resting.select("event_id", *ARRIVAL_ORDER, "is_claimed")
-            deliveries = stack([requests, narrowed(earlier, requests, ["event_id"])])
-        first, journal = ingest.first_arrivals(deliveries), self._journal(step_no)
+            relevant = narrowed(earlier, requests, ["event_id"]).withColumn("route", F.lit("open"))
+            deliveries = stack([requests, relevant])
 
         def store_settled() -> None:
-            ingest.store_requests(self._store, first.where("is_claimed"), requests, journal)
+            settled = ingest.first_arrivals(deliveries).where("is_claimed")
+            ingest.store_requests(self._store, settled, requests, self._journal(step_no))
 
         def keep_unsettled() -> None:
-            undecided = first.where(~F.col("is_claimed")).select("event_id")
-            unsettled = lookup_join(requests, undecided, ["event_id"], "left_semi")
+            open_events = _on_route(deliveries, "open").select("event_id").distinct()
+            disputed = materialize(lookup_join(deliveries, open_events, ["event_id"], "left_semi"))
+            undecided = ingest.first_arrivals(disputed).where(~F.col("is_claimed"))
+            whole = disputed.dropna(subset=["last_tick"])
+            unsettled = lookup_join(whole, undecided.select("event_id"), ["event_id"], "left_semi")
             if resting is None:
                 self._waiting.replace(step_no, unsettled)
             else:
-                shards = self._waiting.shards_of(requests)
+                shards = self._waiting.shards_of(unsettled)
                 self._waiting.revise(step_no, lambda held: stack([held, unsettled]), shards)
 
         run_together(self.spark, store_settled, keep_unsettled)
@@ -194,7 +199,7 @@ class TriageJob(StepwiseJob):
         ahead = active.withColumn("first_tick", F.greatest("first_tick", F.lit(audit_clock)))
         run_together(
             self.spark,
-            lambda: self._settle(_on_route(routed, "alive"), resting, step_no),
+            lambda: self._settle(routed, resting, step_no),
             lambda: self._active.replace(step_no, ahead.where(~_has_passed(audit_clock))),
         )
         return _on_route(routed, "reject").select(*audit.columns, "reason")
