@@ -18,7 +18,7 @@ from wardlake.llm.token_archive import read_archive, write_archive
 from wardlake.llm.tokens import Vocabulary, default_vocabulary
 
 PARTS = [*" \n\t\r.,!'#<|>(-[\"7", "  ", "\n\n", "'s", "'ll", "the", "É", "漢", "😀", "é"]
-PARTS += [" ", " ", "　", " ", "\x85", "\x1c", "<|endoftext|>"]
+PARTS += [" ", " ", "　", " ", "×", "ł", "\x85", "\x1c", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

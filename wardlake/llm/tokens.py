@@ -17,7 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from wardlake.llm.batches import Batches, gathered, text_chunks
 from wardlake.llm.ragged import bounds_of, from_strings, to_lists, to_strings
-from wardlake.llm.words import is_space
+from wardlake.llm.words import SPACE, is_space
 
 END_ID = 2
 ID_TYPE = np.dtype("<u4")
@@ -29,6 +29,9 @@ _PLAIN_WORD = r"\A ?\p{L}+\z"
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 # The first bytes of characters that are surely no white space and open no special token.
 _VISIBLE = _ALPHANUMERIC + b"\"#(*-[|" + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# The first bytes of accented Latin letters, and the second bytes of the two signs among them.
+_LATIN = bytes(range(0xC3, 0xCA))
+_LATIN_SIGNS = "×÷".encode()[1::2]
 _CLOSING = b"!#$%&)*,.:;?"
 
 
@@ -46,7 +49,10 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Mark the places at which the byte-level pre-tokenizer splits whatever else surrounds them."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = is_space(data[:-1]) & _is_in(data[1:], _VISIBLE)
-    is_cut[1:-1] |= _is_in(data[:-1], _ALPHANUMERIC) & _is_in(data[1:], _CLOSING)
+    is_cut[1:-1] |= is_cut[:-2] & (data[:-1] != SPACE)
+    ends_word = _is_in(data, _ALPHANUMERIC)
+    ends_word = ends_word | np.roll(_is_in(data, _LATIN), 1) & ~_is_in(data, _LATIN_SIGNS)
+    is_cut[1:-1] |= ends_word[:-1] & _is_in(data[1:], _CLOSING)
     return is_cut
 
 
