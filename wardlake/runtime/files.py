@@ -4,6 +4,7 @@ Output becomes visible by renaming a finished folder, so the file system must re
 atomically, as it must for streaming checkpoints.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -42,7 +43,8 @@ def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> dict[int,
     if not system.exists(location):
         return {}
     names = [status.getPath().getName() for status in system.listStatus(location)]
-    numbered = [(int(name.removeprefix(prefix)), name) for name in names if name.startswith(prefix)]
+    matches = (re.fullmatch(f"{re.escape(prefix)}(-?[0-9]+)", name) for name in names)
+    numbered = [(int(match[1]), match[0]) for match in matches if match]
     return {number: f"{parent}/{name}" for number, name in sorted(numbered)}
 
 
