@@ -194,6 +194,15 @@ def test_a_revision_rewrites_its_shards_once_and_can_empty_one(spark, tmp_path):
     assert names_in(tmp_path / "batch=1") == ["shard=2", "shard=3"]
 
 
+def test_replacing_a_table_hides_all_older_shards_without_listing_them_again(spark, tmp_path):
+    RevisedTable(spark, str(tmp_path), "id BIGINT", F.col("id")).replace(0, spark.range(3))
+    later_run = RevisedTable(spark, str(tmp_path), "id BIGINT", F.col("id"))
+    later_run.replace(1, spark.range(0))
+    later_run.revise(2, lambda _: spark.range(7, 8), shards=set())
+    assert names_in(tmp_path / "batch=1") == ["_whole"]
+    assert_rows(later_run.read(), [(7,)])
+
+
 def test_a_run_removes_only_the_outdated_batches_that_it_wrote(spark, tmp_path):
     RevisedTable(spark, str(tmp_path), "id BIGINT").replace(0, spark.range(1))
     later_run = RevisedTable(spark, str(tmp_path), "id BIGINT")

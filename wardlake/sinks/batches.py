@@ -11,6 +11,7 @@ from wardlake.runtime.session import empty_table
 
 _BATCH = "batch="
 _SHARD = "shard="
+_WHOLE = "_whole"
 
 
 def write_once(
@@ -44,11 +45,20 @@ class RevisedTable:
         self._packed_by = [] if shard is None else ["shard"]
         self._own_batches: list[files.OwnFolder] = []
 
+    def _batches(self, before: int | None) -> list[str]:
+        """Return the batches in order, from the last one that replaced the whole table."""
+        found = files.numbered_folders(self._spark, self._path, _BATCH)
+        batches = []
+        for folder in (found[n] for n in reversed(found) if before is None or n < before):
+            batches.append(folder)
+            if files.exists(self._spark, f"{folder}/{_WHOLE}"):
+                break
+        return batches[::-1]
+
     def _shard_folders(self, before: int | None) -> dict[int, str]:
         newest: dict[int, str] = {}
-        for batch_id, folder in files.numbered_folders(self._spark, self._path, _BATCH).items():
-            if before is None or batch_id < before:
-                newest |= files.numbered_folders(self._spark, folder, _SHARD)
+        for folder in self._batches(before):
+            newest |= files.numbered_folders(self._spark, folder, _SHARD)
         return newest
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
@@ -89,11 +99,12 @@ class RevisedTable:
             packed = revised.hint("rebalance", *([pack_by] if pack_by else self._packed_by))
             packed.write.parquet(path, partitionBy="shard")
             # A shard that lost all its rows must still hide its older copy.
-            for shard in replaced:
-                files.make_folder(self._spark, f"{path}/{_SHARD}{shard}")
+            for name in [_WHOLE] if shards is None else (f"{_SHARD}{n}" for n in replaced):
+                files.make_folder(self._spark, f"{path}/{name}")
 
         if written := write_once(self._spark, self._path, batch_id, write):
-            self._remove_own_batches(keep={dirname(folder) for folder in folders.values()})
+            in_use = map(dirname, folders.values())
+            self._remove_own_batches(keep={*self._batches(batch_id)[:1], *in_use})
             self._own_batches.append(written)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
