@@ -74,7 +74,10 @@ def test_edit_distance_equals_the_full_table_also_across_strips(monkeypatch):
     dice = np.random.default_rng(2)
     for _ in range(400):
         left, right = (dice.integers(0, 3, dice.integers(0, 25)) for _ in range(2))
-        assert edit_distance.edit_distance(left, right) == levenshtein(left, right)
+        distance = levenshtein(left, right)
+        assert edit_distance.edit_distance(left, right) == distance
+        assert edit_distance.is_within(distance, left, right)
+        assert not edit_distance.is_within(distance - 1, left, right)
 
 
 def test_batches_are_recut_without_splitting_a_text_or_a_group():

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from wardlake.llm.ragged import run_bounds
 
-# This much text, with the arrays derived from it, stays within a core's cache.
-CHUNK_BYTES = 1 << 19
+# Enough text to outweigh NumPy's cost per call, while the arrays derived from it stay small.
+CHUNK_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, np.ndarray | pa.Array | Sequence]

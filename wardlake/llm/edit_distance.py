@@ -32,9 +32,16 @@ def _steps_below(strip: list[int], columns: list[int], steps_above: list[int]) -
 
 def edit_distance(left: np.ndarray, right: np.ndarray) -> int:
     """Return the fewest insertions, deletions and changes that turn one sequence into the other."""
-    left, right = _without_common_start(left, right)
-    rows, columns = (rest.tolist() for rest in _without_common_start(left[::-1], right[::-1]))
+    rows, columns = left.tolist(), right.tolist()
     steps = [1] * len(columns)
     for top in range(0, len(rows), _STRIP_ROWS):
         steps = _steps_below(rows[top : top + _STRIP_ROWS], columns, steps)
     return len(rows) + sum(steps)
+
+
+def is_within(edits: int, left: np.ndarray, right: np.ndarray) -> bool:
+    """Tell whether this many edits suffice, without the table if changes in place already do."""
+    left, right = _without_common_start(left, right)
+    left, right = sorted(_without_common_start(left[::-1], right[::-1]), key=len)
+    in_place = len(right) - np.count_nonzero(left == right[: len(left)])
+    return in_place <= edits or edit_distance(right, left) <= edits

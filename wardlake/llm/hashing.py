@@ -2,12 +2,13 @@
 
 import numpy as np
 
-from wardlake.llm.ragged import bounds_of, ranges
+from wardlake.llm.ragged import bounds_of, owners, ranges
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN_GAMMA = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+_BITS_PER_ELEMENT = 8
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64).view(np.int64)
 
 
@@ -35,6 +36,18 @@ def hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return mix(hashes)
 
 
+def parity_bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Return for each list a row of bits, in which each of its hashes has flipped one.
+
+    Two rows differ in no more bits than there are elements in one list but not in the other.
+    """
+    sizes = np.diff(bounds)
+    width = sizes.max() * _BITS_PER_ELEMENT // 64 + 1
+    bitmaps = np.zeros(len(sizes) * width, np.int64)
+    np.bitwise_xor.at(bitmaps, owners(sizes) * width + (hashes >> 6) % width, 1 << (hashes & 63))
+    return bitmaps.reshape(-1, width)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64)).view(np.int64)
 

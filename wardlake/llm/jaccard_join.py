@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Columns, map_texts
 from wardlake.llm.corpus import distinct_documents, join_texts, stage, staged, texts_of
-from wardlake.llm.hashing import RunHasher
+from wardlake.llm.hashing import RunHasher, parity_bitmaps
 from wardlake.llm.neighbourhoods import neighbourhoods
 from wardlake.llm.ragged import bounds_of, from_lists, owners, ranges, run_bounds, to_lists
 from wardlake.llm.simhash import differing_bits
@@ -32,8 +32,6 @@ from wardlake.operators.joins import salted_join
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
-_BITS_PER_SHINGLE = 8
-
 
 def _shingle_sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return each text's distinct shingles as sorted 64-bit hashes, and their bounds."""
@@ -70,12 +68,7 @@ class BitmapMatcher:
         self._above, self._below = threshold.as_integer_ratio()
         self._shingles, self._bounds = from_lists(items["shingles"])
         self._sizes = np.diff(self._bounds)
-        # Each shingle flips one bit, so a bit differs only if a shingle is in just one of two sets.
-        width = self._sizes.max() * _BITS_PER_SHINGLE // 64 + 1
-        bitmaps = np.zeros(len(items) * width, np.int64)
-        cells = owners(self._sizes) * width + (self._shingles >> 6) % width
-        np.bitwise_xor.at(bitmaps, cells, 1 << (self._shingles & 63))
-        self._bitmaps = bitmaps.reshape(-1, width)
+        self._bitmaps = parity_bitmaps(self._shingles, self._bounds)
 
     def _suffices(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         return self._below * overlap >= self._above * (both_sizes - overlap)

@@ -9,7 +9,7 @@ fingerprints are verified by edit similarity, and each connected group keeps its
 """
 
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Columns, map_texts
 from wardlake.llm.corpus import beside, distinct_documents, join_texts, stage, staged, texts_of
-from wardlake.llm.edit_distance import edit_distance
-from wardlake.llm.hashing import mix
+from wardlake.llm.edit_distance import is_within
+from wardlake.llm.hashing import mix, parity_bitmaps
 from wardlake.llm.ragged import bounds_of, from_lists, ranges, sums, to_lists
 from wardlake.llm.simhash import Ballot, bit_rows, close_blocks, count_terms, differing_bits
 from wardlake.llm.tiles import TILE_BYTES, TiledBlocks
@@ -83,28 +83,42 @@ def _words_of_wanted_lines(chunk: pa.RecordBatch) -> Columns:
 
 
 def _describe(texts: DataFrame, variants: DataFrame, ids: DataFrame) -> DataFrame:
-    """Fetch the words of the variants that have candidates, from where each first occurs."""
-    chosen = stage(variants.join(ids, "id", "left_semi").select("id", "first.*", *_PARTS))
+    """Fetch the words of some variants from where each first occurs."""
+    chosen = variants.join(ids, "id", "left_semi").select("id", "first.*", *_PARTS)
     wanted = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
     holders = join_texts(texts, wanted)
     words = map_texts(holders, _words_of_wanted_lines, "id BIGINT, words ARRAY<BIGINT>")
-    return words.join(chosen.select("id", *_PARTS), "id")
+    return words.join(variants.select("id", *_PARTS), "id")
 
 
 class _EditMatcher:
-    def __init__(self, min_similarity: Fraction, items: pa.RecordBatch) -> None:
-        self._edits_per_word = 1 - min_similarity
+    def __init__(self, edits_per_word: Fraction, items: pa.RecordBatch) -> None:
+        self._edits, self._per_words = edits_per_word.as_integer_ratio()
         self._bits = bit_rows(items, _PARTS)
         self._words, self._bounds = from_lists(items["words"])
 
+    @cached_property
+    def _bags(self) -> np.ndarray:
+        return parity_bitmaps(self._words, self._bounds)
+
+    def _allowed_edits(self, longer: np.ndarray | int) -> np.ndarray | int:
+        return longer * self._edits // self._per_words
+
     def candidates(self, item: int, others: np.ndarray) -> np.ndarray:
         own, theirs = self._bits[item], self._bits[others]
         shares_block = (theirs.view(np.int32) == own.view(np.int32)).any(axis=1)
-        return others[shares_block & (differing_bits(theirs, own) <= MAX_DISTANCE)]
+        others = others[shares_block & (differing_bits(theirs, own) <= MAX_DISTANCE)]
+        if len(others) < 2:
+            return others
+        # A change takes one word out of a line's bag and puts one in; other edits do half of that.
+        size, sizes = (self._bounds[k + 1] - self._bounds[k] for k in (item, others))
+        half_edits = differing_bits(self._bags[others], self._bags[item]) + np.abs(sizes - size)
+        is_possible = half_edits <= 2 * self._allowed_edits(np.maximum(sizes, size))
+        return others[is_possible][np.argsort(half_edits[is_possible])]
 
     def matches(self, item: int, other: int) -> bool:
         left, right = (self._words[self._bounds[k] : self._bounds[k + 1]] for k in (item, other))
-        return edit_distance(left, right) <= self._edits_per_word * max(len(left), len(right))
+        return is_within(self._allowed_edits(max(len(left), len(right))), left, right)
 
 
 @staged
@@ -120,17 +134,22 @@ def _repeated_lines(texts: DataFrame, min_similarity: float, tile_bytes: int) ->
     )
 
     halves = [F.shiftright(p, bits).bitwiseAND(0xFFFFFFFF) for p in _PARTS for bits in (0, 32)]
-    weights = variants.select("id", (8 * F.col("n_words").cast("bigint")).alias("weight"))
+    members = stage(close_blocks(variants, _PARTS, halves, MAX_DISTANCE))
+    candidates = stage(variants.join(members.hint("shuffle_hash"), "id", "left_semi"))
+    weights = candidates.select("id", (8 * F.col("n_words").cast("bigint")).alias("weight"))
     groups = TiledBlocks(
-        stage(close_blocks(variants, _PARTS, halves, MAX_DISTANCE).join(weights, "id")),
-        partial(_describe, texts, variants),
-        partial(_EditMatcher, Fraction(str(min_similarity))),
+        stage(members.join(weights, "id")),
+        partial(_describe, texts, candidates),
+        partial(_EditMatcher, 1 - Fraction(min_similarity).limit_denominator()),
         tile_bytes,
     ).groups()
 
+    is_repeated = F.col("occurrences") > 1
     repeated = stage(
-        variants.join(groups, "id", "left")
-        .where((F.col("occurrences") > 1) | F.col("group_id").isNotNull())
+        variants.where(is_repeated)
+        .unionByName(candidates.where(~is_repeated))
+        .join(groups, "id", "left")
+        .where(is_repeated | F.col("group_id").isNotNull())
         .select(*_IDENTITY, "first", F.coalesce("group_id", "id").alias("group_id"))
     )
     firsts = repeated.groupBy("group_id").agg(F.min("first").alias("kept"))

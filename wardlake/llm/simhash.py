@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Batches, Columns, gathered, map_batches
-from wardlake.llm.ragged import bounds_of, owners, run_bounds, sums
+from wardlake.llm.ragged import bounds_of, owners, ranges, run_bounds, sums
 
 MAX_WEIGHT = 127
 
@@ -31,12 +31,15 @@ class Ballot:
     """
 
     def __init__(self, weights: np.ndarray, bounds: np.ndarray) -> None:
-        before = bounds_of(weights)
-        cuts = np.union1d(run_bounds(before[:-1] // (MAX_WEIGHT + 1)), bounds)
-        self._weights = weights
-        self._stretches = cuts[:-1]
-        self._bounds = np.searchsorted(cuts, bounds)
-        self._totals = np.diff(before[bounds])
+        before, room = bounds_of(weights), 256 - weights.max(initial=1)
+        before_last_term = before[np.maximum(bounds[1:] - 1, bounds[:-1])] - before[bounds[:-1]]
+        further = before_last_term // room
+        self._has_terms = np.diff(bounds) > 0
+        numbers = ranges(0, self._has_terms + further)
+        marks = np.repeat(before[bounds[:-1]], self._has_terms + further) + room * numbers
+        self._stretches = np.searchsorted(before, marks)
+        self._is_first, self._further_bounds = numbers == 0, bounds_of(further)
+        self._weights, self._halves = weights, np.diff(before[bounds]).astype(np.int32) // 2
 
     def vote(self, hashes: np.ndarray) -> np.ndarray:
         """Return per text the bits that are set in hashes with over half of its weight."""
@@ -44,8 +47,9 @@ class Ballot:
         for bit in range(8):
             votes = (hashes >> bit & _ONE_PER_BYTE) * self._weights
             tallies[:, bit] = np.add.reduceat(votes, self._stretches)
-        ayes = sums(tallies.view(np.uint8), self._bounds, np.int32)
-        is_set = (ayes > self._totals[:, None] // 2).reshape(-1, 8, 8).transpose(0, 2, 1)
+        ayes = sums(tallies[~self._is_first].view(np.uint8), self._further_bounds, np.int32)
+        ayes[self._has_terms] += tallies[self._is_first].view(np.uint8)
+        is_set = (ayes > self._halves[:, None]).reshape(-1, 8, 8).transpose(0, 2, 1)
         return np.packbits(is_set, bitorder="little").view("<i8")
 
 
