@@ -20,6 +20,7 @@ from wardlake.runtime.scratch import materialize
 _SAMPLE_PER_SLICE = 200
 # An increasing id has its task's number above these bits.
 ROW_BITS = 33
+_MAX_TASKS = 1 << 24
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -78,13 +79,12 @@ def in_sequence(
     rows: DataFrame, order: Sequence[str], name: str, first: int
 ) -> tuple[DataFrame, int]:
     """Write rows out in a unique ``order``; return them numbered without gaps, and their count."""
-    ids, ordered = Observation(), rows.orderBy(*order)
-    numbered = ordered.withColumn(name, F.monotonically_increasing_id())
-    placed = materialize(numbered.observe(ids, F.count("*").alias("n"), F.max(name).alias("last")))
-    if ids.get.get("last") == ids.get.get("n", 0) - 1:
-        return placed.withColumn(name, F.col(name) + first), ids.get["n"]
     task, in_task = F.shiftright(name, ROW_BITS), F.col(name) % (1 << ROW_BITS)
-    counts = dict(placed.groupBy(task).count().collect())
+    numbered = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    # With more bins than there can be tasks, the histogram counts each task's rows exactly.
+    written, per_task = Observation(), F.histogram_numeric(task, F.lit(_MAX_TASKS)).alias("bins")
+    placed = materialize(numbered.observe(written, per_task))
+    counts = {number: int(count) for number, count in written.get.get("bins") or []}
     sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))
     firsts = F.lit(list(accumulate(sizes, initial=first)))
     return placed.withColumn(name, firsts[task.cast("int")] + in_task), sum(counts.values())

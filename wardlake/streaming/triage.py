@@ -187,9 +187,14 @@ class TriageJob(StepwiseJob):
         run_together(self.spark, store_settled, keep_unsettled)
 
     def _collect_requests(
-        self, audit: DataFrame, attacks: DataFrame, alert_clock: int | None, step_no: int
-    ) -> DataFrame:
-        """Match requests with attack spans, forget the outdated ones, and return the rejects."""
+        self,
+        audit: DataFrame,
+        attacks: DataFrame,
+        bad_alerts: DataFrame,
+        alert_clock: int | None,
+        step_no: int,
+    ) -> None:
+        """Match requests with attack spans, forget the outdated ones, and store all rejects."""
         active = materialize(self._active_spans(attacks, step_no))
         # Only an alert can claim a waiting request, or show that none will.
         waiting = self._waiting.read(before=step_no)
@@ -197,12 +202,13 @@ class TriageJob(StepwiseJob):
         routed, audit_clock = self._route_requests(audit, stirred, active, alert_clock)
         # Without this cut, the span of a source that never rests would grow for ever.
         ahead = active.withColumn("first_tick", F.greatest("first_tick", F.lit(audit_clock)))
+        bad_requests = _on_route(routed, "reject").select(*audit.columns, "reason")
         run_together(
             self.spark,
             lambda: self._settle(routed, resting, step_no),
+            lambda: self._store.reject(alert=bad_alerts, audit=bad_requests),
             lambda: self._active.replace(step_no, ahead.where(~_has_passed(audit_clock))),
         )
-        return _on_route(routed, "reject").select(*audit.columns, "reason")
 
     def step(self, polls: Mapping[str, DataFrame], step_no: int) -> None:
         """Store the new alerts, and every request that is now known to be an attacker's."""
@@ -211,16 +217,10 @@ class TriageJob(StepwiseJob):
         routed, clock = self._route_alerts(polls[ALERT])
         weak, candidates = _on_route(routed, "weak"), _on_route(routed, "attack")
         attacks = alerts.not_known_weak(candidates, weak, store.credentials.ever_stored())
-
-        def collect_requests() -> None:
-            store.reject(
-                alert=_on_route(routed, "reject").select(*polls[ALERT].columns, "reason"),
-                audit=self._collect_requests(polls[AUDIT], attacks, clock, step_no),
-            )
-
+        bad_alerts = _on_route(routed, "reject").select(*polls[ALERT].columns, "reason")
         run_together(
             self.spark,
-            collect_requests,
+            lambda: self._collect_requests(polls[AUDIT], attacks, bad_alerts, clock, step_no),
             lambda: ingest.store_alerts(store, candidates, attacks, weak, journal),
         )
         # These rows go to the same tables as the alerts' findings and rejects, so they come after.
