@@ -21,7 +21,7 @@ from wardlake.llm.tiles import TILE_BYTES
 def is_near(one, other):
     (words, bits), (other_words, other_bits) = one, other
     apart = [(a ^ b) >> shift & 0xFFFFFFFF for a, b in zip(bits, other_bits) for shift in (0, 32)]
-    if all(apart) or sum(block.bit_count() for block in apart) > MAX_DISTANCE:
+    if all(apart[2:]) or sum(block.bit_count() for block in apart[:6]) > MAX_DISTANCE:
         return False
     return 5 * levenshtein(words, other_words) <= max(len(words), len(other_words))
 
@@ -69,11 +69,22 @@ def test_only_repeats_go_and_the_rest_of_a_text_is_untouched(spark):
     )
 
 
-@pytest.mark.parametrize(("words", "edits"), [(12, 1), (25, 1), (150, 1), (150, 3)])
-def test_most_lines_with_a_changed_word_are_found_and_no_others(spark, words, edits):
+@pytest.mark.parametrize(
+    ("words", "edits"), [(12, 1), (25, 1), (25, 2), (60, 3), (150, 1), (150, 3), (150, 8)]
+)
+def test_most_lines_with_a_few_changed_words_are_found_and_no_others(spark, words, edits):
     dice = random.Random(3)
     originals = [invent(dice, words) for _ in range(200)]
     lines = [*originals, *(edited(dice, original, edits) for original in originals)]
     found = tuples(repeated_lines(documents(spark, dict(enumerate(map(" ".join, lines))))))
     assert len(found) >= 0.9 * len(originals)
     assert all(doc_id == kept + len(originals) for doc_id, _, kept, _ in found)
+
+
+def test_a_line_is_found_with_both_of_its_ends_changed(spark):
+    dice = random.Random(4)
+    originals = [" ".join(invent(dice, 30)) for _ in range(200)]
+    lines = [*originals, *(f"quote {line} unquote" for line in originals)]
+    found = tuples(repeated_lines(documents(spark, dict(enumerate(lines)))))
+    assert len(found) >= 0.98 * len(originals)
+    assert all(doc_id == kept + len(originals) for doc_id, _, kept, _ in found)

@@ -1,11 +1,13 @@
 """Removing the lines that repeat an earlier line of the corpus, exactly or nearly.
 
-Lines are normalised, and equal ones are reduced to one *variant*. A variant gets a SimHash of six
-32-bit blocks, wide enough to keep unrelated lines apart among hundreds of billions. All of its
-words vote on four blocks, and only its first or its last words on the other two, because one word
-moves too many bits of a short line. By the pigeonhole principle, two variants share a block if they
-differ in at most five bits, or in one of ten or more words. Those that share one and have close
-fingerprints are verified by edit similarity, and each connected group keeps its first occurrence.
+Lines are normalised, and equal ones are reduced to one *variant*. A variant gets a SimHash of eight
+32-bit blocks, wide enough to keep unrelated lines apart among hundreds of billions. A block that
+wide rarely survives an edit if all words vote on it, so they do on only two. The line's first words
+and its last words vote on one each, and a few drawn phrases on each of the other four.
+
+By the pigeonhole principle, two variants share a block if they differ in at most seven bits, or in
+one of ten or more words. Those that share one and have close fingerprints are verified by edit
+similarity, and each connected group keeps its first occurrence.
 """
 
 from fractions import Fraction
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.batches import Columns, map_texts
 from wardlake.llm.corpus import beside, distinct_documents, join_texts, stage, staged, texts_of
 from wardlake.llm.edit_distance import is_within
-from wardlake.llm.hashing import mix, parity_bitmaps
+from wardlake.llm.hashing import RunHasher, mix, parity_bitmaps
 from wardlake.llm.ragged import bounds_of, from_lists, ranges, sums, to_lists
 from wardlake.llm.simhash import Ballot, bit_rows, close_blocks, count_terms, differing_bits
 from wardlake.llm.tiles import TILE_BYTES, TiledBlocks
@@ -33,11 +35,22 @@ MAX_DISTANCE = 48
 
 # An end has the most of these words that fit a line twice. So few sizes rarely change by an edit.
 _END_WORDS = (5, 8, 16)
-_PARTS = ("bits_0", "bits_1", "bits_2")
+_PHRASE_WORDS = 3
+# Multiplying by an odd number puts hashes in another order: one for each voter of four blocks.
+_DRAW_ORDERS = mix(np.arange(12)) | 1
+
+# Parts of 64 bits: two of all words, one of the ends, and two of drawn phrases.
+_PARTS = ("bits_0", "bits_1", "bits_2", "bits_3", "bits_4")
+# Distances leave out the drawn parts, which are too noisy. Blocks are the halves of the last four.
+_COMPARED, _INDEXED = _PARTS[:3], _PARTS[1:]
 # A hash of the words in order, and 64 further bits that depend on all of them.
 _IDENTITY = ("digest", _PARTS[0])
 
 
+def _part(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    return upper & ~0xFFFFFFFF | lower & 0xFFFFFFFF
+
+
 def _ends_part(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Let each line's first words vote on one half of 64 bits, and its last words on the other."""
     counts = np.diff(bounds)
@@ -47,7 +60,23 @@ def _ends_part(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     ballot = Ballot(np.ones(lengths.sum(), np.int64), bounds_of(lengths))
     head = ballot.vote(hashes[ranges(bounds[:-1], lengths)])
     tail = ballot.vote(hashes[ranges(bounds[1:] - lengths, lengths)])
-    return head & ~0xFFFFFFFF | tail & 0xFFFFFFFF
+    return _part(head, tail)
+
+
+def _drawn_parts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Let three of each line's phrases vote on each half of two parts.
+
+    A draw takes the phrase with the least hash, so similar lines tend to draw the same one,
+    wherever it stands. A line shorter than a phrase is its only one.
+    """
+    lengths = np.diff(bounds)
+    widths = np.minimum(lengths, _PHRASE_WORDS)
+    counts = lengths - widths + 1
+    starts, firsts = ranges(bounds[:-1], counts), bounds_of(counts)[:-1]
+    phrases = RunHasher(hashes).between(starts, starts + np.repeat(widths, counts))
+    drawn = np.stack([np.minimum.reduceat(phrases * order, firsts) for order in _DRAW_ORDERS])
+    first, second, third = np.split(mix(drawn), 3)
+    return _part(*np.split(first & second | first & third | second & third, 2))
 
 
 def _fingerprint_lines(chunk: pa.RecordBatch) -> Columns:
@@ -57,7 +86,8 @@ def _fingerprint_lines(chunk: pa.RecordBatch) -> Columns:
     hashes = words.hashes()
     terms, _, bounds = count_terms(hashes, words.bounds)
     ballot = Ballot(np.ones_like(terms), bounds)
-    parts = ballot.vote(mix(terms)), ballot.vote(mix(~terms)), _ends_part(hashes, words.bounds)
+    of_all_words = ballot.vote(mix(terms)), ballot.vote(mix(~terms))
+    parts = *of_all_words, _ends_part(hashes, words.bounds), *_drawn_parts(hashes, words.bounds)
     columns = {
         "doc_id": np.repeat(chunk["doc_id"].to_numpy(), line_counts),
         "line_no": ranges(0, line_counts),
@@ -84,7 +114,7 @@ def _words_of_wanted_lines(chunk: pa.RecordBatch) -> Columns:
 
 def _describe(texts: DataFrame, variants: DataFrame, ids: DataFrame) -> DataFrame:
     """Fetch the words of some variants from where each first occurs."""
-    chosen = variants.join(ids, "id", "left_semi").select("id", "first.*", *_PARTS)
+    chosen = variants.join(ids, "id", "left_semi").select("id", "first.*")
     wanted = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
     holders = join_texts(texts, wanted)
     words = map_texts(holders, _words_of_wanted_lines, "id BIGINT, words ARRAY<BIGINT>")
@@ -94,7 +124,8 @@ def _describe(texts: DataFrame, variants: DataFrame, ids: DataFrame) -> DataFram
 class _EditMatcher:
     def __init__(self, edits_per_word: Fraction, items: pa.RecordBatch) -> None:
         self._edits, self._per_words = edits_per_word.as_integer_ratio()
-        self._bits = bit_rows(items, _PARTS)
+        self._bits = bit_rows(items, _COMPARED)
+        self._blocks = bit_rows(items, _INDEXED).view(np.int32)
         self._words, self._bounds = from_lists(items["words"])
 
     @cached_property
@@ -105,9 +136,8 @@ class _EditMatcher:
         return longer * self._edits // self._per_words
 
     def candidates(self, item: int, others: np.ndarray) -> np.ndarray:
-        own, theirs = self._bits[item], self._bits[others]
-        shares_block = (theirs.view(np.int32) == own.view(np.int32)).any(axis=1)
-        others = others[shares_block & (differing_bits(theirs, own) <= MAX_DISTANCE)]
+        others = others[differing_bits(self._bits[others], self._bits[item]) <= MAX_DISTANCE]
+        others = others[(self._blocks[others] == self._blocks[item]).any(axis=1)]
         if len(others) < 2:
             return others
         # A change takes one word out of a line's bag and puts one in; other edits do half of that.
@@ -133,8 +163,8 @@ def _repeated_lines(texts: DataFrame, min_similarity: float, tile_bytes: int) ->
         .withColumn("id", F.monotonically_increasing_id())
     )
 
-    halves = [F.shiftright(p, bits).bitwiseAND(0xFFFFFFFF) for p in _PARTS for bits in (0, 32)]
-    members = stage(close_blocks(variants, _PARTS, halves, MAX_DISTANCE))
+    halves = [F.shiftright(p, bits).bitwiseAND(0xFFFFFFFF) for p in _INDEXED for bits in (0, 32)]
+    members = stage(close_blocks(variants, _COMPARED, halves, MAX_DISTANCE))
     candidates = stage(variants.join(members.hint("shuffle_hash"), "id", "left_semi"))
     weights = candidates.select("id", (8 * F.col("n_words").cast("bigint")).alias("weight"))
     groups = TiledBlocks(
