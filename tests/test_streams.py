@@ -17,6 +17,7 @@ from tests.support.tables import (
     text_of,
     tuples,
 )
+from tests.support.work import rows_read_by
 from wardlake.functions.times import DAY
 from wardlake.plans import streams
 from wardlake.plans.cross_check import duckdb_sql
@@ -31,7 +32,7 @@ from wardlake.streaming.dedupe import DedupeAlertsJob
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.sensor import SensorTriageJob
 from wardlake.streaming.triage import TriageJob
-from wardlake.triage.alerts import WEAK_PASSWORD
+from wardlake.triage.alerts import WEAK_PASSWORD, with_readable_time
 
 
 @pytest.fixture
@@ -148,6 +149,27 @@ def test_one_alert_rewrites_one_attacker(spark, folders, tmp_path):
     assert attacks == {row["src_ip"]: 1 for row in history} | {ATTACKER: 5}
 
 
+def test_deduping_a_small_poll_reads_few_of_the_seen_ids(large_spark, tmp_path):
+    job, count = DedupeAlertsJob(Landing(large_spark, str(tmp_path)), str(tmp_path)), 600_000
+
+    def poll(*ids):
+        records = table(large_spark, "alert_feed", [alert(event_id) for event_id in ids])
+        return with_readable_time(records)
+
+    # Ids that say nothing about their day, so that every day's files span all of them.
+    seen = large_spark.range(count).selectExpr(
+        "md5(string(id)) AS event_id",
+        "id AS arrival_seq",
+        f"timestamp_seconds(id % 30 * {DAY}) AS polled_at",
+        "polled_at AS event_time",
+    )
+    job.process(seen, 0)
+    job.process(poll("first"), 1)
+    batch = poll(seen.first().event_id, "first", "second")
+    assert rows_read_by(large_spark, lambda: job.process(batch, 2)) < count / 10
+    assert job.result().count() == count + 2
+
+
 def test_both_devices_can_fill_one_store(folders):
     job = TriageJob(*folders, with_sensor=True)
     reports = [alert("1", category="scan"), alert("2", category=WEAK_PASSWORD)]

@@ -3,24 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.times import HOUR, utc_date
-from wardlake.schemas import ALERT, ARRIVAL_ORDER
-from wardlake.sinks.tables import Table
+from wardlake.functions.times import HOUR
+from wardlake.schemas import ALERT
+from wardlake.sinks.tables import EventTable
 from wardlake.sources.landing import Landing
 from wardlake.streaming.job import StreamJob, positive_hours
 from wardlake.triage.alerts import with_readable_time
 from wardlake.triage.ingest import first_arrivals
 
 _EVENTS = (
-    "event_id STRING, arrival_seq BIGINT, polled_at TIMESTAMP, alert_name STRING, src_ip STRING, "
-    "dst_ip STRING, event_time TIMESTAMP, event_date DATE"
+    "event_id STRING, row_id BIGINT, alert_name STRING, src_ip STRING, dst_ip STRING, "
+    "event_time TIMESTAMP"
 )
+_COLUMNS = ("event_id", "arrival_seq", "polled_at", "alert_name", "src_ip", "dst_ip", "event_time")
 
 
 class DedupeAlertsJob(StreamJob):
     """Appends the first arrival of each event that was not older than the lookback when polled.
 
     The output table is also the memory of seen ids, so an id that returns days later is known.
+    Once it is large, a batch looks its ids up in the table's key index and opens no stored row.
     """
 
     feeds = (ALERT,)
@@ -28,21 +30,18 @@ class DedupeAlertsJob(StreamJob):
     def __init__(self, landing: Landing, path: str, lookback_hours: int = 1) -> None:
         super().__init__(landing, path)
         self._lookback = positive_hours(lookback_hours) * HOUR
-        self._events = Table(self.spark, f"{path}/events", _EVENTS, ["event_id"], ["event_date"])
+        self._events = EventTable(self.spark, f"{path}/events", _EVENTS)
 
     def source(self) -> DataFrame:
         """Return the alerts that have an id and were polled in time."""
-        alerts = with_readable_time(self.landing.stream(ALERT)).select(
-            "event_id", *ARRIVAL_ORDER, "alert_name", "src_ip", "dst_ip", "event_time"
-        )
+        alerts = with_readable_time(self.landing.stream(ALERT)).select(*_COLUMNS)
         age = F.col("polled_at").cast("double") - F.unix_seconds("event_time")
         return alerts.where(F.col("event_id").isNotNull() & (age <= self._lookback))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's events that the table lacks."""
-        events = first_arrivals(batch)
-        self._events.append_new(events.withColumn("event_date", utc_date("event_time")))
+        self._events.append_new(first_arrivals(batch))
 
     def result(self) -> DataFrame:
         """Return every event so far."""
-        return self._events.read().drop("event_date")
+        return self._events.read().select(*_COLUMNS)
