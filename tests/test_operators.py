@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.tables import assert_rows, at, table, tuples
-from wardlake.operators import ordering, timeline
+from wardlake.operators import ordering, timeline, walks
 from wardlake.operators.components import connected_components
 from wardlake.operators.joins import lookup_join, salted_join
 from wardlake.operators.keys import narrowed, unseen
@@ -256,6 +256,23 @@ def test_the_earliest_arrival_may_take_more_hops_and_open_later_edges(spark):
     )
 
 
+def test_a_hop_writes_only_the_nodes_that_it_improved(spark, monkeypatch):
+    chain = [(f"n{hop}", f"n{hop + 1}", hop) for hop in range(5)]
+    leaves = [("n0", f"leaf{number}", 0) for number in range(40)]
+    edges = table(spark, "src STRING, dst STRING, second BIGINT", chain + leaves)
+    written, materialize = [], walks.materialize
+
+    def counting(rows):
+        written.append((rows := materialize(rows)).count())
+        return rows
+
+    monkeypatch.setattr(walks, "materialize", counting)
+    monkeypatch.setattr(walks, "_HOPS_PER_MERGE", 3)
+    reached = earliest_arrivals(edges, table(spark, "src STRING", [("n0",)]))
+    assert_rows(reached, [(node, second, second + 1) for _, node, second in chain + leaves])
+    assert written == [45, 41, 1, 1, 1, 44, 1, 0]
+
+
 @pytest.mark.parametrize("threshold", ["0.35", "0.6", "1"])
 def test_similar_sets_misses_no_pair_of_small_or_large_sets(spark, threshold):
     dice, sets = random.Random(8), {}

@@ -21,6 +21,7 @@ class SkewedRows:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._rows = rows
         self._keys = list(keys)
+        self._expects_large_lookups = False
 
     @cached_property
     def _hot_keys(self) -> HotKeys | None:
@@ -31,14 +32,17 @@ class SkewedRows:
 
         If both sides look large, the lookup is written out to learn its true size. It is broadcast
         if that is small. Otherwise the join shuffles, with each hot key spread over many tasks.
+        Once a lookup has proved large, later ones are not written out, so an iteration stays lazy.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"cannot spread the hot keys of a {how} join")
         if not fits_broadcast(lookup):
             if fits_broadcast(self._rows):
                 return self._rows.join(lookup, self._keys, how)
-            lookup = materialize(lookup)
+            if not self._expects_large_lookups:
+                lookup = materialize(lookup)
             if not fits_broadcast(lookup):
+                self._expects_large_lookups = True
                 return self._shuffled_join(lookup, how)
         return self._rows.join(F.broadcast(lookup), self._keys, how)
 

@@ -11,6 +11,8 @@ from wardlake.runtime.scratch import materialize
 
 _RESTART = ""
 _STEPS_PER_SAVE = 7
+# So many hops' tables are merged into one, to keep the plan of a long search small.
+_HOPS_PER_MERGE = 16
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -75,32 +77,35 @@ def personalized_pagerank(
     )
 
 
+def _best(arrivals: DataFrame) -> DataFrame:
+    least = (F.min(name).alias(name) for name in ("second", "min_hops"))
+    return arrivals.groupBy("node").agg(*least)
+
+
 def earliest_arrivals(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Follow edges (src, dst, second) from the ``src`` of origins without going back in time.
 
     Returns each node reached with ``min_hops`` and its earliest ``second``, which a longer path
     may give. A hop starts only from nodes whose time the previous hop improved, so the search
-    ends on any graph, cycles included.
+    ends on any graph, cycles included. Only those nodes are written out.
     """
     by_source = SkewedRows(materialize(edges.select("src", "dst", "second").distinct()), ["src"])
     taken = by_source.join(origins.select("src").distinct(), "left_semi")
-    known: list[DataFrame] = []
+    found: list[DataFrame] = []
     for hop in itertools.count(1):
-        arrivals = taken.select(
-            F.col("dst").alias("node"), "second", F.lit(hop).alias("min_hops")
-        ).withColumn("found_at", F.col("min_hops"))
-        best = materialize(
-            stack([*known, arrivals])
+        arrivals = taken.select("dst", "second", F.lit(hop)).toDF("node", "second", "min_hops")
+        known = F.min(F.when(F.col("min_hops") < hop, F.col("second"))).alias("known")
+        improved = materialize(
+            stack([*found, arrivals])
             .groupBy("node")
-            .agg(
-                F.min("second").alias("second"),
-                F.min("min_hops").alias("min_hops"),
-                F.min_by("found_at", F.struct("second", "found_at")).alias("found_at"),
-            )
+            .agg(F.min("second").alias("second"), known)
+            .where(~F.col("second").eqNullSafe(F.col("known")))
+            .select("node", "second", F.lit(hop).alias("min_hops"))
         )
-        improved = best.where(F.col("found_at") == hop).select("node", "second")
+        found.append(improved)
         if improved.isEmpty():
-            return best.drop("found_at")
-        known = [best]
-        onward = by_source.join(improved.toDF("src", "since"))
+            return _best(stack(found))
+        if len(found) > _HOPS_PER_MERGE:
+            found = [materialize(_best(stack(found)))]
+        onward = by_source.join(improved.select("node", "second").toDF("src", "since"))
         taken = onward.where(F.col("second") >= F.col("since"))
