@@ -80,6 +80,29 @@ def test_edit_distance_equals_the_full_table_also_across_strips(monkeypatch):
         assert not edit_distance.is_within(distance - 1, left, right)
 
 
+def test_a_band_gives_an_upper_bound_that_is_exact_within_it(monkeypatch):
+    monkeypatch.setattr(edit_distance, "_STRIP_ROWS", 3)
+    dice = np.random.default_rng(3)
+    for _ in range(300):
+        left, right = (dice.integers(0, 3, dice.integers(0, 30)) for _ in range(2))
+        distance = levenshtein(left, right)
+        assert edit_distance.edit_distance(left, right, distance) == distance
+        assert edit_distance.edit_distance(left, right, dice.integers(0, 4)) >= distance
+
+
+def test_a_very_long_near_copy_fills_a_small_part_of_the_table(monkeypatch):
+    filled, steps_below = [], edit_distance._steps_below
+
+    def counting(strip, columns, steps):
+        filled.append(len(strip) * len(columns))
+        return steps_below(strip, columns, steps)
+
+    monkeypatch.setattr(edit_distance, "_steps_below", counting)
+    line = np.random.default_rng(4).integers(0, 30_000, 150_000)
+    assert edit_distance.is_within(len(line) // 5, line, np.roll(line, 9))
+    assert sum(filled) < len(line) ** 2 / 10
+
+
 def test_batches_are_recut_without_splitting_a_text_or_a_group():
     batch = pa.record_batch({"key": [1, 1, 1, 2, 3, 3], "text": ["ab", "", "c" * 9, "d", "e", ""]})
     assert pa.concat_batches(list(text_chunks([batch], 4))) == batch

@@ -30,18 +30,28 @@ def _steps_below(strip: list[int], columns: list[int], steps_above: list[int]) -
     return steps
 
 
-def edit_distance(left: np.ndarray, right: np.ndarray) -> int:
-    """Return the fewest insertions, deletions and changes that turn one sequence into the other."""
+def edit_distance(left: np.ndarray, right: np.ndarray, band: int | None = None) -> int:
+    """Return the fewest insertions, deletions and changes that turn one sequence into the other.
+
+    With ``band``, the table is filled only that far from its diagonal (Ukkonen, 1985). The result
+    is then never too low, and exact if the distance is at most ``band``.
+    """
     rows, columns = left.tolist(), right.tolist()
+    band = len(rows) + len(columns) if band is None else band
     steps = [1] * len(columns)
     for top in range(0, len(rows), _STRIP_ROWS):
-        steps = _steps_below(rows[top : top + _STRIP_ROWS], columns, steps)
+        near = slice(max(top - band, 0), top + _STRIP_ROWS + band)
+        steps[near] = _steps_below(rows[top : top + _STRIP_ROWS], columns[near], steps[near])
     return len(rows) + sum(steps)
 
 
 def is_within(edits: int, left: np.ndarray, right: np.ndarray) -> bool:
-    """Tell whether this many edits suffice, without the table if changes in place already do."""
+    """Tell whether this many edits suffice.
+
+    Changes in place are tried first and then a narrow band, so near copies take linear time.
+    """
     left, right = _without_common_start(left, right)
     left, right = sorted(_without_common_start(left[::-1], right[::-1]), key=len)
     in_place = len(right) - np.count_nonzero(left == right[: len(left)])
-    return in_place <= edits or edit_distance(right, left) <= edits
+    bands = (_STRIP_ROWS, edits) if edits > _STRIP_ROWS else (edits,)
+    return in_place <= edits or any(edit_distance(right, left, band) <= edits for band in bands)
