@@ -17,7 +17,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Batches, Columns, map_batches, map_texts, whole_groups
@@ -125,6 +125,11 @@ def _extend(window: int, batches: Batches) -> Iterator[Columns]:
             yield {name: values[left + right >= window] for name, values in match.items()}
 
 
+def _is_later_within(group: str) -> Column:
+    """Tell whether a document with a smaller id has the same context in the same ``group``."""
+    return F.col("doc_id") > F.min("doc_id").over(Window.partitionBy(*_CONTEXT, group))
+
+
 def _match_whole_windows(seeds: DataFrame, window: int) -> DataFrame:
     skipped = F.explode(F.sequence(F.lit(0), F.size("words") - window))
     start = F.col("start") + F.col("skipped")
@@ -136,10 +141,10 @@ def _match_whole_windows(seeds: DataFrame, window: int) -> DataFrame:
     )
     # Equal windows are dealt into pieces first, and only the pieces' first documents meet.
     piece = F.pmod(F.xxhash64("doc_id"), F.lit(even_pieces(seeds.sparkSession)))
-    is_later = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy(*_CONTEXT, "piece"))
-    dealt = windows.withColumn("piece", piece).withColumn("piece", F.when(is_later, F.col("piece")))
-    copies = dealt.withColumn("is_copy", F.col("piece").isNotNull() | is_later).where("is_copy")
-    return copies.select("doc_id", "start", (F.col("start") + window).alias("end"))
+    dealt = windows.withColumn("piece", piece).withColumn("is_copy", _is_later_within("piece"))
+    met = dealt.withColumn("meeting", F.when(F.col("is_copy"), F.col("piece")))
+    judged = met.withColumn("is_copy", F.col("is_copy") | _is_later_within("meeting"))
+    return judged.where("is_copy").select("doc_id", "start", (F.col("start") + window).alias("end"))
 
 
 @staged
