@@ -6,10 +6,12 @@ stays empty. The first four keep one row per doc_id, the one with the greatest t
 rows without an id.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.corpus import WORD, beside, distinct_documents, stage
+from wardlake.llm.corpus import WORD, beside, distinct_documents, freeing_shuffles
 from wardlake.llm.jaccard_join import similar_groups
 from wardlake.llm.line_dedup import remove_repeated_lines
 from wardlake.llm.mixing import apply_mix, cycling_weights, plan_mix
@@ -17,6 +19,8 @@ from wardlake.llm.packing import pack_documents
 from wardlake.llm.quality import judge_quality
 from wardlake.llm.queries import read_documents
 from wardlake.llm.tokens import Vocabulary
+from wardlake.runtime import files
+from wardlake.runtime.scratch import scratch_folder, scratch_scope
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -64,9 +68,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, writing each result as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to a data folder's documents, writing each result as Parquet.
+
+    With ``output``, each result stays in that folder under its stage's name, and appears only once
+    it is complete. A result that is already there is used as it is, so a stopped run resumes after
+    its last finished stage, and every corpus needs a folder of its own.
+    """
+    folder = output or scratch_folder(spark, partial(files.make_folder, spark))
     docs = read_documents(spark, sf_dir)
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+    for name, step in STAGES:
+        if not files.exists(spark, f"{folder}/{name}"):
+            with scratch_scope(spark), files.publish(spark, folder, name) as draft:
+                result = step(spark, docs, sf_dir)
+                with freeing_shuffles(spark):
+                    result.write.parquet(draft.path)
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs

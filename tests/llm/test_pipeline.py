@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import COLUMNS, prose
-from tests.support.tables import table, tuples
+from tests.support.tables import assert_rows, table, tuples
 from wardlake.runtime.scratch import materialize
 
 
@@ -40,3 +42,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, ids_of):
     packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length")
     copies = Counter(row[0] for row in mixed)
     assert dict(tuples(packed)) == {n: count * len(ids_of(texts[n])) for n, count in copies.items()}
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    spark.range(6).toDF("doc_id").write.parquet(str(tmp_path / "documents.parquet"))
+    output, started = tmp_path / "stages", []
+
+    def keep_even(spark, docs, sf_dir):
+        started.append("even")
+        return materialize(docs).where("doc_id % 2 = 0")
+
+    def fail_once_while_writing(spark, docs, sf_dir):
+        started.append("positive")
+        return docs.where(f"assert_true({len(started)} > 2 OR doc_id < 4) IS NULL AND doc_id > 0")
+
+    stages = [("even", keep_even), ("positive", fail_once_while_writing)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, str(tmp_path), str(output))
+    assert [path.name for path in output.iterdir()] == ["even"]
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path), str(output)), [(2,), (4,)])
+    assert started == ["even", "positive", "positive"]

@@ -1,11 +1,12 @@
 """The table of documents as the operators see it, and the scratch tables that they derive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import wraps
 from typing import Concatenate, ParamSpec
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import ColumnOrName
@@ -53,15 +54,21 @@ def beside(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
     return join_texts(docs.select("doc_id", F.struct("*").alias("row")), facts, how)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each write inside the block free the shuffle files that led to it."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to a shared scratch table, and free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 def staged(
