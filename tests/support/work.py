@@ -2,9 +2,21 @@
 
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def _rows_read_in(context: JavaObject, stage: int) -> int:
+    try:
+        return context.statusStore().lastStageAttempt(stage).inputRecords()
+    except Py4JJavaError as error:
+        # A long session forgets its skipped stages first, and those read nothing.
+        if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+            raise
+        return 0
+
+
 def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run an action, and return how many rows its tasks read from files."""
     context = spark.sparkContext._jsc.sc()
@@ -12,4 +24,6 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     action()
     context.listenerBus().waitUntilEmpty()
     stages = range(first_stage, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    # Stages that ran are forgotten oldest first, so none is missing while the first is known.
+    assert spark.sparkContext.statusTracker().getStageInfo(first_stage), "too many stages to count"
+    return sum(_rows_read_in(context, stage) for stage in stages)
