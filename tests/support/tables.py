@@ -98,10 +98,10 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def run_duckdb(folder: str, statement: str) -> pa.Table:
-    """Run a statement over the tables of a data folder."""
+def run_duckdb(folder: str, statement: str, *others: str) -> pa.Table:
+    """Run a statement over the tables of a data folder, and the ``others`` that lie there."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in (*SCHEMAS, *others):
             connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
         return connection.sql(statement).to_arrow_table()
 
