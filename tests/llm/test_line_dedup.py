@@ -2,28 +2,30 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 
 from tests.llm.corpora import documents, edited, invent, least_connected, links_among, numbered
 from tests.llm.test_text_kernels import levenshtein
 from tests.support.tables import assert_rows, tuples
-from wardlake.llm.corpus import texts_of
-from wardlake.llm.line_dedup import (
-    MAX_DISTANCE,
-    line_fingerprints,
-    remove_repeated_lines,
-    repeated_lines,
-)
+from wardlake.llm.line_dedup import remove_repeated_lines, repeated_lines
 from wardlake.llm.tiles import TILE_BYTES
 
 
-def is_near(one, other):
-    (words, bits), (other_words, other_bits) = one, other
-    apart = [(a ^ b) >> shift & 0xFFFFFFFF for a, b in zip(bits, other_bits) for shift in (0, 32)]
-    if all(apart[2:]) or sum(block.bit_count() for block in apart[:6]) > MAX_DISTANCE:
-        return False
-    return 5 * levenshtein(words, other_words) <= max(len(words), len(other_words))
+def repeats_among(texts, least_percent=80):
+    """Find the lines that should go by edit distance alone."""
+
+    def is_near(one, other):
+        return 100 * levenshtein(one, other) <= (100 - least_percent) * max(len(one), len(other))
+
+    lines = {
+        (doc_id, line_no): re.findall(r"\w+", line)
+        for doc_id, text in texts.items()
+        for line_no, line in enumerate(text.split("\n"))
+    }
+    kept = least_connected(lines, links_among(lines, is_near))
+    return [(*place, *first) for place, first in kept.items() if place != first]
 
 
 @pytest.mark.parametrize("tile_bytes", [TILE_BYTES, 20_000])
@@ -38,12 +40,7 @@ def test_each_connected_group_keeps_its_first_line(large_spark, tile_bytes):
     texts = numbered(dice, ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)])
     docs = documents(large_spark, texts)
 
-    described = {
-        (doc_id, line_no): (re.findall(r"\w+", texts[doc_id].split("\n")[line_no]), bits)
-        for doc_id, line_no, _, _, *bits in tuples(line_fingerprints(texts_of(docs)))
-    }
-    kept = least_connected(described, links_among(described, is_near))
-    expected = [(*place, *first) for place, first in kept.items() if place != first]
+    expected = repeats_among(texts)
     assert len(expected) > 70
     assert_rows(repeated_lines(docs, tile_bytes=tile_bytes), expected)
 
@@ -88,3 +85,31 @@ def test_a_line_is_found_with_both_of_its_ends_changed(spark):
     found = tuples(repeated_lines(documents(spark, dict(enumerate(lines)))))
     assert len(found) >= 0.98 * len(originals)
     assert all(doc_id == kept + len(originals) for doc_id, _, kept, _ in found)
+
+
+def test_every_line_at_the_threshold_is_found_and_none_beyond_it(spark):
+    dice, lines, expected = random.Random(5), [], []
+    for size in [5, 6, 9, 10, 14, 15, 30, 60, 150] * 3:
+        for added, offset in product([["changed"], []], range(5)):
+            # Edits that lie evenly apart leave the fewest phrases whole.
+            words = [a + b for a, b in zip(invent(dice, size), invent(dice, size, "bb"))]
+            near = list(words)
+            for place in reversed(range(offset, size // 5 * 5, 5)):
+                near[place : place + 1] = added
+            beyond = ["other"] * (size // 5 + 1) + words[size // 5 + 1 :]
+            expected.append((len(lines) + 1, 0, len(lines), 0))
+            lines += [*dice.sample([words, near], 2), beyond]
+    docs = documents(spark, dict(enumerate(map(" ".join, lines))))
+    assert_rows(repeated_lines(docs), expected)
+
+
+@pytest.mark.parametrize("percent", [50, 60, 80, 85, 90, 100])
+def test_any_threshold_gives_the_groups_of_edit_distance_alone(spark, percent):
+    dice, lines = random.Random(6), []
+    for size in range(1, 31):
+        for words in invent(dice, size), dice.choices(invent(dice, 3), k=size):
+            lines += [words, edited(dice, words, min(size * (100 - percent) // 100 + 1, size - 1))]
+            lines += [edited(dice, words, size * (100 - percent) // 100)]
+    texts = numbered(dice, map(" ".join, lines))
+    found = repeated_lines(documents(spark, texts), percent / 100)
+    assert_rows(found, repeats_among(texts, percent))

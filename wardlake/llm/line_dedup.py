@@ -1,13 +1,12 @@
 """Removing the lines that repeat an earlier line of the corpus, exactly or nearly.
 
-Lines are normalised, and equal ones are reduced to one *variant*. A variant gets a SimHash of eight
-32-bit blocks, wide enough to keep unrelated lines apart among hundreds of billions. A block that
-wide rarely survives an edit if all words vote on it, so they do on only two. The line's first words
-and its last words vote on one each, and a few drawn phrases on each of the other four.
-
-By the pigeonhole principle, two variants share a block if they differ in at most seven bits, or in
-one of ten or more words. Those that share one and have close fingerprints are verified by edit
-similarity, and each connected group keeps its first occurrence.
+Lines are normalised, and equal ones are reduced to one *variant*. A variant is cut into overlapping
+phrases, of which an edit spoils only those it touches. By the pigeonhole principle, two similar
+variants therefore have a known number of phrases in common, wherever their edits lie, and so they
+share one of the :mod:`wardlake.llm.neighbourhoods`.
+
+Neighbours are verified by edit similarity, and each connected group keeps its first occurrence. The
+result is that of comparing every two lines.
 """
 
 from fractions import Fraction
@@ -23,109 +22,96 @@ from wardlake.llm.batches import Columns, map_texts
 from wardlake.llm.corpus import beside, distinct_documents, join_texts, stage, staged, texts_of
 from wardlake.llm.edit_distance import is_within
 from wardlake.llm.hashing import RunHasher, mix, parity_bitmaps
+from wardlake.llm.neighbourhoods import small_set_neighbourhoods
 from wardlake.llm.ragged import bounds_of, from_lists, ranges, sums, to_lists
-from wardlake.llm.simhash import Ballot, bit_rows, close_blocks, count_terms, differing_bits
+from wardlake.llm.simhash import differing_bits
 from wardlake.llm.tiles import TILE_BYTES, TiledBlocks
 from wardlake.llm.words import normal_words
 from wardlake.operators.joins import salted_join
 
 MIN_SIMILARITY = 0.8
-# Lines that share four fifths of their words differ in 39 bits on average, unrelated ones in 90.
-MAX_DISTANCE = 48
 
-# An end has the most of these words that fit a line twice. So few sizes rarely change by an edit.
-_END_WORDS = (5, 8, 16)
+# Longer phrases are rarer, but fewer survive an edit. The choice affects only the amount of work.
 _PHRASE_WORDS = 3
-# Multiplying by an odd number puts hashes in another order: one for each voter of four blocks.
-_DRAW_ORDERS = mix(np.arange(12)) | 1
-
-# Parts of 64 bits: two of all words, one of the ends, and two of drawn phrases.
-_PARTS = ("bits_0", "bits_1", "bits_2", "bits_3", "bits_4")
-# Distances leave out the drawn parts, which are too noisy. Blocks are the halves of the last four.
-_COMPARED, _INDEXED = _PARTS[:3], _PARTS[1:]
-# A hash of the words in order, and 64 further bits that depend on all of them.
-_IDENTITY = ("digest", _PARTS[0])
-
-
-def _part(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    return upper & ~0xFFFFFFFF | lower & 0xFFFFFFFF
-
-
-def _ends_part(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Let each line's first words vote on one half of 64 bits, and its last words on the other."""
-    counts = np.diff(bounds)
-    lengths = np.minimum(counts, _END_WORDS[0])
-    for length in _END_WORDS[1:]:
-        lengths[counts >= 2 * length] = length
-    ballot = Ballot(np.ones(lengths.sum(), np.int64), bounds_of(lengths))
-    head = ballot.vote(hashes[ranges(bounds[:-1], lengths)])
-    tail = ballot.vote(hashes[ranges(bounds[1:] - lengths, lengths)])
-    return _part(head, tail)
-
-
-def _drawn_parts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Let three of each line's phrases vote on each half of two parts.
-
-    A draw takes the phrase with the least hash, so similar lines tend to draw the same one,
-    wherever it stands. A line shorter than a phrase is its only one.
-    """
-    lengths = np.diff(bounds)
-    widths = np.minimum(lengths, _PHRASE_WORDS)
-    counts = lengths - widths + 1
-    starts, firsts = ranges(bounds[:-1], counts), bounds_of(counts)[:-1]
-    phrases = RunHasher(hashes).between(starts, starts + np.repeat(widths, counts))
-    drawn = np.stack([np.minimum.reduceat(phrases * order, firsts) for order in _DRAW_ORDERS])
-    first, second, third = np.split(mix(drawn), 3)
-    return _part(*np.split(first & second | first & third | second & third, 2))
+# Two hashes of the words in order.
+_IDENTITY = ("digest", "second_digest")
 
 
 def _fingerprint_lines(chunk: pa.RecordBatch) -> Columns:
     lines = pc.split_pattern(chunk["text"], "\n")
     line_counts = lines.value_lengths().to_numpy()
     words = normal_words(lines.flatten())
-    hashes = words.hashes()
-    terms, _, bounds = count_terms(hashes, words.bounds)
-    ballot = Ballot(np.ones_like(terms), bounds)
-    of_all_words = ballot.vote(mix(terms)), ballot.vote(mix(~terms))
-    parts = *of_all_words, _ends_part(hashes, words.bounds), *_drawn_parts(hashes, words.bounds)
+    placed = mix(words.hashes() + ranges(0, words.counts))
     columns = {
         "doc_id": np.repeat(chunk["doc_id"].to_numpy(), line_counts),
         "line_no": ranges(0, line_counts),
         "n_words": words.counts,
-        "digest": sums(mix(hashes + ranges(0, words.counts)), words.bounds),
-        **dict(zip(_PARTS, parts)),
+        "digest": sums(placed, words.bounds),
+        "second_digest": sums(mix(placed), words.bounds),
     }
     return {name: values[words.counts > 0] for name, values in columns.items()}
 
 
 def line_fingerprints(texts: DataFrame) -> DataFrame:
-    """Return the place, size, digest and SimHash of every line that has a letter or digit."""
-    hashes = ", ".join(f"{name} BIGINT" for name in ("digest", *_PARTS))
-    schema = f"doc_id BIGINT, line_no INT, n_words INT, {hashes}"
+    """Return the place, size and digests of every line that has a letter or digit."""
+    schema = "doc_id BIGINT, line_no INT, n_words INT, digest BIGINT, second_digest BIGINT"
     return map_texts(texts, _fingerprint_lines, schema)
 
 
-def _words_of_wanted_lines(chunk: pa.RecordBatch) -> Columns:
-    lines, wanted = pc.split_pattern(chunk["text"], "\n"), chunk["wanted"].flatten()
-    first_lines = np.repeat(lines.offsets.to_numpy()[:-1], chunk["wanted"].value_lengths())
-    words = normal_words(lines.values.take(first_lines + wanted.field("line_no").to_numpy()))
-    return {"id": wanted.field("id"), "words": to_lists(words.hashes(), words.bounds)}
+def _with_text(texts: DataFrame, variants: DataFrame) -> DataFrame:
+    """Replace the place where each variant occurs ``first`` by the ``text`` of that line."""
+    wanted = variants.groupBy("first.doc_id").agg(F.collect_list(F.struct("*")).alias("wanted"))
+    holders = join_texts(texts, wanted).select("wanted", F.split("text", "\n").alias("lines"))
+    fetched = F.transform(
+        "wanted", lambda one: one.withField("text", F.get("lines", one["first"]["line_no"]))
+    )
+    return holders.select(F.inline(fetched)).drop("first")
+
+
+def _phrases(width: int, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hashes and bounds of each line's phrases, repeated ones as often as they occur.
+
+    Blanks stand around a line, so that each of its words is in ``width`` phrases.
+    """
+    words = normal_words(lines)
+    bounds = bounds_of(words.counts + width - 1)
+    padded = np.zeros(bounds[-1] + width - 1, np.int64)
+    padded[ranges(bounds[:-1] + width - 1, words.counts)] = words.hashes()
+    starts = np.arange(bounds[-1])
+    return RunHasher(padded).between(starts, starts + width), bounds
+
+
+def _blocks(texts: DataFrame, variants: DataFrame, edits_per_word: Fraction) -> DataFrame:
+    """Return (block, id, weight) such that any two similar variants share a block.
+
+    The longer of the two, with n words, has n + width - 1 phrases, and each edit spoils at most
+    ``width`` (Ukkonen, 1992). What must remain grows with n, so each may go by its own length.
+    """
+    width = max((n for n in range(2, _PHRASE_WORDS + 1) if n * edits_per_word < 1), default=1)
+    intact, per_words = (1 - width * edits_per_word).as_integer_ratio()
+    n_words = F.col("n_words").cast("bigint")
+    in_common = F.ceil(n_words * intact / per_words) + width - 1
+    total = variants.agg(F.sum(n_words + width - 1)).first()[0] or 0
+    lines = _with_text(texts, variants.select("id", "first", in_common.alias("overlap")))
+    placed = small_set_neighbourhoods(lines, partial(_phrases, width), total)
+    weights = variants.select("id", (8 * n_words).alias("weight"))
+    return placed.join(weights, "id").select(F.col("leader").alias("block"), "id", "weight")
+
+
+def _words_of_variants(chunk: pa.RecordBatch) -> Columns:
+    words = normal_words(chunk["text"])
+    return {"id": chunk["id"], "words": to_lists(words.hashes(), words.bounds)}
 
 
 def _describe(texts: DataFrame, variants: DataFrame, ids: DataFrame) -> DataFrame:
     """Fetch the words of some variants from where each first occurs."""
-    chosen = variants.join(ids, "id", "left_semi").select("id", "first.*")
-    wanted = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
-    holders = join_texts(texts, wanted)
-    words = map_texts(holders, _words_of_wanted_lines, "id BIGINT, words ARRAY<BIGINT>")
-    return words.join(variants.select("id", *_PARTS), "id")
+    chosen = _with_text(texts, variants.join(ids, "id", "left_semi").select("id", "first"))
+    return map_texts(chosen, _words_of_variants, "id BIGINT, words ARRAY<BIGINT>")
 
 
 class _EditMatcher:
     def __init__(self, edits_per_word: Fraction, items: pa.RecordBatch) -> None:
         self._edits, self._per_words = edits_per_word.as_integer_ratio()
-        self._bits = bit_rows(items, _COMPARED)
-        self._blocks = bit_rows(items, _INDEXED).view(np.int32)
         self._words, self._bounds = from_lists(items["words"])
 
     @cached_property
@@ -136,8 +122,6 @@ class _EditMatcher:
         return longer * self._edits // self._per_words
 
     def candidates(self, item: int, others: np.ndarray) -> np.ndarray:
-        others = others[differing_bits(self._bits[others], self._bits[item]) <= MAX_DISTANCE]
-        others = others[(self._blocks[others] == self._blocks[item]).any(axis=1)]
         if len(others) < 2:
             return others
         # A change takes one word out of a line's bag and puts one in; other edits do half of that.
@@ -155,31 +139,28 @@ class _EditMatcher:
 def _repeated_lines(texts: DataFrame, min_similarity: float, tile_bytes: int) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise ValueError("the least similarity must be above 0 and at most 1")
+    similarity = Fraction(min_similarity).limit_denominator()
     lines = stage(line_fingerprints(texts))
     place = F.struct("doc_id", "line_no")
     variants = stage(
-        lines.groupBy("digest", *_PARTS, "n_words")
+        lines.groupBy(*_IDENTITY, "n_words")
         .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
         .withColumn("id", F.monotonically_increasing_id())
     )
 
-    halves = [F.shiftright(p, bits).bitwiseAND(0xFFFFFFFF) for p in _INDEXED for bits in (0, 32)]
-    members = stage(close_blocks(variants, _COMPARED, halves, MAX_DISTANCE))
-    candidates = stage(variants.join(members.hint("shuffle_hash"), "id", "left_semi"))
-    weights = candidates.select("id", (8 * F.col("n_words").cast("bigint")).alias("weight"))
+    # A line is similar to no other variant if even one added word would be too much.
+    n_words, (above, below) = F.col("n_words").cast("bigint"), similarity.as_integer_ratio()
+    editable = variants.where(n_words * below >= (n_words + 1) * above)
     groups = TiledBlocks(
-        stage(members.join(weights, "id")),
-        partial(_describe, texts, candidates),
-        partial(_EditMatcher, 1 - Fraction(min_similarity).limit_denominator()),
+        stage(_blocks(texts, editable, 1 - similarity)),
+        partial(_describe, texts, editable),
+        partial(_EditMatcher, 1 - similarity),
         tile_bytes,
     ).groups()
 
-    is_repeated = F.col("occurrences") > 1
     repeated = stage(
-        variants.where(is_repeated)
-        .unionByName(candidates.where(~is_repeated))
-        .join(groups, "id", "left")
-        .where(is_repeated | F.col("group_id").isNotNull())
+        variants.join(groups, "id", "left")
+        .where((F.col("occurrences") > 1) | F.col("group_id").isNotNull())
         .select(*_IDENTITY, "first", F.coalesce("group_id", "id").alias("group_id"))
     )
     firsts = repeated.groupBy("group_id").agg(F.min("first").alias("kept"))
@@ -198,7 +179,7 @@ def repeated_lines(
     """Return doc_id, line_no, kept_doc_id and kept_line_no of every line that should go.
 
     Lines end at line feeds and count from 0. Case, punctuation, spacing and the values of digits
-    don't matter, and a line without a letter or digit always stays. Candidates link if 1 - edits
+    don't matter, and a line without a letter or digit always stays. Two lines link if 1 - edits
     / words of the longer line is at least ``min_similarity``, with edits counted in words. A group
     keeps the line with the least (doc_id, line_no). Only the :func:`distinct_documents` count.
     """
