@@ -94,3 +94,15 @@ def test_a_document_scores_the_noisy_or_of_its_sentences_whatever_its_length(spa
     (leak,) = {score for _, score, _ in harmless}
     assert len(sentences) == 3 and leak < 0.05
     assert 1 - score == pytest.approx((1 - leak) * prod(1 - p for *_, p in sentences), abs=1e-8)
+
+
+def test_the_byte_bound_of_the_sample_does_not_crowd_out_a_rare_label(spark):
+    dice = random.Random(25)
+    # Each toxic text has a made-up insult of its own, which is learned only if it is sampled.
+    insults = {n: "".join(dice.choices("bdfgjqvwxz", k=8)) for n in range(0, 2000, 100)}
+    texts = {n: f"{insults.get(n, 'fine')}! " * 3 for n in range(2000)}
+    labels = table(spark, "doc_id BIGINT, toxic INT", [(n, int(n in insults)) for n in texts])
+    docs = documents(spark, texts).selectExpr("doc_id", "rpad(text, 20000, ' ') AS text")
+    model = fit_toxicity_model(docs, labels, sample_per_label=400, sample_bytes=1_000_000)
+    found = score_toxicity(documents(spark, {n: texts[n] for n in [1, *insults]}), model)
+    assert_rows(found.where("score >= 0.5").select("doc_id"), [(n,) for n in insults])

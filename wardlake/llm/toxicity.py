@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Batches, Columns, map_batches, text_chunks
@@ -143,8 +143,9 @@ def fit_toxicity_model(
     """Learn from the documents that ``labels`` (doc_id, toxic) marks with 0 or 1; 1 wins a tie.
 
     One task fits the model on a sample of whole texts, picked by the hashes of their ids: at most
-    ``sample_per_label`` of each label, and about ``sample_bytes`` in all. With nothing to learn
-    from, the model finds every text harmless.
+    ``sample_per_label`` of each label, and about ``sample_bytes`` in all. The labels take turns
+    to fill these bytes, so a rare one is not crowded out. With nothing to learn from, the model
+    finds every text harmless.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     drawn = stage(known.agg(F.max("toxic").alias("toxic"), F.xxhash64("doc_id").alias("draw")))
@@ -159,7 +160,9 @@ def fit_toxicity_model(
             model = _fit(_Bags(chunks))
             yield {"features": [model.features], "weights": [model.weights]}
 
-    in_order = sample.repartition(1).sortWithinPartitions("draw", "text")
+    turn = F.row_number().over(Window.partitionBy("toxic").orderBy("draw", "text"))
+    in_turns = sample.repartition(1).withColumn("turn", turn)
+    in_order = in_turns.sortWithinPartitions("turn", F.desc("toxic")).drop("turn")
     fitted = map_batches(in_order, fit, "features ARRAY<INT>, weights ARRAY<DOUBLE>")
     features, weights = fitted.first() or ([], [])
     return ToxicityModel(np.array(features, np.int32), np.array(weights))
