@@ -1,4 +1,4 @@
-"""The command line: apply one operator to a data folder's documents and save its whole result."""
+"""The command line: apply one operator to its table of a data folder and save the result."""
 
 import argparse
 import inspect
@@ -20,6 +20,9 @@ QUERIES = (
     queries.mixed_sources,
     queries.packed_pieces,
     queries.archived_tokens,
+    queries.license_labels,
+    queries.conversation_prefixes,
+    queries.whitened_embeddings,
 )
 
 

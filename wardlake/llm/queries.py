@@ -1,4 +1,4 @@
-"""Each operator applied to the ``documents`` of a data folder, with digests for its long outputs.
+"""Each operator applied to its table of a data folder, with digests for its long outputs.
 
 The DuckDB statements in ``sql/`` state those of the results that SQL can state.
 """
@@ -8,9 +8,11 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.llm.conversation_trie import build_trie
 from wardlake.llm.fingerprints import fingerprint_documents, near_groups
 from wardlake.llm.jaccard_join import similar_groups
 from wardlake.llm.language_id import fit_language_model, identify_languages
+from wardlake.llm.licenses import scan_licenses
 from wardlake.llm.line_dedup import remove_repeated_lines
 from wardlake.llm.mixing import cycling_weights, plan_mix
 from wardlake.llm.packing import pack_documents
@@ -19,6 +21,7 @@ from wardlake.llm.substring_dedup import remove_repeated_passages
 from wardlake.llm.token_archive import read_archive, write_archive
 from wardlake.llm.tokens import Vocabulary
 from wardlake.llm.toxicity import fit_toxicity_model, score_toxicity
+from wardlake.llm.whitening import fit_whitening, whiten
 from wardlake.runtime.scratch import output_folder
 
 
@@ -104,3 +107,33 @@ def archived_tokens(spark: SparkSession, data_dir: str, output: str | None = Non
     write_archive(read_documents(spark, data_dir), Vocabulary(spark), archive)
     checksum = F.crc32("ids").alias("ids_crc32")
     return read_archive(spark, archive).select("doc_id", "start", "n_tokens", checksum)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each document with the licenses that it names, and count three common phrases."""
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"),
+        F.array_max("phrases.first_word").alias("last_word"),
+        joined(F.col("phrases.label")).alias("base_labels"),
+        joined(F.concat("phrases.label", "labels")).alias("labels"),
+        "score",
+        "terms",
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the nodes of the conversations' prefix trie, with what sharing each prefix saves."""
+    return build_trie(spark.read.parquet(f"{data_dir}/conversations.parquet")).nodes
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add to every embedding its whitened coordinates along all principal components."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return whiten(embeddings, fit_whitening(embeddings))
