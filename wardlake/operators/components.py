@@ -23,7 +23,7 @@ send_with_tasks(__name__)
 EDGES_PER_CHUNK = 500_000
 
 
-def _least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """Return the least number that each of 0 to size - 1 is connected to."""
     root = np.arange(size)
     while (root[left] != root[right]).any():
@@ -53,7 +53,7 @@ def _local_roots(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
             codes, nodes = pd.factorize(np.concatenate([chunk["a"], chunk["b"]]))
             by_priority = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + seed))
             nodes, ranks = nodes[by_priority], np.argsort(by_priority)[codes]
-            roots = _least_connected(*np.split(ranks, 2), len(nodes))
+            roots = least_connected(*np.split(ranks, 2), len(nodes))
             yield pd.DataFrame({"node": nodes, "root": nodes[roots]})
 
     kind = edges.schema["a"].dataType.simpleString()
