@@ -9,8 +9,9 @@ import pytest
 from tests.llm.corpora import documents, edited, invent, least_connected, links_among, numbered
 from tests.llm.test_text_kernels import levenshtein
 from tests.support.tables import assert_rows, tuples
+from wardlake.llm import line_dedup
 from wardlake.llm.line_dedup import remove_repeated_lines, repeated_lines
-from wardlake.llm.tiles import TILE_BYTES
+from wardlake.llm.tiles import TILE_BYTES, SweptBlocks
 
 
 def repeats_among(texts, least_percent=80):
@@ -113,3 +114,41 @@ def test_any_threshold_gives_the_groups_of_edit_distance_alone(spark, percent):
     texts = numbered(dice, map(" ".join, lines))
     found = repeated_lines(documents(spark, texts), percent / 100)
     assert_rows(found, repeats_among(texts, percent))
+
+
+def test_simhash_alone_finds_most_close_copies_and_no_others(spark):
+    dice = random.Random(7)
+    originals = [invent(dice, 150) for _ in range(200)]
+    lines = [*originals, *(edited(dice, original, 1) for original in originals)]
+    lines += [dice.sample(original, 150) for original in originals]
+    docs = documents(spark, dict(enumerate(map(" ".join, lines))))
+    found = tuples(repeated_lines(docs, exact=False))
+    assert len(found) >= 0.95 * len(originals)
+    assert all(doc_id == kept + len(originals) < 400 for doc_id, _, kept, _ in found)
+
+
+def test_lines_of_one_template_do_not_all_meet(spark, monkeypatch):
+    dice, meetings = random.Random(8), []
+    template = invent(dice, 8, "cc")
+    slots = [["".join(dice.choices("abcdefghij", k=5)) for _ in range(4)] for _ in range(5000)]
+    copies = [[*own[:2], "changed", "twice" + own[0]] for own in slots[:50]]
+    lines = [" ".join(template + own) for own in slots + copies]
+
+    def counting(members, *others):
+        meetings.extend(members.groupBy("block").count().selectExpr("sum(count * count)").first())
+        return SweptBlocks(members, *others)
+
+    monkeypatch.setattr(line_dedup, "SweptBlocks", counting)
+    found = set(tuples(repeated_lines(documents(spark, dict(enumerate(lines))))))
+    assert found >= {(len(slots) + number, 0, number, 0) for number in range(len(copies))}
+    assert all(levenshtein(lines[a].split(), lines[b].split()) <= 2 for a, _, b, _ in found)
+    assert meetings[0] < len(lines) ** 2 / 100
+
+
+def test_a_phrase_of_very_many_lines_loses_no_link(spark):
+    dice = random.Random(9)
+    common = invent(dice, 38)
+    lines = [[*common, "".join(dice.choices("abcdefghij", k=12))] for _ in range(40_000)]
+    texts = {n: "\n".join(map(" ".join, lines[n::400])) for n in range(400)}
+    found = repeated_lines(documents(spark, texts))
+    assert_rows(found.groupBy("kept_doc_id", "kept_line_no").count(), [(0, 0, len(lines) - 1)])

@@ -103,6 +103,23 @@ def test_a_very_long_near_copy_fills_a_small_part_of_the_table(monkeypatch):
     assert sum(filled) < len(line) ** 2 / 10
 
 
+def test_unrelated_long_lines_fill_no_table(monkeypatch):
+    monkeypatch.delattr(edit_distance, "_steps_below")
+    line = np.random.default_rng(5).integers(0, 30_000, 150_000)
+    assert not edit_distance.is_within(len(line) // 5, line, line[::-1])
+
+
+def test_many_pairs_at_once_agree_with_the_full_table(monkeypatch):
+    monkeypatch.setattr(edit_distance, "_EDITS_BY_DIAGONALS", 12)
+    dice = np.random.default_rng(6)
+    lists = [dice.integers(0, dice.integers(1, 4), dice.integers(0, 30)) for _ in range(300)]
+    flat = np.concatenate(lists), bounds_of(np.array(list(map(len, lists))))
+    left, right = dice.integers(0, len(lists), (2, 1500))
+    distances = np.array([levenshtein(lists[a], lists[b]) for a, b in zip(left, right)])
+    assert edit_distance.are_within(distances, *flat, left, right).all()
+    assert not edit_distance.are_within(distances - 1, *flat, left, right).any()
+
+
 def test_batches_are_recut_without_splitting_a_text_or_a_group():
     batch = pa.record_batch({"key": [1, 1, 1, 2, 3, 3], "text": ["ab", "", "c" * 9, "d", "e", ""]})
     assert pa.concat_batches(list(text_chunks([batch], 4))) == batch

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import copy_context
-from functools import wraps
+from functools import partial, wraps
 from typing import Concatenate, ParamSpec
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,6 +71,14 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables made inside the block, but for those staged by the function it yields."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        yield partial(outside.run, stage)
+
+
 def staged(
     compute: Callable[Concatenate[DataFrame, Options], DataFrame],
 ) -> Callable[Concatenate[DataFrame, Options], DataFrame]:
@@ -78,8 +86,7 @@ def staged(
 
     @wraps(compute)
     def run(rows: DataFrame, *args: Options.args, **kwargs: Options.kwargs) -> DataFrame:
-        outside = copy_context()
-        with scratch_scope(rows.sparkSession):
-            return outside.run(stage, compute(rows, *args, **kwargs))
+        with workspace(rows.sparkSession) as keep:
+            return keep(compute(rows, *args, **kwargs))
 
     return run

@@ -1,8 +1,14 @@
-"""Levenshtein distance by Myers' bit vectors (1999), with Python's integers as the vectors."""
+"""Levenshtein distance between sequences of numbers.
+
+Many pairs at once follow the diagonals of their tables (Ukkonen, 1985), which costs the square of
+their edits. A pair with very many goes on alone, by Myers' bit vectors (1999) in Python's integers.
+"""
 
 import numpy as np
 
 _STRIP_ROWS = 4096
+_EDITS_BY_DIAGONALS = 128
+_COMPARED_AT_ONCE = 1 << 20
 
 
 def _without_common_start(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,13 +51,70 @@ def edit_distance(left: np.ndarray, right: np.ndarray, band: int | None = None)
     return len(rows) + sum(steps)
 
 
+def _unshared_neighbours(left: np.ndarray, right: np.ndarray) -> int:
+    """Count the pairs of neighbours that only one sequence has. An edit makes at most four."""
+    pairs = [(side[:-1].astype(np.int64) << 32) + side[1:] for side in (left, right)]
+    numbers = np.unique(np.concatenate(pairs), return_inverse=True)[1]
+    return np.abs(np.bincount(numbers, np.repeat([1, -1], list(map(len, pairs))))).sum()
+
+
 def is_within(edits: int, left: np.ndarray, right: np.ndarray) -> bool:
     """Tell whether this many edits suffice.
 
-    Changes in place are tried first and then a narrow band, so near copies take linear time.
+    Changes in place are tried first and then a narrow band, so near copies take linear time. So do
+    unrelated sequences, which share too few pairs of neighbours.
     """
     left, right = _without_common_start(left, right)
     left, right = sorted(_without_common_start(left[::-1], right[::-1]), key=len)
     in_place = len(right) - np.count_nonzero(left == right[: len(left)])
+    if in_place <= edits or _unshared_neighbours(left, right) > 4 * edits:
+        return in_place <= edits
     bands = (_STRIP_ROWS, edits) if edits > _STRIP_ROWS else (edits,)
-    return in_place <= edits or any(edit_distance(right, left, band) <= edits for band in bands)
+    return any(edit_distance(right, left, band) <= edits for band in bands)
+
+
+def _equal_run(
+    values: np.ndarray, left: np.ndarray, right: np.ndarray, room: np.ndarray
+) -> np.ndarray:
+    """Count the equal values from each two places on, up to ``room``, in growing strides."""
+    equal, going, stride = np.zeros(len(left), np.int64), np.flatnonzero(room > 0), 1
+    while len(going):
+        ahead = equal[going, None] + np.arange(stride)
+        ours, theirs = (values.take(at[going, None] + ahead, mode="clip") for at in (left, right))
+        stops = (ours != theirs) | (ahead >= room[going, None])
+        goes_on = ~stops.any(axis=1)
+        equal[going] += np.where(goes_on, stride, stops.argmax(axis=1))
+        going = going[goes_on]
+        stride = min(4 * stride, _COMPARED_AT_ONCE // (len(going) + 1) + 1)
+    return equal
+
+
+def are_within(
+    edits: np.ndarray, values: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """Tell for pairs of lists, known by their numbers, whether each pair's ``edits`` suffice."""
+    rows, columns = (bounds[side + 1] - bounds[side] for side in (left, right))
+    found, undecided = np.zeros(len(left), bool), np.flatnonzero(np.abs(columns - rows) <= edits)
+    # For each pair and diagonal, the last row that the edits spent so far can reach.
+    reached = np.zeros((len(undecided), 1), np.int64)
+    for spent in range(_EDITS_BY_DIAGONALS):
+        if not len(undecided):
+            break
+        diagonals = np.arange(-spent, spent + 1)
+        last_row, last_column = rows[undecided, None], columns[undecided, None]
+        end = np.minimum(last_row, last_column - diagonals)
+        reached = np.minimum(reached, end)
+        ours, theirs = (bounds[side[undecided], None] + reached for side in (left, right))
+        places = (array.ravel() for array in (ours, theirs + diagonals, end - reached))
+        reached += _equal_run(values, *places).reshape(reached.shape)
+
+        is_found = ((reached == last_row) & (reached + diagonals == last_column)).any(axis=1)
+        found[undecided[is_found]] = True
+        goes_on = ~is_found & (spent < edits[undecided])
+        undecided = undecided[goes_on]
+        wider = np.pad(reached[goes_on], [(0, 0), (2, 2)], constant_values=-len(values))
+        reached = np.maximum(wider[:, :-2], np.maximum(wider[:, 1:-1], wider[:, 2:]) + 1)
+    for pair in undecided:
+        sides = (values[bounds[side[pair]] : bounds[side[pair] + 1]] for side in (left, right))
+        found[pair] = is_within(edits[pair], *sides)
+    return found

@@ -36,13 +36,14 @@ def hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return mix(hashes)
 
 
-def parity_bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def parity_bitmaps(hashes: np.ndarray, bounds: np.ndarray, width: int | None = None) -> np.ndarray:
     """Return for each list a row of bits, in which each of its hashes has flipped one.
 
-    Two rows differ in no more bits than there are elements in one list but not in the other.
+    Two rows differ in no more bits than there are elements in one list but not in the other. A row
+    has ``width`` 64-bit numbers, or else enough for the longest list.
     """
     sizes = np.diff(bounds)
-    width = sizes.max() * _BITS_PER_ELEMENT // 64 + 1
+    width = width or sizes.max() * _BITS_PER_ELEMENT // 64 + 1
     bitmaps = np.zeros(len(sizes) * width, np.int64)
     np.bitwise_xor.at(bitmaps, owners(sizes) * width + (hashes >> 6) % width, 1 << (hashes & 63))
     return bitmaps.reshape(-1, width)

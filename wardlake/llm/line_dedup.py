@@ -1,163 +1,129 @@
 """Removing the lines that repeat an earlier line of the corpus, exactly or nearly.
 
-Lines are normalised, and equal ones are reduced to one *variant*. A variant is cut into overlapping
-phrases, of which an edit spoils only those it touches. By the pigeonhole principle, two similar
-variants therefore have a known number of phrases in common, wherever their edits lie, and so they
-share one of the :mod:`wardlake.llm.neighbourhoods`.
-
-Neighbours are verified by edit similarity, and each connected group keeps its first occurrence. The
-result is that of comparing every two lines.
+Lines are normalised, and equal ones are reduced to one *variant*. Variants become candidates if
+their SimHashes share a block of bits, and an exact filter beside it adds the pairs that this
+misses; see :mod:`wardlake.llm.line_blocks`. Candidates are verified by edit similarity, and each
+connected group keeps its first occurrence. The result is that of comparing every two lines.
 """
 
 from fractions import Fraction
-from functools import cached_property, partial
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Columns, map_texts
-from wardlake.llm.corpus import beside, distinct_documents, join_texts, stage, staged, texts_of
-from wardlake.llm.edit_distance import is_within
-from wardlake.llm.hashing import RunHasher, mix, parity_bitmaps
-from wardlake.llm.neighbourhoods import small_set_neighbourhoods
-from wardlake.llm.ragged import bounds_of, from_lists, ranges, sums, to_lists
+from wardlake.llm.corpus import beside, distinct_documents, stage, staged, texts_of, workspace
+from wardlake.llm.edit_distance import are_within
+from wardlake.llm.hashing import mix, parity_bitmaps
+from wardlake.llm.line_blocks import phrase_blocks, simhash_blocks, without_crowds, words_of
+from wardlake.llm.ragged import ranges, run_bounds, sums
 from wardlake.llm.simhash import differing_bits
-from wardlake.llm.tiles import TILE_BYTES, TiledBlocks
+from wardlake.llm.small_sets import to_bytes
+from wardlake.llm.tiles import TILE_BYTES, SweptBlocks, items_per_tile
 from wardlake.llm.words import normal_words
 from wardlake.operators.joins import salted_join
 
 MIN_SIMILARITY = 0.8
 
-# Longer phrases are rarer, but fewer survive an edit. The choice affects only the amount of work.
-_PHRASE_WORDS = 3
 # Two hashes of the words in order.
 _IDENTITY = ("digest", "second_digest")
+_BAG_WIDTH = 4
+_WORDS_MATCHED_AT_ONCE = 1 << 20
+
 
+def _place() -> Column:
+    return F.struct("doc_id", "line_no")
 
-def _fingerprint_lines(chunk: pa.RecordBatch) -> Columns:
+
+def _hash_lines(chunk: pa.RecordBatch) -> Columns:
     lines = pc.split_pattern(chunk["text"], "\n")
     line_counts = lines.value_lengths().to_numpy()
     words = normal_words(lines.flatten())
-    placed = mix(words.hashes() + ranges(0, words.counts))
-    columns = {
-        "doc_id": np.repeat(chunk["doc_id"].to_numpy(), line_counts),
-        "line_no": ranges(0, line_counts),
-        "n_words": words.counts,
-        "digest": sums(placed, words.bounds),
-        "second_digest": sums(mix(placed), words.bounds),
+    hashes, has_words = words.hashes(), words.counts > 0
+    placed, bounds = mix(hashes + ranges(0, words.counts)), np.unique(words.bounds)
+    return {
+        "doc_id": np.repeat(chunk["doc_id"].to_numpy(), line_counts)[has_words],
+        "line_no": ranges(0, line_counts)[has_words],
+        "n_words": np.diff(bounds),
+        "digest": sums(placed, bounds),
+        "second_digest": sums(mix(placed), bounds),
+        "words": to_bytes(hashes.astype(np.int32), bounds),
     }
-    return {name: values[words.counts > 0] for name, values in columns.items()}
-
 
-def line_fingerprints(texts: DataFrame) -> DataFrame:
-    """Return the place, size and digests of every line that has a letter or digit."""
-    schema = "doc_id BIGINT, line_no INT, n_words INT, digest BIGINT, second_digest BIGINT"
-    return map_texts(texts, _fingerprint_lines, schema)
-
-
-def _with_text(texts: DataFrame, variants: DataFrame) -> DataFrame:
-    """Replace the place where each variant occurs ``first`` by the ``text`` of that line."""
-    wanted = variants.groupBy("first.doc_id").agg(F.collect_list(F.struct("*")).alias("wanted"))
-    holders = join_texts(texts, wanted).select("wanted", F.split("text", "\n").alias("lines"))
-    fetched = F.transform(
-        "wanted", lambda one: one.withField("text", F.get("lines", one["first"]["line_no"]))
-    )
-    return holders.select(F.inline(fetched)).drop("first")
 
+def _lines_and_variants(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the place and identity of every line with a letter or digit, and the variants.
 
-def _phrases(width: int, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the hashes and bounds of each line's phrases, repeated ones as often as they occur.
-
-    Blanks stand around a line, so that each of its words is in ``width`` phrases.
-    """
-    words = normal_words(lines)
-    bounds = bounds_of(words.counts + width - 1)
-    padded = np.zeros(bounds[-1] + width - 1, np.int64)
-    padded[ranges(bounds[:-1] + width - 1, words.counts)] = words.hashes()
-    starts = np.arange(bounds[-1])
-    return RunHasher(padded).between(starts, starts + width), bounds
-
-
-def _blocks(texts: DataFrame, variants: DataFrame, edits_per_word: Fraction) -> DataFrame:
-    """Return (block, id, weight) such that any two similar variants share a block.
-
-    The longer of the two, with n words, has n + width - 1 phrases, and each edit spoils at most
-    ``width`` (Ukkonen, 1992). What must remain grows with n, so each may go by its own length.
+    A variant has the hashes of its ``words``, so no later step needs the texts.
     """
-    width = max((n for n in range(2, _PHRASE_WORDS + 1) if n * edits_per_word < 1), default=1)
-    intact, per_words = (1 - width * edits_per_word).as_integer_ratio()
-    n_words = F.col("n_words").cast("bigint")
-    in_common = F.ceil(n_words * intact / per_words) + width - 1
-    total = variants.agg(F.sum(n_words + width - 1)).first()[0] or 0
-    lines = _with_text(texts, variants.select("id", "first", in_common.alias("overlap")))
-    placed = small_set_neighbourhoods(lines, partial(_phrases, width), total)
-    weights = variants.select("id", (8 * n_words).alias("weight"))
-    return placed.join(weights, "id").select(F.col("leader").alias("block"), "id", "weight")
-
-
-def _words_of_variants(chunk: pa.RecordBatch) -> Columns:
-    words = normal_words(chunk["text"])
-    return {"id": chunk["id"], "words": to_lists(words.hashes(), words.bounds)}
-
-
-def _describe(texts: DataFrame, variants: DataFrame, ids: DataFrame) -> DataFrame:
-    """Fetch the words of some variants from where each first occurs."""
-    chosen = _with_text(texts, variants.join(ids, "id", "left_semi").select("id", "first"))
-    return map_texts(chosen, _words_of_variants, "id BIGINT, words ARRAY<BIGINT>")
+    identity = "digest BIGINT, second_digest BIGINT"
+    schema = f"doc_id BIGINT, line_no INT, n_words INT, {identity}, words BINARY"
+    with workspace(texts.sparkSession) as keep:
+        lines = stage(map_texts(texts, _hash_lines, schema))
+        variants = lines.groupBy(*_IDENTITY, "n_words").agg(
+            F.min(_place()).alias("first"),
+            F.count("*").alias("occurrences"),
+            F.first("words").alias("words"),
+        )
+        numbered = variants.withColumn("id", F.monotonically_increasing_id())
+        return keep(lines.drop("n_words", "words")), keep(numbered)
 
 
 class _EditMatcher:
     def __init__(self, edits_per_word: Fraction, items: pa.RecordBatch) -> None:
         self._edits, self._per_words = edits_per_word.as_integer_ratio()
-        self._words, self._bounds = from_lists(items["words"])
+        self._words, self._bounds = words_of(items)
+        self._sizes = np.diff(self._bounds)
+        self._bags = parity_bitmaps(self._words, self._bounds, _BAG_WIDTH)
 
-    @cached_property
-    def _bags(self) -> np.ndarray:
-        return parity_bitmaps(self._words, self._bounds)
+    def _allowed_edits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.maximum(self._sizes[left], self._sizes[right]) * self._edits // self._per_words
 
-    def _allowed_edits(self, longer: np.ndarray | int) -> np.ndarray | int:
-        return longer * self._edits // self._per_words
-
-    def candidates(self, item: int, others: np.ndarray) -> np.ndarray:
-        if len(others) < 2:
-            return others
+    def are_possible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         # A change takes one word out of a line's bag and puts one in; other edits do half of that.
-        size, sizes = (self._bounds[k + 1] - self._bounds[k] for k in (item, others))
-        half_edits = differing_bits(self._bags[others], self._bags[item]) + np.abs(sizes - size)
-        is_possible = half_edits <= 2 * self._allowed_edits(np.maximum(sizes, size))
-        return others[is_possible][np.argsort(half_edits[is_possible])]
+        unshared = differing_bits(*(self._bags.take(side, axis=0) for side in (left, right)))
+        half_edits = unshared + np.abs(self._sizes[left] - self._sizes[right])
+        return half_edits <= 2 * self._allowed_edits(left, right)
 
-    def matches(self, item: int, other: int) -> bool:
-        left, right = (self._words[self._bounds[k] : self._bounds[k + 1]] for k in (item, other))
-        return is_within(self._allowed_edits(max(len(left), len(right))), left, right)
+    def match(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        found, lists = np.zeros(len(left), bool), (self._words, self._bounds)
+        pieces = run_bounds(np.cumsum(self._sizes[left]) // _WORDS_MATCHED_AT_ONCE)
+        for start, end in pairwise(pieces):
+            pairs = left[start:end], right[start:end]
+            found[start:end] = are_within(self._allowed_edits(*pairs), *lists, *pairs)
+        return found
 
 
 @staged
-def _repeated_lines(texts: DataFrame, min_similarity: float, tile_bytes: int) -> DataFrame:
-    if not 0 < min_similarity <= 1:
-        raise ValueError("the least similarity must be above 0 and at most 1")
-    similarity = Fraction(min_similarity).limit_denominator()
-    lines = stage(line_fingerprints(texts))
-    place = F.struct("doc_id", "line_no")
-    variants = stage(
-        lines.groupBy(*_IDENTITY, "n_words")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
+def _groups(variants: DataFrame, edits: Fraction, exact: bool, tile_bytes: int) -> DataFrame:
+    """Return (id, group_id) for the variants within so many ``edits`` per word of another."""
+    count, words = variants.agg(F.count("*"), F.sum("n_words")).fillna(0).first()
+    candidates = simhash_blocks(variants, count)
+    if exact:
+        candidates = candidates.union(phrase_blocks(variants, count, words, edits))
+    candidates = stage(candidates.distinct())
+    ids = candidates.select("id").distinct().hint("shuffle_hash")
+    items = stage(variants.select("id", "n_words", "words").join(ids, "id", "left_semi"))
+    members = stage(candidates.join(items, "id").select("block", "id", "n_words"))
+    members = without_crowds(members, items, edits, items_per_tile(tile_bytes))
+    weighed = members.select("block", "id", (4 * F.col("n_words").cast("bigint")).alias("weight"))
+    described = items.drop("n_words")
+    return SweptBlocks(weighed, described, partial(_EditMatcher, edits), tile_bytes).groups()
 
-    # A line is similar to no other variant if even one added word would be too much.
-    n_words, (above, below) = F.col("n_words").cast("bigint"), similarity.as_integer_ratio()
-    editable = variants.where(n_words * below >= (n_words + 1) * above)
-    groups = TiledBlocks(
-        stage(_blocks(texts, editable, 1 - similarity)),
-        partial(_describe, texts, editable),
-        partial(_EditMatcher, 1 - similarity),
-        tile_bytes,
-    ).groups()
 
+@staged
+def _repeated_lines(
+    texts: DataFrame, min_similarity: float, exact: bool, tile_bytes: int = TILE_BYTES
+) -> DataFrame:
+    if not 0 < min_similarity <= 1:
+        raise ValueError("the least similarity must be above 0 and at most 1")
+    lines, variants = _lines_and_variants(texts)
+    groups = _groups(variants, 1 - Fraction(min_similarity).limit_denominator(), exact, tile_bytes)
     repeated = stage(
         variants.join(groups, "id", "left")
         .where((F.col("occurrences") > 1) | F.col("group_id").isNotNull())
@@ -166,15 +132,19 @@ def _repeated_lines(texts: DataFrame, min_similarity: float, tile_bytes: int) ->
     firsts = repeated.groupBy("group_id").agg(F.min("first").alias("kept"))
     keepers = salted_join(repeated, firsts, ["group_id"]).select(*_IDENTITY, "kept")
     return (
-        salted_join(lines.select("doc_id", "line_no", *_IDENTITY), keepers, _IDENTITY)
-        .where(place != F.col("kept"))
+        salted_join(lines, keepers, _IDENTITY)
+        .where(_place() != F.col("kept"))
         .select("doc_id", "line_no", "kept.doc_id", "kept.line_no")
         .toDF("doc_id", "line_no", "kept_doc_id", "kept_line_no")
     )
 
 
 def repeated_lines(
-    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, tile_bytes: int = TILE_BYTES
+    docs: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    tile_bytes: int = TILE_BYTES,
+    *,
+    exact: bool = True,
 ) -> DataFrame:
     """Return doc_id, line_no, kept_doc_id and kept_line_no of every line that should go.
 
@@ -182,18 +152,21 @@ def repeated_lines(
     don't matter, and a line without a letter or digit always stays. Two lines link if 1 - edits
     / words of the longer line is at least ``min_similarity``, with edits counted in words. A group
     keeps the line with the least (doc_id, line_no). Only the :func:`distinct_documents` count.
+    Without ``exact``, SimHash alone makes the candidates, so heavily edited copies tend to stay.
     """
-    return _repeated_lines(texts_of(distinct_documents(docs)), min_similarity, tile_bytes)
+    return _repeated_lines(texts_of(distinct_documents(docs)), min_similarity, exact, tile_bytes)
 
 
-def remove_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, *, exact: bool = True
+) -> DataFrame:
     """Return the :func:`distinct_documents` without their :func:`repeated_lines`.
 
     All columns stay, and a text that loses no line is unchanged, even if null. ``removed_lines``
     lists the numbers of the lines that went, and replaces a column of that name.
     """
     docs = distinct_documents(docs)
-    repeats = _repeated_lines(texts_of(docs), min_similarity, TILE_BYTES).groupBy("doc_id")
+    repeats = _repeated_lines(texts_of(docs), min_similarity, exact).groupBy("doc_id")
     removed = repeats.agg(F.sort_array(F.collect_list("line_no")).alias("removed"))
     is_changed = F.col("removed").isNotNull()
     rows = beside(docs, removed, "left").withColumn(

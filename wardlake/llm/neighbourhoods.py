@@ -10,6 +10,7 @@ a few neighbourhoods rather than once for every element.
 import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -26,9 +27,8 @@ from wardlake.llm.batches import (
     map_texts,
     whole_groups,
 )
-from wardlake.llm.corpus import stage, staged
 from wardlake.llm.hashing import mix
-from wardlake.llm.ragged import from_lists, from_strings, ranges, run_bounds, to_lists, to_strings
+from wardlake.llm.ragged import run_bounds, to_lists
 from wardlake.operators.skew import SAMPLE_SEED, even_pieces
 
 # Gives the 64-bit hashes of each text, and their bounds. A repeated hash counts each time.
@@ -39,8 +39,6 @@ _PACKED_TEXT_BYTES = 1 << 21
 _SAMPLE_ONE_IN = 100
 _HOT_SHARE_OF_BUCKET = 0.1
 _MAX_HOT_ELEMENTS = 1 << 20
-_ELEMENTS_PER_HOME = 1 << 20
-_JUMP = 255
 
 
 def _holdings(sets_of: SetsOf, chunk: pa.RecordBatch) -> Columns:
@@ -48,14 +46,16 @@ def _holdings(sets_of: SetsOf, chunk: pa.RecordBatch) -> Columns:
     return {"element": elements, "id": np.repeat(chunk["doc_id"].to_numpy(), np.diff(bounds))}
 
 
-def _hot_elements(texts: DataFrame, sets_of: SetsOf, bucket_size: float) -> pd.DataFrame:
+def hot_elements(
+    sets: DataFrame, holdings_of: Callable[[DataFrame], DataFrame], bucket_size: float
+) -> pd.DataFrame:
     """Estimate ``holders`` and pick a ``leader`` for the elements that would crowd a bucket.
 
-    Any order and any leaders give the same matches, so a sample decides only how work is spread.
+    ``holdings_of`` turns sets into rows (element, id). Any order and any leaders give the same
+    matches, so a sample decides only how work is spread.
     """
-    sample = texts.sample(1 / _SAMPLE_ONE_IN, SAMPLE_SEED)
     hot = (
-        map_texts(sample, lambda chunk: _holdings(sets_of, chunk), "element BIGINT, id BIGINT")
+        holdings_of(sets.sample(1 / _SAMPLE_ONE_IN, SAMPLE_SEED))
         .groupBy("element")
         .agg((F.count("*") * _SAMPLE_ONE_IN).alias("holders"), F.min("id").alias("leader"))
         .where(F.col("holders") > max(_HOT_SHARE_OF_BUCKET * bucket_size, _SAMPLE_ONE_IN))
@@ -109,9 +109,13 @@ def neighbourhoods(
 
     The ids are those of ``texts``, whose sets hold ``total`` elements together.
     """
+
+    def holdings_of(sample: DataFrame) -> DataFrame:
+        return map_texts(sample, partial(_holdings, sets_of), "element BIGINT, id BIGINT")
+
     spark = texts.sparkSession
     buckets = max(math.ceil(total / _ELEMENTS_PER_BUCKET), even_pieces(spark))
-    hot = spark.sparkContext.broadcast(_hot_elements(texts, sets_of, total / buckets))
+    hot = spark.sparkContext.broadcast(hot_elements(texts, holdings_of, total / buckets))
     packed = map_texts(
         texts,
         lambda chunk: _pack(_holdings(sets_of, chunk), hot.value, buckets),
@@ -136,97 +140,3 @@ def neighbourhoods(
         .select("leader", "id", "size")
         .distinct()
     )
-
-
-def _to_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return to_strings(values, values.itemsize * bounds, pa.binary())
-
-
-def _from_bytes(column: pa.Array, dtype: type) -> np.ndarray:
-    return from_strings(column)[0].view(dtype)
-
-
-def _to_steps(ids: np.ndarray, bounds: np.ndarray) -> Columns:
-    """Write each id of some lists as a one-byte step from the last, or else in full, as a jump."""
-    steps = np.diff(ids, prepend=0)
-    steps[bounds[:-1]] = _JUMP
-    jumps = np.flatnonzero((steps < 0) | (steps >= _JUMP))
-    steps[jumps] = _JUMP
-    return {
-        "steps": _to_bytes(steps.astype(np.uint8), bounds),
-        "jumps": _to_bytes(ids[jumps], np.searchsorted(jumps, bounds)),
-    }
-
-
-def _from_steps(rows: pa.RecordBatch) -> np.ndarray:
-    steps = _from_bytes(rows["steps"], np.uint8)
-    walked, jumps = np.cumsum(steps, dtype=np.int64), np.flatnonzero(steps == _JUMP)
-    offsets = _from_bytes(rows["jumps"], np.int64) - walked[jumps]
-    return walked + np.repeat(offsets, np.diff(jumps, append=len(steps)))
-
-
-def _send_home(bucket: pa.RecordBatch, hot: pd.DataFrame, ids_per_home: int) -> Columns:
-    """Pack a bucket's shared holdings into one row per *home*, a range of holders."""
-    unpacked = {"ids": _from_steps(bucket), "codes": _from_bytes(bucket["codes"], np.int32)}
-    as_one_row = {name: to_lists(values, [0, len(values)]) for name, values in unpacked.items()}
-    shared = _shared_holdings(pa.record_batch(as_one_row), hot)
-    order = np.argsort(shared["id"], kind="stable")
-    ids = shared["id"][order]
-    bounds = run_bounds(ids // ids_per_home)
-    return {
-        "home": ids[bounds[:-1]] // ids_per_home,
-        "frequencies": _to_bytes(shared["frequency"][order], bounds),
-        "leaders": _to_bytes(shared["leader"][order], bounds),
-        **_to_steps(ids, bounds),
-    }
-
-
-def _early_leaders(shared: pa.Table, sets: pa.Table) -> pa.Table:
-    """Return the leaders of each set's elements, but for its ``overlap`` - 1 most frequent ones."""
-    if not len(shared):
-        return pa.table(dict.fromkeys(["leader", "id"], np.empty(0, np.int64)))
-    rows, sets = pa.concat_batches(shared.to_batches()), sets.sort_by("doc_id")
-    holders, overlaps = _from_steps(rows) - sets["doc_id"][0].as_py(), sets["overlap"].to_numpy()
-    frequencies = _from_bytes(rows["frequencies"], np.int8)
-    leaders = _from_bytes(rows["leaders"], np.int64)
-
-    counts = np.bincount(holders, minlength=len(sets))
-    counts[counts < overlaps] = 0
-    order = np.flatnonzero(counts[holders])
-    order = order[np.lexsort((leaders[order], -frequencies[order], holders[order]))]
-    early = order[ranges(1, counts) >= np.repeat(overlaps, counts)]
-    early = early[run_bounds(holders[early], leaders[early])[:-1]]
-    return pa.table({"leader": leaders[early], "id": sets["id"].take(holders[early])})
-
-
-@staged
-def small_set_neighbourhoods(texts: DataFrame, sets_of: SetsOf, total: int) -> DataFrame:
-    """Return (leader, id) for texts (id, text, overlap) whose sets hold ``total`` elements.
-
-    Two sets share a leader if they have at least the ``overlap`` of each in common. Small sets
-    seldom have two elements in a bucket, so their ids would outweigh the elements. They are
-    therefore numbered as they lie, and their holdings stay packed on the way back too.
-    """
-    spark = texts.sparkSession
-    texts = stage(texts.withColumn("doc_id", F.monotonically_increasing_id()))
-    buckets = max(math.ceil(total / _ELEMENTS_PER_BUCKET), even_pieces(spark))
-    ids_per_home = _ELEMENTS_PER_HOME * texts.count() // max(total, 1) + 1
-    hot = spark.sparkContext.broadcast(_hot_elements(texts, sets_of, total / buckets))
-
-    def pack(chunk: pa.RecordBatch) -> Columns:
-        rows = _pack(_holdings(sets_of, chunk), hot.value, buckets)
-        codes = _to_bytes(*from_lists(rows["codes"]))
-        return {"bucket": rows["bucket"], "codes": codes, **_to_steps(*from_lists(rows["ids"]))}
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        for batch in whole_groups(batches, ["bucket"]):
-            for start, end in pairwise(group_bounds(batch, ["bucket"])):
-                yield _send_home(batch[start:end], hot.value, ids_per_home)
-
-    ids = "steps BINARY, jumps BINARY"
-    packed = map_texts(texts, pack, f"bucket INT, codes BINARY, {ids}", _PACKED_TEXT_BYTES)
-    in_order = packed.repartition("bucket").sortWithinPartitions("bucket")
-    shared = map_batches(in_order, count, f"home BIGINT, frequencies BINARY, leaders BINARY, {ids}")
-    sets = texts.selectExpr(f"doc_id DIV {ids_per_home} AS home", "doc_id", "id", "overlap")
-    homes = shared.groupBy("home").cogroup(sets.groupBy("home"))
-    return homes.applyInArrow(_early_leaders, "leader BIGINT, id BIGINT").distinct()

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Batches, Columns, group_bounds, map_batches, whole_groups
 from wardlake.llm.corpus import stage
-from wardlake.operators.components import connected_components
+from wardlake.llm.ragged import owners
+from wardlake.operators.components import connected_components, least_connected
 from wardlake.operators.joins import salted_join
 
 TILE_BYTES = 1 << 21
@@ -37,6 +38,21 @@ class Matcher(Protocol):
         """Decide exactly whether a candidate matches."""
 
 
+class PairMatcher(Protocol):
+    """Compares many pairs of items at once, which it knows by their row numbers."""
+
+    def are_possible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Tell which pairs a cheap bound cannot rule out."""
+
+    def match(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Decide exactly which pairs match."""
+
+
+def items_per_tile(tile_bytes: int) -> int:
+    """Return how many items a tile can hold at most."""
+    return tile_bytes // _BYTES_PER_ITEM
+
+
 def _links(rows: pa.RecordBatch, matcher: Matcher, spanning: bool) -> Iterator[tuple[int, int]]:
     """Yield the matches within a tile, or between two; if ``spanning``, only those that connect."""
     ids, labels = rows["id"].to_numpy(), rows["label"].to_numpy().copy()
@@ -54,6 +70,35 @@ def _links(rows: pa.RecordBatch, matcher: Matcher, spanning: bool) -> Iterator[t
                     waiting = waiting[labels[waiting] != labels[item]]
 
 
+def _swept_links(rows: pa.RecordBatch, matcher: PairMatcher, spanning: bool) -> Iterator[Columns]:
+    """Yield the matches of many meetings, comparing all rows with those 1, 2, 3... further on.
+
+    If ``spanning``, pairs that are already connected are skipped, and a meeting ends as soon as all
+    its items are. The gaps go in doubling rounds, after each of which the links are merged.
+    """
+    ids, tiles = rows["id"].to_numpy(), rows["tile"].to_numpy()
+    bounds = group_bounds(rows, _MEETING)
+    is_one_tile = rows["low_tile"].to_numpy() == rows["high_tile"].to_numpy()
+    labels = np.unique(rows["label"].to_numpy(), return_inverse=True)[1]
+    meetings, waiting, first_gap = owners(np.diff(bounds)), np.arange(len(rows)), 1
+    while len(waiting):
+        pairs = []
+        for gap in range(first_gap, 2 * first_gap):
+            waiting = waiting[waiting + gap < bounds[meetings[waiting] + 1]]
+            left = waiting[is_one_tile[waiting] | (tiles[waiting] != tiles[waiting + gap])]
+            left = left[labels[left] != labels[left + gap]]
+            left = left[matcher.are_possible(left, left + gap)]
+            pairs.append(np.stack([left, left + gap]))
+        candidates = np.hstack(pairs)
+        links = candidates[:, matcher.match(*candidates)]
+        yield dict(zip("ab", np.sort(ids[links], axis=0)))
+        if spanning:
+            labels = least_connected(*labels[links], len(labels))[labels]
+            is_apart = labels != labels[bounds[meetings]]
+            waiting = waiting[np.logical_or.reduceat(is_apart, bounds[:-1])[meetings[waiting]]]
+        first_gap *= 2
+
+
 def _tile_no(tiles: str, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("id", "block", F.lit(draw)), F.col(tiles))
 
@@ -74,14 +119,15 @@ class TiledBlocks:
     """The blocks of a similarity search.
 
     ``describe`` is given the ``id`` of each item that shares a block, and adds the columns that
-    ``matcher`` reads. ``members`` is read several times, so it should be a written table.
+    ``matcher`` reads; it can also be a written table that has them. ``members`` is read several
+    times, so it should be a written table too.
     """
 
     def __init__(
         self,
         members: DataFrame,
-        describe: Callable[[DataFrame], DataFrame],
-        matcher: Callable[[pa.RecordBatch], Matcher],
+        describe: Callable[[DataFrame], DataFrame] | DataFrame,
+        matcher: Callable[[pa.RecordBatch], Matcher | PairMatcher],
         tile_bytes: int = TILE_BYTES,
     ) -> None:
         self._matcher = matcher
@@ -94,12 +140,13 @@ class TiledBlocks:
         shared = stage(blocks.where(F.col("items") > 1).drop("items"))
         self._members = salted_join(members, shared, ["block"]).withColumn("label", F.col("id"))
         self._is_split = not shared.where(F.col("tiles") > 1).isEmpty()
-        self._items = stage(describe(self._members.select("id").distinct()))
+        ids = self._members.select("id").distinct()
+        self._items = stage(describe(ids)) if callable(describe) else describe
 
     def _tiles_for(self, weight: Column) -> Column:
         return F.ceil(weight / self._tile_bytes)
 
-    def _compare(self, seats: DataFrame, spanning: bool) -> DataFrame:
+    def _comparer(self, spanning: bool) -> Callable[[Batches], Iterator[Columns]]:
         matcher = self._matcher
 
         def links_of(batches: Batches) -> Iterator[tuple[int, int]]:
@@ -113,9 +160,12 @@ class TiledBlocks:
             while found := list(islice(links, _LINKS_PER_BATCH)):
                 yield dict(zip("ab", np.array(found).T))
 
+        return compare
+
+    def _compare(self, seats: DataFrame, spanning: bool) -> DataFrame:
         seated = seats.join(self._items, "id").repartition(*_MEETING)
         in_order = seated.sortWithinPartitions(*_MEETING, "tile", "id")
-        return map_batches(in_order, compare, "a BIGINT, b BIGINT")
+        return map_batches(in_order, self._comparer(spanning), "a BIGINT, b BIGINT")
 
     def pairs(self) -> DataFrame:
         """Return every two items that match, once, as (a, b) with a < b."""
@@ -162,3 +212,16 @@ class TiledBlocks:
             F.when(is_outsider, _tile_no("outer_tiles")).otherwise(outer + _tile_no("main_tiles")),
             F.when(is_outsider, outer + F.col("main_tiles")).otherwise(outer),
         )
+
+
+class SweptBlocks(TiledBlocks):
+    """Blocks of small items, of which a :class:`PairMatcher` compares whole batches at a time."""
+
+    def _comparer(self, spanning: bool) -> Callable[[Batches], Iterator[Columns]]:
+        matcher = self._matcher
+
+        def compare(batches: Batches) -> Iterator[Columns]:
+            for rows in whole_groups(batches, _MEETING):
+                yield from _swept_links(rows, matcher(rows), spanning)
+
+        return compare
