@@ -27,7 +27,6 @@ from wardlake.llm.batches import (
 from wardlake.llm.hashing import mix
 from wardlake.llm.neighbourhoods import hot_elements
 from wardlake.llm.ragged import from_strings, ranges, run_bounds, to_strings
-from wardlake.operators.skew import even_pieces
 
 # Gives the 64-bit elements of each row's set, and their bounds. A repeated one counts each time.
 SetsOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -145,12 +144,11 @@ def _map_shared(
             for start, end in pairwise(group_bounds(batch, ["bucket"])):
                 yield compute(_shared_holdings(batch[start:end], hot.value))
 
-    spark = sets.sparkSession
-    buckets = max(total // _ELEMENTS_PER_BUCKET + 1, even_pieces(spark))
+    buckets = total // _ELEMENTS_PER_BUCKET + 1
     found = pd.DataFrame(columns=["holders", "leader"], dtype=np.int64)
     if total > _ELEMENTS_PER_HOME:
         found = hot_elements(sets, holdings_of, _ELEMENTS_PER_BUCKET)
-    hot = spark.sparkContext.broadcast(found)
+    hot = sets.sparkSession.sparkContext.broadcast(found)
     packed = map_batches(sets, pack, f"bucket INT, codes BINARY, {_IDS}")
     return map_batches(packed.repartition("bucket").sortWithinPartitions("bucket"), count, schema)
 
