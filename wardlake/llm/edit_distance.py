@@ -8,6 +8,8 @@ import numpy as np
 
 _STRIP_ROWS = 4096
 _EDITS_BY_DIAGONALS = 128
+_EDITS_BEFORE_BOUND = 16
+_FEW_PAIRS = 4
 _COMPARED_AT_ONCE = 1 << 20
 
 
@@ -51,11 +53,12 @@ def edit_distance(left: np.ndarray, right: np.ndarray, band: int | None = None)
     return len(rows) + sum(steps)
 
 
-def _unshared_neighbours(left: np.ndarray, right: np.ndarray) -> int:
-    """Count the pairs of neighbours that only one sequence has. An edit makes at most four."""
+def _may_be_within(edits: int, left: np.ndarray, right: np.ndarray) -> bool:
+    """Judge by the pairs of neighbours that only one sequence has. An edit makes at most four."""
     pairs = [(side[:-1].astype(np.int64) << 32) + side[1:] for side in (left, right)]
     numbers = np.unique(np.concatenate(pairs), return_inverse=True)[1]
-    return np.abs(np.bincount(numbers, np.repeat([1, -1], list(map(len, pairs))))).sum()
+    surplus = np.bincount(numbers, np.repeat([1, -1], list(map(len, pairs))))
+    return np.abs(surplus).sum() <= 4 * edits
 
 
 def is_within(edits: int, left: np.ndarray, right: np.ndarray) -> bool:
@@ -67,7 +70,7 @@ def is_within(edits: int, left: np.ndarray, right: np.ndarray) -> bool:
     left, right = _without_common_start(left, right)
     left, right = sorted(_without_common_start(left[::-1], right[::-1]), key=len)
     in_place = len(right) - np.count_nonzero(left == right[: len(left)])
-    if in_place <= edits or _unshared_neighbours(left, right) > 4 * edits:
+    if in_place <= edits or not _may_be_within(edits, left, right):
         return in_place <= edits
     bands = (_STRIP_ROWS, edits) if edits > _STRIP_ROWS else (edits,)
     return any(edit_distance(right, left, band) <= edits for band in bands)
@@ -93,12 +96,17 @@ def are_within(
     edits: np.ndarray, values: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
     """Tell for pairs of lists, known by their numbers, whether each pair's ``edits`` suffice."""
+
+    def question(pair: int) -> tuple[int, np.ndarray, np.ndarray]:
+        return edits[pair], *(values[bounds[k] : bounds[k + 1]] for k in (left[pair], right[pair]))
+
     rows, columns = (bounds[side + 1] - bounds[side] for side in (left, right))
     found, undecided = np.zeros(len(left), bool), np.flatnonzero(np.abs(columns - rows) <= edits)
     # For each pair and diagonal, the last row that the edits spent so far can reach.
     reached = np.zeros((len(undecided), 1), np.int64)
     for spent in range(_EDITS_BY_DIAGONALS):
-        if not len(undecided):
+        # For only a few pairs, a step of the arrays costs more than it saves.
+        if len(undecided) <= spent // _EDITS_BEFORE_BOUND * _FEW_PAIRS:
             break
         diagonals = np.arange(-spent, spent + 1)
         last_row, last_column = rows[undecided, None], columns[undecided, None]
@@ -111,10 +119,12 @@ def are_within(
         is_found = ((reached == last_row) & (reached + diagonals == last_column)).any(axis=1)
         found[undecided[is_found]] = True
         goes_on = ~is_found & (spent < edits[undecided])
+        if spent == _EDITS_BEFORE_BOUND:
+            is_long = goes_on & (edits[undecided] >= _EDITS_BY_DIAGONALS)
+            goes_on[is_long] = [_may_be_within(*question(pair)) for pair in undecided[is_long]]
         undecided = undecided[goes_on]
         wider = np.pad(reached[goes_on], [(0, 0), (2, 2)], constant_values=-len(values))
         reached = np.maximum(wider[:, :-2], np.maximum(wider[:, 1:-1], wider[:, 2:]) + 1)
     for pair in undecided:
-        sides = (values[bounds[side[pair]] : bounds[side[pair] + 1]] for side in (left, right))
-        found[pair] = is_within(edits[pair], *sides)
+        found[pair] = is_within(*question(pair))
     return found

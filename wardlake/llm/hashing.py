@@ -49,6 +49,17 @@ def parity_bitmaps(hashes: np.ndarray, bounds: np.ndarray, width: int | None = N
     return bitmaps.reshape(-1, width)
 
 
+def count_sketches(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """Return for each list ``width`` counters, of which each of its hashes has moved one by 1.
+
+    Two rows differ in total by no more than the number of elements in one list but not the other.
+    """
+    sizes = np.diff(bounds)
+    counters = owners(sizes) * width + (hashes >> 1) % width
+    moved = np.bincount(counters, 1 - 2 * (hashes & 1), len(sizes) * width)
+    return moved.astype(np.int32).reshape(-1, width)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64)).view(np.int64)
 

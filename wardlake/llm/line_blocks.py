@@ -1,7 +1,7 @@
 """Blocks of candidates for the line dedup, as rows (block, id).
 
-The variants (id, n_words, words) are a written table, numbered as it lies, with each word as a
-32-bit hash. Three filters make blocks, all by the pigeonhole principle:
+The lines (id, words) are a written table, numbered as it lies, with each word as a 32-bit hash.
+Three filters make blocks, all by the pigeonhole principle:
 
 - A line's SimHash is cut into blocks of bits, of which fingerprints that differ in fewer bits than
   there are blocks have one in common. This finds close copies.
@@ -24,20 +24,19 @@ from wardlake.llm.hashing import mix
 from wardlake.llm.ragged import bounds_of, ranges
 from wardlake.llm.simhash import Ballot, count_terms
 from wardlake.llm.small_sets import from_bytes, key_neighbourhoods, overlap_neighbourhoods
-from wardlake.operators.joins import salted_join
 
 _FINGERPRINT_PARTS = 4
 _LEAST_BLOCK_BITS = 32
 # A block also has this many bits more than it takes to number the lines, so chance seldom fills it.
 _SPARE_BITS = 10
 # Longer phrases are rarer, but fewer survive an edit. The choice affects only the amount of work.
-_PHRASE_WORDS = 3
+_PHRASE_WORDS = 4
 # An odd number whose powers weigh the places of a phrase.
 _PLACE_VALUE = 0x2545F4914F6CDD1D
 
 
 def words_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Return the hashes and bounds of some variants' words."""
+    """Return the hashes and bounds of some lines' words."""
     words, bounds = from_bytes(rows["words"], np.int32)
     return words.astype(np.int64), bounds
 
@@ -54,11 +53,11 @@ def _simhash_keys(blocks: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.nda
     return mix(keys.ravel()), blocks * np.arange(len(rows) + 1)
 
 
-def simhash_blocks(variants: DataFrame, count: int) -> DataFrame:
-    """Put those of ``count`` variants in a block whose SimHashes have a block of bits in common."""
+def simhash_blocks(lines: DataFrame, count: int) -> DataFrame:
+    """Put those of ``count`` lines in a block whose SimHashes have a block of bits in common."""
     blocks = 64 * _FINGERPRINT_PARTS // max(_LEAST_BLOCK_BITS, count.bit_length() + _SPARE_BITS)
-    keys_of, sets = partial(_simhash_keys, blocks), variants.select("id", "words")
-    return key_neighbourhoods(sets, keys_of, count * blocks).toDF("block", "id")
+    placed = key_neighbourhoods(lines, partial(_simhash_keys, blocks), count * blocks)
+    return placed.toDF("block", "id")
 
 
 def _phrases(width: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +75,7 @@ def _phrases(width: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_common(width: int, edits_per_word: Fraction) -> Column:
-    """Count the phrases of this width that a variant has in common with any similar one.
+    """Count the phrases of this width that a line has in common with any similar one.
 
     The longer of the two, with n words, has n + width - 1 phrases, and each edit spoils at most
     ``width`` (Ukkonen, 1992). What must remain grows with n, so each may go by its own length.
@@ -87,13 +86,17 @@ def _in_common(width: int, edits_per_word: Fraction) -> Column:
 
 
 def phrase_blocks(
-    variants: DataFrame, count: int, words: int, edits_per_word: Fraction
+    lines: DataFrame, wanted: DataFrame, count: int, words: int, edits_per_word: Fraction
 ) -> DataFrame:
-    """Put any two similar ones of ``count`` variants, with so many ``words`` in all, in a block."""
+    """Put any two similar ones of the ``wanted`` lines (id, n_words) in a block.
+
+    There are at most ``count`` lines, with so many ``words`` in all.
+    """
     width = max((n for n in range(2, _PHRASE_WORDS + 1) if n * edits_per_word < 1), default=1)
-    sets = variants.select("id", "words", _in_common(width, edits_per_word))
+    overlaps = wanted.select("id", _in_common(width, edits_per_word))
     total = words + count * (width - 1)
-    return overlap_neighbourhoods(sets, partial(_phrases, width), count, total).toDF("block", "id")
+    placed = overlap_neighbourhoods(lines, partial(_phrases, width), overlaps, count, total)
+    return placed.toDF("block", "id")
 
 
 def _words_in_block(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -101,24 +104,16 @@ def _words_in_block(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return mix(words + np.repeat(mix(rows["block"].to_numpy()), np.diff(bounds))), bounds
 
 
-def without_crowds(
-    members: DataFrame, variants: DataFrame, edits_per_word: Fraction, crowd: int
-) -> DataFrame:
-    """Split each block of over ``crowd`` members (block, id, n_words) by its rarest words.
+def split_by_rare_words(crowds: DataFrame, lines: DataFrame, edits_per_word: Fraction) -> DataFrame:
+    """Move the members (block, id, n_words) of crowded blocks into smaller ones, numbered below 0.
 
-    Any two similar members stay together, and one with more words of its own than it may have
-    edits leaves. ``members`` must be a written table with blocks of 0 or more.
+    Any two similar members stay together. One with more words of its own than edits allowed leaves.
     """
-    crowded = stage(members.groupBy("block").count().where(F.col("count") > crowd))
-    if crowded.isEmpty():
-        return members
-    seats = stage(
-        salted_join(members, crowded, ["block"], "left_semi")
-        .join(variants.select("id", "words"), "id")
-        .withColumns({"variant": F.col("id"), "id": F.monotonically_increasing_id()})
-    )
-    sets = seats.select("id", "block", "words", _in_common(1, edits_per_word))
+    numbers = {"line": F.col("id"), "id": F.monotonically_increasing_id()}
+    seats = stage(crowds.join(lines, "id").withColumns(numbers))
+    sets = seats.select("id", "block", "words")
+    overlaps = seats.select("id", _in_common(1, edits_per_word))
     sizes = seats.agg(F.count("*"), F.sum("n_words")).first()
-    placed = overlap_neighbourhoods(sets, _words_in_block, *sizes).distinct().join(seats, "id")
-    split = placed.select(F.bitwise_not("leader"), "variant", "n_words")
-    return stage(salted_join(members, crowded, ["block"], "left_anti").union(split))
+    placed = overlap_neighbourhoods(sets, _words_in_block, overlaps, *sizes).distinct()
+    moved = placed.join(seats, "id").select(F.bitwise_not("leader"), "line", "n_words")
+    return moved.toDF("block", "id", "n_words")

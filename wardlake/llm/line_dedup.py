@@ -6,6 +6,7 @@ misses; see :mod:`wardlake.llm.line_blocks`. Candidates are verified by edit sim
 connected group keeps its first occurrence. The result is that of comparing every two lines.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -13,65 +14,74 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import Columns, map_texts
-from wardlake.llm.corpus import beside, distinct_documents, stage, staged, texts_of, workspace
+from wardlake.llm.batches import Batches, Columns, map_batches, text_chunks
+from wardlake.llm.corpus import beside, distinct_documents, stage, staged, texts_of
 from wardlake.llm.edit_distance import are_within
-from wardlake.llm.hashing import mix, parity_bitmaps
-from wardlake.llm.line_blocks import phrase_blocks, simhash_blocks, without_crowds, words_of
-from wardlake.llm.ragged import ranges, run_bounds, sums
+from wardlake.llm.hashing import count_sketches, mix, parity_bitmaps
+from wardlake.llm.line_blocks import phrase_blocks, simhash_blocks, split_by_rare_words, words_of
+from wardlake.llm.ragged import bounds_of, ranges, run_bounds, sums
 from wardlake.llm.simhash import differing_bits
 from wardlake.llm.small_sets import to_bytes
 from wardlake.llm.tiles import TILE_BYTES, SweptBlocks, items_per_tile
 from wardlake.llm.words import normal_words
-from wardlake.operators.joins import salted_join
+from wardlake.operators.joins import lookup_join, salted_join
 
 MIN_SIMILARITY = 0.8
 
 # Two hashes of the words in order.
 _IDENTITY = ("digest", "second_digest")
-_BAG_WIDTH = 4
+# A bitmap of a line's words is quick to compare. Long and repetitive lines need the counters.
+_BITMAP_WIDTH = 2
+_COUNTERS = 256
+_REMEMBERED_LINES = 1 << 20
 _WORDS_MATCHED_AT_ONCE = 1 << 20
 
 
-def _place() -> Column:
-    return F.struct("doc_id", "line_no")
+def _first_sightings(digests: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Tell which digests are new to a task. It may forget, which only costs some work later."""
+    if len(seen) > _REMEMBERED_LINES:
+        seen.clear()
+    is_new = np.zeros(len(digests), bool)
+    for row, digest in enumerate(digests.tolist()):
+        if digest not in seen:
+            is_new[row] = True
+            seen.add(digest)
+    return is_new
 
 
-def _hash_lines(chunk: pa.RecordBatch) -> Columns:
+def _hash_lines(chunk: pa.RecordBatch, seen: set[int]) -> Columns:
     lines = pc.split_pattern(chunk["text"], "\n")
     line_counts = lines.value_lengths().to_numpy()
     words = normal_words(lines.flatten())
     hashes, has_words = words.hashes(), words.counts > 0
-    placed, bounds = mix(hashes + ranges(0, words.counts)), np.unique(words.bounds)
+    placed, bounds = mix(hashes + ranges(0, words.counts)), bounds_of(words.counts[has_words])
+    digests, hashed = sums(placed, bounds), to_bytes(hashes.astype(np.int32), bounds)
     return {
         "doc_id": np.repeat(chunk["doc_id"].to_numpy(), line_counts)[has_words],
         "line_no": ranges(0, line_counts)[has_words],
         "n_words": np.diff(bounds),
-        "digest": sums(placed, bounds),
+        "digest": digests,
         "second_digest": sums(mix(placed), bounds),
-        "words": to_bytes(hashes.astype(np.int32), bounds),
+        "words": pc.if_else(_first_sightings(digests, seen), hashed, None),
     }
 
 
-def _lines_and_variants(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the place and identity of every line with a letter or digit, and the variants.
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Return the id, place and identity of every line with a letter or digit.
 
-    A variant has the hashes of its ``words``, so no later step needs the texts.
+    Unless its task has seen it before, a line also has the hashes of its ``words``, so that no
+    later step needs the texts.
     """
+
+    def hash_all(batches: Batches) -> Iterator[Columns]:
+        return map(partial(_hash_lines, seen=set()), text_chunks(batches))
+
     identity = "digest BIGINT, second_digest BIGINT"
     schema = f"doc_id BIGINT, line_no INT, n_words INT, {identity}, words BINARY"
-    with workspace(texts.sparkSession) as keep:
-        lines = stage(map_texts(texts, _hash_lines, schema))
-        variants = lines.groupBy(*_IDENTITY, "n_words").agg(
-            F.min(_place()).alias("first"),
-            F.count("*").alias("occurrences"),
-            F.first("words").alias("words"),
-        )
-        numbered = variants.withColumn("id", F.monotonically_increasing_id())
-        return keep(lines.drop("n_words", "words")), keep(numbered)
+    return map_batches(texts, hash_all, schema).withColumn("id", F.monotonically_increasing_id())
 
 
 class _EditMatcher:
@@ -79,16 +89,19 @@ class _EditMatcher:
         self._edits, self._per_words = edits_per_word.as_integer_ratio()
         self._words, self._bounds = words_of(items)
         self._sizes = np.diff(self._bounds)
-        self._bags = parity_bitmaps(self._words, self._bounds, _BAG_WIDTH)
+        self._bitmaps = parity_bitmaps(self._words, self._bounds, _BITMAP_WIDTH)
+        self._counters = count_sketches(self._words, self._bounds, _COUNTERS)
 
     def _allowed_edits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.maximum(self._sizes[left], self._sizes[right]) * self._edits // self._per_words
 
     def are_possible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         # A change takes one word out of a line's bag and puts one in; other edits do half of that.
-        unshared = differing_bits(*(self._bags.take(side, axis=0) for side in (left, right)))
-        half_edits = unshared + np.abs(self._sizes[left] - self._sizes[right])
-        return half_edits <= 2 * self._allowed_edits(left, right)
+        room = 2 * self._allowed_edits(left, right) - np.abs(self._sizes[left] - self._sizes[right])
+        is_possible = differing_bits(self._bitmaps[left], self._bitmaps[right]) <= room
+        apart = self._counters[left[is_possible]] - self._counters[right[is_possible]]
+        is_possible[is_possible] = np.abs(apart).sum(axis=1) <= room[is_possible]
+        return is_possible
 
     def match(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         found, lists = np.zeros(len(left), bool), (self._words, self._bounds)
@@ -100,20 +113,29 @@ class _EditMatcher:
 
 
 @staged
-def _groups(variants: DataFrame, edits: Fraction, exact: bool, tile_bytes: int) -> DataFrame:
-    """Return (id, group_id) for the variants within so many ``edits`` per word of another."""
-    count, words = variants.agg(F.count("*"), F.sum("n_words")).fillna(0).first()
-    candidates = simhash_blocks(variants, count)
+def _candidates(lines: DataFrame, variants: DataFrame, edits: Fraction, exact: bool) -> DataFrame:
+    """Return block, id and n_words of the variants that share a block, and the block's size."""
+    count, words = lines.agg(F.count("*"), F.sum("n_words")).fillna(0).first()
+    hashed = lines.select("id", "words").dropna()
+    blocks = stage(simhash_blocks(hashed, count))
     if exact:
-        candidates = candidates.union(phrase_blocks(variants, count, words, edits))
-    candidates = stage(candidates.distinct())
-    ids = candidates.select("id").distinct().hint("shuffle_hash")
-    items = stage(variants.select("id", "n_words", "words").join(ids, "id", "left_semi"))
-    members = stage(candidates.join(items, "id").select("block", "id", "n_words"))
-    members = without_crowds(members, items, edits, items_per_tile(tile_bytes))
+        blocks = blocks.union(phrase_blocks(hashed, variants, count, words, edits))
+    members = stage(blocks.distinct().join(variants.select("id", "n_words"), "id"))
+    shared = members.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    return lookup_join(members, shared, ["block"])
+
+
+@staged
+def _groups(members: DataFrame, lines: DataFrame, edits: Fraction, tile_bytes: int) -> DataFrame:
+    """Return (id, group_id) for the candidates within so many ``edits`` per word of another."""
+    ids = members.select("id").distinct().hint("shuffle_hash")
+    items = stage(lines.select("id", "words").dropna().join(ids, "id", "left_semi"))
+    is_crowded = F.col("size") > items_per_tile(tile_bytes)
+    if not members.where(is_crowded).isEmpty():
+        split = split_by_rare_words(members.where(is_crowded), items, edits)
+        members = stage(split.union(members.where(~is_crowded).select(split.columns)))
     weighed = members.select("block", "id", (4 * F.col("n_words").cast("bigint")).alias("weight"))
-    described = items.drop("n_words")
-    return SweptBlocks(weighed, described, partial(_EditMatcher, edits), tile_bytes).groups()
+    return SweptBlocks(weighed, items, partial(_EditMatcher, edits), tile_bytes).groups()
 
 
 @staged
@@ -122,18 +144,27 @@ def _repeated_lines(
 ) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise ValueError("the least similarity must be above 0 and at most 1")
-    lines, variants = _lines_and_variants(texts)
-    groups = _groups(variants, 1 - Fraction(min_similarity).limit_denominator(), exact, tile_bytes)
-    repeated = stage(
+    edits = 1 - Fraction(min_similarity).limit_denominator()
+    lines = stage(_hashed_lines(texts))
+    variants = stage(
+        lines.groupBy(*_IDENTITY, "n_words").agg(
+            F.min("id").alias("id"), F.count("*").alias("occurrences")
+        )
+    )
+    groups = _groups(_candidates(lines, variants, edits, exact), lines, edits, tile_bytes)
+
+    repeated = (
         variants.join(groups, "id", "left")
         .where((F.col("occurrences") > 1) | F.col("group_id").isNotNull())
-        .select(*_IDENTITY, "first", F.coalesce("group_id", "id").alias("group_id"))
+        .select(*_IDENTITY, F.coalesce("group_id", "id").alias("group_id"))
     )
-    firsts = repeated.groupBy("group_id").agg(F.min("first").alias("kept"))
-    keepers = salted_join(repeated, firsts, ["group_id"]).select(*_IDENTITY, "kept")
+    places = lines.select("doc_id", "line_no", *_IDENTITY)
+    grouped = stage(salted_join(places, repeated, _IDENTITY).drop(*_IDENTITY))
+    place = F.struct("doc_id", "line_no")
+    firsts = grouped.groupBy("group_id").agg(F.min(place).alias("kept"))
     return (
-        salted_join(lines, keepers, _IDENTITY)
-        .where(_place() != F.col("kept"))
+        salted_join(grouped, firsts, ["group_id"])
+        .where(place != F.col("kept"))
         .select("doc_id", "line_no", "kept.doc_id", "kept.line_no")
         .toDF("doc_id", "line_no", "kept_doc_id", "kept_line_no")
     )

@@ -43,9 +43,13 @@ class Ballot:
 
     def vote(self, hashes: np.ndarray) -> np.ndarray:
         """Return per text the bits that are set in hashes with over half of its weight."""
-        tallies = np.empty((len(self._stretches), 8), "<i8")
+        tallies, votes = np.empty((len(self._stretches), 8), "<i8"), np.empty_like(hashes)
+        is_weighted = (self._weights != 1).any()
         for bit in range(8):
-            votes = (hashes >> bit & _ONE_PER_BYTE) * self._weights
+            np.right_shift(hashes, bit, out=votes)
+            votes &= _ONE_PER_BYTE
+            if is_weighted:
+                votes *= self._weights
             tallies[:, bit] = np.add.reduceat(votes, self._stretches)
         ayes = sums(tallies[~self._is_first].view(np.uint8), self._further_bounds, np.int32)
         ayes[self._has_terms] += tallies[self._is_first].view(np.uint8)

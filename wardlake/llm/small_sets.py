@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardlake.llm.batches import (
     Batches,
@@ -33,9 +32,11 @@ SetsOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 _ELEMENTS_PER_BUCKET = 1 << 18
 _ELEMENTS_PER_HOME = 1 << 20
-_WORD_BYTES_PER_CHUNK = 1 << 21
+_HOLDING_BYTES_PER_CHUNK = 1 << 23
 _CLASSES_PER_DOUBLING = 4
+_CODE_MASK = 0x7FFFFFFF
 _JUMP = 255
+_SEATS = "leader BIGINT, id BIGINT"
 _IDS = "steps BINARY, jumps BINARY"
 
 
@@ -84,27 +85,27 @@ def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return placed >> 32, placed & 0xFFFFFFFF
 
 
-def _holdings(sets_of: SetsOf, batches: Batches) -> Iterator[Columns]:
-    for batch in gathered(batches, _WORD_BYTES_PER_CHUNK // 2):
-        for part in text_slices(batch["words"], _WORD_BYTES_PER_CHUNK):
+def _holdings(sets_of: SetsOf, batches: Batches) -> Batches:
+    for batch in batches:
+        for part in text_slices(batch["words"]):
             elements, bounds = sets_of(batch[part])
             ids = np.repeat(batch["id"][part].to_numpy(), np.diff(bounds))
-            yield {"element": elements, "id": ids}
+            yield pa.record_batch({"element": elements, "id": ids})
 
 
-def _pack(holdings: Columns, hot: pd.DataFrame, buckets: int) -> Columns:
+def _pack(holdings: pa.RecordBatch, hot: pd.DataFrame, buckets: int) -> Columns:
     """Pack a chunk's holdings into one row per bucket.
 
     Within its bucket an element is known by 31 bits; a clash only makes it look less rare. A hot
     element needs no counting, so it goes to any bucket, under the complement of its row number.
     """
-    elements, ids = holdings["element"], holdings["id"]
-    codes = elements.astype(np.int32) & 0x7FFFFFFF
+    elements, ids = holdings["element"].to_numpy(), holdings["id"].to_numpy()
+    codes, lots = elements.astype(np.int32) & _CODE_MASK, elements >> 32
     if len(hot):
         hot_row = hot.index.get_indexer(elements)
         is_hot = np.flatnonzero(hot_row >= 0)
-        codes[is_hot], elements[is_hot] = ~hot_row[is_hot], mix(elements[is_hot] + ids[is_hot])
-    in_order, order = _sorted((elements >> 33 & 0x7FFFFFFF) * buckets >> 31)
+        codes[is_hot], lots[is_hot] = ~hot_row[is_hot], mix(elements[is_hot] + ids[is_hot])
+    in_order, order = _sorted((lots & _CODE_MASK) * buckets >> 31)
     bounds = run_bounds(in_order)
     packed = {"bucket": in_order[bounds[:-1]], "codes": to_bytes(codes[order], bounds)}
     return packed | _to_steps(ids[order], bounds)
@@ -134,10 +135,11 @@ def _map_shared(
     """Count the holders of all elements, bucket by bucket, and pass the shared ones on."""
 
     def holdings_of(sample: DataFrame) -> DataFrame:
-        return map_batches(sample, lambda of: _holdings(sets_of, of), "element BIGINT, id BIGINT")
+        return sample.mapInArrow(lambda rows: _holdings(sets_of, rows), "element BIGINT, id BIGINT")
 
     def pack(batches: Batches) -> Iterator[Columns]:
-        return (_pack(holdings, hot.value, buckets) for holdings in _holdings(sets_of, batches))
+        chunks = gathered(_holdings(sets_of, batches), _HOLDING_BYTES_PER_CHUNK)
+        return (_pack(holdings, hot.value, buckets) for holdings in chunks)
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in whole_groups(batches, ["bucket"]):
@@ -162,17 +164,19 @@ def key_neighbourhoods(sets: DataFrame, keys_of: SetsOf, total: int) -> DataFram
     def seats(shared: _Shared) -> Columns:
         return {"leader": shared.leaders, "id": shared.ids}
 
-    return _map_shared(sets, keys_of, total, seats, "leader BIGINT, id BIGINT")
+    return _map_shared(sets, keys_of, total, seats, _SEATS)
 
 
-def _early_leaders(shared: pa.Table, sets: pa.Table) -> pa.Table:
+def _early_leaders(ids_per_home: int, shared: pa.Table, wanted: pa.Table) -> pa.Table:
     """Return the leaders of each set's elements, but for its ``overlap`` - 1 most frequent ones."""
     if not len(shared):
         return pa.table(dict.fromkeys(["leader", "id"], np.empty(0, np.int64)))
-    rows, ids = pa.concat_batches(shared.to_batches()), sets["id"].to_numpy()
-    overlaps = np.zeros(np.ptp(ids) + 1, np.int64)
-    overlaps[ids - ids.min()] = sets["overlap"].to_numpy()
-    holders = _from_steps(rows) - ids.min()
+    rows = pa.concat_batches(shared.to_batches())
+    first_id = ids_per_home * rows["home"][0].as_py()
+    holders = _from_steps(rows) - first_id
+    overlaps = np.full(ids_per_home, len(holders) + 1)
+    for own in wanted.to_batches():
+        overlaps[_from_steps(own) - first_id] = from_bytes(own["overlaps"], np.int32)[0]
     frequencies = from_bytes(rows["frequencies"], np.uint8)[0]
     leaders = from_bytes(rows["leaders"], np.int64)[0]
 
@@ -182,30 +186,33 @@ def _early_leaders(shared: pa.Table, sets: pa.Table) -> pa.Table:
     order = order[np.lexsort((leaders[order], holders[order] << 8 | frequencies[order]))]
     early = order[ranges(0, counts) <= np.repeat(counts - overlaps, counts)]
     early = early[run_bounds(holders[early], leaders[early])[:-1]]
-    return pa.table({"leader": leaders[early], "id": holders[early] + ids.min()})
+    return pa.table({"leader": leaders[early], "id": holders[early] + first_id})
 
 
-def overlap_neighbourhoods(sets: DataFrame, sets_of: SetsOf, count: int, total: int) -> DataFrame:
-    """Return (leader, id) for ``count`` rows (id, words, overlap) with ``total`` elements together.
+def overlap_neighbourhoods(
+    sets: DataFrame, sets_of: SetsOf, wanted: DataFrame, count: int, total: int
+) -> DataFrame:
+    """Return (leader, id) for the ``wanted`` ones (id, overlap) of the rows (id, words).
 
-    Two sets share a leader if they have at least the ``overlap`` of each in common. A row can come
-    more than once under a leader.
+    Two of them share a leader if they have at least the ``overlap`` of each in common. A row can
+    come more than once under a leader. There are ``count`` ids with ``total`` elements together.
     """
     ids_per_home = _ELEMENTS_PER_HOME * count // max(total, 1) + 1
 
-    def send_home(shared: _Shared) -> Columns:
-        order = np.argsort(shared.ids)
-        ids = shared.ids[order]
-        bounds = run_bounds(ids // ids_per_home)
-        return {
-            "home": ids[bounds[:-1]] // ids_per_home,
-            "frequencies": to_bytes(shared.frequencies[order], bounds),
-            "leaders": to_bytes(shared.leaders[order], bounds),
-            **_to_steps(ids, bounds),
-        }
+    def send_home(ids: np.ndarray, **values: np.ndarray) -> Columns:
+        order = np.argsort(ids)
+        homes = ids[order] // ids_per_home
+        bounds = run_bounds(homes)
+        packed = {name: to_bytes(column[order], bounds) for name, column in values.items()}
+        return {"home": homes[bounds[:-1]], **packed, **_to_steps(ids[order], bounds)}
+
+    def send_overlaps(batches: Batches) -> Iterator[Columns]:
+        for rows in batches:
+            overlaps = rows["overlap"].to_numpy().astype(np.int32)
+            yield send_home(rows["id"].to_numpy(), overlaps=overlaps)
 
     schema = f"home BIGINT, frequencies BINARY, leaders BINARY, {_IDS}"
-    shared = _map_shared(sets.drop("overlap"), sets_of, total, send_home, schema)
-    wanted = sets.select(F.expr(f"id DIV {ids_per_home}").alias("home"), "id", "overlap")
-    homes = shared.groupBy("home").cogroup(wanted.groupBy("home"))
-    return homes.applyInArrow(_early_leaders, "leader BIGINT, id BIGINT")
+    shared = _map_shared(sets, sets_of, total, lambda found: send_home(**found._asdict()), schema)
+    housed = map_batches(wanted, send_overlaps, f"home BIGINT, overlaps BINARY, {_IDS}")
+    homes = shared.groupBy("home").cogroup(housed.groupBy("home"))
+    return homes.applyInArrow(lambda held, own: _early_leaders(ids_per_home, held, own), _SEATS)
