@@ -3,7 +3,7 @@
 A text is the unit-length TF-IDF vector of its hashed character n-grams. Spherical k-means gives
 each language several centroids, so that its short, its long and its mixed texts each have one
 nearby. A text that is much farther from the nearest centroid than that language's own texts of its
-length is rejected.
+length is rejected. The centroids stay in a table, so there may be any number of languages.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,18 +12,24 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import Batches, Columns, map_batches, map_texts, text_chunks
-from wardlake.llm.corpus import texts_of
-from wardlake.llm.ragged import run_bounds
+from wardlake.llm.batches import Batches, Columns, map_batches, text_chunks
+from wardlake.llm.corpus import stage, staged, texts_of
+from wardlake.llm.ragged import from_lists, owners, run_bounds
 from wardlake.llm.words import DIGIT, SPACE, normal_points
+from wardlake.operators.joins import lookup_join, salted_join
+from wardlake.operators.keys import first_per_key, stack
+from wardlake.operators.ordering import with_offsets
 
 UNDETERMINED = "und"
 CENTROIDS = 8
 SAMPLE_PER_LANGUAGE = 2000
-MAX_LANGUAGES = 256
+SAMPLE_BYTES = 1 << 25
+# So many centroids take 34 MB in a task, and at most twice that as a broadcast.
+CENTROIDS_PER_PASS = 128
 
 _LONGEST_GRAM = 4
 _DIMENSION_BITS = 16
@@ -33,6 +39,9 @@ _MULTIPLIER = np.uint32(2654435761)
 _TEXTS_PER_CENTROID = 25
 _MAX_ITERATIONS = 10
 _LETTER = r"\p{L}"
+_CENTROID = (
+    "lang STRING, cluster BIGINT, grams ARRAY<INT>, weights ARRAY<FLOAT>, usual ARRAY<DOUBLE>"
+)
 
 # The dimensions in which a vector is not zero, and its values there.
 Sparse = tuple[np.ndarray, np.ndarray]
@@ -70,15 +79,15 @@ def _cosines(vector: Sparse, centroids: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Column c of ``centroids`` belongs to ``languages[c]``.
+    """The weight of each gram, and a written table of ``centroids``.
 
-    ``usual[language][k]`` is the median cosine of that language's texts with 2 ** k distinct grams.
+    A centroid has its ``lang``, the ``grams`` in which it is not zero, its ``weights`` there, and a
+    ``number`` that counts from 0 in the order of the languages. ``usual[k]`` is the median cosine
+    of its language's texts with 2 ** k distinct grams.
     """
 
     idf: np.ndarray
-    centroids: np.ndarray
-    languages: list[str]
-    usual: dict[str, np.ndarray]
+    centroids: DataFrame
 
 
 def _inverse_document_frequencies(texts: DataFrame, count: int) -> np.ndarray:
@@ -130,67 +139,127 @@ def _fit_language(idf: np.ndarray, most_centroids: int, sample: pa.Table) -> pa.
     # A text shorter than any seen has a cosine that falls with the root of its length.
     all_bands = np.arange(_DIMENSION_BITS + 1)
     usual = np.interp(all_bands, seen, medians) * 2 ** np.minimum((all_bands - seen[0]) / 2, 0)
-    lang = sample["lang"][:1]
-    return pa.table({"lang": lang, "centroids": [centroids.ravel()], "usual": [usual]})
+    return pa.table(
+        {
+            "lang": pa.repeat(sample["lang"][0], len(centroids.T)),
+            "cluster": np.arange(len(centroids.T)),
+            "grams": [np.flatnonzero(centroid).astype(np.int32) for centroid in centroids.T],
+            "weights": [centroid[centroid != 0] for centroid in centroids.T],
+            "usual": [usual] * len(centroids.T),
+        }
+    )
+
+
+@staged
+def _sample_limits(drawn: DataFrame, most_texts: int, most_bytes: int) -> DataFrame:
+    """Return each language's number of ``rows``, and the ``last_draw`` that its sample takes."""
+    size = F.max(F.octet_length("text")).alias("bytes")
+    distinct = stage(drawn.groupBy("lang", "draw").agg(F.count("*").alias("copies"), size))
+    # Twice the share that is wanted holds enough texts, and few enough for one task to sort.
+    reach = F.greatest(2 * most_texts / F.count("*"), F.min("draw")).alias("reach")
+    languages = distinct.groupBy("lang").agg(F.sum("copies").alias("rows"), reach)
+    by_draw = Window.partitionBy("lang").orderBy("draw")
+    bytes_before = F.sum("bytes").over(by_draw) - F.col("bytes")
+    has_room = (F.row_number().over(by_draw) <= most_texts) & (bytes_before < most_bytes)
+    return (
+        salted_join(distinct, languages, ["lang"])
+        .where(F.col("draw") <= F.col("reach"))
+        .withColumn("has_room", has_room)
+        .where("has_room")
+        .groupBy("lang", "rows")
+        .agg(F.max("draw").alias("last_draw"))
+    )
 
 
 def fit_language_model(
     labelled: DataFrame,
     centroids: int = CENTROIDS,
     sample_per_language: int = SAMPLE_PER_LANGUAGE,
+    sample_bytes: int = SAMPLE_BYTES,
 ) -> LanguageModel:
-    """Learn from the rows (text, lang) that have a language and a letter.
+    """Learn every language of the rows (text, lang) that have a language and a letter.
 
-    Document frequencies are counted over all of them. The centroids are fitted, one language per
-    task, on at most ``sample_per_language`` distinct texts each, picked by their hashes. More than
-    ``MAX_LANGUAGES`` languages are refused, which bounds the model.
+    Document frequencies are counted over all of them. The centroids are fitted, one language at a
+    time in a task, on distinct whole texts that are picked by their hashes until there are
+    ``sample_per_language`` of them or they hold ``sample_bytes``.
     """
     texts = texts_of(labelled, "lang").drop("doc_id").dropna().where(F.col("text").rlike(_LETTER))
     drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63)
-    sizes = drawn.groupBy("lang").agg(F.count("*"), F.count_distinct("draw"))
-    languages = sizes.take(MAX_LANGUAGES + 1)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    idf = _inverse_document_frequencies(texts, sum(count for _, count, _ in languages))
-
-    rates = [(lang, sample_per_language / distinct) for lang, _, distinct in languages]
-    rates = labelled.sparkSession.createDataFrame(rates, "lang STRING, rate DOUBLE")
-    sample = (
-        drawn.join(F.broadcast(rates), "lang")
-        .where(F.col("draw") <= 2 * F.col("rate"))
+    limits = _sample_limits(drawn, sample_per_language, sample_bytes)
+    idf = _inverse_document_frequencies(texts, limits.agg(F.sum("rows")).first()[0] or 0)
+
+    taken = salted_join(drawn, limits, ["lang"]).where(F.col("draw") <= F.col("last_draw"))
+    fitted = (
+        taken.select(drawn.columns)
         .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("rank") <= sample_per_language)
-    )
-    fitted = sample.groupBy("lang").applyInArrow(
-        lambda rows: _fit_language(idf, centroids, rows),
-        "lang STRING, centroids ARRAY<FLOAT>, usual ARRAY<DOUBLE>",
+        .groupBy("lang")
+        .applyInArrow(lambda sample: _fit_language(idf, centroids, sample), _CENTROID)
     )
-    names, matrices, usual = [], [np.empty((_DIMENSIONS, 0), np.float32)], {}
-    for lang, values, cosines in zip(*fitted.toArrow().sort_by("lang").columns):
-        matrices.append(values.values.to_numpy().reshape(_DIMENSIONS, -1))
-        names += [lang.as_py()] * matrices[-1].shape[1]
-        usual[lang.as_py()] = cosines.values.to_numpy()
-    return LanguageModel(idf, np.hstack(matrices), names, usual)
-
-
-def _nearest(model: LanguageModel, chunk: pa.RecordBatch) -> Columns:
-    nearest, scores, usual = [], [], []
-    for vector, has_letter in zip(_unit_vectors([chunk], model.idf), chunk["has_letter"]):
-        if not (has_letter.as_py() and model.languages):
-            found = UNDETERMINED, 0.0, 1.0
-        else:
-            cosines = _cosines(vector, model.centroids)
-            lang = model.languages[cosines.argmax()]
-            by_band = model.usual[lang]
-            expected = np.interp(np.log2(len(vector[0])), np.arange(len(by_band)), by_band)
-            found = lang, min(float(cosines.max()), 1.0), expected
-        for column, value in zip((nearest, scores, usual), found):
-            column.append(value)
-    return {"doc_id": chunk["doc_id"], "nearest": nearest, "score": scores, "usual": usual}
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel, slack: float = 0.5) -> DataFrame:
+    numbered = with_offsets(stage(fitted), ["lang", "cluster"], F.lit(1), "number")
+    return LanguageModel(idf, stage(numbered))
+
+
+class _Classifier:
+    """Finds the nearest of some centroids, which it spreads out as the columns of a matrix."""
+
+    def __init__(self, idf: np.ndarray, centroids: pa.Table) -> None:
+        self._idf = idf
+        self._languages, self._usual = (centroids[name].to_pylist() for name in ("lang", "usual"))
+        grams, bounds = from_lists(centroids["grams"].combine_chunks())
+        weights, _ = from_lists(centroids["weights"].combine_chunks())
+        self._matrix = np.zeros((_DIMENSIONS, len(centroids)), np.float32)
+        self._matrix[grams, owners(np.diff(bounds))] = weights
+
+    def _nearest(self, vector: Sparse, has_letter: bool) -> tuple[str, float, float]:
+        if not (has_letter and self._languages):
+            return UNDETERMINED, 0.0, 1.0
+        grams, weights = vector
+        # Summed in double precision and then rounded, equal centroids tie wherever they stand.
+        cosines = _cosines((grams, weights.astype(np.float64)), self._matrix).astype(np.float32)
+        best = np.minimum(cosines, 1, out=cosines).argmax()
+        usual = np.interp(np.log2(len(grams)), np.arange(_DIMENSION_BITS + 1), self._usual[best])
+        return self._languages[best], float(cosines[best]), usual
+
+    def classify(self, chunk: pa.RecordBatch) -> Columns:
+        """Return each text's nearest language, its score, and the usual score of such a text."""
+        vectors = _unit_vectors([chunk], self._idf)
+        found = zip(*map(self._nearest, vectors, chunk["has_letter"].to_pylist()))
+        given = {name: chunk[name] for name in ("doc_id", "text_key")}
+        return given | dict(zip(("nearest", "score", "usual"), found))
+
+
+def _classified(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    def classify(batches: Batches) -> Iterator[Columns]:
+        return map(_Classifier(*shared.value).classify, text_chunks(batches))
+
+    found = "nearest STRING, score DOUBLE, usual DOUBLE"
+    return map_batches(texts, classify, f"doc_id BIGINT, text_key BIGINT, {found}")
+
+
+def _nearest_of_all(texts: DataFrame, model: LanguageModel, per_pass: int) -> DataFrame:
+    """Read the texts once for every so many centroids, and keep each text's best."""
+
+    def share_from(first: int) -> Broadcast:
+        group = model.centroids.where(F.col("number").between(first, first + per_pass - 1))
+        in_order = group.toArrow().sort_by("number")
+        return texts.sparkSession.sparkContext.broadcast((model.idf, in_order))
+
+    count, passes = model.centroids.count(), []
+    if count <= per_pass:
+        return _classified(texts, share_from(0))
+    for shared in map(share_from, range(0, count, per_pass)):
+        passes.append(stage(_classified(texts, shared)))
+        shared.destroy()
+    best = first_per_key(stack(passes).drop("doc_id"), ["text_key"], [F.desc("score"), "nearest"])
+    return lookup_join(passes[0].select("doc_id", "text_key"), best, ["text_key"])
+
+
+def identify_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    slack: float = 0.5,
+    centroids_per_pass: int = CENTROIDS_PER_PASS,
+) -> DataFrame:
     """Return doc_id, nearest, score, rejected and language for every row, from its text alone.
 
     ``score`` is the cosine to the nearest centroid, and ``nearest`` its language; the first in
@@ -198,13 +267,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, slack: float = 0.5
     than ``slack`` of the way to 1. ``language`` is then "und", and otherwise the nearest. A null
     text, one without a letter, and any text under a model that learned nothing are rejected, with
     "und" as the nearest and a score of 0. Repeated rows and null ids come back as they are.
+
+    ``centroids_per_pass`` bounds what is broadcast at a time, and changes no result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-    found = map_texts(
-        texts_of(docs).withColumn("has_letter", F.col("text").rlike(_LETTER)),
-        lambda chunk: _nearest(LanguageModel(**shared.value), chunk),
-        "doc_id BIGINT, nearest STRING, score DOUBLE, usual DOUBLE",
-    )
-    rejected = F.col("score") <= (1 - slack) * F.col("usual")
-    language = F.when(rejected, UNDETERMINED).otherwise(F.col("nearest"))
-    return found.withColumns({"rejected": rejected, "language": language}).drop("usual")
+    facts = {"has_letter": F.col("text").rlike(_LETTER), "text_key": F.xxhash64("text")}
+    found = _nearest_of_all(texts_of(docs).withColumns(facts), model, centroids_per_pass)
+    rejected = (F.col("score") <= (1 - slack) * F.col("usual")).alias("rejected")
+    language = F.when(rejected, UNDETERMINED).otherwise(F.col("nearest")).alias("language")
+    return found.select("doc_id", "nearest", "score", rejected, language)
