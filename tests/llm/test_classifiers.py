@@ -1,15 +1,20 @@
-"""Language identification and toxicity on held-out, made-up texts."""
+"""Language identification and toxicity on made-up texts: held out, and against plain Python."""
 
+import math
 import random
+import re
+from collections import Counter
 from math import prod
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import SYLLABLES, documents, invent, prose
+from tests.llm.plain import normalised, plain_hash, plain_words, split_mix
 from tests.support.tables import assert_rows, table, tuples
-from wardlake.llm import language_id
 from wardlake.llm.language_id import fit_language_model, identify_languages
-from wardlake.llm.toxicity import fit_toxicity_model, score_toxicity
+from wardlake.llm.toxicity import ToxicityModel, _Bags, fit_toxicity_model, score_toxicity
 
 LABELLED = "doc_id BIGINT, text STRING, lang STRING"
 # Invented words that stand in for insults.
@@ -32,7 +37,8 @@ def test_new_texts_get_the_language_of_their_nearest_centroid(spark, languages):
     found = identify_languages(documents(spark, texts), languages)
     expected = [(doc_id, "one" if way == "aa" else "two") for doc_id, way in ways.items()]
     assert_rows(found.select("doc_id", "language"), expected)
-    assert set(languages.languages) == {"one", "two"} and languages.languages.count("two") > 1
+    centroids = dict(tuples(languages.centroids.groupBy("lang").count()))
+    assert set(centroids) == {"one", "two"} and centroids["two"] > 1
     # One centroid between two unrelated ways of writing could be no closer to both than 0.71.
     assert found.where("language = 'two'").agg({"score": "avg"}).first()[0] > 0.72
 
@@ -53,10 +59,69 @@ def test_the_end_of_a_long_text_counts_too(spark, languages):
     assert_rows(found.select("nearest"), [("two",)])
 
 
-def test_a_model_refuses_more_languages_than_it_can_hold(spark, monkeypatch):
-    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        fit_language_model(table(spark, LABELLED, [(0, "text", name) for name in "abc"]))
+def plain_grams(text):
+    spaced, grams = f" {' '.join(normalised(text).replace('0', ' ').split())} ", Counter()
+    for start in range(len(spaced)):
+        hashed = 0
+        for char in spaced[start : start + 4]:
+            hashed = (hashed ^ ord(char)) * 2654435761 % 2**32
+            grams[hashed >> 16] += 1
+    return grams
+
+
+def unit(weights):
+    length = math.hypot(*weights.values())
+    return Counter({gram: weight / length for gram, weight in weights.items()})
+
+
+def plain_vectoriser(training):
+    holders = Counter(gram for text in training for gram in plain_grams(text))
+
+    def weight(gram, count):
+        return (1 + math.log(count)) * (1 + math.log((1 + len(training)) / (1 + holders[gram])))
+
+    return lambda text: unit({gram: weight(gram, n) for gram, n in plain_grams(text).items()})
+
+
+@pytest.mark.parametrize("per_pass", [128, 1])
+def test_scores_are_plain_tf_idf_cosines_and_ties_go_to_the_first_language(spark, per_pass):
+    dice = random.Random(26)
+    training = {way: [prose(dice, dice.randint(1, 5), way) for _ in range(9)] for way in SYLLABLES}
+    training |= {"Twin of bb": training["bb"], "twin of cc": training["cc"]}
+    rows = [(0, text, lang) for lang, texts in training.items() for text in texts]
+    rows += rows[:3]
+    vector_of = plain_vectoriser([text for _, text, _ in rows])
+    centroids = {lang: unit(sum(map(vector_of, own), Counter())) for lang, own in training.items()}
+
+    texts = [prose(dice, 2, a) + " 42 " + prose(dice, 1, b) for a in SYLLABLES for b in SYLLABLES]
+    docs = table(spark, LABELLED, [(n, text, None) for n, text in enumerate(texts)] * 2)
+    model = fit_language_model(table(spark, LABELLED, rows), centroids=1)
+    found = identify_languages(docs, model, centroids_per_pass=per_pass).collect()
+    assert sorted(row.doc_id for row in found) == sorted([*range(len(texts))] * 2)
+    assert {row.nearest for row in found} == {"aa", "Twin of bb", "cc"}
+    for row in found:
+        vector = vector_of(texts[row.doc_id])
+        cosines = {
+            lang: sum(weight * centroids[lang][gram] for gram, weight in vector.items())
+            for lang in sorted(centroids)
+        }
+        assert row.nearest == max(cosines, key=cosines.get)
+        assert row.score == pytest.approx(cosines[row.nearest], abs=1e-5)
+
+
+def test_hundreds_of_languages_are_all_learned(spark):
+    dice = random.Random(27)
+    rows = [(n, "".join(dice.choices("abcdefgh ", k=60)), f"label {n}") for n in range(300)]
+    docs = table(spark, LABELLED, [*rows, (None, None, None)])
+    found = identify_languages(docs, fit_language_model(docs)).select("doc_id", "nearest")
+    assert_rows(found, [*((doc_id, lang) for doc_id, _, lang in rows), (None, "und")])
+
+
+@pytest.mark.parametrize(("sample_bytes", "sampled"), [(1, 1), (2500, 3)])
+def test_a_languages_sample_stops_at_its_bytes(spark, sample_bytes, sampled):
+    docs = table(spark, LABELLED, [(0, letter * 1000, "one") for letter in "abcdefghij"])
+    found = identify_languages(docs, fit_language_model(docs, sample_bytes=sample_bytes))
+    assert found.where("score > 0.4").count() == sampled
 
 
 def insult(dice):
@@ -106,3 +171,49 @@ def test_the_byte_bound_of_the_sample_does_not_crowd_out_a_rare_label(spark):
     model = fit_toxicity_model(docs, labels, sample_per_label=400, sample_bytes=1_000_000)
     found = score_toxicity(documents(spark, {n: texts[n] for n in [1, *insults]}), model)
     assert_rows(found.where("score >= 0.5").select("doc_id"), [(n,) for n in insults])
+
+
+def plain_features(word):
+    stems = (split_mix(plain_hash(word[:size]) + size) for size in (4, 5, 6, 7))
+    return [hashed % 2**22 for hashed in (plain_hash(word), *stems)]
+
+
+def plain_sentence_scores(text, weights):
+    """Each sentence's logistic probability, rescaled so that no evidence gives 0."""
+    harmless_unseen = 1 / (1 + math.exp(-5))
+    for sentence in filter(None, re.split(r"(?<=\n)|(?<=[.!?]\s)", text)):
+        features = (f for word in plain_words(sentence) for f in plain_features(word))
+        evidence = sum(weights.get(feature, 0) for feature in features)
+        yield 1 - 1 / (1 + math.exp(evidence - 5)) / harmless_unseen
+
+
+def plain_score(text, weights):
+    return 1 - math.exp(-0.02) * prod(1 - p for p in plain_sentence_scores(text, weights))
+
+
+def test_scores_are_a_plain_noisy_or_of_plain_sentence_scores(spark):
+    dice = random.Random(28)
+    texts = {n: f"{prose(dice, n)} {insult(dice) * (n % 3)}É?\n" for n in range(12)}
+    words = {word for text in texts.values() for word in plain_words(text)}
+    weights = {f: dice.random() / 8 for word in sorted(words) for f in plain_features(word)}
+    model = ToxicityModel(np.array([*weights]), np.array([*weights.values()]))
+    for doc_id, score, sentences in tuples(score_toxicity(documents(spark, texts), model, 0)):
+        expected = list(plain_sentence_scores(texts[doc_id], weights))
+        assert [p for *_, p in sentences] == pytest.approx(expected, abs=1e-8)
+        assert score == pytest.approx(plain_score(texts[doc_id], weights), abs=1e-8)
+
+
+def test_the_gradient_is_the_slope_of_the_plain_log_loss():
+    dice = random.Random(29)
+    labels = {f"{prose(dice, 2)} {insult(dice) * (n % 2)}": n % 2 for n in range(6)}
+    bags = _Bags([pa.record_batch({"text": [*labels], "toxic": [*labels.values()]})])
+    weights = {feature: dice.random() / 8 for feature in bags.features.tolist()}
+
+    def loss(feature, step):
+        moved = weights | {feature: weights[feature] + step}
+        return -sum(math.log(abs(1 - y - plain_score(text, moved))) for text, y in labels.items())
+
+    slopes = dict(zip(weights, bags.gradient(np.array([*weights.values()]))))
+    for feature in dice.sample([*weights], 40):
+        numerical = (loss(feature, 1e-5) - loss(feature, -1e-5)) / 2e-5
+        assert slopes[feature] == pytest.approx(numerical, abs=1e-6)

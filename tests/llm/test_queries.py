@@ -1,12 +1,16 @@
 """The queries on the sample tables: against SQL where it can state them, else against labels."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.corpora import documents
 from tests.support.tables import assert_rows, tuples
 from wardlake.llm import queries
 from wardlake.llm.__main__ import main
+from wardlake.llm.toxicity import fit_toxicity_model, score_toxicity
 
 
 def with_table(result, sample_dir, name):
@@ -38,6 +42,27 @@ def test_held_out_toxic_documents_are_found_from_forty_examples(spark, sample_di
     assert share(found.where("held_out AND toxic = 0"), "predicted = 0") >= 0.97
 
 
+def test_harmless_documents_stay_harmless_as_one_book(spark, sample_dir):
+    larger_dir = str(Path(sample_dir).with_name("sf0.1"))
+    docs = queries.read_documents(spark, larger_dir)
+    labelled, held_out = with_table(docs, larger_dir, "labels"), "crc32(string(doc_id)) % 5 = 0"
+    model = fit_toxicity_model(docs, labelled.where(f"NOT {held_out}"))
+    scored = score_toxicity(labelled.where(held_out), model).join(labelled, "doc_id").collect()
+    toxic = [row for row in scored if row.toxic]
+    harmless = [row.text for row in scored if not row.toxic and row.score < 0.5]
+    assert sum(row.score >= 0.5 for row in toxic) > 0.89 * len(toxic)
+    assert len(harmless) > 0.997 * (len(scored) - len(toxic))
+
+    book = "\n".join(harmless) + "\n"
+    _, mildest = min((found.score, found.text) for row in toxic for found in row.offending)
+    texts = {1: book, 2: book * 3, 3: f"{book}{mildest}\n{book}"}
+    found = score_toxicity(documents(spark, texts), model)
+    assert_rows(
+        found.selectExpr("doc_id", "score >= 0.5", "offending.start"),
+        [(1, False, ()), (2, False, ()), (3, True, (len(book),))],
+    )
+
+
 def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir).drop("quality")
     judged = with_table(verdicts, sample_dir, "labels").where("NOT base_failed")
@@ -55,3 +80,13 @@ def test_the_archive_and_the_packed_pieces_hold_the_same_tokens(spark, sample_di
     assert uncut.subtract(pieces.select(uncut.columns)).isEmpty()
     archive_bytes = sum(part.stat().st_size for part in tmp_path.glob("archive/blocks/part-*"))
     assert 8 * archive_bytes < 10 * read.groupBy().sum("n_tokens").first()[0]
+
+
+def test_the_other_tables_have_their_commands_too(spark, sample_dir, tmp_path):
+    for query in ("conversation_prefixes", "whitened_embeddings"):
+        main([query, "--data", sample_dir, "--save", f"{tmp_path}/{query}"])
+    turns = spark.read.parquet(f"{sample_dir}/conversations.parquet")
+    nodes = spark.read.parquet(f"{tmp_path}/conversation_prefixes").where("depth > 0")
+    assert_rows(nodes.agg(F.sum("n_convs")), [(turns.count(),)])
+    whitened = spark.read.parquet(f"{tmp_path}/whitened_embeddings")
+    assert_rows(whitened.selectExpr("var_pop(whitened[0])", "avg(whitened[63])"), [(1.0, 0.0)])

@@ -4,7 +4,11 @@ This is multiple-instance learning with a noisy-or (Maron and Lozano-Pérez, 199
 over hashed words and word stems gives each sentence a probability of offending, and a document is
 toxic if any sentence offends. Fitting that to the documents' labels teaches the model which
 sentences are to blame. A sentence without evidence adds nothing, and a small leak explains the
-labels that no sentence does, so a harmless book scores no higher than a harmless note.
+labels that no sentence does.
+
+Innocent words get small weights too, which over a whole book would add up to certainty. The model
+therefore also learns how fast such weak evidence gathers in harmless texts, and a text that is
+longer than those is forgiven what its further words would gather anyway.
 """
 
 from collections.abc import Iterator
@@ -34,14 +38,23 @@ _LEAK = 0.02
 _ITERATIONS = 120
 _FIRST_STEP = 0.6
 _L1_PENALTY = 0.25
+# A sentence with less hazard than this is more likely harmless than not: weak evidence.
+_DECISIVE = np.log(2)
+# New texts may gather weak evidence this many times as fast as those that the weights were fit to.
+_MARGIN = 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed features that count against a sentence, and their weights in log odds."""
+    """The hashed features that count against a sentence, and their weights in log odds.
+
+    For each word beyond ``usual_words``, a text is forgiven an ``allowance`` of weak evidence.
+    """
 
     features: np.ndarray
     weights: np.ndarray
+    usual_words: float = 0.0
+    allowance: float = 0.0
 
 
 class _Sentences(NamedTuple):
@@ -103,10 +116,24 @@ class _Bags:
         self._sentence_lengths, self._sentence_bounds = lengths, bounds_of(lengths)
         self._bag_sizes, self._is_toxic = sizes[sizes > 0], labels[sizes > 0] == 1
 
+    def _evidence(self, weights: np.ndarray) -> np.ndarray:
+        per_word = weights[self._columns_of_word].sum(axis=0)
+        return sums(per_word.take(self._words), self._sentence_bounds)
+
+    def background(self, weights: np.ndarray) -> tuple[float, float]:
+        """Return the mean words of the harmless bags, and their weak evidence per word.
+
+        One more weak sentence is assumed, so that a small sample does not claim there are none.
+        """
+        is_harmless = np.repeat(~self._is_toxic, self._bag_sizes)
+        hazards = _hazards(self._evidence(weights))[is_harmless]
+        words = max(self._sentence_lengths[is_harmless].sum(), 1)
+        weak = hazards[hazards < _DECISIVE].sum() + _DECISIVE
+        return words / max(np.count_nonzero(~self._is_toxic), 1), weak / words
+
     def gradient(self, weights: np.ndarray) -> np.ndarray:
         """Return the slopes of the loss in the weights of ``features``."""
-        per_word = weights[self._columns_of_word].sum(axis=0)
-        evidence = sums(per_word.take(self._words), self._sentence_bounds)
+        evidence = self._evidence(weights)
         totals = np.minimum(_LEAK + sums(_hazards(evidence), bounds_of(self._bag_sizes)), 50)
         by_bag = np.where(self._is_toxic, -1 / np.expm1(totals), 1)
         by_sentence = np.repeat(by_bag, self._bag_sizes) / (1 + np.exp(-_BIAS - evidence))
@@ -123,7 +150,8 @@ def _fit(bags: _Bags) -> ToxicityModel:
         square += max(0.05, 1 / (done + 1)) * (slopes**2 - square)
         step = _FIRST_STEP * (1 - done / _ITERATIONS)
         weights = np.maximum(weights - step * mean / (np.sqrt(square) + 1), 0)
-    return ToxicityModel(bags.features[weights > 0], weights[weights > 0])
+    words, rate = bags.background(weights)
+    return ToxicityModel(bags.features[weights > 0], weights[weights > 0], words, _MARGIN * rate)
 
 
 def _within(limit: int, chunks: Batches) -> Batches:
@@ -157,22 +185,32 @@ def fit_toxicity_model(
 
     def fit(batches: Batches) -> Iterator[Columns]:
         if chunks := list(_within(sample_bytes, text_chunks(batches))):
-            model = _fit(_Bags(chunks))
-            yield {"features": [model.features], "weights": [model.weights]}
+            yield {name: [value] for name, value in vars(_fit(_Bags(chunks))).items()}
 
     turn = F.row_number().over(Window.partitionBy("toxic").orderBy("draw", "text"))
     in_turns = sample.repartition(1).withColumn("turn", turn)
     in_order = in_turns.sortWithinPartitions("turn", F.desc("toxic")).drop("turn")
-    fitted = map_batches(in_order, fit, "features ARRAY<INT>, weights ARRAY<DOUBLE>")
-    features, weights = fitted.first() or ([], [])
-    return ToxicityModel(np.array(features, np.int32), np.array(weights))
+    schema = "features ARRAY<INT>, weights ARRAY<DOUBLE>, usual_words DOUBLE, allowance DOUBLE"
+    features, weights, *background = map_batches(in_order, fit, schema).first() or ([], [])
+    return ToxicityModel(np.array(features, np.int32), np.array(weights), *background)
+
+
+def _text_hazards(hazards: np.ndarray, bounds: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Add up each text's hazards, less the weak ones ``allowed``, but never below its greatest."""
+    forgiven = np.minimum(sums(np.where(hazards < _DECISIVE, hazards, 0), bounds), allowed)
+    totals = sums(hazards, bounds) - forgiven
+    np.maximum.at(totals, owners(np.diff(bounds)), hazards)
+    return totals
 
 
-def _score(weights: np.ndarray, least_score: float, chunk: pa.RecordBatch) -> Columns:
+def _score(
+    model: ToxicityModel, weights: np.ndarray, least_score: float, chunk: pa.RecordBatch
+) -> Columns:
     texts, words, bounds = _split_sentences(chunk["text"])
     numbers, _, features = _distinct_words(words)
     hazards = _hazards(sums(weights.take(features).sum(axis=1).take(numbers), words.bounds))
     scores = -np.expm1(-hazards)
+    allowed = model.allowance * np.maximum(sums(words.counts, bounds) - model.usual_words, 0)
 
     found = np.flatnonzero(scores >= least_score)
     found_bounds = np.searchsorted(found, bounds)
@@ -181,7 +219,7 @@ def _score(weights: np.ndarray, least_score: float, chunk: pa.RecordBatch) -> Co
     fields = {"start": starts, "text": texts.take(found), "score": scores[found]}
     return {
         "doc_id": chunk["doc_id"],
-        "score": -np.expm1(-_LEAK - sums(hazards, bounds)),
+        "score": -np.expm1(-_LEAK - _text_hazards(hazards, bounds, allowed)),
         "offending": to_lists(pa.record_batch(fields).to_struct_array(), found_bounds),
     }
 
@@ -190,14 +228,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, least_score: float = 0
     """Return doc_id, score and offending for every row, from its text alone.
 
     ``score`` is the probability that the document is toxic; a null or empty text has the least,
-    about 0.02. ``offending`` lists the sentences that reach ``least_score`` by themselves,
-    each with its start in code points from 0. Repeated rows and null ids come back as they are.
+    about 0.02. Length alone makes no text toxic, and hides no offending sentence. ``offending``
+    lists the sentences that reach ``least_score`` by themselves, each with its start in code points
+    from 0. Repeated rows and null ids come back as they are.
     """
 
     def score(batches: Batches) -> Iterator[Columns]:
         weights = np.zeros(_FEATURES)
         weights[model.features] = model.weights
-        return (_score(weights, least_score, chunk) for chunk in text_chunks(batches))
+        return (_score(model, weights, least_score, chunk) for chunk in text_chunks(batches))
 
     sentence = "STRUCT<start BIGINT, text STRING, score DOUBLE>"
     schema = f"doc_id BIGINT, score DOUBLE, offending ARRAY<{sentence}>"
