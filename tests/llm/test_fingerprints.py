@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, edited, invent, least_connected, links_among
+from tests.llm.corpora import ODD_TEXTS, documents, edited, invent, least_connected, links_among
+from tests.llm.plain import plain_simhash
 from tests.support.tables import assert_rows, table, tuples
 from wardlake.llm.fingerprints import (
     fingerprint_documents,
@@ -56,3 +57,11 @@ def test_block_tables_find_all_fingerprints_within_the_radius(large_spark, radiu
     assert_rows(near_groups(rows, radius, tile_bytes), [*expected, (-1, None, None)])
     firsts = {values.index(value) for value in values}
     assert_rows(near_pairs(rows, radius, tile_bytes), filter(firsts.issuperset, links))
+
+
+def test_a_fingerprint_is_the_plain_vote_of_its_weighted_words(spark):
+    dice = random.Random(31)
+    texts = [" ".join(invent(dice, 3**n, way)).title() for n in range(8) for way in ("bb", "cc")]
+    texts = dict(enumerate([*texts, *ODD_TEXTS, "word " * 2000 + "pair", "tied vote"]))
+    found = fingerprint_documents(documents(spark, texts))
+    assert_rows(found, [(doc_id, plain_simhash(text)) for doc_id, text in texts.items()])

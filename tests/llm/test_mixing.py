@@ -71,3 +71,24 @@ def test_own_weights_and_even_rates(spark):
     weights = table(spark, "source STRING, weight DOUBLE", [("a", 1.0), ("b", 3.0), ("gone", 9.0)])
     plan = plan_mix(docs, weights, share=0.5, length_power=0)
     assert_rows(plan.select("doc_id", "rate"), enumerate([0.5, 0.5, 1.5, 1.5, 1.0, 0.0]))
+
+
+def rates_by_bisection(sizes, target):
+    def rates(tilt):
+        return [math.exp(min(tilt * size, math.log(3))) for size in sizes]
+
+    low, high = -50.0, 50.0
+    for _ in range(80):
+        middle = (low + high) / 2
+        is_short = sum(rate * size for rate, size in zip(rates(middle), sizes)) < target - 1e-6
+        low, high = (middle, high) if is_short else (low, middle)
+    return rates(high)
+
+
+def test_newton_steps_find_the_rates_that_plain_bisection_finds(spark, rows):
+    docs, by_source = table(spark, COLUMNS, rows), defaultdict(list)
+    for row in plan_mix(docs, cycling_weights(docs)).where("target > 0").collect():
+        by_source[row.source].append(row)
+    for own in by_source.values():
+        expected = rates_by_bisection([row.size for row in own], own[0].target)
+        assert [row.rate for row in own] == pytest.approx(expected, abs=5e-3)

@@ -1,17 +1,21 @@
 """Every operator and pipeline stage on empty tables, and on rows that break every expectation."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import COLUMNS, ODD_TEXTS, prose
+from tests.llm.corpora import COLUMNS, ODD_TEXTS, prose, words_of
+from tests.llm.plain import plain_simhash, plain_words
 from tests.support.tables import assert_rows, table, tuples
 from wardlake.llm.corpus import distinct_documents
 from wardlake.llm.fingerprints import fingerprint_documents, near_groups
 from wardlake.llm.jaccard_join import similar_groups
 from wardlake.llm.language_id import fit_language_model, identify_languages
+from wardlake.llm.licenses import scan_licenses
 from wardlake.llm.line_dedup import remove_repeated_lines
 from wardlake.llm.mixing import cycling_weights, plan_mix
 from wardlake.llm.packing import pack_documents
@@ -23,6 +27,8 @@ from wardlake.llm.toxicity import fit_toxicity_model, score_toxicity
 from wardlake.runtime.scratch import materialize, output_folder
 
 CLASHING = ["row", "id", "count", "words", "lines", "size", "copies", "kept", "given", "a.b c"]
+ONE, SHOUTED_ONE = ODD_TEXTS.index("one"), ODD_TEXTS.index("ONE")
+BOOK, UNWRAPPED_BOOK = len(ODD_TEXTS), len(ODD_TEXTS) + 1
 
 
 def archived(docs):
@@ -49,10 +55,56 @@ PER_ROW = {
     "toxicity": toxicity,
     "packing": lambda docs: pack_documents(docs, Vocabulary(docs.sparkSession)).where("piece = 0"),
     "archive": archived,
+    "licenses": scan_licenses,
 }
 OPERATORS = PER_DOCUMENT | PER_ROW
 
 
+def shingle_count(text):
+    words = words_of(text.encode().lower().decode())
+    return len({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()})
+
+
+def expectations(ids_of):
+    """For each operator, an expression over its result, and what it is for an id and a text."""
+    originals = {SHOUTED_ONE: ONE, UNWRAPPED_BOOK: BOOK}
+
+    def size(text):
+        return len(words_of(text))
+
+    return {
+        "lines": (
+            "(coalesce(make_valid_utf8(text), ''), removed_lines)",
+            lambda n, text: ("", (0,)) if n == SHOUTED_ONE else (text, ()),
+        ),
+        "quality": ("(n_words, base_failed)", lambda n, text: (size(text), not BOOK <= n < 99)),
+        "jaccard": (
+            "(n_shingles, component_id)",
+            lambda n, text: (shingle_count(text), originals.get(n, n)),
+        ),
+        "mix": ("(size, taken = least(copies, 3) * size)", lambda n, text: (size(text), True)),
+        "passages": (
+            "(n_words, n_removed)",
+            lambda n, text: (size(text), size(text) * (n == UNWRAPPED_BOOK)),
+        ),
+        "fingerprints": ("fingerprint", lambda n, text: plain_simhash(text)),
+        "languages": (
+            "(nearest = 'und', score = 0)",
+            lambda n, text: (not any(map(str.isalpha, text)),) * 2,
+        ),
+        "toxicity": (
+            f"if(doc_id < {ONE}, round(score, 2), int(score BETWEEN 0.019 AND 1))",
+            lambda n, text: 1 if plain_words(text) or n is None else 0.02,
+        ),
+        "packing": ("length", lambda n, text: (len(ids_of(text)) - 1) % 1024 + 1),
+        "archive": ("n_tokens", lambda n, text: len(ids_of(text))),
+        "licenses": (
+            "(n_words, labels, score)",
+            lambda n, text: (len(re.findall("[0-9A-Za-z\x80-\U0010ffff]+", text)), (), 0),
+        ),
+    }
+
+
 @pytest.fixture(scope="module")
 def odd_documents(spark):
     dice = random.Random(22)
@@ -68,10 +120,13 @@ def odd_documents(spark):
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_an_operator_answers_for_each_document_or_each_row(odd_documents, name):
-    ids = tuples(odd_documents.select("doc_id"))
+def test_an_operator_answers_for_each_document_or_each_row(odd_documents, ids_of, name):
+    rows = tuples(odd_documents.selectExpr("doc_id", "coalesce(make_valid_utf8(text), '')"))
+    if name in PER_DOCUMENT:
+        rows = dict(sorted(row for row in rows if row[0] is not None)).items()
+    values, expected = expectations(ids_of)[name]
     result = materialize(OPERATORS[name](odd_documents))
-    assert_rows(result.select("doc_id"), ids if name in PER_ROW else set(ids) - {(None,)})
+    assert_rows(result.selectExpr("doc_id", values), [(n, expected(n, text)) for n, text in rows])
 
 
 @pytest.mark.parametrize("name", OPERATORS)
@@ -96,6 +151,15 @@ def test_a_stage_returns_the_columns_that_it_was_given(spark, odd_documents, nam
     assert result.where("doc_id IS NULL").isEmpty()
 
 
+def test_the_last_stage_packs_every_token_of_every_row(spark, odd_documents, ids_of):
+    pieces = materialize(corpus_pipeline.pack_sequences(spark, odd_documents, ""))
+    expected = Counter()
+    for doc_id, text in tuples(odd_documents.selectExpr("doc_id", "make_valid_utf8(text)")):
+        expected[doc_id] += len(ids_of(text))
+    assert_rows(pieces.groupBy("doc_id").sum("length"), expected.items())
+    assert pieces.where("offset + length > 1024").isEmpty()
+
+
 def test_the_pipeline_turns_no_documents_into_no_pieces(spark, tmp_path):
     table(spark, COLUMNS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from math import prod
 
 import pytest
 
@@ -64,3 +65,33 @@ def test_junk_goes_but_one_failed_rule_rejects_nothing(spark, junk_each):
     verdicts = sorted(tuples(judged.select("doc_id", "kept", "votes.repeated_lines")))
     assert [kept for _, kept, _ in verdicts] == [True] * len(good) + [False] * len(junk)
     assert verdicts[len(good) - 1][2] == -1
+
+
+def plain_posteriors(votes):
+    """Run expectation-maximisation document by document, with ten imagined ones as the prior."""
+    good, accuracies = 0.8, [0.8] * len(votes[0])
+    for _ in range(600):
+        posteriors = []
+        for own in votes:
+            cast = [(vote, accuracy) for vote, accuracy in zip(own, accuracies) if vote]
+            if_good = good * prod(right if vote > 0 else 1 - right for vote, right in cast)
+            if_junk = (1 - good) * prod(right if vote < 0 else 1 - right for vote, right in cast)
+            posteriors.append(if_good / (if_good + if_junk))
+        good = (sum(posteriors) + 8) / (len(votes) + 10)
+        for rule, column in enumerate(zip(*votes)):
+            hits = [p if vote > 0 else 1 - p for vote, p in zip(column, posteriors) if vote]
+            accuracies[rule] = max((sum(hits) + 8) / (len(hits) + 10), 0.5)
+    return posteriors
+
+
+def test_the_quality_is_the_posterior_of_plain_expectation_maximisation(spark):
+    dice = random.Random(30)
+    spoilers = [str, str.upper, lambda text: text.replace(" ", " ## "), lambda text: text * 3]
+    spoilers += [lambda text: text.replace(" ", "\n"), lambda text: text.replace(" k", " 77")]
+    texts = [dice.choice(spoilers)(dice.choice(spoilers)(prose(dice, 6))) for _ in range(50)]
+    texts += [prose(dice, 6) for _ in range(100)]
+    judged = judge_quality(documents(spark, dict(enumerate(texts)))).collect()
+    expected = plain_posteriors([tuple(row.votes) for row in judged])
+    assert [row.quality for row in judged] == pytest.approx(expected, abs=1e-6)
+    verdicts = [p >= 0.5 and not row.base_failed for p, row in zip(expected, judged)]
+    assert [row.kept for row in judged] == verdicts and 10 < sum(verdicts) < 140
