@@ -3,7 +3,7 @@
 Each stage takes the session, its predecessor's documents and the data folder. All but the last
 return documents with the columns that they were given, whatever these are named, and an empty table
 stays empty. The first four keep one row per doc_id, the one with the greatest text, and leave out
-rows without an id.
+rows without an id. Every stage takes a text whole, however long it is.
 """
 
 from functools import partial
@@ -16,7 +16,7 @@ from wardlake.llm.jaccard_join import similar_groups
 from wardlake.llm.line_dedup import remove_repeated_lines
 from wardlake.llm.mixing import apply_mix, cycling_weights, plan_mix
 from wardlake.llm.packing import pack_documents
-from wardlake.llm.quality import judge_quality
+from wardlake.llm.quality import MIN_WORDS, judge_quality
 from wardlake.llm.queries import read_documents
 from wardlake.llm.tokens import Vocabulary
 from wardlake.runtime import files
@@ -28,34 +28,54 @@ def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Length alone never rejects a long text.
+    """
     return _only(docs, judge_quality(docs).where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, recount ``n_chars``, and drop the documents that lose all words."""
+    """Remove repeated lines, recount ``n_chars``, and drop the stubs that this leaves.
+
+    A stub has lost lines and has fewer words left than the quality rules ask for. A text that loses
+    no line stays as it is, even if null or empty. Of equal lines, the least doc_id keeps its first.
+    A very long line is compared like any other.
+    """
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("given")))
     is_changed = F.size("removed_lines") > 0
     rewritten = F.col("given").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         rewritten = rewritten.withField("n_chars", length)
-    kept = F.when(~is_changed, F.array("given")).when(F.col("text").rlike(WORD), F.array(rewritten))
+    has_enough = F.regexp_count("text", F.lit(WORD)) >= MIN_WORDS
+    kept = F.when(~is_changed, F.array("given")).when(has_enough, F.array(rewritten))
     return cleaned.select(F.inline(kept))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least doc_id of each group of similar documents. Texts without words all stay."""
+    """Keep the least doc_id of each group of similar documents.
+
+    Null texts and those without words all stay. All shingles of a very long text count.
+    """
     return _only(docs, similar_groups(docs).where(F.col("doc_id") == F.col("component_id")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document zero to three times, under its own id, to weigh the sources 1, 2, 3."""
+    """Return each document zero to three times, under its own id, to weigh the sources 1, 2, 3.
+
+    Null is a source like any other. A null or empty text comes once, unless its source has no word
+    at all. A very long text is taken whole or not at all.
+    """
     return apply_mix(docs, plan_mix(docs, cycling_weights(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, copies included, and return each piece with its token ids and its place."""
+    """Pack every row, copies included, and return each piece with its token ids and its place.
+
+    A null or empty text is one piece that holds only the end id, and a very long one is cut into
+    pieces of a whole sequence. A row without an id is packed too.
+    """
     return pack_documents(docs, Vocabulary(spark))
 
 
