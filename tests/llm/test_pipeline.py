@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import COLUMNS, prose
+from tests.llm.corpora import COLUMNS, documents, invent, prose
 from tests.support.tables import assert_rows, table, tuples
 from wardlake.runtime.scratch import materialize
 
@@ -44,6 +44,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, ids_of):
     assert dict(tuples(packed)) == {n: count * len(ids_of(texts[n])) for n, count in copies.items()}
 
 
+def test_a_document_that_is_cut_down_to_a_stub_goes(spark):
+    dice = random.Random(32)
+    shared = " ".join(invent(dice, 30))
+    own = {size: " ".join(invent(dice, size)) for size in (19, 20)}
+    texts = {0: shared, 1: None, 2: "short"} | {n: f"{shared}\n{text}" for n, text in own.items()}
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents(spark, texts), "")
+    assert_rows(kept, [(0, shared), (1, None), (2, "short"), (20, own[20])])
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     spark.range(6).toDF("doc_id").write.parquet(str(tmp_path / "documents.parquet"))
     output, started = tmp_path / "stages", []
