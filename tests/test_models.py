@@ -4,10 +4,11 @@ The attack strings, accounts and registrants in this file are made up.
 """
 
 import itertools
+import math
 import random
 import statistics
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -226,3 +227,78 @@ def test_campaigns_hold_every_attack_and_agree_on_the_place_they_never_saw(
     linked = members[members.src_ip != members.campaign_id]
     assert len(linked) >= 20
     assert (linked.src_ip.map(places) == linked.campaign_id.map(places)).mean() > 0.7
+
+
+def campaigns_of(spark, data_dir, folder, **options):
+    models.link_attack_campaigns(spark, data_dir, output=str(folder), **options)
+    members = Store(spark, str(folder)).campaign_members.read()
+    return dict(tuples(members.select("src_ip", "campaign_id")))
+
+
+def pairs_in(groups):
+    return {(a, b) for a, b in itertools.combinations(sorted(groups), 2) if groups[a] == groups[b]}
+
+
+def plain_links(clues):
+    """Compare every two sources, given their counted (kind, clue), on every combination."""
+    holders, strengths = defaultdict(set), {source: defaultdict(dict) for source in clues}
+    for source, own in clues.items():
+        for clue in own:
+            holders[clue].add(source)
+    weights = {frozenset(held): len(clues) / max(len(held) - 1, 1) for held in holders.values()}
+    for source, own in clues.items():
+        activity = defaultdict(Counter)
+        for clue, count in own.items():
+            if len(trait := frozenset(holders[clue])) > 1:
+                activity[clue[0]][trait] += count * math.log(weights[trait])
+        for kind, traits in activity.items():
+            for trait, amount in traits.items():
+                strengths[source][kind][trait] = math.log(weights[trait] * amount / traits.total())
+
+    def is_strong(source, combination):
+        gains = [strengths[source][kind].get(trait, 0) for kind, trait in combination if trait]
+        is_enough = sum(gains) >= math.log(2 * len(clues))
+        return len(gains) > 1 and min(gains) > math.log(2) and is_enough
+
+    for a, b in itertools.combinations(sorted(clues), 2):
+        common = (
+            [(kind, trait) for trait in [None, *traits] if trait is None or b in trait]
+            for kind, traits in list(strengths[a].items())
+        )
+        if any(is_strong(a, both) and is_strong(b, both) for both in itertools.product(*common)):
+            yield a, b
+
+
+def test_exact_campaigns_are_those_of_comparing_every_two_attackers(large_spark, tmp_path):
+    dice, attacks, requests, clues = random.Random(8), [], [], defaultdict(Counter)
+    for host in range(151):
+        crew = dice.randrange(45)
+        source = f"20.0.{crew + dice.randrange(2)}.{host}"
+        clues[source]["subnet", source.rpartition(".")[0]] = 1
+        for _ in range(dice.choice([1, 2, 5, 40])):
+            hour, target, path = (dice.choice([crew, dice.randrange(90)]) for _ in range(3))
+            time = at("00:00") - timedelta(hours=hour)
+            attacks.append(stored(time, src_ip=source, dst_ip=f"10.0.0.{target}"))
+            requests.append(stored(None, src_ip=source, url=f"/{path}"))
+            clues[source].update([("timing", hour), ("target", target), ("path", path)])
+    expected = {source: source for source in clues}
+    for link in plain_links(clues):
+        low, high = sorted(map(expected.get, link))
+        expected = {source: low if name == high else name for source, name in expected.items()}
+
+    data = write_dataset(tmp_path / "in", stored_attacks=attacks, stored_requests=requests)
+    assert campaigns_of(large_spark, data, tmp_path, without_draws=True) == expected
+    assert 20 < len(set(expected.values())) < 120
+
+
+def test_campaigns_keep_every_exact_link_and_agree_with_the_analysts(spark, sample_dir, tmp_path):
+    found = campaigns_of(spark, sample_dir, tmp_path)
+    exact = campaigns_of(spark, sample_dir, tmp_path, without_draws=True)
+    assert pairs_in(found) >= pairs_in(exact)
+
+    # No threshold was set on the cases of this sample.
+    entries = frame(sample_dir, "case_entries").sort_values("entry_id").drop_duplicates("src_ip")
+    cases = {ip: case for ip, case in zip(entries.src_ip, entries.case_id) if ip in found}
+    filed, linked = pairs_in(cases), pairs_in({source: found[source] for source in cases})
+    precision, recall = (len(filed & linked) / len(pairs) for pairs in (linked, filed))
+    assert precision >= 0.85 and recall >= 0.5

@@ -5,10 +5,17 @@ Each attacker leaves clues of five kinds. Sharing a clue says the more, the fewe
 next to nothing, a rare path a lot. Attackers are linked when they agree on two or more kinds that
 together are too unlikely to be chance, and a campaign is all that such links connect.
 
-No pairs are compared. Several times over, each attacker draws one clue per kind by weighted
-min-hashing, so that attackers with similar clues tend to draw the same. Attackers with equal draws
-are then found by grouping. The number of draws follows from the recall that is asked for, and
-since every draw is another chance to agree by accident, the weight needed grows with it.
+No pairs are compared: attackers are linked by grouping on combinations of clues, in two ways.
+
+The exact way goes through all shared clues. Those of a kind that exactly the same attackers have
+form one *trait*. Its strength for an attacker is its weight, less what it costs to pick it out of
+that attacker's activity, so that a scanner that does everything matches nobody. Two attackers are
+linked whenever they have a combination of traits that is strong enough for both.
+
+Large crews can also overlap in hundreds of clues, none of which stands out. To add these, each
+attacker draws one clue per kind by weighted min-hashing, several times over, so that attackers with
+similar clues tend to draw the same. The number of draws follows from the recall that is asked for,
+and since every draw is another chance to agree by accident, the weight needed grows with it.
 """
 
 import itertools
@@ -34,10 +41,12 @@ CLUE_KINDS = ("timing", "subnet", "target", "path", "owner")
 # Attackers whose rare clues overlap this much in two kinds are to be linked with this probability.
 MIN_OVERLAP = 0.3
 RECALL = 0.99
-# Over all draws, fewer than this many others are expected to match an attacker by chance. Above 1,
+# Fewer than this many others are expected to match an attacker by chance, in either way. Above 1,
 # such links would chain unrelated campaigns into one.
 CHANCE_MATCHES = 0.5
 
+# A trait counts as a kind of evidence only if it at least halves the field.
+_LEAST_GAIN = math.log(2)
 _HASH_RANGE = 2**52
 
 
@@ -59,6 +68,60 @@ def _clues(attacks: DataFrame, requests: DataFrame, owners: DataFrame) -> DataFr
     return stack(clues).groupBy("src_ip", "kind", "clue").count()
 
 
+def _shared_clues(clues: DataFrame, attackers: int) -> DataFrame:
+    """Keep the clues that several sources have; add their ``weight`` and a hash of the holders."""
+    holders = F.bit_xor(F.xxhash64("src_ip")).alias("holders")
+    weights = (
+        clues.groupBy("clue")
+        .agg((F.count("*") - 1).alias("others"), holders)
+        .where(F.col("others") > 0)
+        .select("clue", "holders", F.log(attackers / F.col("others")).alias("weight"))
+    )
+    return lookup_join(clues, weights, ["clue"])
+
+
+def _traits(clues: DataFrame) -> DataFrame:
+    """Return src_ip, kind, trait and gain: the strength of each trait that tells anything."""
+    activity = F.sum(F.col("count") * F.col("weight"))
+    totals = clues.groupBy("src_ip", "kind").agg(activity.alias("total"))
+    traits = clues.groupBy("src_ip", "kind", "holders", "weight").agg(activity.alias("own"))
+    gain = F.col("weight") + F.log(F.col("own") / F.col("total"))
+    return (
+        lookup_join(traits, totals, ["src_ip", "kind"])
+        .select("src_ip", "kind", F.xxhash64("kind", "holders").alias("trait"), gain.alias("gain"))
+        .where(F.col("gain") > _LEAST_GAIN)
+    )
+
+
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    shared = keys.groupBy("key").count().where(F.col("count") > 1)
+    return lookup_join(keys, shared, ["key"], "left_semi")
+
+
+def _exact_keys(clues: DataFrame, needed: float) -> DataFrame:
+    """Return a ``key`` for every combination of a source's traits that is strong enough.
+
+    Combinations grow by one kind at a time, and only those that another source has grow further.
+    """
+    traits, found = materialize(_traits(clues)), []
+    shared = traits.select("src_ip", "trait", "kind", "gain").toDF("src_ip", "key", "kinds", "sum")
+    for _ in CLUE_KINDS[1:]:
+        is_later = F.col("kind") > F.substring_index("kinds", ",", -1)
+        grown = lookup_join(shared, traits, ["src_ip"]).where(is_later)
+        found.append(
+            materialize(
+                grown.select(
+                    "src_ip",
+                    F.xxhash64("key", "trait").alias("key"),
+                    F.concat_ws(",", "kinds", "kind").alias("kinds"),
+                    (F.col("sum") + F.col("gain")).alias("sum"),
+                )
+            )
+        )
+        shared = _shared_keys(found[-1])
+    return stack(found).where(F.col("sum") >= needed).drop("sum")
+
+
 def draws_for(min_overlap: float, recall: float) -> int:
     """Return the draws after which attackers with this overlap have agreed on two kinds at once.
 
@@ -69,14 +132,8 @@ def draws_for(min_overlap: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - min_overlap**2))
 
 
-def _draws(clues: DataFrame, attackers: int, draws: int) -> DataFrame:
+def _draws(clues: DataFrame, draws: int) -> DataFrame:
     """Return per source and draw a ``<kind>_clue`` that others share, and its ``<kind>_weight``."""
-    weights = (
-        clues.groupBy("clue")
-        .agg(F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-        .select("clue", F.log(attackers / (F.col("holders") - 1)).alias("weight"))
-    )
     # The least of these exponential lots falls on a clue in proportion to its use and weight.
     uniform = (F.pmod(F.xxhash64("clue", "draw"), _HASH_RANGE) + 1) / _HASH_RANGE
     lot = -F.log(uniform) / (F.col("count") * F.col("weight"))
@@ -86,8 +143,7 @@ def _draws(clues: DataFrame, attackers: int, draws: int) -> DataFrame:
         for field in ("clue", "weight")
     ]
     return (
-        lookup_join(clues, weights, ["clue"])
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+        clues.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
         .withColumn("lot", lot)
         .groupBy("src_ip", "draw")
         .agg(*drawn)
@@ -118,24 +174,29 @@ def campaign_members(
     min_overlap: float = MIN_OVERLAP,
     recall: float = RECALL,
     chance_matches: float = CHANCE_MATCHES,
+    *,
+    without_draws: bool = False,
 ) -> DataFrame:
     """Return each attacker's ``campaign_id`` and the kinds of ``evidence`` that link it.
 
     A campaign is named after its least address. An attacker without links is its own campaign.
+    The exact links are always made; ``without_draws`` makes no others.
     """
     attackers = materialize(distinct_sources(attacks))
     count = max(attackers.count(), 1)
     clues = _clues(attacks, requests, domain_owners(attackers, pages, whois))
     clues = materialize(lookup_join(clues, attackers, ["src_ip"], "left_semi"))
-    draws = draws_for(min_overlap, recall)
-    needed = math.log(count * draws / chance_matches)
-    keys = materialize(_telling_keys(_draws(clues, count, draws), needed))
+    clues = materialize(_shared_clues(clues, count))
+    needed = math.log(count / chance_matches)
+    keys = _exact_keys(clues, needed)
+    if not without_draws:
+        draws = draws_for(min_overlap, recall)
+        keys = keys.union(_telling_keys(_draws(clues, draws), needed + math.log(draws)))
+    keys = materialize(_shared_keys(materialize(keys)))
 
     campaigns = connected_components(link_members(keys, "key", "src_ip"))
-    shared = keys.groupBy("key").count().where(F.col("count") > 1)
     evidence = (
-        lookup_join(keys, shared, ["key"], "left_semi")
-        .select("src_ip", F.explode(F.split("kinds", ",")).alias("kind"))
+        keys.select("src_ip", F.explode(F.split("kinds", ",")).alias("kind"))
         .groupBy("src_ip")
         .agg(F.sort_array(F.collect_set("kind")).alias("evidence"))
     )

@@ -50,11 +50,15 @@ def link_attack_campaigns(
     *,
     min_overlap: float = campaigns.MIN_OVERLAP,
     recall: float = campaigns.RECALL,
+    without_draws: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Merge the attacks into one case per campaign, and store each attacker's campaign."""
     data, store = Dataset(spark, data_dir), Store(spark, output_folder(spark, output))
     attacks = data.attacks()
     clues = data.requests(), data.pages(), data.whois()
-    store.campaign_members.replace(campaigns.campaign_members(attacks, *clues, min_overlap, recall))
+    members = campaigns.campaign_members(
+        attacks, *clues, min_overlap, recall, without_draws=without_draws
+    )
+    store.campaign_members.replace(members)
     return campaigns.campaign_cases(attacks, store.campaign_members.read())
