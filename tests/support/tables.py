@@ -85,11 +85,17 @@ def table(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
     return spark.createDataFrame(_arrow(SCHEMAS.get(schema, schema), rows))
 
 
+def write_table(path: str, schema: str, rows: Iterable[dict | tuple]) -> str:
+    """Write rows as one Parquet file without Spark, and return its path."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(schema, rows), path)
+    return path
+
+
 def write_dataset(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     """Write a data folder; the tables that are not given are empty."""
-    folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(_arrow(schema, tables.get(name, [])), folder / f"{name}.parquet")
+        write_table(f"{folder}/{name}.parquet", schema, tables.get(name, []))
     return str(folder)
 
 

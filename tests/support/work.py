@@ -27,3 +27,11 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     # Stages that ran are forgotten oldest first, so none is missing while the first is known.
     assert spark.sparkContext.statusTracker().getStageInfo(first_stage), "too many stages to count"
     return sum(_rows_read_in(context, stage) for stage in stages)
+
+
+def files_listed_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return how many files Spark's readers and streams listed for it."""
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics")
+    before = metrics.METRIC_FILES_DISCOVERED().getCount()
+    action()
+    return metrics.METRIC_FILES_DISCOVERED().getCount() - before

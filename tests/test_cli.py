@@ -33,7 +33,8 @@ def test_from_a_landed_response_to_the_domain_report(spark, tmp_path, capsys):
     command("watch unpack --landing {root}/raw --output {root}/landing --zone +08:00 --once")
     command("run classify_addresses --data {root}/landing")
     assert ATTACKER in capsys.readouterr().out
-    command("watch triage --landing {root}/landing --output {root}/store --lookback-hours 2 --once")
+    options = "--lookback-hours", "2", "--numbered", "--once"
+    command("watch triage --landing {root}/landing --output {root}/store", *options)
 
     command("compact {root}/store")
     assert f"{tmp_path}/store/attacks/generation-0" in capsys.readouterr().out

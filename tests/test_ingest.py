@@ -160,6 +160,22 @@ def test_each_shift_reports_the_history_and_what_it_ingested(request, tmp_path,
     assert_rows(entries.drop("report_text"), expected)
 
 
+def test_the_last_shift_takes_the_polls_after_its_end(spark, tmp_path):
+    late = {"polled": "11:05", "seen": "10:58"}
+    data = write_dataset(
+        tmp_path / "in",
+        alert_feed=[alert("a", **late), alert("after the end", "11:05", src_ip="8.8.8.8")],
+        http_audit=[audit_record("r", **late)],
+        sensor_feed=[alert("7", category=WEAK_PASSWORD, **late)],
+    )
+    entries = jobs.ingest_then_report(spark, data, ends=[at("11:00")], output=str(tmp_path))
+    listed = [("blocklist", ATTACKER), ("geo", ATTACKER)]
+    assert_rows(
+        entries.select("report", "entry"), [*listed, ("access_logs", "r"), ("credentials", "7")]
+    )
+    assert Store(spark, str(tmp_path)).attacks.read().count() == 2
+
+
 def test_responses_end_in_a_table_a_blocklist_and_the_quarantine(spark, awkward_dir, tmp_path):
     attackers = responses_to_blocklist(spark, awkward_dir, output=str(tmp_path))
     listed = text_of(tmp_path / "blocklist").splitlines()

@@ -80,8 +80,8 @@ def test_the_key_index_recovers_from_a_stop_during_an_append(
 ):
     stopped = Store(large_spark, str(tmp_path)).attacks
     stopped.append_new(arrivals(large_spark, "a"))
-    write = stopped._write if rows_were_written else stop
-    monkeypatch.setattr(stopped, "_write", lambda *args: stop(write(*args)))
+    write = stopped._add if rows_were_written else stop
+    monkeypatch.setattr(stopped, "_add", lambda *args: stop(write(*args)))
     with pytest.raises(InterruptedError):
         stopped.append_new(arrivals(large_spark, "a", "b"))
 
@@ -96,7 +96,7 @@ def test_archived_rows_move_once_and_are_not_stored_again(request, tmp_path, mon
     spark = request.getfixturevalue(session)
     stopped, attacks = (Store(spark, str(tmp_path)).attacks for _ in range(2))
     attacks.append_new(arrivals(spark, "live", "old"))
-    monkeypatch.setattr(stopped, "replace", stop)
+    monkeypatch.setattr(stopped, "remove", stop)
     with pytest.raises(InterruptedError):
         stopped.move_to_archive(stopped.read().where("event_id = 'old'"))
     for _ in range(2):

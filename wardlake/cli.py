@@ -98,7 +98,7 @@ def _present(result: DataFrame, save: str | None = None) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = _call_target(args, Landing(spark, args.landing), args.output)
+    job = _call_target(args, Landing(spark, args.landing, args.numbered), args.output)
     if args.once:
         job.catch_up()
     else:
@@ -160,6 +160,9 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--landing", required=True, help="where the polls land")
         stream.add_argument("--output", required=True, help="this job's own folder")
         stream.add_argument("--every", type=int, default=POLL_SECONDS, help="seconds per batch")
+        stream.add_argument(
+            "--numbered", action="store_true", help="ask for the next batch=<n> instead of listing"
+        )
         stream.add_argument("--once", action="store_true", help="catch up, then stop")
 
     report = commands.add_parser("report", help="write text reports in the order given")
@@ -188,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_save(sql)
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
-    compact = commands.add_parser("compact", help="rewrite a store in few files per date")
+    compact = commands.add_parser("compact", help="rewrite the appended dates in few files")
     compact.set_defaults(handler=_compact)
     compact.add_argument("store")
 

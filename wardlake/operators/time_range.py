@@ -43,6 +43,12 @@ class TimeRange:
         time = F.col("event_time")
         return (time >= in_utc(self.start) + timedelta(seconds=1)) & (time < in_utc(self.end))
 
+    def touches(self, date: str) -> bool:
+        """Tell whether events of a UTC date, written yyyy-MM-dd, can lie in the range."""
+        if self.start is None:
+            return True
+        return str(in_utc(self.start).date()) <= date <= str(in_utc(self.end).date())
+
     def filter(self, events: DataFrame) -> DataFrame:
         """Keep the events in the range, reading only its days if they are laid out by date."""
         if self.start is not None and "event_date" in events.columns:

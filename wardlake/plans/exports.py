@@ -165,7 +165,7 @@ def blocklist_reconcile(
 ) -> DataFrame:
     """Compare the wanted blocklist with the firewall's, and write what to add and to remove."""
     data, period = Dataset(spark, data_dir), TimeRange.last_hours(hours, end)
-    verdicts = firewall.reconcile(data.attacks(), data.allowlist(), data.banlist(), period)
+    verdicts = firewall.reconcile(data.attacks(period), data.allowlist(), data.banlist())
     verdicts = materialize(verdicts)
     folder = ReportFolder(spark, output_folder(spark, output))
     for verdict in ("add", "remove"):
@@ -183,6 +183,6 @@ def blocklist_cidr_cover(
 ) -> DataFrame:
     """Export the fewest firewall rules that block exactly the attackers."""
     data, period = Dataset(spark, data_dir), TimeRange.last_hours(hours, end)
-    rules = materialize(firewall.fewest_rules(data.attacks(), data.allowlist(), period))
+    rules = materialize(firewall.fewest_rules(data.attacks(period), data.allowlist()))
     ReportFolder(spark, output_folder(spark, output)).write("blocklist_cidr", rules, "network")
     return rules

@@ -37,7 +37,8 @@ def normalize_event_times(spark: SparkSession, data_dir: str, *, zone: str = "+0
 def active_attackers_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for each poll the attackers whose web traffic must be fetched."""
     data = Dataset(spark, data_dir)
-    return alerts.attackers_per_poll(alerts.attack_alerts(data.feed(ALERT), data.credentials()))
+    attacks = alerts.attack_alerts(data.feed(ALERT), data.ever_stored("credentials"))
+    return alerts.attackers_per_poll(attacks)
 
 
 def attacker_traffic_volume(

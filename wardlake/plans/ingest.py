@@ -1,10 +1,11 @@
 """Jobs that fill and maintain the store at ``output``.
 
-A store that lacks a table starts it from the data folder's stored events.
+A store that lacks a table starts it from the data folder's stored events, archived ones included.
 """
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from wardlake.operators.time_range import TimeRange, in_utc
 from wardlake.plans.defaults import FEED_END, LAST_STORE_WEEK, STORE_END
 from wardlake.reports.exports import Exporter
 from wardlake.runtime.scratch import materialize, output_folder
+from wardlake.runtime.threads import run_together
 from wardlake.schemas import ALERT, AUDIT, SENSOR
+from wardlake.sinks.events import EventTable
 from wardlake.sinks.store import History, Store
 from wardlake.sinks.text import ReportFolder
 from wardlake.sources import lists
@@ -32,20 +35,20 @@ def _is_new() -> Column:
     return (F.col("run_no") != 0).alias("is_new")
 
 
-def _known_weak(data: Dataset, store: Store) -> DataFrame:
-    """Return the weak-password findings of the data folder and of earlier runs on the store."""
-    return stack([data.credentials(), store.credentials.ever_stored()])
+def _known(data: Dataset, store: Store, name: str) -> DataFrame:
+    """Return the events that a table ever held, in the data folder or in the store."""
+    return stack([data.ever_stored(name), store.tables()[name].known()])
 
 
-def _attackers(data: Dataset, store: Store) -> DataFrame:
-    return alerts.active_attackers(alerts.attack_alerts(data.feed(ALERT), _known_weak(data, store)))
+def _attackers(feed: DataFrame, known_weak: DataFrame) -> DataFrame:
+    return alerts.active_attackers(alerts.attack_alerts(feed, known_weak))
 
 
 def ingest_attacks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the alert feed's outside attacks into the attacks table; the first arrival wins."""
     data, store = Dataset(spark, data_dir), Store(spark, output_folder(spark, output))
-    store.import_history(attacks=data.attacks())
-    ingest.merge_attacks(store, data.feed(ALERT), _known_weak(data, store))
+    store.import_history(**data.whole_history("attacks"))
+    ingest.merge_attacks(store, data.feed(ALERT), _known(data, store, "credentials"))
     return store.attacks.read().select(
         "event_id",
         "src_ip",
@@ -64,7 +67,7 @@ def ingest_weak_credentials(
 ) -> DataFrame:
     """Merge both devices' weak-password findings into the credentials table, each event once."""
     data, store = Dataset(spark, data_dir), Store(spark, output_folder(spark, output))
-    store.import_history(credentials=data.credentials())
+    store.import_history(**data.whole_history("credentials"))
     ingest.merge_credentials(store, data.feed(ALERT), data.feed(SENSOR))
     origin = F.coalesce("feed", F.lit("store")).alias("origin")
     return store.credentials.read().select(
@@ -77,8 +80,9 @@ def ingest_attacker_requests(
 ) -> DataFrame:
     """Merge the web requests of every source that raised an attack alert into the request log."""
     data, store = Dataset(spark, data_dir), Store(spark, output_folder(spark, output))
-    store.import_history(requests=data.requests())
-    ingest.merge_requests(store, data.feed(AUDIT), _attackers(data, store))
+    store.import_history(**data.whole_history("requests"))
+    attackers = _attackers(data.feed(ALERT), _known(data, store, "credentials"))
+    ingest.merge_requests(store, data.feed(AUDIT), attackers)
     return store.requests.read().select(
         "event_id",
         "src_ip",
@@ -122,9 +126,10 @@ def write_live_request_logs(
 ) -> DataFrame:
     """Write each attacker's requests that are not stored yet as one batch of live access logs."""
     data, store = Dataset(spark, data_dir), Store(spark, output_folder(spark, output))
-    audit = data.feed(AUDIT)
-    theirs = traffic.attacker_traffic(audit.where(traffic.is_loggable()), _attackers(data, store))
-    log = materialize(live_log_lines(ingest.new_events(theirs, data.requests(), audit)))
+    audit, stored = data.feed(AUDIT), _known(data, store, "requests")
+    attackers = _attackers(data.feed(ALERT), _known(data, store, "credentials"))
+    theirs = traffic.attacker_traffic(audit.where(traffic.is_loggable()), attackers)
+    log = materialize(live_log_lines(ingest.new_events(theirs, stored, audit)))
     Journal(store.root, batch_id).write_live_logs(log)
     return log.drop("arrival_seq")
 
@@ -138,12 +143,13 @@ def write_alert_notices(
     output: str | None = None,
 ) -> DataFrame:
     """Write one batch of notices, one for each attack and weak password that is not stored yet."""
-    data = Dataset(spark, data_dir)
-    feed, credentials = data.feed(ALERT), data.credentials()
-    attacks = ingest.new_events(alerts.attack_alerts(feed, credentials), data.attacks(), feed)
+    data, store = Dataset(spark, data_dir), Store(spark, output_folder(spark, output))
+    feed = data.feed(ALERT)
+    stored, credentials = (_known(data, store, name) for name in ("attacks", "credentials"))
+    attacks = ingest.new_events(alerts.attack_alerts(feed, credentials), stored, feed)
     findings = ingest.new_events(alerts.weak_password_alerts(feed), credentials, feed)
     notices = materialize(alert_notices(attacks, findings, reveal=reveal))
-    Journal(output_folder(spark, output), batch_id).write_notices(notices)
+    Journal(store.root, batch_id).write_notices(notices)
     return notices
 
 
@@ -160,7 +166,7 @@ def triage_resume_after_stop(
     Each run knows only what lies in the store. ``added_by`` shows which of them wrote a row.
     """
     data, root = Dataset(spark, data_dir), output_folder(spark, output)
-    Store(spark, root).import_history(attacks=data.attacks(), credentials=data.credentials())
+    Store(spark, root).import_history(**data.whole_history("attacks", "credentials"))
     feed, polled_at, stop = data.feed(ALERT), F.col("polled_at"), in_utc(stop_at)
     resume = stop - timedelta(hours=overlap_hours)
     runs = [feed.where(polled_at < stop), feed.where(polled_at >= resume), feed]
@@ -184,12 +190,13 @@ def ingest_then_report(
     """At the end of each shift, ingest its polls and write the five main reports from the store.
 
     A shift's reports cover the ``hours`` before its end and lie under ``reports/shift-<number>``.
+    The last shift also takes the polls after its end, which can still bring events from before it.
     """
     data, root = Dataset(spark, data_dir), output_folder(spark, output)
-    Store(spark, root).import_history(**data.history()._asdict())
+    Store(spark, root).import_history(**data.whole_history())
     entries, is_done = [], F.lit(False)
     for number, end in enumerate(sorted(map(in_utc, ends)), start=1):
-        is_due = F.col("polled_at") <= end
+        is_due = F.col("polled_at") <= end if number < len(ends) else F.lit(True)
         polls = {name: feed.where(is_due & ~is_done) for name, feed in data.feeds().items()}
         store, folder = Store(spark, root), ReportFolder(spark, f"{root}/reports/shift-{number}")
         ingest.merge_polls(store, polls)
@@ -200,6 +207,17 @@ def ingest_then_report(
     return stack(entries)
 
 
+def _archive(store: Store, cutoff: datetime) -> None:
+    is_old = F.col("event_time") < in_utc(cutoff)
+    active = materialize(alerts.active_attackers(store.attacks.read().where(~is_old)))
+
+    def move(table: EventTable) -> None:
+        old = table.read().where(is_old)
+        table.move_to_archive(salted_join(old, active, ["src_ip"], "left_anti"))
+
+    run_together(store.spark, *(partial(move, store.tables()[name]) for name in History._fields))
+
+
 def archive_old_events(
     spark: SparkSession,
     data_dir: str,
@@ -209,26 +227,43 @@ def archive_old_events(
 ) -> DataFrame:
     """Archive the events before a cutoff, but for those of sources that have attacked since."""
     store = Store(spark, output_folder(spark, output))
-    store.import_history(**Dataset(spark, data_dir).history()._asdict())
-    is_old = F.col("event_time") < in_utc(cutoff)
-    active = materialize(alerts.active_attackers(store.attacks.read().where(~is_old)))
-    places = []
-    for name in History._fields:
-        table = store.tables()[name]
-        old = table.read().where(is_old)
-        table.move_to_archive(salted_join(old, active, ["src_ip"], "left_anti"))
-        places += [
-            part.read().withColumns({"table_name": F.lit(name), "kept_in": F.lit(place)})
-            for place, part in [("live", table), ("archive", table.archive)]
-        ]
-    events = stack(places)
+    store.import_history(**Dataset(spark, data_dir).whole_history())
+    _archive(store, cutoff)
+    events = store.events(*History._fields, with_archives=True)
     return events.select("table_name", "event_id", "row_id", "src_ip", "event_time", "kept_in")
 
 
+def replay_after_archive(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = STORE_END,
+    batch_id: int = 0,
+    output: str | None = None,
+) -> DataFrame:
+    """Archive the store, then ingest polls that overlap it; nothing ever stored is announced again.
+
+    Every event comes back with the place that it is ``kept_in``, and the notice or live log line
+    that was written for it as ``message``. Give further polls another ``batch_id``.
+    """
+    data, store = Dataset(spark, data_dir), Store(spark, output_folder(spark, output))
+    store.import_history(**data.whole_history())
+    _archive(store, cutoff)
+
+    feed, journal = data.feed(ALERT), Journal(store.root, batch_id, keeps_messages=True)
+    attackers = _attackers(feed, store.credentials.known())
+    ingest.merge_requests(store, data.feed(AUDIT), attackers, journal)
+    ingest.merge_alerts(store, feed, journal)
+
+    key, events = ["table_name", "event_id"], store.events(*History._fields, with_archives=True)
+    announced = events.join(journal.messages(spark), key, "left")
+    return announced.select(*key, "src_ip", "event_time", "kept_in", _is_new(), "message")
+
+
 def compact_store(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Rewrite the store in few files per event date, and describe each table's days afterwards."""
     store = Store(spark, output_folder(spark, output))
-    store.compact(**Dataset(spark, data_dir).history()._asdict())
+    store.compact(**Dataset(spark, data_dir).whole_history())
     events = store.events(*History._fields)
     return events.groupBy("table_name", day_label("event_date").alias("event_day")).agg(
         F.count("*").alias("row_count"),

@@ -81,8 +81,8 @@ def responses_to_blocklist(
     run_together(
         spark,
         lambda: quarantine_responses(store, opened),
-        lambda: merge_attacks(store, alerts, store.credentials.ever_stored()),
+        lambda: merge_attacks(store, alerts, store.credentials.known()),
     )
-    attackers = attacks_per_source(period.filter(store.attacks.read()))
+    attackers = attacks_per_source(store.attacks.read(period))
     ReportFolder(spark, store.root).write("blocklist", attackers, "src_ip")
     return attackers

@@ -51,8 +51,7 @@ def requests_from_source(
     end: datetime = STORE_END,
 ) -> DataFrame:
     """Look up everything that one attacker requested in a time range."""
-    period = TimeRange(start, end)
-    return requests.requests_from(Dataset(spark, data_dir).requests(), source, period)
+    return requests.requests_from(Dataset(spark, data_dir).requests(TimeRange(start, end)), source)
 
 
 def requests_per_attacker(
@@ -79,7 +78,7 @@ def sources_by_table(
     end: datetime = STORE_END,
 ) -> DataFrame:
     """Show in which stored tables each source appears within a time range."""
-    return sources.sources_by_table(Dataset(spark, data_dir).history(), TimeRange(start, end))
+    return sources.sources_by_table(Dataset(spark, data_dir).history(TimeRange(start, end)))
 
 
 def flag_allowlisted_sources(spark: SparkSession, data_dir: str) -> DataFrame:

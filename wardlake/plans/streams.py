@@ -139,7 +139,7 @@ def stream_attacker_upsert(
     """Keep one current row per attacker, started from the store and updated by the alerts."""
     backfill = _Backfill(spark, data_dir, deliveries, output)
     job = AttackerUpsertJob(backfill.landing, backfill.path)
-    job.start_from(backfill.data.attacks())
+    job.start_from(backfill.data.ever_stored("attacks"))
     return backfill.run(job)
 
 

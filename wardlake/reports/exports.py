@@ -54,52 +54,52 @@ class Exporter:
 
     def blocklist(self, period: TimeRange) -> DataFrame:
         """Write each attacking address on a line."""
-        attackers = distinct_sources(self.data.attacks(), period)
+        attackers = distinct_sources(self.data.attacks(period))
         if self.spare_allowlisted:
             attackers = exclude_allowlisted(attackers, self.data.allowlist())
         return self.folder.write("blocklist", materialize(attackers), "src_ip")
 
     def subnets(self, period: TimeRange) -> DataFrame:
         """Write each /24 network that holds an attacker on a line."""
-        networks = subnet_blocklist(self.data.attacks(), period)
+        networks = subnet_blocklist(self.data.attacks(period))
         return self.folder.write("subnets", materialize(networks), "network")
 
     def geo(self, period: TimeRange) -> DataFrame:
         """Write each attacker's location on a line."""
-        locations = attacker_locations(self.data.attacks(), period)
+        locations = attacker_locations(self.data.attacks(period))
         return self.folder.write("geo", materialize(locations), "report_line")
 
     def geo_csv(self, period: TimeRange) -> DataFrame:
         """Write the locations as CSV, in which a comma in a place name splits no field."""
-        locations = attacker_locations(self.data.attacks(), period).drop("report_line")
+        locations = attacker_locations(self.data.attacks(period)).drop("report_line")
         return self.folder.write_csv("geo_csv", materialize(locations))
 
     def credentials(self, period: TimeRange) -> DataFrame:
         """Write each weak-password finding on a line."""
-        findings = credential_report(self.data.credentials(), period, reveal=self.reveal)
+        findings = credential_report(self.data.credentials(period), reveal=self.reveal)
         return self.folder.write("credentials", findings, "report_line")
 
     def access_logs(self, period: TimeRange) -> DataFrame:
         """Write one log per source, and beside them ``access_log_counts``: per source and total."""
-        requests = self.data.requests()
-        log = keep_order(in_log_order(access_log(requests, period), ["row_id"]))
+        log = keep_order(in_log_order(access_log(self.data.requests(period)), ["row_id"]))
         with self.folder.replacing("access_logs") as path:
             write_ordered_logs(log, ["row_id"], path)
-        counts = requests_per_attacker(requests, period).rollup("src_ip").agg(F.sum("requests"))
+        per_source = requests_per_attacker(self.data.requests(), period)
+        counts = per_source.rollup("src_ip").agg(F.sum("requests"))
         lines = counts.toDF("source", "lines").fillna("total").select(fill("{source} {lines}"))
         self.folder.write("access_log_counts", lines.toDF("line"), "line")
         return log
 
     def combined_log(self, period: TimeRange) -> DataFrame:
         """Write all logs as one, each line led by its source, where a folder each is too many."""
-        log = access_log(self.data.requests(), period)
+        log = access_log(self.data.requests(period))
         lines = log.orderBy("src_ip", "row_id").select(fill("{src_ip} {log_line}").alias("line"))
         self.folder.write("combined_log", lines, "line")
         return log
 
     def domains(self, period: TimeRange) -> DataFrame:
         """Write the domain report on the period's attackers."""
-        return self.domains_of(distinct_sources(self.data.attacks(), period))
+        return self.domains_of(distinct_sources(self.data.attacks(period)))
 
     def domains_of(self, addresses: DataFrame) -> DataFrame:
         """Write one block per domain hosted on the addresses; rows without one go to rejects."""

@@ -7,7 +7,7 @@ atomically, as it must for streaming checkpoints.
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +37,41 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def _as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
+def _paths(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    """Fetch a listing from the JVM in one piece, rather than by several calls per entry."""
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return _as_sequence(spark, paths).mkString("\0").split("\0")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the paths that a pattern with wildcards matches, listing only what leads to them."""
+    system, location = _locate(spark, pattern)
+    return _paths(spark, system.globStatus(location))
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Return the names of a folder's entries; a missing folder has none."""
+    system, location = _locate(spark, folder)
+    statuses = system.listStatus(location) if system.exists(location) else None
+    return [path.rpartition("/")[2] for path in _paths(spark, statuses)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as opened:
+        return opened.readAllBytes().decode()
+
+
 def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> dict[int, str]:
     """Return the paths named ``<prefix><number>`` in ``parent``, in ascending order of number."""
-    system, location = _locate(spark, parent)
-    if not system.exists(location):
-        return {}
-    names = [status.getPath().getName() for status in system.listStatus(location)]
+    names = names_in(spark, parent)
     matches = (re.fullmatch(f"{re.escape(prefix)}(-?[0-9]+)", name) for name in names)
     numbered = [(int(match[1]), match[0]) for match in matches if match]
     return {number: f"{parent}/{name}" for number, name in sorted(numbered)}
@@ -54,8 +83,7 @@ def listed_files(scan: DataFrame) -> DataFrame:
     The list includes the files of zero bytes, for which no reader gives a row.
     """
     spark = scan.sparkSession
-    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
-    paths = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    paths = _as_sequence(spark, scan._jdf.inputFiles())
     as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
 
@@ -70,6 +98,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def move_into(spark: SparkSession, folder: str, target: str) -> None:
+    """Move a folder's entries into ``target``, which need not exist."""
+    if not exists(spark, target):
+        rename(spark, folder, target)
+    for name in names_in(spark, folder):
+        rename(spark, f"{folder}/{name}", f"{target}/{name}")
+
+
 class OwnFolder:
     """A folder that this run made under a random name: the only kind the library removes."""
 

@@ -14,14 +14,23 @@ _SHARD = "shard="
 _WHOLE = "_whole"
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """Return the folder of a batch's output under ``path``."""
+    return f"{path}/{_BATCH}{batch_id}"
+
+
+def batch_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """Return the folders of all batches under ``path``, by ascending id."""
+    return files.numbered_folders(spark, path, _BATCH)
+
+
 def write_once(
     spark: SparkSession, path: str, batch_id: int, write: Callable[[str], object]
 ) -> files.OwnFolder | None:
     """Let ``write`` fill ``<path>/batch=<id>`` unless it exists; return the folder if it did."""
-    name = f"{_BATCH}{batch_id}"
-    if files.exists(spark, f"{path}/{name}"):
+    if files.exists(spark, batch_folder(path, batch_id)):
         return None
-    with files.publish(spark, path, name) as draft:
+    with files.publish(spark, path, f"{_BATCH}{batch_id}") as draft:
         write(draft.path)
     return draft
 
@@ -47,7 +56,7 @@ class RevisedTable:
 
     def _batches(self, before: int | None) -> list[str]:
         """Return the batches in order, from the last one that replaced the whole table."""
-        found = files.numbered_folders(self._spark, self._path, _BATCH)
+        found = batch_folders(self._spark, self._path)
         batches = []
         for folder in (found[n] for n in reversed(found) if before is None or n < before):
             batches.append(folder)

@@ -5,11 +5,10 @@ holds the appends after n with its lowest bit cleared. There are thus few runs t
 is rewritten a logarithmic number of times. Run 0 holds the keys from before the first append.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlake.runtime import files
 
@@ -23,12 +22,21 @@ def _live_runs(newest: int) -> list[int]:
 
 
 class KeyIndex:
-    """The index at ``path`` of the rows (event_id, row_id) that ``stored`` returns."""
-
-    def __init__(self, spark: SparkSession, path: str, stored: Callable[[], DataFrame]) -> None:
+    """The index at ``path`` of some ``columns`` of the ``stored`` rows, sorted by the first."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Sequence[str],
+        stored: Callable[[], DataFrame],
+        last_stored_id: Callable[[], int],
+    ) -> None:
         self._spark = spark
         self._path = path
+        self._columns = columns
         self._stored = stored
+        self._last_stored_id = last_stored_id
         self._own_runs: dict[int, files.OwnFolder] = {}
 
     def _content(self, name: str) -> tuple[int, str]:
@@ -40,24 +48,23 @@ class KeyIndex:
         return self._spark.read.parquet(*(self._content(f"{_RUN}{run}")[1] for run in runs))
 
     def _write(self, prefix: str, run: int, rows: DataFrame, last_row_id: int) -> files.OwnFolder:
-        keys = rows.select("event_id")
+        keys = rows.select(*self._columns)
         if run and (absorbed := sorted(set(_live_runs(run - 1)) - set(_live_runs(run)))):
             keys = keys.union(self._scan(absorbed))
         with files.publish(self._spark, self._path, f"{prefix}{run}") as draft:
-            keys.orderBy("event_id").write.parquet(f"{draft.path}/{_LAST_ROW_ID}{last_row_id}")
+            keys.orderBy(keys[0]).write.parquet(f"{draft.path}/{_LAST_ROW_ID}{last_row_id}")
         return draft
 
     def _newest_run(self) -> int:
         """Make the index, or finish from the table the run of an append that was cut short."""
         newest = max(files.numbered_folders(self._spark, self._path, _RUN), default=None)
         if newest is None:
-            stored = self._stored()
-            self._write(_RUN, 0, stored, stored.agg(F.max("row_id")).first()[0] or 0)
+            self._write(_RUN, 0, self._stored(), self._last_stored_id())
             return 0
         pending = f"{_PENDING}{newest + 1}"
         if not files.exists(self._spark, f"{self._path}/{pending}"):
             return newest
-        arrived = self._stored().where(F.col("row_id") > self._content(f"{_RUN}{newest}")[0])
+        arrived = self._stored().select(*self._columns).subtract(self._scan(_live_runs(newest)))
         self._write(_RUN, newest + 1, arrived, self._content(pending)[0])
         return newest + 1
 
@@ -66,13 +73,18 @@ class KeyIndex:
         return files.exists(self._spark, f"{self._path}/{_RUN}0")
 
     def keys(self) -> DataFrame:
-        """Return every stored ``event_id``."""
+        """Return the indexed columns of every stored row."""
         return self._scan(_live_runs(self._newest_run()))
 
     def last_row_id(self) -> int:
         """Return the greatest row id that has been given out."""
         return self._content(f"{_RUN}{self._newest_run()}")[0]
 
+    def superseded(self) -> list[str]:
+        """List the runs that later ones have absorbed, which their owner may remove."""
+        runs = files.numbered_folders(self._spark, self._path, _RUN)
+        return [runs[run] for run in runs.keys() - _live_runs(max(runs, default=0))]
+
     @contextmanager
     def adding(self, rows: DataFrame, last_row_id: int) -> Iterator[None]:
         """Count the rows' keys as stored once the block, which must store them, has succeeded."""

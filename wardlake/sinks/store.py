@@ -1,6 +1,7 @@
 """The tables that triage fills and the reports read."""
 
 from functools import partial
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from wardlake import schemas
 from wardlake.operators.keys import stack
 from wardlake.runtime.threads import run_together
-from wardlake.sinks.tables import EventTable, Table, as_history
+from wardlake.sinks.events import EventTable
+from wardlake.sinks.tables import IndexedTable
 
 _ALLOWLIST = (
     "entry STRING, description STRING, prefix_len INT, first_number BIGINT, last_number BIGINT"
@@ -35,21 +37,28 @@ def with_record_text(records: DataFrame) -> DataFrame:
     return records.withColumn("record", F.to_json(shown, {"timeZone": "UTC"}))
 
 
+def _as_rejects(origin: str, records: DataFrame) -> DataFrame:
+    # Led by their poll, a batch's keys lie together in the key index.
+    poll = [F.unix_seconds("polled_at")] if "polled_at" in records.columns else []
+    key = F.concat_ws("-", *poll, F.sha2("record", 256)).alias("record_key")
+    return with_record_text(records).select(key, "reason", "record", F.lit(origin).alias("origin"))
+
+
 class Store:
-    """All tables under one root folder."""
+    """All tables under one root folder. A job that appends for ever sets ``keeps_indexes``."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        def events(name: str, schema: str) -> EventTable:
-            return EventTable(spark, f"{root}/{name}", schema)
+    def __init__(self, spark: SparkSession, root: str, *, keeps_indexes: bool = False) -> None:
+        def events(name: str, schema: str, *beside_id: str) -> EventTable:
+            return EventTable(spark, f"{root}/{name}", schema, beside_id)
 
-        def table(name: str, schema: str, key: list[str], *partition_by: str) -> Table:
-            return Table(spark, f"{root}/{name}", schema, key, partition_by)
+        def table(name: str, schema: str, key: list[str], *partition_by: str) -> IndexedTable:
+            return IndexedTable(spark, f"{root}/{name}", schema, key, partition_by)
 
         self.spark = spark
         self.root = root
         self.attacks = events("attacks", schemas.ATTACKS)
         self.requests = events("requests", schemas.REQUESTS)
-        self.credentials = events("credentials", schemas.CREDENTIALS)
+        self.credentials = events("credentials", schemas.CREDENTIALS, "polled_at")
         self.sensor_attacks = events("sensor_attacks", schemas.SENSOR_ATTACKS)
         self.allowlist = table("allowlist", _ALLOWLIST, ["entry"])
         self.hosted_domains = table("hosted_domains", _HOSTED_DOMAINS, ["ip", "row_no"])
@@ -59,10 +68,12 @@ class Store:
         self.failed_responses = table(
             "quarantine/responses", _FAILED_RESPONSES, ["response_id"], "reason"
         )
+        for own in self.tables().values():
+            own.keeps_index = keeps_indexes
 
-    def tables(self) -> dict[str, Table]:
+    def tables(self) -> dict[str, IndexedTable]:
         """Return every table by name, written or not."""
-        return {name: value for name, value in vars(self).items() if isinstance(value, Table)}
+        return {name: own for name, own in vars(self).items() if isinstance(own, IndexedTable)}
 
     def begin_run(self, run_no: int) -> None:
         """Mark the events appended from now on with this run's number instead of 1."""
@@ -70,11 +81,12 @@ class Store:
             if isinstance(table, EventTable):
                 table.run_no = run_no
 
-    def events(self, *names: str) -> DataFrame:
+    def events(self, *names: str, with_archives: bool = False) -> DataFrame:
         """Read the named event tables as one, with each row's ``table_name`` and its id as text."""
         own, event_id = self.tables(), F.col("event_id").cast("string")
+        read = EventTable.ever_stored if with_archives else EventTable.read
         return stack(
-            own[name].read().withColumns({"table_name": F.lit(name), "event_id": event_id})
+            read(own[name]).withColumns({"table_name": F.lit(name), "event_id": event_id})
             for name in names
         )
 
@@ -86,21 +98,18 @@ class Store:
 
     def reject(self, **records_by_origin: DataFrame) -> None:
         """Keep distinct records that a job cannot use, each once, with their ``reason``."""
-        rejects = stack(
-            with_record_text(records).select("reason", "record", F.lit(origin).alias("origin"))
-            for origin, records in records_by_origin.items()
-        )
-        self.rejects.append_new(rejects.withColumn("record_key", F.sha2("record", 256)))
+        self.rejects.append_new(stack(starmap(_as_rejects, records_by_origin.items())))
 
     def compact(self, **history: DataFrame) -> None:
-        """Rewrite every written table in few files; stop the writers first.
+        """Rewrite in few files what appends have left in many; stop the writers first.
 
-        An event table that is not written yet is made from the rows stored elsewhere, if given.
+        Of an event table and its archive, only the dates that were appended to are rewritten. One
+        that is not written yet is made from the rows stored elsewhere, if given.
         """
-        imported = {name: as_history(rows) for name, rows in history.items()}
-        rewrites = [
-            partial(table.compact, imported.get(name))
-            for name, table in self.tables().items()
-            if table.exists() or name in imported
-        ]
+        rewrites = []
+        for name, table in self.tables().items():
+            if table.exists():
+                rewrites.append(table.compact)
+            elif name in history:
+                rewrites.append(partial(table.import_history, history[name], is_checked=True))
         run_together(self.spark, *rewrites)

@@ -1,39 +1,26 @@
 """Insert-only Parquet tables with a unique key. A table has one writer at a time."""
 
 import secrets
-from collections.abc import Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.times import utc_date
 from wardlake.operators.keys import unseen
-from wardlake.operators.ordering import in_sequence
 from wardlake.runtime import files
+from wardlake.runtime.scratch import materialize
 from wardlake.runtime.session import column_types, empty_table
 from wardlake.runtime.sizes import fits_broadcast
-from wardlake.schemas import ARRIVAL_ORDER
 from wardlake.sinks.key_index import KeyIndex
 
 _GENERATION = "generation-"
-_PROVENANCE = "feed STRING, polled_at TIMESTAMP, arrival_seq BIGINT, run_no INT"
 
 
 class CopyMismatchError(RuntimeError):
     """A rewritten table does not hold the rows of the one it was to replace."""
 
 
-def arrival_order(records: DataFrame) -> list[str]:
-    """Return the columns that order records; those of one raw response also have a place in it."""
-    return [name for name in (*ARRIVAL_ORDER, "record_no") if name in records.columns]
-
-
-def as_history(events: DataFrame) -> DataFrame:
-    """Mark events that were stored elsewhere as those of run 0, and add their date."""
-    return events.withColumns({"run_no": F.lit(0), "event_date": utc_date("event_time")})
-
-
 def _same_rows(old: DataFrame, new: DataFrame) -> bool:
     """Compare two tables by row count and by the sum of their rows' hashes, without a shuffle."""
     row_hash = F.xxhash64(*old.columns, *map(F.isnull, old.columns)).cast("decimal(20,0)")
@@ -48,6 +35,8 @@ class Table:
     older ones in place for readers that are still using them.
     """
 
+    _write_options: Mapping[str, int] = {}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -61,6 +50,7 @@ class Table:
         self._schema = schema
         self._key = list(key)
         self._partition_by = list(partition_by)
+        self._order = [*partition_by, *key]
 
     def _generations(self) -> dict[int, str]:
         return files.numbered_folders(self.spark, self.path, _GENERATION)
@@ -68,10 +58,10 @@ class Table:
     def _current(self) -> str:
         return f"{self.path}/{_GENERATION}{max(self._generations(), default=0)}"
 
-    def _scan(self, *folders: str) -> DataFrame:
+    def _scan(self, *folders: str, **options: str) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self._schema)
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        return self.spark.read.schema(self._schema).options(**options).parquet(*folders)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Give rows exactly the table's columns; those they lack are null."""
@@ -83,17 +73,32 @@ class Table:
         )
 
     def _packed(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows, by key, into few files; Spark splits a large partition."""
+        """Gather each partition's rows into few sorted files; Spark splits a large partition."""
         gathered = self._conform(rows).hint("rebalance", *self._partition_by)
-        return gathered.sortWithinPartitions(*self._partition_by, *self._key)
+        return gathered.sortWithinPartitions(*self._order)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         # Under the default attempt id, a write would also commit the files that a killed one left.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        rows.write.options(**attempt).parquet(folder, "append", self._partition_by)
+        writer = rows.write.options(**attempt, **self._write_options)
+        writer.parquet(folder, "append", self._partition_by)
 
-    def _next_generation(self) -> str:
-        return f"{_GENERATION}{max(self._generations(), default=-1) + 1}"
+    def _add(self, rows: DataFrame) -> None:
+        self._write(rows, self._current())
+
+    def _check_copy(self, original: DataFrame, folder: str) -> None:
+        if not _same_rows(self._conform(original), self._scan(folder)):
+            raise CopyMismatchError(f"{self.path} changed while it was being compacted")
+
+    def _fill(self, generation: str, rows: Callable[[], DataFrame], is_checked: bool) -> None:
+        """Write rows in few files. A check reads them anew, so it also notices a second writer."""
+        self._write(self._packed(rows()), generation)
+        if is_checked:
+            self._check_copy(rows(), generation)
+
+    def _next_generation(self) -> AbstractContextManager[files.OwnFolder]:
+        number = max(self._generations(), default=-1) + 1
+        return files.publish(self.spark, self.path, f"{_GENERATION}{number}")
 
     def exists(self) -> bool:
         """Tell whether the table has been written, even without rows."""
@@ -109,7 +114,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are known to be new, creating the table if it is missing."""
-        self._write(self._packed(rows), self._current())
+        self._add(self._packed(rows))
 
     def append_new(self, rows: DataFrame, batch: DataFrame | None = None) -> None:
         """Add the :meth:`unseen` rows. Repeating the call, also after a stop, doubles nothing."""
@@ -117,97 +122,77 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content, all at once."""
-        with files.publish(self.spark, self.path, self._next_generation()) as draft:
-            self._write(self._packed(rows), draft.path)
-
-    def compact(self, if_missing: DataFrame | None = None) -> None:
-        """Rewrite the table in few files sorted by key, checking the copy before it counts.
+        with self._next_generation() as draft:
+            self._fill(draft.path, lambda: rows, is_checked=False)
 
-        A table that was never written is made in the same way from the rows ``if_missing``.
-        """
-
-        def original() -> DataFrame:
-            return self.read() if self.exists() or if_missing is None else self._conform(if_missing)
-
-        with files.publish(self.spark, self.path, self._next_generation()) as draft:
-            self._write(self._packed(original()), draft.path)
-            if not _same_rows(original(), self._scan(draft.path)):
-                raise CopyMismatchError(f"{self.path} changed while it was being compacted")
+    def compact(self) -> None:
+        """Rewrite the table in few files sorted by key, checking the copy before it counts."""
+        with self._next_generation() as draft:
+            self._fill(draft.path, self.read, is_checked=True)
 
     def superseded(self) -> list[str]:
         """List the older generations, which their owner may remove once no reader uses them."""
         return list(self._generations().values())[:-1]
 
 
-class EventTable(Table):
-    """Events, unique by ``event_id`` and laid out by UTC ``event_date``.
+class IndexedTable(Table):
+    """A table that looks keys up in a :class:`KeyIndex`, and so neither lists nor opens its rows.
 
-    ``row_id`` counts up in order of insertion. Each appended row also keeps the feed, poll and
-    arrival that brought it and the run that wrote it; imported rows have only run 0. Rows that were
-    moved to the ``archive`` still count as stored. Once the ids are too many to broadcast, they are
-    looked up in a :class:`KeyIndex`, and an append neither lists nor opens the stored rows.
+    The index is made once the keys are too many to broadcast. A job that appends for ever sets
+    ``keeps_index``, because its many small files would cost it long before that.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        layout = f"{schema}, {_PROVENANCE}, event_date DATE", ["event_id"], ["event_date"]
-        super().__init__(spark, path, *layout)
-        self.archive = Table(spark, f"{path}/archive", *layout)
-        self.run_no = 1
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        super().__init__(spark, path, schema, key, partition_by)
+        self.keeps_index = False
+        self._indexed = list(key)
         self._indexes: dict[str, KeyIndex] = {}
 
     def ever_stored(self) -> DataFrame:
-        """Return the live rows and the archived ones."""
-        live = self.read()
-        return live.unionByName(self.archive.read()) if self.archive.exists() else live
+        """Return the rows whose keys count as stored."""
+        return self.read()
 
-    def _index(self) -> KeyIndex | None:
-        """Return the current generation's index, unless the table is too small to need one."""
-        if not self.exists():
-            return None
+    def _last_row_id(self) -> int:
+        return 0
+
+    def _current_index(self) -> KeyIndex:
         path = f"{self._current()}/_keys"
-        index = self._indexes.setdefault(path, KeyIndex(self.spark, path, self.ever_stored))
-        is_used = index.exists() or not fits_broadcast(self.ever_stored().select(self._key))
-        return index if is_used else None
+        new = KeyIndex(self.spark, path, self._indexed, self.ever_stored, self._last_row_id)
+        return self._indexes.setdefault(path, new)
 
-    def import_history(self, rows: DataFrame) -> None:
-        """Start the table from rows stored elsewhere, unchanged, unless it already exists."""
+    def _index(self) -> KeyIndex | None:
+        """Return the current generation's index, unless the table does not need one yet."""
         if not self.exists():
-            self.replace(as_history(rows))
-
-    def has_history(self) -> bool:
-        """Tell whether the table was started from rows stored elsewhere."""
-        return not self.ever_stored().where(F.col("run_no") == 0).isEmpty()
+            return None
+        index = self._current_index()
+        if self.keeps_index or index.exists():
+            return index
+        return None if fits_broadcast(self.ever_stored().select(self._key)) else index
 
-    def unseen(self, rows: DataFrame, batch: DataFrame | None = None) -> DataFrame:
-        """Keep the events, unique and picked from ``batch``, that were never stored."""
-        if not self.exists():
-            return rows
+    def known(self) -> DataFrame:
+        """Return the keys of all rows ever stored. Only the table's writer may ask."""
         index = self._index()
-        return unseen(rows, index.keys() if index else self.ever_stored(), self._key, batch)
+        return index.keys() if index else self.ever_stored().select(self._indexed)
 
-    def _last_row_id(self) -> int:
-        if not self.exists():
-            return 0
-        return self.ever_stored().agg(F.max("row_id")).first()[0] or 0
+    def unseen(self, rows: DataFrame, batch: DataFrame | None = None) -> DataFrame:
+        """Keep the rows, unique by key and picked from ``batch``, that were never stored."""
+        return unseen(rows, self.known(), self._key, batch) if self.exists() else rows
 
     def append(self, rows: DataFrame) -> None:
-        """Add new events, numbering them in arrival order after all stored ones."""
-        index = self._index()
-        last = index.last_row_id() if index else self._last_row_id()
-        order = [*arrival_order(rows), "event_id"]
-        needed = [name for name in rows.columns if name in (*order, *column_types(self._schema))]
-        numbered, count = in_sequence(rows.select(needed), order, "row_id", last + 1)
-        marks = {"run_no": F.lit(self.run_no), "event_date": utc_date("event_time")}
-        events = self._conform(numbered.withColumns(marks))
-        with index.adding(events, last + count) if index and count else nullcontext():
-            self._write(events, self._current())
-
-    def move_to_archive(self, rows: DataFrame) -> None:
-        """Move some of the live rows to the archive, or finish a move that was cut short.
-
-        Rows leave the live table only by being found in the archive, so a stop loses none.
-        """
-        self.archive.append_new(rows, rows)
-        live, archived = self.read(), self.archive.read().select(self._key)
-        if not live.join(archived, self._key, "left_semi").isEmpty():
-            self.replace(live.join(archived, self._key, "left_anti"))
+        """Add rows that are known to be new, creating the table if it is missing."""
+        if not (index := self._index()):
+            super().append(rows)
+        elif not (rows := materialize(self._conform(rows))).isEmpty():
+            with index.adding(rows, self._last_row_id()):
+                super().append(rows)
+
+    def superseded(self) -> list[str]:
+        """List the older generations, and the parts of the index that are no longer read."""
+        return super().superseded() + self._current_index().superseded()

@@ -1,16 +1,21 @@
 """A folder that holds the feeds, the stored events, the lists and the lookups."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake import schemas
+from wardlake.operators.time_range import ALL_TIME, TimeRange
 from wardlake.runtime import files
 from wardlake.runtime.scratch import scratch_folder
+from wardlake.sinks.events import EventTable
 from wardlake.sinks.store import History, Store
-from wardlake.sinks.tables import EventTable
 from wardlake.sources import lists
 from wardlake.sources.landing import Landing
 from wardlake.sources.lookups import Lookups
 
+_STORED = dict(zip(History._fields, (schemas.ATTACKS, schemas.REQUESTS, schemas.CREDENTIALS)))
+
 
 class Dataset:
     """Reads each table from ``<folder>/<name>.parquet``, a file or a folder of files.
@@ -32,15 +37,19 @@ class Dataset:
     def _read(self, name: str, schema: str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
 
-    def _stored(self, name: str, schema: str, live: EventTable) -> DataFrame:
-        if not self._holds(f"{name}.parquet"):
-            return live.read()
-        history = self._read(name, schema)
+    def _stored(self, name: str, read: Callable[[EventTable], DataFrame]) -> DataFrame:
+        live = self._store.tables()[name]
+        if not self._holds(f"stored_{name}.parquet") or live.has_history():
+            return read(live)
+        history = self._read(f"stored_{name}", _STORED[name])
         if not live.exists():
             return history
-        if not (live.has_history() or history.isEmpty()):
-            raise ValueError(f"{live.path} was not started from {name}, so neither is whole")
-        return live.read()
+        if not history.isEmpty():
+            raise ValueError(f"{live.path} was not started from stored_{name}, so neither is whole")
+        return read(live)
+
+    def _live(self, name: str, period: TimeRange) -> DataFrame:
+        return period.filter(self._stored(name, lambda table: table.read(period)))
 
     def feed(self, name: str) -> DataFrame:
         """Return every record of the alert, audit or sensor feed, or the raw responses."""
@@ -54,21 +63,29 @@ class Dataset:
         """Return every alert of the branch offices' devices."""
         return self._read("branch_feed", schemas.BRANCH_FEED)
 
-    def attacks(self) -> DataFrame:
-        """Return the stored attacks."""
-        return self._stored("stored_attacks", schemas.ATTACKS, self._store.attacks)
+    def attacks(self, period: TimeRange = ALL_TIME) -> DataFrame:
+        """Return the live attacks of a period. A store lists only that period's dates."""
+        return self._live("attacks", period)
+
+    def requests(self, period: TimeRange = ALL_TIME) -> DataFrame:
+        """Return the attackers' live web requests of a period."""
+        return self._live("requests", period)
+
+    def credentials(self, period: TimeRange = ALL_TIME) -> DataFrame:
+        """Return the live logins with a weak password of a period."""
+        return self._live("credentials", period)
 
-    def requests(self) -> DataFrame:
-        """Return the attackers' stored web requests."""
-        return self._stored("stored_requests", schemas.REQUESTS, self._store.requests)
+    def history(self, period: TimeRange = ALL_TIME) -> History:
+        """Return the three live tables' events of a period."""
+        return History(*(self._live(name, period) for name in History._fields))
 
-    def credentials(self) -> DataFrame:
-        """Return the stored logins with a weak password."""
-        return self._stored("stored_credentials", schemas.CREDENTIALS, self._store.credentials)
+    def ever_stored(self, name: str) -> DataFrame:
+        """Return a table's events with the archived ones: all that must not be taken for new."""
+        return self._stored(name, EventTable.ever_stored)
 
-    def history(self) -> History:
-        """Return the three stored tables."""
-        return History(self.attacks(), self.requests(), self.credentials())
+    def whole_history(self, *names: str) -> dict[str, DataFrame]:
+        """Return what the named tables, or all three, have :meth:`ever_stored`, by name."""
+        return {name: self.ever_stored(name) for name in names or History._fields}
 
     def stored_tables(self) -> dict[str, DataFrame]:
         """Return every table of the store by name; those not written yet are empty."""

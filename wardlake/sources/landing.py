@@ -2,9 +2,10 @@
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from wardlake.operators.keys import stack
 from wardlake.runtime import files
 from wardlake.runtime.session import empty_table
 from wardlake.runtime.threads import run_together
-from wardlake.sinks.batches import write_once
-from wardlake.sources.responses import FILES_OF_ANY_AGE, empty_response_files, read_response_files
+from wardlake.sinks.batches import batch_folder, batch_folders, write_once
+from wardlake.sources.responses import FILES_OF_ANY_AGE, empty_responses, read_response_files
 
 _TABLES = {
     schemas.ALERT: "alert_feed",
@@ -31,10 +32,14 @@ class Landing:
     """Each feed is ``<path>/<table>.parquet``: a file, or a folder with files at any depth.
 
     Files must land in poll order. Raw responses may instead be JSON files under ``responses``.
+
+    A stream lists and remembers all files, unless the landing is ``numbered``. Every feed must then
+    come in the folders ``batch=<n>``, numbered without gaps, each of which appears complete.
     """
 
     spark: SparkSession
     path: str
+    numbered: bool = False
 
     def _table(self, feed: str) -> str:
         return f"{self.path}/{_TABLES[feed]}.parquet"
@@ -44,6 +49,22 @@ class Landing:
         is_used = feed == schemas.RAW_RESPONSES and files.exists(self.spark, folder)
         return folder if is_used else None
 
+    def _folder(self, feed: str) -> str:
+        return self._json_folder(feed) or self._table(feed)
+
+    def delivery(self, feed: str, number: int) -> str:
+        """Return the folder of one of a feed's numbered deliveries."""
+        return batch_folder(self._folder(feed), number)
+
+    def first_delivery(self, feed: str) -> int | None:
+        """Return the least number that has landed, and refuse a feed that has loose files."""
+        folder = self._folder(feed)
+        visible = {name for name in files.names_in(self.spark, folder) if name[0] not in "._"}
+        deliveries = batch_folders(self.spark, folder)
+        if loose := visible - {basename(batch_folder(folder, number)) for number in deliveries}:
+            raise ValueError(f"{min(loose)} in {folder} is no numbered delivery")
+        return min(deliveries, default=None)
+
     def read(self, feed: str) -> DataFrame:
         """Read all of a feed's records that have landed."""
         if folder := self._json_folder(feed):
@@ -75,10 +96,11 @@ class Landing:
         literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
         return self.spark.read.schema(schema).parquet(*literal, recursiveFileLookup=True)
 
-    def with_empty_files(self, responses: DataFrame) -> DataFrame:
-        """Add to a batch of streamed responses those that were saved as files of zero bytes."""
-        folder = self._json_folder(schemas.RAW_RESPONSES)
-        return responses.union(empty_response_files(self.spark, folder)) if folder else responses
+    def with_empty_files(self, responses: DataFrame, listed: Callable[[], DataFrame]) -> DataFrame:
+        """Add to a batch of streamed responses those of its ``listed`` files that have no bytes."""
+        if self.numbered or not self._json_folder(schemas.RAW_RESPONSES):
+            return responses
+        return responses.union(empty_responses(listed(), responses))
 
     def deliver(self, feeds: Mapping[str, DataFrame], delivery_no: int) -> None:
         """Land each feed's records so that a stream sees them all at once. A number lands once."""
@@ -103,3 +125,25 @@ class Landing:
             is_due = (F.col("polled_at") >= start) & (F.col("polled_at") < end)
             self.deliver({feed: rows.where(is_due) for feed, rows in archive.items()}, delivery_no)
             after_each()
+
+
+@dataclass(frozen=True)
+class Delivered(Landing):
+    """A landing as one batch sees it: each feed's stream is just the deliveries of ``numbers``."""
+
+    numbers: Mapping[str, range] = field(default_factory=dict)
+
+    def _folders(self, feed: str) -> list[str]:
+        folder = self._folder(feed)
+        return [batch_folder(folder, number) for number in self.numbers.get(feed, ())]
+
+    def _watch(self, feed: str, file_format: str, schema: str) -> DataFrame:
+        if folders := self._folders(feed):
+            return self.spark.read.load(folders, file_format, schema, recursiveFileLookup=True)
+        return empty_table(self.spark, schema)
+
+    def stream(self, feed: str) -> DataFrame:
+        """Read the records of the feed's new deliveries, responses of zero bytes included."""
+        if self._json_folder(feed) and (folders := self._folders(feed)):
+            return read_response_files(self.spark, *folders)
+        return self._watch(feed, "parquet", schemas.LANDED[feed])

@@ -147,26 +147,34 @@ def _as_responses(named: DataFrame, body: Column) -> DataFrame:
     )
 
 
-def empty_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the responses that were saved as files of zero bytes. No file is opened for this."""
-    filled = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    listed = files.listed_files(filled).select(_file_name("path"))
-    empty = listed.join(filled.select(_file_name("_metadata.file_path")), "name", "left_anti")
-    return _as_responses(empty, F.lit(""))
+def empty_responses(listed: DataFrame, filled: DataFrame) -> DataFrame:
+    """Return a response for each listed ``path`` that is not among the ``filled`` responses.
+
+    These are the files of zero bytes, for which no reader gives a row.
+    """
+    named = _as_responses(listed.select(_file_name("path")), F.lit(""))
+    return named.join(filled, ["response_id", "feed"], "left_anti")
 
 
-def read_response_files(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
+def read_response_files(spark: SparkSession, *folders: str, stream: bool = False) -> DataFrame:
     """Read responses saved one per file as ``<feed>-<poll in epoch seconds>-<id>.json``.
 
     A file named otherwise has that name as its feed, a negative id and no poll. A lone line feed is
-    an empty response. A stream has no rows for the :func:`empty_response_files`, so its job must
-    add them to its batches.
+    an empty response. A stream follows one folder, and has no rows for the :func:`empty_responses`,
+    so its job must add them to its batches.
     """
-    reader = spark.readStream.options(**FILES_OF_ANY_AGE) if stream else spark.read
-    bodies = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    options = {"wholetext": True, "recursiveFileLookup": True}
+    if stream:
+        bodies = spark.readStream.options(**FILES_OF_ANY_AGE).text(*folders, **options)
+    else:
+        bodies = spark.read.text(list(folders), **options)
     body = F.when(F.col("value") == "\n", "").otherwise(F.col("value"))
     filled = _as_responses(bodies.select(_file_name("_metadata.file_path"), "value"), body)
-    return filled if stream else filled.union(empty_response_files(spark, folder))
+    if stream:
+        return filled
+    unopened = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+    named = _as_responses(unopened.select(_file_name("_metadata.file_path")), F.lit(None))
+    return filled.union(empty_responses(files.listed_files(unopened), named))
 
 
 def _parse_sealed(*fields: str) -> Column:

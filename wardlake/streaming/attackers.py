@@ -44,9 +44,9 @@ class RollingAttackersJob(StreamJob):
         day = period_number("window_start", DAY)
         self._windows = RevisedTable(self.spark, f"{path}/windows", _WINDOWS, day)
 
-    def source(self) -> DataFrame:
+    def source(self, landing: Landing) -> DataFrame:
         """Return the source and time of each attack."""
-        return timed_attacks(self.landing.stream(ALERT)).select("src_ip", "event_time")
+        return timed_attacks(landing.stream(ALERT)).select("src_ip", "event_time")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch's attacks into the days that their windows start on."""
@@ -80,9 +80,9 @@ class BanPeriodsJob(StreamJob):
         self._length = positive_hours(hours) * HOUR
         self._bans = RevisedTable(self.spark, f"{path}/bans", _BANS, period_number("ban_end", DAY))
 
-    def source(self) -> DataFrame:
+    def source(self, landing: Landing) -> DataFrame:
         """Return the source and time of each attack."""
-        return timed_attacks(self.landing.stream(ALERT)).select("src_ip", "event_time")
+        return timed_attacks(landing.stream(ALERT)).select("src_ip", "event_time")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Grow, join or add bans. Those that lapsed before the batch's first day are not read."""
@@ -167,9 +167,9 @@ class AttackerUpsertJob(StreamJob):
             self._add(_BEFORE_FIRST_BATCH, stored_attacks)
             self._counted.replace(stored_attacks)
 
-    def source(self) -> DataFrame:
+    def source(self, landing: Landing) -> DataFrame:
         """Return every delivery of an attack."""
-        attacks = self.landing.stream(ALERT).where(looks_like_attack())
+        attacks = landing.stream(ALERT).where(looks_like_attack())
         return attacks.select(
             "event_id",
             *ARRIVAL_ORDER,

@@ -43,11 +43,11 @@ class CorrelateRequestsJob(StreamJob):
         self._waiting = HourlyTable(self.spark, f"{state}/waiting", _REQUESTS, by_source)
         self._matched = HourlyTable(self.spark, f"{path}/requests", _REQUESTS, ["arrival_seq"])
 
-    def source(self) -> DataFrame:
+    def source(self, landing: Landing) -> DataFrame:
         """Return the attacks and the requests that an attack could match."""
-        audit = self.landing.stream(AUDIT).where(in_collected_direction() & is_external("src_ip"))
+        audit = landing.stream(AUDIT).where(in_collected_direction() & is_external("src_ip"))
         requests = with_readable_time(audit).select(*column_types(_REQUESTS))
-        attacks = timed_attacks(self.landing.stream(ALERT)).select("src_ip", "event_time")
+        attacks = timed_attacks(landing.stream(ALERT)).select("src_ip", "event_time")
         return tagged({AUDIT: requests, ALERT: attacks})
 
     def _outer_attacks(self, attacks: DataFrame) -> DataFrame:

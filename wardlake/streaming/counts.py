@@ -31,14 +31,16 @@ class SensorThreatCountsJob(StreamJob):
     feeds = (SENSOR,)
 
     def __init__(self, landing: Landing, path: str) -> None:
+        if landing.numbered:
+            raise ValueError("Spark keeps this job's counts, so it must find the files itself")
         super().__init__(landing, path)
         day = period_number("window_start", DAY)
         self._counts = RevisedTable(self.spark, f"{path}/counts", _THREATS, day)
 
-    def source(self) -> DataFrame:
+    def source(self, landing: Landing) -> DataFrame:
         """Return the windows whose count has changed."""
         return (
-            with_readable_time(self.landing.stream(SENSOR))
+            with_readable_time(landing.stream(SENSOR))
             .groupBy(F.window("event_time", f"{POLL_SECONDS} seconds"))
             .count()
             .select("window.start", "window.end", "count")
@@ -75,9 +77,9 @@ class BannedSourceHitsJob(StreamJob):
         day = period_number("hour_start", DAY)
         self._hits = RevisedTable(self.spark, f"{path}/hits", _HITS, day)
 
-    def source(self) -> DataFrame:
+    def source(self, landing: Landing) -> DataFrame:
         """Return the requests that have an id and a source."""
-        requests = self.landing.stream(AUDIT).dropna(subset=["event_id", "src_ip"])
+        requests = landing.stream(AUDIT).dropna(subset=["event_id", "src_ip"])
         return requests.select("arrival_seq", "event_id", "src_ip", "event_time", "status_code")
 
     def _hits_in(self, batch: DataFrame) -> DataFrame:

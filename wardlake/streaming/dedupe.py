@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.times import HOUR
 from wardlake.schemas import ALERT
-from wardlake.sinks.tables import EventTable
+from wardlake.sinks.events import EventTable
 from wardlake.sources.landing import Landing
 from wardlake.streaming.job import StreamJob, positive_hours
 from wardlake.triage.alerts import with_readable_time
@@ -22,7 +22,7 @@ class DedupeAlertsJob(StreamJob):
     """Appends the first arrival of each event that was not older than the lookback when polled.
 
     The output table is also the memory of seen ids, so an id that returns days later is known.
-    Once it is large, a batch looks its ids up in the table's key index and opens no stored row.
+    A batch looks its ids up in the table's key index and opens no stored row.
     """
 
     feeds = (ALERT,)
@@ -31,10 +31,11 @@ class DedupeAlertsJob(StreamJob):
         super().__init__(landing, path)
         self._lookback = positive_hours(lookback_hours) * HOUR
         self._events = EventTable(self.spark, f"{path}/events", _EVENTS)
+        self._events.keeps_index = True
 
-    def source(self) -> DataFrame:
+    def source(self, landing: Landing) -> DataFrame:
         """Return the alerts that have an id and were polled in time."""
-        alerts = with_readable_time(self.landing.stream(ALERT)).select(*_COLUMNS)
+        alerts = with_readable_time(landing.stream(ALERT)).select(*_COLUMNS)
         age = F.col("polled_at").cast("double") - F.unix_seconds("event_time")
         return alerts.where(F.col("event_id").isNotNull() & (age <= self._lookback))
 

@@ -10,8 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlake.functions.times import POLL_SECONDS
 from wardlake.operators.keys import stack
+from wardlake.runtime import files
 from wardlake.runtime.scratch import scratch_scope
 from wardlake.sources.landing import Landing
+from wardlake.streaming.progress import DeliveryCursor
 
 logger = logging.getLogger(__name__)
 
@@ -41,10 +43,11 @@ class StreamJob(ABC):
         self.spark = landing.spark
         self.landing = landing
         self.path = path
+        self.checkpoint = f"{path}/checkpoint"
 
     @abstractmethod
-    def source(self) -> DataFrame:
-        """Return the job's stream, cut down to the rows and columns that it needs."""
+    def source(self, landing: Landing) -> DataFrame:
+        """Return the job's stream from a landing, cut to the rows and columns that it needs."""
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -62,9 +65,25 @@ class StreamJob(ABC):
             self.process(batch, batch_id)
         logger.info("batch %d is written to %s", batch_id, self.path)
 
+    def _following_numbers(self) -> DataStreamWriter:
+        cursor = DeliveryCursor(self.landing, self.feeds, f"{self.checkpoint}/deliveries")
+
+        def run_tick(_: DataFrame, tick: int) -> None:
+            if batch := cursor.take(tick):
+                delivered, batch_id = batch
+                self._run_batch(self.source(delivered), batch_id)
+
+        return cursor.ticks().writeStream.foreachBatch(run_tick)
+
     def _writer(self) -> DataStreamWriter:
-        writer = self.source().writeStream.outputMode("update").foreachBatch(self._run_batch)
-        return writer.option("checkpointLocation", f"{self.path}/checkpoint")
+        other_kind = "sources" if self.landing.numbered else "deliveries"
+        if files.exists(self.spark, f"{self.checkpoint}/{other_kind}"):
+            raise ValueError(f"{self.path} was started on another kind of landing")
+        if self.landing.numbered:
+            writer = self._following_numbers()
+        else:
+            writer = self.source(self.landing).writeStream.foreachBatch(self._run_batch)
+        return writer.outputMode("update").option("checkpointLocation", self.checkpoint)
 
     def start(self, every_seconds: int = POLL_SECONDS) -> StreamingQuery:
         """Run in the background until stopped, resuming where an earlier run left off."""

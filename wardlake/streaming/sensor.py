@@ -22,7 +22,7 @@ class SensorTriageJob(StepwiseJob):
 
     def __init__(self, landing: Landing, path: str, step_bytes: int = STEP_BYTES) -> None:
         super().__init__(landing, path, step_bytes)
-        self.store = Store(self.spark, path)
+        self.store = Store(self.spark, path, keeps_indexes=True)
 
     def step(self, polls: Mapping[str, DataFrame], step_no: int) -> None:
         """Store the new events and reject the reports that cannot be keyed or routed."""

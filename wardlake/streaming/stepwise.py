@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlake.operators.keys import stack
+from wardlake.operators.ordering import with_offsets
 from wardlake.runtime import files
 from wardlake.runtime.scratch import scratch_scope
 from wardlake.sources.landing import Landing
@@ -43,15 +44,15 @@ class StepwiseJob(StreamJob):
     def __init__(self, landing: Landing, path: str, step_bytes: int = STEP_BYTES) -> None:
         super().__init__(landing, path)
         self._step_bytes = step_bytes
-        self._backlogs = f"{path}/checkpoint/backlogs"
+        self._backlogs = f"{self.checkpoint}/backlogs"
 
     @abstractmethod
     def step(self, polls: Mapping[str, DataFrame], step_no: int) -> None:
         """Bring the written result up to date with some polls' records. It must be repeatable."""
 
-    def source(self) -> DataFrame:
+    def source(self, landing: Landing) -> DataFrame:
         """Return the feeds' new files."""
-        return tagged({feed: self.landing.stream_files(feed) for feed in self.feeds})
+        return tagged({feed: landing.stream_files(feed) for feed in self.feeds})
 
     def _find_cuts(self, records: Mapping[str, DataFrame]) -> list[int]:
         """Return the polls, in microseconds, by which another step's worth of files has ended."""
@@ -61,14 +62,11 @@ class StepwiseJob(StreamJob):
             .groupBy("file")
             .agg(F.unix_micros(F.max("polled_at")).alias("poll"))
             .groupBy("poll")
-            .agg(F.sum("file.file_size"))
+            .agg(F.sum("file.file_size").alias("size"))
         )
-        cuts, held = [], 0
-        for poll, size in sorted(ends.collect())[:-1]:
-            held += size
-            if held >= self._step_bytes:
-                cuts, held = [*cuts, poll], 0
-        return cuts
+        placed = with_offsets(ends, ["poll"], F.col("size"), "before")
+        steps = placed.groupBy(F.floor(F.col("before") / self._step_bytes)).agg(F.max("poll"))
+        return sorted(last_poll for _, last_poll in steps.collect())[:-1]
 
     def _plan_backlog(self, batch_id: int, records: Mapping[str, DataFrame]) -> None:
         """Fix a large batch's cuts once, so that a retry takes the same steps."""

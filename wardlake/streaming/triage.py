@@ -77,7 +77,7 @@ class TriageJob(StepwiseJob):
         if with_sensor:
             self.feeds = (*self.feeds, SENSOR)
         self._lookback_ticks = positive_hours(lookback_hours) * HOUR // POLL_SECONDS
-        self._store = Store(self.spark, path)
+        self._store = Store(self.spark, path, keeps_indexes=True)
         self._keeps_journal = journal
         self._reveal = reveal
         self._active = RevisedTable(self.spark, f"{path}/state/active", f"src_ip STRING, {_TICKS}")
@@ -216,7 +216,7 @@ class TriageJob(StepwiseJob):
         store.begin_run(step_no + 1)
         routed, clock = self._route_alerts(polls[ALERT])
         weak, candidates = _on_route(routed, "weak"), _on_route(routed, "attack")
-        attacks = alerts.not_known_weak(candidates, weak, store.credentials.ever_stored())
+        attacks = alerts.not_known_weak(candidates, weak, store.credentials.known())
         bad_alerts = _on_route(routed, "reject").select(*polls[ALERT].columns, "reason")
         run_together(
             self.spark,
@@ -231,6 +231,8 @@ class TriageJob(StepwiseJob):
         """Store the claimed requests that still wait for an earlier delivery to be decided."""
         held = self._waiting.read().where("is_claimed")
         if not held.isEmpty():
+            # No batch follows, so an index that is not there yet would never be used.
+            self._store.requests.keeps_index = False
             journal = self._journal(_CLOSING_STEP)
             ingest.store_requests(self._store, ingest.first_arrivals(held), held, journal)
 

@@ -1,21 +1,23 @@
 """From raw responses to the landed feeds that the other streaming jobs read."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.keys import stack, unseen
+from wardlake.operators.keys import stack
 from wardlake.operators.ordering import number_rows
 from wardlake.runtime.scratch import materialize
 from wardlake.runtime.threads import run_together
 from wardlake.schemas import FEEDS, RAW_RESPONSES
 from wardlake.sinks.store import Store
-from wardlake.sinks.tables import Table
+from wardlake.sinks.tables import IndexedTable
 from wardlake.sources.landing import Landing
 from wardlake.sources.responses import open_responses, records
 from wardlake.streaming.job import StreamJob
+from wardlake.streaming.progress import Counters, streamed_files
 from wardlake.triage.ingest import quarantine_responses
 
-_UNPACKED = "response_id BIGINT, response_no BIGINT, batch_id BIGINT"
 # A response of at most 2 GB, the longest text that Spark holds, has fewer records than this.
 _RECORDS_PER_RESPONSE = 1 << 30
 
@@ -31,7 +33,8 @@ class UnpackResponsesJob(StreamJob):
 
     The job's folder is thus a landing for the other jobs. Responses are numbered as they come, and
     ``arrival_seq`` is made of that number and the record's place in the response. The devices'
-    clocks are in ``zone``, and their times land in UTC.
+    clocks are in ``zone``, and their times land in UTC. A batch looks only at its own files'
+    names, and at the earlier responses only through a key index.
     """
 
     feeds = (RAW_RESPONSES,)
@@ -40,31 +43,38 @@ class UnpackResponsesJob(StreamJob):
         super().__init__(landing, path)
         self._zone = zone
         self._feeds = Landing(self.spark, path)
-        self._unpacked = Table(self.spark, f"{path}/state/unpacked", _UNPACKED, ["response_id"])
+        self._store = Store(self.spark, path, keeps_indexes=True)
+        self._counted = Counters(self.spark, f"{path}/state/counted")
+        layout = "response_id BIGINT", ["response_id"]
+        self._unpacked = IndexedTable(self.spark, f"{path}/state/unpacked", *layout)
+        self._unpacked.keeps_index = True
 
-    def source(self) -> DataFrame:
+    def source(self, landing: Landing) -> DataFrame:
         """Return the raw responses."""
-        return self.landing.stream(RAW_RESPONSES)
+        return landing.stream(RAW_RESPONSES)
+
+    def _numbered(self, responses: DataFrame, batch_id: int) -> DataFrame:
+        """Number each feed's responses after all that earlier batches had."""
+        last_no = self._counted.after(batch_id - 1)["responses"] if batch_id else 0
+        order = ["polled_at", "response_id"]
+        numbered = materialize(number_rows(responses, ["feed"], order, "response_no"))
+        self._counted.fix(batch_id, lambda: {"responses": last_no + numbered.count()})
+        return numbered.withColumn("response_no", F.col("response_no") + last_no)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Unpack the responses that no earlier batch had."""
-        earlier = self._unpacked.read().where(F.col("batch_id") < batch_id)
-        last_no = earlier.agg(F.max("response_no")).first()[0] or 0
-        opened = open_responses(self.landing.with_empty_files(batch))
-        fresh = materialize(unseen(opened, earlier, ["response_id"]))
-        named = fresh.dropna(subset=["polled_at"])
-        numbered = materialize(
-            number_rows(named, ["feed"], ["polled_at", "response_id"], "response_no").withColumns(
-                {"response_no": F.col("response_no") + last_no, "batch_id": F.lit(batch_id)}
-            )
-        )
+        listed = partial(streamed_files, self.spark, self.checkpoint, batch_id)
+        opened = open_responses(self.landing.with_empty_files(batch, listed))
+        fresh = materialize(self._unpacked.unseen(opened))
+        numbered = self._numbered(fresh.dropna(subset=["polled_at"]), batch_id)
         arrivals = {feed: _arrivals(numbered, feed, self._zone) for feed in FEEDS}
         run_together(
             self.spark,
             lambda: self._feeds.deliver(arrivals, batch_id),
-            lambda: quarantine_responses(Store(self.spark, self.path), fresh),
-            lambda: self._unpacked.append_new(numbered, numbered),
+            lambda: quarantine_responses(self._store, fresh),
         )
+        # Noted last, the responses are still new to a retry that has anything left to write.
+        self._unpacked.append(numbered.select("response_id").distinct())
 
     def result(self) -> DataFrame:
         """Count the records and distinct events landed so far, per feed and poll."""

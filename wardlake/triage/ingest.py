@@ -15,8 +15,8 @@ from wardlake.operators.keys import first_per_key, stack, unseen
 from wardlake.runtime.scratch import materialize
 from wardlake.runtime.threads import run_together
 from wardlake.schemas import ALERT, AUDIT, SENSOR
+from wardlake.sinks.events import arrival_order
 from wardlake.sinks.store import Store
-from wardlake.sinks.tables import arrival_order
 from wardlake.sources import lists, responses
 from wardlake.triage import alerts, sensor, traffic
 from wardlake.triage.journal import Journal, alert_notices, live_log_lines
@@ -72,7 +72,7 @@ def store_alerts(
 
 def merge_alerts(store: Store, feed: DataFrame, journal: Journal | None = None) -> None:
     """Store the alert feed's new attacks and weak-password findings, and reject what is neither."""
-    attacks = alerts.attack_alerts(feed, store.credentials.ever_stored())
+    attacks = alerts.attack_alerts(feed, store.credentials.known())
     run_together(
         store.spark,
         lambda: store_alerts(store, feed, attacks, alerts.weak_password_alerts(feed), journal),
@@ -129,7 +129,7 @@ def merge_requests(
 
 def merge_polls(store: Store, feeds: Mapping[str, DataFrame]) -> None:
     """Store the three feeds' attacks, attackers' requests and weak passwords, in that order."""
-    known_weak = store.credentials.ever_stored()
+    known_weak = store.credentials.known()
     merge_attacks(store, feeds[ALERT], known_weak)
     attackers = alerts.active_attackers(alerts.attack_alerts(feeds[ALERT], known_weak))
     merge_requests(store, feeds[AUDIT], attackers)

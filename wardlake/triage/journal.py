@@ -1,16 +1,22 @@
 """What the operator sees while events are ingested: notices and live access logs."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import lines
+from wardlake.runtime import files
+from wardlake.runtime.session import column_types, empty_table
 from wardlake.schemas import ARRIVAL_ORDER
 from wardlake.sinks.batches import write_once
 from wardlake.sinks.text import write_source_logs
 
+_MESSAGES = "table_name STRING, event_id STRING, message STRING"
+_TABLE = "_by_event/messages"
+
 
 def alert_notices(attacks: DataFrame, findings: DataFrame, *, reveal: bool = False) -> DataFrame:
     """Return (kind, event_id, notice) for new attack alerts and new weak-password alerts."""
@@ -32,19 +38,37 @@ class Journal:
     """The folders ``notices/batch=<id>`` and ``live_logs/batch=<id>`` under ``path``.
 
     Each is written once, before its events are stored. A batch that is retried after a stop thus
-    neither repeats a line nor misses the events that its first attempt had already stored.
+    neither repeats a line nor misses the events that its first attempt had already stored. With
+    ``keeps_messages``, each folder also holds its texts as a hidden table, by event.
     """
 
     path: str
     batch_id: int
     reveal: bool = False
+    keeps_messages: bool = False
+
+    def _write(self, name: str, as_text: Callable[[str], None], messages: DataFrame) -> None:
+        def write(folder: str) -> None:
+            as_text(folder)
+            if self.keeps_messages:
+                messages.toDF(*column_types(_MESSAGES)).write.parquet(f"{folder}/{_TABLE}")
+
+        write_once(messages.sparkSession, f"{self.path}/{name}", self.batch_id, write)
 
     def write_notices(self, notices: DataFrame) -> None:
         """Write the batch's :func:`alert_notices`."""
+        table_name = F.when(F.col("kind") == "attack", "attacks").otherwise("credentials")
         as_text = notices.select("notice").write.text
-        write_once(notices.sparkSession, f"{self.path}/notices", self.batch_id, as_text)
+        self._write("notices", as_text, notices.select(table_name, "event_id", "notice"))
 
     def write_live_logs(self, log: DataFrame) -> None:
         """Write the batch's :func:`live_log_lines` per source, in arrival order."""
         by_source = partial(write_source_logs, log, ARRIVAL_ORDER)
-        write_once(log.sparkSession, f"{self.path}/live_logs", self.batch_id, by_source)
+        self._write("live_logs", by_source, log.select(F.lit("requests"), "event_id", "log_line"))
+
+    def messages(self, spark: SparkSession) -> DataFrame:
+        """Return table_name, event_id and message of what all batches have kept."""
+        tables = files.matching(spark, f"{self.path}/{{notices,live_logs}}/batch=*/{_TABLE}")
+        if not tables:
+            return empty_table(spark, _MESSAGES)
+        return spark.read.schema(_MESSAGES).parquet(*tables)
