@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.addresses import is_external
 from wardlake.functions.text import ascii_lower, or_blank
+from wardlake.functions.times import parse_time
 from wardlake.functions.web import percent_decode, uri_path
+from wardlake.operators.joins import lookup_join
 from wardlake.operators.networks import exclude_allowlisted
 from wardlake.schemas import ARRIVAL_ORDER
 from wardlake.triage.ingest import first_arrivals
-from wardlake.triage.traffic import in_collected_direction
+from wardlake.triage.traffic import is_visit
 
 # Path traversal, script injection and two forms of SQL injection.
 COMMON_INDICATORS = ("../", "<script", "union select", "' or '")
@@ -54,9 +56,7 @@ def unalerted_scanners(
     Each audit event counts once, as it first arrived.
     """
     is_missing = F.col("status_code") == "404"
-    records = audit.where(
-        F.col("event_id").isNotNull() & in_collected_direction() & is_external("src_ip")
-    ).select(
+    records = audit.where(is_visit() & is_external("src_ip")).select(
         "event_id",
         *ARRIVAL_ORDER,
         "src_ip",
@@ -75,3 +75,46 @@ def unalerted_scanners(
         .join(alerted.select("src_ip").distinct(), "src_ip", "left_anti")
     )
     return exclude_allowlisted(scanners, allowlist)
+
+
+def exclusive_paths(audit: DataFrame, attacks: DataFrame) -> DataFrame:
+    """Find the paths that a server delivered to sources of ``attacks``, but to no other outsider.
+
+    Each audit event counts once, as it first arrived. Paths are compared as they were asked for.
+    """
+    is_served = F.col("status_code").rlike(r"\A2[0-9]{2}\z") & F.col("dst_ip").isNotNull()
+    records = audit.where(is_visit() & is_external("src_ip")).select(
+        "event_id",
+        *ARRIVAL_ORDER,
+        "src_ip",
+        "dst_ip",
+        F.when(is_served, uri_path("uri")).alias("url_path"),
+        (F.col("http_method") == "POST").alias("is_post"),
+        parse_time("event_time").alias("event_time"),
+    )
+    per_source = (
+        first_arrivals(records)
+        .dropna(subset=["url_path"])
+        .groupBy("dst_ip", "url_path", "src_ip")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if("is_post").alias("posts"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        )
+    )
+    attackers = attacks.select("src_ip", F.lit(True).alias("is_attacker")).distinct()
+    return (
+        lookup_join(per_source, attackers, ["src_ip"], "left")
+        .groupBy("dst_ip", "url_path")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.count("*").alias("attackers"),
+            F.sum("posts").alias("posts"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.every(F.isnotnull("is_attacker")).alias("is_exclusive"),
+        )
+        .where("is_exclusive")
+        .drop("is_exclusive")
+    )

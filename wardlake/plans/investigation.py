@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.analytics import attackers, estimates, evidence, exposure, hunting, infrastructure
 from wardlake.operators.keys import stack
+from wardlake.reports.firewall import subnet_collateral
 from wardlake.schemas import ALERT, AUDIT, SENSOR
 from wardlake.sources.dataset import Dataset
+from wardlake.triage.alerts import looks_like_attack
+from wardlake.triage.traffic import is_visit
 
 
 def attacker_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +78,22 @@ def unalerted_scanners(
     return hunting.unalerted_scanners(audit, alerted, data.allowlist(), min_missing_paths)
 
 
+def paths_served_only_to_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what attackers found: pages served to them alone, such as backups or web shells."""
+    data = Dataset(spark, data_dir)
+    alerted = data.feed(ALERT).where(looks_like_attack())
+    attacks = stack(rows.select("src_ip") for rows in (data.attacks(), alerted))
+    return hunting.exclusive_paths(data.feed(AUDIT), attacks)
+
+
+def subnet_ban_collateral(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before banning /24 networks, count the further attackers and harmless visitors in each."""
+    data = Dataset(spark, data_dir)
+    alerted = data.feed(ALERT).where(looks_like_attack())
+    visits = data.feed(AUDIT).where(is_visit())
+    return subnet_collateral(data.attacks(), alerted, visits, data.allowlist())
+
+
 def approx_heavy_paths(
     spark: SparkSession, data_dir: str, *, min_share: float = estimates.HEAVY_PATH_SHARE
 ) -> DataFrame:

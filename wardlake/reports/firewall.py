@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import addresses
 from wardlake.functions.columns import once
+from wardlake.operators.joins import salted_join
 from wardlake.operators.keys import stack
-from wardlake.operators.networks import cidr_cover, exclude_allowlisted, flag_allowlisted
+from wardlake.operators.networks import (
+    cidr_cover,
+    covering_entries,
+    exclude_allowlisted,
+    flag_allowlisted,
+)
 from wardlake.operators.time_range import ALL_TIME, TimeRange
 from wardlake.reports.sources import distinct_sources
+from wardlake.runtime.scratch import materialize
 
 SUBNET_PREFIX = 24
 
@@ -31,6 +38,68 @@ def subnet_blocklist(attacks: DataFrame, period: TimeRange = ALL_TIME) -> DataFr
     )
 
 
+def _with_subnet(rows: DataFrame) -> DataFrame:
+    """Keep the rows with a valid source, and add its ``number`` and its network's ``start``."""
+    numbered = rows.withColumn("number", once(addresses.address_number("src_ip")))
+    start = addresses.network_start("number", F.lit(SUBNET_PREFIX))
+    return numbered.dropna(subset=["number"]).withColumn("start", start)
+
+
+def _trusted_per_subnet(subnets: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """Count the addresses of /24 networks that the allowlist covers, each once."""
+    is_wide = F.col("prefix_len") <= SUBNET_PREFIX
+    whole = covering_entries(subnets.select("start"), F.col("start"), allowlist.where(is_wide))
+    partly = (
+        allowlist.where(~is_wide)
+        .select(F.explode(F.sequence("first_number", "last_number")).alias("number"))
+        .groupBy(addresses.network_start("number", F.lit(SUBNET_PREFIX)).alias("start"))
+        .agg(F.count_distinct("number").alias("trusted"))
+    )
+    either = partly.union(whole.select("start", addresses.network_size(F.lit(SUBNET_PREFIX))))
+    return either.groupBy("start").agg(F.max("trusted").alias("trusted_addresses"))
+
+
+def subnet_collateral(
+    attacks: DataFrame, new_attacks: DataFrame, visits: DataFrame, allowlist: DataFrame
+) -> DataFrame:
+    """Show whom else a ban of each stored attacker's /24 network would stop.
+
+    These are further attackers, bystanders (sources of ``visits`` that never attacked) and trusted
+    addresses, seen or not. Addresses compare by number, and an event that came twice counts once.
+    """
+    known = distinct_sources(attacks).withColumn("is_known", F.lit(True))
+    subnets = materialize(
+        _with_subnet(stack([known, distinct_sources(new_attacks)]))
+        .groupBy("start")
+        .agg(
+            F.size(F.collect_set(F.when(F.col("is_known"), F.col("number")))).alias("known"),
+            F.collect_set("number").alias("attackers"),
+        )
+        .where(F.col("known") > 0)
+    )
+    bystanders = (
+        salted_join(_with_subnet(visits.select("src_ip", "event_id")), subnets, ["start"])
+        .where(~F.array_contains("attackers", F.col("number")))
+        .groupBy("start")
+        .agg(
+            F.count_distinct("number").alias("bystanders"),
+            F.count_distinct("event_id").alias("bystander_requests"),
+        )
+    )
+    harmed = ["bystanders", "bystander_requests", "trusted_addresses"]
+    return (
+        subnets.join(bystanders, "start", "left")
+        .join(_trusted_per_subnet(subnets, allowlist), "start", "left")
+        .fillna(0, harmed)
+        .select(
+            addresses.cidr("start", F.lit(SUBNET_PREFIX)).alias("network"),
+            F.col("known").cast("bigint").alias("known_attackers"),
+            (F.size("attackers") - F.col("known")).cast("bigint").alias("new_attackers"),
+            *harmed,
+        )
+    )
+
+
 def allowlisted_attackers(attacks: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Flag the attackers that lie in a trusted network, with the narrowest entry that says so."""
     return flag_allowlisted(attacks_per_source(attacks), allowlist)

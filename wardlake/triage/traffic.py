@@ -24,10 +24,14 @@ def in_collected_direction() -> Column:
     return direction.isNull() | (direction == COLLECTED_DIRECTION)
 
 
+def is_visit() -> Column:
+    """Tell whether an audit record has an id and the flow code that is collected."""
+    return F.col("event_id").isNotNull() & in_collected_direction()
+
+
 def is_loggable() -> Column:
     """Tell whether an audit record belongs in the request log if its source is an attacker."""
-    has_id = F.col("event_id").isNotNull()
-    return has_id & in_collected_direction() & F.col("http_method").isin(*LOGGED_METHODS)
+    return is_visit() & F.col("http_method").isin(*LOGGED_METHODS)
 
 
 def attacker_traffic(audit: DataFrame, attackers: DataFrame) -> DataFrame:
