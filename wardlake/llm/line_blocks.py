@@ -1,7 +1,7 @@
-"""Blocks of candidates for the line dedup, as rows (block, id).
+"""Blocks of candidates for the line dedup, as rows (block, id, n_words).
 
-The lines (id, words) are a written table, numbered as it lies, with each word as a 32-bit hash.
-Three filters make blocks, all by the pigeonhole principle:
+The lines (id, n_words, words) are a written table, numbered as it lies, with each word as a 32-bit
+hash. Three filters make blocks, all by the pigeonhole principle:
 
 - A line's SimHash is cut into blocks of bits, of which fingerprints that differ in fewer bits than
   there are blocks have one in common. This finds close copies.
@@ -23,7 +23,7 @@ from wardlake.llm.corpus import stage
 from wardlake.llm.hashing import mix
 from wardlake.llm.ragged import bounds_of, ranges
 from wardlake.llm.simhash import Ballot, count_terms
-from wardlake.llm.small_sets import from_bytes, key_neighbourhoods, overlap_neighbourhoods
+from wardlake.llm.small_sets import from_bytes, small_set_neighbourhoods
 
 _FINGERPRINT_PARTS = 4
 _LEAST_BLOCK_BITS = 32
@@ -53,13 +53,6 @@ def _simhash_keys(blocks: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.nda
     return mix(keys.ravel()), blocks * np.arange(len(rows) + 1)
 
 
-def simhash_blocks(lines: DataFrame, count: int) -> DataFrame:
-    """Put those of ``count`` lines in a block whose SimHashes have a block of bits in common."""
-    blocks = 64 * _FINGERPRINT_PARTS // max(_LEAST_BLOCK_BITS, count.bit_length() + _SPARE_BITS)
-    placed = key_neighbourhoods(lines, partial(_simhash_keys, blocks), count * blocks)
-    return placed.toDF("block", "id")
-
-
 def _phrases(width: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Hash each line's phrases. Blanks stand around it, so that every word is in ``width``."""
     words, bounds = words_of(rows)
@@ -85,18 +78,23 @@ def _in_common(width: int, edits_per_word: Fraction) -> Column:
     return (left + width - 1).alias("overlap")
 
 
-def phrase_blocks(
-    lines: DataFrame, wanted: DataFrame, count: int, words: int, edits_per_word: Fraction
-) -> DataFrame:
-    """Put any two similar ones of the ``wanted`` lines (id, n_words) in a block.
+def candidate_blocks(lines: DataFrame, edits_per_word: Fraction, exact: bool) -> DataFrame:
+    """Put those lines in a block whose SimHashes share a block of bits.
 
-    There are at most ``count`` lines, with so many ``words`` in all.
+    If ``exact``, any two similar ones share a block as well.
     """
+    count, words = lines.agg(F.count("*"), F.sum("n_words")).fillna(0).first()
+    blocks = 64 * _FINGERPRINT_PARTS // max(_LEAST_BLOCK_BITS, count.bit_length() + _SPARE_BITS)
     width = max((n for n in range(2, _PHRASE_WORDS + 1) if n * edits_per_word < 1), default=1)
-    overlaps = wanted.select("id", _in_common(width, edits_per_word))
-    total = words + count * (width - 1)
-    placed = overlap_neighbourhoods(lines, partial(_phrases, width), overlaps, count, total)
-    return placed.toDF("block", "id")
+    placed = small_set_neighbourhoods(
+        lines.select("id", "words"),
+        lines.select("id", "n_words", _in_common(width, edits_per_word)),
+        count,
+        total=count * blocks + (words + count * (width - 1) if exact else 0),
+        keys_of=partial(_simhash_keys, blocks),
+        elements_of=partial(_phrases, width) if exact else None,
+    )
+    return placed.select(F.col("leader").alias("block"), "id", "n_words")
 
 
 def _words_in_block(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -112,8 +110,7 @@ def split_by_rare_words(crowds: DataFrame, lines: DataFrame, edits_per_word: Fra
     numbers = {"line": F.col("id"), "id": F.monotonically_increasing_id()}
     seats = stage(crowds.join(lines, "id").withColumns(numbers))
     sets = seats.select("id", "block", "words")
-    overlaps = seats.select("id", _in_common(1, edits_per_word))
-    sizes = seats.agg(F.count("*"), F.sum("n_words")).first()
-    placed = overlap_neighbourhoods(sets, _words_in_block, overlaps, *sizes).distinct()
-    moved = placed.join(seats, "id").select(F.bitwise_not("leader"), "line", "n_words")
-    return moved.toDF("block", "id", "n_words")
+    wanted = seats.select("id", "line", "n_words", _in_common(1, edits_per_word))
+    count, total = seats.agg(F.count("*"), F.sum("n_words")).first()
+    placed = small_set_neighbourhoods(sets, wanted, count, total, _words_in_block)
+    return placed.select(F.bitwise_not("leader"), "line", "n_words").toDF("block", "id", "n_words")

@@ -14,20 +14,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Batches, Columns, map_batches, text_chunks
 from wardlake.llm.corpus import beside, distinct_documents, stage, staged, texts_of
 from wardlake.llm.edit_distance import are_within
 from wardlake.llm.hashing import count_sketches, mix, parity_bitmaps
-from wardlake.llm.line_blocks import phrase_blocks, simhash_blocks, split_by_rare_words, words_of
+from wardlake.llm.line_blocks import candidate_blocks, split_by_rare_words, words_of
 from wardlake.llm.ragged import bounds_of, ranges, run_bounds, sums
 from wardlake.llm.simhash import differing_bits
 from wardlake.llm.small_sets import to_bytes
 from wardlake.llm.tiles import TILE_BYTES, SweptBlocks, items_per_tile
 from wardlake.llm.words import normal_words
-from wardlake.operators.joins import lookup_join, salted_join
+from wardlake.operators.joins import SkewedRows, lookup_join, salted_join
+from wardlake.operators.keys import stack
 
 MIN_SIMILARITY = 0.8
 
@@ -72,8 +73,8 @@ def _hash_lines(chunk: pa.RecordBatch, seen: set[int]) -> Columns:
 def _hashed_lines(texts: DataFrame) -> DataFrame:
     """Return the id, place and identity of every line with a letter or digit.
 
-    Unless its task has seen it before, a line also has the hashes of its ``words``, so that no
-    later step needs the texts.
+    One line of each identity ``is_variant``, and has the hashes of its ``words``, so that no later
+    step needs the texts. Only one copy per task competes for that; the others are spread evenly.
     """
 
     def hash_all(batches: Batches) -> Iterator[Columns]:
@@ -81,7 +82,14 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
 
     identity = "digest BIGINT, second_digest BIGINT"
     schema = f"doc_id BIGINT, line_no INT, n_words INT, {identity}, words BINARY"
-    return map_batches(texts, hash_all, schema).withColumn("id", F.monotonically_increasing_id())
+    salt = F.when(F.isnull("words"), F.hash("doc_id", "line_no"))
+    rank = F.row_number().over(Window.partitionBy(*_IDENTITY, salt).orderBy("doc_id", "line_no"))
+    return (
+        map_batches(texts, hash_all, schema)
+        .withColumn("is_variant", F.isnotnull("words") & (rank == 1))
+        .withColumn("words", F.when(F.col("is_variant"), F.col("words")))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
 
 
 class _EditMatcher:
@@ -113,27 +121,16 @@ class _EditMatcher:
 
 
 @staged
-def _candidates(lines: DataFrame, variants: DataFrame, edits: Fraction, exact: bool) -> DataFrame:
-    """Return block, id and n_words of the variants that share a block, and the block's size."""
-    count, words = lines.agg(F.count("*"), F.sum("n_words")).fillna(0).first()
-    hashed = lines.select("id", "words").dropna()
-    blocks = stage(simhash_blocks(hashed, count))
-    if exact:
-        blocks = blocks.union(phrase_blocks(hashed, variants, count, words, edits))
-    members = stage(blocks.distinct().join(variants.select("id", "n_words"), "id"))
-    shared = members.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return lookup_join(members, shared, ["block"])
-
-
-@staged
-def _groups(members: DataFrame, lines: DataFrame, edits: Fraction, tile_bytes: int) -> DataFrame:
+def _groups(members: DataFrame, variants: DataFrame, edits: Fraction, tile_bytes: int) -> DataFrame:
     """Return (id, group_id) for the candidates within so many ``edits`` per word of another."""
-    ids = members.select("id").distinct().hint("shuffle_hash")
-    items = stage(lines.select("id", "words").dropna().join(ids, "id", "left_semi"))
-    is_crowded = F.col("size") > items_per_tile(tile_bytes)
-    if not members.where(is_crowded).isEmpty():
-        split = split_by_rare_words(members.where(is_crowded), items, edits)
-        members = stage(split.union(members.where(~is_crowded).select(split.columns)))
+    ids = members.select("id").hint("shuffle_hash")
+    items = stage(variants.select("id", "words").join(ids, "id", "left_semi"))
+    sizes = members.groupBy("block").count()
+    crowded = stage(sizes.where(F.col("count") > items_per_tile(tile_bytes)))
+    if not crowded.isEmpty():
+        seats = SkewedRows(members, ["block"])
+        split = split_by_rare_words(seats.join(crowded, "left_semi"), items, edits)
+        members = stage(split.union(seats.join(crowded, "left_anti")))
     weighed = members.select("block", "id", (4 * F.col("n_words").cast("bigint")).alias("weight"))
     return SweptBlocks(weighed, items, partial(_EditMatcher, edits), tile_bytes).groups()
 
@@ -146,24 +143,24 @@ def _repeated_lines(
         raise ValueError("the least similarity must be above 0 and at most 1")
     edits = 1 - Fraction(min_similarity).limit_denominator()
     lines = stage(_hashed_lines(texts))
-    variants = stage(
-        lines.groupBy(*_IDENTITY, "n_words").agg(
-            F.min("id").alias("id"), F.count("*").alias("occurrences")
-        )
-    )
-    groups = _groups(_candidates(lines, variants, edits, exact), lines, edits, tile_bytes)
+    variants = lines.where("is_variant")
+    groups = _groups(stage(candidate_blocks(variants, edits, exact)), variants, edits, tile_bytes)
 
+    # A group is named by its id, or by its identity if it is only the copies of one variant.
+    group = ["group_id", "group_tag"]
+    names = F.coalesce("linked", "digest"), F.nvl2("linked", F.lit(0), "second_digest")
     repeated = (
-        variants.join(groups, "id", "left")
-        .where((F.col("occurrences") > 1) | F.col("group_id").isNotNull())
-        .select(*_IDENTITY, F.coalesce("group_id", "id").alias("group_id"))
+        stack([variants.join(groups, "id"), lines.where("NOT is_variant")])
+        .groupBy(*_IDENTITY)
+        .agg(F.max("group_id").alias("linked"))
+        .select(*_IDENTITY, *names)
+        .toDF(*_IDENTITY, *group)
     )
     places = lines.select("doc_id", "line_no", *_IDENTITY)
     grouped = stage(salted_join(places, repeated, _IDENTITY).drop(*_IDENTITY))
     place = F.struct("doc_id", "line_no")
-    firsts = grouped.groupBy("group_id").agg(F.min(place).alias("kept"))
     return (
-        salted_join(grouped, firsts, ["group_id"])
+        lookup_join(grouped, grouped.groupBy(group).agg(F.min(place).alias("kept")), group)
         .where(place != F.col("kept"))
         .select("doc_id", "line_no", "kept.doc_id", "kept.line_no")
         .toDF("doc_id", "line_no", "kept_doc_id", "kept_line_no")

@@ -3,9 +3,13 @@
 Small sets seldom have two elements in a bucket, so their ids would outweigh the elements. They must
 therefore be numbered as they lie, by ``monotonically_increasing_id``. An id then travels as a
 one-byte step from the last, both to the buckets and back to its *home*, a range of ids.
+
+Beside its elements, a set can have *keys*, of which a single shared one makes neighbours. They are
+counted in the same shuffle, marked by their lowest bit.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -36,12 +40,11 @@ _HOLDING_BYTES_PER_CHUNK = 1 << 23
 _CLASSES_PER_DOUBLING = 4
 _CODE_MASK = 0x7FFFFFFF
 _JUMP = 255
-_SEATS = "leader BIGINT, id BIGINT"
 _IDS = "steps BINARY, jumps BINARY"
 
 
 class _Shared(NamedTuple):
-    """The holdings whose element has other holders: its class of frequency, and their leader."""
+    """The holdings that others share, with their class of frequency (0 for a key) and leader."""
 
     ids: np.ndarray
     frequencies: np.ndarray
@@ -85,12 +88,13 @@ def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return placed >> 32, placed & 0xFFFFFFFF
 
 
-def _holdings(sets_of: SetsOf, batches: Batches) -> Batches:
-    for batch in batches:
-        for part in text_slices(batch["words"]):
-            elements, bounds = sets_of(batch[part])
-            ids = np.repeat(batch["id"][part].to_numpy(), np.diff(bounds))
-            yield pa.record_batch({"element": elements, "id": ids})
+def _holdings(elements_of: SetsOf | None, keys_of: SetsOf | None, batches: Batches) -> Batches:
+    for rows in (batch[part] for batch in batches for part in text_slices(batch["words"])):
+        for is_key, sets_of in enumerate([elements_of, keys_of]):
+            if sets_of:
+                elements, bounds = sets_of(rows)
+                ids = np.repeat(rows["id"].to_numpy(), np.diff(bounds))
+                yield pa.record_batch({"element": elements & -2 | is_key, "id": ids})
 
 
 def _pack(holdings: pa.RecordBatch, hot: pd.DataFrame, buckets: int) -> Columns:
@@ -118,16 +122,17 @@ def _shared_holdings(bucket: pa.RecordBatch, hot: pd.DataFrame) -> _Shared:
     codes, ids = codes[is_shared], _from_steps(bucket)[order[is_shared]]
     bounds = run_bounds(codes)
     holders, leaders = np.diff(bounds), np.minimum.reduceat(ids, bounds[:-1])
-    hot_rows = ~codes[bounds[:-1]][codes[bounds[:-1]] < 0]
+    hot_rows, is_key = ~codes[bounds[:-1]][codes[bounds[:-1]] < 0], codes[bounds[:-1]] & 1
+    is_key[: len(hot_rows)] = hot.index.to_numpy(np.int64)[hot_rows] & 1
     holders[: len(hot_rows)] = hot["holders"].to_numpy()[hot_rows]
     leaders[: len(hot_rows)] = hot["leader"].to_numpy()[hot_rows]
-    frequencies = (_CLASSES_PER_DOUBLING * np.log2(holders)).astype(np.uint8)
+    frequencies = np.where(is_key, 0, _CLASSES_PER_DOUBLING * np.log2(holders)).astype(np.uint8)
     return _Shared(ids, *(np.repeat(values, np.diff(bounds)) for values in (frequencies, leaders)))
 
 
 def _map_shared(
     sets: DataFrame,
-    sets_of: SetsOf,
+    holdings_in: Callable[[Batches], Batches],
     total: int,
     compute: Callable[[_Shared], Columns],
     schema: str,
@@ -135,10 +140,10 @@ def _map_shared(
     """Count the holders of all elements, bucket by bucket, and pass the shared ones on."""
 
     def holdings_of(sample: DataFrame) -> DataFrame:
-        return sample.mapInArrow(lambda rows: _holdings(sets_of, rows), "element BIGINT, id BIGINT")
+        return sample.mapInArrow(holdings_in, "element BIGINT, id BIGINT")
 
     def pack(batches: Batches) -> Iterator[Columns]:
-        chunks = gathered(_holdings(sets_of, batches), _HOLDING_BYTES_PER_CHUNK)
+        chunks = gathered(holdings_in(batches), _HOLDING_BYTES_PER_CHUNK)
         return (_pack(holdings, hot.value, buckets) for holdings in chunks)
 
     def count(batches: Batches) -> Iterator[Columns]:
@@ -155,49 +160,47 @@ def _map_shared(
     return map_batches(packed.repartition("bucket").sortWithinPartitions("bucket"), count, schema)
 
 
-def key_neighbourhoods(sets: DataFrame, keys_of: SetsOf, total: int) -> DataFrame:
-    """Return (leader, id) such that any two of the rows (id, words) with an equal key share one.
+def _seats(shared: pa.RecordBatch, first_id: int, overlaps: np.ndarray) -> list[np.ndarray]:
+    """Return the distinct holders and leaders that a home's holdings give.
 
-    The rows have ``total`` keys together. A row can come more than once under a leader.
+    A set meets the leaders of its keys, and of its elements but for the ``overlap`` - 1 most
+    frequent ones. Sets are known by their ids less ``first_id``, and are unwanted without overlap.
     """
+    holders = _from_steps(shared) - first_id
+    frequencies = from_bytes(shared["frequencies"], np.uint8)[0]
+    leaders = from_bytes(shared["leaders"], np.int64)[0]
+    is_wanted, is_key = overlaps[holders] > 0, frequencies == 0
 
-    def seats(shared: _Shared) -> Columns:
-        return {"leader": shared.leaders, "id": shared.ids}
-
-    return _map_shared(sets, keys_of, total, seats, _SEATS)
-
-
-def _early_leaders(ids_per_home: int, shared: pa.Table, wanted: pa.Table) -> pa.Table:
-    """Return the leaders of each set's elements, but for its ``overlap`` - 1 most frequent ones."""
-    if not len(shared):
-        return pa.table(dict.fromkeys(["leader", "id"], np.empty(0, np.int64)))
-    rows = pa.concat_batches(shared.to_batches())
-    first_id = ids_per_home * rows["home"][0].as_py()
-    holders = _from_steps(rows) - first_id
-    overlaps = np.full(ids_per_home, len(holders) + 1)
-    for own in wanted.to_batches():
-        overlaps[_from_steps(own) - first_id] = from_bytes(own["overlaps"], np.int32)[0]
-    frequencies = from_bytes(rows["frequencies"], np.uint8)[0]
-    leaders = from_bytes(rows["leaders"], np.int64)[0]
-
-    counts = np.bincount(holders, minlength=len(overlaps))
+    counts = np.bincount(holders[is_wanted & ~is_key], minlength=len(overlaps))
     counts[counts < overlaps] = 0
-    order = np.flatnonzero(counts[holders])
+    order = np.flatnonzero((counts > 0)[holders] & ~is_key)
     order = order[np.lexsort((leaders[order], holders[order] << 8 | frequencies[order]))]
     early = order[ranges(0, counts) <= np.repeat(counts - overlaps, counts)]
     early = early[run_bounds(holders[early], leaders[early])[:-1]]
-    return pa.table({"leader": leaders[early], "id": holders[early] + first_id})
+
+    seated = np.append(early, np.flatnonzero(is_wanted & is_key))
+    seated = seated[np.lexsort((leaders[seated], holders[seated]))]
+    seated = seated[run_bounds(holders[seated], leaders[seated])[:-1]]
+    return [holders[seated], leaders[seated]]
 
 
-def overlap_neighbourhoods(
-    sets: DataFrame, sets_of: SetsOf, wanted: DataFrame, count: int, total: int
+def small_set_neighbourhoods(
+    sets: DataFrame,
+    wanted: DataFrame,
+    count: int,
+    total: int,
+    elements_of: SetsOf | None = None,
+    keys_of: SetsOf | None = None,
 ) -> DataFrame:
-    """Return (leader, id) for the ``wanted`` ones (id, overlap) of the rows (id, words).
+    """Give the ``wanted`` ones of the sets (id, words) a row for each ``leader`` that they meet.
 
-    Two of them share a leader if they have at least the ``overlap`` of each in common. A row can
-    come more than once under a leader. There are ``count`` ids with ``total`` elements together.
+    Two of them share a leader if they have a key in common, or at least the ``overlap`` of each in
+    elements. Further columns of ``wanted`` hold whole numbers, and come back. There are
+    ``count`` sets, with ``total`` elements and keys together.
     """
     ids_per_home = _ELEMENTS_PER_HOME * count // max(total, 1) + 1
+    facts = [name for name in wanted.columns if name != "id"]
+    columns = ["leader", "id", *facts]
 
     def send_home(ids: np.ndarray, **values: np.ndarray) -> Columns:
         order = np.argsort(ids)
@@ -206,13 +209,26 @@ def overlap_neighbourhoods(
         packed = {name: to_bytes(column[order], bounds) for name, column in values.items()}
         return {"home": homes[bounds[:-1]], **packed, **_to_steps(ids[order], bounds)}
 
-    def send_overlaps(batches: Batches) -> Iterator[Columns]:
+    def send_facts(batches: Batches) -> Iterator[Columns]:
         for rows in batches:
-            overlaps = rows["overlap"].to_numpy().astype(np.int32)
-            yield send_home(rows["id"].to_numpy(), overlaps=overlaps)
-
-    schema = f"home BIGINT, frequencies BINARY, leaders BINARY, {_IDS}"
-    shared = _map_shared(sets, sets_of, total, lambda found: send_home(**found._asdict()), schema)
-    housed = map_batches(wanted, send_overlaps, f"home BIGINT, overlaps BINARY, {_IDS}")
-    homes = shared.groupBy("home").cogroup(housed.groupBy("home"))
-    return homes.applyInArrow(lambda held, own: _early_leaders(ids_per_home, held, own), _SEATS)
+            values = {name: rows[name].to_numpy().astype(np.int64) for name in facts}
+            yield send_home(rows["id"].to_numpy(), **values)
+
+    def seat(held: pa.Table, known: pa.Table) -> pa.Table:
+        if not (len(held) and len(known)):
+            return pa.table(dict.fromkeys(columns, np.empty(0, np.int64)))
+        shared, own = (pa.concat_batches(rows.to_batches()) for rows in (held, known))
+        first_id = ids_per_home * own["home"][0].as_py()
+        table = np.zeros((len(facts), ids_per_home), np.int64)
+        table[:, _from_steps(own) - first_id] = [from_bytes(own[f], np.int64)[0] for f in facts]
+        holders, leaders = _seats(shared, first_id, table[facts.index("overlap")])
+        return pa.table([leaders, holders + first_id, *table[:, holders]], columns)
+
+    def at_home(names: Sequence[str]) -> str:
+        return ", ".join(["home BIGINT", *(f"{name} BINARY" for name in names), _IDS])
+
+    holdings_in, layout = partial(_holdings, elements_of, keys_of), at_home(_Shared._fields[1:])
+    held = _map_shared(sets, holdings_in, total, lambda found: send_home(**found._asdict()), layout)
+    known = map_batches(wanted, send_facts, at_home(facts))
+    homes = held.groupBy("home").cogroup(known.groupBy("home"))
+    return homes.applyInArrow(seat, ", ".join(f"{name} BIGINT" for name in columns))
