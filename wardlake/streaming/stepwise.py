@@ -21,6 +21,8 @@ from wardlake.streaming.job import StreamJob, tagged
 
 STEP_BYTES = 1 << 36
 
+# However many polls a backlog has, the driver sees only this many stretches of them per step.
+_STRETCHES_PER_STEP = 16
 _BATCH = "batch="
 _CUT = "cut-"
 _DONE = "done-"
@@ -64,9 +66,17 @@ class StepwiseJob(StreamJob):
             .groupBy("poll")
             .agg(F.sum("file.file_size").alias("size"))
         )
-        placed = with_offsets(ends, ["poll"], F.col("size"), "before")
-        steps = placed.groupBy(F.floor(F.col("before") / self._step_bytes)).agg(F.max("poll"))
-        return sorted(last_poll for _, last_poll in steps.collect())[:-1]
+        stretches = (
+            with_offsets(ends, ["poll"], F.col("size"), "before")
+            .groupBy(F.floor(F.col("before") * _STRETCHES_PER_STEP / self._step_bytes))
+            .agg(F.max("poll"), F.sum("size"))
+        )
+        cuts, held = [], 0
+        for _, poll, size in sorted(stretches.collect())[:-1]:
+            held += size
+            if held >= self._step_bytes:
+                cuts, held = [*cuts, poll], 0
+        return cuts
 
     def _plan_backlog(self, batch_id: int, records: Mapping[str, DataFrame]) -> None:
         """Fix a large batch's cuts once, so that a retry takes the same steps."""
