@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.corpus import WORD, beside, distinct_documents, stage, staged, texts_of
-from wardlake.operators.joins import salted_join
+from wardlake.operators.joins import lookup_join, salted_join
 from wardlake.operators.ordering import with_offsets
 
 MAX_COPIES = 3
@@ -94,6 +94,17 @@ def _with_tilts(sources: DataFrame, histogram: DataFrame, max_copies: int) -> Da
     raise ArithmeticError("the rates of the mix did not converge")
 
 
+def _filling_the_room(offered: DataFrame) -> DataFrame:
+    """Give ``extra`` copies by priority while at least half of one fits its source's ``room``.
+
+    All sources are sorted as one, in ranges, so that a large one is spread over many tasks.
+    """
+    queued = with_offsets(offered, ["origin", "priority", "doc_id"], F.col("size"), "before")
+    starts = queued.groupBy("origin").agg(F.min("before").alias("start"))
+    fits = F.col("before") - F.col("start") + F.col("size") / 2 <= F.col("room")
+    return lookup_join(queued, starts, ["origin"]).select(*offered.columns, fits.alias("extra"))
+
+
 def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
     """Turn rates into whole ``copies`` by Pareto sampling (Rosén, 1997).
 
@@ -123,9 +134,8 @@ def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
     placed = salted_join(drawn, last_steps, ["origin"], "left")
     last_step = F.coalesce("last_step", F.lit(math.inf))
     in_last_step = F.col("step").eqNullSafe(last_step)
-    reached = F.sum(size).over(source.orderBy("priority", "doc_id"))
     decided = placed.where(~in_last_step).withColumn("extra", F.col("step") < last_step)
-    close = placed.where(in_last_step).withColumn("extra", reached - size / 2 <= F.col("room"))
+    close = _filling_the_room(stage(placed.where(in_last_step)))
     copies = whole + F.when(F.col("extra"), 1).otherwise(0)
     return decided.union(close).withColumn("copies", copies.cast("int"))
 
@@ -145,7 +155,8 @@ def plan_mix(
     The sources divide ``share`` of all words by ``weights`` (source, weight). A target stops at
     ``max_copies`` times its source's size, and the excess goes to the others by weight. A source's
     taken words miss its target by at most half of one document. The result depends only on the
-    rows and ``seed``.
+    rows and ``seed``. In the rounding, documents of equal priority go by doc_id, and one whose
+    further copy would leave its source exactly as far from the target gets that copy.
 
     Null is a source like any other. A source with a target of 0, as for a missing weight, gives
     nothing; elsewhere a document without words is taken once. Because a long document moves more
