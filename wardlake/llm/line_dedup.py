@@ -29,6 +29,7 @@ from wardlake.llm.tiles import TILE_BYTES, SweptBlocks, items_per_tile
 from wardlake.llm.words import normal_words
 from wardlake.operators.joins import SkewedRows, lookup_join, salted_join
 from wardlake.operators.keys import stack
+from wardlake.runtime.scratch import scratch_folder
 
 MIN_SIMILARITY = 0.8
 
@@ -37,6 +38,8 @@ _IDENTITY = ("digest", "second_digest")
 # A bitmap of a line's words is quick to compare. Long and repetitive lines need the counters.
 _BITMAP_WIDTH = 2
 _COUNTERS = 256
+# Neither a dictionary nor a codec shrinks hashes.
+_FOR_HASHES = {"compression": "none", "parquet.enable.dictionary": False}
 _REMEMBERED_LINES = 1 << 20
 _WORDS_MATCHED_AT_ONCE = 1 << 20
 
@@ -71,7 +74,7 @@ def _hash_lines(chunk: pa.RecordBatch, seen: set[int]) -> Columns:
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Return the id, place and identity of every line with a letter or digit.
+    """Write down the id, place and identity of every line with a letter or digit.
 
     One line of each identity ``is_variant``, and has the hashes of its ``words``, so that no later
     step needs the texts. Only one copy per task competes for that; the others are spread evenly.
@@ -84,12 +87,14 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     schema = f"doc_id BIGINT, line_no INT, n_words INT, {identity}, words BINARY"
     salt = F.when(F.isnull("words"), F.hash("doc_id", "line_no"))
     rank = F.row_number().over(Window.partitionBy(*_IDENTITY, salt).orderBy("doc_id", "line_no"))
-    return (
+    lines = (
         map_batches(texts, hash_all, schema)
         .withColumn("is_variant", F.isnotnull("words") & (rank == 1))
         .withColumn("words", F.when(F.col("is_variant"), F.col("words")))
         .withColumn("id", F.monotonically_increasing_id())
     )
+    path = scratch_folder(texts.sparkSession, lines.write.options(**_FOR_HASHES).parquet)
+    return texts.sparkSession.read.schema(lines.schema).parquet(path)
 
 
 class _EditMatcher:
@@ -142,17 +147,18 @@ def _repeated_lines(
     if not 0 < min_similarity <= 1:
         raise ValueError("the least similarity must be above 0 and at most 1")
     edits = 1 - Fraction(min_similarity).limit_denominator()
-    lines = stage(_hashed_lines(texts))
+    lines = _hashed_lines(texts)
     variants = lines.where("is_variant")
     groups = _groups(stage(candidate_blocks(variants, edits, exact)), variants, edits, tile_bytes)
 
+    linked = variants.join(groups.hint("shuffle_hash"), "id")
     # A group is named by its id, or by its identity if it is only the copies of one variant.
     group = ["group_id", "group_tag"]
-    names = F.coalesce("linked", "digest"), F.nvl2("linked", F.lit(0), "second_digest")
+    names = F.coalesce("group_id", "digest"), F.nvl2("group_id", F.lit(0), "second_digest")
     repeated = (
-        stack([variants.join(groups, "id"), lines.where("NOT is_variant")])
+        stack([linked, lines.where("NOT is_variant")])
         .groupBy(*_IDENTITY)
-        .agg(F.max("group_id").alias("linked"))
+        .agg(F.max("group_id").alias("group_id"))
         .select(*_IDENTITY, *names)
         .toDF(*_IDENTITY, *group)
     )

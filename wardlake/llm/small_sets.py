@@ -36,6 +36,7 @@ SetsOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 _ELEMENTS_PER_BUCKET = 1 << 18
 _ELEMENTS_PER_HOME = 1 << 20
+_ELEMENTS_PER_LIGHT_TASK = 1 << 24
 _HOLDING_BYTES_PER_CHUNK = 1 << 23
 _CLASSES_PER_DOUBLING = 4
 _CODE_MASK = 0x7FFFFFFF
@@ -130,6 +131,11 @@ def _shared_holdings(bucket: pa.RecordBatch, hot: pd.DataFrame) -> _Shared:
     return _Shared(ids, *(np.repeat(values, np.diff(bounds)) for values in (frequencies, leaders)))
 
 
+def _in_light_tasks(sets: DataFrame, total: int) -> DataFrame:
+    """Merge the tasks of a step that does so little per set that starting Python outweighs it."""
+    return sets.coalesce(total // _ELEMENTS_PER_LIGHT_TASK + 1)
+
+
 def _map_shared(
     sets: DataFrame,
     holdings_in: Callable[[Batches], Batches],
@@ -154,7 +160,7 @@ def _map_shared(
     buckets = total // _ELEMENTS_PER_BUCKET + 1
     found = pd.DataFrame(columns=["holders", "leader"], dtype=np.int64)
     if total > _ELEMENTS_PER_HOME:
-        found = hot_elements(sets, holdings_of, _ELEMENTS_PER_BUCKET)
+        found = hot_elements(_in_light_tasks(sets, total), holdings_of, _ELEMENTS_PER_BUCKET)
     hot = sets.sparkSession.sparkContext.broadcast(found)
     packed = map_batches(sets, pack, f"bucket INT, codes BINARY, {_IDS}")
     return map_batches(packed.repartition("bucket").sortWithinPartitions("bucket"), count, schema)
@@ -229,6 +235,6 @@ def small_set_neighbourhoods(
 
     holdings_in, layout = partial(_holdings, elements_of, keys_of), at_home(_Shared._fields[1:])
     held = _map_shared(sets, holdings_in, total, lambda found: send_home(**found._asdict()), layout)
-    known = map_batches(wanted, send_facts, at_home(facts))
+    known = map_batches(_in_light_tasks(wanted, total), send_facts, at_home(facts))
     homes = held.groupBy("home").cogroup(known.groupBy("home"))
     return homes.applyInArrow(seat, ", ".join(f"{name} BIGINT" for name in columns))
