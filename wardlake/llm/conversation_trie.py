@@ -80,72 +80,67 @@ def with_depth(turns: DataFrame, ties: Sequence[str] = ("role", "text")) -> Data
     return _running_sums(turns, ["turn", *ties], depth=F.lit(1))
 
 
-def _digests_in_order(turns: DataFrame) -> DataFrame:
-    """Return conv_id, depth, digest and n_bytes. Only texts that tie for a place are sorted."""
-    # Two hashes, since the turns of a large corpus would collide in one.
-    digest = F.struct(F.xxhash64("role", "text"), F.xxhash64(F.lit(1), "text", "role"))
-    facts = "conv_id", "turn", digest.alias("digest"), F.octet_length("text").alias("n_bytes")
-    digests = stage(turns.select(*facts))
-    place = F.struct("conv_id", "turn").alias("place")
-    contents = digests.groupBy(place).agg(F.count_distinct("digest").alias("contents"))
-    ties = stage(contents.where(F.col("contents") > 1))
-    if ties.isEmpty():
-        return with_depth(digests, ties=())
-    tied_text = F.when(F.col("contents") > 1, F.struct("role", "text")).alias("tied_text")
-    marked = lookup_join(turns.select("*", place), ties, ["place"], "left")
-    return with_depth(stage(marked.select(*facts, tied_text)), ties=["tied_text"])
+def _sizes(digests: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Return each conversation's ``n_turns``, and whether different turns tie for a place in it."""
+    content = F.xxhash64("digest")
+    places = digests.groupBy("conv_id", "turn").agg(
+        F.count("*").alias("n_turns"), (F.min(content) != F.max(content)).alias("has_ties")
+    )
+    if conversations is not None:
+        places = places.union(conversations.select("conv_id", F.lit(None), F.lit(0), F.lit(False)))
+    totals = F.sum("n_turns").alias("n_turns"), F.bool_or("has_ties").alias("has_ties")
+    return places.dropna(subset=["conv_id"]).groupBy("conv_id").agg(*totals)
 
 
 def _key_sum(turns: Column) -> Column:
     return F.aggregate(turns, F.lit(0).cast(_KEY), lambda key, turn: key + turn["key"])
 
 
+def _keyed(depth: Column, digest: Column, n_bytes: Column) -> Column:
+    """Give a turn a 96-bit key from its content and depth. A prefix's is the sum of its turns'."""
+    key = F.xxhash64(depth, digest).cast(_KEY) * (1 << 32) + F.hash(depth, digest)
+    return F.struct(depth.alias("depth"), key.alias("key"), n_bytes.alias("n_bytes"))
+
+
 @staged
 def _blocks(turns: DataFrame, conversations: DataFrame | None, block_turns: int) -> DataFrame:
     """Return each conversation's blocks: their ``turns``, and the keys before and after them.
 
-    A turn's key is a 96-bit hash of its content and depth, and a prefix's is the sum of its turns'.
-    The root counts as a textless turn at depth 0, in a block of its own.
+    Texts are hashed where they lie, and shuffled only if they are needed to break a tie. The root
+    counts as a textless turn at depth 0, in a block of its own.
     """
-    numbered = stage(_digests_in_order(turns).select("conv_id", "depth", "digest", "n_bytes"))
-    roots = numbered.where(F.col("depth") == 1).select("conv_id")
-    if conversations is not None:
-        roots = roots.union(conversations.select("conv_id").dropna()).distinct()
-    rooted = stack([numbered, roots.withColumns({"depth": F.lit(0), "n_bytes": F.lit(0)})])
-
-    key = F.xxhash64("depth", "digest").cast(_KEY) * (1 << 32) + F.hash("depth", "digest")
-    turn = F.struct("depth", key.alias("key"), "n_bytes")
-    block_no = F.floor((F.col("depth") - 1) / block_turns).alias("block_no")
-    gathered = rooted.groupBy("conv_id", block_no).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
+    # Two hashes, since the turns of a large corpus would collide in one.
+    digest = F.struct(F.xxhash64("role", "text"), F.xxhash64(F.lit(1), "text", "role"))
+    facts = "conv_id", "turn", digest.alias("digest"), F.octet_length("text").alias("n_bytes")
+    digests, ties = stage(turns.select(*facts)), []
+    sizes = stage(_sizes(digests, conversations))
+    if not (tied := sizes.where("has_ties")).isEmpty():
+        said = F.when(F.col("has_ties"), F.struct("role", "text")).alias("said")
+        marked = lookup_join(turns, stage(tied), ["conv_id"], "left")
+        digests, ties = stage(marked.select(*facts, said)), ["said"]
+
+    turn = _keyed(F.col("depth"), F.col("digest"), F.col("n_bytes"))
+    gathered = stage(
+        with_depth(digests, ties)
+        .groupBy("conv_id", F.ceil(F.col("depth") / block_turns).alias("block_no"))
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), (-F.count("*")).alias("to_come"))
     )
-    lengths = rooted.groupBy("conv_id").agg(F.max(block_no).alias("last_block_no"))
+    root = F.array(_keyed(F.lit(0), F.lit(None), F.lit(0)))
+    rooted = gathered.union(sizes.select("conv_id", F.lit(0), root, "n_turns"))
     own_key = _key_sum(F.col("turns"))
-    return (
-        _running_sums(gathered, ["block_no"], key=own_key)
-        .join(lengths, "conv_id")
-        .withColumn("entry", F.col("key") - own_key)
-        .withColumn("is_last", F.col("block_no") == F.col("last_block_no"))
-        .drop("last_block_no")
-    )
-
-
-@staged
-def _distinct_blocks(blocks: DataFrame) -> DataFrame:
-    """Merge the blocks that end the same prefix, and tell which of them have siblings."""
-    members = stage(
-        blocks.groupBy("block_no", "entry", "key").agg(
-            F.min("conv_id").alias("conv_id"),
-            F.count("*").alias("n_convs"),
-            F.count_if("is_last").alias("n_ends"),
-        )
-    )
-    forks = members.groupBy("block_no", "entry").count().where(F.col("count") > 1)
-    return (
-        lookup_join(members, forks, ["block_no", "entry"], "left")
-        .withColumn("has_siblings", F.col("count").isNotNull())
-        .join(blocks.select("conv_id", "block_no", "turns"), ["conv_id", "block_no"])
-        .drop("count")
+    summed = _running_sums(rooted, ["block_no"], key=own_key, to_come=F.col("to_come"))
+    ends = {"entry": F.col("key") - own_key, "is_last": F.col("to_come") == 0}
+    return summed.withColumns(ends).drop("to_come")
+
+
+def _distinct(blocks: DataFrame, *others: Column) -> DataFrame:
+    """Merge the blocks that end the same prefix, under the least of their conversations."""
+    return blocks.groupBy("key", "entry", "block_no").agg(
+        F.min("conv_id").alias("conv_id"),
+        F.count("*").alias("n_convs"),
+        F.count_if("is_last").alias("n_ends"),
+        F.first("turns").alias("turns"),
+        *others,
     )
 
 
@@ -168,23 +163,29 @@ def _ends_at(depth: Column) -> Column:
     return F.when(depth == F.element_at("turns", -1)["depth"], F.col("n_ends")).otherwise(0)
 
 
-def _owned(distinct: DataFrame) -> DataFrame:
+@staged
+def _owned(blocks: DataFrame) -> DataFrame:
     """Return per conversation and block the ``owned`` nodes, and what each adds to a subtree."""
+    distinct = stage(_distinct(blocks))
+    forks = distinct.groupBy("entry").count().where(F.col("count") > 1)
+    marked = lookup_join(distinct, forks, ["entry"], "left")
+    distinct = stage(marked.withColumn("is_alone", F.isnull("count")))
+
     depth, n_convs = F.col("depth"), F.col("n_convs")
     chain = F.transform(
         "turns", lambda turn: _own_totals(turn.depth, turn.n_bytes, _ends_at(turn.depth) == n_convs)
     )
-    whole = distinct.where("NOT has_siblings").select("conv_id", "block_no", chain.alias("owned"))
+    whole = distinct.where("is_alone").withColumn("owned", chain)
     node = _own_totals(depth, F.col("n_bytes"), F.col("n_ends") == n_convs)
     refined = (
-        _opened(distinct.where("has_siblings"))
+        _opened(distinct.where("NOT is_alone"))
         .withColumn("n_ends", _ends_at(depth))
         .groupBy("block_no", "depth", "key", "n_bytes")
         .agg(F.min("conv_id").alias("conv_id"), *(F.sum(n).alias(n) for n in ("n_convs", "n_ends")))
         .groupBy("conv_id", "block_no")
         .agg(F.collect_list(node).alias("owned"))
     )
-    return whole.unionByName(refined)
+    return stack([whole.select(*refined.columns, "is_alone"), refined])
 
 
 def _owned_sum(total: str, from_depth: Column | int = 0) -> Column:
@@ -192,28 +193,23 @@ def _owned_sum(total: str, from_depth: Column | int = 0) -> Column:
     return F.aggregate(deeper[total], F.lit(0).cast("bigint"), lambda so_far, term: so_far + term)
 
 
-def _with_subtrees(blocks: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Add to each distinct block its ``owned`` nodes, and the totals and children ``below`` it."""
-    owned = stage(_owned(distinct))
-    paths = blocks.select("conv_id", "block_no", "key")
-    shares = paths.join(owned, ["conv_id", "block_no"], "left").withColumns(
-        {f"own_{total}": F.coalesce(_owned_sum(total), F.lit(0)) for total in _TOTALS}
-    )
-    backwards = shares.drop("owned").withColumn("backwards", -F.col("block_no"))
-    tails = _running_sums(backwards, ["backwards"], **{t: F.col(f"own_{t}") for t in _TOTALS})
-    deeper = tails.select("key", *((F.col(t) - F.col(f"own_{t}")).alias(t) for t in _TOTALS))
-    # Whoever owns all of a block owns its first node, a child of the prefix before it.
-    children = (
-        distinct.join(owned, ["conv_id", "block_no"])
-        .where(F.size("owned") == F.size("turns"))
-        .select(F.col("entry").alias("key"), F.lit(1).alias("n_children"))
+@staged
+def _with_subtrees(blocks: DataFrame) -> DataFrame:
+    """Return the distinct blocks with their ``owned`` nodes, and the totals ``below`` them."""
+    shares = blocks.join(_owned(blocks), ["conv_id", "block_no"], "left").withColumns(
+        {"owned": F.coalesce("owned", F.array()), "backwards": -F.col("block_no")}
     )
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*_TOTALS, "n_children"))
-    below = stack([deeper, children]).groupBy("key").agg(F.struct(*sums).alias("below"))
-    return (
-        distinct.join(owned, ["conv_id", "block_no"], "left")
-        .withColumn("owned", F.coalesce("owned", F.array()))
-        .join(below, "key")
+    own = {total: _owned_sum(total) for total in _TOTALS}
+    own["n_shared"] = F.size("turns") - F.size("owned")
+    tails = _running_sums(stage(shares), ["backwards"], **own)
+    deeper = {name: F.col(name) - term for name, term in own.items()}
+    # A member that goes on, and owns all the rest of its path, owns one of the children.
+    children = F.count_if(~F.col("is_last") & (deeper["n_shared"] == 0)).alias("n_children")
+    return _distinct(
+        tails,
+        F.min_by("owned", "conv_id").alias("owned"),
+        (F.count("is_alone") == 0).alias("has_siblings"),
+        F.struct(children, *(F.sum(deeper[name]).alias(name) for name in _TOTALS)).alias("below"),
     )
 
 
@@ -261,7 +257,7 @@ def build_trie(
     if block_turns < 1:
         raise ValueError("a block needs at least one turn")
     blocks = _blocks(plain_turns(turns), conversations, block_turns)
-    nodes = stage(_nodes(stage(_with_subtrees(blocks, _distinct_blocks(blocks)))))
+    nodes = stage(_nodes(_with_subtrees(blocks)))
     names = nodes.where("n_ends > 0").select("key", F.col("conv_id").alias("node_conv_id"), "depth")
     ends = lookup_join(blocks.where("is_last").select("key", "conv_id"), names, ["key"])
     counts = "n_convs", "n_ends", "n_children", "n_bytes", *_TOTALS
