@@ -87,8 +87,9 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     schema = f"doc_id BIGINT, line_no INT, n_words INT, {identity}, words BINARY"
     salt = F.when(F.isnull("words"), F.hash("doc_id", "line_no"))
     rank = F.row_number().over(Window.partitionBy(*_IDENTITY, salt).orderBy("doc_id", "line_no"))
+    # In a fixed order, a task that is run again picks the same copies and sends them the same way.
     lines = (
-        map_batches(texts, hash_all, schema)
+        map_batches(texts.sortWithinPartitions("doc_id"), hash_all, schema)
         .withColumn("is_variant", F.isnotnull("words") & (rank == 1))
         .withColumn("words", F.when(F.col("is_variant"), F.col("words")))
         .withColumn("id", F.monotonically_increasing_id())
