@@ -40,6 +40,8 @@ _ELEMENTS_PER_LIGHT_TASK = 1 << 24
 _HOLDING_BYTES_PER_CHUNK = 1 << 23
 _CLASSES_PER_DOUBLING = 4
 _CODE_MASK = 0x7FFFFFFF
+# Testing these bits first spares nearly all elements the search among the hot ones.
+_SIEVE_MASK = 0xFFFF
 _JUMP = 255
 _IDS = "steps BINARY, jumps BINARY"
 
@@ -106,13 +108,15 @@ def _pack(holdings: pa.RecordBatch, hot: pd.DataFrame, buckets: int) -> Columns:
     """
     elements, ids = holdings["element"].to_numpy(), holdings["id"].to_numpy()
     codes, lots = elements.astype(np.int32) & _CODE_MASK, elements >> 32
-    if len(hot):
-        hot_row = hot.index.get_indexer(elements)
-        is_hot = np.flatnonzero(hot_row >= 0)
-        codes[is_hot], lots[is_hot] = ~hot_row[is_hot], mix(elements[is_hot] + ids[is_hot])
-    in_order, order = _sorted((lots & _CODE_MASK) * buckets >> 31)
-    bounds = run_bounds(in_order)
-    packed = {"bucket": in_order[bounds[:-1]], "codes": to_bytes(codes[order], bounds)}
+    sieve = np.bincount(hot.index.to_numpy(np.int64) & _SIEVE_MASK, minlength=_SIEVE_MASK + 1) > 0
+    suspects = np.flatnonzero(sieve.take(elements & _SIEVE_MASK))
+    hot_rows = hot.index.get_indexer(elements[suspects])
+    places = suspects[hot_rows >= 0]
+    codes[places], lots[places] = ~hot_rows[hot_rows >= 0], mix(elements[places] + ids[places])
+    drawn = ((lots & _CODE_MASK) * buckets >> 31).astype(np.min_scalar_type(buckets))
+    order = drawn.argsort(kind="stable")
+    bounds = run_bounds(drawn[order])
+    packed = {"bucket": drawn[order[bounds[:-1]]], "codes": to_bytes(codes[order], bounds)}
     return packed | _to_steps(ids[order], bounds)
 
 
