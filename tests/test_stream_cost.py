@@ -4,13 +4,16 @@ import json
 import os
 import shutil
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.tables import alert, assert_rows, audit_record, tuples, write_table
+from tests.support.tables import alert, assert_rows, audit_record, run_duckdb, tuples, write_table
 from tests.support.work import files_listed_by, rows_read_by
 from wardlake.functions.times import DAY
+from wardlake.plans import streams
+from wardlake.plans.cross_check import duckdb_sql
 from wardlake.schemas import ALERT, AUDIT, FEEDS, RAW_RESPONSES, SENSOR
 from wardlake.sinks.store import Store
 from wardlake.sources import responses
@@ -136,6 +139,26 @@ def test_a_step_knows_the_weak_passwords_without_opening_them(spark, tmp_path):
     assert_rows(Store(spark, job.path).attacks.read().select("event_id"), [("w1",), ("new",)])
 
 
+@pytest.mark.parametrize(
+    "backfill",
+    [
+        streams.triage_polling_run,
+        streams.triage_sensor_run,
+        streams.stream_unpack_responses,
+        streams.stream_rolling_attackers,
+        streams.stream_correlate_requests,
+        streams.stream_ban_periods,
+        streams.stream_attacker_upsert,
+        streams.stream_banned_source_hits,
+    ],
+)
+def test_following_numbers_changes_no_result(spark, awkward_dir, tmp_path, monkeypatch, backfill):
+    monkeypatch.setattr(streams, "Landing", partial(Landing, numbered=True))
+    result = backfill(spark, awkward_dir, deliveries=2, output=str(tmp_path))
+    assert_rows(result, tuples(run_duckdb(awkward_dir, duckdb_sql(backfill.__name__))))
+    assert not (tmp_path / "checkpoint/sources").exists()
+
+
 @pytest.fixture
 def job(spark, tmp_path):
     return DedupeAlertsJob(Landing(spark, str(tmp_path), numbered=True), str(tmp_path))
