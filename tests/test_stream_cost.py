@@ -14,6 +14,7 @@ from tests.support.work import files_listed_by, rows_read_by
 from wardlake.functions.times import DAY
 from wardlake.plans import streams
 from wardlake.plans.cross_check import duckdb_sql
+from wardlake.runtime import files
 from wardlake.schemas import ALERT, AUDIT, FEEDS, RAW_RESPONSES, SENSOR
 from wardlake.sinks.store import Store
 from wardlake.sources import responses
@@ -217,3 +218,27 @@ def test_a_numbered_landing_refuses_what_it_would_get_wrong(job, spark, tmp_path
     DedupeAlertsJob(Landing(spark, job.path), f"{tmp_path}/other").catch_up()
     with pytest.raises(ValueError, match="another kind of landing"):
         DedupeAlertsJob(job.landing, f"{tmp_path}/other").catch_up()
+
+
+def test_a_batch_looks_at_no_plan_of_an_earlier_backlog(spark, tmp_path, monkeypatch):
+    landing, steps, listed, names_in = Landing(spark, str(tmp_path)), [], [], files.names_in
+
+    def noting(session, folder):
+        listed.append(folder)
+        return names_in(session, folder)
+
+    def plans_listed_by_next_backlog():
+        for number in (len(steps), len(steps) + 1):
+            land(landing, ALERT, number, alert(str(number), f"10:{number:02}"))
+        listed.clear()
+        TriageJob(landing, landing.path, step_bytes=1).catch_up()
+        return [folder.rpartition("/")[2] for folder in listed if "checkpoint/backlogs" in folder]
+
+    monkeypatch.setattr(files, "names_in", noting)
+    monkeypatch.setattr(TriageJob, "step", lambda job, polls, step_no: steps.append(step_no))
+    plans_listed_by_next_backlog()
+    assert [plans_listed_by_next_backlog() for _ in range(2)] == [["batch=1"], ["batch=2"]]
+    # A checkpoint without the count still goes on with the right number.
+    shutil.rmtree(tmp_path / "checkpoint/steps")
+    plans_listed_by_next_backlog()
+    assert steps == list(range(8))

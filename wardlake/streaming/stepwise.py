@@ -18,6 +18,7 @@ from wardlake.runtime import files
 from wardlake.runtime.scratch import scratch_scope
 from wardlake.sources.landing import Landing
 from wardlake.streaming.job import StreamJob, tagged
+from wardlake.streaming.progress import Counters
 
 STEP_BYTES = 1 << 36
 
@@ -47,6 +48,7 @@ class StepwiseJob(StreamJob):
         super().__init__(landing, path)
         self._step_bytes = step_bytes
         self._backlogs = f"{self.checkpoint}/backlogs"
+        self._taken = Counters(self.spark, f"{self.checkpoint}/steps")
 
     @abstractmethod
     def step(self, polls: Mapping[str, DataFrame], step_no: int) -> None:
@@ -86,6 +88,16 @@ class StepwiseJob(StreamJob):
                 for cut in self._find_cuts(records):
                     files.make_folder(self.spark, f"{plan.path}/{_CUT}{cut}")
 
+    def _cuts(self, plan: str) -> list[int]:
+        return list(files.numbered_folders(self.spark, plan, _CUT))
+
+    def _first_step(self, batch_id: int) -> int:
+        """Take the count that the last batch left. Only if it left none are all plans added up."""
+        if taken := self._taken.after(batch_id - 1):
+            return taken["steps"]
+        plans = files.numbered_folders(self.spark, self._backlogs, _BATCH)
+        return batch_id + sum(len(self._cuts(plan)) for n, plan in plans.items() if n < batch_id)
+
     def _read(self, landed: list[Row]) -> dict[str, DataFrame]:
         return {
             feed: self.landing.read_files(feed, [file.path for file in landed if file.feed == feed])
@@ -99,11 +111,11 @@ class StepwiseJob(StreamJob):
         if sum(file.length for file in landed) > self._step_bytes:
             self._plan_backlog(batch_id, {file.feed: records[file.feed] for file in landed})
 
-        plans = files.numbered_folders(self.spark, self._backlogs, _BATCH)
-        cuts = {n: files.numbered_folders(self.spark, plan, _CUT) for n, plan in plans.items()}
-        first_step = batch_id + sum(len(own) for n, own in cuts.items() if n < batch_id)
-        for step_no, span in enumerate(pairwise([None, *cuts.get(batch_id, []), None]), first_step):
-            done = f"{plans[batch_id]}/{_DONE}{step_no}" if batch_id in plans else None
+        plan, first_step = f"{self._backlogs}/{_BATCH}{batch_id}", self._first_step(batch_id)
+        cuts = self._cuts(plan)
+        self._taken.fix(batch_id, lambda: {"steps": first_step + len(cuts) + 1})
+        for step_no, span in enumerate(pairwise([None, *cuts, None]), first_step):
+            done = f"{plan}/{_DONE}{step_no}" if cuts else None
             if done and files.exists(self.spark, done):
                 continue
             is_due = _polled_between(*span)
