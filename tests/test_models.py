@@ -301,4 +301,4 @@ def test_campaigns_keep_every_exact_link_and_agree_with_the_analysts(spark, samp
     cases = {ip: case for ip, case in zip(entries.src_ip, entries.case_id) if ip in found}
     filed, linked = pairs_in(cases), pairs_in({source: found[source] for source in cases})
     precision, recall = (len(filed & linked) / len(pairs) for pairs in (linked, filed))
-    assert precision >= 0.85 and recall >= 0.5
+    assert precision >= 0.85 and recall >= 0.58

@@ -16,6 +16,9 @@ Large crews can also overlap in hundreds of clues, none of which stands out. To
 attacker draws one clue per kind by weighted min-hashing, several times over, so that attackers with
 similar clues tend to draw the same. The number of draws follows from the recall that is asked for,
 and since every draw is another chance to agree by accident, the weight needed grows with it.
+
+Last, :mod:`wardlake.learning.campaign_growth` lets the campaigns take in the attackers and smaller
+campaigns that match them as a whole.
 """
 
 import itertools
@@ -30,6 +33,7 @@ from wardlake.analytics.infrastructure import domain_owners
 from wardlake.functions.addresses import address_number, network_start
 from wardlake.functions.times import HOUR, period_number, whole_seconds
 from wardlake.functions.web import url_path
+from wardlake.learning.campaign_growth import MIN_ODDS, likely_mergers
 from wardlake.operators.components import connected_components, link_members
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.keys import most_frequent, stack
@@ -166,6 +170,13 @@ def _telling_keys(draws: DataFrame, needed: float) -> DataFrame:
     return keyed.dropna().distinct()
 
 
+def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Give all members of the campaigns that links (a, b) connect the least of their ids."""
+    names = connected_components(links).withColumnRenamed("node", "campaign_id")
+    renamed = lookup_join(members, names, ["campaign_id"], "left")
+    return renamed.select("src_ip", F.coalesce("component", "campaign_id").alias("campaign_id"))
+
+
 def campaign_members(
     attacks: DataFrame,
     requests: DataFrame,
@@ -175,40 +186,42 @@ def campaign_members(
     recall: float = RECALL,
     chance_matches: float = CHANCE_MATCHES,
     *,
+    min_odds: float = MIN_ODDS,
     without_draws: bool = False,
 ) -> DataFrame:
     """Return each attacker's ``campaign_id`` and the kinds of ``evidence`` that link it.
 
     A campaign is named after its least address. An attacker without links is its own campaign.
-    The exact links are always made; ``without_draws`` makes no others.
+    The exact links are always made; ``without_draws`` makes no others, and grows no campaign.
+    ``min_odds`` is what a campaign needs to be taken into a larger one.
     """
     attackers = materialize(distinct_sources(attacks))
     count = max(attackers.count(), 1)
     clues = _clues(attacks, requests, domain_owners(attackers, pages, whois))
     clues = materialize(lookup_join(clues, attackers, ["src_ip"], "left_semi"))
-    clues = materialize(_shared_clues(clues, count))
+    shared = materialize(_shared_clues(clues, count))
     needed = math.log(count / chance_matches)
-    keys = _exact_keys(clues, needed)
+    keys = _exact_keys(shared, needed)
     if not without_draws:
         draws = draws_for(min_overlap, recall)
-        keys = keys.union(_telling_keys(_draws(clues, draws), needed + math.log(draws)))
+        keys = keys.union(_telling_keys(_draws(shared, draws), needed + math.log(draws)))
     keys = materialize(_shared_keys(materialize(keys)))
 
-    campaigns = connected_components(link_members(keys, "key", "src_ip"))
+    alone = attackers.withColumn("campaign_id", F.col("src_ip"))
+    members = materialize(_merged(alone, link_members(keys, "key", "src_ip")))
+    reasons = keys.select("src_ip", F.split("kinds", ",").alias("kinds"))
+    if not without_draws:
+        mergers = materialize(likely_mergers(clues, members, min_odds))
+        taken_in = lookup_join(members, mergers, ["campaign_id"])
+        reasons = reasons.union(taken_in.select(reasons.columns))
+        members = _merged(members, mergers.select("campaign_id", "into").toDF("a", "b"))
     evidence = (
-        keys.select("src_ip", F.explode(F.split("kinds", ",")).alias("kind"))
+        reasons.select("src_ip", F.explode("kinds").alias("kind"))
         .groupBy("src_ip")
         .agg(F.sort_array(F.collect_set("kind")).alias("evidence"))
     )
-    return (
-        attackers.join(campaigns.withColumnRenamed("node", "src_ip"), "src_ip", "left")
-        .join(evidence, "src_ip", "left")
-        .select(
-            "src_ip",
-            F.coalesce("component", "src_ip").alias("campaign_id"),
-            F.coalesce("evidence", F.array()).alias("evidence"),
-        )
-    )
+    explained = members.join(evidence, "src_ip", "left")
+    return explained.withColumn("evidence", F.coalesce("evidence", F.array()))
 
 
 def campaign_cases(attacks: DataFrame, members: DataFrame) -> DataFrame:

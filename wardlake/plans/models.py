@@ -50,6 +50,7 @@ def link_attack_campaigns(
     *,
     min_overlap: float = campaigns.MIN_OVERLAP,
     recall: float = campaigns.RECALL,
+    min_odds: float = campaigns.MIN_ODDS,
     without_draws: bool = False,
     output: str | None = None,
 ) -> DataFrame:
@@ -58,7 +59,7 @@ def link_attack_campaigns(
     attacks = data.attacks()
     clues = data.requests(), data.pages(), data.whois()
     members = campaigns.campaign_members(
-        attacks, *clues, min_overlap, recall, without_draws=without_draws
+        attacks, *clues, min_overlap, recall, min_odds=min_odds, without_draws=without_draws
     )
     store.campaign_members.replace(members)
     return campaigns.campaign_cases(attacks, store.campaign_members.read())
