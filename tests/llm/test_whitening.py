@@ -7,6 +7,7 @@ import pytest
 from tests.support.tables import assert_rows
 from wardlake.llm.qdwh import leading_eigenpairs, polar_factor
 from wardlake.llm.whitening import fit_whitening, identity_error, vector_moments, whiten
+from wardlake.llm.whitening_files import read_whitening, write_whitening
 
 SPECTRA = {
     "spread": np.linspace(-3, 5, 40),
@@ -113,3 +114,14 @@ def test_fewer_vectors_than_dimensions_give_as_many_components_as_they_span(spar
 def test_the_model_is_bounded_by_its_dimensions(spark):
     with pytest.raises(ValueError, match="3 dimensions"):
         fit_whitening(embeddings(spark, [[1.0, 2.0, 3.0]]), max_dimensions=2)
+
+
+@pytest.mark.parametrize("count", [0, 1, 50])
+def test_a_saved_model_comes_back_exactly(spark, tmp_path, count):
+    rows = embeddings(spark, np.random.default_rng(5).normal(size=(count, 7)))
+    model, path = fit_whitening(rows, components=4), str(tmp_path / "model")
+    write_whitening(spark, model, path)
+    loaded = read_whitening(spark, path)
+    for name, value in vars(model).items():
+        assert np.array_equal(getattr(loaded, name), value), name
+    assert identity_error(whiten(rows, loaded), loaded) < 1e-12
