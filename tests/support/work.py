@@ -7,18 +7,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
-def _rows_read_in(context: JavaObject, stage: int) -> int:
+def _counted_in(context: JavaObject, stage: int, metric: str) -> int:
     try:
-        return context.statusStore().lastStageAttempt(stage).inputRecords()
+        return getattr(context.statusStore().lastStageAttempt(stage), metric)()
     except Py4JJavaError as error:
-        # A long session forgets its skipped stages first, and those read nothing.
+        # A long session forgets its skipped stages first, and those did nothing.
         if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
             raise
         return 0
 
 
-def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
-    """Run an action, and return how many rows its tasks read from files."""
+def _counted_for(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     action()
@@ -26,7 +25,17 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     stages = range(first_stage, context.dagScheduler().nextStageId())
     # Stages that ran are forgotten oldest first, so none is missing while the first is known.
     assert spark.sparkContext.statusTracker().getStageInfo(first_stage), "too many stages to count"
-    return sum(_rows_read_in(context, stage) for stage in stages)
+    return sum(_counted_in(context, stage, metric) for stage in stages)
+
+
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return how many rows its tasks read from files."""
+    return _counted_for(spark, action, "inputRecords")
+
+
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return how many rows its tasks wrote to shuffles."""
+    return _counted_for(spark, action, "shuffleWriteRecords")
 
 
 def files_listed_by(spark: SparkSession, action: Callable[[], object]) -> int:

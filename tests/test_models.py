@@ -29,6 +29,7 @@ from tests.support.tables import (
     tuples,
     write_dataset,
 )
+from tests.support.work import rows_shuffled_by
 from wardlake.functions.addresses import address_number
 from wardlake.learning import anomalies, attacker_model, behaviour, forecast, templates
 from wardlake.plans import models
@@ -302,3 +303,24 @@ def test_campaigns_keep_every_exact_link_and_agree_with_the_analysts(spark, samp
     filed, linked = pairs_in(cases), pairs_in({source: found[source] for source in cases})
     precision, recall = (len(filed & linked) / len(pairs) for pairs in (linked, filed))
     assert precision >= 0.85 and recall >= 0.58
+
+
+@pytest.mark.parametrize("options", [{"without_draws": True}, {"min_overlap": 0.1}])
+def test_campaigns_shuffle_neither_a_scanners_combinations_nor_the_draws(spark, tmp_path, options):
+    width, scanner, helper = 500, "12.0.0.1", "12.0.0.2"
+    others = [f"11.{n // 250}.{n % 250}.1" for n in range(4 * width)]
+    attacks = [stored(None, src_ip=ip, dst_ip=None) for ip in (helper, *others)]
+    requests = [stored(None, src_ip=ip, url="/tool") for ip in (scanner, helper)]
+    # The scanner shares each of its many targets and paths with one other source.
+    for n in range(width):
+        attacks += [stored(None, src_ip=ip, dst_ip=f"host {n}") for ip in (scanner, others[n])]
+        requests += [stored(None, src_ip=ip, url=f"/{n}") for ip in (scanner, others[width + n])]
+    data = write_dataset(tmp_path / "in", stored_attacks=attacks, stored_requests=requests)
+
+    def link():
+        models.link_attack_campaigns(spark, data, output=str(tmp_path), **options)
+
+    assert rows_shuffled_by(spark, link) < width * width / 3
+    members = Store(spark, str(tmp_path)).campaign_members.read()
+    linked = members.where(F.size("evidence") > 0)
+    assert_rows(linked, [(ip, scanner, ("path", "subnet")) for ip in (scanner, helper)])

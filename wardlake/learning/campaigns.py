@@ -34,12 +34,15 @@ from wardlake.functions.addresses import address_number, network_start
 from wardlake.functions.times import HOUR, period_number, whole_seconds
 from wardlake.functions.web import url_path
 from wardlake.learning.campaign_growth import MIN_ODDS, likely_mergers
+from wardlake.learning.combinations import held_by_several, shared_combinations
 from wardlake.operators.components import connected_components, link_members
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.keys import most_frequent, stack
+from wardlake.operators.skew import find_hot_keys
 from wardlake.reports.firewall import SUBNET_PREFIX
 from wardlake.reports.sources import distinct_sources
 from wardlake.runtime.scratch import materialize
+from wardlake.runtime.session import shuffle_partitions
 
 CLUE_KINDS = ("timing", "subnet", "target", "path", "owner")
 # Attackers whose rare clues overlap this much in two kinds are to be linked with this probability.
@@ -52,6 +55,8 @@ CHANCE_MATCHES = 0.5
 # A trait counts as a kind of evidence only if it at least halves the field.
 _LEAST_GAIN = math.log(2)
 _HASH_RANGE = 2**52
+# A task holds this many draws of its sources in about 150 MB.
+_DRAWS_PER_TASK = 250_000
 
 
 def _clues(attacks: DataFrame, requests: DataFrame, owners: DataFrame) -> DataFrame:
@@ -79,53 +84,25 @@ def _shared_clues(clues: DataFrame, attackers: int) -> DataFrame:
         clues.groupBy("clue")
         .agg((F.count("*") - 1).alias("others"), holders)
         .where(F.col("others") > 0)
-        .select("clue", "holders", F.log(attackers / F.col("others")).alias("weight"))
+        .select("clue", "holders", "others", F.log(attackers / F.col("others")).alias("weight"))
     )
     return lookup_join(clues, weights, ["clue"])
 
 
 def _traits(clues: DataFrame) -> DataFrame:
-    """Return src_ip, kind, trait and gain: the strength of each trait that tells anything."""
+    """Return src_ip, kind, others, trait and gain: the strength of each telling trait."""
     activity = F.sum(F.col("count") * F.col("weight"))
     totals = clues.groupBy("src_ip", "kind").agg(activity.alias("total"))
-    traits = clues.groupBy("src_ip", "kind", "holders", "weight").agg(activity.alias("own"))
+    by_trait = clues.groupBy("src_ip", "kind", "holders", "others", "weight")
+    trait = F.xxhash64("kind", "holders")
     gain = F.col("weight") + F.log(F.col("own") / F.col("total"))
     return (
-        lookup_join(traits, totals, ["src_ip", "kind"])
-        .select("src_ip", "kind", F.xxhash64("kind", "holders").alias("trait"), gain.alias("gain"))
+        lookup_join(by_trait.agg(activity.alias("own")), totals, ["src_ip", "kind"])
+        .select("src_ip", "kind", "others", trait.alias("trait"), gain.alias("gain"))
         .where(F.col("gain") > _LEAST_GAIN)
     )
 
 
-def _shared_keys(keys: DataFrame) -> DataFrame:
-    shared = keys.groupBy("key").count().where(F.col("count") > 1)
-    return lookup_join(keys, shared, ["key"], "left_semi")
-
-
-def _exact_keys(clues: DataFrame, needed: float) -> DataFrame:
-    """Return a ``key`` for every combination of a source's traits that is strong enough.
-
-    Combinations grow by one kind at a time, and only those that another source has grow further.
-    """
-    traits, found = materialize(_traits(clues)), []
-    shared = traits.select("src_ip", "trait", "kind", "gain").toDF("src_ip", "key", "kinds", "sum")
-    for _ in CLUE_KINDS[1:]:
-        is_later = F.col("kind") > F.substring_index("kinds", ",", -1)
-        grown = lookup_join(shared, traits, ["src_ip"]).where(is_later)
-        found.append(
-            materialize(
-                grown.select(
-                    "src_ip",
-                    F.xxhash64("key", "trait").alias("key"),
-                    F.concat_ws(",", "kinds", "kind").alias("kinds"),
-                    (F.col("sum") + F.col("gain")).alias("sum"),
-                )
-            )
-        )
-        shared = _shared_keys(found[-1])
-    return stack(found).where(F.col("sum") >= needed).drop("sum")
-
-
 def draws_for(min_overlap: float, recall: float) -> int:
     """Return the draws after which attackers with this overlap have agreed on two kinds at once.
 
@@ -170,6 +147,21 @@ def _telling_keys(draws: DataFrame, needed: float) -> DataFrame:
     return keyed.dropna().distinct()
 
 
+def _drawn_keys(clues: DataFrame, attackers: int, draws: int, needed: float) -> DataFrame:
+    """Return src_ip, ``kinds`` and ``hub`` for each telling key that several sources drew.
+
+    A source's clues are gathered before they are multiplied by the draws, so no draw is shuffled.
+    Only the few sources with too many clues for one task draw wherever their clues lie.
+    """
+    clues = clues.select("src_ip", "kind", "clue", "count", "weight")
+    tasks = math.ceil(attackers * draws / _DRAWS_PER_TASK)
+    gathered = clues.repartition(max(tasks, shuffle_partitions(clues.sparkSession)), "src_ip")
+    hot = find_hot_keys(clues.select("src_ip"))
+    parts = [gathered.where(~hot.is_hot), clues.where(hot.is_hot)] if hot else [gathered]
+    keys = stack(_telling_keys(_draws(part, draws), needed) for part in parts)
+    return held_by_several(keys, "key").select("src_ip", "kinds", "hub")
+
+
 def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
     """Give all members of the campaigns that links (a, b) connect the least of their ids."""
     names = connected_components(links).withColumnRenamed("node", "campaign_id")
@@ -201,11 +193,12 @@ def campaign_members(
     clues = materialize(lookup_join(clues, attackers, ["src_ip"], "left_semi"))
     shared = materialize(_shared_clues(clues, count))
     needed = math.log(count / chance_matches)
-    keys = _exact_keys(shared, needed)
+    keys = shared_combinations(_traits(shared), sorted(CLUE_KINDS), needed)
     if not without_draws:
         draws = draws_for(min_overlap, recall)
-        keys = keys.union(_telling_keys(_draws(shared, draws), needed + math.log(draws)))
-    keys = materialize(_shared_keys(materialize(keys)))
+        keys = keys.union(_drawn_keys(shared, count, draws, needed + math.log(draws)))
+    # Keys with the same least holder make the same links, so one key stands for all of them.
+    keys = materialize(keys.withColumnRenamed("hub", "key").distinct())
 
     alone = attackers.withColumn("campaign_id", F.col("src_ip"))
     members = materialize(_merged(alone, link_members(keys, "key", "src_ip")))
