@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.tables import assert_rows, at, table, tuples
+from tests.support.work import rows_shuffled_by
 from wardlake.operators import ordering, timeline, walks
 from wardlake.operators.components import connected_components
 from wardlake.operators.joins import lookup_join, salted_join
@@ -125,6 +126,19 @@ def test_keys_are_found_even_if_they_form_too_many_ranges_to_list(large_spark):
     assert_rows(narrowed(stored, batch, ["key"]), tuples(batch))
 
 
+def test_a_batch_as_large_as_the_table_is_not_sorted_into_ranges(large_spark):
+    count = 50_000
+    stored, batch = (
+        large_spark.range(first, first + count).selectExpr("md5(string(id)) AS key")
+        for first in (0, 10)
+    )
+
+    def look_up():
+        assert unseen(batch, stored, ["key"], batch).count() == 10
+
+    assert rows_shuffled_by(large_spark, look_up) < 2.1 * count
+
+
 def test_offsets_and_sequence_numbers_run_through_all_tasks(large_spark):
     rows = large_spark.range(1000).repartition(5)
     offsets = ordering.with_offsets(rows, ["id"], F.col("id"), "before")

@@ -1,6 +1,7 @@
 """Reading, compacting and archiving the store date by date. All accounts here are made up."""
 
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from tests.support.tables import (
     text_of,
     write_dataset,
 )
-from tests.support.work import files_listed_by, rows_read_by
+from tests.support.work import files_listed_by, rows_read_by, rows_shuffled_by
 from wardlake.operators.time_range import TimeRange
 from wardlake.plans import ingest as jobs
 from wardlake.plans.exports import export_blocklist
@@ -201,3 +202,37 @@ def test_a_replay_announces_each_new_event_once(spark, tmp_path):
     again = jobs.replay_after_archive(spark, data, batch_id=1, output=str(tmp_path)).collect()
     assert set(again) == set(first) and len(again) == 3
     assert text_of(tmp_path / "notices/batch=1") == ""
+
+
+def test_a_replay_shuffles_no_history_to_archive_it_or_to_find_its_messages(spark, tmp_path):
+    count, session = 20_000, spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    history = [stored(at("09:00", -n % 3 - 3), src_ip=f"9.9.9.{n % 100}") for n in range(count)]
+    data = write_dataset(
+        tmp_path / "data",
+        stored_attacks=[*history, stored(at("09:00", 1), src_ip="9.9.9.7")],
+        alert_feed=[alert("new", days=2)],
+    )
+    jobs.compact_store(session, data, output=data)
+    Store(session, data).attacks.known()
+    found = []
+
+    def replay():
+        events = jobs.replay_after_archive(session, data, output=data)
+        found.extend((row.kept_in, row.is_new, bool(row.message)) for row in events.collect())
+
+    assert rows_shuffled_by(session, replay) < count / 10
+    assert Counter(found) == {
+        ("archive", False, False): count - count // 100,
+        ("live", False, False): count // 100 + 1,
+        ("live", True, True): 1,
+    }
+
+
+@pytest.mark.parametrize("said_to_stay", ["bc", "b", "abc"])
+def test_a_wrong_idea_of_what_stays_loses_and_doubles_nothing(spark, tmp_path, said_to_stay):
+    attacks = Store(spark, str(tmp_path)).attacks
+    attacks.import_history(arrivals(spark, a=0, b=0, c=None, d=None))
+    moved, others = (attacks.read().where(F.col("event_id").isin(*x)) for x in ("ad", said_to_stay))
+    attacks.move_to_archive(moved, others)
+    assert (ids(attacks.read()), ids(attacks.archive.read())) == ("bc", "ad")

@@ -18,6 +18,9 @@ _MAX_RANGES = 128
 _RANGE_WIDTHS = (1 << 30, 9, 7, 5, 3)
 # Broadcasting a key costs about as much as shuffling this many bytes of stored keys.
 _BROADCAST_COST_BYTES = 50
+# So does sorting a key into its ranges. Keys of fewer bytes than this are not worth counting first.
+_RANGE_COST_BYTES = 50
+_SMALL_BATCH_BYTES = 1 << 18
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -70,13 +73,21 @@ def _key_ranges(batch: DataFrame, key: str) -> tuple[Column, int]:
     return reduce(or_, tests, F.lit(False)), sum(row.rows for row in finest)
 
 
+def _outweighs(keys: DataFrame, stored: DataFrame) -> bool:
+    """Tell whether finding the ranges of these keys costs more than shuffling all ``stored``."""
+    if estimated_bytes(keys) < _SMALL_BATCH_BYTES:
+        return False
+    return keys.count() * _RANGE_COST_BYTES > estimated_bytes(stored)
+
+
 def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut a large table down, where it is read, to the rows whose key may occur in ``batch``.
 
     A join with a small batch then doesn't shuffle the whole table. The ranges that the batch's keys
     form skip the rest of a sorted table, and the keys' hashes are broadcast if they are few enough.
+    A batch that is not much smaller than the table leaves it whole.
     """
-    if fits_broadcast(stored):
+    if fits_broadcast(stored) or _outweighs(batch.select(*keys), stored):
         return stored
     is_in_range, count = _key_ranges(batch, keys[0])
     in_range = stored.where(is_in_range)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import day_label
-from wardlake.operators.joins import salted_join
+from wardlake.operators.joins import SkewedRows
 from wardlake.operators.keys import stack
 from wardlake.operators.time_range import TimeRange, in_utc
 from wardlake.plans.defaults import FEED_END, LAST_STORE_WEEK, STORE_END
@@ -212,8 +212,11 @@ def _archive(store: Store, cutoff: datetime) -> None:
     active = materialize(alerts.active_attackers(store.attacks.read().where(~is_old)))
 
     def move(table: EventTable) -> None:
-        old = table.read().where(is_old)
-        table.move_to_archive(salted_join(old, active, ["src_ip"], "left_anti"))
+        live = table.read()
+        old, recent = live.where(is_old), live.where(~is_old | F.isnull("event_time"))
+        by_source = SkewedRows(old, ["src_ip"])
+        staying = stack([recent, by_source.join(active, "left_semi")])
+        table.move_to_archive(by_source.join(active, "left_anti"), staying)
 
     run_together(store.spark, *(partial(move, store.tables()[name]) for name in History._fields))
 
@@ -233,6 +236,14 @@ def archive_old_events(
     return events.select("table_name", "event_id", "row_id", "src_ip", "event_time", "kept_in")
 
 
+def _with_messages(events: DataFrame, messages: DataFrame, key: list[str]) -> DataFrame:
+    """Add each event's message. The imported history is shuffled only if a message may be its."""
+    added, imported = events.where(_is_new()), events.where(~_is_new())
+    if messages.select(key).join(added, key, "left_anti").isEmpty():
+        return stack([added.join(messages, key, "left"), imported])
+    return events.join(messages, key, "left")
+
+
 def replay_after_archive(
     spark: SparkSession,
     data_dir: str,
@@ -256,7 +267,7 @@ def replay_after_archive(
     ingest.merge_alerts(store, feed, journal)
 
     key, events = ["table_name", "event_id"], store.events(*History._fields, with_archives=True)
-    announced = events.join(journal.messages(spark), key, "left")
+    announced = _with_messages(events, journal.messages(spark), key)
     return announced.select(*key, "src_ip", "event_time", "kept_in", _is_new(), "message")
 
 

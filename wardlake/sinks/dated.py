@@ -13,7 +13,8 @@ from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.operators.time_range import ALL_TIME, TimeRange
 from wardlake.runtime import files
@@ -44,6 +45,11 @@ def dates_of(rows: DataFrame) -> set[str]:
     return {date or _NO_DATE for (date,) in dates.selectExpr("string(event_date)").collect()}
 
 
+def is_on(dates: Collection[str]) -> Column:
+    """Test whether a row lies under one of these dates, spelled as their folders are."""
+    return F.coalesce(F.col("event_date").cast("string"), F.lit(_NO_DATE)).isin(*dates)
+
+
 class DatedTable(Table):
     """Rows laid out by ``event_date``, and in every file sorted by ``src_ip``.
 
@@ -126,6 +132,10 @@ class DatedTable(Table):
                 packed = f"{generation}/{_DATE}{date}/{_PACKED}-{numbers.get(date, 0)}"
                 files.rename(self.spark, f"{draft}/{_DATE}{date}", packed)
 
+    def append_in_place(self, rows: DataFrame) -> None:
+        """Add new rows that already lie together by date, without shuffling them."""
+        self._add(self._conform(rows).sortWithinPartitions(*self._order))
+
     def remove(self, keys: DataFrame, dates: Collection[str]) -> None:
         """Take the rows with these keys out of some dates, rewriting only those that hold any."""
         if changed := dates_of(self.on_dates(dates).join(keys, self._key, "left_semi")):

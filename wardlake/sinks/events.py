@@ -1,6 +1,6 @@
 """The store's tables of events, with their archives."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from wardlake.operators.ordering import in_sequence
 from wardlake.runtime import files
 from wardlake.runtime.session import column_types
 from wardlake.schemas import ARRIVAL_ORDER
-from wardlake.sinks.dated import DatedTable, dates_of
-from wardlake.sinks.tables import IndexedTable
+from wardlake.sinks.dated import DatedTable, dates_of, is_on
+from wardlake.sinks.tables import IndexedTable, same_rows
 
 LIVE = "live"
 ARCHIVE = "archive"
@@ -92,15 +92,30 @@ class EventTable(DatedTable, IndexedTable):
         with index.adding(events, last + count) if index else nullcontext():
             self._add(events.sortWithinPartitions(*self._order))
 
-    def move_to_archive(self, rows: DataFrame) -> None:
+    def _is_rest_of(self, kept: DataFrame, dates: Collection[str]) -> bool:
+        """Tell whether some dates' live events are exactly their archived ones and ``kept``."""
+        archived = self.archive.on_dates(dates).select(self._key)
+        live = self.on_dates(dates).select(self._key)
+        return same_rows(live, archived.union(kept.select(self._key)))
+
+    def move_to_archive(self, rows: DataFrame, others: DataFrame | None = None) -> None:
         """Move some of the live rows to the archive, or finish a move that was cut short.
 
         Rows leave the live table only by being found in the archive, so a stop loses none. The
-        files of dates that lose no row are left alone.
+        files of dates that lose no row are left alone. Given the ``others`` that stay, dates that
+        are new to the archive are rewritten from those without a join, if a checksum bears it out.
         """
-        if dates := dates_of(rows):
-            self.archive.append(unseen(rows, self.archive.on_dates(dates), self._key, rows))
+        dates = dates_of(rows)
+        begun = dates & self.archive.dates()
+        if begun:
+            later = rows.where(is_on(begun))
+            self.archive.append(unseen(later, self.archive.on_dates(begun), self._key, later))
+        if new := dates - begun:
+            self.archive.append_in_place(rows.where(is_on(new)))
         shared = self.dates() & self.archive.dates()
+        if new and others is not None and self._is_rest_of(kept := others.where(is_on(new)), new):
+            self._fill(self._current(), lambda: kept, is_checked=False, replaced=new)
+            shared -= new
         self.remove(self.archive.on_dates(shared).select(self._key), shared)
 
     def compact(self) -> None:

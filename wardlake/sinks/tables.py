@@ -21,7 +21,7 @@ class CopyMismatchError(RuntimeError):
     """A rewritten table does not hold the rows of the one it was to replace."""
 
 
-def _same_rows(old: DataFrame, new: DataFrame) -> bool:
+def same_rows(old: DataFrame, new: DataFrame) -> bool:
     """Compare two tables by row count and by the sum of their rows' hashes, without a shuffle."""
     row_hash = F.xxhash64(*old.columns, *map(F.isnull, old.columns)).cast("decimal(20,0)")
     signed = old.select(F.lit(1), row_hash).union(new.select(F.lit(-1), -row_hash))
@@ -87,7 +87,7 @@ class Table:
         self._write(rows, self._current())
 
     def _check_copy(self, original: DataFrame, folder: str) -> None:
-        if not _same_rows(self._conform(original), self._scan(folder)):
+        if not same_rows(self._conform(original), self._scan(folder)):
             raise CopyMismatchError(f"{self.path} changed while it was being compacted")
 
     def _fill(self, generation: str, rows: Callable[[], DataFrame], is_checked: bool) -> None:
