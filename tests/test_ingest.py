@@ -20,6 +20,7 @@ from wardlake.plans.exports import export_blocklist
 from wardlake.plans.feeds import validate_feed_records
 from wardlake.plans.responses import responses_to_blocklist
 from wardlake.sinks.store import Store
+from wardlake.sources.dataset import Dataset
 from wardlake.triage import ingest
 from wardlake.triage.alerts import WEAK_PASSWORD, attack_alerts
 from wardlake.triage.journal import Journal
@@ -183,3 +184,16 @@ def test_responses_end_in_a_table_a_blocklist_and_the_quarantine(spark, awkward_
     assert_rows(attackers.select("src_ip"), [(address,) for address in listed])
     store = Store(spark, str(tmp_path))
     assert not store.failed_responses.read().isEmpty() and not store.rejects.read().isEmpty()
+
+
+def test_merges_that_run_side_by_side_keep_all_their_rejects_once(spark, tmp_path):
+    data = write_dataset(
+        tmp_path / "in",
+        alert_feed=[alert("a"), alert(None)],
+        http_audit=[audit_record("r"), audit_record(None)],
+    )
+    store = Store(spark, str(tmp_path), keeps_indexes=True)
+    store.reject(allowlist=table(spark, "entry STRING, reason STRING", [("junk", "unusable")]))
+    for _ in range(2):
+        ingest.merge_polls(store, Dataset(spark, data).feeds())
+    assert_rows(store.rejects.read().select("origin"), [("alert",), ("allowlist",), ("audit",)])

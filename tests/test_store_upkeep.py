@@ -236,3 +236,20 @@ def test_a_wrong_idea_of_what_stays_loses_and_doubles_nothing(spark, tmp_path, s
     moved, others = (attacks.read().where(F.col("event_id").isin(*x)) for x in ("ad", said_to_stay))
     attacks.move_to_archive(moved, others)
     assert (ids(attacks.read()), ids(attacks.archive.read())) == ("bc", "ad")
+
+
+@pytest.mark.parametrize(("day", "shuffles"), [("id DIV 20000", 0), ("id % 10", 1)])
+def test_a_history_is_shuffled_only_if_its_dates_are_mixed(spark, tmp_path, day, shuffles):
+    count, attacks = 200_000, Store(spark, str(tmp_path)).attacks
+    history = spark.range(0, count, 1, 6).selectExpr(
+        "string(id) AS event_id",
+        "id AS row_id",
+        "format_string('9.9.9.%d', id % 251) AS src_ip",
+        f"timestamp_seconds(({day}) * 86400) AS event_time",
+    )
+    assert rows_shuffled_by(spark, lambda: attacks.import_history(history)) // count == shuffles
+    copy = attacks.read().select(history.columns)
+    assert copy.count() == count and history.exceptAll(copy).isEmpty()
+    assert attacks.has_history() and len(copy.inputFiles()) <= 15
+    attacks.compact()
+    assert len(attacks.read().inputFiles()) == 10

@@ -105,7 +105,7 @@ class Exporter:
         """Write one block per domain hosted on the addresses; rows without one go to rejects."""
         lookups = self.data.lookups()
         rows = materialize(result_rows(lookups.pages, addresses))
-        report = domain_report(linked_rows(rows), lookups.titles, lookups.whois)
+        report = materialize(domain_report(linked_rows(rows), lookups.titles, lookups.whois))
         by_address = report.hint("rebalance", "ip").sortWithinPartitions("ip", "row_no")
         store = Store(self.folder.spark, self.folder.path)
         run_together(

@@ -18,12 +18,18 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.time_range import ALL_TIME, TimeRange
 from wardlake.runtime import files
+from wardlake.runtime.sizes import estimated_bytes
 from wardlake.sinks.tables import Table
 
 _DATE = "event_date="
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _PACKED = "packed"
 _ADDED = "added"
+# Sparing a shuffle is worth so many files per date, and one more for every so many rows.
+_FILES_PER_DATE = 3
+_ROWS_PER_FILE = 40_000
+# Fewer bytes than this are shuffled sooner than their layout is found out.
+_SMALL_BYTES = 1 << 22
 
 
 class _Folders(NamedTuple):
@@ -50,6 +56,15 @@ def is_on(dates: Collection[str]) -> Column:
     return F.coalesce(F.col("event_date").cast("string"), F.lit(_NO_DATE)).isin(*dates)
 
 
+def lie_by_date(rows: DataFrame) -> bool:
+    """Tell whether rows are many, and would make few files if each task wrote its own by date."""
+    if estimated_bytes(rows) < _SMALL_BYTES:
+        return False
+    pieces = rows.withColumn("task", F.spark_partition_id()).groupBy("event_date", "task").count()
+    dates = pieces.groupBy("event_date").agg(F.count("*"), F.sum("count")).collect()
+    return sum(tasks - _FILES_PER_DATE - count / _ROWS_PER_FILE for _, tasks, count in dates) < 0
+
+
 class DatedTable(Table):
     """Rows laid out by ``event_date``, and in every file sorted by ``src_ip``.
 
@@ -105,9 +120,9 @@ class DatedTable(Table):
         finally:
             draft.remove()
 
-    def _add(self, rows: DataFrame) -> None:
+    def _add(self, rows: DataFrame, generation: str | None = None) -> None:
         with self._drafted(rows) as draft:
-            generation, dates = self._current(), self._dates_in(draft)
+            generation, dates = generation or self._current(), self._dates_in(draft)
             numbers = {date: own.number for date, own in self._folders(dates).items()}
             files.make_folder(self.spark, generation)
             for date in dates:
@@ -132,9 +147,9 @@ class DatedTable(Table):
                 packed = f"{generation}/{_DATE}{date}/{_PACKED}-{numbers.get(date, 0)}"
                 files.rename(self.spark, f"{draft}/{_DATE}{date}", packed)
 
-    def append_in_place(self, rows: DataFrame) -> None:
+    def append_in_place(self, rows: DataFrame, generation: str | None = None) -> None:
         """Add new rows that already lie together by date, without shuffling them."""
-        self._add(self._conform(rows).sortWithinPartitions(*self._order))
+        self._add(self._conform(rows).sortWithinPartitions(*self._order), generation)
 
     def remove(self, keys: DataFrame, dates: Collection[str]) -> None:
         """Take the rows with these keys out of some dates, rewriting only those that hold any."""

@@ -12,7 +12,7 @@ from wardlake.operators.ordering import in_sequence
 from wardlake.runtime import files
 from wardlake.runtime.session import column_types
 from wardlake.schemas import ARRIVAL_ORDER
-from wardlake.sinks.dated import DatedTable, dates_of, is_on
+from wardlake.sinks.dated import DatedTable, dates_of, is_on, lie_by_date
 from wardlake.sinks.tables import IndexedTable, same_rows
 
 LIVE = "live"
@@ -55,7 +55,8 @@ class EventTable(DatedTable, IndexedTable):
     def import_history(self, rows: DataFrame, *, is_checked: bool = False) -> None:
         """Start the table from rows stored elsewhere, unchanged, unless it already exists.
 
-        Those that were ``kept_in`` an archive go to the archive here too.
+        Those that were ``kept_in`` an archive go to the archive here too. A large history that
+        already lies by date is copied without a shuffle, and packed by the next compaction.
         """
         if self.exists():
             return
@@ -65,7 +66,10 @@ class EventTable(DatedTable, IndexedTable):
             if not archived.isEmpty():
                 self.archive.replace(archived)
         with self._next_generation() as draft:
-            self._fill(draft.path, lambda: history, is_checked)
+            if not is_checked and lie_by_date(history):
+                self.append_in_place(history, draft.path)
+            else:
+                self._fill(draft.path, lambda: history, is_checked)
             files.make_folder(self.spark, f"{draft.path}/{_IMPORTED}")
 
     def has_history(self) -> bool:

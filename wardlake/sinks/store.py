@@ -2,6 +2,7 @@
 
 from functools import partial
 from itertools import starmap
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,8 @@ class Store:
         self.failed_responses = table(
             "quarantine/responses", _FAILED_RESPONSES, ["response_id"], "reason"
         )
+        # Merges that run side by side share the rejects, which take one writer at a time.
+        self._rejecting = Lock()
         for own in self.tables().values():
             own.keeps_index = keeps_indexes
 
@@ -98,7 +101,8 @@ class Store:
 
     def reject(self, **records_by_origin: DataFrame) -> None:
         """Keep distinct records that a job cannot use, each once, with their ``reason``."""
-        self.rejects.append_new(stack(starmap(_as_rejects, records_by_origin.items())))
+        with self._rejecting:
+            self.rejects.append_new(stack(starmap(_as_rejects, records_by_origin.items())))
 
     def compact(self, **history: DataFrame) -> None:
         """Rewrite in few files what appends have left in many; stop the writers first.

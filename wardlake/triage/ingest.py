@@ -128,11 +128,14 @@ def merge_requests(
 
 
 def merge_polls(store: Store, feeds: Mapping[str, DataFrame]) -> None:
-    """Store the three feeds' attacks, attackers' requests and weak passwords, in that order."""
+    """Store the three feeds' attacks and attackers' requests, and then their weak passwords."""
     known_weak = store.credentials.known()
-    merge_attacks(store, feeds[ALERT], known_weak)
     attackers = alerts.active_attackers(alerts.attack_alerts(feeds[ALERT], known_weak))
-    merge_requests(store, feeds[AUDIT], attackers)
+    run_together(
+        store.spark,
+        lambda: merge_attacks(store, feeds[ALERT], known_weak),
+        lambda: merge_requests(store, feeds[AUDIT], attackers),
+    )
     merge_credentials(store, feeds[ALERT], feeds[SENSOR])
 
 
